@@ -37,7 +37,12 @@ def token_pipeline(tokens: str, learner: Estimator) -> Pipeline:
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """The fitted pipeline; with nothing to learn from, a model without stages, which predicts nothing."""
-    return PipelineModel([]) if train.isEmpty() else pipeline.fit(train)
+    if train.isEmpty():
+        return PipelineModel([])
+    model = pipeline.fit(train)
+    # The training summary holds the session, which Spark 4.1 cannot ship to tasks once it has observed metrics.
+    model.stages[-1]._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def probability(model: PipelineModel) -> Column:

@@ -29,13 +29,11 @@ _TRAITS = training.categories(
 def train(listings: DataFrame) -> PipelineModel:
     """Learn from the training rows, without the joke prices and misread areas outside Tukey's fences."""
     rows = _apartments(listings).where("split = 'train'").selectExpr("*", f"ln({UNIT_PRICE}) AS label")
-    quartiles = rows.approxQuantile("label", [0.25, 0.75], 0.001)
-    if not quartiles:
-        return PipelineModel([])
-    reach = 1.5 * (quartiles[1] - quartiles[0])
-    usual = rows.where(f"label BETWEEN {double(quartiles[0] - reach)} AND {double(quartiles[1] + reach)}")
+    low, high = rows.approxQuantile("label", [0.25, 0.75], 0.001) or (0, 0)
+    reach = 1.5 * (high - low)
+    usual = rows.where(f"label BETWEEN {double(low - reach)} AND {double(high + reach)}")
     learner = LinearRegression(regParam=0.001, standardization=False, solver="l-bfgs", maxIter=15)
-    return training.token_pipeline(f"concat({_TRAITS}, {_PLACE_WORDS})", learner).fit(usual)
+    return training.fit(training.token_pipeline(f"concat({_TRAITS}, {_PLACE_WORDS})", learner), usual)
 
 
 def score(listings: DataFrame, model: PipelineModel) -> DataFrame:

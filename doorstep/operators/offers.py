@@ -55,7 +55,7 @@ def validate_offers(offers: DataFrame, site: Site = BOARD) -> DataFrame:
         "reject_reason",
         "if(reject_reason IS NULL, NULL, to_json(offer)) AS offer_json",
         "raw_price AS price",
-        "named AS params",
+        "coalesce(named, array()) AS params",
     )
 
 

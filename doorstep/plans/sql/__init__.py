@@ -1,7 +1,8 @@
 """What the jobs return, stated plainly in DuckDB SQL. The tests compare every job with its statement.
 
-The statements favour the obvious formulation (all pairs, whole-group windows) over speed. They read
-the tables as views of the same names; `{{name}}` stands for the statement in `name.sql`.
+The statements favour the obvious formulation (all pairs, whole-group windows) over speed, and read
+the tables as views of the same names. `{{name}}` stands for the contents of `name.sql`, and
+`{{name argument}}` for the same with the argument in place of `$value`.
 """
 
 import re
@@ -16,5 +17,9 @@ def exists(name: str) -> bool:
 
 def load(name: str) -> str:
     """One self-contained statement."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"({load(included[1])}\n)", text).strip()
+    (path,) = _FOLDER.rglob(f"{name}.sql")
+    return re.sub(r"\{\{(\w+) ?(.*?)\}\}", _included, path.read_text(encoding="utf-8")).strip()
+
+
+def _included(mention: re.Match) -> str:
+    return f"({load(mention[1]).replace('$value', f'({mention[2]})')})"
