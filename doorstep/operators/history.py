@@ -88,25 +88,26 @@ def first_arrivals(sightings: DataFrame) -> DataFrame:
 
 
 def asking_prices(sightings: DataFrame) -> DataFrame:
-    """The sightings that state a `price` in a `currency`."""
-    return sightings.where(HAS_ASKING_PRICE).selectExpr(*AD_KEY, *TIMELINE, "currency_original AS currency", "price_original AS price")
+    """The sightings that state a `price` in a `currency`, marked as `arriving`."""
+    stated = sightings.where(HAS_ASKING_PRICE)
+    return stated.selectExpr(*AD_KEY, *TIMELINE, "currency_original AS currency", "price_original AS price", "true AS arriving")
 
 
 def standing_prices(prices: DataFrame) -> DataFrame:
     """Of `asking_prices`, each ad's newest: all that `price_changes` needs to know of the past."""
-    return prices.groupBy(*AD_KEY).agg(*exprs(f"max({_QUOTE}) AS newest")).selectExpr(*AD_KEY, "newest.*")
+    newest = prices.groupBy(*AD_KEY).agg(*exprs(f"max({_QUOTE}) AS newest"))
+    return newest.selectExpr(*AD_KEY, "newest.*", "false AS arriving")
 
 
 def price_changes(prices: DataFrame, rows: int | None = None) -> DataFrame:
     """The `asking_prices` that, on arrival, changed their ad's standing price within the same currency.
 
-    The standing price is the earlier arrival that was seen last. A sighting older than that is stale,
-    and a repeated row meets its own copy, so neither gives an alert.
+    The standing price is the earlier arrival that was seen last; any `standing_prices` among the rows
+    count as arriving first. A sighting that is not newer is stale or repeated, and gives no alert.
     """
-    compared = Series(prices, AD_KEY, ARRIVAL, rows).scan(prices.distinct(), standing=max_before(_QUOTE))
-    return compared.where("seen_at >= standing.seen_at AND currency = standing.currency AND price != standing.price").selectExpr(
-        *ARRIVAL, *AD_KEY, "seen_at", "currency", "standing.price AS old_price", "price AS new_price"
-    )
+    compared = Series(prices, AD_KEY, ["arriving", *ARRIVAL], rows).scan(prices.distinct(), standing=max_before(_QUOTE))
+    changed = compared.where(f"{_QUOTE} > standing AND currency = standing.currency AND price != standing.price")
+    return changed.selectExpr(*ARRIVAL, *AD_KEY, "seen_at", "currency", "standing.price AS old_price", "price AS new_price")
 
 
 def presence_periods(sightings: DataFrame, absence_hours: int = ABSENCE_HOURS) -> DataFrame:

@@ -9,6 +9,7 @@ tree is a plain grid join.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from doorstep.functions.geo import AXES, chord
 from doorstep.functions.sql import assign, double, exprs, struct_of
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.series import Series
-from doorstep.scaling.staging import stage
+from doorstep.scaling.staging import Sized, size_counters, stage
 
 # Each level divides a cell's edges by four; ten levels fill the 60 bits of a Z-order path.
 LEVELS = 10
@@ -56,7 +57,7 @@ class Grid:
         window, in which adjacent rows tend to be near each other.
         """
         located = points.selectExpr("*", f"{self.cell()} AS _root", f"{self._path()} AS _path")
-        sliced, window = Series(located, ["_root"], ["_path", *tie], rows).sliced(located)
+        sliced, window = Series(located, ["_root"], ["_path", *tie], rows, min_rows=8 * CROWD).sliced(located)
         differing_bits = (f"length(bin(_path ^ {side}(_path, {CROWD}) OVER ({window})))" for side in ("lag", "lead"))
         depth = f"coalesce(cast(({6 * LEVELS} - least({', '.join(differing_bits)})) DIV 6 + 1 AS int), 0)"
         placed = assign(sliced, depth=depth, **{name: column(window) for name, column in windowed.items()})
@@ -89,26 +90,29 @@ class PointTree:
         half_diagonal = f"sqrt({' + '.join(f'pow(max({axis}) - min({axis}), 2)' for axis in AXES)}) / 2"
         extent = f"{half_diagonal} + sign({half_diagonal}) * {double(_MARGIN)} AS extent"
         node = struct_of(["node_id AS id", *centre, extent, *(f"{sql} AS {name}" for name, sql in payload.items())])
-        nodes = members.groupBy("level", "parent_id", "node_id").agg(*exprs(f"{node} AS child")).drop("node_id")
-        staged = stage(nodes, steps="coalesce(max(if(child.extent > 0, level + 2, 1)), 1)")
-        self._steps = staged.totals["steps"]
-        self._children = staged.narrowed(staged.frame.drop("level"))
+        nodes = members.groupBy("level", "parent_id", "node_id").agg(*exprs(f"{node} AS node")).drop("node_id")
+        is_cell = "node.extent > 0"
+        cell_size = {f"cell_{name}": sql for name, sql in size_counters(nodes, is_cell).items()}
+        self._nodes = stage(nodes, levels=f"coalesce(max(if({is_cell}, level + 1, 0)), 0)", **cell_size)
+        self._cells = Sized(self._nodes.frame.where(is_cell), *(self._nodes.totals[name] for name in cell_size))
 
     def cover(self, seekers: DataFrame, radius: str, whole: str | None = None) -> DataFrame:
         """One row per seeker and `node`, such that its nodes hold each point within `radius` exactly once.
 
         `gap` is the distance to the node's centre. A cell is taken whole if it lies inside the radius,
-        or instead if the condition `whole` holds.
+        or instead if the condition `whole` holds. Only the cells to open are ever shuffled; the result
+        streams out of one last join, straight into the caller's partial aggregation.
         """
-        whole = whole or f"gap + node.extent <= {radius}"
-        found = seekers.selectExpr("*", f"explode({self.grid.roots_within(radius)}) AS parent_id", "NULL AS node")
-        for _ in range(self._steps):
-            # A row that is finished has no parent_id; it passes through the remaining joins unmatched.
-            met = lookup(found, self._children, ["parent_id"], AXES)
-            found = (
-                met.selectExpr(*seekers.columns, "if(parent_id IS NULL, node, child) AS node")
-                .selectExpr("*", f"{chord('node')} AS gap")
-                .where(f"gap - node.extent <= {radius}")
-                .selectExpr("*", f"if(node.extent = 0 OR {whole}, NULL, node.id) AS parent_id")
-            )
-        return found.drop("parent_id")
+        taken = f"(node.extent = 0 OR {whole or f'gap + node.extent <= {radius}'})"
+        opened = [seekers.selectExpr("*", f"explode({self.grid.roots_within(radius)}) AS parent_id")]
+        for _ in range(self._nodes.totals["levels"]):
+            on_rim = _children_in_reach(opened[-1], self._cells, radius).where(f"NOT {taken}")
+            deeper = on_rim.selectExpr(*seekers.columns, "node.id AS parent_id")
+            opened.append(deeper if self._cells.is_small else stage(deeper).frame)
+        reached = _children_in_reach(reduce(DataFrame.unionByName, opened), self._nodes, radius)
+        return reached.where(taken).selectExpr(*seekers.columns, "node", "gap")
+
+
+def _children_in_reach(opened: DataFrame, nodes: Sized, radius: str) -> DataFrame:
+    children = lookup(opened, nodes, ["parent_id"], AXES, "inner")
+    return children.selectExpr("*", f"{chord('node')} AS gap").where(f"gap - node.extent <= {radius}")

@@ -70,13 +70,13 @@ class Series:
     as a filtered or deduplicated `like`, or an earlier scan's result.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None, min_rows: int = 1):
         self.keys = list(keys)
         self.order = list(order)
         self._place = struct_of([f"{group_hash(keys)} AS _group", *order])
         samples = f"sort_array(collect_list({self._place}))"
         cuts = f"filter({samples}, (sample, at) -> at > 0 AND at % {SAMPLES_PER_SLICE} = 0)"
-        self._cuts = hot_groups(like, keys, f"transform({cuts}, cut -> to_json(cut, {_JSON_OPTIONS}))", rows)
+        self._cuts = hot_groups(like, keys, f"transform({cuts}, cut -> to_json(cut, {_JSON_OPTIONS}))", rows, min_rows)
 
     def sliced(self, frame: DataFrame) -> tuple[DataFrame, str]:
         """`frame` and a window over its slices, for uses in which a window may end at a cut."""

@@ -19,7 +19,7 @@ def group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def hot_groups(frame: DataFrame, keys: Sequence[str], summary: str, rows: int | None = None) -> dict:
+def hot_groups(frame: DataFrame, keys: Sequence[str], summary: str, rows: int | None = None, min_rows: int = 1) -> dict:
     """`summary`, an aggregate over sampled rows, for each group that fills two or more slices.
 
     A slice is a quarter of an average shuffle partition, and `SAMPLES_PER_SLICE` rows are drawn for
@@ -29,7 +29,8 @@ def hot_groups(frame: DataFrame, keys: Sequence[str], summary: str, rows: int |
     conf = frame.sparkSession.conf
     rows = frame.count() if rows is None else rows
     slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(rows / slices, int(conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))), SAMPLES_PER_SLICE)
+    worth_a_task = int(conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
+    slice_rows = max(rows / slices, worth_a_task, min_rows, SAMPLES_PER_SLICE)
     if rows < 2 * slice_rows:
         return {}
     hot = (

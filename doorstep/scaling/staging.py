@@ -81,10 +81,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
         return [step.result() for step in started]
 
 
-def size_counters(frame: DataFrame) -> dict[str, str]:
-    """The aggregates that give a frame's `rows` and `bytes`."""
+def size_counters(frame: DataFrame, where: str = "true") -> dict[str, str]:
+    """The aggregates that give the `rows` and `bytes` of a frame, or of the part that meets a condition."""
     row = " + ".join(_bytes(f"`{column.name}`", column.dataType) for column in frame.schema)
-    return {"rows": "count(*)", "bytes": f"coalesce(sum({row}), 0)"}
+    return {"rows": f"count_if({where})", "bytes": f"coalesce(sum(if({where}, {row}, 0)), 0)"}
 
 
 def _counters(frame: DataFrame, totals: dict[str, str]) -> list[Column]:
