@@ -15,6 +15,7 @@ AREAS = (
     "locating",
     "metro",
     "pricing",
+    "exchange",
     "monitoring",
     "reports",
     "modelling",

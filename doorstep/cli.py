@@ -23,7 +23,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="doorstep", description="Keep real-estate listings current, and analyse them.")
+    parser = argparse.ArgumentParser(
+        prog="doorstep", description="Keep real-estate listings current, and analyse them."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         text, takes = inspect.getdoc(job), inspect.signature(job).parameters
@@ -39,5 +41,7 @@ def _parser() -> argparse.ArgumentParser:
                 help="what to stamp rows with, in ISO form and UTC unless it names a zone (default: now)",
             )
         command.add_argument("--save-result", metavar="FOLDER", help="write the result to this new Parquet folder")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="else print this many rows (default: 20)")
+        command.add_argument(
+            "--show", type=int, default=20, metavar="ROWS", help="else print this many rows (default: 20)"
+        )
     return parser

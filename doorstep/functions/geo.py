@@ -6,13 +6,14 @@ no special cases for the poles, the date line or out-of-range coordinates.
 """
 
 import math
+from collections.abc import Sequence
 
 from doorstep.functions.sql import double
 
 # The mean Earth radius in metres (Moritz, "Geodetic Reference System 1980").
 EARTH_RADIUS = 6371008.7714
 
-AXES = ("x", "y", "z")
+AXES = ["x", "y", "z"]
 
 
 def position(point: str) -> list[str]:
@@ -25,9 +26,14 @@ def position(point: str) -> list[str]:
     ]
 
 
+def squared_distance(to: Sequence[str]) -> str:
+    """The squared distance from the row's x, y and z to three other coordinates."""
+    return "(" + " + ".join(f"pow({axis} - {other}, 2)" for axis, other in zip(AXES, to)) + ")"
+
+
 def squared_chord(other: str) -> str:
-    """The squared distance from the row's x, y and z to those of the struct `other`."""
-    return "(" + " + ".join(f"({axis} - {other}.{axis}) * ({axis} - {other}.{axis})" for axis in AXES) + ")"
+    """The same to the x, y and z of the struct `other`."""
+    return squared_distance([f"{other}.{axis}" for axis in AXES])
 
 
 def chord(other: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from doorstep.functions.sql import quote, quote_all
+from doorstep.functions.sql import case, quote, quote_all
 from doorstep.functions.text import trimmed
 
 # Each city with the spellings that name it. Where a text names several, the first listed wins.
@@ -46,8 +46,7 @@ def contains_any(text: str, parts: Sequence[str]) -> str:
 
 def city_named_in(lowered: str, cities: Mapping[str, Sequence[str]] = CITY_SPELLINGS) -> str:
     """The first city with a spelling anywhere in the text, or null."""
-    cases = (f"WHEN {contains_any(lowered, spellings)} THEN {quote(city)}" for city, spellings in cities.items())
-    return f"CASE {' '.join(cases)} END"
+    return case({contains_any(lowered, spellings): quote(city) for city, spellings in cities.items()})
 
 
 def address_attribute(params: str) -> str:

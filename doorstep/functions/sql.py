@@ -1,7 +1,7 @@
 """Literals for SQL expressions, and shorthands for using expressions in the DataFrame API."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +41,17 @@ def struct_of(columns: Iterable[str]) -> str:
     return f"struct({', '.join(columns)})"
 
 
+def all_given(columns: Iterable[str]) -> str:
+    """Whether none is null. Unlike `dropna`, this reaches the Parquet reader."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def case(branches: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The value of the first condition that holds."""
+    whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches.items())
+    return f"CASE {whens} ELSE {otherwise} END"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """Expressions as columns, for `agg`."""
     return [F.expr(expression) for expression in expressions]

@@ -32,7 +32,7 @@ def overridden(parameters: str, by: str) -> str:
     return f"map_zip_with({parameters}, {by}, (name, weak, strong) -> coalesce(strong, weak))"
 
 
-def query_string(parameters: str) -> str:
-    """A map's non-null entries as `key=value&...`, sorted by key and not encoded."""
-    pairs = f"transform(sort_array(map_entries({parameters})), entry -> concat(entry.key, '=', entry.value))"
-    return f"array_join({pairs}, '&')"
+def query_string(parameters: str, where: str = "true") -> str:
+    """The entries whose `name` meets a condition as `name=value&...`, sorted and not encoded; null if none."""
+    entries = f"sort_array(map_entries(map_filter({parameters}, (name, value) -> {where})))"
+    return f"nullif(array_join(transform({entries}, entry -> concat(entry.key, '=', entry.value)), '&'), '')"

@@ -5,6 +5,7 @@ variant null). So `coalesce` over members means "the first key that is present".
 """
 
 from doorstep.functions.numbers import decimal_value, plain_decimal
+from doorstep.functions.sql import quote
 from doorstep.functions.text import first_match, trimmed
 
 # Path of the document within `parse_envelope`'s result.
@@ -85,33 +86,50 @@ def as_amount(value: str) -> str:
 
 def unwrapped(value: str) -> str:
     """An object's `label`, else its `value`; anything else stays as it is."""
-    return f"coalesce({member(value, '$.label')}, {member(value, '$.value')}, {value})"
+    return f"coalesce({_wrapped(value)}, {value})"
 
 
 def display_text(value: str) -> str:
     """Any JSON value as the text a reader would see, however deeply it is wrapped.
 
     Objects stand for their label or value, and lists for their non-empty parts joined by commas.
-    Expressions cannot recurse, so a fold opens one level of all parts per step until nothing
-    changes. A value cannot be nested deeper than its JSON text has opening brackets.
     """
-    opened = f"flatten(transform(so_far.parts, part -> coalesce(try_cast(part AS array<variant>), array({unwrapped('part')}))))"
-    has_list = f"exists(so_far.parts, part -> {is_list('part')})"
-    has_wrapper = f"exists(so_far.parts, part -> coalesce({member('part', '$.label')}, {member('part', '$.value')}) IS NOT NULL)"
-    nested = f"""aggregate(
-        sequence(0, regexp_count(to_json({value}), '[\\\\[{{]')),
-        named_struct('parts', array({value}), 'listed', false, 'flat', false),
-        (so_far, step) -> CASE
+    return f"""CASE
+        WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT', 'VOID') THEN cast({value} AS string)
+        WHEN {is_list(value)} OR {_wrapped(value)} IS NOT NULL THEN {_nested_text(value)}
+        ELSE {_leaf_text(value)}
+    END"""
+
+
+def _nested_text(value: str) -> str:
+    """Expressions cannot recurse, so a fold opens one level of all parts per step until none is left.
+
+    A value cannot be nested deeper than its JSON text has opening brackets.
+    """
+
+    def state(parts: str, listed: str, flat: str) -> str:
+        return f"named_struct('parts', {parts}, 'listed', {listed}, 'flat', {flat})"
+
+    inside = f"coalesce(try_cast(part AS array<variant>), array({unwrapped('part')}))"
+    opened = f"flatten(transform(so_far.parts, part -> {inside}))"
+    return f"""aggregate(
+        regexp_extract_all(to_json({value}), {quote(r"[\[{]")}, 0),
+        {state(f"array({value})", "false", "false")},
+        (so_far, bracket) -> CASE
             WHEN so_far.flat THEN so_far
-            WHEN {has_list} THEN named_struct('parts', {opened}, 'listed', true, 'flat', false)
-            WHEN {has_wrapper} THEN named_struct('parts', {opened}, 'listed', so_far.listed, 'flat', false)
-            ELSE named_struct('parts', so_far.parts, 'listed', so_far.listed, 'flat', true)
+            WHEN exists(so_far.parts, part -> {is_list("part")}) THEN {state(opened, "true", "false")}
+            WHEN exists(so_far.parts, part -> {_wrapped("part")} IS NOT NULL)
+                THEN {state(opened, "so_far.listed", "false")}
+            ELSE {state("so_far.parts", "so_far.listed", "true")}
         END,
         result -> if(
             result.listed,
             array_join(array_remove(transform(result.parts, part -> {_leaf_text("part")}), ''), ', '),
             {_leaf_text("result.parts[0]")}))"""
-    return f"if(schema_of_variant({value}) IN ('STRING', 'BIGINT', 'VOID'), cast({value} AS string), {nested})"
+
+
+def _wrapped(value: str) -> str:
+    return f"coalesce({member(value, '$.label')}, {member(value, '$.value')})"
 
 
 def _leaf_text(value: str) -> str:

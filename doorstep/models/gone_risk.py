@@ -47,7 +47,11 @@ def train(labelled: DataFrame) -> PipelineModel:
 
 def score(labelled: DataFrame, model: PipelineModel) -> DataFrame:
     """(id, split, gone, risk) per example. The risk comes from the listing alone, never from its probes."""
-    return model.transform(labelled).withColumn("risk", training.probability(model)).selectExpr("id", "split", "gone", "risk")
+    return (
+        model.transform(labelled)
+        .withColumn("risk", training.probability(model))
+        .selectExpr("id", "split", "gone", "risk")
+    )
 
 
 def area_under_roc(scored: DataFrame) -> float:

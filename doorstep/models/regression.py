@@ -51,7 +51,9 @@ def price_factors(listings: DataFrame) -> DataFrame:
         for group in moments.where("all_vary").collect()
         for term, coefficient in _solve_moments(group).items()
     ]
-    return local_frame(listings.sparkSession, rows, "deal_type string, term string, coefficient double, listings bigint")
+    return local_frame(
+        listings.sparkSession, rows, "deal_type string, term string, coefficient double, listings bigint"
+    )
 
 
 def _solve_moments(group: Row) -> dict[str, float]:
@@ -85,12 +87,18 @@ def same_location_price_index(listings: DataFrame) -> DataFrame:
         locations.selectExpr("*", "explode(cells) AS one")
         .selectExpr("*", "explode(cells) AS other")
         .groupBy(*exprs("one.month AS month", "other.month AS other_month"))
-        .agg(*exprs("sum(one.n / n * other.n) AS overlap", "sum(one.n) AS listings", "sum(one.y - one.n * mean) AS excess"))
+        .agg(
+            *exprs(
+                "sum(one.n / n * other.n) AS overlap", "sum(one.n) AS listings", "sum(one.y - one.n * mean) AS excess"
+            )
+        )
         .take(MAX_MONTHS**2 + 1)
     )
     if len(equations) > MAX_MONTHS**2:
         raise ValueError(f"the listings span more than {MAX_MONTHS} months")
-    return local_frame(listings.sparkSession, _solve_index(equations), "month date, listings bigint, price_index double")
+    return local_frame(
+        listings.sparkSession, _solve_index(equations), "month date, listings bigint, price_index double"
+    )
 
 
 def _solve_index(equations: list[Row]) -> list[tuple]:

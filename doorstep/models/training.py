@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.sql import case, quote
+from doorstep.scaling.staging import stage
 from doorstep.sources.files import Files, unique_name
 
 HASHED_FEATURES = 1 << 15
@@ -16,12 +18,14 @@ HASHED_FEATURES = 1 << 15
 
 def split(labelled: str, otherwise: str) -> str:
     """`train`, `test` or `otherwise`. Ids end in a random hex digit, so three sixteenths are held out for good."""
-    return f"CASE WHEN ({labelled}) IS NOT TRUE THEN '{otherwise}' WHEN right(id, 1) IN ('0', '1', '2') THEN 'test' ELSE 'train' END"
+    held_out = "right(id, 1) IN ('0', '1', '2')"
+    return case({f"({labelled}) IS NOT TRUE": quote(otherwise), held_out: "'test'"}, "'train'")
 
 
 def categories(**values: str) -> str:
     """An array of `name=value` tokens. A null value is a category of its own."""
-    return f"array({', '.join(f'''concat_ws('=', '{name}', cast({value} AS string))''' for name, value in values.items())})"
+    tokens = (f"concat_ws('=', '{name}', cast({value} AS string))" for name, value in values.items())
+    return f"array({', '.join(tokens)})"
 
 
 def token_pipeline(tokens: str, learner: Estimator) -> Pipeline:
@@ -36,13 +40,18 @@ def token_pipeline(tokens: str, learner: Estimator) -> Pipeline:
 
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """The fitted pipeline; with nothing to learn from, a model without stages, which predicts nothing."""
-    if train.isEmpty():
+    """Fit a pipeline of transformers and one learner. With no rows to learn from, the model has no stages.
+
+    A learner reads its input several times, so the features are computed once beforehand.
+    """
+    *transformers, learner = pipeline.getStages()
+    examples = stage(PipelineModel(transformers).transform(train).selectExpr("features", "label"))
+    if not examples.rows:
         return PipelineModel([])
-    model = pipeline.fit(train)
+    model = learner.fit(examples.frame)
     # The training summary holds the session, which Spark 4.1 cannot ship to tasks once it has observed metrics.
-    model.stages[-1]._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
-    return model
+    model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([*transformers, model])
 
 
 def probability(model: PipelineModel) -> Column:

@@ -24,7 +24,10 @@ Centre = tuple[float, float]
 def market_zones(listings: DataFrame, zones: int = 12, seed: int = 1) -> DataFrame:
     """(id, zone, centre_lon, centre_lat) per listing in the capital. Zones are numbered from west to east."""
     inside = " AND ".join(
-        f"location.{axis} BETWEEN {double(low)} AND {double(high)}" for axis, (low, high) in (("lon", CAPITAL_LON), ("lat", CAPITAL_LAT))
+        f"location.{axis} BETWEEN {double(low)} AND {double(high)}" for axis, (low, high) in (
+            ("lon", CAPITAL_LON),
+            ("lat", CAPITAL_LAT),
+        )
     )
     located = listings.where(inside).selectExpr("id", "location.*")
     points = stage(located.groupBy("lon", "lat").agg(*exprs("count(*) AS weight")))

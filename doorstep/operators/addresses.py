@@ -1,5 +1,7 @@
 """Making free-text addresses and district names comparable."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from doorstep.functions.places import CITY_SPELLINGS
@@ -25,6 +27,36 @@ _PART_START = r"(?:^|,) ?"
 _PART_END = r"(?= ?(?:,|$))"
 _NAME = r"[a-z][^,0-9]*?"
 
+_CITIES = {
+    spelling.translate(str.maketrans(CYRILLIC_TO_LATIN)): city
+    for city, spellings in CITY_SPELLINGS.items()
+    for spelling in spellings
+} | MORE_CITY_SPELLINGS
+_ANY_CITY = "|".join(_CITIES)
+_CITY = rf"(?:{CITY_PREFIXES})?({_ANY_CITY})(?: (?:{CITY_SUFFIXES}))?"
+
+# For each field, the patterns that can capture it, the most reliable first.
+_IGNORED = rf"{_PART_START}(?:{COUNTRY_WORDS}){_PART_END}|\b(?:{FLAT_PREFIXES}){_NUMBER}"
+_CITY_PATTERNS = (
+    rf"{_PART_START}{_CITY}{_PART_END}",
+    rf"^{_CITY} (?![0-9]|(?:{STREET_SUFFIXES}|{DISTRICT_SUFFIXES})\b)(?!.*, ?(?:{_ANY_CITY}){_PART_END})",
+)
+_DISTRICT_PATTERNS = (
+    rf"{_PART_START}({_NAME}) (?:{DISTRICT_SUFFIXES})\b",
+    rf"(?<=[0-9 -]uy), ?({_NAME})$",
+)
+_STREET_PATTERNS = (
+    rf"\b(?:{STREET_PREFIXES})({_NAME})(?: (?:{HOUSE_PREFIXES})?[0-9]|{_PART_END})",
+    rf"{_PART_START}(?:{_NUMBER} )?({_NAME}) (?:{STREET_SUFFIXES})\b",
+    rf"{_PART_START}(?!{HOUSE_PREFIXES})({_NAME})[ ,-]++(?:{HOUSE_PREFIXES})?[0-9]",
+    rf"{_PART_START}{_NUMBER} ({_NAME}){_PART_END}",
+)
+_HOUSE_PATTERNS = (
+    rf"\b(?:{HOUSE_PREFIXES})({_NUMBER})",
+    rf"(?<![0-9])({_NUMBER})-? ?uy\b",
+    f"({_NUMBER})",
+)
+
 
 def parse_address_fields(listings: DataFrame) -> DataFrame:
     """(id, address_raw, city, district, street, house_number), each null if the address does not give it.
@@ -33,41 +65,20 @@ def parse_address_fields(listings: DataFrame) -> DataFrame:
     recognised by their marker words and removed in turn: country, city, district, then street and house.
     A city must stand on its own or lead the address, so a street named after one stays a street.
     """
-    cities = _latin_city_names()
-    names = "|".join(sorted(cities, key=len, reverse=True))
-    city = (
-        rf"{_PART_START}(?:{CITY_PREFIXES})?({names})(?: (?:{CITY_SUFFIXES}))?{_PART_END}"
-        rf"|^(?:{CITY_PREFIXES})?({names})(?: (?:{CITY_SUFFIXES}))? (?![0-9]|(?:{STREET_SUFFIXES}|{DISTRICT_SUFFIXES})\b)(?!.*, ?(?:{names}){_PART_END})"
-    )
-    marked_district = rf"{_PART_START}({_NAME}) (?:{DISTRICT_SUFFIXES})\b"
-    district_after_house = rf"[0-9][a-z]?-? ?uy, ?({_NAME})$"
-    street_patterns = (
-        rf"\b(?:{STREET_PREFIXES})({_NAME})(?: (?:{HOUSE_PREFIXES})?[0-9]|{_PART_END})",
-        rf"{_PART_START}(?:{_NUMBER} )?({_NAME}) (?:{STREET_SUFFIXES})\b",
-        rf"{_PART_START}(?!{HOUSE_PREFIXES})({_NAME})[ ,-]++(?:{HOUSE_PREFIXES})?[0-9]",
-        rf"{_PART_START}{_NUMBER} ({_NAME}){_PART_END}",
-    )
-    house_patterns = (rf"\b(?:{HOUSE_PREFIXES})({_NUMBER})", rf"(?<![0-9])({_NUMBER})-? ?uy\b", f"({_NUMBER})")
-
-    def without(pattern: str) -> str:
-        return f"btrim(regexp_replace(rest, {quote(pattern)}, ''), ', ')"
 
-    def first_of(*patterns: str) -> str:
+    def first_of(patterns: tuple[str, ...]) -> str:
         return f"coalesce({', '.join(first_match('rest', pattern) for pattern in patterns)})"
 
-    city_names = f"map({quote_all(text for pair in cities.items() for text in pair)})"
-    parsed = listings.selectExpr("id", "address_raw", computed_once(f"{latinized('address_raw')} AS rest"))
-    parsed = assign(parsed, rest=without(rf"{_PART_START}(?:{COUNTRY_WORDS}){_PART_END}|\b(?:{FLAT_PREFIXES}){_NUMBER}"))
-    parsed = assign(parsed, city=f"{city_names}[coalesce({first_match('rest', city)}, {first_match('rest', city, 2)})]", rest=without(city))
-    parsed = assign(parsed, district=first_of(marked_district, district_after_house), rest=without(marked_district))
-    return parsed.selectExpr(
-        "id",
-        "address_raw",
-        "city",
-        "initcap(district) AS district",
-        f"initcap({first_of(*street_patterns)}) AS street",
-        f"{first_of(*house_patterns)} AS house_number",
-    )
+    def without(*patterns: str) -> str:
+        return f"btrim(regexp_replace(rest, {quote('|'.join(patterns))}, ''), ', ')"
+
+    cities = f"map({quote_all(chain.from_iterable(_CITIES.items()))})"
+    parsed = assign(listings, rest=latinized("address_raw"))
+    parsed = assign(parsed, rest=without(_IGNORED))
+    parsed = assign(parsed, city=f"{cities}[{first_of(_CITY_PATTERNS)}]", rest=without(*_CITY_PATTERNS))
+    parsed = assign(parsed, district=f"initcap({first_of(_DISTRICT_PATTERNS)})", rest=without(*_DISTRICT_PATTERNS))
+    parsed = assign(parsed, street=f"initcap({first_of(_STREET_PATTERNS)})", house_number=first_of(_HOUSE_PATTERNS))
+    return parsed.selectExpr("id", "address_raw", "city", "district", "street", "house_number")
 
 
 def unify_district_names(listings: DataFrame, geocoded: DataFrame) -> DataFrame:
@@ -77,12 +88,16 @@ def unify_district_names(listings: DataFrame, geocoded: DataFrame) -> DataFrame:
     English form with no such Uzbek counterpart joins the Uzbek name that sounds the same, provided
     there is only one. The name to use is the commonest Uzbek Latin spelling, if any.
     """
-    mentions = listings.selectExpr("district", "true AS stored").unionByName(geocoded.selectExpr("district", "false AS stored"))
+    mentions = listings.selectExpr("district", "true AS stored").unionByName(
+        geocoded.selectExpr("district", "false AS stored")
+    )
     generic = rf"^(?:rayon|r-n) | (?:{DISTRICT_SUFFIXES})$"
     spellings = (
         mentions.groupBy(*exprs("district AS spelling"))
         .agg(*exprs("count_if(stored) AS listings", "count_if(NOT stored) AS geocoder_hits"))
-        .selectExpr("*", computed_once(f"{latinized('spelling')} AS latin", f"{non_empty(trimmed('spelling'))} AS tidy"))
+        .selectExpr(
+            "*", computed_once(f"{latinized('spelling')} AS latin", f"{non_empty(trimmed('spelling'))} AS tidy")
+        )
         .where("tidy IS NOT NULL")
         .selectExpr(
             "*",
@@ -106,4 +121,6 @@ def unify_district_names(listings: DataFrame, geocoded: DataFrame) -> DataFrame:
 
 def _latin_city_names() -> dict[str, str]:
     letters = str.maketrans(CYRILLIC_TO_LATIN)
-    return {spelling.translate(letters): city for city, spellings in CITY_SPELLINGS.items() for spelling in spellings} | MORE_CITY_SPELLINGS
+    return {
+        spelling.translate(letters): city for city, spellings in CITY_SPELLINGS.items() for spelling in spellings
+    } | MORE_CITY_SPELLINGS

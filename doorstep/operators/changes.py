@@ -8,17 +8,19 @@ from doorstep.functions.sql import exprs, quote, struct_of
 from doorstep.functions.text import normalized
 from doorstep.operators.geocoding import build_geocode_queries
 from doorstep.operators.loading import ARRIVAL, SET_BY_EVERY_SIGHTING, fold_sightings
-from doorstep.schemas import AD_KEY
+from doorstep.schemas import AD_KEY, BY_AD
 from doorstep.settings import BOARD, Site
 
 
 def listing_change_feed(listings: DataFrame, sightings: DataFrame) -> DataFrame:
     """Per ad in the load, whether it ends up as an `insert`, an `update` (of which columns) or a mere `touch`."""
-    after = {"address_raw": "coalesce(seen.address_raw, address_raw)"} | {name: f"seen.{name}" for name in SET_BY_EVERY_SIGHTING}
+    after = {
+        "address_raw": "coalesce(seen.address_raw, address_raw)"
+    } | {name: f"seen.{name}" for name in SET_BY_EVERY_SIGHTING}
     differing = ", ".join(f"if({value} <=> {name}, NULL, '{name}')" for name, value in after.items())
     return (
         fold_sightings(sightings)
-        .join(listings, AD_KEY, "left")
+        .join(listings, BY_AD, "left")
         .selectExpr("*", f"if(id IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns")
         .selectExpr(
             *AD_KEY,
@@ -37,7 +39,7 @@ def currency_mismatches(listings: DataFrame, sightings: DataFrame) -> DataFrame:
     place = struct_of(ARRIVAL)
     seen = (
         sightings.where("source_id IS NOT NULL")
-        .groupBy(*AD_KEY)
+        .groupBy(*BY_AD)
         .agg(
             *exprs(
                 f"min_by(currency_original, {place}) AS first_currency",
@@ -45,14 +47,16 @@ def currency_mismatches(listings: DataFrame, sightings: DataFrame) -> DataFrame:
             )
         )
     )
-    compared = seen.join(listings, AD_KEY, "left").selectExpr(
+    compared = seen.join(listings, BY_AD, "left").selectExpr(
         *AD_KEY,
         "if(id IS NULL, first_currency, currency_original) AS kept_currency",
         "latest.currency AS latest_currency",
         f"{finite('latest.price')} AS latest_price",
         "id IS NOT NULL AS stored",
     )
-    return compared.where(f"latest_currency IS NOT NULL AND NOT ({currency_code('latest_currency')} <=> {currency_code('kept_currency')})")
+    return compared.where(
+        f"latest_currency IS NOT NULL AND NOT ({currency_code('latest_currency')} <=> {currency_code('kept_currency')})"
+    )
 
 
 def requeue_moved_listings(listings: DataFrame, sightings: DataFrame, site: Site = BOARD) -> DataFrame:

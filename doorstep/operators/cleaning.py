@@ -35,7 +35,9 @@ def extract_prices(frame: DataFrame, price_text: str, currency_text: str) -> Dat
 
     The currency and the word "thousand" may stand in either text.
     """
-    texts = assign(frame, _token=first_number_token(price_text), _words=f"lower(concat_ws(' ', {price_text}, {currency_text}))")
+    texts = assign(
+        frame, _token=first_number_token(price_text), _words=f"lower(concat_ws(' ', {price_text}, {currency_text}))"
+    )
     amount = f"{token_value('_token')} * {money.multiplier_named_in('_words')}"
     return assign(texts, amount=amount, currency=money.currency_named_in("_words")).drop("_token", "_words")
 
@@ -51,16 +53,19 @@ def extract_areas(offers: DataFrame) -> DataFrame:
     An apartment that names no floor unit at all takes the largest plausible number instead.
     """
     texts = assign(offers, _text="concat_ws(' ', title, params.value)", _type=f"lower({trimmed('property_type')})")
+    has_land = f"_type IN ({quote_all(areas.TYPES_WITH_LAND)})"
     tokens = assign(
         texts,
-        _land=f"if(_type IN ({quote_all(areas.TYPES_WITH_LAND)}), {areas.token_before_unit('_text', areas.LAND_UNITS)}, NULL)",
+        _land=f"if({has_land}, {areas.token_before_unit('_text', areas.LAND_UNITS)}, NULL)",
         _floor=areas.token_before_unit("_text", areas.FLOOR_UNITS),
     )
     living = f"""CASE
         WHEN _floor IS NOT NULL THEN {token_value("_floor")}
         WHEN _type = 'apartment' THEN {areas.likeliest_apartment_area("_text")}
     END"""
-    return assign(tokens, land_area_sotix=token_value("_land"), living_area_m2=living).drop("_text", "_type", "_land", "_floor")
+    return assign(
+        tokens, land_area_sotix=token_value("_land"), living_area_m2=living
+    ).drop("_text", "_type", "_land", "_floor")
 
 
 def extract_addresses(offers: DataFrame) -> DataFrame:
@@ -95,4 +100,6 @@ def fill_room_counts(listings: DataFrame) -> DataFrame:
         WHEN _triple IS NOT NULL THEN 'triple'
         ELSE 'none'
     END"""
-    return assign(found, room_count="coalesce(room_count, _word, _triple)", origin=origin).drop("_title", "_word", "_triple")
+    return assign(
+        found, room_count="coalesce(room_count, _word, _triple)", origin=origin
+    ).drop("_title", "_word", "_triple")

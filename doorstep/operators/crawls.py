@@ -7,6 +7,9 @@ brings no new id. Here that walk is three aggregations, so one crawl may hold an
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import exprs, struct_of
+from doorstep.operators.cleaning import CLEAN_COLUMNS
+from doorstep.operators.loading import fold_sightings
+from doorstep.operators.offers import POSITION
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.staging import Sized, stage
 
@@ -21,11 +24,18 @@ def stop_pages(offers: DataFrame, crawls: DataFrame) -> DataFrame:
     is page 1 or follows a fresh one, so only those pages need testing.
     """
     # Rejected offers have no id, so their group gives the first spoiled page.
-    debuts = offers.where("page >= 1 AND pos IS NOT NULL").groupBy("crawl_id", "offer_id").agg(*exprs("min(page) AS debut"))
+    debuts = (
+        offers.where("page >= 1 AND pos IS NOT NULL").groupBy("crawl_id", "offer_id").agg(*exprs("min(page) AS debut"))
+    )
     flags = (
         debuts.selectExpr("*", "explode(array(1L, debut, debut + 1L)) AS page")
         .groupBy("crawl_id", "page")
-        .agg(*exprs("any(page = debut AND offer_id IS NOT NULL) AS fresh", "any(page = debut AND offer_id IS NULL) AS spoiled"))
+        .agg(
+            *exprs(
+                "any(page = debut AND offer_id IS NOT NULL) AS fresh",
+                "any(page = debut AND offer_id IS NULL) AS spoiled",
+            )
+        )
     )
     ends = flags.groupBy("crawl_id").agg(
         *exprs("min(page) FILTER (WHERE NOT fresh) AS first_stale", "min(page) FILTER (WHERE spoiled) AS first_spoiled")
@@ -48,7 +58,9 @@ def with_crawl(offers: DataFrame, crawls: Sized) -> DataFrame:
 
 def truncate_crawls(offers: DataFrame, lenient: bool = False) -> DataFrame:
     """The valid offers on the pages before each crawl's stop page."""
-    return offers.where(f"offer_id IS NOT NULL AND page >= 1 AND page < {'lenient_stop_page' if lenient else 'stop_page'}")
+    return offers.where(
+        f"offer_id IS NOT NULL AND page >= 1 AND page < {'lenient_stop_page' if lenient else 'stop_page'}"
+    )
 
 
 def dedupe_offers(offers: DataFrame) -> DataFrame:
@@ -58,6 +70,11 @@ def dedupe_offers(offers: DataFrame) -> DataFrame:
     return offers.groupBy("crawl_id", "offer_id").agg(*exprs(first)).selectExpr("crawl_id", "offer_id", "first.*")
 
 
+def fold_crawls(cleaned: DataFrame) -> DataFrame:
+    """The net effect on each ad of the cleaned offers on kept pages. Crawls take effect in the order of their ids."""
+    return fold_sightings(dedupe_offers(cleaned.selectExpr(*POSITION, "offer_id", *CLEAN_COLUMNS)), ["crawl_id"])
+
+
 def crawl_stop_report(offers: DataFrame, crawls: DataFrame) -> DataFrame:
     """Per crawl: where and why it stopped, what it yielded and how many fetched pages went unused.
 

@@ -4,9 +4,9 @@ import math
 
 from pyspark.sql import DataFrame
 
-from doorstep.functions.geo import chord, chord_of, position, whole_meters
+from doorstep.functions.geo import AXES, chord, chord_of, position, whole_meters
 from doorstep.functions.ids import digest
-from doorstep.functions.sql import computed_once, double, exprs, quote
+from doorstep.functions.sql import all_given, assign, computed_once, double, exprs, quote
 from doorstep.functions.text import normalized, trimmed
 from doorstep.operators.segments import PRICED
 from doorstep.scaling.components import connected_components
@@ -14,11 +14,12 @@ from doorstep.scaling.joins import lookup
 from doorstep.scaling.point_tree import Grid, PointTree
 from doorstep.scaling.series import Series, first_after, last_before, min_before, sum_before
 from doorstep.scaling.staging import stage
+from doorstep.schemas import AREA, PRICE
 from doorstep.settings import BOARD, Site
 
 
 def relisted_ads(listings: DataFrame) -> DataFrame:
-    """Listings that repeat an earlier one's source, title and address, with the date of the first and the price move."""
+    """Listings that repeat an earlier one's source, title and address, with the first date and the price move."""
     postings = listings.where(f"{trimmed('title')} != '' AND {trimmed('address_raw')} != ''").selectExpr(
         f"unhex({digest(['source', normalized('title'), normalized('address_raw')])}) AS wording",
         "created_at",
@@ -26,10 +27,16 @@ def relisted_ads(listings: DataFrame) -> DataFrame:
         "cast(if(price_uzs_normalized > 0, price_uzs_normalized, NULL) AS double) AS price",
     )
     numbered = Series(postings, ["wording"], ["created_at", "id"], listings.count()).scan(
-        postings, previous=last_before("struct(id, price)"), earlier=sum_before("1"), first_created_at=min_before("created_at")
+        postings, previous=last_before(
+            "struct(id, price)"
+        ), earlier=sum_before("1"), first_created_at=min_before("created_at")
     )
     return numbered.where("earlier > 0").selectExpr(
-        "id", "previous.id AS previous_id", "cast(earlier + 1 AS int) AS posting", "first_created_at", "price / previous.price AS price_ratio"
+        "id",
+        "previous.id AS previous_id",
+        "cast(earlier + 1 AS int) AS posting",
+        "first_created_at",
+        "price / previous.price AS price_ratio",
     )
 
 
@@ -37,25 +44,15 @@ def property_clusters(listings: DataFrame, min_description: int = 50) -> DataFra
     """Each listing's physical property, named after its smallest listing id, with its size and sources.
 
     Listings are linked by equal facts (point, type, area and price) or by an equal, long description,
-    and links chain. No pairs are formed: each listing is one edge between its two pieces of evidence.
+    and links chain. No pairs are formed. Listings with equal facts are one node from the start, and a
+    description that several nodes use ties each of them to one hub.
     """
-    facts = ["location.lon + 0D", "location.lat + 0D", "property_type", "living_area_m2", "price_original", "currency_original"]
-    evidence = stage(
-        listings.selectExpr("*", computed_once(f"{normalized('description')} AS wording")).selectExpr(
-            "id",
-            "source",
-            f"if({' AND '.join(f'{fact} IS NOT NULL' for fact in facts)}, unhex({digest([f'cast({fact} AS string)' for fact in facts])}), NULL) AS a",
-            f"if(length(wording) >= {min_description}, unhex({digest(['wording'])}), NULL) AS b",
-        )
-    ).frame
-
-    # Listings are grouped by their facts, else their description. So a description only has to tie
-    # together the groups that use it, and most are used by one.
-    grouped = evidence.selectExpr("id", "source", "coalesce(a, b, cast(id AS binary)) AS node", "b AS description")
-    described = grouped.where("description IS NOT NULL")
-    bridges = stage(described.groupBy("description").agg(*exprs("min(node) AS hub", "max(node) AS other")).where("hub != other").drop("other"))
-    edges = lookup(described, bridges, ["description"], ["id"], "inner").selectExpr("node AS a", "hub AS b")
-    members = lookup(grouped, stage(connected_components(edges)), ["node"], ["id"]).selectExpr("id", "source", "coalesce(component, node) AS cluster")
+    evidence = stage(_evidence(listings, min_description)).frame
+    described = evidence.where("wording IS NOT NULL")
+    hubs = described.groupBy("wording").agg(*exprs("min(node) AS hub", "max(node) != min(node) AS shared"))
+    spokes = lookup(described, stage(hubs.where("shared")), ["wording"], ["id"], "inner")
+    components = stage(connected_components(spokes.selectExpr("node AS a", "hub AS b")))
+    members = assign(lookup(evidence, components, ["node"], ["id"]), cluster="coalesce(component, node)")
 
     clusters = (
         members.groupBy("cluster", "source")
@@ -65,47 +62,43 @@ def property_clusters(listings: DataFrame, min_description: int = 50) -> DataFra
         .where("listings > 1")
     )
     return lookup(members, stage(clusters), ["cluster"], ["id"]).selectExpr(
-        "id", "coalesce(first_id, id) AS cluster_id", "coalesce(listings, 1) AS cluster_size", "coalesce(sources, 1) AS sources"
+        "id",
+        "coalesce(first_id, id) AS cluster_id",
+        "coalesce(listings, 1) AS cluster_size",
+        "coalesce(sources, 1) AS sources",
     )
 
 
+def _evidence(listings: DataFrame, min_description: int) -> DataFrame:
+    """Digests in place of the long columns: the `wording`, and as `node` the facts, else the wording, else the id."""
+    # Adding zero turns -0.0 into 0.0, which is the same place.
+    facts = ["location.lon + 0D", "location.lat + 0D"]
+    facts += ["property_type", "living_area_m2", "price_original", "currency_original"]
+    facts_digest = digest([f"cast({fact} AS string)" for fact in facts])
+    digests = assign(
+        listings.selectExpr("*", computed_once(f"{normalized('description')} AS text")),
+        facts=f"if({all_given(facts)}, unhex({facts_digest}), NULL)",
+        wording=f"if(length(text) >= {min_description}, unhex({digest(['text'])}), NULL)",
+    )
+    return digests.selectExpr("id", "source", "wording", "coalesce(facts, wording, cast(id AS binary)) AS node")
+
+
 def cross_source_matches(
     listings: DataFrame, meters: float = 100, area_percent: int = 2, price_percent: int = 5, site: Site = BOARD
 ) -> DataFrame:
-    """For each listing of another source, the site's nearby listing of the same type that is closest in price, then area.
+    """For other sources' listings, the site's nearby one of the same type that is closest in price, then area.
 
     Comparing all nearby pairs is quadratic where listings pile up. Instead the site's listings are
     shelved by tree node and exact area, in price order. A listing of another source is sorted into each
     shelf in its reach and meets only the next cheaper and the next dearer one there.
     """
-    homes = listings.where(f"location IS NOT NULL AND property_type IS NOT NULL AND {PRICED}").selectExpr(
-        "id", "source", "property_type", *position("location"), "living_area_m2 AS area", "price_uzs_normalized AS price"
-    )
-    # Bands of area as wide as the tolerance keep the shelves of a node few.
-    low, high = (math.log(1 + sign * area_percent / 100) + sign * 1e-9 for sign in (-1, 1))
-
-    def band(shift: float) -> str:
-        return f"floor((ln(area) + {double(shift)}) / {double(high - low)})"
-
-    grid = Grid(chord_of(meters), ["property_type", "band"])
-    own = homes.where(f"source = {quote(site.source)}").selectExpr("*", f"{band(0)} AS band").drop("source")
-    members = grid.members(stage(grid.place(own, listings.count(), tie=["id"])).frame)
-    tree = PointTree(grid, members, areas="collect_set(area)")
-
-    stock = members.groupBy("node_id", *exprs("area AS shelf"), "price").agg(*exprs("min(struct(id, price, x, y, z)) AS item"))
-    others = homes.where(f"source != {quote(site.source)}").selectExpr("*", f"explode(sequence({band(low)}, {band(high)})) AS band")
-    visits = (
-        tree.cover(others, double(grid.reach))
-        .selectExpr("id", "x", "y", "z", "area", "price", "node.id AS node_id", "explode(node.areas) AS shelf")
-        .where(f"100 * abs(shelf - area) <= {area_percent} * area")
-    )
-    shelved = stage(visits.unionByName(stock, allowMissingColumns=True))
+    shelved = stage(_shelved(listings, meters, area_percent, site))
     flanked = Series(shelved.frame, ["node_id", "shelf"], ["price", "id"], shelved.rows).scan(
         shelved.frame, cheaper=last_before("item"), dearer=first_after("item")
     )
     match = f"""struct(
-        cast(abs(match.price - price) AS decimal(18,2)) AS price_gap,
-        cast(abs(shelf - area) AS decimal(12,2)) AS area_gap,
+        cast(abs(match.price - price) AS {PRICE}) AS price_gap,
+        cast(abs(shelf - area) AS {AREA}) AS area_gap,
         match.id AS match_id,
         {whole_meters(chord("match"))} AS meters)"""
     return (
@@ -116,3 +109,36 @@ def cross_source_matches(
         .agg(*exprs(f"min({match}) AS best"))
         .selectExpr("id", "best.match_id", "best.price_gap", "best.area_gap", "best.meters")
     )
+
+
+def _shelved(listings: DataFrame, meters: float, area_percent: int, site: Site) -> DataFrame:
+    """Rows with (node_id, shelf, price) of two kinds: the site's listings as `item`, and visiting ones with their `id`.
+
+    An item has no `id`, so it sorts before a visitor of the same price.
+    """
+    homes = listings.where(f"location IS NOT NULL AND property_type IS NOT NULL AND {PRICED}").selectExpr(
+        "id",
+        f"source = {quote(site.source)} AS own",
+        "property_type",
+        *position("location"),
+        "living_area_m2 AS area",
+        "price_uzs_normalized AS price",
+    )
+    # Each band of area, as wide as the tolerance, has a tree of its own. That keeps a node's shelves few.
+    below, above = math.log(1 - area_percent / 100) - 1e-9, math.log(1 + area_percent / 100) + 1e-9
+
+    def band(log_shift: float) -> str:
+        return f"floor((ln(area) + {double(log_shift)}) / {double(above - below)})"
+
+    grid = Grid(chord_of(meters), ["property_type", "band"])
+    placed = grid.place(assign(homes.where("own"), band=band(0)), listings.count(), tie=["id"])
+    members = grid.members(stage(placed).frame)
+    items = members.groupBy("node_id", "area", "price").agg(*exprs("min(struct(id, price, x, y, z)) AS item"))
+    visitors = homes.where("NOT own").selectExpr("*", f"explode(sequence({band(below)}, {band(above)})) AS band")
+    visits = (
+        PointTree(grid, members, areas="collect_set(area)")
+        .cover(visitors, double(grid.reach))
+        .selectExpr("id", *AXES, "area", "price", "node.id AS node_id", "explode(node.areas) AS shelf")
+        .where(f"100 * abs(shelf - area) <= {area_percent} * area")
+    )
+    return visits.unionByName(items.withColumnRenamed("area", "shelf"), allowMissingColumns=True)

@@ -28,7 +28,10 @@ def approx_distinct_listings(sightings: DataFrame) -> DataFrame:
     )
     week = "PARTITION BY source ORDER BY unix_date(day) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW"
     return daily.selectExpr(
-        "source", "day", "hll_sketch_estimate(ads) AS ads_day", f"hll_sketch_estimate(hll_union_agg(ads) OVER ({week})) AS ads_week"
+        "source",
+        "day",
+        "hll_sketch_estimate(ads) AS ads_day",
+        f"hll_sketch_estimate(hll_union_agg(ads) OVER ({week})) AS ads_week",
     )
 
 
@@ -38,8 +41,15 @@ def approx_price_quantiles(sightings: DataFrame, percentiles: Sequence[int] = (1
     return (
         sightings.where(is_positive("price_uzs_normalized"))
         .groupBy("source", *exprs(f"{utc_week('seen_at')} AS week"))
-        .agg(*exprs("count(*) AS sightings", f"percentile_approx(price_uzs_normalized, array({shares}), {QUANTILE_ACCURACY}) AS prices"))
-        .selectExpr("*", f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), prices)) AS (percentile, price)")
+        .agg(
+            *exprs(
+                "count(*) AS sightings",
+                f"percentile_approx(price_uzs_normalized, array({shares}), {QUANTILE_ACCURACY}) AS prices",
+            )
+        )
+        .selectExpr(
+            "*", f"inline(arrays_zip(array({', '.join(map(str, percentiles))}), prices)) AS (percentile, price)"
+        )
         .selectExpr("source", "week", "percentile", "sightings", "price")
     )
 

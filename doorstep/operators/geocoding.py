@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions import places
-from doorstep.functions.sql import assign, computed_once, double, exprs, quote
+from doorstep.functions.sql import assign, case, computed_once, double, exprs, quote
 from doorstep.functions.text import non_empty, trimmed
 from doorstep.functions.variants import DOCUMENT, as_number, as_string, fields, is_json, member, parse_envelope
 from doorstep.operators.attempts import SUCCEEDED
@@ -49,7 +49,7 @@ def detect_cities(
     return assign(
         assign(titles, _by_title=places.city_named_in("_text", cities)),
         city=f"coalesce(_by_address, _by_title, {quote(default)})",
-        city_origin="CASE WHEN _by_address IS NOT NULL THEN 'address' WHEN _by_title IS NOT NULL THEN 'title' ELSE 'default' END",
+        city_origin=case({"_by_address IS NOT NULL": "'address'", "_by_title IS NOT NULL": "'title'"}, "'default'"),
     ).drop("_text", "_by_address", "_by_title")
 
 
@@ -81,7 +81,9 @@ def scan_geocode_hits(responses: DataFrame) -> DataFrame:
     others = [column for column in responses.columns if column != "body"]
     parsed = is_json("envelope", "body")
     hits = responses.selectExpr("*", f"{parse_envelope('body')} AS envelope").selectExpr(
-        *others, computed_once(f"{parsed} AS parsed", f"if({parsed}, {member('envelope', DOCUMENT + '[0]', _HIT)}, NULL) AS hit")
+        *others, computed_once(
+            f"{parsed} AS parsed", f"if({parsed}, {member('envelope', DOCUMENT + '[0]', _HIT)}, NULL) AS hit"
+        )
     )
     return hits.selectExpr(
         *others,
@@ -127,7 +129,11 @@ def geocode_listings(listings: DataFrame, answers: Sized, run_time: datetime, si
     candidate = needs_geocoding(site)
     asked = build_geocode_queries(listings, f"if({candidate}, address_raw, NULL)", f"if({candidate}, title, NULL)")
     answered = lookup(asked, answers, ["query_text"], ["id"], only=candidate)
-    outcome = f"CASE WHEN NOT ({candidate}) THEN 'skipped' WHEN query_text IS NULL THEN 'not_found' ELSE coalesce(outcome, 'pending') END"
+    outcome = f"""CASE
+        WHEN NOT ({candidate}) THEN 'skipped'
+        WHEN query_text IS NULL THEN 'not_found'
+        ELSE coalesce(outcome, 'pending')
+    END"""
     return store_geocodes(assign(answered, outcome=outcome), run_time).drop("city", "query_text", "lookup_id")
 
 
@@ -151,7 +157,9 @@ def apply_geocodes(answered: DataFrame, run_time: datetime) -> DataFrame:
 
 def mark_geocode_misses(answered: DataFrame, run_time: datetime) -> DataFrame:
     """Give up on unlocated listings that were not found, so that they are not asked for again."""
-    return update_listings(answered, "outcome = 'not_found' AND location IS NULL", run_time, geocode_status="'not_found'")
+    return update_listings(
+        answered, "outcome = 'not_found' AND location IS NULL", run_time, geocode_status="'not_found'"
+    )
 
 
 def geocode_backlog(listings: DataFrame, responses: DataFrame, site: Site = BOARD) -> DataFrame:
@@ -164,14 +172,18 @@ def geocode_backlog(listings: DataFrame, responses: DataFrame, site: Site = BOAR
         .join(answered, "query_text", "left_anti")
         .join(lookups, "query_text", "left")
     )
-    return rank_all(assign(backlog, lookups="coalesce(lookups, 0)"), F.desc("waiting"), "oldest_created_at", "query_text")
+    return rank_all(
+        assign(backlog, lookups="coalesce(lookups, 0)"), F.desc("waiting"), "oldest_created_at", "query_text"
+    )
 
 
 def geocode_threshold_sweep(
     listings: DataFrame, responses: DataFrame, percents: Sequence[int] = (0, 2, 5, 10, 20, 40), site: Site = BOARD
 ) -> DataFrame:
     """How the waiting listings would fare under each minimum importance. All thresholds share one pass."""
-    verdicts = scan_geocode_hits(latest_responses(responses)).selectExpr("query_text", "importance", f"{_verdict('NULL')} AS verdict")
+    verdicts = scan_geocode_hits(latest_responses(responses)).selectExpr(
+        "query_text", "importance", f"{_verdict('NULL')} AS verdict"
+    )
 
     def waiting_where(condition: str) -> str:
         return f"coalesce(sum(waiting) FILTER (WHERE {condition}), 0)"

@@ -8,7 +8,7 @@ from doorstep.functions.numbers import finite, is_positive
 from doorstep.functions.sql import exprs, struct_of
 from doorstep.operators.loading import ARRIVAL
 from doorstep.scaling.series import Series, first_after, last_before, max_before, sum_before, sum_overall
-from doorstep.schemas import AD_KEY
+from doorstep.schemas import AD_KEY, BY_AD
 
 # The order in which things happened, as opposed to the order in which they arrived.
 TIMELINE = ["seen_at", *ARRIVAL]
@@ -25,8 +25,10 @@ def listing_history(sightings: DataFrame) -> DataFrame:
     """One `version` per run of an ad's consecutive sightings with the same price, currency and status."""
     state = f"struct({finite('price_original')} AS price_original, currency_original, status) AS state"
     states = sightings.where("source_id IS NOT NULL").selectExpr(*AD_KEY, *TIMELINE, state)
-    series = Series(states, AD_KEY, TIMELINE)
-    counted = series.scan(states.distinct(), previous=last_before("state"), earlier=sum_before("1"), total=sum_overall("1"))
+    series = Series(states, BY_AD, TIMELINE)
+    counted = series.scan(
+        states.distinct(), previous=last_before("state"), earlier=sum_before("1"), total=sum_overall("1")
+    )
     starts = counted.where("NOT (previous <=> state)")
     return series.scan(starts, versions=sum_before("1"), next=first_after("struct(seen_at, earlier)")).selectExpr(
         *AD_KEY,
@@ -43,11 +45,13 @@ def price_drops(sightings: DataFrame) -> DataFrame:
     by_currency = (
         sightings.where(HAS_ASKING_PRICE)
         .selectExpr(*AD_KEY, *TIMELINE, "currency_original AS currency", "price_original AS price", "status")
-        .groupBy(*AD_KEY, "currency")
-        .agg(*exprs(f"max({struct_of([*TIMELINE, 'price', 'status'])}) AS latest", "max(struct(price, seen_at)) AS peak"))
+        .groupBy(*BY_AD, "currency")
+        .agg(
+            *exprs(f"max({struct_of([*TIMELINE, 'price', 'status'])}) AS latest", "max(struct(price, seen_at)) AS peak")
+        )
     )
     return (
-        by_currency.groupBy(*AD_KEY)
+        by_currency.groupBy(*BY_AD)
         .agg(*exprs("max(struct(latest, peak, currency)) AS current"))
         .selectExpr(*AD_KEY, "current.*")
         .where("latest.status = 'active' AND 10 * latest.price <= 9 * peak.price")
@@ -68,7 +72,7 @@ def latest_sightings(sightings: DataFrame) -> DataFrame:
     state = struct_of([f"{finite('price_original')} AS price_original", "currency_original", "status"])
     return (
         sightings.where("source_id IS NOT NULL")
-        .groupBy(*AD_KEY)
+        .groupBy(*BY_AD)
         .agg(
             *exprs(
                 f"max_by({state}, {struct_of(TIMELINE)}) AS state",
@@ -84,18 +88,25 @@ def latest_sightings(sightings: DataFrame) -> DataFrame:
 def first_arrivals(sightings: DataFrame) -> DataFrame:
     """The sighting with which each ad first arrived."""
     first = struct_of([*ARRIVAL, "seen_at", "title", f"{finite('price_uzs_normalized')} AS price_uzs_normalized"])
-    return sightings.where("source_id IS NOT NULL").groupBy(*AD_KEY).agg(*exprs(f"min({first}) AS first")).selectExpr(*AD_KEY, "first.*")
+    return (
+        sightings.where("source_id IS NOT NULL")
+        .groupBy(*BY_AD)
+        .agg(*exprs(f"min({first}) AS first"))
+        .selectExpr(*AD_KEY, "first.*")
+    )
 
 
 def asking_prices(sightings: DataFrame) -> DataFrame:
     """The sightings that state a `price` in a `currency`, marked as `arriving`."""
     stated = sightings.where(HAS_ASKING_PRICE)
-    return stated.selectExpr(*AD_KEY, *TIMELINE, "currency_original AS currency", "price_original AS price", "true AS arriving")
+    return stated.selectExpr(
+        *AD_KEY, *TIMELINE, "currency_original AS currency", "price_original AS price", "true AS arriving"
+    )
 
 
 def standing_prices(prices: DataFrame) -> DataFrame:
     """Of `asking_prices`, each ad's newest: all that `price_changes` needs to know of the past."""
-    newest = prices.groupBy(*AD_KEY).agg(*exprs(f"max({_QUOTE}) AS newest"))
+    newest = prices.groupBy(*BY_AD).agg(*exprs(f"max({_QUOTE}) AS newest"))
     return newest.selectExpr(*AD_KEY, "newest.*", "false AS arriving")
 
 
@@ -105,9 +116,11 @@ def price_changes(prices: DataFrame, rows: int | None = None) -> DataFrame:
     The standing price is the earlier arrival that was seen last; any `standing_prices` among the rows
     count as arriving first. A sighting that is not newer is stale or repeated, and gives no alert.
     """
-    compared = Series(prices, AD_KEY, ["arriving", *ARRIVAL], rows).scan(prices.distinct(), standing=max_before(_QUOTE))
+    compared = Series(prices, BY_AD, ["arriving", *ARRIVAL], rows).scan(prices.distinct(), standing=max_before(_QUOTE))
     changed = compared.where(f"{_QUOTE} > standing AND currency = standing.currency AND price != standing.price")
-    return changed.selectExpr(*ARRIVAL, *AD_KEY, "seen_at", "currency", "standing.price AS old_price", "price AS new_price")
+    return changed.selectExpr(
+        *ARRIVAL, *AD_KEY, "seen_at", "currency", "standing.price AS old_price", "price AS new_price"
+    )
 
 
 def presence_periods(sightings: DataFrame, absence_hours: int = ABSENCE_HOURS) -> DataFrame:
@@ -116,7 +129,7 @@ def presence_periods(sightings: DataFrame, absence_hours: int = ABSENCE_HOURS) -
     A period is as long as the absence that ends a spell, so no spell ends inside one. However often an
     ad is seen, it has only as many periods as the calendar.
     """
-    periods = sightings.groupBy(*AD_KEY, F.window("seen_at", f"{absence_hours} hours")).agg(
+    periods = sightings.groupBy(*BY_AD, F.window("seen_at", f"{absence_hours} hours")).agg(
         *exprs("min(seen_at) AS first_seen_at", "max(seen_at) AS last_seen_at", "count(*) AS sightings")
     )
     return periods.selectExpr(*AD_KEY, "window.start AS period", "first_seen_at", "last_seen_at", "sightings")
@@ -124,13 +137,19 @@ def presence_periods(sightings: DataFrame, absence_hours: int = ABSENCE_HOURS) -
 
 def listing_spells(periods: DataFrame, absence_hours: int = ABSENCE_HOURS) -> DataFrame:
     """`presence_periods` joined up into spells of continuous presence."""
-    ad = f"OVER (PARTITION BY {', '.join(AD_KEY)} ORDER BY period)"
+    ad = f"OVER (PARTITION BY {', '.join(BY_AD)} ORDER BY period)"
     returned = f"{micros_between(f'lag(last_seen_at) {ad}', 'first_seen_at')} > {absence_hours * HOUR_MICROS}L"
     return (
         periods.selectExpr("*", f"{returned} AS returned")
         .selectExpr("*", f"count_if(returned) {ad} AS spell")
-        .groupBy(*AD_KEY, "spell")
-        .agg(*exprs("min(first_seen_at) AS first_seen_at", "max(last_seen_at) AS last_seen_at", "sum(sightings) AS sightings"))
+        .groupBy(*BY_AD, "spell")
+        .agg(
+            *exprs(
+                "min(first_seen_at) AS first_seen_at",
+                "max(last_seen_at) AS last_seen_at",
+                "sum(sightings) AS sightings",
+            )
+        )
         .drop("spell")
     )
 
@@ -142,10 +161,10 @@ def false_retirements(events: DataFrame, within_hours: int = ABSENCE_HOURS) -> D
     Rather than pairing probes with sightings, each probe is placed on its ad's timeline twice, at the
     start and the end of its time; the running count of sightings differs by those in between.
     """
-    # At equal times sightings sort first, so the start is exclusive and the end inclusive.
-    marks = events.selectExpr("*", "explode(if(probe IS NULL, array(0), array(1, 2))) AS mark").selectExpr(
-        "source_id", "probe", "at", "mark", f"unix_micros(at) + if(mark = 2, {within_hours * HOUR_MICROS}L, 0) AS micros"
-    )
+    # Marks: 0 a sighting, 1 a start, 2 an end. In that order the start is exclusive and the end inclusive.
+    micros = f"unix_micros(at) + if(mark = 2, {within_hours * HOUR_MICROS}L, 0)"
+    marks = events.selectExpr("source_id", "probe", "at", "explode(if(probe IS NULL, array(0), array(1, 2))) AS mark")
+    marks = marks.selectExpr("*", f"{micros} AS micros")
     placed = Series(marks, ["source_id"], ["micros", "mark"]).scan(
         marks.groupBy(*marks.columns).agg(*exprs("count_if(mark = 0) AS seen")),
         seen_before=sum_before("seen"),

@@ -15,7 +15,7 @@ from doorstep.functions.numbers import overflows, stored_as
 from doorstep.functions.sql import assign, exprs, instant, struct_of
 from doorstep.scaling.joins import outer_join
 from doorstep.scaling.staging import Sized
-from doorstep.schemas import AD_KEY, AREA, LISTING_COLUMNS, PRICE, TEXT_LIMITS
+from doorstep.schemas import AD_KEY, AREA, BY_AD, LISTING_COLUMNS, PRICE, TEXT_LIMITS
 
 # The order in which the rows of the load batches take effect.
 ARRIVAL = ["batch_id", "pos"]
@@ -30,7 +30,8 @@ HAS_OVERFLOW = " OR ".join(overflows(column, kind) for column, kind in NUMBER_TY
 
 def has_long_text(columns: Sequence[str]) -> str:
     """Whether any of these columns holds more text than the stored tables allow."""
-    return f"({' OR '.join(f'length({name}) > {TEXT_LIMITS[name]}' for name in columns if name in TEXT_LIMITS)}) IS TRUE"
+    tests = (f"length({name}) > {TEXT_LIMITS[name]}" for name in columns if name in TEXT_LIMITS)
+    return f"({' OR '.join(tests)}) IS TRUE"
 
 
 def conform_sightings(sightings: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def fold_sightings(sightings: DataFrame, order: Sequence[str] = ARRIVAL) -> Data
     place = struct_of(order)
     folded = (
         sightings.where("source_id IS NOT NULL")
-        .groupBy(*AD_KEY)
+        .groupBy(*BY_AD)
         .agg(
             *exprs(
                 f"min_by({struct_of(SET_ON_INSERT)}, {place}) AS earliest",
@@ -59,7 +60,9 @@ def fold_sightings(sightings: DataFrame, order: Sequence[str] = ARRIVAL) -> Data
             )
         )
     )
-    values = {name: f"earliest.{name}" for name in SET_ON_INSERT} | {name: f"latest.{name}" for name in SET_BY_EVERY_SIGHTING}
+    values = {name: f"earliest.{name}" for name in SET_ON_INSERT} | {
+        name: f"latest.{name}" for name in SET_BY_EVERY_SIGHTING
+    }
     values |= {name: stored_as(values[name], kind) for name, kind in NUMBER_TYPES.items()}
     seen = struct_of([*(f"{value} AS {name}" for name, value in values.items()), "address_raw"])
     return folded.selectExpr(*AD_KEY, f"{seen} AS seen", "sightings")
@@ -67,7 +70,7 @@ def fold_sightings(sightings: DataFrame, order: Sequence[str] = ARRIVAL) -> Data
 
 def upsert_listings(listings: DataFrame, folded: Sized, run_time: datetime) -> DataFrame:
     """The listings after the folded sightings. Every inserted or matched row is stamped with the run time."""
-    merged = outer_join(listings, folded.narrowed(folded.frame.selectExpr(*AD_KEY, "seen")), AD_KEY)
+    merged = outer_join(listings, folded.narrowed(folded.frame.selectExpr(*AD_KEY, "seen")), BY_AD)
     return apply_sightings(merged, run_time).selectExpr(*LISTING_COLUMNS)
 
 
@@ -81,7 +84,9 @@ def apply_sightings(merged: DataFrame, run_time: datetime) -> DataFrame:
 
 def assign_row_ids(listings: DataFrame, run_time: datetime) -> DataFrame:
     """Give new rows their time-ordered `id` and their `created_at`."""
-    return assign(listings, id=f"coalesce(id, {uuid7(run_time, AD_KEY)})", created_at=f"coalesce(created_at, {instant(run_time)})")
+    return assign(
+        listings, id=f"coalesce(id, {uuid7(run_time, AD_KEY)})", created_at=f"coalesce(created_at, {instant(run_time)})"
+    )
 
 
 def update_listings(listings: DataFrame, where: str, run_time: datetime, /, **columns: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.dates import DAY_MICROS, micros_between, utc_day
-from doorstep.functions.sql import double, exprs
-from doorstep.operators.segments import APARTMENT_FOR_SALE, MONTH, PRICED, UNIT_PRICE
+from doorstep.functions.sql import all_given, case, double, exprs
+from doorstep.operators.segments import APARTMENT, APARTMENT_FOR_SALE, MONTH, PRICED, UNIT_PRICE
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.quantiles import medians, quantiles
 from doorstep.scaling.ranking import top_per_group
@@ -37,7 +37,9 @@ def price_grid(listings: DataFrame, zooms: Sequence[int] = (10, 100, 500)) -> Da
     tiles = (
         listings.where("status = 'active' AND location IS NOT NULL")
         .selectExpr("*", f"explode(array({', '.join(map(str, zooms))})) AS cells_per_degree")
-        .selectExpr("*", "floor(location.lon * cells_per_degree) AS cell_x", "floor(location.lat * cells_per_degree) AS cell_y")
+        .selectExpr(
+            "*", "floor(location.lon * cells_per_degree) AS cell_x", "floor(location.lat * cells_per_degree) AS cell_y"
+        )
     )
     tile = ["cells_per_degree", "cell_x", "cell_y"]
     prices = medians(tiles, tile, f"if({APARTMENT_FOR_SALE} AND {PRICED}, {UNIT_PRICE}, NULL)")
@@ -55,7 +57,13 @@ def monthly_price_trend(listings: DataFrame) -> DataFrame:
     monthly = (
         medians(counted, ["district", "month", "own"], UNIT_PRICE)
         .groupBy("district", "month")
-        .agg(*exprs(f"{_where('own', 'size')} AS listings", f"{_where('own', 'median')} AS median", f"{_where('NOT own', 'median')} AS median_3m"))
+        .agg(
+            *exprs(
+                f"{_where('own', 'size')} AS listings",
+                f"{_where('own', 'median')} AS median",
+                f"{_where('NOT own', 'median')} AS median_3m",
+            )
+        )
         .where("listings > 0")
     )
     previous = "lag(struct(month, median)) OVER (PARTITION BY district ORDER BY month) AS previous"
@@ -71,18 +79,19 @@ def monthly_price_trend(listings: DataFrame) -> DataFrame:
 
 def rental_yields(listings: DataFrame) -> DataFrame:
     """Per district and room count: a year's median rent per m² over the median sale price per m²."""
-    flats = listings.where(
-        f"property_type = 'apartment' AND deal_type IN ('sale', 'rent') AND {PRICED} AND district IS NOT NULL AND room_count IS NOT NULL"
-    )
-    figures = (
-        f"{_where(f'deal_type = {deal!r}', figure)} AS {deal}_{name}"
-        for figure, name in (("size", "listings"), ("median", "unit_price"))
-        for deal in ("sale", "rent")
+    market = ["district", "room_count"]
+    sale, rent = "deal_type = 'sale'", "deal_type = 'rent'"
+    flats = listings.where(f"{APARTMENT} AND ({sale} OR {rent}) AND {PRICED} AND {all_given(market)}")
+    figures = exprs(
+        f"{_where(sale, 'size')} AS sale_listings",
+        f"{_where(rent, 'size')} AS rent_listings",
+        f"{_where(sale, 'median')} AS sale_unit_price",
+        f"{_where(rent, 'median')} AS rent_unit_price",
     )
     return (
-        medians(flats, ["district", "room_count", "deal_type"], UNIT_PRICE)
-        .groupBy("district", "room_count")
-        .agg(*exprs(*figures))
+        medians(flats, [*market, "deal_type"], UNIT_PRICE)
+        .groupBy(*market)
+        .agg(*figures)
         .where("sale_listings > 0 AND rent_listings > 0")
         .selectExpr("*", "12 * rent_unit_price / sale_unit_price AS gross_yield")
     )
@@ -90,10 +99,10 @@ def rental_yields(listings: DataFrame) -> DataFrame:
 
 def metro_distance_premium(listings: DataFrame, bands: Sequence[int] = (0, 500, 1000, 2000, 5000)) -> DataFrame:
     """Per deal type and band of metro distance: apartment prices per m², also relative to their district's."""
-    band = " ".join(f"WHEN nearest_metro_meters >= {start} THEN {start}" for start in sorted(bands, reverse=True))
+    band = case({f"nearest_metro_meters >= {start}": str(start) for start in sorted(bands, reverse=True)})
     flats = listings.where(
-        f"property_type = 'apartment' AND {PRICED} AND district IS NOT NULL AND deal_type IS NOT NULL AND nearest_metro_meters >= 0"
-    ).selectExpr("id", "district", "deal_type", f"{UNIT_PRICE} AS unit_price", f"CASE {band} END AS band_from")
+        f"{APARTMENT} AND {PRICED} AND {all_given(['district', 'deal_type'])} AND nearest_metro_meters >= 0"
+    ).selectExpr("id", "district", "deal_type", f"{UNIT_PRICE} AS unit_price", f"{band} AS band_from")
     usual = stage(medians(flats, ["district", "deal_type"], "unit_price"), flats="coalesce(sum(size), 0)")
     values = lookup(flats, usual, ["district", "deal_type"], ["id"], "inner").selectExpr(
         "deal_type", "band_from", "stack(2, false, unit_price, true, unit_price / median) AS (relative, value)"
@@ -113,9 +122,11 @@ def metro_distance_premium(listings: DataFrame, bands: Sequence[int] = (0, 500,
 
 def price_outliers(listings: DataFrame, max_score: float = 3.5, min_peers: int = 10) -> DataFrame:
     """Listings whose log price per m² is far from their peers', by a z-score that outliers cannot distort."""
-    priced = listings.where(PRICED).dropna(subset=PEERS).selectExpr("id", *PEERS, f"{UNIT_PRICE} AS unit_price")
+    priced = listings.where(f"{PRICED} AND {all_given(PEERS)}").selectExpr("id", *PEERS, f"{UNIT_PRICE} AS unit_price")
     centres = stage(
-        medians(priced, PEERS, "ln(unit_price)").where(f"size >= {min_peers}").selectExpr(*PEERS, "size", "median AS centre"),
+        medians(priced, PEERS, "ln(unit_price)")
+        .where(f"size >= {min_peers}")
+        .selectExpr(*PEERS, "size", "median AS centre"),
         listings="coalesce(sum(size), 0)",
     )
     centred = lookup(priced, centres, PEERS, ["id"], "inner")
@@ -138,7 +149,13 @@ def inventory_cube(listings: DataFrame) -> DataFrame:
     finest = (
         listings.selectExpr("*", f"{MONTH} AS month")
         .groupBy(*dimensions, "district")
-        .agg(*exprs("count(*) AS listings", "count(price_uzs_normalized) AS priced", "sum(price_uzs_normalized) AS price_sum"))
+        .agg(
+            *exprs(
+                "count(*) AS listings",
+                "count(price_uzs_normalized) AS priced",
+                "sum(price_uzs_normalized) AS price_sum",
+            )
+        )
     )
     totals = exprs(
         "cast(grouping_id() AS int) AS rolled_up",
@@ -147,32 +164,39 @@ def inventory_cube(listings: DataFrame) -> DataFrame:
         "cast(sum(price_sum) AS decimal(28,2)) AS price_sum",
         "count(DISTINCT district) AS districts",
     )
-    return finest.cube(*dimensions).agg(*totals).selectExpr("rolled_up", *dimensions, "listings", "priced", "price_sum", "districts")
+    return (
+        finest.cube(*dimensions)
+        .agg(*totals)
+        .selectExpr("rolled_up", *dimensions, "listings", "priced", "price_sum", "districts")
+    )
 
 
 def newest_listings(listings: DataFrame, count: int = 20) -> DataFrame:
     """The newest active listings of each district and property type."""
-    newest = top_per_group(listings.where("status = 'active'"), ["district", "property_type"], "created_at DESC, id DESC", count)
+    newest = top_per_group(
+        listings.where("status = 'active'"), ["district", "property_type"], "created_at DESC, id DESC", count
+    )
     return newest.selectExpr("id", "district", "property_type", "rank", "title", "price_uzs_normalized", "created_at")
 
 
 def daily_inventory(listings: DataFrame) -> DataFrame:
     """Per district and day: listings added, removed and on the market. An ended listing left at its last update."""
-    moves = f"stack(2, {utc_day('created_at')}, 1, if(status = 'active', NULL, {utc_day('greatest(created_at, updated_at)')}), -1)"
+    came = utc_day("created_at")
+    went = f"if(status = 'active', NULL, {utc_day('greatest(created_at, updated_at)')})"
     eventful = stage(
-        listings.selectExpr("district", f"{moves} AS (since, move)")
+        listings.selectExpr("district", f"stack(2, {came}, true, {went}, false) AS (since, arrival)")
         .where("since IS NOT NULL")
         .groupBy("district", "since")
-        .agg(*exprs("count_if(move > 0) AS added", "count_if(move < 0) AS removed")),
+        .agg(*exprs("count_if(arrival) AS added", "count_if(NOT arrival) AS removed")),
         first="coalesce(min(unix_date(since)), 0)",
         last="coalesce(max(unix_date(since)), 0)",
     )
-    first_day, last_day = (f"date_from_unix_date({eventful.totals[end]})" for end in ("first", "last"))
-    days = "OVER (PARTITION BY district ORDER BY since)"
     # Each eventful day also stands for the quiet days after it, and a district's first for those before.
-    span = f"sequence(if(lag(since) {days} IS NULL, {first_day}, since), coalesce(date_sub(lead(since) {days}, 1), {last_day}))"
+    days = "OVER (PARTITION BY district ORDER BY since)"
+    start = f"if(lag(since) {days} IS NULL, date_from_unix_date({eventful.totals['first']}), since)"
+    end = f"coalesce(date_sub(lead(since) {days}, 1), date_from_unix_date({eventful.totals['last']}))"
     return (
-        eventful.frame.selectExpr("*", f"sum(added - removed) {days} AS stock", f"{span} AS span")
+        eventful.frame.selectExpr("*", f"sum(added - removed) {days} AS stock", f"sequence({start}, {end}) AS span")
         .selectExpr("*", "explode(span) AS day")
         .selectExpr(
             "district",
@@ -186,17 +210,17 @@ def daily_inventory(listings: DataFrame) -> DataFrame:
 
 def time_on_market(listings: DataFrame) -> DataFrame:
     """Kaplan-Meier curves of how many days ads stay up. Active ads count as censored at the table's last update."""
+    kind = ["property_type", "deal_type"]
     lifetime = micros_between("created_at", "if(status = 'active', now, updated_at)")
-    by_days = (
+    curve = Window.partitionBy(*kind)
+    return (
         listings.withColumn("now", listings.agg(F.max("updated_at")).scalar())
-        .selectExpr("*", f"cast(greatest({lifetime} DIV {DAY_MICROS}L, 0) AS int) AS days")
-        .groupBy("property_type", "deal_type", "days")
+        .groupBy(*kind, *exprs(f"cast(greatest({lifetime} DIV {DAY_MICROS}L, 0) AS int) AS days"))
         .agg(*exprs("count_if(status != 'active') AS ended", "count_if(status = 'active') AS censored"))
+        .withColumn("at_risk", F.sum(F.expr("ended + censored")).over(curve.orderBy(F.desc("days"))))
+        .withColumn("survival", F.product(F.expr("1 - ended / at_risk")).over(curve.orderBy("days")))
+        .selectExpr(*kind, "days", "at_risk", "ended", "censored", "survival")
     )
-    kind = "PARTITION BY property_type, deal_type"
-    return by_days.selectExpr(
-        "property_type", "deal_type", "days", f"sum(ended + censored) OVER ({kind} ORDER BY days DESC) AS at_risk", "ended", "censored"
-    ).withColumn("survival", F.product(F.expr("1 - ended / at_risk")).over(Window.partitionBy("property_type", "deal_type").orderBy("days")))
 
 
 def _where(condition: str, value: str) -> str:

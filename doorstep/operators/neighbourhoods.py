@@ -4,10 +4,12 @@ Each job first reduces the listings to distinct points, searches among those in
 hands the result back to the listings. A point shared by millions of listings is thus one row.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
-from doorstep.functions.geo import chord, chord_of, position, whole_meters
-from doorstep.functions.sql import double, exprs
+from doorstep.functions.geo import AXES, chord, chord_of, position, whole_meters
+from doorstep.functions.sql import all_given, double, exprs
 from doorstep.operators.segments import APARTMENT_FOR_SALE, PRICED, UNIT_PRICE
 from doorstep.scaling.components import connected_components
 from doorstep.scaling.joins import lookup
@@ -15,7 +17,8 @@ from doorstep.scaling.point_tree import Grid, PointTree
 from doorstep.scaling.ranking import top_per_group
 from doorstep.scaling.staging import stage
 
-POINT = ["x", "y", "z"]
+# What makes two listings comparable.
+KIND = ["property_type", "deal_type", "room_count"]
 
 
 def nearby_price_level(listings: DataFrame, meters: float = 500) -> DataFrame:
@@ -24,17 +27,22 @@ def nearby_price_level(listings: DataFrame, meters: float = 500) -> DataFrame:
         "id", *position("location"), f"{UNIT_PRICE} AS unit_price"
     )
     grid = Grid(chord_of(meters))
-    by_point = flats.groupBy(*POINT).agg(*exprs("count(*) AS flats", "sum(ln(unit_price)) AS log_sum"))
+    by_point = flats.groupBy(*AXES).agg(*exprs("count(*) AS flats", "sum(ln(unit_price)) AS log_sum"))
     points = stage(grid.place(by_point, flats.count())).frame
     tree = PointTree(grid, grid.members(points), flats="sum(flats)", log_sum="sum(log_sum)")
     around = (
-        tree.cover(points.selectExpr(*POINT), double(grid.reach))
-        .groupBy(*POINT)
+        tree.cover(points.selectExpr(*AXES), double(grid.reach))
+        .groupBy(*AXES)
         .agg(*exprs("sum(node.flats) - 1 AS neighbours", "sum(node.log_sum) AS log_sum"))
     )
     return (
-        lookup(flats, stage(around), POINT, ["id"])
-        .selectExpr("id", "unit_price", "neighbours", "exp(try_divide(log_sum - ln(unit_price), neighbours)) AS local_unit_price")
+        lookup(flats, stage(around), AXES, ["id"])
+        .selectExpr(
+            "id",
+            "unit_price",
+            "neighbours",
+            "exp(try_divide(log_sum - ln(unit_price), neighbours)) AS local_unit_price",
+        )
         .selectExpr("*", "unit_price / local_unit_price AS ratio")
     )
 
@@ -42,47 +50,51 @@ def nearby_price_level(listings: DataFrame, meters: float = 500) -> DataFrame:
 def comparable_listings(listings: DataFrame, count: int = 5, meters: int = 2000) -> DataFrame:
     """Each active listing's nearest listings of the same property type, deal type and room count.
 
-    Nearness is in whole metres, ties to the smallest id. A listing does not compare with itself, so one
-    more than `count` is found per point, and only that many listings of any point or cell can matter.
+    Nearness is in whole metres, ties to the smallest id. All listings on a point share one search. It
+    finds one more than `count`, because each of them then leaves itself out.
     """
-    kind = ["property_type", "deal_type", "room_count"]
-    spot, wanted = [*kind, *POINT], count + 1
-    homes = (
-        listings.where("status = 'active' AND location IS NOT NULL AND price_uzs_normalized > 0")
-        .dropna(subset=kind)
-        .selectExpr("id", *kind, *position("location"), "cast(price_uzs_normalized AS double) AS price")
+    homes = listings.where(f"status = 'active' AND price_uzs_normalized > 0 AND {all_given(['location', *KIND])}")
+    homes = homes.selectExpr("id", *KIND, *position("location"), "cast(price_uzs_normalized AS double) AS price")
+    others = f"slice(filter(nearest, other -> other.id != id), 1, {count})"
+    return (
+        lookup(homes, stage(_nearest_homes(homes, count + 1, meters)), [*AXES, *KIND], ["id"], "inner")
+        .selectExpr("id", "price", f"posexplode({others}) AS (place, other)")
+        .selectExpr(
+            "id", "place + 1 AS rank", "other.id AS comparable_id", "other.meters", "price / other.price AS price_ratio"
+        )
     )
-    grid = Grid(chord_of(meters + 1), kind)
 
-    def radius(window: str) -> str:
-        """Enough listings are certainly within this: the nearest of those adjacent in Z-order, plus a metre for ties."""
-        adjacent = f"collect_list(struct(x, y, z)) OVER ({window} ROWS BETWEEN {wanted} PRECEDING AND {wanted} FOLLOWING)"
-        return f"least(get(sort_array(transform({adjacent}, other -> {chord('other')})), {wanted - 1}) + 1.001D, {double(grid.reach)})"
 
-    contenders = stage(grid.place(top_per_group(homes, spot, "id", wanted), homes.count(), radius=radius)).frame
+def _nearest_homes(homes: DataFrame, wanted: int, meters: int) -> DataFrame:
+    """Per distinct point and kind, its `nearest` homes as a sorted list of (meters, id, price).
+
+    Of the homes on one point, or in a cell that lies within one metre's rounding, only the `wanted`
+    smallest ids can be among anyone's nearest. So those are all that a node of the tree holds.
+    """
+    spot = [*AXES, *KIND]
+    grid = Grid(chord_of(meters + 1), KIND)
+
+    def sure_radius(window: str) -> str:
+        """The distance within which the rows adjacent in Z-order are enough homes, plus a metre for ties."""
+        around = f"{window} ROWS BETWEEN {wanted} PRECEDING AND {wanted} FOLLOWING"
+        distances = f"transform(collect_list(struct(x, y, z)) OVER ({around}), other -> {chord('other')})"
+        return f"least(get(sort_array({distances}), {wanted - 1}) + 1.001D, {double(grid.reach)})"
+
+    contenders = stage(grid.place(top_per_group(homes, spot, "id", wanted), homes.count(), radius=sure_radius)).frame
+    # Every member shapes its node's bounds; only the ranked copies are collected.
     members = grid.members(contenders.drop("rank", "radius"))
-    leaders = top_per_group(members, ["node_id"], "id", wanted)
-    tree = PointTree(
-        grid,
-        members.unionByName(leaders, allowMissingColumns=True),
-        leaders="collect_list(if(rank IS NULL, NULL, struct(id, price)))",
-    )
+    ranked = members.unionByName(top_per_group(members, ["node_id"], "id", wanted), allowMissingColumns=True)
+    tree = PointTree(grid, ranked, leaders="collect_list(if(rank IS NULL, NULL, struct(id, price)))")
+
+    seekers = contenders.where("rank = 1").selectExpr(*spot, "radius")
     same_meter = f"{whole_meters('greatest(gap - node.extent, 0D)')} = {whole_meters('gap + node.extent')}"
     candidates = (
-        tree.cover(contenders.where("rank = 1").selectExpr(*spot, "radius"), "radius", f"node.extent < 1 AND {same_meter}")
+        tree.cover(seekers, "radius", whole=f"node.extent < 1 AND {same_meter}")
         .selectExpr(*spot, f"{whole_meters('gap')} AS meters", "inline(node.leaders)")
         .where(f"meters <= {meters}")
     )
-    nearest = (
-        top_per_group(candidates, spot, "meters, id", wanted)
-        .groupBy(*spot)
-        .agg(*exprs("sort_array(collect_list(struct(meters, id, price))) AS nearest"))
-    )
-    return (
-        lookup(homes, stage(nearest), spot, ["id"], "inner")
-        .selectExpr("id", "price", f"posexplode(slice(filter(nearest, other -> other.id != id), 1, {count})) AS (place, other)")
-        .selectExpr("id", "place + 1 AS rank", "other.id AS comparable_id", "other.meters", "price / other.price AS price_ratio")
-    )
+    nearest = exprs("sort_array(collect_list(struct(meters, id, price))) AS nearest")
+    return top_per_group(candidates, spot, "meters, id", wanted).groupBy(*spot).agg(*nearest)
 
 
 def listing_hotspots(listings: DataFrame, meters: float = 200, min_listings: int = 5, one_in: int = 2000) -> DataFrame:
@@ -94,31 +106,41 @@ def listing_hotspots(listings: DataFrame, meters: float = 200, min_listings: int
     between blocks, whose number does not grow with density.
     """
     located = listings.where("location IS NOT NULL").selectExpr("id", *position("location"))
-    total = located.count()
     grid = Grid(chord_of(meters))
-    reach = double(grid.reach)
-    by_point = located.groupBy(*POINT).agg(*exprs("count(*) AS listings", "min(id) AS first_id"))
-    points = stage(grid.place(by_point, total)).frame
+    points = stage(_core_blocks(located, grid, min_listings, one_in)).frame
+    cores = points.where("block IS NOT NULL")
 
-    crowd = PointTree(grid, grid.members(points), listings="sum(listings)")
-    is_core = f"sum(node.listings) >= {min_listings} AND sum(node.listings) * {one_in} >= {total}L"
-    density = crowd.cover(points.selectExpr(*POINT), reach).groupBy(*POINT).agg(*exprs(f"{is_core} AS core"))
-    judged = stage(points.join(density, POINT).selectExpr(*POINT, "depth", "first_id", f"if(core, {grid.cell('1')}, NULL) AS block")).frame
-    cores = judged.where("block IS NOT NULL")
+    # Of a core point only its block matters here, which keeps the distinct contacts few.
+    reached = PointTree(grid, grid.members(cores), block="min(block)").cover(points, double(grid.reach))
+    outsider = "if(block IS NULL, struct(x, y, z), NULL) AS outsider"
+    contacts = stage(reached.selectExpr("block", outsider, "node.block AS node").distinct()).frame
 
-    core_tree = PointTree(grid, grid.members(cores), block="min(block)")
-    reached = stage(core_tree.cover(judged.selectExpr(*POINT, "block"), reach).selectExpr(*POINT, "block", "node.block AS node").distinct()).frame
-    chains = connected_components(reached.selectExpr("block AS a", "node AS b"))
     # A core listing has a fixed share of all listings near it, which bounds the number of core blocks.
     hotspots = (
         cores.groupBy(*exprs("block AS node"))
         .agg(*exprs("min(first_id) AS first_id"))
-        .join(chains, "node", "left")
+        .join(connected_components(contacts.selectExpr("block AS a", "node AS b")), "node", "left")
         .selectExpr("node", "min(first_id) OVER (PARTITION BY coalesce(component, node)) AS hotspot_id")
     )
-    roles = (
-        lookup(reached, stage(hotspots), ["node"], POINT, "inner")
-        .groupBy(*POINT)
-        .agg(*exprs("if(count(block) > 0, 'core', 'border') AS role", "min(hotspot_id) AS hotspot_id"))
+    borders = contacts.where("block IS NULL").selectExpr("outsider.*", "node", "'border' AS role")
+    involved = cores.selectExpr(*AXES, "block AS node", "'core' AS role").unionByName(borders)
+    named = lookup(involved, stage(hotspots), ["node"], AXES, "inner")
+    roles = named.groupBy(*AXES, "role").agg(*exprs("min(hotspot_id) AS hotspot_id"))
+    return lookup(located, stage(roles), AXES, ["id"]).selectExpr(
+        "id", "coalesce(role, 'noise') AS role", "hotspot_id"
+    )
+
+
+def _core_blocks(located: DataFrame, grid: Grid, min_listings: int, one_in: int) -> DataFrame:
+    """The distinct points, placed in the grid, with their `first_id` and, if they are core, their `block`."""
+    total = located.count()
+    by_point = located.groupBy(*AXES).agg(*exprs("count(*) AS listings", "min(id) AS first_id"))
+    points = stage(grid.place(by_point, total)).frame
+    is_core = f"sum(node.listings) >= {max(min_listings, math.ceil(total / one_in))}L"
+    density = (
+        PointTree(grid, grid.members(points), listings="sum(listings)")
+        .cover(points, double(grid.reach))
+        .groupBy(*AXES)
+        .agg(*exprs(f"if({is_core}, {grid.cell('1')}, NULL) AS block"))
     )
-    return lookup(located, stage(roles), POINT, ["id"]).selectExpr("id", "coalesce(role, 'noise') AS role", "hotspot_id")
+    return points.join(density, AXES).drop("listings")

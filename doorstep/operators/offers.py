@@ -17,6 +17,9 @@ from doorstep.functions.variants import (
 )
 from doorstep.settings import BOARD, Site
 
+# What identifies an offer in the log of pages.
+POSITION = ["crawl_id", "page", "pos"]
+
 _PARAMS = f"array<{fields('name', 'key', 'value')}>"
 _OFFER = fields("id", "sku", "url", "full_url", "relative_url", "title", "price", params=_PARAMS)
 _PRICE = fields("arrange", "value", "amount", "price", "currency")
@@ -68,7 +71,9 @@ def normalize_offer_prices(offers: DataFrame) -> DataFrame:
 def flatten_offer_params(offers: DataFrame) -> DataFrame:
     """Turn the raw `params` into an ordered list of (name, text). Names may repeat, so it is no map."""
     opened = f"transform(params, p -> struct(p.name AS name, {unwrapped('p.value')} AS value))"
-    return assign(offers, params=f"transform({opened}, p -> struct(p.name AS name, {display_text('p.value')} AS value))")
+    return assign(
+        offers, params=f"transform({opened}, p -> struct(p.name AS name, {display_text('p.value')} AS value))"
+    )
 
 
 def normalize_offers(offers: DataFrame, site: Site = BOARD) -> DataFrame:
@@ -78,7 +83,9 @@ def normalize_offers(offers: DataFrame, site: Site = BOARD) -> DataFrame:
 
 def rejected_offers(offers: DataFrame) -> DataFrame:
     """What goes into the quarantine."""
-    return offers.where("reject_reason IS NOT NULL").selectExpr("crawl_id", "page", "attempt", "pos", "reject_reason", "offer_json")
+    return offers.where("reject_reason IS NOT NULL").selectExpr(
+        "crawl_id", "page", "attempt", "pos", "reject_reason", "offer_json"
+    )
 
 
 def _url(site: Site) -> str:
@@ -108,10 +115,14 @@ def _locate_price(offers: DataFrame) -> DataFrame:
     raw_price = f"""struct(
         coalesce({member("holder", "$.value")}, {member("holder", "$.label")}, holder) AS amount,
         coalesce({member("holder", "$.currency")}, if({fixed}, stated.currency, NULL)) AS currency,
-        CASE WHEN NOT {is_missing("o.price")} THEN 'price' WHEN attribute IS NULL THEN 'none' ELSE 'attribute' END AS origin
+        if({is_missing("o.price")}, if(attribute IS NULL, 'none', 'attribute'), 'price') AS origin
     )"""
     return (
-        offers.selectExpr("*", f"try_cast(o.price AS {_PRICE}) AS stated", f"if({is_missing('o.price')}, {attribute}, NULL) AS attribute")
+        offers.selectExpr(
+            "*",
+            f"try_cast(o.price AS {_PRICE}) AS stated",
+            f"if({is_missing('o.price')}, {attribute}, NULL) AS attribute",
+        )
         .selectExpr("*", f"{holder} AS holder")
         .selectExpr("*", f"{raw_price} AS raw_price")
     )

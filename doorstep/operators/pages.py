@@ -6,12 +6,18 @@ from doorstep.functions.dates import utc_day
 from doorstep.functions.sql import exprs
 from doorstep.functions.variants import DOCUMENT, fields, is_json, is_object, json_type, member, parse_envelope
 from doorstep.operators.attempts import DECIDES_PAGE, SUCCEEDED
+from doorstep.scaling.skew import spread
 from doorstep.scaling.staging import stage
 
 
 def deciding_attempts(page_attempts: DataFrame) -> DataFrame:
     """One row per logged (crawl_id, page) with the attempt that decides it, or nulls if none does."""
-    kept = {"attempt": "attempt", "http_status": "http_status", "fetched_at": "fetched_at", "body": f"if({SUCCEEDED}, body, NULL)"}
+    kept = {
+        "attempt": "attempt",
+        "http_status": "http_status",
+        "fetched_at": "fetched_at",
+        "body": f"if({SUCCEEDED}, body, NULL)",
+    }
     decided = (f"min_by({value}, attempt) FILTER (WHERE {DECIDES_PAGE}) AS {name}" for name, value in kept.items())
     return page_attempts.groupBy("crawl_id", "page").agg(*exprs(*decided))
 
@@ -46,7 +52,7 @@ def parse_pages(decided: DataFrame) -> DataFrame:
 
 def resolve_page_attempts(page_attempts: DataFrame) -> DataFrame:
     """One parsed page per logged (crawl_id, page)."""
-    return parse_pages(deciding_attempts(page_attempts))
+    return parse_pages(deciding_attempts(spread(page_attempts, "crawl_id", "page")))
 
 
 def scan_offer_pages(pages: DataFrame, keep_bad_pages: bool = False) -> DataFrame:
@@ -60,7 +66,9 @@ def scan_offer_pages(pages: DataFrame, keep_bad_pages: bool = False) -> DataFram
 
 def offer_schema_drift(offers: DataFrame) -> DataFrame:
     """Per top-level field and JSON type: how many offers carry it, and from when to when."""
-    entries = offers.selectExpr("fetched_at", "posexplode_outer(try_cast(offer AS map<string, variant>)) AS (place, field, value)", "offer")
+    entries = offers.selectExpr(
+        "fetched_at", "posexplode_outer(try_cast(offer AS map<string, variant>)) AS (place, field, value)", "offer"
+    )
     # Each object is also counted once, under its first field, or under no field if it has none.
     profile = stage(
         entries.groupBy("field", *exprs(f"{json_type('value')} AS json_type")).agg(
@@ -74,4 +82,6 @@ def offer_schema_drift(offers: DataFrame) -> DataFrame:
         objects="coalesce(sum(objects), 0)",
     )
     share = f"try_divide(offers, {profile.totals['objects']}L) AS share"
-    return profile.frame.where("field IS NOT NULL").selectExpr("field", "json_type", "offers", share, "first_day", "last_day")
+    return profile.frame.where("field IS NOT NULL").selectExpr(
+        "field", "json_type", "offers", share, "first_day", "last_day"
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from doorstep.functions import money
 from doorstep.functions.areas import FLOOR_UNITS, token_before_unit
 from doorstep.functions.numbers import first_number_token, token_value
-from doorstep.functions.sql import assign, computed_once, double, exprs, quote
+from doorstep.functions.sql import assign, case, double, exprs, quote
 from doorstep.functions.text import SPACE, matches, trimmed
 from doorstep.operators.cleaning import extract_prices
 from doorstep.scaling.joins import lookup
@@ -29,6 +29,8 @@ SQUARE_METRE = rf"{FLOOR_UNITS}|[mм]²"
 MIN_SUPPORT = 0.01
 
 _GROUPED_THOUSANDS = r"^[0-9]{1,3}([.,])[0-9]{3}(?:\1[0-9]{3})++\z"
+_PER_SQUARE_METRE = rf"(?:/|за|per){SPACE}*+(?:1{SPACE}*+)?(?:{SQUARE_METRE})"
+_KIND = f"lower({trimmed('property_type')})"
 
 
 def repair_prices(offers: DataFrame, listings: DataFrame) -> DataFrame:
@@ -38,23 +40,24 @@ def repair_prices(offers: DataFrame, listings: DataFrame) -> DataFrame:
     could be dollars or sums. The first of these readings whose magnitude is usual among `listings` of
     the same property type wins; if none is, the first reading stays, marked as not `plausible`.
     """
-    cleaned = extract_prices(offers, money.price_as_text("price.value"), "price.currency").selectExpr(
-        *offers.columns, "amount AS cleaned_price", "currency AS cleaned_currency", f"lower({trimmed('property_type')}) AS kind"
-    )
-    rates = _typical_rates(listings)
-    rate = f"if(currency = 'USD', coalesce(usd_to_uzs_rate, {rates}['USD']), {rates}[currency])"
-    readings = f"""flatten(transform(
-        filter(amounts, stated -> stated.amount > 0 AND stated.amount < 1e16),
-        stated -> transform(
-            if(stated.currency IS NULL, array('USD', 'UZS'), array(stated.currency)),
-            currency -> struct(stated.amount AS amount, currency AS currency, stated.amount * {rate} AS uzs,
-                stated.repairs AS repairs, stated.currency IS NULL AS guessed))))"""
-    usual = f"get(filter(readings, reading -> array_contains(usual_magnitudes, {_magnitude('reading.uzs')})), 0)"
-    read = assign(lookup(_stated_amounts(cleaned), _usual_magnitudes(listings), ["kind"], ["crawl_id", "pos"]), readings=readings)
-    chosen = assign(assign(read, usual=usual), best="coalesce(usual, get(readings, 0))")
+    cleaned = extract_prices(offers, money.price_as_text("price.value"), "price.currency")
+    cleaned = cleaned.withColumnsRenamed({"amount": "cleaned_price", "currency": "cleaned_currency"})
+    known = lookup(assign(cleaned, kind=_KIND), _usual_magnitudes(listings), ["kind"], ["crawl_id", "pos"])
+    read = assign(_stated_amounts(known), readings=_readings(_typical_rates(listings)))
+
+    is_usual = f"array_contains(usual_magnitudes, {_magnitude('reading.uzs')})"
+    chosen = assign(read, usual=f"get(filter(readings, reading -> {is_usual}), 0)")
+    chosen = assign(chosen, best="coalesce(usual, get(readings, 0))")
     # Without support from the market, a guessed currency is no better than none.
     chosen = assign(chosen, currency="if(best.guessed AND usual IS NULL, NULL, best.currency)")
-    currency_repair = "CASE WHEN currency IS NULL OR currency = cleaned_currency THEN NULL WHEN best.guessed THEN 'currency_from_market' ELSE 'currency_spelling' END"
+    repairs = """concat_ws(
+        ',',
+        if(best.amount <=> cleaned_price, NULL, best.repairs),
+        CASE
+            WHEN currency IS NULL OR currency = cleaned_currency THEN NULL
+            WHEN best.guessed THEN 'currency_from_market'
+            ELSE 'currency_spelling'
+        END)"""
     return chosen.selectExpr(
         "crawl_id",
         "pos",
@@ -64,22 +67,23 @@ def repair_prices(offers: DataFrame, listings: DataFrame) -> DataFrame:
         "best.amount AS price",
         "currency",
         "if(currency IS NULL, NULL, best.uzs) AS price_uzs",
-        f"concat_ws(',', if(best.amount <=> cleaned_price, NULL, best.repairs), {currency_repair}) AS repairs",
+        f"{repairs} AS repairs",
         "usual IS NOT NULL AS plausible",
     )
 
 
 def _stated_amounts(offers: DataFrame) -> DataFrame:
     """Add `amounts`: what the numeric price and the label each say, with the rules that it took to read them."""
+    texts = assign(offers, label=f"lower({money.price_label('params')})", unit="lower(price.currency)")
+    tokens = assign(texts, token=first_number_token("label"), per_m2=matches("label", _PER_SQUARE_METRE))
     # Each text is searched on its own, so that a room count cannot fuse with the area after it.
     areas = f"transform(concat(params.value, array(title)), text -> {token_before_unit('text', SQUARE_METRE)})"
-    texts = offers.selectExpr("*", computed_once(f"lower({money.price_label('params')}) AS label", "lower(price.currency) AS unit"))
-    tokens = assign(texts, token=first_number_token("label"), per_m2=matches("label", rf"(?:/|за|per){SPACE}*+(?:1{SPACE}*+)?(?:{SQUARE_METRE})"))
     parts = assign(
         tokens,
+        number=token_value("token"),
         grouped=matches("token", _GROUPED_THOUSANDS),
         scale=_scale("label"),
-        area=f"if(per_m2, get(array_compact({areas}), 0), NULL)",
+        area=f"if(per_m2, get(array_compact({areas}), 0), '1')",
         label_currency=_currency("label"),
         unit_currency=_currency("unit"),
     )
@@ -88,12 +92,29 @@ def _stated_amounts(offers: DataFrame) -> DataFrame:
         coalesce(unit_currency, if(per_m2, NULL, label_currency)) AS currency,
         array('number_as_given') AS repairs)"""
     labelled = f"""struct(
-        if(grouped, cast(translate(token, '.,', '') AS double), {token_value("token")}) * scale * if(per_m2, {token_value("area")}, 1) AS amount,
+        if(grouped, cast(translate(token, '.,', '') AS double), number) * scale * {token_value("area")} AS amount,
         coalesce(label_currency, unit_currency) AS currency,
-        array('from_label', if(grouped, 'separators', NULL), if(scale > 1, 'scale_word', NULL), if(per_m2, 'per_m2', NULL)) AS repairs)"""
+        array(
+            'from_label', if(grouped, 'separators', NULL), if(scale > 1, 'scale_word', NULL), if(per_m2, 'per_m2', NULL)
+        ) AS repairs)"""
     # A numeric price that only repeats the label's number lacks the label's scale word or "per m²".
-    repeats_label = f"price.value = {token_value('token')} AND (per_m2 OR scale > 1)"
-    return assign(parts, amounts=f"if({repeats_label}, array({labelled}), array({numeric}, {labelled}))")
+    repeats_label = "price.value = number AND (per_m2 OR scale > 1)"
+    return assign(parts, amounts=f"array(if({repeats_label}, NULL, {numeric}), {labelled})")
+
+
+def _readings(typical_rates: str) -> str:
+    """Each usable one of `amounts` in each currency that it could have, with its value in UZS."""
+    rate = f"coalesce(if(currency = 'USD', usd_to_uzs_rate, NULL), {typical_rates}[currency])"
+    return f"""flatten(transform(
+        filter(amounts, stated -> stated.amount > 0 AND stated.amount < 1e16),
+        stated -> transform(
+            if(stated.currency IS NULL, array('USD', 'UZS'), array(stated.currency)),
+            currency -> struct(
+                stated.amount AS amount,
+                currency AS currency,
+                stated.amount * {rate} AS uzs,
+                stated.repairs AS repairs,
+                stated.currency IS NULL AS guessed))))"""
 
 
 def _has_word(text: str, spellings: str) -> str:
@@ -101,11 +122,11 @@ def _has_word(text: str, spellings: str) -> str:
 
 
 def _currency(text: str) -> str:
-    return f"CASE {' '.join(f'WHEN {_has_word(text, words)} THEN {quote(code)}' for code, words in CURRENCY_SPELLINGS.items())} END"
+    return case({_has_word(text, words): quote(code) for code, words in CURRENCY_SPELLINGS.items()})
 
 
 def _scale(text: str) -> str:
-    return f"CASE {' '.join(f'WHEN {_has_word(text, words)} THEN {factor}' for factor, words in SCALE_WORDS.items())} ELSE 1 END"
+    return case({_has_word(text, words): str(factor) for factor, words in SCALE_WORDS.items()}, "1")
 
 
 def _magnitude(uzs: str) -> str:
@@ -115,18 +136,21 @@ def _magnitude(uzs: str) -> str:
 
 def _usual_magnitudes(listings: DataFrame) -> Sized:
     """Per property type, the magnitudes of price that are usual, and those next to them."""
-    counts = (
+    return stage(
         listings.where("price_uzs_normalized > 0")
-        .groupBy(*exprs(f"lower({trimmed('property_type')}) AS kind", f"{_magnitude('price_uzs_normalized')} AS magnitude"))
+        .groupBy(*exprs(f"{_KIND} AS kind", f"{_magnitude('price_uzs_normalized')} AS magnitude"))
         .count()
+        .selectExpr("*", "count / sum(count) OVER (PARTITION BY kind) AS support")
+        .where(f"support >= {double(MIN_SUPPORT)}")
+        .groupBy("kind")
+        .agg(*exprs("flatten(collect_list(sequence(magnitude - 1, magnitude + 1))) AS usual_magnitudes"))
     )
-    supported = counts.selectExpr("*", "count / sum(count) OVER (PARTITION BY kind) AS support").where(f"support >= {double(MIN_SUPPORT)}")
-    return stage(supported.groupBy("kind").agg(*exprs("flatten(collect_list(sequence(magnitude - 1, magnitude + 1))) AS usual_magnitudes")))
 
 
 def _typical_rates(listings: DataFrame) -> str:
     """A map literal of the UZS per unit at which the stored listings were converted."""
     rate = "cast(price_uzs_normalized AS double) / cast(price_original AS double)"
-    typical = (f"percentile_approx(if(currency_original = '{code}', {rate}, NULL), 0.5) AS {code}" for code in CURRENCY_SPELLINGS)
-    rates = listings.where("price_original > 0").selectExpr(*typical).first().asDict() | {"UZS": 1}
-    return f"map({', '.join(f'{quote(code)}, {double(value)}' for code, value in rates.items() if value)})"
+    typical = (f"percentile_approx(if(currency_original = '{code}', {rate}, NULL), 0.5)" for code in CURRENCY_SPELLINGS)
+    rates = dict(zip(CURRENCY_SPELLINGS, listings.where("price_original > 0").selectExpr(*typical).first()), UZS=1)
+    entries = (f"{quote(code)}, {double(value)}" for code, value in rates.items() if value)
+    return f"map({', '.join(entries)})"

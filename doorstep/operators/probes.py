@@ -26,7 +26,10 @@ def active_listing_ids(listings: DataFrame, site: Site = BOARD) -> DataFrame:
 
 def decide_probes(probe_attempts: DataFrame) -> DataFrame:
     """One row per (sweep_id, source_id) with its deciding attempt, or nulls if none decides."""
-    decided = (f"min_by({name}, attempt) FILTER (WHERE {DECIDES_PROBE}) AS {name}" for name in ("attempt", "http_status", "probed_at"))
+    decided = (
+        f"min_by({name}, attempt) FILTER (WHERE {DECIDES_PROBE}) AS {name}"
+        for name in ("attempt", "http_status", "probed_at")
+    )
     return probe_attempts.groupBy("sweep_id", "source_id").agg(*exprs(*decided))
 
 
@@ -54,14 +57,18 @@ def probe_history(probe_attempts: DataFrame) -> DataFrame:
 def deactivate_listings(listings: DataFrame, gone_ids: Sized, run_time: datetime, site: Site = BOARD) -> DataFrame:
     """Make the site's active listings with a gone id inactive. Adds the flags `was_active` and `retired`."""
     gone = gone_ids.narrowed(gone_ids.frame.selectExpr("source_id", "true AS retired"))
-    marked = lookup(listings, gone, ["source_id"], ["id"], only=is_active_on(site))
+    marked = lookup(listings, gone, ["source_id"], spread_by=[], only=is_active_on(site))
     flagged = assign(marked, was_active=is_active_on(site), retired="retired IS TRUE")
     return update_listings(flagged, "retired", run_time, status="'inactive'")
 
 
 def probe_worklist(listings: DataFrame, probe_attempts: DataFrame, site: Site = BOARD) -> DataFrame:
     """The active ids not known to be gone, ranked with the longest silent first."""
-    waiting = active_listing_ids(listings, site).join(probe_history(probe_attempts), "source_id", "left").where("gone IS NOT TRUE")
+    waiting = (
+        active_listing_ids(listings, site)
+        .join(probe_history(probe_attempts), "source_id", "left")
+        .where("gone IS NOT TRUE")
+    )
     counted = waiting.selectExpr(
         "source_id", "coalesce(probes, 0) AS probes", "coalesce(probes - alive, 0) AS unclear_probes", "last_alive_at"
     )

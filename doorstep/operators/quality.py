@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from doorstep.functions.sql import computed_once, exprs, quote
+from doorstep.functions.sql import computed_once, exprs
 from doorstep.functions.text import non_empty, normalized, trimmed
 from doorstep.operators.loading import ARRIVAL, HAS_OVERFLOW, has_long_text
 from doorstep.operators.segments import MONTH
@@ -63,21 +62,32 @@ def audit_constraints(table: DataFrame, constraints: Constraints) -> DataFrame:
         rows = rows.distinct()
 
     # Each row is grouped once per unique key; its own faults are counted under the first.
-    keys = (f"array({', '.join(f'cast({column} AS string)' for column in key)})" for key in constraints.unique)
-    by_key = (
-        rows.selectExpr(*checks, f"posexplode(array({', '.join(keys)})) AS (key_number, key)")
+    keys = ", ".join(_as_texts(key) for key in constraints.unique)
+    counts = {"duplicate_key": "if(exists(key, part -> part IS NULL), 0, count(*) - 1)"}
+    counts |= {rule: f"count_if(key_number = 0 AND {rule})" for rule in checks}
+    totals = (
+        rows.selectExpr(*checks, f"posexplode(array({keys})) AS (key_number, key)")
         .groupBy("key_number", "key")
-        .agg(*exprs("if(exists(key, part -> part IS NULL), 0, count(*) - 1) AS duplicate_key", *(f"count_if(key_number = 0 AND {rule}) AS {rule}" for rule in checks)))
+        .agg(*exprs(*(f"{count} AS {rule}" for rule, count in counts.items())))
+        .selectExpr(*(f"coalesce(sum({rule}), 0) AS {rule}" for rule in counts))
     )
-    totals = (f"struct({quote(rule)} AS rule, coalesce(sum({rule}), 0) AS violations)" for rule in ("duplicate_key", *checks))
-    return by_key.selectExpr(f"array({', '.join(totals)}) AS rules").selectExpr("inline(rules)")
+    return totals.unpivot([], list(counts), "rule", "violations")
+
+
+def _as_texts(columns: Sequence[str]) -> str:
+    texts = ", ".join(f"cast({column} AS string)" for column in columns)
+    return f"array({texts})"
 
 
 def field_coverage(listings: DataFrame) -> DataFrame:
     """Per source, month of creation and optional field: how many listings fill it. Blank text does not."""
     kinds = TABLES["listings"]
-    is_filled = {name: f"{trimmed(name)} != ''" if kinds[name] == "string" else f"{name} IS NOT NULL" for name in OPTIONAL_FIELDS}
-    counts = ", ".join(f"struct('{name}' AS field, count_if({condition}) AS filled)" for name, condition in is_filled.items())
+    is_filled = {
+        name: f"{trimmed(name)} != ''" if kinds[name] == "string" else f"{name} IS NOT NULL" for name in OPTIONAL_FIELDS
+    }
+    counts = ", ".join(
+        f"struct('{name}' AS field, count_if({condition}) AS filled)" for name, condition in is_filled.items()
+    )
     return (
         listings.groupBy("source", *exprs(f"{MONTH} AS month"))
         .agg(*exprs("count(*) AS listings", f"array({counts}) AS fields"))
@@ -119,7 +129,13 @@ def geocode_pileups(listings: DataFrame, min_listings: int = 5) -> DataFrame:
         .groupBy("lon", "lat", *exprs(f"{non_empty('address')} AS address"))
         .agg(*exprs("count(*) AS uses"))
         .groupBy("lon", "lat")
-        .agg(*exprs("sum(uses) AS listings", "count(address) AS addresses", f"{_commonest('address', 'uses')} AS top_address"))
+        .agg(
+            *exprs(
+                "sum(uses) AS listings",
+                "count(address) AS addresses",
+                f"{_commonest('address', 'uses')} AS top_address",
+            )
+        )
     )
     piles = points.where(f"listings >= {min_listings}").withColumn("located", located.selectExpr("count(*)").scalar())
     return piles.selectExpr("lon", "lat", "listings", "listings / located AS share", "addresses", "top_address")

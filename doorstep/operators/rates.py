@@ -53,7 +53,7 @@ def convert_prices_by_date(listings: DataFrame, rates: DataFrame) -> DataFrame:
     dated = assign(listings, currency=currency_code("currency_original"), day=day)
     rated = lookup(lookup(dated, calendar, ["currency", "day"], ["id"]), dollar, ["day"], ["id"])
     return assign(
-        assign(rated, exact_uzs="price_original * if(currency = 'UZS', 1, rate)"),
+        assign(rated, exact_uzs="cast(price_original * if(currency = 'UZS', 1, rate) AS decimal(37, 9))"),
         price_uzs_normalized=f"try_cast(exact_uzs AS {PRICE})",
         price_usd_normalized=f"if(currency = 'USD', price_original, {_quotient_in_cents('exact_uzs', 'usd_rate')})",
     ).selectExpr(*listings.columns, "currency", "rate_date")

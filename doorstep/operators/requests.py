@@ -20,30 +20,45 @@ def expand_crawl_seeds(crawls: DataFrame, site: Site = BOARD) -> DataFrame:
     `limit` and `offset` unless the URL has them. A crawl that names no category and does not point at
     the API gets a single row with the error `category_required`.
     """
-    scheme = f"coalesce(lower({url_part('category_url', 'scheme')}), {quote(site.scheme)})"
-    host = f"coalesce({url_part('category_url', 'host')}, {quote(site.host)})"
-    targets_api = f"startswith({url_part('category_url', 'path')}, '/api/') IS TRUE"
-    chunks = (
-        crawls.where("max_pages >= 1")
-        .selectExpr("crawl_id", "category_url", "category_id", "max_pages", f"category_id IS NOT NULL OR {targets_api} AS usable")
-        .selectExpr("*", "cast(if(usable, max_pages, 1) AS bigint) AS last_page")
-        .selectExpr("*", f"explode(sequence(1L, last_page, {PAGES_PER_CHUNK}L)) AS first_page")
-        .repartition("crawl_id", "first_page")
-        .selectExpr(
-            "*",
-            f"concat({scheme}, '://', {host}, {quote(site.offers_path)}) AS endpoint",
-            f"{query_parameters(url_part('category_url', 'query'))} AS inherited",
-        )
+    chunks = _request_templates(crawls.where("max_pages >= 1"), site).selectExpr(
+        "*", f"explode(sequence(1, last_page, {PAGES_PER_CHUNK})) AS first_page"
     )
-    given_limit = first_match(trimmed("inherited['limit']"), _INTEGER, 0)
-    offset = f"(page - 1) * coalesce(try_cast({given_limit} AS decimal(27, 0)), {site.page_size})"
-    defaults = f"map('limit', '{site.page_size}', 'offset', cast({offset} AS string))"
-    forced = "map('page', cast(page AS string), 'category_id', cast(category_id AS string))"
-    pages = f"sequence(cast(first_page AS int), cast(least(first_page + {PAGES_PER_CHUNK - 1}, last_page) AS int))"
-    return chunks.selectExpr("*", f"explode({pages}) AS page").selectExpr(
+    # The chunks are small but grow a thousandfold, so their partitions must not be merged by size.
+    spread = chunks.repartition(crawls.sparkSession.sparkContext.defaultParallelism, "crawl_id", "first_page")
+    pages = f"sequence(first_page, first_page + least({PAGES_PER_CHUNK - 1}, last_page - first_page))"
+    offset = "'offset=' || coalesce(given_offset, cast((page - 1) * page_size AS string))"
+    params = f"concat_ws('&', before_offset, {offset}, before_page, 'page=' || page, after_page)"
+    return spread.selectExpr("*", f"explode({pages}) AS page").selectExpr(
         "crawl_id",
         "page",
         "if(usable, endpoint, NULL) AS endpoint",
-        f"if(usable, {query_string(overridden(overridden(defaults, 'inherited'), forced))}, NULL) AS params",
+        f"if(usable, {params}, NULL) AS params",
         "if(usable, NULL, 'category_required') AS error",
     )
+
+
+def _request_templates(crawls: DataFrame, site: Site) -> DataFrame:
+    """All that a crawl's requests share, with the sorted parameters cut where `offset` and `page` go."""
+    scheme = f"coalesce(lower({url_part('category_url', 'scheme')}), {quote(site.scheme)})"
+    host = f"coalesce({url_part('category_url', 'host')}, {quote(site.host)})"
+    targets_api = f"startswith({url_part('category_url', 'path')}, '/api/') IS TRUE"
+    inherited = overridden(f"map('limit', '{site.page_size}')", query_parameters(url_part("category_url", "query")))
+    parameters = overridden(inherited, "map('category_id', cast(category_id AS string))")
+    limit = first_match(trimmed("parameters['limit']"), _INTEGER, 0)
+    stretches = {
+        "before_offset": "name < 'offset'",
+        "before_page": "name > 'offset' AND name < 'page'",
+        "after_page": "name > 'page'",
+    }
+    parsed = crawls.selectExpr(
+        "*", f"{parameters} AS parameters", f"category_id IS NOT NULL OR {targets_api} AS usable"
+    )
+    return parsed.selectExpr(
+        "crawl_id",
+        "usable",
+        "if(usable, max_pages, 1) AS last_page",
+        f"concat({scheme}, '://', {host}, {quote(site.offers_path)}) AS endpoint",
+        f"coalesce(try_cast({limit} AS decimal(27, 0)), {site.page_size}) AS page_size",
+        "parameters['offset'] AS given_offset",
+        *(f"{query_string('parameters', where)} AS {name}" for name, where in stretches.items()),
+    )

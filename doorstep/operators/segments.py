@@ -2,7 +2,8 @@
 
 from doorstep.functions.dates import utc_month
 
-APARTMENT_FOR_SALE = "property_type = 'apartment' AND deal_type = 'sale'"
+APARTMENT = "property_type = 'apartment'"
+APARTMENT_FOR_SALE = f"{APARTMENT} AND deal_type = 'sale'"
 
 # Listings that have a price per square metre, and that price.
 PRICED = "price_uzs_normalized > 0 AND living_area_m2 > 0"

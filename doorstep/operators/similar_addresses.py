@@ -17,9 +17,16 @@ SHORT_WORDS = 10
 
 def fuzzy_address_matches(listings: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     """(id, match_id, similarity, lon, lat) for each unlocated listing with a similar enough located one."""
-    worded = listings.selectExpr("id", "location", computed_once(f"sort_array({address_tokens('address_raw')}) AS words")).where("size(words) > 0")
+    worded = listings.selectExpr(
+        "id", "location", computed_once(f"sort_array({address_tokens('address_raw')}) AS words")
+    ).where("size(words) > 0")
     addresses = stage(
-        worded.groupBy("words").agg(*exprs("min(struct(id, location)) FILTER (WHERE location IS NOT NULL) AS home", "any(location IS NULL) AS wanted")),
+        worded.groupBy("words").agg(
+            *exprs(
+                "min(struct(id, location)) FILTER (WHERE location IS NOT NULL) AS home",
+                "any(location IS NULL) AS wanted",
+            )
+        ),
         longest="coalesce(max(size(words)), 0)",
     )
     threshold = double(min_similarity)
@@ -29,7 +36,11 @@ def fuzzy_address_matches(listings: DataFrame, min_similarity: float = 0.6) -> D
         longer = addresses.frame.where(f"size(words) / {SHORT_WORDS + 1} >= {threshold}")
         candidates = candidates.unionByName(_matches_by_rare_word(longer, threshold))
 
-    best = candidates.where(f"similarity >= {threshold}").groupBy("words").agg(*exprs("min(struct(-similarity, home, similarity)) AS best"))
+    best = (
+        candidates.where(f"similarity >= {threshold}")
+        .groupBy("words")
+        .agg(*exprs("min(struct(-similarity, home, similarity)) AS best"))
+    )
     return lookup(worded.where("location IS NULL"), stage(best), ["words"], ["id"], "inner").selectExpr(
         "id", "best.home.id AS match_id", "best.similarity", "best.home.location.*"
     )
@@ -46,7 +57,11 @@ def _matches_by_subset(addresses: DataFrame, threshold: str) -> DataFrame:
         .where(f"bit_count(mask) / size(words) >= {threshold}")
         .selectExpr("*", "array_join(filter(words, (word, at) -> bit_get(mask, at) = 1), ' ') AS subset")
     )
-    shortest = subsets.where("home IS NOT NULL").groupBy("subset").agg(*exprs("min(struct(size(words) AS size, home)) AS other"))
+    shortest = (
+        subsets.where("home IS NOT NULL")
+        .groupBy("subset")
+        .agg(*exprs("min(struct(size(words) AS size, home)) AS other"))
+    )
     return lookup(subsets.where("wanted"), stage(shortest), ["subset"], ["words"], "inner").selectExpr(
         "words", "other.home", f"{_jaccard('bit_count(mask)', 'other.size')} AS similarity"
     )
@@ -64,7 +79,13 @@ def _matches_by_rare_word(addresses: DataFrame, threshold: str) -> DataFrame:
     rarity = stage(uses.groupBy("word").agg(*exprs("count(*) AS uses")))
     leads = stage(
         lookup(uses, rarity, ["word"], ["words"], "inner")
-        .selectExpr("words", "home", "wanted", "word", "row_number() OVER (PARTITION BY words ORDER BY uses DESC, word) AS remaining")
+        .selectExpr(
+            "words",
+            "home",
+            "wanted",
+            "word",
+            "row_number() OVER (PARTITION BY words ORDER BY uses DESC, word) AS remaining",
+        )
         .where(f"remaining / size(words) >= {threshold}")
     )
     kind = ["word", "other_size", "other_remaining"]
@@ -81,7 +102,9 @@ def _matches_by_rare_word(addresses: DataFrame, threshold: str) -> DataFrame:
         .selectExpr("*", "max(similarity) OVER (PARTITION BY words) AS best_so_far")
     ).frame
     promising = sampled.where("best_case > best_so_far").selectExpr("words", *kind)
-    searched = lookup(promising, leads.narrowed(located), kind, ["words"], "inner").selectExpr("words", "other.home", similarity)
+    searched = lookup(
+        promising, leads.narrowed(located), kind, ["words"], "inner"
+    ).selectExpr("words", "other.home", similarity)
     return searched.unionByName(sampled.selectExpr("words", "other.home", "similarity"))
 
 

@@ -8,7 +8,16 @@ from doorstep.functions.geo import chord, chord_of, meters_between, position
 from doorstep.functions.numbers import finite
 from doorstep.functions.sql import computed_once, double, exprs
 from doorstep.functions.text import non_empty, trimmed
-from doorstep.functions.variants import DOCUMENT, as_number, as_string, as_whole_number, fields, is_json, member, parse_envelope
+from doorstep.functions.variants import (
+    DOCUMENT,
+    as_number,
+    as_string,
+    as_whole_number,
+    fields,
+    is_json,
+    member,
+    parse_envelope,
+)
 from doorstep.operators.loading import update_listings
 from doorstep.operators.segments import APARTMENT_FOR_SALE, PRICED, UNIT_PRICE
 from doorstep.scaling.joins import lookup
@@ -22,7 +31,7 @@ _ELEMENT = fields("type", "id", "lon", "lat", tags=fields("name"))
 
 def scan_stations(responses: DataFrame) -> DataFrame:
     """The map service's named nodes with usable ids and coordinates: (response_id, pos, id, name, lon, lat)."""
-    elements = f"if({is_json('envelope', 'body')}, {member('envelope', DOCUMENT + '.elements', f'array<{_ELEMENT}>')}, NULL)"
+    elements = member("envelope", f"{DOCUMENT}.elements", f"array<{_ELEMENT}>")
     typed = computed_once(
         f"{as_whole_number('element.id')} AS id",
         f"{non_empty(trimmed(as_string('element.tags.name')))} AS name",
@@ -30,7 +39,7 @@ def scan_stations(responses: DataFrame) -> DataFrame:
     )
     return (
         responses.selectExpr("*", f"{parse_envelope('body')} AS envelope")
-        .selectExpr("response_id", f"posexplode({elements}) AS (pos, element)")
+        .selectExpr("response_id", f"posexplode(if({is_json('envelope', 'body')}, {elements}, NULL)) AS (pos, element)")
         .where("cast(element.type AS string) = 'node'")
         .selectExpr("response_id", "pos", typed)
         .dropna()
@@ -65,14 +74,20 @@ def nearest_station(listings: DataFrame, stations: DataFrame, point: str = "loca
     so another station can be slightly nearer in metres. The distance itself is on the sphere.
     """
     found = with_nearest(listings, point, stations, DEGREES, 1, ["id"])
-    return found.selectExpr(*listings.columns, "site AS station", f"{meters_between(point, 'site.location')} AS station_meters")
+    return found.selectExpr(
+        *listings.columns, "site AS station", f"{meters_between(point, 'site.location')} AS station_meters"
+    )
 
 
-def fill_station_distances(listings: DataFrame, stations: DataFrame, run_time: datetime, where: str = "true") -> DataFrame:
+def fill_station_distances(
+    listings: DataFrame, stations: DataFrame, run_time: datetime, where: str = "true"
+) -> DataFrame:
     """Measure the located listings that have no distance yet. Only they get a non-null `station`."""
     due = f"if(nearest_metro_meters IS NULL AND ({where}), location, NULL)"
     measured = nearest_station(listings, stations, due)
-    return update_listings(measured, "station IS NOT NULL", run_time, nearest_metro_meters="station_meters").drop("station_meters")
+    return update_listings(
+        measured, "station IS NOT NULL", run_time, nearest_metro_meters="station_meters"
+    ).drop("station_meters")
 
 
 def nearest_stations(listings: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
@@ -85,9 +100,15 @@ def nearest_stations(listings: DataFrame, stations: DataFrame, count: int = 3) -
 def stale_station_distances(listings: DataFrame, merged_stations: DataFrame, tolerance: int = 100) -> DataFrame:
     """Listings whose stored distance is more than `tolerance` metres off, given `upsert_stations`' result."""
     stored = listings.where("location IS NOT NULL AND nearest_metro_meters IS NOT NULL")
-    measured = nearest_station(stored.selectExpr("id", "location", "nearest_metro_meters AS stored_meters"), merged_stations)
+    measured = nearest_station(
+        stored.selectExpr("id", "location", "nearest_metro_meters AS stored_meters"), merged_stations
+    )
     return measured.where(f"abs(station_meters - cast(stored_meters AS bigint)) > {tolerance}").selectExpr(
-        "id", "stored_meters", "station_meters AS current_meters", "station.id AS station_id", "station.action = 'inserted' AS new_station"
+        "id",
+        "stored_meters",
+        "station_meters AS current_meters",
+        "station.id AS station_id",
+        "station.action = 'inserted' AS new_station",
     )
 
 
@@ -100,7 +121,9 @@ def station_catchments(listings: DataFrame, stations: DataFrame) -> DataFrame:
     )
     homes = (
         listings.where("status = 'active' AND location IS NOT NULL")
-        .selectExpr("id", *position("location"), f"if({APARTMENT_FOR_SALE} AND {PRICED}, {UNIT_PRICE}, NULL) AS unit_price")
+        .selectExpr(
+            "id", *position("location"), f"if({APARTMENT_FOR_SALE} AND {PRICED}, {UNIT_PRICE}, NULL) AS unit_price"
+        )
         .selectExpr("*", f"{grid.cell()} AS cell")
     )
     reached = stage(
@@ -115,5 +138,11 @@ def station_catchments(listings: DataFrame, stations: DataFrame) -> DataFrame:
         stations.selectExpr("id AS station_id", "name")
         .join(counts, "station_id", "left")
         .join(prices, "station_id", "left")
-        .selectExpr("station_id", "name", "coalesce(near, 0) AS within_500m", "coalesce(far, 0) AS within_1000m", "median AS median_unit_price")
+        .selectExpr(
+            "station_id",
+            "name",
+            "coalesce(near, 0) AS within_500m",
+            "coalesce(far, 0) AS within_1000m",
+            "median AS median_unit_price",
+        )
     )

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.functions.sql import exprs
 from doorstep.operators import crawls, offers, pages, requests
-from doorstep.plans.steps import POSITION, crawled_offers, quarantining
+from doorstep.operators.offers import POSITION
+from doorstep.plans.steps import crawled_offers, quarantining
 from doorstep.run import Run, report
 from doorstep.scaling.series import Series, sum_before
-from doorstep.scaling.staging import stage, stage_table
+from doorstep.scaling.staging import stage
 from doorstep.schemas import TABLES
-from doorstep.sources.landing import REQUEST_KEY, parse_landed_lines, read_landed_lines
+from doorstep.sources import landing
 from doorstep.sources.tables import read_table
 
 _FLAT_OFFER = [
@@ -37,46 +37,16 @@ def import_landing_files(spark: SparkSession, input_dir: str, output_dir: str |
     already are not added again, so importing the same files twice changes nothing.
     """
     run = Run(spark, input_dir, output_dir)
-    parsed = stage_table(
-        parse_landed_lines(read_landed_lines(spark, input_dir)),
-        days="array_join(collect_set(concat('DATE \\'', day, '\\'')), ', ')",
-        corrupt="count(corrupt_line)",
-    )
-    same_days = f"day IN ({parsed.totals['days'] or 'NULL'})"
-
-    def add_new(name: str, rows: DataFrame, key: list[str]) -> None:
-        table = run.table(name)
-        new = rows.distinct().join(table.read().where(same_days), key, "left_anti") if table.version else rows.distinct()
-        table.append(new.selectExpr(*rows.columns).hint("rebalance", "day"), partition_by=["day"])
-
-    if parsed.totals["corrupt"]:
-        corrupt = parsed.frame.where("corrupt_line IS NOT NULL").selectExpr("file", "corrupt_line", "day")
-        add_new("corrupt_lines", corrupt, corrupt.columns)
-    sound = parsed.frame.where("corrupt_line IS NULL")
-    add_new("page_attempts", sound.selectExpr(*(f"request.{name}" for name in TABLES["page_attempts"]), "day"), REQUEST_KEY)
-
-    read = parsed.frame.groupBy("day").agg(*exprs("count(*) AS lines", "count(corrupt_line) AS corrupt_lines"))
-    stored = (
-        run.table("page_attempts")
-        .read()
-        .where(same_days)
-        .groupBy("day")
-        .agg(*exprs("count(*) AS written", "sum(length(body)) AS chars"))
-    )
-    return read.join(stored, "day", "left").selectExpr(
-        "day",
-        "lines",
-        "corrupt_lines",
-        "lines - corrupt_lines - coalesce(written, 0) AS repeated_lines",
-        "coalesce(written, 0) AS rows_written",
-        "coalesce(chars, 0) AS body_chars",
-    )
+    lines = landing.parse_landed_lines(landing.read_landed_lines(spark, input_dir))
+    return landing.import_lines(lines, run.table("page_attempts"), run.table("corrupt_lines"))
 
 
 def resolve_page_attempts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reduce the request log to one outcome per page, telling failed, malformed and empty pages from good ones."""
     resolved = pages.resolve_page_attempts(read_table(spark, input_dir, "page_attempts"))
-    return resolved.selectExpr("crawl_id", "page", "outcome", "attempt", "http_status", "if(outcome = 'ok', size(data), 0) AS offers")
+    return resolved.selectExpr(
+        "crawl_id", "page", "outcome", "attempt", "http_status", "if(outcome = 'ok', size(data), 0) AS offers"
+    )
 
 
 def scan_offer_pages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -94,7 +64,9 @@ def validate_offers(spark: SparkSession, input_dir: str, output_dir: str | None
 def normalize_offer_prices(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reduce each valid offer's price, whatever its shape, to a value and a currency."""
     priced = offers.normalize_offer_prices(_valid_offers(spark, input_dir))
-    return priced.selectExpr(*POSITION, "price.value AS price_value", "price.currency AS price_currency", "price_origin AS origin")
+    return priced.selectExpr(
+        *POSITION, "price.value AS price_value", "price.currency AS price_currency", "price_origin AS origin"
+    )
 
 
 def flatten_offer_params(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -105,7 +77,7 @@ def flatten_offer_params(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def offer_schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile the fields and JSON types that offers carry and since when, to notice changes before they break crawls."""
+    """Profile the offers' fields and JSON types over time, to notice changes before they break crawls."""
     return pages.offer_schema_drift(_raw_offers(spark, input_dir))
 
 
@@ -116,10 +88,12 @@ def fetch_offers(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     run = Run(spark, input_dir, output_dir)
     on_kept_pages = crawls.truncate_crawls(crawled_offers(run))
-    kept = stage(crawls.dedupe_offers(on_kept_pages.selectExpr(*POSITION, "offer_id", "url", "title", "price", "params")))
+    kept = stage(
+        crawls.dedupe_offers(on_kept_pages.selectExpr(*POSITION, "offer_id", "url", "title", "price", "params"))
+    )
     numbered = Series(kept.frame, ["crawl_id"], ["page", "pos"], kept.rows).scan(kept.frame, earlier=sum_before("1"))
     in_crawl_order = numbered.drop("pos").selectExpr("*", "cast(earlier AS int) AS pos")
-    run.table("raw_offers").publish(in_crawl_order, columns=TABLES["raw_offers"])
+    run.table("raw_offers").publish(in_crawl_order.selectExpr(*TABLES["raw_offers"]))
     report("fetch", {"offers_fetched": kept.rows})
     return kept.frame.selectExpr(*_FLAT_OFFER)
 
@@ -137,7 +111,9 @@ def crawl_stop_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _raw_offers(spark: SparkSession, input_dir: str, keep_bad_pages: bool = False) -> DataFrame:
-    return pages.scan_offer_pages(pages.resolve_page_attempts(read_table(spark, input_dir, "page_attempts")), keep_bad_pages)
+    return pages.scan_offer_pages(
+        pages.resolve_page_attempts(read_table(spark, input_dir, "page_attempts")), keep_bad_pages
+    )
 
 
 def _valid_offers(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from doorstep.plans.steps import RETIRE_COUNTERS, RETIRED_COLUMNS
 from doorstep.run import Run, report
 from doorstep.scaling.staging import stage
 from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table, read_tables
 
 
@@ -23,7 +24,7 @@ def retire_listings(
     listings, gone = run.read("listings"), stage(probes.find_gone_listings(run.read("probe_attempts")))
     after = probes.deactivate_listings(listings, gone, run.time)
     if gone.rows:
-        run.publish_listings("retire", after, **RETIRE_COUNTERS)
+        run.publish_listings("retire", after, Counters(**RETIRE_COUNTERS), few_changed=gone.is_small)
     else:
         report("retire", {"active_ids_checked": probes.active_listing_ids(listings).count(), "rows_deactivated": 0})
     return after.selectExpr(*RETIRED_COLUMNS)

@@ -9,9 +9,10 @@ from doorstep.operators import changes, history, loading
 from doorstep.operators.segments import MONTH
 from doorstep.plans.steps import LOADED_COLUMNS, ROWS_LOADED, crawled_ads
 from doorstep.run import Run, report
-from doorstep.scaling.staging import Sized, stage
+from doorstep.scaling.staging import Sized, side_by_side, stage
 from doorstep.schemas import AD_KEY
 from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table, read_tables
 
 
@@ -36,12 +37,10 @@ def load_listings(
     """
     run = Run(spark, input_dir, output_dir, run_time)
     batches = run.read("load_batches")
-    positions = batches.selectExpr(*loading.ARRIVAL, "source_id IS NOT NULL AS keyed").distinct()
-    loaded, rejected = positions.selectExpr("count_if(keyed)", "count_if(NOT keyed)").first()
-    if rejected:
-        keyless = batches.where("source_id IS NULL").distinct().selectExpr("*", "'missing_key' AS reject_reason")
-        run.table("rejected_sightings").upsert(keyless, loading.ARRIVAL)
-    return _merge(run, "load", stage(loading.fold_sightings(batches)), loaded)
+    ads, rows_loaded = side_by_side(
+        spark, lambda: stage(loading.fold_sightings(batches)), lambda: _set_aside_keyless(run, batches)
+    )
+    return _merge(run, "load", ads, rows_loaded)
 
 
 def conform_batches(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -94,9 +93,20 @@ def currency_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     return changes.currency_mismatches(*read_tables(spark, input_dir, "listings", "load_batches"))
 
 
+def _set_aside_keyless(run: Run, batches: DataFrame) -> int:
+    """Quarantine the rows without an id, and count the distinct others."""
+    positions = batches.selectExpr(*loading.ARRIVAL, "source_id IS NOT NULL AS keyed").distinct()
+    keyed, keyless = positions.selectExpr("count_if(keyed)", "count_if(NOT keyed)").first()
+    if keyless:
+        rejected = batches.where("source_id IS NULL").distinct().selectExpr("*", "'missing_key' AS reject_reason")
+        run.table("rejected_sightings").upsert(rejected, loading.ARRIVAL)
+    return keyed
+
+
 def _merge(run: Run, job: str, ads: Sized, rows_loaded: int) -> DataFrame:
     if ads.rows:
-        run.publish_listings(job, loading.upsert_listings(run.read("listings"), ads, run.time), rows_loaded=rows_loaded)
+        merged = loading.upsert_listings(run.read("listings"), ads, run.time)
+        run.publish_listings(job, merged, Counters(rows_loaded=rows_loaded), few_changed=ads.is_small)
     else:
         report(job, {"rows_loaded": 0})
     return run.read("listings").selectExpr(*LOADED_COLUMNS)

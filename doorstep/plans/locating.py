@@ -9,6 +9,7 @@ from doorstep.plans.steps import GEOCODE_COUNTERS, GEOCODED_COLUMNS, geocoder_an
 from doorstep.run import Run
 from doorstep.scaling.staging import stage
 from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table, read_tables
 
 
@@ -21,18 +22,22 @@ def geocode_listings(
     """
     run = Run(spark, input_dir, output_dir, run_time)
     after = geocoding.geocode_listings(run.read("listings"), stage(geocoder_answers(run)), run.time)
-    run.publish_listings("geocode", after, **GEOCODE_COUNTERS)
+    run.publish_listings("geocode", after, Counters(**GEOCODE_COUNTERS))
     return after.selectExpr(*GEOCODED_COLUMNS)
 
 
 def geocode_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the listings that still need a location, with the texts that could give one."""
-    return geocoding.geocode_candidates(read_table(spark, input_dir, "listings")).selectExpr("id", "title", "address_raw")
+    return geocoding.geocode_candidates(
+        read_table(spark, input_dir, "listings")
+    ).selectExpr("id", "title", "address_raw")
 
 
 def detect_cities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tag every listing with a city from its address, else its title, across Latin and Cyrillic spellings."""
-    return geocoding.detect_cities(read_table(spark, input_dir, "listings")).selectExpr("id", "city", "city_origin AS origin")
+    return geocoding.detect_cities(
+        read_table(spark, input_dir, "listings")
+    ).selectExpr("id", "city", "city_origin AS origin")
 
 
 def build_geocode_queries(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from doorstep.operators import stations
 from doorstep.plans.steps import DISTANCE_COUNTERS, refresh_stations
 from doorstep.run import Run, report
 from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table, read_tables
 
 
@@ -42,10 +43,12 @@ def refresh_station_distances(
 
 
 def nearest_station(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Name the station that the distance jobs pick for each located listing, which the listings table does not store."""
+    """Name the station that the distance jobs pick for each located listing, which they do not store."""
     listings, metro = read_tables(spark, input_dir, "listings", "metro_stations")
     measured = stations.nearest_station(listings.where("location IS NOT NULL").selectExpr("id", "location"), metro)
-    return measured.selectExpr("id", "station.id AS station_id", "station.name AS station_name", "station_meters AS meters")
+    return measured.selectExpr(
+        "id", "station.id AS station_id", "station.name AS station_name", "station_meters AS meters"
+    )
 
 
 def nearest_stations(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def nearest_stations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def stale_station_distances(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find stored distances that are out of date because stations opened or moved; the regular job never refreshes one."""
+    """Find stored distances that new or moved stations have outdated, which the regular job never refreshes."""
     merged = stations.merge_station_responses(*read_tables(spark, input_dir, "metro_stations", "station_responses"))
     return stations.stale_station_distances(read_table(spark, input_dir, "listings"), merged)
 
@@ -66,5 +69,7 @@ def station_catchments(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _fill_distances(run: Run) -> DataFrame:
     after = stations.fill_station_distances(run.read("listings"), run.read("metro_stations"), run.time)
-    run.publish_listings("distances", after, **DISTANCE_COUNTERS)
-    return after.selectExpr("id", "station.id AS station_id", "station.name AS station_name", "nearest_metro_meters", "updated_at")
+    run.publish_listings("distances", after, Counters(**DISTANCE_COUNTERS))
+    return after.selectExpr(
+        "id", "station.id AS station_id", "station.name AS station_name", "nearest_metro_meters", "updated_at"
+    )

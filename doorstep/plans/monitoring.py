@@ -11,7 +11,9 @@ from doorstep.sources.tables import read_table
 def audit_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count violations of keys, required columns, lengths and number ranges in the stored tables and the batches."""
     audits = (
-        quality.audit_constraints(read_table(spark, input_dir, name), constraints).selectExpr(f"'{name}' AS table_name", "*")
+        quality.audit_constraints(
+            read_table(spark, input_dir, name), constraints
+        ).selectExpr(f"'{name}' AS table_name", "*")
         for name, constraints in quality.CONSTRAINTS.items()
     )
     return reduce(DataFrame.unionByName, audits)

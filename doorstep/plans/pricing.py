@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import rates
 from doorstep.run import Run
+from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table
 
 
@@ -16,5 +17,7 @@ def convert_prices_by_date(spark: SparkSession, input_dir: str, output_dir: str
     """Reprice all listings in UZS and USD at the rate of their day, and write the listings with both prices."""
     run = Run(spark, input_dir, output_dir)
     repriced = rates.convert_prices_by_date(run.read("listings"), run.read("exchange_rates"))
-    run.publish_listings("reprice", repriced, rows_priced="count(price_uzs_normalized)")
-    return repriced.selectExpr("id", "currency", "rate_date", "price_uzs_normalized AS price_uzs", "price_usd_normalized AS price_usd")
+    run.publish_listings("reprice", repriced, Counters(rows_priced="count(price_uzs_normalized)"))
+    return repriced.selectExpr(
+        "id", "currency", "rate_date", "price_uzs_normalized AS price_uzs", "price_usd_normalized AS price_usd"
+    )

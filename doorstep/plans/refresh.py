@@ -10,9 +10,10 @@ from doorstep.functions.sql import instant, local_frame
 from doorstep.operators import geocoding, loading, probes, stations
 from doorstep.plans import steps
 from doorstep.run import Run, report
-from doorstep.scaling.staging import Sized, side_by_side, size_counters
+from doorstep.scaling.staging import Sized, side_by_side, size_counters, stage_table
 from doorstep.schemas import AD_KEY, LISTING_COLUMNS
 from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources.counters import Counters
 from doorstep.sources.tables import table_fingerprint
 
 COUNTERS_BY_JOB = {
@@ -40,12 +41,12 @@ def full_refresh(
     label, listings = _label(run), run.table("listings")
     if not listings.has(label):
         refreshed, known = _refreshed(run, label)
-        listings.publish(refreshed, label, columns=LISTING_COLUMNS, counters=known | _LISTING_COUNTERS)
+        counters = Counters(**known, **_LISTING_COUNTERS)
+        listings.publish(counters.watch(refreshed).selectExpr(*LISTING_COLUMNS), label, counters=counters)
     report("refresh", listings.version.counters)
-    counters = _summary(spark, listings.version.counters).selectExpr(f"{instant(run.time)} AS run_time", "*")
-    run.table("run_counters").append(counters, label)
-    others = [column.replace("location", "location.*") for column in LISTING_COLUMNS if column not in AD_KEY]
-    return listings.read().selectExpr(*AD_KEY, *others)
+    summary = _summary(spark, listings.version.counters).selectExpr(f"{instant(run.time)} AS run_time", "*")
+    run.table("run_counters").append(summary, label)
+    return listings.read().selectExpr(*AD_KEY, *(column for column in FLAT_LISTING_COLUMNS if column not in AD_KEY))
 
 
 def run_summary(spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -63,7 +64,8 @@ def _refreshed(run: Run, label: str) -> tuple[DataFrame, dict[str, int]]:
         table = run.table(f"refresh/{name}")
         if not table.has(label):
             rows = build()
-            table.publish(rows, label, counters=size_counters(rows) | totals)
+            counters = Counters(**size_counters(rows), **totals)
+            table.publish(counters.watch(rows), label, counters=counters)
         return Sized.of(table.read(), table.version.counters)
 
     ads, gone, answers, (metro, station_counters) = side_by_side(
@@ -74,6 +76,9 @@ def _refreshed(run: Run, label: str) -> tuple[DataFrame, dict[str, int]]:
         lambda: steps.refresh_stations(run),
     )
     listings = loading.upsert_listings(run.read("listings"), ads, run.time)
+    if not ads.is_small:
+        # The later updates read parts of this several times, which must not repeat its shuffle.
+        listings = stage_table(listings).frame
     listings = probes.deactivate_listings(listings, gone, run.time)
     listings = geocoding.geocode_listings(listings, answers, run.time)
     listings = stations.fill_station_distances(listings, metro, run.time)

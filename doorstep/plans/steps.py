@@ -4,12 +4,9 @@ from pyspark.sql import DataFrame
 
 from doorstep.operators import crawls, geocoding, offers, pages, stations
 from doorstep.operators.cleaning import CLEAN_COLUMNS, clean_offers
-from doorstep.operators.loading import fold_sightings
 from doorstep.run import Run
 from doorstep.scaling.staging import stage, stage_table
-from doorstep.schemas import TABLES
-
-POSITION = ["crawl_id", "page", "pos"]
+from doorstep.sources.counters import Counters
 
 RETIRE_COUNTERS = {"active_ids_checked": "count_if(was_active)", "rows_deactivated": "count_if(retired)"}
 GEOCODE_COUNTERS = {
@@ -30,7 +27,7 @@ def quarantining(run: Run, validated: DataFrame) -> DataFrame:
     """The validated offers, parsed once and for all, after writing the invalid ones to `rejected_offers`."""
     staged = stage_table(validated.drop("http_status", "fetched_at", "outcome"), rejected="count(reject_reason)")
     if staged.totals["rejected"]:
-        run.table("rejected_offers").upsert(offers.rejected_offers(staged.frame), POSITION)
+        run.table("rejected_offers").upsert(offers.rejected_offers(staged.frame), offers.POSITION)
     return staged.frame
 
 
@@ -42,8 +39,7 @@ def crawled_offers(run: Run) -> DataFrame:
 
 def crawled_ads(run: Run) -> DataFrame:
     """The net effect of all crawls on each ad."""
-    cleaned = clean_offers(crawls.truncate_crawls(crawled_offers(run)))
-    return fold_sightings(crawls.dedupe_offers(cleaned.selectExpr(*POSITION, "offer_id", *CLEAN_COLUMNS)), ["crawl_id"])
+    return crawls.fold_crawls(clean_offers(crawls.truncate_crawls(crawled_offers(run))))
 
 
 def geocoder_answers(run: Run) -> DataFrame:
@@ -57,5 +53,5 @@ def refresh_stations(run: Run) -> tuple[DataFrame, dict[str, int]]:
     staged = stage(merged, fetched="count_if(action != 'kept')")
     counters = dict.fromkeys(("stations_fetched", "rows_upserted"), staged.totals["fetched"])
     if staged.totals["fetched"]:
-        run.table("metro_stations").publish(staged.frame, columns=TABLES["metro_stations"], counters=counters)
+        run.table("metro_stations").publish(staged.frame.drop("action"), counters=Counters(**counters))
     return staged.frame, counters

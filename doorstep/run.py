@@ -6,8 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.schemas import LISTING_COLUMNS, TABLES
+from doorstep.functions.sql import instant
+from doorstep.schemas import BY_AD, LISTING_COLUMNS, TABLES
 from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources.counters import Counters
 from doorstep.sources.files import scratch_folder
 from doorstep.sources.tables import read_table
 from doorstep.sources.versioned import VersionedTable
@@ -42,10 +44,18 @@ class Run:
             return self.table(name).read().selectExpr(*TABLES[name])
         return read_table(self.spark, self.input_dir, name)
 
-    def publish_listings(self, job: str, listings: DataFrame, /, **counters: str | int) -> None:
-        """Write the next version of the listings and report the job's counters."""
-        version = self.table("listings").publish(listings, columns=LISTING_COLUMNS, counters=counters)
-        report(job, version.counters)
+    def publish_listings(self, job: str, listings: DataFrame, counters: Counters, few_changed: bool = False) -> None:
+        """Write the next version of the listings and report the job's counters.
+
+        If the job has stamped only a few rows and the table is in the output folder already, only those
+        rows are written.
+        """
+        table, rows = self.table("listings"), counters.watch(listings).selectExpr(*LISTING_COLUMNS)
+        if few_changed and table.version:
+            table.upsert(rows.where(f"updated_at = {instant(self.time)}"), BY_AD, counters=counters)
+        else:
+            table.publish(rows, counters=counters)
+        report(job, table.version.counters)
 
 
 def report(job: str, figures: Mapping[str, object]) -> None:

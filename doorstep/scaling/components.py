@@ -15,8 +15,8 @@ _BOTH_WAYS = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS
 def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for every node that an edge (`a`, `b`) links to another node.
 
-    A component is named after an arbitrary one of its nodes. In each step every node merges into
-    the neighbour, or stays itself, that a fresh hash ranks first. That removes a constant share of
+    A component is named after an arbitrary one of its nodes. In each step every node merges into the
+    first-ranked of itself and its neighbours. Under a random ranking that removes a constant share of
     the nodes whatever the graph's shape, so even a long chain takes logarithmically many steps.
     """
     remaining = stage_table(_simplified(edges))
@@ -37,9 +37,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merges(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the first-ranked of itself and its neighbours."""
-    best = f"min(least(struct(xxhash64({step}, node), node AS id), struct(xxhash64({step}, other), other AS id))).id"
-    return edges.selectExpr(_BOTH_WAYS).groupBy("node").agg(*exprs(f"{best} AS merged"))
+    """For each node, the first-ranked of itself and its neighbours.
+
+    The first ranking is the nodes' own order, which collapses a star around its smallest node at once.
+    Each ranking serves two steps, because a node that it favoured has become a hub.
+    """
+    ranking = (step - 1) // 2
+    own, other = (
+        f"struct({f'xxhash64({ranking}, {end})' if ranking else 0}, {end} AS id)" for end in ("node", "other")
+    )
+    return edges.selectExpr(_BOTH_WAYS).groupBy("node").agg(*exprs(f"min(least({own}, {other})).id AS merged"))
 
 
 def _renamed(frame: DataFrame, column: str, other: str, merges: Sized) -> DataFrame:

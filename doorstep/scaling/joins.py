@@ -20,26 +20,21 @@ def lookup(
 
     Beyond the broadcast limit, the rows of each hot key are salted in proportion to their number by
     a hash of `spread_by`, and only those keys' rows of `table` are replicated. A null key can be hot
-    like any other. In a left join, facts that fail the condition `only` stay unmatched and are not
-    shuffled at all.
+    like any other; an empty `spread_by` says that no key can. In a left join, facts that fail the
+    condition `only` stay unmatched and are not shuffled at all.
     """
     keys = list(keys)
-    if table.is_small and only is None:
-        return facts.join(table.hinted, keys, how)
+    if only is None:
+        return (
+            facts.join(table.hinted, keys, how) if table.is_small else _salted(facts, table.frame, keys, spread_by, how)
+        )
     if table.is_small:
         eligible = facts.selectExpr("*", f"({only}) AS _eligible")
-        return eligible.join(table.hinted.selectExpr("*", "true AS _eligible"), [*keys, "_eligible"], how).drop("_eligible")
-    if only is not None:
-        matched = lookup(facts.where(only), table, keys, spread_by, how)
-        return matched.unionByName(facts.where(f"({only}) IS NOT TRUE"), allowMissingColumns=True)
-
-    hot = hot_groups(facts, keys, f"count(*) DIV {SAMPLES_PER_SLICE}")
-    if not hot:
-        return facts.join(table.frame, keys, how)
-    salts = f"coalesce(map({', '.join(f'{group}L, {count}' for group, count in hot.items())})[{group_hash(keys)}], 1)"
-    salted = facts.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
-    replicated = table.frame.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+        return eligible.join(
+            table.hinted.selectExpr("*", "true AS _eligible"), [*keys, "_eligible"], how
+        ).drop("_eligible")
+    matched = _salted(facts.where(only), table.frame, keys, spread_by, how)
+    return matched.unionByName(facts.where(f"({only}) IS NOT TRUE"), allowMissingColumns=True)
 
 
 def outer_join(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
@@ -54,3 +49,14 @@ def outer_join(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFram
     matched = batch.narrowed(stored.selectExpr(*keys).join(batch.hinted, keys, "left_semi"))
     unmatched = batch.frame.join(matched.hinted, keys, "left_anti")
     return stored.join(batch.hinted, keys, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
+def _salted(facts: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
+    hot = hot_groups(facts, keys, f"count(*) DIV {SAMPLES_PER_SLICE}") if spread_by else {}
+    if not hot:
+        return facts.join(table, keys, how)
+    salts_by_group = ", ".join(f"{group}L, {salts}" for group, salts in hot.items())
+    salts = f"coalesce(map({salts_by_group})[{group_hash(keys)}], 1)"
+    salted = facts.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
+    replicated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")

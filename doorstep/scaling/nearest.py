@@ -4,9 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from doorstep.functions.geo import AXES, chord, position, squared_chord, whole_meters
+from doorstep.functions.geo import AXES, chord, position, squared_chord, squared_distance, whole_meters
 from doorstep.functions.sql import double, exprs, quote, struct_of
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.point_tree import Grid
@@ -20,7 +20,7 @@ DEFAULT_INLINE_SITES = 500
 
 @dataclass(frozen=True)
 class Metric:
-    """`position` maps a (lon, lat) struct to x, y and z, and `score` ranks a site with such fields.
+    """`position` maps a (lon, lat) struct to x, y and z, and `score` ranks sites by their squared distance.
 
     Two sites with equal scores differ in straight-line distance by at most `slack`.
     """
@@ -30,11 +30,13 @@ class Metric:
     slack: float
 
 
-DEGREES = Metric(lambda point: [f"{point}.lon AS x", f"{point}.lat AS y", "0D AS z"], squared_chord, 0.0)
-METERS = Metric(position, lambda site: whole_meters(chord(site)), 1.0)
+DEGREES = Metric(lambda point: [f"{point}.lon AS x", f"{point}.lat AS y", "0D AS z"], lambda squared: squared, 0.0)
+METERS = Metric(position, lambda squared: whole_meters(f"sqrt({squared})"), 1.0)
 
 
-def with_nearest(frame: DataFrame, point: str, sites: DataFrame, metric: Metric, count: int, spread_by: list[str]) -> DataFrame:
+def with_nearest(
+    frame: DataFrame, point: str, sites: DataFrame, metric: Metric, count: int, spread_by: list[str]
+) -> DataFrame:
     """One row per row of `frame` and each of its `count` nearest sites, adding `rank`, `score` and `site`.
 
     `sites` has a unique `id`, which breaks ties, and a `location`; `site` is a struct of all its
@@ -46,14 +48,10 @@ def with_nearest(frame: DataFrame, point: str, sites: DataFrame, metric: Metric,
     sites = sites.selectExpr("id", *others, *metric.position("location"))
     placed = frame.selectExpr("*", f"{point} AS _point").selectExpr("*", *metric.position("_point"))
     limit = int(frame.sparkSession.conf.get(INLINE_SITES, str(DEFAULT_INLINE_SITES)))
-    first_sites = sites.selectExpr("to_json(struct(*))").take(limit + 1)
+    first_sites = sites.selectExpr("id", *AXES, "to_json(struct(*)) AS text").take(limit + 1)
 
     if len(first_sites) <= limit:
-        text = "[" + ",".join(site[0] for site in first_sites) + "]"
-        listed = f"from_json({quote(text)}, 'array<{sites.schema.simpleString()}>')"
-        scored = f"transform({listed}, site -> struct({metric.score('site')} AS score, site))"
-        best = f"array(array_min({scored}))" if count == 1 else f"slice(sort_array({scored}), 1, {count})"
-        nearest = f"if(_point IS NOT NULL AND {bool(first_sites)}, {best}, NULL)"
+        placed, nearest = _among_few(placed, sorted(first_sites), sites.schema.simpleString(), metric, count)
     else:
         found = stage(_widening_search(placed.where("_point IS NOT NULL").selectExpr(*AXES), sites, metric, count))
         placed, nearest = lookup(placed, found, AXES, spread_by, only="_point IS NOT NULL"), "nearest"
@@ -62,6 +60,31 @@ def with_nearest(frame: DataFrame, point: str, sites: DataFrame, metric: Metric,
     return ranked.selectExpr(*frame.columns, "_place + 1 AS rank", "_match.score", "_match.site")
 
 
+def _among_few(
+    placed: DataFrame, sites: list[Row], site_type: str, metric: Metric, count: int
+) -> tuple[DataFrame, str]:
+    """`placed` with the scores of all sites, and the expression that picks the nearest from them."""
+    scores = ", ".join(metric.score(squared_distance([double(site[axis]) for axis in AXES])) for site in sites)
+    # Spelled out, the scores are compiled instead of interpreted. The lambda keeps this long expression
+    # out of the stage's one generated method, which would grow too large for the JVM to optimize.
+    has_point = "exists(array(_point), point -> point IS NOT NULL)"
+    no_scores = f"slice(array({metric.score('0D')}), 1, 0)"
+    scored = placed.selectExpr("*", f"if({has_point}, array({scores}), {no_scores}) AS _scores")
+
+    # The search for a tied score continues after the site that took it last.
+    passed = "if(try_element_at(_scores, try_element_at(places, -1)) = score, try_element_at(places, -1), 0)"
+    place = f"{passed} + cast(array_position(slice(_scores, {passed} + 1, {len(sites)}), score) AS int)"
+    best = (
+        "slice(array(array_min(_scores)), 1, size(_scores))"
+        if count == 1
+        else f"slice(sort_array(_scores), 1, {count})"
+    )
+    places = f"aggregate(_best, cast(array() AS array<int>), (places, score) -> concat(places, array({place})))"
+    listed = f"from_json({quote('[' + ','.join(site.text for site in sites) + ']')}, 'array<{site_type}>')"
+    match = f"struct(element_at(_scores, place) AS score, element_at({listed}, place) AS site)"
+    return scored.selectExpr("*", f"{best} AS _best"), f"transform({places}, place -> {match})"
+
+
 def _widening_search(points: DataFrame, sites: DataFrame, metric: Metric, count: int) -> DataFrame:
     """(x, y, z, `nearest`) per distinct point.
 
@@ -79,7 +102,9 @@ def _widening_search(points: DataFrame, sites: DataFrame, metric: Metric, count:
         by_cell = sites.narrowed(sites.frame.selectExpr(f"{grid.cell()} AS cell", "struct(*) AS site"))
         probes = pending.frame.selectExpr("*", f"explode({grid.roots_within(double(radius))}) AS cell")
         near = lookup(probes, by_cell, ["cell"], AXES, "inner").where(f"{chord('site')} <= {double(radius)}")
-        best = top_per_group(near.selectExpr("*", f"{metric.score('site')} AS score"), AXES, "score, site.id", count)
+        best = top_per_group(
+            near.selectExpr("*", f"{metric.score(squared_chord('site'))} AS score"), AXES, "score, site.id", count
+        )
         settled = stage(
             best.where(f"{chord('site')} + {double(metric.slack)} < {double(radius)}")
             .groupBy(*AXES)
@@ -87,5 +112,5 @@ def _widening_search(points: DataFrame, sites: DataFrame, metric: Metric, count:
             .where(f"size(nearest) = {wanted}")
         )
         finished.append(settled.frame)
-        pending = stage(pending.frame.join(settled.frame, list(AXES), "left_anti"))
+        pending = stage(pending.frame.join(settled.frame, AXES, "left_anti"))
     return reduce(DataFrame.unionByName, finished)

@@ -24,7 +24,7 @@ from doorstep.scaling.staging import Sized, size_counters, stage
 LEVELS = 10
 
 # A cell with more points than this is divided.
-CROWD = 96
+CROWD = 32
 
 # Added to cell radii, in the units of the axes, so that floating-point error never misjudges a cell.
 _MARGIN = 1e-6
@@ -77,7 +77,9 @@ class Grid:
 
     def _path(self) -> str:
         """The Z-order position in the root cell. Reading binary digits as octal spaces them three apart."""
-        spaced = (f"cast(conv(bin({self._index(axis, str(LEVELS))} & {4**LEVELS - 1}), 8, 10) AS bigint)" for axis in AXES)
+        spaced = (
+            f"cast(conv(bin({self._index(axis, str(LEVELS))} & {4**LEVELS - 1}), 8, 10) AS bigint)" for axis in AXES
+        )
         return " + ".join(f"shiftleft({bits}, {place})" for place, bits in enumerate(spaced))
 
 

@@ -9,7 +9,9 @@ from doorstep.scaling.series import Series, sum_before, sum_overall
 
 
 def quantiles(
-    frame: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], rows: int | None = None, weight: str = "1"
+    frame: DataFrame, keys: Sequence[str], value: str, shares: Mapping[
+        str, float
+    ], rows: int | None = None, weight: str = "1"
 ) -> DataFrame:
     """Per group: its `size`, how many of its rows are `valued`, and one column per entry of `shares`.
 

@@ -35,7 +35,9 @@ class Fold:
 
 def sum_before(value: str) -> Fold:
     """The sum over the group's earlier rows; 0 for the first."""
-    return Fold(value, f"coalesce(sum({{value}}) OVER ({{rows}} {_BEFORE}), 0)", "sum({value})", "{0} + coalesce({1}, 0)")
+    return Fold(
+        value, f"coalesce(sum({{value}}) OVER ({{rows}} {_BEFORE}), 0)", "sum({value})", "{0} + coalesce({1}, 0)"
+    )
 
 
 def sum_overall(value: str) -> Fold:
@@ -67,10 +69,13 @@ class Series:
     """Rows grouped by the columns `keys`, each group in ascending order of the columns `order`.
 
     Making one samples `like` to choose the cuts. It can then scan any frame with those columns, such
-    as a filtered or deduplicated `like`, or an earlier scan's result.
+    as a filtered or deduplicated `like`, or an earlier scan's result. `rows`, the size of `like` or a
+    bound on it, saves counting it, and no slice is made smaller than `min_rows`.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None, min_rows: int = 1):
+    def __init__(
+        self, like: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None, min_rows: int = 1
+    ):
         self.keys = list(keys)
         self.order = list(order)
         self._place = struct_of([f"{group_hash(keys)} AS _group", *order])
@@ -82,19 +87,25 @@ class Series:
         """`frame` and a window over its slices, for uses in which a window may end at a cut."""
         if not self._cuts:
             return frame, _window(self.keys, self.order)
-        return frame.selectExpr("*", f"{self._slice_number(frame)} AS _slice"), _window([*self.keys, "_slice"], self.order)
+        return frame.selectExpr(
+            "*", f"{self._slice_number(frame)} AS _slice"
+        ), _window([*self.keys, "_slice"], self.order)
 
     def scan(self, frame: DataFrame, /, **folds: Fold) -> DataFrame:
         """`frame` with one more column per fold."""
         sliced, rows = self.sliced(frame)
-        within = assign(sliced, **{name: fold.window.format(value=fold.value, rows=rows) for name, fold in folds.items()})
+        within = assign(
+            sliced, **{name: fold.window.format(value=fold.value, rows=rows) for name, fold in folds.items()}
+        )
         if not self._cuts:
             return within
 
         # One row per slice of a hot group, so a few per shuffle partition at most.
         carried = F.broadcast(self._carry(sliced, folds))
         joined = within.join(carried, F.expr(f"_slice = _of_slice AND {struct_of(self.keys)} = _of_keys"), "left")
-        combined = assign(joined, **{name: fold.combine.format(name, f"_carried.{name}") for name, fold in folds.items()})
+        combined = assign(
+            joined, **{name: fold.combine.format(name, f"_carried.{name}") for name, fold in folds.items()}
+        )
         return combined.drop("_slice", "_of_slice", "_of_keys", "_carried")
 
     def _carry(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
@@ -107,7 +118,9 @@ class Series:
             sliced.where(self._is_hot())
             .groupBy(*self.keys, "_slice")
             .agg(*exprs(*summaries))
-            .selectExpr("_slice AS _of_slice", f"{struct_of(self.keys)} AS _of_keys", f"{struct_of(across)} AS _carried")
+            .selectExpr(
+                "_slice AS _of_slice", f"{struct_of(self.keys)} AS _of_keys", f"{struct_of(across)} AS _carried"
+            )
         )
 
     def _is_hot(self) -> str:
@@ -119,8 +132,9 @@ class Series:
         kind = frame.selectExpr(self._place).schema[0].dataType.simpleString()
         cuts = f"sort_array(from_json({quote('[' + ','.join(texts) + ']')}, 'array<{kind}>', {_JSON_OPTIONS}))"
         strides = ", ".join(str(1 << bit) for bit in reversed(range(len(texts).bit_length())))
-        advance = f"if(passed + stride <= {len(texts)} AND get({cuts}, passed + stride - 1) <= {self._place}, stride, 0)"
-        return f"if({self._is_hot()}, aggregate(array({strides}), 0, (passed, stride) -> passed + {advance}), -1)"
+        reaches = f"get({cuts}, passed + stride - 1) <= {self._place}"
+        search = f"aggregate(array({strides}), 0, (passed, stride) -> if({reaches}, passed + stride, passed))"
+        return f"if({self._is_hot()}, {search}, -1)"
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

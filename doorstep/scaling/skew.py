@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, and the inputs that would leave cores idle."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,15 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """A scan divided by `keys` among all cores if its files make fewer tasks; a larger one is left alone.
+
+    Spark sizes tasks by bytes, which underrates parsing: a megabyte of compressed JSON is seconds of work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+
+
 def group_hash(keys: Sequence[str]) -> str:
     """What hot groups are known by. A group that shares the hash is merely split without need."""
     return f"xxhash64({', '.join(keys)})"
@@ -28,7 +37,8 @@ def hot_groups(frame: DataFrame, keys: Sequence[str], summary: str, rows: int |
     """
     conf = frame.sparkSession.conf
     rows = frame.count() if rows is None else rows
-    slices = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    initial_partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    slices = SLICES_PER_PARTITION * int(initial_partitions or conf.get("spark.sql.shuffle.partitions"))
     worth_a_task = int(conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(rows / slices, worth_a_task, min_rows, SAMPLES_PER_SLICE)
     if rows < 2 * slice_rows:

@@ -6,11 +6,11 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from doorstep.functions.sql import exprs
+from doorstep.sources.counters import Counters
 from doorstep.sources.files import scratch_folder, shared_folder
 
 # The session setting for the most bytes that may be broadcast, and its default.
@@ -56,22 +56,21 @@ def stage(frame: DataFrame, /, **totals: str) -> Sized:
     `totals` are aggregate expressions to compute in the same pass.
     """
     shared_folder(frame.sparkSession)
-    observation = Observation()
-    staged = frame.observe(observation, *_counters(frame, totals)).checkpoint()
-    return Sized.of(staged, observation.get)
+    counters = Counters(**size_counters(frame), **totals)
+    return Sized.of(counters.watch(frame).checkpoint(), counters.values())
 
 
 def stage_table(frame: DataFrame, /, **totals: str) -> Sized:
     """Like `stage`, as a Parquet table: dearer to write, but readers can skip columns and rows."""
     folder = scratch_folder(frame.sparkSession, "stage")
-    observation = Observation()
-    frame.observe(observation, *_counters(frame, totals)).write.parquet(folder)
-    return Sized.of(frame.sparkSession.read.schema(frame.schema).parquet(folder), observation.get)
+    counters = Counters(**size_counters(frame), **totals)
+    counters.watch(frame).write.parquet(folder)
+    return Sized.of(frame.sparkSession.read.schema(frame.schema).parquet(folder), counters.values())
 
 
 def measure(frame: DataFrame) -> Sized:
     """Size a frame that is cheap to read again, such as a stored table."""
-    return Sized.of(frame, frame.agg(*_counters(frame, {})).first().asDict())
+    return Sized(frame, *frame.selectExpr(*size_counters(frame).values()).first())
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
@@ -87,10 +86,6 @@ def size_counters(frame: DataFrame, where: str = "true") -> dict[str, str]:
     return {"rows": f"count_if({where})", "bytes": f"coalesce(sum(if({where}, {row}, 0)), 0)"}
 
 
-def _counters(frame: DataFrame, totals: dict[str, str]) -> list[Column]:
-    return exprs(*(f"{sql} AS {name}" for name, sql in (size_counters(frame) | totals).items()))
-
-
 def _bytes(value: str, kind: DataType) -> str:
     """A value's size in Spark's row format: one eight-byte slot plus its variable-length part."""
     if isinstance(kind, StringType | BinaryType):

@@ -7,6 +7,9 @@ AREA = "decimal(12,2)"
 # An ad is identified by its source and the id that the source gave it.
 AD_KEY = ["source", "source_id"]
 
+# The same columns for grouping and joining. Spark sorts fastest when the first key tells rows apart.
+BY_AD = ["source_id", "source"]
+
 TABLES: dict[str, dict[str, str]] = {
     "crawls": {
         "crawl_id": "bigint",
@@ -101,6 +104,7 @@ TABLES: dict[str, dict[str, str]] = {
 }
 
 LISTING_COLUMNS = list(TABLES["listings"])
+FLAT_LISTING_COLUMNS = ["location.*" if column == "location" else column for column in LISTING_COLUMNS]
 
 # The longest text, in code points, that each bounded column may hold.
 TEXT_LIMITS = {

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.functions.sql import computed_once
+from doorstep.functions.sql import computed_once, exprs
 from doorstep.functions.variants import is_json, parse_envelope
+from doorstep.scaling.staging import stage_table
 from doorstep.schemas import ddl
+from doorstep.sources.versioned import VersionedTable
 
 # What identifies a request. A line without these, or without its time, describes no request.
 REQUEST_KEY = ["crawl_id", "page", "attempt"]
@@ -17,12 +19,43 @@ def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
-    """Give each line either its typed `request` or, if it is not one complete JSON record, its text as `corrupt_line`."""
+    """Give each line its typed `request` or, unless it is one complete JSON record, its text as `corrupt_line`."""
+    options = "map('columnNameOfCorruptRecord', '_corrupt')"
+    request = f"from_json(line, '{ddl('page_attempts')}, _corrupt string', {options})"
     complete = " AND ".join(f"request.{column} IS NOT NULL" for column in (*REQUEST_KEY, "fetched_at"))
     sound = f"{complete} AND request._corrupt IS NULL AND {is_json(parse_envelope('line'), 'line')}"
-    request = f"from_json(line, '{ddl('page_attempts')}, _corrupt string', map('columnNameOfCorruptRecord', '_corrupt'))"
     return (
         lines.selectExpr("*", computed_once(f"{request} AS request"))
         .selectExpr("*", f"{sound} AS sound")
         .selectExpr("day", "file", "if(sound, request, NULL) AS request", "if(sound, NULL, line) AS corrupt_line")
     )
+
+
+def import_lines(parsed: DataFrame, requests: VersionedTable, quarantine: VersionedTable) -> DataFrame:
+    """Add the parsed lines that the two tables lack, and account for each day's lines by the stored requests."""
+    staged = stage_table(parsed, days="concat_ws(', ', collect_set(unix_date(day)))", corrupt="count(corrupt_line)")
+    lines, same_days = staged.frame, f"unix_date(day) IN ({staged.totals['days'] or 'NULL'})"
+    if staged.totals["corrupt"]:
+        corrupt = lines.where("corrupt_line IS NOT NULL").selectExpr("file", "corrupt_line", "day")
+        _append_new(quarantine, corrupt, corrupt.columns, same_days)
+    sound = lines.where("corrupt_line IS NULL").selectExpr("request.*", "day").drop("_corrupt")
+    _append_new(requests, sound, REQUEST_KEY, same_days)
+
+    read = lines.groupBy("day").agg(*exprs("count(*) AS lines", "count(corrupt_line) AS corrupt_lines"))
+    totals = exprs("count(*) AS written", "sum(length(body)) AS chars")
+    return read.join(requests.read().where(same_days).groupBy("day").agg(*totals), "day", "left").selectExpr(
+        "day",
+        "lines",
+        "corrupt_lines",
+        "lines - corrupt_lines - coalesce(written, 0) AS repeated_lines",
+        "coalesce(written, 0) AS rows_written",
+        "coalesce(chars, 0) AS body_chars",
+    )
+
+
+def _append_new(table: VersionedTable, rows: DataFrame, key: list[str], same_days: str) -> None:
+    """Only the folders of the imported days are read to tell which rows are new."""
+    new = rows.distinct()
+    if table.version:
+        new = new.join(table.read().where(same_days), key, "left_anti")
+    table.append(new.hint("rebalance", "day"), partition_by=["day"])

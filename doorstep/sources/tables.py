@@ -26,4 +26,6 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def table_fingerprint(spark: SparkSession, folder: str, name: str) -> tuple[int, ...]:
     """Numbers that change when rows are added to what `read_table` reads, taken from file metadata alone."""
     published = VersionedTable(spark, f"{folder}/{name}")
-    return (published.version.number,) if published.version else Files(spark, folder).footprint(f"{folder}/{name}.parquet")
+    return (
+        (published.version.number,) if published.version else Files(spark, folder).footprint(f"{folder}/{name}.parquet")
+    )

@@ -9,14 +9,14 @@ that it is replacing. One writer at a time is assumed; a second one fails instea
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from doorstep.functions.sql import exprs
+from doorstep.sources.counters import Counters
 from doorstep.sources.files import Files, unique_name
 
 # A row given to `upsert` with this column true removes its key from the table.
@@ -41,7 +41,8 @@ class VersionedTable:
     """A table as of the moment this object was made, plus the writes made through it.
 
     A write with the same `label` as the current version is a replay and is skipped, which makes a
-    repeated micro-batch or a resumed run harmless.
+    repeated micro-batch or a resumed run harmless. `counters` that watch the written rows are kept
+    with the version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -73,25 +74,15 @@ class VersionedTable:
         rows: DataFrame,
         label: str | None = None,
         *,
-        columns: Sequence[str] | None = None,
-        counters: Mapping[str, str | int] | None = None,
+        counters: Counters | None = None,
         partition_by: Sequence[str] = (),
     ) -> Version:
-        """Replace the table's contents by `columns` of `rows`.
-
-        `counters` are kept with the version. Each is a number, or an aggregate expression over any of
-        `rows`' columns, which is computed during the write without another pass.
-        """
+        """Replace the table's contents."""
         if self.has(label):
             return self.version
-        counters = dict(counters or {})
-        aggregates = [f"{sql} AS {name}" for name, sql in counters.items() if isinstance(sql, str)]
-        observation = Observation()
-        rows = rows.observe(observation, *exprs(*aggregates)) if aggregates else rows
-        rows = rows.selectExpr(*columns) if columns else rows
         folder = self._write(rows, partition_by)
-        counters |= observation.get if aggregates else {}
-        return self._commit(Version(self._next_number(), label, rows.schema.jsonValue(), [folder], counters=counters))
+        whole = Version(self._next_number(), label, rows.schema.jsonValue(), [folder])
+        return self._commit(replace(whole, counters=counters.values() if counters else {}))
 
     def append(self, rows: DataFrame, label: str | None = None, *, partition_by: Sequence[str] = ()) -> Version:
         """Add rows, leaving the stored ones where they are."""
@@ -99,20 +90,22 @@ class VersionedTable:
             return self.publish(rows, label, partition_by=partition_by)
         if self.version.change_folders:
             raise ValueError(f"{self.path} is kept by key; use upsert")
-        return self._amend(label, folders=[*self.version.folders, self._write(rows, partition_by)])
+        return self._amend(label, None, folders=[*self.version.folders, self._write(rows, partition_by)])
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> Version:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], label: str | None = None, *, counters: Counters | None = None
+    ) -> Version:
         """Insert, replace or delete one row per non-null `key`, writing only those rows."""
         if self.has(label):
             return self.version
         changes = rows if DELETED in rows.columns else rows.selectExpr("*", f"false AS {DELETED}")
         if self.version is None:
-            return self.publish(changes.where(f"NOT {DELETED}").drop(DELETED), label)
+            return self.publish(changes.where(f"NOT {DELETED}").drop(DELETED), label, counters=counters)
         folder = self._write(changes)
         if len(self.version.change_folders) >= MAX_CHANGE_FOLDERS:
             written = self._scan([folder], _with_deleted(self.version.schema))
-            return self.publish(_overlay(self.read(), [written], key), label)
-        return self._amend(label, key=list(key), change_folders=[*self.version.change_folders, folder])
+            return self.publish(_overlay(self.read(), [written], key), label, counters=counters)
+        return self._amend(label, counters, key=list(key), change_folders=[*self.version.change_folders, folder])
 
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
@@ -125,8 +118,9 @@ class VersionedTable:
         rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
-    def _amend(self, label: str | None, **parts) -> Version:
-        return self._commit(replace(self.version, number=self._next_number(), label=label, counters={}, **parts))
+    def _amend(self, label: str | None, counters: Counters | None, **parts) -> Version:
+        amended = replace(self.version, number=self._next_number(), label=label, **parts)
+        return self._commit(replace(amended, counters=counters.values() if counters else {}))
 
     def _commit(self, version: Version) -> Version:
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))

@@ -30,6 +30,9 @@ class StreamJob(ABC):
         self.run = run
         self.late_limit = late_limit
 
+    def set_up(self) -> None:
+        """Whatever must be done before the first micro-batch. Doing it again is harmless."""
+
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         """The streaming plan, up to the rows that `process` gets."""
         return feeds[0]
@@ -44,6 +47,7 @@ class StreamJob(ABC):
 
     def start(self, landing_dir: str, max_files: int | None = None, **trigger) -> StreamingQuery:
         """Start or resume the query. `trigger` is as for `DataStreamWriter.trigger`."""
+        self.set_up()
         options = {"maxFilesPerTrigger": max_files} if max_files else {}
         feeds = [
             self.run.spark.readStream.schema(ddl(feed)).options(**options).parquet(f"{landing_dir}/{feed}/*")

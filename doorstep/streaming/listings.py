@@ -5,8 +5,6 @@ geocoder answer. So these jobs never edit a listing in place. They rebuild each
 the table as it was when the stream began and all that has arrived about it since.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import assign, exprs
@@ -14,14 +12,13 @@ from doorstep.operators import crawls, geocoding, loading, offers, pages, probes
 from doorstep.operators.attempts import DECIDES_PAGE, DECIDES_PROBE
 from doorstep.operators.cleaning import CLEAN_COLUMNS, clean_offers
 from doorstep.scaling.joins import lookup
-from doorstep.scaling.staging import Sized, measure, stage
-from doorstep.schemas import AD_KEY, LISTING_COLUMNS
+from doorstep.scaling.staging import Sized, measure, side_by_side, stage
+from doorstep.schemas import BY_AD, LISTING_COLUMNS
 from doorstep.settings import BOARD
 from doorstep.sources.files import Files
 from doorstep.sources.versioned import DELETED
 from doorstep.streaming.job import StreamJob
 
-_OFFER_ORDER = ["crawl_id", "page", "pos"]
 _ANSWER = ["crawl_id", "page", "attempt"]
 
 
@@ -29,19 +26,19 @@ class ListingStream(StreamJob):
     """A job that is the only writer of the output folder's listings while it runs."""
 
     output = "listings"
+    starting_listings: DataFrame
 
-    @cached_property
-    def starting_listings(self) -> DataFrame:
-        """The listings as they were when this job first ran."""
+    def set_up(self) -> None:
+        """Pin the listings as they are when the job first runs, copying them from the input folder if need be."""
         note = f"{self.run.output_dir}/{self.name}/starting-version"
         files = Files(self.run.spark, note)
         if not files.exists(note):
             version = self.table.version or self.table.publish(self.run.read("listings"))
             files.create_text(note, str(version.number))
-        return self.table.read(int(files.read_text(note)))
+        self.starting_listings = self.table.read(int(files.read_text(note)))
 
     def store(self, listings: DataFrame, label: str, deleted: str = "false") -> None:
-        self.table.upsert(listings.selectExpr(*LISTING_COLUMNS, f"{deleted} AS {DELETED}"), AD_KEY, label)
+        self.table.upsert(listings.selectExpr(*LISTING_COLUMNS, f"{deleted} AS {DELETED}"), BY_AD, label)
 
 
 class IngestListings(ListingStream):
@@ -54,43 +51,53 @@ class IngestListings(ListingStream):
     name = "ingest_stream"
     feeds = ("page_attempts",)
 
-    @cached_property
-    def crawl_settings(self) -> Sized:
-        return measure(self.run.read("crawls").selectExpr("crawl_id", "max_pages", *crawls.SETTINGS))
-
     def prepare(self, page_attempts: DataFrame) -> DataFrame:
         return page_attempts.where(DECIDES_PAGE)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        starting, log, stops = self.starting_listings, self.state("offers"), self.state("stop_pages")
+        log, quarantine = self.state("offers"), self.run.table("rejected_offers")
         log.append(self._cleaned(batch), label)
-        self.run.table("rejected_offers").upsert(offers.rejected_offers(log.read_appended()), _OFFER_ORDER, label)
-
-        touched = stage(log.read_appended().selectExpr("crawl_id", "max_pages").distinct())
-        logged = log.read().drop("max_pages")
+        arrived, logged = log.read_appended(), log.read().drop("max_pages")
+        touched = stage(arrived.selectExpr("crawl_id", "max_pages").distinct())
         of_touched = crawls.with_crawl(logged, touched)
-        walked = crawls.stop_pages(_deciding(of_touched, of_touched), touched.frame)
-        stops.upsert(walked.selectExpr("crawl_id", "stop_page"), ["crawl_id"], label)
-
-        ads = stage(of_touched.where("source_id IS NOT NULL").selectExpr(*AD_KEY).distinct())
-        of_ads = _deciding(lookup(logged, ads, AD_KEY, _OFFER_ORDER, "inner"), logged)
-        kept = crawls.truncate_crawls(crawls.with_crawl(of_ads, stage(stops.read())))
-        folded = loading.fold_sightings(crawls.dedupe_offers(kept.selectExpr(*_OFFER_ORDER, "offer_id", *CLEAN_COLUMNS)), _OFFER_ORDER)
-        merged = ads.frame.join(folded, AD_KEY, "left").join(starting.join(ads.hinted, AD_KEY, "left_semi"), AD_KEY, "left")
-        # An ad that an overturned page had inserted is taken out again.
-        unfounded = merged.selectExpr("*", "id IS NULL AND seen IS NULL AS unfounded")
-        self.store(loading.apply_sightings(unfounded, self.run.time), label, deleted="unfounded")
+        stops, ads, _ = side_by_side(
+            self.run.spark,
+            lambda: self._walk_again(of_touched, touched.frame, label),
+            lambda: stage(of_touched.where("source_id IS NOT NULL").selectExpr(*BY_AD).distinct()),
+            lambda: quarantine.upsert(offers.rejected_offers(arrived), offers.POSITION, label),
+        )
+        of_ads = _deciding(lookup(logged, ads, BY_AD, offers.POSITION, "inner"), logged)
+        self._merge_again(ads, crawls.truncate_crawls(crawls.with_crawl(of_ads, stops)), label)
 
     def _cleaned(self, page_attempts: DataFrame) -> DataFrame:
         """One row per offer of the batch's deciding answers, and one for each such answer without offers."""
-        typed = offers.normalize_offers(pages.scan_offer_pages(pages.resolve_page_attempts(page_attempts), keep_bad_pages=True))
-        cleaned = clean_offers(crawls.with_crawl(typed, self.crawl_settings))
-        return cleaned.selectExpr(*_ANSWER, "pos", "max_pages", "offer_id", "reject_reason", "offer_json", *CLEAN_COLUMNS)
+        settings = measure(self.run.read("crawls").selectExpr("crawl_id", "max_pages", *crawls.SETTINGS))
+        scanned = pages.scan_offer_pages(pages.resolve_page_attempts(page_attempts), keep_bad_pages=True)
+        cleaned = clean_offers(crawls.with_crawl(offers.normalize_offers(scanned), settings))
+        return cleaned.selectExpr(
+            *_ANSWER, "pos", "max_pages", "offer_id", "reject_reason", "offer_json", *CLEAN_COLUMNS
+        )
+
+    def _walk_again(self, logged: DataFrame, touched: DataFrame, label: str) -> Sized:
+        """Update the touched crawls' stop pages, and return those of all crawls."""
+        stops = self.state("stop_pages")
+        walked = crawls.stop_pages(_deciding(logged, logged), touched)
+        stops.upsert(walked.selectExpr("crawl_id", "stop_page"), ["crawl_id"], label)
+        return stage(stops.read())
+
+    def _merge_again(self, ads: Sized, kept: DataFrame, label: str) -> None:
+        """Rebuild these ads from all their kept offers. One that only an overturned page had inserted is taken out."""
+        stored = self.starting_listings.join(ads.hinted, BY_AD, "left_semi")
+        merged = ads.frame.join(crawls.fold_crawls(kept), BY_AD, "left").join(stored, BY_AD, "left")
+        flagged = merged.selectExpr("*", "id IS NULL AND seen IS NULL AS unfounded")
+        self.store(loading.apply_sightings(flagged, self.run.time), label, deleted="unfounded")
 
 
 def _deciding(some_offers: DataFrame, logged: DataFrame) -> DataFrame:
     """`some_offers` without those from answers that a lower attempt in `logged` overturns."""
-    answers = logged.where("coalesce(pos, 0) = 0").selectExpr(*_ANSWER, "min(attempt) OVER (PARTITION BY crawl_id, page) AS lowest")
+    answers = logged.where("coalesce(pos, 0) = 0").selectExpr(
+        *_ANSWER, "min(attempt) OVER (PARTITION BY crawl_id, page) AS lowest"
+    )
     return some_offers.join(answers.where("attempt > lowest"), _ANSWER, "left_anti")
 
 
@@ -138,7 +145,12 @@ class GeocodeListings(ListingStream):
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         newest = "max_by(struct(outcome, found), lookup_id) AS newest"
-        return geocoding.geocode_answers(responses).groupBy("query_text").agg(*exprs(newest)).selectExpr("query_text", "newest.*")
+        return (
+            geocoding.geocode_answers(responses)
+            .groupBy("query_text")
+            .agg(*exprs(newest))
+            .selectExpr("query_text", "newest.*")
+        )
 
     def process(self, batch: DataFrame, label: str) -> None:
         asked = geocoding.build_geocode_queries(geocoding.geocode_candidates(self.starting_listings))

@@ -26,7 +26,9 @@ class FetchHealth(AggregateJob):
 
     def prepare(self, pages: DataFrame, probe_attempts: DataFrame, lookups: DataFrame) -> DataFrame:
         logs = (
-            log.selectExpr(f"'{service}' AS service", f"concat_ws('/', {request}) AS request", f"{time} AS at", "http_status")
+            log.selectExpr(
+                f"'{service}' AS service", f"concat_ws('/', {request}) AS request", f"{time} AS at", "http_status"
+            )
             for service, log, request, time in (
                 ("pages", pages, "crawl_id, page, attempt", "fetched_at"),
                 ("probes", probe_attempts, "sweep_id, attempt, source_id", "probed_at"),
@@ -43,7 +45,13 @@ class FetchHealth(AggregateJob):
             self.without_repeats(reduce(DataFrame.unionByName, logs), "at")
             .groupBy("service", F.window("at", "1 hour"))
             .agg(*exprs("count(*) AS requests", *(f"count_if({test}) AS {kind}" for kind, test in kinds.items())))
-            .selectExpr("service", "window.start AS hour_start", "requests", *kinds, f"requests - {' - '.join(kinds)} AS other_answers")
+            .selectExpr(
+                "service",
+                "window.start AS hour_start",
+                "requests",
+                *kinds,
+                f"requests - {' - '.join(kinds)} AS other_answers",
+            )
         )
 
 
@@ -59,7 +67,9 @@ class FalseRetirements(StreamJob):
     output = "false_retirements"
 
     def prepare(self, probe_attempts: DataFrame, sightings: DataFrame) -> DataFrame:
-        gone = probe_attempts.where(probes.GONE).selectExpr("source_id", "probed_at AS at", "struct(sweep_id, attempt) AS probe")
+        gone = probe_attempts.where(probes.GONE).selectExpr(
+            "source_id", "probed_at AS at", "struct(sweep_id, attempt) AS probe"
+        )
         seen = sightings.where(f"{probes.is_active_on(BOARD)} AND source_id IS NOT NULL")
         return gone.unionByName(seen.selectExpr("source_id", "seen_at AS at", *ARRIVAL), allowMissingColumns=True)
 
@@ -67,11 +77,19 @@ class FalseRetirements(StreamJob):
         log, reach = self.state("events"), history.ABSENCE_HOURS * HOUR_MICROS
         log.append(batch.selectExpr("*", "unix_micros(at) AS micros"), label)
         touched = stage(
-            log.read_appended().groupBy("source_id").agg(*exprs(f"min(micros) - {reach}L AS since", "max(micros) AS until")),
+            log.read_appended()
+            .groupBy("source_id")
+            .agg(*exprs(f"min(micros) - {reach}L AS since", "max(micros) AS until")),
             since="coalesce(min(since), 0)",
         )
         # The probes that a new event can concern, and all sightings that can concern those probes.
-        events = lookup(log.read().where(f"micros >= {touched.totals['since']}L"), touched, ["source_id"], ["micros", *ARRIVAL], "inner")
+        events = lookup(
+            log.read().where(f"micros >= {touched.totals['since']}L"),
+            touched,
+            ["source_id"],
+            ["micros", *ARRIVAL],
+            "inner",
+        )
         relevant = events.where(f"micros BETWEEN since AND until + if(probe IS NULL, {reach}L, 0)")
         findings = history.false_retirements(relevant.selectExpr("source_id", "at", "probe", *ARRIVAL).distinct())
         self.table.upsert(findings, ["sweep_id", "source_id", "attempt"], label)

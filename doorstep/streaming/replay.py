@@ -1,7 +1,10 @@
 """Backfilling: feeding stored logs to a streaming job in the order in which they once arrived."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from doorstep.scaling.staging import side_by_side
 from doorstep.sources.files import Files, unique_name
 from doorstep.streaming.job import StreamJob
 
@@ -23,9 +26,9 @@ def replay(job: StreamJob, arrivals: int = 3) -> DataFrame:
     run = job.run
     landing = f"{run.output_dir}/{job.name}/landing"
     files = Files(run.spark, landing)
-    waiting = {feed: _divided(job, feed, arrivals) for feed in job.feeds}
+    _, *folders = side_by_side(run.spark, job.set_up, *(partial(_divided, job, feed, arrivals) for feed in job.feeds))
     for arrival in range(arrivals):
-        for feed, folder in waiting.items():
+        for feed, folder in zip(job.feeds, folders):
             landed = f"{landing}/{feed}/arrival-{arrival}"
             if files.exists(f"{folder}/arrival={arrival}"):
                 files.rename(f"{folder}/arrival={arrival}", landed)

@@ -6,7 +6,7 @@ from doorstep.functions.sql import exprs
 from doorstep.operators import history
 from doorstep.operators.loading import ARRIVAL
 from doorstep.scaling.staging import stage
-from doorstep.schemas import AD_KEY
+from doorstep.schemas import AD_KEY, BY_AD
 from doorstep.streaming.job import AggregateJob, StreamJob
 
 
@@ -16,7 +16,7 @@ class LatestSightings(AggregateJob):
     name = "latest_sightings_stream"
     feeds = ("load_batches",)
     output = "latest_sightings"
-    key = AD_KEY
+    key = BY_AD
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
         return history.latest_sightings(sightings)
@@ -37,7 +37,7 @@ class NewListings(StreamJob):
         known = self.run.read("listings").selectExpr(*AD_KEY)
         if self.table.version:
             known = known.unionByName(self.table.read().selectExpr(*AD_KEY))
-        self.table.append(history.first_arrivals(batch).join(known, AD_KEY, "left_anti"), label)
+        self.table.append(history.first_arrivals(batch).join(known, BY_AD, "left_anti"), label)
 
 
 class PriceChanges(StreamJob):
@@ -57,11 +57,11 @@ class PriceChanges(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         standing = self.state("standing_prices")
         if standing.version:
-            batch = batch.unionByName(standing.read().join(batch.selectExpr(*AD_KEY).distinct(), AD_KEY, "left_semi"))
+            batch = batch.unionByName(standing.read().join(batch.selectExpr(*AD_KEY).distinct(), BY_AD, "left_semi"))
         prices = stage(batch)
         # The alerts go first: repeating them after a stop needs the standing prices from before this batch.
         self.table.append(history.price_changes(prices.frame, prices.rows), label)
-        standing.upsert(history.standing_prices(prices.frame), AD_KEY, label)
+        standing.upsert(history.standing_prices(prices.frame), BY_AD, label)
 
 
 class ListingSpells(StreamJob):
@@ -82,10 +82,12 @@ class ListingSpells(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         changed, periods = stage(batch), self.state("periods")
-        periods.upsert(changed.frame, [*AD_KEY, "period"], label)
-        spells = history.listing_spells(periods.read().join(changed.hinted, AD_KEY, "left_semi"))
-        by_ad = spells.groupBy(*AD_KEY).agg(*exprs("collect_list(struct(first_seen_at, last_seen_at, sightings)) AS spells"))
-        self.table.upsert(by_ad, AD_KEY, label)
+        periods.upsert(changed.frame, [*BY_AD, "period"], label)
+        spells = history.listing_spells(periods.read().join(changed.hinted, BY_AD, "left_semi"))
+        by_ad = spells.groupBy(*BY_AD).agg(
+            *exprs("collect_list(struct(first_seen_at, last_seen_at, sightings)) AS spells")
+        )
+        self.table.upsert(by_ad, BY_AD, label)
 
     def result(self) -> DataFrame:
         """One row per spell."""

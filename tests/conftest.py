@@ -17,6 +17,16 @@ from tests.support.harsh import write_harsh_copy
 AS_IF_LARGE = {BROADCAST_LIMIT: "-1", MIN_SLICE_ROWS: "1", INLINE_SITES: "0"}
 
 
+def pytest_addoption(parser) -> None:
+    parser.addoption("--thorough", action="store_true", help="also run every job on skewed and on empty tables")
+
+
+def pytest_collection_modifyitems(config, items) -> None:
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {

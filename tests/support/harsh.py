@@ -64,7 +64,9 @@ def _skew_listings(rows: list[dict], chance: random.Random) -> None:
         elif draw < 0.7:
             row.update(location=None, geocode_status=None, address_raw="Toshkent, Velunzor tumani")
         elif draw < 0.71:
-            row["location"] = chance.choice([point(179.9999, 0), point(-179.9999, 0), point(10, 90), point(429.28, 41.24)])
+            row["location"] = chance.choice(
+                [point(179.9999, 0), point(-179.9999, 0), point(10, 90), point(429.28, 41.24)]
+            )
         elif draw < 0.72:
             row.update(price_original=Decimal("9999999999999999.99"), updated_at=row["created_at"] - timedelta(days=3))
 
@@ -78,7 +80,9 @@ def _skew_sightings(rows: list[dict], chance: random.Random) -> None:
 
 def _skew_probes(rows: list[dict], chance: random.Random) -> None:
     for sweep in range(len(rows) // 3):
-        rows.append(probe(HOT_AD, chance.choice([200, 200, 200, 404, 503]), sweep=sweep, at=hours(chance.randrange(744))))
+        rows.append(
+            probe(HOT_AD, chance.choice([200, 200, 200, 404, 503]), sweep=sweep, at=hours(chance.randrange(744)))
+        )
 
 
 def _skew_offers(rows: list[dict], chance: random.Random) -> None:

@@ -66,12 +66,25 @@ def probe(source_id: str, status: int | None, attempt: int = 1, sweep: int = 1,
 
 def hit(**members) -> dict:
     address = {"country_code": "uz", "suburb": "Olmazor tumani", "city": "Toshkent"}
-    return {"lon": "69.2", "lat": "41.3", "importance": 0.5, "display_name": "Olmazor, Toshkent", "address": address, **members}
+    return {
+        "lon": "69.2",
+        "lat": "41.3",
+        "importance": 0.5,
+        "display_name": "Olmazor, Toshkent",
+        "address": address,
+        **members,
+    }
 
 
 def answer(lookup_id: int, query: str, body: list | str | None, status: int | None = 200) -> dict:
     text = json.dumps(body) if isinstance(body, list) else body
-    return {"lookup_id": lookup_id, "query_text": query, "http_status": status, "body": text, "fetched_at": hours(lookup_id)}
+    return {
+        "lookup_id": lookup_id,
+        "query_text": query,
+        "http_status": status,
+        "body": text,
+        "fetched_at": hours(lookup_id),
+    }
 
 
 def station(station_id: int, lon: float, lat: float) -> dict:

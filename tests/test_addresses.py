@@ -39,9 +39,15 @@ def test_address_forms(spark):
 def test_parsed_sample_addresses_agree_with_what_the_geocoder_stored(spark, data_dir):
     stored = {ad["id"]: ad["district"] or "" for ad in read_rows(data_dir, "listings")}
     parsed = records(extraction.parse_address_fields(spark, data_dir))
-    agree = [stored[ad["id"]] == f"{ad['district']} tumani" for ad in parsed if ad["district"] and stored[ad["id"]].endswith("tumani")]
+    agree = [
+        stored[ad["id"]] == f"{ad['district']} tumani"
+        for ad in parsed
+        if ad["district"] and stored[ad["id"]].endswith("tumani")
+    ]
     assert len(agree) > 300 and sum(agree) / len(agree) > 0.98
-    complete = [bool(ad["street"] and ad["house_number"]) for ad in parsed if re.search("[0-9]", ad["address_raw"] or "")]
+    complete = [
+        bool(ad["street"] and ad["house_number"]) for ad in parsed if re.search("[0-9]", ad["address_raw"] or "")
+    ]
     assert sum(complete) / len(complete) > 0.98
 
 
@@ -72,13 +78,18 @@ def test_sample_districts_unify_without_merging_different_ones(spark, data_dir):
 
 
 def words(address: str | None) -> set[str]:
-    return {word for word in re.findall("[0-9a-zа-яёўқғҳ]+", (address or "").lower()) if len(word) > 2} - set(STOP_WORDS)
+    return {
+        word for word in re.findall("[0-9a-zа-яёўқғҳ]+", (address or "").lower()) if len(word) > 2
+    } - set(STOP_WORDS)
 
 
 def assert_best_matches(spark, ads: list[dict]) -> None:
     located = {ad["id"]: (words(ad["address_raw"]), ad["location"]) for ad in ads if ad["location"]}
     unlocated = {ad["id"]: words(ad["address_raw"]) for ad in ads if not ad["location"] and words(ad["address_raw"])}
-    best = {name: max(len(own & other) / len(own | other) for other, _ in located.values()) for name, own in unlocated.items()}
+    best = {
+        name: max(len(own & other) / len(own | other) for other, _ in located.values())
+        for name, own in unlocated.items()
+    }
     found = records(fuzzy_address_matches(frame(spark, "listings", ads)))
     assert sorted(match["id"] for match in found) == sorted(name for name in best if best[name] >= 0.6)
     for match in found:
@@ -95,7 +106,11 @@ def test_addresses_of_any_length_get_their_best_match(spark, either_size):
     chance = random.Random(4)
     vocabulary = [f"soz{n}" for n in range(26)]
     ads = [
-        listing(n, address_raw=" ".join(chance.sample(vocabulary, chance.randrange(22))), location=point(n, 0) if n % 2 else None)
+        listing(
+            n,
+            address_raw=" ".join(chance.sample(vocabulary, chance.randrange(22))),
+            location=point(n, 0) if n % 2 else None,
+        )
         for n in range(600)
     ]
     assert_best_matches(spark, ads)

@@ -15,7 +15,10 @@ from tests.support.rows import frame, listing, point, read_rows
 def clusters_by_brute_force(ads: list[dict]) -> dict:
     groups = defaultdict(list)
     for ad in ads:
-        facts = [ad.get(name) for name in ("location", "property_type", "living_area_m2", "price_original", "currency_original")]
+        facts = [
+            ad.get(name)
+            for name in ("location", "property_type", "living_area_m2", "price_original", "currency_original")
+        ]
         if None not in facts:
             groups[(*facts[0].values(), *facts[1:])].append(ad["id"])
         wording = " ".join((ad.get("description") or "").lower().split())
@@ -23,7 +26,10 @@ def clusters_by_brute_force(ads: list[dict]) -> dict:
             groups[wording].append(ad["id"])
     source = {ad["id"]: ad["source"] for ad in ads}
     found = brute_force.components(source, groups.values())
-    return {name: (min(members), len(members), len({source[member] for member in members})) for name, members in found.items()}
+    return {
+        name: (min(members), len(members), len({source[member] for member in members}))
+        for name, members in found.items()
+    }
 
 
 def hotspots_by_brute_force(ads: list[dict], one_in: int = 2000) -> dict:
@@ -35,7 +41,10 @@ def hotspots_by_brute_force(ads: list[dict], one_in: int = 2000) -> dict:
     chains = brute_force.components(cores, (near_cores[n] for n in cores))
     name = {n: min(ads[member]["id"] for member in members) for n, members in chains.items()}
     return {
-        ad["id"]: ("core" if is_core else "border" if reached else "noise", min((name[n] for n in reached), default=None))
+        ad["id"]: (
+            "core" if is_core else "border" if reached else "noise",
+            min((name[n] for n in reached), default=None),
+        )
         for ad, is_core, reached in zip(ads, core, near_cores)
     }
 
@@ -49,16 +58,30 @@ def test_clusters_of_the_sample_listings(spark, data_dir):
 def test_clusters_follow_a_chain_that_alternates_both_kinds_of_link(spark, as_if_large):
     facts = {"property_type": "house", "living_area_m2": 90, "currency_original": "USD"}
     chain = [
-        listing(f"chain{n * 7 % 12}", location=point(1, 1), price_original=n // 2, description=f"{(n + 1) // 2} {'uy ' * 20}", **facts)
+        listing(
+            f"chain{n * 7 % 12}",
+            location=point(1, 1),
+            price_original=n // 2,
+            description=f"{(n + 1) // 2} {'uy ' * 20}",
+            **facts,
+        )
         for n in range(12)
     ]
-    boilerplate = [listing(f"copy{n}", source=f"s{n % 3}", description=["Ҳовли  ", "ҳовли\n"][n % 2] * 10) for n in range(200)]
+    boilerplate = [
+        listing(f"copy{n}", source=f"s{n % 3}", description=["Ҳовли  ", "ҳовли\n"][n % 2] * 10) for n in range(200)
+    ]
     loners = [listing(f"short{n}", description="x" * 49, location=point(1, 1), **facts) for n in range(2)]
-    zeros = [listing(f"zero{n}", location=point(zero, 0), price_original=1, **facts) for n, zero in enumerate([0.0, -0.0])]
+    zeros = [
+        listing(f"zero{n}", location=point(zero, 0), price_original=1, **facts) for n, zero in enumerate([0.0, -0.0])
+    ]
     ads = chain + boilerplate + loners + zeros
     found = by_key(property_clusters(frame(spark, "listings", ads)), "id", "cluster_id", "cluster_size", "sources")
     assert found == clusters_by_brute_force(ads)
-    assert (found["chain5"], found["copy7"], found["short1"]) == (("chain0", 12, 1), ("copy0", 200, 3), ("short1", 1, 1))
+    assert (found["chain5"], found["copy7"], found["short1"]) == (
+        ("chain0", 12, 1),
+        ("copy0", 200, 3),
+        ("short1", 1, 1),
+    )
 
 
 def test_hotspots_of_skewed_listings(spark, harsh_dir):

@@ -18,16 +18,33 @@ def test_second_page_requests(spark):
         ("/uy/?currency=USD&category_id=7&page=9", 3, ENDPOINT, "category_id=3&currency=USD&limit=40&offset=40&page=2"),
         ("/api/x?limit=20&&limit=08#a=b", None, ENDPOINT, "limit=08&offset=8&page=2"),
         ("/api/x?limit=many&photos", None, ENDPOINT, "limit=many&offset=40&page=2&photos="),
-        ("/api/x?offset=5&q=%D0%B4+100%+%2B%zz&a=b=c&a1=", None, ENDPOINT, "a=b=c&a1=&limit=40&offset=5&page=2&q=д 100% +%zz"),
-        ("http://m.board.example:8080/bad path", 3, "http://m.board.example:8080/api/v1/offers/", "category_id=3&limit=40&offset=40&page=2"),
+        (
+            "/api/x?offset=5&q=%D0%B4+100%+%2B%zz&a=b=c&a1=",
+            None,
+            ENDPOINT,
+            "a=b=c&a1=&limit=40&offset=5&page=2&q=д 100% +%zz",
+        ),
+        (
+            "http://m.board.example:8080/bad path",
+            3,
+            "http://m.board.example:8080/api/v1/offers/",
+            "category_id=3&limit=40&offset=40&page=2",
+        ),
+    ]
+    seeds = [
+        crawl(n, category_url=url, category_id=category, max_pages=2) for n, (url, category, *_) in enumerate(cases)
     ]
-    seeds = [crawl(n, category_url=url, category_id=category, max_pages=2) for n, (url, category, *_) in enumerate(cases)]
     requests = expand_crawl_seeds(frame(spark, "crawls", seeds)).where("page = 2")
     assert list(by_key(requests, "crawl_id", "endpoint", "params").values()) == [case[2:] for case in cases]
 
 
 def test_page_caps_and_missing_categories(spark):
-    seeds = [crawl(1, category_id=3, max_pages=2501), crawl(2, category_id=3, max_pages=0), crawl(3), crawl(4, max_pages=-1)]
+    seeds = [
+        crawl(1, category_id=3, max_pages=2501),
+        crawl(2, category_id=3, max_pages=0),
+        crawl(3),
+        crawl(4, max_pages=-1),
+    ]
     assert tuples(expand_crawl_seeds(frame(spark, "crawls", seeds)), "crawl_id", "page", "error") == [
         *((1, number, None) for number in range(1, 2502)),
         (3, 1, "category_required"),
@@ -67,7 +84,10 @@ def walk(pages: dict[int, list], max_pages: int, lenient: bool) -> dict[int, tup
 def test_random_crawls_agree_with_a_page_by_page_walk(spark, tmp_path, either_size):
     chance = random.Random(3)
     ids = [*range(25), None]
-    crawled = {n: {p: chance.choices(ids, k=chance.randrange(7)) for p in range(9) if chance.random() < 0.95} for n in range(150)}
+    crawled = {
+        n: {p: chance.choices(ids, k=chance.randrange(7)) for p in range(9) if chance.random() < 0.95}
+        for n in range(150)
+    }
     crawled[150] = {p: [p * 5 + shift for shift in range(8)] for p in range(1, 300)}
     caps = {n: chance.randrange(-1, 10) for n in crawled} | {150: 2**31 - 1}
     log = [
@@ -75,7 +95,9 @@ def test_random_crawls_agree_with_a_page_by_page_walk(spark, tmp_path, either_si
         for n, pages in crawled.items()
         for p, listed in pages.items()
     ]
-    folder = write_tables(tmp_path / "in", crawls=[crawl(n, max_pages=cap) for n, cap in caps.items()], page_attempts=log * 2)
+    folder = write_tables(
+        tmp_path / "in", crawls=[crawl(n, max_pages=cap) for n, cap in caps.items()], page_attempts=log * 2
+    )
     strict, lenient = (
         sorted((n, found, *place) for n in crawled for found, place in walk(crawled[n], caps[n], leniently).items())
         for leniently in (False, True)
@@ -83,6 +105,8 @@ def test_random_crawls_agree_with_a_page_by_page_walk(spark, tmp_path, either_si
 
     columns, output = ("crawl_id", "offer_id", "page", "pos"), str(tmp_path / "out")
     assert tuples(crawling.fetch_offers(spark, folder, output), *columns) == strict
-    assert tuples(crawling.salvage_offers(spark, folder), *columns, "salvaged") == [(*row, row not in strict) for row in lenient]
+    assert tuples(
+        crawling.salvage_offers(spark, folder), *columns, "salvaged"
+    ) == [(*row, row not in strict) for row in lenient]
     written = tuples(read_table(spark, output, "raw_offers").where("crawl_id = 150"), "pos", "offer_id")
     assert written == list(enumerate(range(5, 299 * 5 + 8)))

@@ -28,7 +28,11 @@ def test_cities_come_from_the_given_lexicon(spark):
 
 
 def test_tokens_ignore_case_stop_words_and_short_words(spark):
-    pair = frame(spark, "a string, b string", [("Bog'-ЁҚУТ 12, 345 kvartira O'zbekiston bog", "ёқут, BOG, 345, O‘zbekiston, Tashkent")])
+    pair = frame(
+        spark,
+        "a string, b string",
+        [("Bog'-ЁҚУТ 12, 345 kvartira O'zbekiston bog", "ёқут, BOG, 345, O‘zbekiston, Tashkent")],
+    )
     matched = geocoding.match_address_tokens(pair, "a", "b")
     assert tuples(matched, "size(left_tokens)", "shared_tokens") == [(4, ["345", "bog", "zbekiston", "ёқут"])]
 
@@ -54,10 +58,14 @@ def test_verdicts(spark):
         ([hit(lat="41,3")], "coordinates"),
         ([hit(lon=True)], "coordinates"),
     ]
-    responses = frame(spark, "geocode_responses", [answer(n, "Olmazor, Toshkent", body) for n, (body, _) in enumerate(cases)])
+    responses = frame(
+        spark, "geocode_responses", [answer(n, "Olmazor, Toshkent", body) for n, (body, _) in enumerate(cases)]
+    )
     judged = geocoding.judge_geocode_hits(geocoding.scan_geocode_hits(responses))
     assert list(by_key(judged, "lookup_id", "verdict").values()) == [verdict for _, verdict in cases]
-    assert tuples(judged.where("verdict != 'accepted'").select("lon", "lat", "district").distinct()) == [(None, None, None)]
+    assert tuples(
+        judged.where("verdict != 'accepted'").select("lon", "lat", "district").distinct()
+    ) == [(None, None, None)]
 
 
 def test_the_most_specific_filled_part_names_the_district(spark):
@@ -68,7 +76,10 @@ def test_the_most_specific_filled_part_names_the_district(spark):
 
 def test_each_outcome_changes_only_what_it_should(spark, either_size):
     stored = {"district": "old", "nearest_metro_meters": 9}
-    ads = [listing(name, address_raw=f"Olmazor {name}", **stored) for name in ("found", "bare", "missed", "failed", "unasked")]
+    ads = [
+        listing(name, address_raw=f"Olmazor {name}", **stored)
+        for name in ("found", "bare", "missed", "failed", "unasked")
+    ]
     ads += [
         listing("blank", **stored),
         listing("given up", address_raw="Olmazor found", geocode_status="not_found", **stored),
@@ -85,7 +96,8 @@ def test_each_outcome_changes_only_what_it_should(spark, either_size):
     ]
     answers = geocoding.geocode_answers(geocoding.latest_responses(frame(spark, "geocode_responses", responses * 2)))
     after = geocoding.geocode_listings(frame(spark, "listings", ads), stage(answers), JANUARY)
-    assert by_key(after, "id", "outcome", "location.lon", "district", "nearest_metro_meters", "geocode_status", "updated_at") == {
+    columns = ["outcome", "location.lon", "district", "nearest_metro_meters", "geocode_status", "updated_at"]
+    assert by_key(after, "id", *columns) == {
         "found": ("geocoded", 69.2, "Olmazor tumani", None, "geocoded", JANUARY),
         "bare": ("geocoded", 69.2, "old", None, "geocoded", JANUARY),
         "missed": ("not_found", None, "old", 9, "not_found", JANUARY),

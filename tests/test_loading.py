@@ -15,7 +15,15 @@ from tests.support.rows import STORED_AT, frame, listing, sighting
 NOW = datetime(2024, 3, 4, 5, 6, 7, 890123, tzinfo=UTC)
 
 STORED = [
-    listing("known", title="old", price_original=1, currency_original="USD", living_area_m2=40, address_raw="old", room_count=2),
+    listing(
+        "known",
+        title="old",
+        price_original=1,
+        currency_original="USD",
+        living_area_m2=40,
+        address_raw="old",
+        room_count=2,
+    ),
     listing("quiet", price_original=5),
 ]
 
@@ -31,8 +39,8 @@ def test_a_known_ad_takes_only_prices_status_and_address(spark, either_size):
         sighting(1, 7, "known", price_original=3.0, address_raw="moved"),
     ]
     after = load(spark, frame(spark, "listings", STORED), seen)
-    columns = "title currency_original living_area_m2 room_count price_original address_raw status created_at updated_at"
-    assert by_key(after, "id", *columns.split()) == {
+    columns = "title currency_original living_area_m2 room_count price_original address_raw status"
+    assert by_key(after, "id", *columns.split(), "created_at", "updated_at") == {
         "known": ("old", "USD", 40, 2, None, "moved", "sold", STORED_AT, NOW),
         "quiet": (None, None, None, None, 5, None, "active", STORED_AT, STORED_AT),
     }
@@ -41,14 +49,28 @@ def test_a_known_ad_takes_only_prices_status_and_address(spark, either_size):
 def test_a_new_ad_is_inserted_by_its_first_sighting_and_updated_by_the_rest(spark, either_size):
     seen = [
         sighting(1, 0, "new", title="first", land_area_sotix=math.nan, living_area_m2=1.005, address_raw="here"),
-        sighting(1, 1, "new", title="second", currency_original="USD", price_original=2.675, price_uzs_normalized=1e17, address_raw=""),
+        sighting(
+            1,
+            1,
+            "new",
+            title="second",
+            currency_original="USD",
+            price_original=2.675,
+            price_uzs_normalized=1e17,
+            address_raw="",
+        ),
         sighting(1, 2, "known", source="portal"),
         sighting(1, 3, None),
     ]
     after = load(spark, frame(spark, "listings", STORED), seen)
-    assert tuples(after, "source", "source_id") == [("board", "known"), ("board", "new"), ("board", "quiet"), ("portal", "known")]
-    columns = "title currency_original land_area_sotix living_area_m2 price_original price_uzs_normalized address_raw created_at"
-    assert tuples(after.where("source_id = 'new'"), *columns.split()) == [
+    assert tuples(after, "source", "source_id") == [
+        ("board", "known"),
+        ("board", "new"),
+        ("board", "quiet"),
+        ("portal", "known"),
+    ]
+    columns = "title currency_original land_area_sotix living_area_m2 price_original price_uzs_normalized"
+    assert tuples(after.where("source_id = 'new'"), *columns.split(), "address_raw", "created_at") == [
         ("first", None, None, Decimal("1.01"), Decimal("2.68"), None, "", NOW)
     ]
     assert after.dtypes == spark.createDataFrame([], ddl("listings")).dtypes
@@ -60,7 +82,9 @@ def test_new_ids_are_distinct_version_7_uuids_that_carry_the_run_time(spark):
     texts = [row["id"] for row in records(keys.selectExpr(f"{uuid7(NOW, ['a', 'b'])} AS id"))]
     ids = {uuid.UUID(text) for text in texts}
     assert sorted(map(str, ids)) == sorted(texts)
-    assert {(found.version, found.variant, found.int >> 80) for found in ids} == {(7, uuid.RFC_4122, int(NOW.timestamp() * 1000))}
+    assert {
+        (found.version, found.variant, found.int >> 80) for found in ids
+    } == {(7, uuid.RFC_4122, int(NOW.timestamp() * 1000))}
 
 
 def test_a_change_undone_within_the_load_is_a_touch(spark):

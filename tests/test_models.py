@@ -25,7 +25,9 @@ def priced_apartments(folder: str) -> list[dict]:
     return [
         ad | {"price": float(ad["price_uzs_normalized"]), "area": float(ad["living_area_m2"])}
         for ad in read_rows(folder, "listings")
-        if ad["property_type"] == "apartment" and (ad["price_uzs_normalized"] or 0) > 0 and (ad["living_area_m2"] or 0) > 0
+        if ad["property_type"] == "apartment" and (
+            ad["price_uzs_normalized"] or 0
+        ) > 0 and (ad["living_area_m2"] or 0) > 0
     ]
 
 
@@ -41,12 +43,16 @@ def test_valuation_beats_the_median_price_per_m2(spark, larger_dir, tmp_path, re
 
     no_price = "cast(NULL AS decimal(18,2))"
     unpriced = assign(read_table(spark, larger_dir, "listings"), price_original=no_price, price_uzs_normalized=no_price)
-    assert by_key(valuation.score(unpriced, load_model(spark, f"{tmp_path}/models/valuation")), "id", "estimate") == estimates
+    assert by_key(
+        valuation.score(unpriced, load_model(spark, f"{tmp_path}/models/valuation")), "id", "estimate"
+    ) == estimates
 
 
 def test_deal_types_are_told_apart(spark, data_dir, tmp_path, reported):
     labels = {ad["id"]: ad["deal_type"] for ad in read_rows(data_dir, "listings")}
-    found = by_key(modelling.classify_deal_types(spark, data_dir, str(tmp_path)), "id", "split", "predicted", "rent_probability")
+    found = by_key(
+        modelling.classify_deal_types(spark, data_dir, str(tmp_path)), "id", "split", "predicted", "rent_probability"
+    )
     assert {name: row[0] for name, row in found.items()} == {
         name: "unlabelled" if label is None else "test" if held_out(name) else "train" for name, label in labels.items()
     }
@@ -63,11 +69,16 @@ def test_deal_types_are_told_apart(spark, data_dir, tmp_path, reported):
 def test_gone_risk_ranks_held_out_listings(spark, request, reported, folder, floor):
     folder = request.getfixturevalue(folder)
     scored = records(modelling.gone_risk_scores(spark, folder))
-    gone, alive = (np.array([row["risk"] for row in scored if row["split"] == "test" and row["gone"] is label]) for label in (True, False))
+    gone, alive = (
+        np.array([row["risk"] for row in scored if row["split"] == "test" and row["gone"] is label])
+        for label in (True, False)
+    )
     area = (np.sign(gone[:, None] - alive).mean() + 1) / 2
     assert area > floor and reported("gone_risk")["test_area_under_roc"] == pytest.approx(area, abs=0.01)
     assert all(0 <= row["risk"] <= 1 and (row["gone"] is None) == (row["split"] == "unlabelled") for row in scored)
-    assert len(scored) == run_sql("SELECT count(*) AS n FROM listings WHERE source = 'board' AND status = 'active'", folder)[0]["n"]
+    assert len(scored) == run_sql(
+        "SELECT count(*) AS n FROM listings WHERE source = 'board' AND status = 'active'", folder
+    )[0]["n"]
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "harsh_dir"])
@@ -103,7 +114,16 @@ def test_price_factors_equal_a_direct_least_squares_fit(spark, data_dir):
     usable = [ad for ad in priced_apartments(data_dir) if None not in (ad["room_count"], ad["nearest_metro_meters"])]
     for deal in ("sale", "rent"):
         ads = [ad for ad in usable if ad["deal_type"] == deal]
-        terms = [(1, math.log(ad["area"]), ad["room_count"], min(ad["nearest_metro_meters"] / 1000, 5), ad["created_at"].month - 1) for ad in ads]
+        terms = [
+            (
+                1,
+                math.log(ad["area"]),
+                ad["room_count"],
+                min(ad["nearest_metro_meters"] / 1000, 5),
+                ad["created_at"].month - 1,
+            )
+            for ad in ads
+        ]
         solution = np.linalg.lstsq(terms, [math.log(ad["price"]) for ad in ads])[0]
         for term, coefficient in zip(("intercept", *regression.PRICE_TERMS), solution):
             assert found[deal, term] == pytest.approx((coefficient, len(ads)), rel=1e-8)
@@ -112,7 +132,17 @@ def test_price_factors_equal_a_direct_least_squares_fit(spark, data_dir):
 def test_a_fit_without_a_unique_solution_gives_no_rows(spark):
     def apartment(n: int, deal: str, rooms: int) -> dict:
         created = datetime(2023, n % 12 + 1, 9, tzinfo=UTC)
-        return flat(n, 0, 0, 100 + n, 30 + n, deal_type=deal, room_count=rooms, nearest_metro_meters=n % 5 * 700, created_at=created)
+        return flat(
+            n,
+            0,
+            0,
+            100 + n,
+            30 + n,
+            deal_type=deal,
+            room_count=rooms,
+            nearest_metro_meters=n % 5 * 700,
+            created_at=created,
+        )
 
     constant, dependent = [apartment(n, "sale", 2) for n in range(30)], [apartment(n, "rent", n % 5) for n in range(30)]
     assert tuples(regression.price_factors(frame(spark, "listings", constant + dependent))) == []
@@ -131,7 +161,10 @@ def test_the_price_index_equals_a_fit_with_one_column_per_location(spark, harsh_
 
 def test_months_without_a_chain_to_the_first_have_no_index(spark):
     sales = [(1, 1, 100), (1, 3, 110), (2, 3, 500), (2, 2, 1000), (3, 4, 7), (3, 5, 8)]
-    ads = [flat(n, lon, 0, price, created_at=datetime(2023, month, 1, tzinfo=UTC)) for n, (lon, month, price) in enumerate(sales)]
+    ads = [
+        flat(n, lon, 0, price, created_at=datetime(2023, month, 1, tzinfo=UTC))
+        for n, (lon, month, price) in enumerate(sales)
+    ]
     index = by_key(regression.same_location_price_index(frame(spark, "listings", ads)), "month(month)", "price_index")
     assert index == pytest.approx({1: 100, 2: 220, 3: 110, 4: None, 5: None})
 
@@ -154,7 +187,9 @@ def test_estimated_percentiles_have_nearly_the_right_rank(spark, request, folder
     prices: dict[tuple[str, date], Counter] = defaultdict(Counter)
     for row in read_rows(folder, "load_batches"):
         if 0 < (row["price_uzs_normalized"] or 0) < math.inf:
-            prices[row["source"], row["seen_at"].date() - timedelta(row["seen_at"].weekday())][row["price_uzs_normalized"]] += 1
+            prices[
+                row["source"], row["seen_at"].date() - timedelta(row["seen_at"].weekday())
+            ][row["price_uzs_normalized"]] += 1
     estimates = tuples(monitoring.approx_price_quantiles(spark, folder))
     assert len(estimates) == 5 * len(prices)
     for source, week, percentile, sightings, price in estimates:

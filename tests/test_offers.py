@@ -53,14 +53,23 @@ def test_the_lowest_attempt_that_is_not_retried_decides(spark):
         ({1: 301}, ("refused", 1, 301)),
         ({1: 500, 2: 599, 3: 429, 4: 200}, ("exhausted", None, None)),
     ]
-    log = [page(1, number, [offer(1)], *attempt) for number, (statuses, _) in enumerate(cases, 1) for attempt in statuses.items()]
+    log = [
+        page(1, number, [offer(1)], *attempt)
+        for number, (statuses, _) in enumerate(cases, 1)
+        for attempt in statuses.items()
+    ]
     resolved = pages.resolve_page_attempts(frame(spark, "page_attempts", log * 2))
-    assert list(by_key(resolved, "page", "outcome", "attempt", "http_status").values()) == [outcome for _, outcome in cases]
+    assert list(
+        by_key(resolved, "page", "outcome", "attempt", "http_status").values()
+    ) == [outcome for _, outcome in cases]
 
 
 def test_ids(spark):
     cases = [(7, 7), (7.0, 7), (-7, -7), ("007", 7), (1e18, 10**18), (2**63 - 1, 2**63 - 1)]
-    cases += [(value, None) for value in (7.5, 1e-7, 2**63, str(2**63), "-7", " 7", "7\n", "7.0", "٧", "", True, None, [7], {})]
+    cases += [
+        (value, None)
+        for value in (7.5, 1e-7, 2**63, str(2**63), "-7", " 7", "7\n", "7.0", "٧", "", True, None, [7], {})
+    ]
     assert normalized(spark, [offer(value, sku=9) for value, _ in cases], "offer_id") == [found for _, found in cases]
     assert normalized(spark, [{"sku": "9", "url": "u", "title": ""}], "offer_id") == [9]
 
@@ -132,13 +141,22 @@ def test_stated_prices(spark):
         ({"value": {"value": {"value": 3}}, "currency": "UZS"}, None, "UZS"),
     ]
     ignored = [{"name": "Цена", "value": 99}]
-    found = normalized(spark, [offer(1, price=price, params=ignored) for price, *_ in cases], "price.value", "price.currency", "price_origin")
+    found = normalized(
+        spark,
+        [offer(1, price=price, params=ignored) for price, *_ in cases],
+        "price.value",
+        "price.currency",
+        "price_origin",
+    )
     assert found == [(value, currency, "price") for _, value, currency in cases]
 
 
 def test_prices_from_the_first_price_attribute(spark):
     cases = [
-        ([{"name": "Цена", "value": {"value": "83000", "currency": "USD", "label": "x", "arrange": True}}], (83_000, "USD", "attribute")),
+        (
+            [{"name": "Цена", "value": {"value": "83000", "currency": "USD", "label": "x", "arrange": True}}],
+            (83_000, "USD", "attribute"),
+        ),
         ([{"name": "Цена", "value": {"label": "1 590"}}], (1590, None, "attribute")),
         ([{"name": "Цена", "value": "Обмен"}, {"name": "Цена", "value": 5}], (None, None, "attribute")),
         ([{"name": "Цена"}], (None, None, "attribute")),

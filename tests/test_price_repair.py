@@ -28,19 +28,37 @@ def test_each_kind_of_repair(spark):
         ((None, None, "Договорная"), (None, None, "", False)),
     ]
     offers = [
-        (1, pos, pos, "u", "Xonadon 60 m²", (value and float(value), unit), [("Xonalar", "3"), ("Цена", label)], " Apartment ", 12_000.0)
+        (
+            1,
+            pos,
+            pos,
+            "u",
+            "Xonadon 60 m²",
+            (value and float(value), unit),
+            [("Xonalar", "3"), ("Цена", label)],
+            " Apartment ",
+            12_000.0,
+        )
         for pos, ((value, unit, label), _) in enumerate(cases)
     ]
-    market = frame(spark, "listings", [listing(n, property_type="apartment", price_uzs_normalized=6e8) for n in range(5)])
-    repaired = repair_prices(frame(spark, f"{ddl('raw_offers')}, property_type string, usd_to_uzs_rate double", offers), market)
-    assert list(by_key(repaired, "pos", "price", "currency", "repairs", "plausible").values()) == [result for _, result in cases]
+    market = frame(
+        spark, "listings", [listing(n, property_type="apartment", price_uzs_normalized=6e8) for n in range(5)]
+    )
+    repaired = repair_prices(
+        frame(spark, f"{ddl('raw_offers')}, property_type string, usd_to_uzs_rate double", offers), market
+    )
+    assert list(
+        by_key(repaired, "pos", "price", "currency", "repairs", "plausible").values()
+    ) == [result for _, result in cases]
 
 
 def test_hidden_numeric_prices_are_recovered_from_the_labels(spark, data_dir):
     truth = {
         (offer["crawl_id"], offer["pos"]): offer["price"]["value"]
         for offer in read_rows(data_dir, "raw_offers")
-        if offer["price"] and offer["price"]["currency"] in ("USD", "UZS") and 20 < (offer["price"]["value"] or 0) < 1e12
+        if offer["price"] and offer["price"]["currency"] in ("USD", "UZS") and 20 < (
+            offer["price"]["value"] or 0
+        ) < 1e12
     }
     offers, crawls, listings = read_tables(spark, data_dir, "raw_offers", "crawls", "listings")
     hidden = assign(offers.join(crawls, "crawl_id"), price="struct(cast(NULL AS double) AS value, price.currency)")

@@ -15,7 +15,9 @@ def test_only_a_deciding_404_means_gone(spark):
         "other code": [410],
         "too late": [503, 503, 503, 404],
     }
-    log = [probe(name, status, attempt) for name, statuses in answers.items() for attempt, status in enumerate(statuses, 1)]
+    log = [
+        probe(name, status, attempt) for name, statuses in answers.items() for attempt, status in enumerate(statuses, 1)
+    ]
     log += [probe("at once", 200, sweep=2), probe("attempts lost", 404, attempt=3)]
     gone = probes.find_gone_listings(frame(spark, "probe_attempts", log * 2))
     assert tuples(gone) == [("after retries",), ("at once",), ("attempts lost",)]
@@ -35,7 +37,13 @@ def test_only_the_sites_active_listings_are_retired(spark, either_size):
 
 def test_the_worklist_starts_with_the_longest_silent(spark):
     ads = frame(spark, "listings", map(listing, ["recent", "old", "never", "unclear", "gone"]))
-    log = [probe("recent", 200, at=hours(9)), probe("old", 200), probe("old", 500, sweep=2), probe("unclear", 403), probe("gone", 404)]
+    log = [
+        probe("recent", 200, at=hours(9)),
+        probe("old", 200),
+        probe("old", 500, sweep=2),
+        probe("unclear", 403),
+        probe("gone", 404),
+    ]
     worklist = probes.probe_worklist(ads, frame(spark, "probe_attempts", log))
     assert tuples(worklist, "rank", "source_id", "probes", "unclear_probes") == [
         (1, "never", 0, 0),

@@ -9,7 +9,9 @@ from tests.support.rows import JANUARY, frame, listing
 
 
 def quotes(spark, *rows: tuple):
-    return frame(spark, "exchange_rates", [(f"{code}{day}", code, rate, date(2023, 5, day), JANUARY) for code, day, rate in rows])
+    return frame(
+        spark, "exchange_rates", [(f"{code}{day}", code, rate, date(2023, 5, day), JANUARY) for code, day, rate in rows]
+    )
 
 
 def test_the_calendar_carries_rates_forward_only(spark):

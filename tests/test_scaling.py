@@ -26,11 +26,15 @@ UNMERGED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBro
 def skewed(spark):
     """Half the rows in one group, a quarter in the null group, and many small groups."""
     key = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 4 = 1 THEN cast(id % 97 AS string) END AS key"
-    return spark.range(6000).selectExpr("id", key, "pmod(hash(id), 500) AS at", "if(id % 211 < 3, hash(id) % 100, NULL) AS rare")
+    return spark.range(6000).selectExpr(
+        "id", key, "pmod(hash(id), 500) AS at", "if(id % 211 < 3, hash(id) % 100, NULL) AS rare"
+    )
 
 
 def largest_task_share(rows) -> float:
-    sizes = Counter(row[0] for row in rows.withColumn("task", F.spark_partition_id()).select("task", *rows.columns).collect())
+    sizes = Counter(
+        row[0] for row in rows.withColumn("task", F.spark_partition_id()).select("task", *rows.columns).collect()
+    )
     return max(sizes.values()) / sizes.total()
 
 
@@ -43,8 +47,12 @@ def test_folds_equal_plain_windows(skewed, either_size):
         "first(rare, true) OVER ({} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)": series.first_after,
         "sum(rare) OVER (PARTITION BY key)": series.sum_overall,
     }
-    scanned = series.Series(skewed, ["key"], ["at", "id"]).scan(skewed, **{fold.__name__: fold("rare") for fold in folds.values()})
-    assert tuples(scanned) == tuples(skewed, "*", *(plain.format("PARTITION BY key ORDER BY at, id") for plain in folds))
+    scanned = series.Series(skewed, ["key"], ["at", "id"]).scan(
+        skewed, **{fold.__name__: fold("rare") for fold in folds.values()}
+    )
+    assert tuples(scanned) == tuples(
+        skewed, "*", *(plain.format("PARTITION BY key ORDER BY at, id") for plain in folds)
+    )
 
 
 def test_a_hot_series_is_spread_over_tasks(spark, skewed, as_if_large):
@@ -90,15 +98,23 @@ def test_components_follow_long_chains_and_large_stars(spark):
     chance = random.Random(5)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1500)] + [(5000, 5000)]
     edges += [(chance.randrange(2000, 2400), chance.randrange(2400, 2800)) for _ in range(350)]
-    groups = connected_components(frame(spark, "a bigint, b bigint", edges)).groupBy("component").agg(F.collect_list("node"))
+    groups = (
+        connected_components(frame(spark, "a bigint, b bigint", edges)).groupBy("component").agg(F.collect_list("node"))
+    )
     expected = brute_force.components({node for edge in edges for node in edge}, edges).values()
-    assert {frozenset(nodes) for _, nodes in groups.collect()} == {frozenset(nodes) for nodes in expected if len(nodes) > 1}
+    assert {frozenset(nodes) for _, nodes in groups.collect()} == {
+        frozenset(nodes) for nodes in expected if len(nodes) > 1
+    }
 
 
 def test_a_radius_search_is_exact_with_far_fewer_rows_than_pairs(spark, either_size):
     chance = np.random.default_rng(2)
-    plane = np.concatenate([chance.normal(0, 40, (3000, 2)), chance.normal(70, 0.01, (500, 2)), chance.uniform(-900, 900, (500, 2))])
-    points = frame(spark, "id int, x double, y double, z double", [(n, x, y, -3.0) for n, (x, y) in enumerate(plane.tolist())])
+    plane = np.concatenate(
+        [chance.normal(0, 40, (3000, 2)), chance.normal(70, 0.01, (500, 2)), chance.uniform(-900, 900, (500, 2))]
+    )
+    points = frame(
+        spark, "id int, x double, y double, z double", [(n, x, y, -3.0) for n, (x, y) in enumerate(plane.tolist())]
+    )
     grid = Grid(100.0)
     tree = PointTree(grid, grid.members(stage(grid.place(points)).frame), points="count(*)", ids="sum(id)")
     covered = tree.cover(points, "100D").groupBy("id").agg(F.sum("node.points"), F.sum("node.ids"), F.count("*"))

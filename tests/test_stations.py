@@ -12,7 +12,16 @@ def node(node_id: object, name: object = "Bekat", **members) -> dict:
 
 
 def test_the_last_valid_mention_of_a_station_wins(spark):
-    invalid = [node(1, " "), node(1, 5), node(1, type="way"), node(1, lon="east"), node(1, lat=None), node("n/a"), node(8.5), "x"]
+    invalid = [
+        node(1, " "),
+        node(1, 5),
+        node(1, type="way"),
+        node(1, lon="east"),
+        node(1, lat=None),
+        node("n/a"),
+        node(8.5),
+        "x",
+    ]
     responses = [
         (1, json.dumps({"elements": [node(1, "first"), node(3, "new")]})),
         (2, json.dumps({"elements": [node(1, "second"), node("1", " third ", lon="69.5"), *invalid]})),
@@ -32,7 +41,11 @@ def test_the_last_valid_mention_of_a_station_wins(spark):
 def test_the_station_is_picked_in_degrees_and_measured_in_metres(spark):
     metro = frame(spark, "metro_stations", [station(1, 69.01, 41), station(3, 69, 41.009), station(2, 69, 41.009)])
     here = point(69, 41)
-    ads = frame(spark, "listings", [listing("due", location=here), listing("done", location=here, nearest_metro_meters=5), listing("lost")])
+    ads = frame(
+        spark,
+        "listings",
+        [listing("due", location=here), listing("done", location=here, nearest_metro_meters=5), listing("lost")],
+    )
     filled = stations.fill_station_distances(ads, metro, JANUARY)
     assert by_key(filled, "id", "station.id AS station_id", "nearest_metro_meters", "updated_at") == {
         "due": (2, 1001, JANUARY),

@@ -66,9 +66,17 @@ def play(spark, tmp_path):
 
 
 def test_late_pages_extend_or_overturn_a_crawl(play):
-    first = [page(1, 2, [offer(2, price=20, title="from crawl 1")]), page(2, 1, [offer(2, price=21), offer(7, price=70), offer(3)], attempt=2)]
+    first = [
+        page(1, 2, [offer(2, price=20, title="from crawl 1")]),
+        page(2, 1, [offer(2, price=21), offer(7, price=70), offer(3)], attempt=2),
+    ]
     first += [page(3, 1, [offer(4, price=41)])]
-    second = [page(1, 1, [offer(4, price=40, title="from crawl 1")]), page(2, 1, None, status=404), page(3, 2, ["banner"]), *first]
+    second = [
+        page(1, 1, [offer(4, price=40, title="from crawl 1")]),
+        page(2, 1, None, status=404),
+        page(3, 2, ["banner"]),
+        *first,
+    ]
     early, late = play(
         listings.IngestListings,
         {"page_attempts": first},
@@ -77,13 +85,22 @@ def test_late_pages_extend_or_overturn_a_crawl(play):
         listings=[listing(7, price_original=1)],
     )
     assert by_key(early, "source_id", "price_original") == {"2": 21, "3": None, "4": 41, "7": 70}
-    assert by_key(late, "source_id", "price_original", "title") == {"2": (20, "from crawl 1"), "4": (41, "from crawl 1"), "7": (1, None)}
+    assert by_key(late, "source_id", "price_original", "title") == {
+        "2": (20, "from crawl 1"),
+        "4": (41, "from crawl 1"),
+        "7": (1, None),
+    }
     assert by_key(late, "source_id", "updated_at")["7"] == STORED_AT
     assert set(tuples(late, "source_id", "id")) < set(tuples(early, "source_id", "id"))
 
 
 def test_a_lower_attempt_that_arrives_late_undoes_a_retirement(play):
-    first = [probe("undone", 404, attempt=2), probe("twice", 404, attempt=2), probe("twice", 404, sweep=2), probe("late", 200, attempt=2)]
+    first = [
+        probe("undone", 404, attempt=2),
+        probe("twice", 404, attempt=2),
+        probe("twice", 404, sweep=2),
+        probe("late", 200, attempt=2),
+    ]
     second = [probe("undone", 403), probe("twice", 200), probe("late", 404), *first]
     ads = map(listing, ("undone", "twice", "late"))
     early, late = play(listings.RetireListings, {"probe_attempts": first}, {"probe_attempts": second}, listings=ads)
@@ -95,8 +112,15 @@ def test_a_lower_attempt_that_arrives_late_undoes_a_retirement(play):
 def test_the_newest_geocoder_answer_decides_whenever_it_arrives(play):
     query = "Olmazor {}, Tashkent, Uzbekistan".format
     first = [answer(1, query("undone"), [hit()]), answer(5, query("kept"), [hit()]), answer(2, query("found"), [])]
-    second = [answer(6, query("undone"), None, status=503), answer(3, query("kept"), []), answer(7, query("found"), [hit()])]
-    ads = [*(listing(name, address_raw=f"Olmazor {name}", nearest_metro_meters=9) for name in ("undone", "kept", "found")), listing("blank")]
+    second = [
+        answer(6, query("undone"), None, status=503),
+        answer(3, query("kept"), []),
+        answer(7, query("found"), [hit()]),
+    ]
+    ads = [
+        *(listing(name, address_raw=f"Olmazor {name}", nearest_metro_meters=9) for name in ("undone", "kept", "found")),
+        listing("blank"),
+    ]
     early, late = play(
         listings.GeocodeListings,
         {"geocode_responses": first},
@@ -104,7 +128,12 @@ def test_the_newest_geocoder_answer_decides_whenever_it_arrives(play):
         listings=ads,
         metro_stations=[station(1, 69.2, 41.309)],
     )
-    assert by_key(early, "id", "outcome") == {"undone": "geocoded", "kept": "geocoded", "found": "not_found", "blank": "not_found"}
+    assert by_key(early, "id", "outcome") == {
+        "undone": "geocoded",
+        "kept": "geocoded",
+        "found": "not_found",
+        "blank": "not_found",
+    }
     assert by_key(late, "id", "outcome", "district", "nearest_metro_meters") == {
         "undone": ("pending", None, 9),
         "kept": ("geocoded", "Olmazor tumani", 1001),
@@ -116,14 +145,21 @@ def test_the_newest_geocoder_answer_decides_whenever_it_arrives(play):
 def test_a_late_batch_cannot_overwrite_a_fresher_sighting(play):
     fresh = sighting(1, 0, "a", seen_at=hours(900), price_original=float("nan"), status="sold")
     stale = sighting(2, 0, "a", seen_at=hours(1), price_original=5.0, address_raw="")
-    _, late = play(sightings.LatestSightings, {"load_batches": [fresh]}, {"load_batches": [stale, sighting(2, 1, None)]})
+    _, late = play(
+        sightings.LatestSightings, {"load_batches": [fresh]}, {"load_batches": [stale, sighting(2, 1, None)]}
+    )
     assert tuples(late) == [("board", "a", None, None, "sold", "", hours(1), hours(900))]
 
 
 def test_an_ad_is_announced_once(play):
     first = [sighting(1, 1, "a"), sighting(1, 0, "a"), sighting(1, 2, "stored")]
     second = [*first, sighting(2, 0, "a", seen_at=hours(-5)), sighting(2, 1, "stored "), sighting(2, 2, None)]
-    _, late = play(sightings.NewListings, {"load_batches": first}, {"load_batches": second}, listings=[listing("stored", status="sold")])
+    _, late = play(
+        sightings.NewListings,
+        {"load_batches": first},
+        {"load_batches": second},
+        listings=[listing("stored", status="sold")],
+    )
     assert tuples(late, "source_id", "batch_id", "pos") == [("a", 1, 0), ("stored ", 2, 1)]
 
 
@@ -132,9 +168,21 @@ def test_price_alerts_skip_stale_rows_repeats_and_changes_of_currency(play):
         return sighting(batch, pos, "a", seen_at=hours(seen), price_original=price, currency_original=currency)
 
     first = [asked(1, 0, 10, 100.0), asked(1, 1, 10, 90.0), asked(1, 2, 11, 80.0)]
-    second = [*first, asked(2, 0, 5, 1.0), asked(2, 1, 12, 70.0), asked(2, 1, 12, 70.0), asked(2, 2, 13, 9e5, "UZS"), asked(2, 3, 14, 8e5, "UZS")]
+    second = [
+        *first,
+        asked(2, 0, 5, 1.0),
+        asked(2, 1, 12, 70.0),
+        asked(2, 1, 12, 70.0),
+        asked(2, 2, 13, 9e5, "UZS"),
+        asked(2, 3, 14, 8e5, "UZS"),
+    ]
     _, late = play(sightings.PriceChanges, {"load_batches": first}, {"load_batches": second})
-    assert tuples(late, "batch_id", "pos", "old_price", "new_price") == [(1, 1, 100, 90), (1, 2, 90, 80), (2, 1, 80, 70), (2, 3, 9e5, 8e5)]
+    assert tuples(late, "batch_id", "pos", "old_price", "new_price") == [
+        (1, 1, 100, 90),
+        (1, 2, 90, 80),
+        (2, 1, 80, 70),
+        (2, 3, 9e5, 8e5),
+    ]
 
 
 def test_a_late_sighting_unites_two_spells(play):
@@ -142,7 +190,10 @@ def test_a_late_sighting_unites_two_spells(play):
     second = [*first, sighting(2, 0, "a", seen_at=hours(72))]
     early, late = play(sightings.ListingSpells, {"load_batches": first}, {"load_batches": second})
     assert len(tuples(early)) == 3
-    assert tuples(late, "first_seen_at", "last_seen_at", "sightings") == [(hours(0), hours(144), 4), (hours(216.001), hours(216.001), 1)]
+    assert tuples(late, "first_seen_at", "last_seen_at", "sightings") == [
+        (hours(0), hours(144), 4),
+        (hours(216.001), hours(216.001), 1),
+    ]
 
 
 def test_late_requests_count_in_their_own_hour(play):
@@ -161,8 +212,14 @@ def test_false_retirements_are_found_whichever_side_arrives_first(play):
     def seen(batch: int, name: str, *times: float) -> list[dict]:
         return [sighting(batch, pos, name, seen_at=hours(time)) for pos, time in enumerate(times)]
 
-    first = {"probe_attempts": [probe("a", 404)], "load_batches": seen(1, "b", 0, 30, 30, 72, 72.001) + seen(2, "a", 50)}
-    second = {"probe_attempts": [probe("a", 404), probe("b", 404, attempt=4)], "load_batches": seen(2, "a", 50) + seen(3, "a", 2)}
+    first = {
+        "probe_attempts": [probe("a", 404)],
+        "load_batches": seen(1, "b", 0, 30, 30, 72, 72.001) + seen(2, "a", 50),
+    }
+    second = {
+        "probe_attempts": [probe("a", 404), probe("b", 404, attempt=4)],
+        "load_batches": seen(2, "a", 50) + seen(3, "a", 2),
+    }
     early, late = play(monitors.FalseRetirements, first, second)
     assert by_key(early, "source_id", "seen_again_at", "sightings") == {"a": (hours(50), 1)}
     assert by_key(late, "source_id", "seen_again_at", "sightings") == {"a": (hours(2), 2), "b": (hours(30), 3)}
@@ -175,7 +232,9 @@ def test_a_late_limit_bounds_the_state_by_ignoring_older_rows(spark, tmp_path):
         for number, time in enumerate([100, 0]):
             land(tmp_path / "draft", str(number), {"probe_attempts": [probe(str(number), 200, at=hours(time))]})
             (tmp_path / "landing/probe_attempts").mkdir(parents=True, exist_ok=True)
-            (tmp_path / f"draft/probe_attempts/{number}.parquet").rename(tmp_path / f"landing/probe_attempts/{number}.parquet")
+            (tmp_path / f"draft/probe_attempts/{number}.parquet").rename(
+                tmp_path / f"landing/probe_attempts/{number}.parquet"
+            )
             query.processAllAvailable()
     finally:
         query.stop()

@@ -10,6 +10,7 @@ from doorstep.plans.crawling import import_landing_files
 from doorstep.plans.loading import publish_listings_snapshot
 from doorstep.schemas import LISTING_COLUMNS
 from doorstep.sources import versioned
+from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table
 from doorstep.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows, records, tuples
@@ -20,9 +21,12 @@ PAIRS = "key string, value int"
 
 def test_readers_see_only_complete_versions(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
-    table.publish(frame(spark, PAIRS, [("a", 1)]), counters={"total": "sum(value)", "given": 7})
+    counters = Counters(total="sum(value)", given=7)
+    table.publish(counters.watch(frame(spark, PAIRS, [("a", 1)])), counters=counters)
     with pytest.raises(PySparkException):
-        table.publish(spark.range(0, 100, 1, 4).selectExpr("'b' AS key", "if(id < 99, 2, raise_error('stopped')) AS value"))
+        table.publish(
+            spark.range(0, 100, 1, 4).selectExpr("'b' AS key", "if(id < 99, 2, raise_error('stopped')) AS value")
+        )
 
     reader = VersionedTable(spark, str(tmp_path))
     assert tuples(reader.read()) == [("a", 1)] and reader.version.counters == {"total": 1, "given": 7}
@@ -48,14 +52,18 @@ def test_upserts_replace_and_delete_across_compactions(spark, tmp_path, monkeypa
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
     table, expected = VersionedTable(spark, str(tmp_path)), {}
     for changes in ({"a": 1, "b": 1, "x": None}, {"a": 2, "c": 2}, {"a": None, "c": 3}, {"b": None, "d": 4}, {"a": 5}):
-        table.upsert(frame(spark, PAIRS, changes.items()).selectExpr("*", f"value IS NULL AS {versioned.DELETED}"), ["key"])
+        table.upsert(
+            frame(spark, PAIRS, changes.items()).selectExpr("*", f"value IS NULL AS {versioned.DELETED}"), ["key"]
+        )
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert tuples(table.read()) == sorted(expected.items())
         assert len(table.version.change_folders) <= 2
 
 
 def test_a_snapshot_keeps_every_value(spark, tiny_dir, tmp_path):
-    ads = read_rows(tiny_dir, "listings") + [listing(status, status=status) for status in ("007", "a/b=c%", " Sold ", "")]
+    ads = read_rows(tiny_dir, "listings") + [
+        listing(status, status=status) for status in ("007", "a/b=c%", " Sold ", "")
+    ]
     folder, output = write_tables(tmp_path / "in", listings=ads), str(tmp_path / "out")
     for _ in range(2):
         summary = publish_listings_snapshot(spark, folder, output)
@@ -66,7 +74,11 @@ def test_a_snapshot_keeps_every_value(spark, tiny_dir, tmp_path):
 
 
 def test_landed_lines_are_imported_once_and_unchanged(spark, tmp_path):
-    requests = [page(1, 1, 'line\r\nbreak "q" \\ уй 🏠') | {"fetched_at": hours(1.000001)}, page(1, 2, None, status=None), page(30, 1, "")]
+    requests = [
+        page(1, 1, 'line\r\nbreak "q" \\ уй 🏠') | {"fetched_at": hours(1.000001)},
+        page(1, 2, None, status=None),
+        page(30, 1, ""),
+    ]
     one, two, three = (json.dumps(request, default=lambda time: time.isoformat()) for request in requests)
     # Deliberately corrupted lines, made up for this test.
     corrupt = [one[:-1], one[:-1], one + two, one.replace("200", '"OK"'), "{}", "[]", "<html>"]

@@ -21,8 +21,16 @@ OFFER = (
 
 
 def cleaned(spark, *offers: dict):
-    defaults = {"title": "", "params": [], "property_type": "house", "default_status": "active", "usd_to_uzs_rate": 12500.0}
-    return cleaning.clean_offers(frame(spark, OFFER, ({**defaults, "offer_id": n, **offer} for n, offer in enumerate(offers))))
+    defaults = {
+        "title": "",
+        "params": [],
+        "property_type": "house",
+        "default_status": "active",
+        "usd_to_uzs_rate": 12500.0,
+    }
+    return cleaning.clean_offers(
+        frame(spark, OFFER, ({**defaults, "offer_id": n, **offer} for n, offer in enumerate(offers)))
+    )
 
 
 def attributes(*pairs: tuple) -> list[dict]:
@@ -62,7 +70,11 @@ def test_separators_in_numbers(spark):
 
 
 def test_tokens_are_maximal_runs_joined_by_single_separators(spark):
-    ads = frame(spark, "listings", [listing("a", description="-3 70 m², 4,  5. 1.2.3 ٣"), listing("b"), listing("c", description="yo'q")])
+    ads = frame(
+        spark,
+        "listings",
+        [listing("a", description="-3 70 m², 4,  5. 1.2.3 ٣"), listing("b"), listing("c", description="yo'q")],
+    )
     assert tuples(cleaning.extract_numbers(ads, "description"), "id", "pos", "token", "value") == [
         ("a", 0, "3 70", 370),
         ("a", 1, "4", 4),
@@ -80,7 +92,9 @@ def test_stored_numbers_are_rounded_from_their_shortest_digits(spark):
     values = [1.005, -1.005, 2.675, 9999999999.994, 9999999999.995, math.inf, math.nan, None]
     stored = [Decimal("1.01"), Decimal("-1.01"), Decimal("2.68"), Decimal("9999999999.99"), None, None, None, None]
     assert evaluate(spark, numbers.stored_as("value", AREA), values, "double") == stored
-    assert evaluate(spark, numbers.overflows("value", AREA), values, "double") == [False] * 4 + [True, True, False, False]
+    assert evaluate(
+        spark, numbers.overflows("value", AREA), values, "double"
+    ) == [False] * 4 + [True, True, False, False]
 
 
 def test_price_labels(spark):
@@ -130,7 +144,9 @@ def test_areas(spark):
         ("", "house", None, None),
     ]
     offers = cleaned(spark, *({"title": title, "property_type": kind} for title, kind, *_ in cases))
-    assert list(by_key(offers, "offer_id", "title", "property_type", "land_area_sotix", "living_area_m2").values()) == cases
+    assert list(
+        by_key(offers, "offer_id", "title", "property_type", "land_area_sotix", "living_area_m2").values()
+    ) == cases
 
 
 def test_an_offer_becomes_a_clean_row(spark):
@@ -175,6 +191,9 @@ def test_room_counts(spark):
         "10/5/9": (None, "none"),
         "0 xona 3/5": (None, "none"),
     }
-    ads = [listing(title, title=title) for title in cases] + [listing("kept", title="3 xona", room_count=7), listing("untitled")]
+    ads = [listing(title, title=title) for title in cases] + [
+        listing("kept", title="3 xona", room_count=7),
+        listing("untitled"),
+    ]
     found = by_key(cleaning.fill_room_counts(frame(spark, "listings", ads)), "id", "room_count", "origin")
     assert found == cases | {"kept": (7, "stored"), "untitled": (None, "none")}
