@@ -11,7 +11,7 @@ from doorstep.operators import geocoding, loading, probes, stations
 from doorstep.plans import steps
 from doorstep.run import Run, report
 from doorstep.scaling.staging import Sized, side_by_side, size_counters, stage_table
-from doorstep.schemas import AD_KEY, LISTING_COLUMNS
+from doorstep.schemas import AD_KEY, FLAT_LISTING_COLUMNS, LISTING_COLUMNS
 from doorstep.settings import DEFAULT_RUN_TIME
 from doorstep.sources.counters import Counters
 from doorstep.sources.tables import table_fingerprint

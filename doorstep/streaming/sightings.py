@@ -37,7 +37,8 @@ class NewListings(StreamJob):
         known = self.run.read("listings").selectExpr(*AD_KEY)
         if self.table.version:
             known = known.unionByName(self.table.read().selectExpr(*AD_KEY))
-        self.table.append(history.first_arrivals(batch).join(known, BY_AD, "left_anti"), label)
+        arrivals = history.first_arrivals(batch)
+        self.table.append(arrivals.join(known, BY_AD, "left_anti").selectExpr(*arrivals.columns), label)
 
 
 class PriceChanges(StreamJob):
