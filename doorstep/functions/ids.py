@@ -1,9 +1,8 @@
 """Row ids."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from doorstep.functions.sql import epoch_micros
+_UUID_PARTS = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*?([89ab]).*"
 
 
 def digest(values: Sequence[str]) -> str:
@@ -11,12 +10,11 @@ def digest(values: Sequence[str]) -> str:
     return f"sha2(to_json(array({', '.join(values)})), 256)"
 
 
-def uuid7(created: datetime, key: Sequence[str]) -> str:
-    """A version-7 UUID (RFC 9562) that carries `created`, so ids sort by creation time.
+def uuid7(created: str, key: Sequence[str]) -> str:
+    """A version-7 UUID (RFC 9562) that carries the timestamp `created`, so ids sort by creation time.
 
     The 74 bits that are usually random come from a hash of the row's natural key, so a retried task
     or a repeated run gives a row the same id. The variant digit is the hash's next 8, 9, a or b.
     """
-    millis = f"{epoch_micros(created) // 1000:012x}"
-    layout = f"{millis[:8]}-{millis[8:]}-7$1-$4$2-$3"
-    return f"regexp_replace(concat({digest(key)}, '8'), '^(.{{3}})(.{{3}})(.{{12}}).*?([89ab]).*', '{layout}')"
+    digits = f"concat(lower(lpad(hex(unix_millis({created})), 12, '0')), {digest(key)}, '8')"
+    return f"regexp_replace({digits}, '{_UUID_PARTS}', '$1-$2-7$3-$6$4-$5')"

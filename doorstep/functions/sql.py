@@ -27,14 +27,10 @@ def double(number: float) -> str:
     return f"{float(number)!r}D"
 
 
-def epoch_micros(moment: datetime) -> int:
-    """Microseconds since 1970. A time without a zone is taken as UTC."""
-    return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
-
-
 def instant(moment: datetime) -> str:
-    """A timestamp literal that does not depend on the session's time zone."""
-    return f"timestamp_micros({epoch_micros(moment)}L)"
+    """A timestamp literal that does not depend on the session's time zone. A time without a zone is taken as UTC."""
+    since_1970 = moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH
+    return f"timestamp_micros({since_1970 // timedelta(microseconds=1)}L)"
 
 
 def struct_of(columns: Iterable[str]) -> str:

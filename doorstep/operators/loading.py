@@ -83,10 +83,9 @@ def apply_sightings(merged: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def assign_row_ids(listings: DataFrame, run_time: datetime) -> DataFrame:
-    """Give new rows their time-ordered `id` and their `created_at`."""
-    return assign(
-        listings, id=f"coalesce(id, {uuid7(run_time, AD_KEY)})", created_at=f"coalesce(created_at, {instant(run_time)})"
-    )
+    """Give new rows their `created_at` and an `id` that carries it."""
+    created = f"coalesce(created_at, {instant(run_time)})"
+    return assign(listings, id=f"coalesce(id, {uuid7(created, AD_KEY)})", created_at=created)
 
 
 def update_listings(listings: DataFrame, where: str, run_time: datetime, /, **columns: str) -> DataFrame:

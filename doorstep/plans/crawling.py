@@ -9,6 +9,7 @@ from doorstep.run import Run, report
 from doorstep.scaling.series import Series, sum_before
 from doorstep.scaling.staging import stage
 from doorstep.schemas import TABLES
+from doorstep.settings import Site
 from doorstep.sources import landing
 from doorstep.sources.tables import read_table
 
@@ -27,7 +28,7 @@ _FLAT_OFFER = [
 
 def expand_crawl_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Plan every crawl's page requests from its category URL, for the fetchers to work off."""
-    return requests.expand_crawl_seeds(read_table(spark, input_dir, "crawls"))
+    return requests.expand_crawl_seeds(read_table(spark, input_dir, "crawls"), Site.of(spark))
 
 
 def import_landing_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,7 +57,7 @@ def scan_offer_pages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def validate_offers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve each raw offer's id, URL and title or say why it is invalid; the invalid ones go to `rejected_offers`."""
-    validated = offers.validate_offers(_raw_offers(spark, input_dir)).drop("price", "params")
+    validated = _validated(spark, input_dir).drop("price", "params")
     staged = quarantining(Run(spark, input_dir, output_dir), validated)
     return staged.selectExpr(*POSITION, "offer_id", "url", "title", "reject_reason")
 
@@ -106,7 +107,7 @@ def salvage_offers(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def crawl_stop_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Explain where and why each crawl stopped, what it yielded and how many fetched pages went unused."""
-    logged = offers.validate_offers(_raw_offers(spark, input_dir, keep_bad_pages=True))
+    logged = _validated(spark, input_dir, keep_bad_pages=True)
     return crawls.crawl_stop_report(logged, read_table(spark, input_dir, "crawls"))
 
 
@@ -116,5 +117,9 @@ def _raw_offers(spark: SparkSession, input_dir: str, keep_bad_pages: bool = Fals
     )
 
 
+def _validated(spark: SparkSession, input_dir: str, keep_bad_pages: bool = False) -> DataFrame:
+    return offers.validate_offers(_raw_offers(spark, input_dir, keep_bad_pages), Site.of(spark))
+
+
 def _valid_offers(spark: SparkSession, input_dir: str) -> DataFrame:
-    return offers.validate_offers(_raw_offers(spark, input_dir)).where("reject_reason IS NULL")
+    return _validated(spark, input_dir).where("reject_reason IS NULL")

@@ -8,7 +8,7 @@ from doorstep.operators import probes
 from doorstep.plans.steps import RETIRE_COUNTERS, RETIRED_COLUMNS
 from doorstep.run import Run, report
 from doorstep.scaling.staging import stage
-from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.settings import DEFAULT_RUN_TIME, Site
 from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table, read_tables
 
@@ -22,17 +22,18 @@ def retire_listings(
     """
     run = Run(spark, input_dir, output_dir, run_time)
     listings, gone = run.read("listings"), stage(probes.find_gone_listings(run.read("probe_attempts")))
-    after = probes.deactivate_listings(listings, gone, run.time)
+    after = probes.deactivate_listings(listings, gone, run.time, run.site)
     if gone.rows:
         run.publish_listings("retire", after, Counters(**RETIRE_COUNTERS), few_changed=gone.is_small)
     else:
-        report("retire", {"active_ids_checked": probes.active_listing_ids(listings).count(), "rows_deactivated": 0})
+        active = probes.active_listing_ids(listings, run.site).count()
+        report("retire", {"active_ids_checked": active, "rows_deactivated": 0})
     return after.selectExpr(*RETIRED_COLUMNS)
 
 
 def active_listing_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the site's ids that a full sweep of probes has to ask about."""
-    return probes.active_listing_ids(read_table(spark, input_dir, "listings"))
+    return probes.active_listing_ids(read_table(spark, input_dir, "listings"), Site.of(spark))
 
 
 def find_gone_listings(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -42,4 +43,4 @@ def find_gone_listings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def probe_worklist(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the active listings to probe next, those longest without a sign of life first."""
-    return probes.probe_worklist(*read_tables(spark, input_dir, "listings", "probe_attempts"))
+    return probes.probe_worklist(*read_tables(spark, input_dir, "listings", "probe_attempts"), Site.of(spark))

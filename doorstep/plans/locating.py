@@ -8,7 +8,7 @@ from doorstep.operators import changes, geocoding, quality, similar_addresses
 from doorstep.plans.steps import GEOCODE_COUNTERS, GEOCODED_COLUMNS, geocoder_answers
 from doorstep.run import Run
 from doorstep.scaling.staging import stage
-from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.settings import DEFAULT_RUN_TIME, Site
 from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table, read_tables
 
@@ -21,23 +21,21 @@ def geocode_listings(
     Writes the next version of `listings`.
     """
     run = Run(spark, input_dir, output_dir, run_time)
-    after = geocoding.geocode_listings(run.read("listings"), stage(geocoder_answers(run)), run.time)
+    after = geocoding.geocode_listings(run.read("listings"), stage(geocoder_answers(run)), run.time, run.site)
     run.publish_listings("geocode", after, Counters(**GEOCODE_COUNTERS))
     return after.selectExpr(*GEOCODED_COLUMNS)
 
 
 def geocode_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the listings that still need a location, with the texts that could give one."""
-    return geocoding.geocode_candidates(
-        read_table(spark, input_dir, "listings")
-    ).selectExpr("id", "title", "address_raw")
+    waiting = geocoding.geocode_candidates(read_table(spark, input_dir, "listings"), Site.of(spark))
+    return waiting.selectExpr("id", "title", "address_raw")
 
 
 def detect_cities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tag every listing with a city from its address, else its title, across Latin and Cyrillic spellings."""
-    return geocoding.detect_cities(
-        read_table(spark, input_dir, "listings")
-    ).selectExpr("id", "city", "city_origin AS origin")
+    tagged = geocoding.detect_cities(read_table(spark, input_dir, "listings"))
+    return tagged.selectExpr("id", "city", "city_origin AS origin")
 
 
 def build_geocode_queries(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,17 +70,21 @@ def judge_geocode_hits(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def geocode_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Queue the queries that still need an answer, so that the geocoder serves the most listings first."""
-    return geocoding.geocode_backlog(*read_tables(spark, input_dir, "listings", "geocode_responses"))
+    return geocoding.geocode_backlog(
+        *read_tables(spark, input_dir, "listings", "geocode_responses"), site=Site.of(spark)
+    )
 
 
 def geocode_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how many waiting listings would be geocoded or given up under other importance thresholds."""
-    return geocoding.geocode_threshold_sweep(*read_tables(spark, input_dir, "listings", "geocode_responses"))
+    return geocoding.geocode_threshold_sweep(
+        *read_tables(spark, input_dir, "listings", "geocode_responses"), site=Site.of(spark)
+    )
 
 
 def requeue_moved_listings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find listings whose address changes after the geocoder was done with them, which no other job asks for again."""
-    return changes.requeue_moved_listings(*read_tables(spark, input_dir, "listings", "load_batches"))
+    return changes.requeue_moved_listings(*read_tables(spark, input_dir, "listings", "load_batches"), Site.of(spark))
 
 
 def geocode_pileups(spark: SparkSession, input_dir: str) -> DataFrame:

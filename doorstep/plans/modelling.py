@@ -38,7 +38,7 @@ def gone_risk_scores(
 ) -> DataFrame:
     """Learn which active listings have probably disappeared, so that the limited probes go to them first."""
     run = Run(spark, input_dir, output_dir, run_time)
-    examples = stage(gone_risk.examples(run.read("listings"), run.read("probe_attempts"), run.time)).frame
+    examples = stage(gone_risk.examples(run.read("listings"), run.read("probe_attempts"), run.time, run.site)).frame
     model = gone_risk.train(examples)
     scored = gone_risk.score(examples, model)
     _keep(run, "gone_risk", model, {"test_area_under_roc": gone_risk.area_under_roc(scored)})

@@ -33,7 +33,7 @@ def full_refresh(
 ) -> DataFrame:
     """Bring the listings and stations up to date with all landed feeds, and record the counters in `run_counters`.
 
-    Each feed is first reduced to a small table of its own. The four updates are then one plan, so the
+    Each feed is first reduced to a table of its own. The four updates are then one plan, so the
     listings are rewritten once and readers never see them half refreshed. Running again with the same
     run time and feeds skips the tables that are complete.
     """
@@ -79,15 +79,15 @@ def _refreshed(run: Run, label: str) -> tuple[DataFrame, dict[str, int]]:
     if not ads.is_small:
         # The later updates read parts of this several times, which must not repeat its shuffle.
         listings = stage_table(listings).frame
-    listings = probes.deactivate_listings(listings, gone, run.time)
-    listings = geocoding.geocode_listings(listings, answers, run.time)
+    listings = probes.deactivate_listings(listings, gone, run.time, run.site)
+    listings = geocoding.geocode_listings(listings, answers, run.time, run.site)
     listings = stations.fill_station_distances(listings, metro, run.time)
     return listings, {"rows_loaded": ads.totals["loaded"], **station_counters}
 
 
 def _label(run: Run) -> str:
     """What makes two runs the same run: their time, and feeds that have not changed in between."""
-    feeds = [run.input_dir, *(table_fingerprint(run.spark, run.input_dir, feed) for feed in _FEEDS)]
+    feeds = [run.input_dir, run.site, *(table_fingerprint(run.spark, run.input_dir, feed) for feed in _FEEDS)]
     imported = [run.table(feed).version.number for feed in _FEEDS if run.table(feed).version]
     return f"refresh/{run.time.isoformat()}/{hashlib.sha256(repr((feeds, imported)).encode()).hexdigest()[:16]}"
 

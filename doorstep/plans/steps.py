@@ -33,13 +33,13 @@ def quarantining(run: Run, validated: DataFrame) -> DataFrame:
 
 def crawled_offers(run: Run) -> DataFrame:
     """The typed offers of all good pages, with their crawl's settings and stop pages."""
-    typed = offers.normalize_offers(pages.scan_offer_pages(pages.resolve_page_attempts(run.read("page_attempts"))))
-    return crawls.with_stop_pages(quarantining(run, typed), run.read("crawls"))
+    raw = pages.scan_offer_pages(pages.resolve_page_attempts(run.read("page_attempts")))
+    return crawls.with_stop_pages(quarantining(run, offers.normalize_offers(raw, run.site)), run.read("crawls"))
 
 
 def crawled_ads(run: Run) -> DataFrame:
     """The net effect of all crawls on each ad."""
-    return crawls.fold_crawls(clean_offers(crawls.truncate_crawls(crawled_offers(run))))
+    return crawls.fold_crawls(clean_offers(crawls.truncate_crawls(crawled_offers(run)), run.site))
 
 
 def geocoder_answers(run: Run) -> DataFrame:

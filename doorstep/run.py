@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import instant
 from doorstep.schemas import BY_AD, LISTING_COLUMNS, TABLES
-from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.settings import DEFAULT_RUN_TIME, Site
 from doorstep.sources.counters import Counters
 from doorstep.sources.files import scratch_folder
 from doorstep.sources.tables import read_table
@@ -18,7 +18,7 @@ log = logging.getLogger("doorstep")
 
 
 class Run:
-    """A job's input folder, output folder and run time.
+    """A job's input folder, output folder, run time and crawled site.
 
     Without an output folder, the run writes to a new one under `spark.checkpoint.dir`.
     """
@@ -30,6 +30,7 @@ class Run:
         self.input_dir = input_dir
         self.output_dir = output_dir or scratch_folder(spark, "run")
         self.time = time
+        self.site = Site.of(spark)
         self._tables: dict[str, VersionedTable] = {}
 
     def table(self, name: str) -> VersionedTable:
@@ -50,11 +51,12 @@ class Run:
         If the job has stamped only a few rows and the table is in the output folder already, only those
         rows are written.
         """
-        table, rows = self.table("listings"), counters.watch(listings).selectExpr(*LISTING_COLUMNS)
+        table = self.table("listings")
         if few_changed and table.version:
-            table.upsert(rows.where(f"updated_at = {instant(self.time)}"), BY_AD, counters=counters)
+            changed = listings.where(f"updated_at = {instant(self.time)}").selectExpr(*LISTING_COLUMNS)
+            table.upsert(changed.hint("rebalance", *BY_AD), BY_AD, counters=counters.measured(listings))
         else:
-            table.publish(rows, counters=counters)
+            table.publish(counters.watch(listings).selectExpr(*LISTING_COLUMNS), counters=counters)
         report(job, table.version.counters)
 
 

@@ -35,9 +35,8 @@ class Fold:
 
 def sum_before(value: str) -> Fold:
     """The sum over the group's earlier rows; 0 for the first."""
-    return Fold(
-        value, f"coalesce(sum({{value}}) OVER ({{rows}} {_BEFORE}), 0)", "sum({value})", "{0} + coalesce({1}, 0)"
-    )
+    window = f"coalesce(sum({{value}}) OVER ({{rows}} {_BEFORE}), 0)"
+    return Fold(value, window, "sum({value})", "{0} + coalesce({1}, 0)")
 
 
 def sum_overall(value: str) -> Fold:
@@ -87,26 +86,22 @@ class Series:
         """`frame` and a window over its slices, for uses in which a window may end at a cut."""
         if not self._cuts:
             return frame, _window(self.keys, self.order)
-        return frame.selectExpr(
-            "*", f"{self._slice_number(frame)} AS _slice"
-        ), _window([*self.keys, "_slice"], self.order)
+        sliced = assign(frame, _slice=self._slice_number(frame))
+        return sliced, _window([*self.keys, "_slice"], self.order)
 
     def scan(self, frame: DataFrame, /, **folds: Fold) -> DataFrame:
         """`frame` with one more column per fold."""
         sliced, rows = self.sliced(frame)
-        within = assign(
-            sliced, **{name: fold.window.format(value=fold.value, rows=rows) for name, fold in folds.items()}
-        )
+        within = {name: fold.window.format(value=fold.value, rows=rows) for name, fold in folds.items()}
         if not self._cuts:
-            return within
+            return assign(sliced, **within)
 
         # One row per slice of a hot group, so a few per shuffle partition at most.
         carried = F.broadcast(self._carry(sliced, folds))
-        joined = within.join(carried, F.expr(f"_slice = _of_slice AND {struct_of(self.keys)} = _of_keys"), "left")
-        combined = assign(
-            joined, **{name: fold.combine.format(name, f"_carried.{name}") for name, fold in folds.items()}
-        )
-        return combined.drop("_slice", "_of_slice", "_of_keys", "_carried")
+        same_slice = F.expr(f"_slice = _of_slice AND {struct_of(self.keys)} = _of_keys")
+        joined = assign(sliced, **within).join(carried, same_slice, "left")
+        combined = {name: fold.combine.format(name, f"_carried.{name}") for name, fold in folds.items()}
+        return assign(joined, **combined).drop("_slice", "_of_slice", "_of_keys", "_carried")
 
     def _carry(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """For each slice of a hot group, the folds' results over the group's other slices."""

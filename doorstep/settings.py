@@ -1,8 +1,10 @@
 """Settings that several jobs share: the crawled site and the run time."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 
+from pyspark.sql import SparkSession
+
 
 @dataclass(frozen=True)
 class Site:
@@ -14,6 +16,12 @@ class Site:
     offers_path: str = "/api/v1/offers/"
     page_size: int = 40
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Site":
+        """The site that the session's `spark.doorstep.site.<field>` settings describe."""
+        settings = ((part, f"spark.doorstep.site.{part.name}") for part in fields(cls))
+        return cls(*(part.type(spark.conf.get(name, str(part.default))) for part, name in settings))
+
     @property
     def root(self) -> str:
         return f"{self.scheme}://{self.host}"

@@ -17,6 +17,11 @@ class Counters:
         """The same rows. With no shuffle between here and the write, a retried task counts once."""
         return rows.observe(self._observation, *exprs(*self._aggregates)) if self._aggregates else rows
 
+    def measured(self, rows: DataFrame) -> "Counters":
+        """These counters with their values from a pass of its own, for a write that does not see all rows."""
+        found = rows.selectExpr(*self._aggregates).first().asDict() if self._aggregates else {}
+        return Counters(**self._figures | found)
+
     def values(self) -> dict:
         """The figures, once the watched rows have been written."""
         return self._figures | (self._observation.get if self._aggregates else {})

@@ -1,6 +1,8 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ class StreamJob(ABC):
 
     By default no row is too late. A job that holds keys in Spark's state to drop repeated rows can
     be given a `late_limit`, such as "30 days", after which it forgets them and ignores older rows.
+    Listings are stamped with the run's time; a job that keeps running should be given a `clock`.
     """
 
     name: str
@@ -26,9 +29,10 @@ class StreamJob(ABC):
     output: str
     output_mode = "append"
 
-    def __init__(self, run: Run, late_limit: str | None = None):
+    def __init__(self, run: Run, late_limit: str | None = None, clock: Callable[[], datetime] | None = None):
         self.run = run
         self.late_limit = late_limit
+        self.clock = clock or (lambda: run.time)
 
     def set_up(self) -> None:
         """Whatever must be done before the first micro-batch. Doing it again is harmless."""
@@ -77,14 +81,14 @@ class StreamJob(ABC):
         return self.run.table(f"{self.name}/{name}")
 
     def without_repeats(self, rows: DataFrame, time: str) -> DataFrame:
-        """A stream's distinct rows. Its state is spread by whole rows, so no key is hot."""
+        """A stream's distinct rows. They are shuffled by all columns, so only copies of one row share a task."""
         return (rows.withWatermark(time, self.late_limit) if self.late_limit else rows).dropDuplicates()
 
 
 class AggregateJob(StreamJob):
     """A job whose output is a streaming aggregate: the groups that a batch changes are upserted by `key`."""
 
-    key: list[str]
+    key: Sequence[str]
     output_mode = "update"
 
     def process(self, batch: DataFrame, label: str) -> None:

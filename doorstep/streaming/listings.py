@@ -7,14 +7,13 @@ the table as it was when the stream began and all that has arrived about it sinc
 
 from pyspark.sql import DataFrame
 
-from doorstep.functions.sql import assign, exprs
+from doorstep.functions.sql import assign, exprs, instant
 from doorstep.operators import crawls, geocoding, loading, offers, pages, probes, stations
 from doorstep.operators.attempts import DECIDES_PAGE, DECIDES_PROBE
 from doorstep.operators.cleaning import CLEAN_COLUMNS, clean_offers
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.staging import Sized, measure, side_by_side, stage
 from doorstep.schemas import BY_AD, LISTING_COLUMNS
-from doorstep.settings import BOARD
 from doorstep.sources.files import Files
 from doorstep.sources.versioned import DELETED
 from doorstep.streaming.job import StreamJob
@@ -38,7 +37,9 @@ class ListingStream(StreamJob):
         self.starting_listings = self.table.read(int(files.read_text(note)))
 
     def store(self, listings: DataFrame, label: str, deleted: str = "false") -> None:
-        self.table.upsert(listings.selectExpr(*LISTING_COLUMNS, f"{deleted} AS {DELETED}"), BY_AD, label)
+        """Upsert rebuilt listings. They are scattered over all tasks of the table's scan, hence the rebalancing."""
+        changes = listings.selectExpr(*LISTING_COLUMNS, f"{deleted} AS {DELETED}")
+        self.table.upsert(changes.hint("rebalance", *BY_AD), BY_AD, label)
 
 
 class IngestListings(ListingStream):
@@ -66,17 +67,18 @@ class IngestListings(ListingStream):
             lambda: stage(of_touched.where("source_id IS NOT NULL").selectExpr(*BY_AD).distinct()),
             lambda: quarantine.upsert(offers.rejected_offers(arrived), offers.POSITION, label),
         )
-        of_ads = _deciding(lookup(logged, ads, BY_AD, offers.POSITION, "inner"), logged)
-        self._merge_again(ads, crawls.truncate_crawls(crawls.with_crawl(of_ads, stops)), label)
+        of_ads = lookup(logged, ads, BY_AD, offers.POSITION, "inner")
+        kept = crawls.truncate_crawls(crawls.with_crawl(_deciding(of_ads, logged), stops))
+        self._merge_again(ads, of_ads, kept, label)
 
     def _cleaned(self, page_attempts: DataFrame) -> DataFrame:
         """One row per offer of the batch's deciding answers, and one for each such answer without offers."""
+        site = self.run.site
         settings = measure(self.run.read("crawls").selectExpr("crawl_id", "max_pages", *crawls.SETTINGS))
         scanned = pages.scan_offer_pages(pages.resolve_page_attempts(page_attempts), keep_bad_pages=True)
-        cleaned = clean_offers(crawls.with_crawl(offers.normalize_offers(scanned), settings))
-        return cleaned.selectExpr(
-            *_ANSWER, "pos", "max_pages", "offer_id", "reject_reason", "offer_json", *CLEAN_COLUMNS
-        )
+        cleaned = clean_offers(crawls.with_crawl(offers.normalize_offers(scanned, site), settings), site)
+        origin = [*_ANSWER, "pos", "max_pages", f"{instant(self.clock())} AS arrived_at"]
+        return cleaned.selectExpr(*origin, "offer_id", "reject_reason", "offer_json", *CLEAN_COLUMNS)
 
     def _walk_again(self, logged: DataFrame, touched: DataFrame, label: str) -> Sized:
         """Update the touched crawls' stop pages, and return those of all crawls."""
@@ -85,12 +87,19 @@ class IngestListings(ListingStream):
         stops.upsert(walked.selectExpr("crawl_id", "stop_page"), ["crawl_id"], label)
         return stage(stops.read())
 
-    def _merge_again(self, ads: Sized, kept: DataFrame, label: str) -> None:
-        """Rebuild these ads from all their kept offers. One that only an overturned page had inserted is taken out."""
-        stored = self.starting_listings.join(ads.hinted, BY_AD, "left_semi")
-        merged = ads.frame.join(crawls.fold_crawls(kept), BY_AD, "left").join(stored, BY_AD, "left")
-        flagged = merged.selectExpr("*", "id IS NULL AND seen IS NULL AS unfounded")
-        self.store(loading.apply_sightings(flagged, self.run.time), label, deleted="unfounded")
+    def _merge_again(self, ads: Sized, logged: DataFrame, kept: DataFrame, label: str) -> None:
+        """Rebuild these ads from their kept offers. One that only an overturned page had inserted is taken out.
+
+        A new ad counts as created when it first arrived, so rebuilding it later gives it the same id.
+        """
+        merged = (
+            logged.groupBy(*BY_AD)
+            .agg(*exprs("min(arrived_at) AS arrived_at"))
+            .join(crawls.fold_crawls(kept), BY_AD, "left")
+            .join(self.starting_listings.join(ads.hinted, BY_AD, "left_semi"), BY_AD, "left")
+        )
+        dated = assign(merged, created_at="coalesce(created_at, arrived_at)", unfounded="id IS NULL AND seen IS NULL")
+        self.store(loading.apply_sightings(dated, self.clock()), label, deleted="unfounded")
 
 
 def _deciding(some_offers: DataFrame, logged: DataFrame) -> DataFrame:
@@ -123,9 +132,9 @@ class RetireListings(ListingStream):
             .groupBy("source_id")
             .agg(*exprs("any(gone) AS gone"))
         )
-        affected = starting.where(probes.is_active_on(BOARD)).join(suspects.hinted, "source_id", "left_semi")
+        affected = starting.where(probes.is_active_on(self.run.site)).join(suspects.hinted, "source_id", "left_semi")
         gone = suspects.narrowed(suspects.frame.where("gone"))
-        self.store(probes.deactivate_listings(affected, gone, self.run.time), label)
+        self.store(probes.deactivate_listings(affected, gone, self.clock(), self.run.site), label)
 
     def result(self) -> DataFrame:
         """The listings, with `retired` true for those that the stream has deactivated."""
@@ -153,17 +162,18 @@ class GeocodeListings(ListingStream):
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        asked = geocoding.build_geocode_queries(geocoding.geocode_candidates(self.starting_listings))
+        asked = geocoding.build_geocode_queries(geocoding.geocode_candidates(self.starting_listings, self.run.site))
         answered = lookup(asked, stage(batch), ["query_text"], ["id"])
         if label == self.label(0):
             # No answer will ever arrive for a listing that has nothing to ask.
             answered = assign(answered, outcome="if(query_text IS NULL, 'not_found', outcome)")
-        located = geocoding.store_geocodes(answered.where("outcome IS NOT NULL"), self.run.time)
-        self.store(stations.fill_station_distances(located, self.run.read("metro_stations"), self.run.time), label)
+        now = self.clock()
+        located = geocoding.store_geocodes(answered.where("outcome IS NOT NULL"), now)
+        self.store(stations.fill_station_distances(located, self.run.read("metro_stations"), now), label)
 
     def result(self) -> DataFrame:
         """The listings with their `outcome` so far."""
-        before = self.starting_listings.selectExpr("id", f"{geocoding.needs_geocoding()} AS candidate")
+        before = self.starting_listings.selectExpr("id", f"{geocoding.needs_geocoding(self.run.site)} AS candidate")
         outcome = """CASE
             WHEN NOT candidate THEN 'skipped'
             WHEN location IS NOT NULL THEN 'geocoded'

@@ -12,46 +12,42 @@ from doorstep.operators.attempts import SERVER_ERROR, SUCCEEDED, THROTTLED
 from doorstep.operators.loading import ARRIVAL
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.staging import stage
-from doorstep.settings import BOARD
 from doorstep.streaming.job import AggregateJob, StreamJob
 
+# Per request log: the service that it records, what identifies a request, and when it was made.
+REQUEST_LOGS = {
+    "page_attempts": ("pages", "crawl_id, page, attempt", "fetched_at"),
+    "probe_attempts": ("probes", "sweep_id, attempt, source_id", "probed_at"),
+    "geocode_responses": ("geocoder", "lookup_id", "fetched_at"),
+}
+ANSWER_KINDS = {
+    "succeeded": SUCCEEDED,
+    "throttled": THROTTLED,
+    "server_errors": SERVER_ERROR,
+    "transport_errors": "http_status IS NULL",
+    "other_answers": f"NOT ({SUCCEEDED} OR {THROTTLED} OR {SERVER_ERROR})",
+}
+
 
 class FetchHealth(AggregateJob):
     """Requests per service and UTC hour, by kind of answer."""
 
     name = "fetch_health_stream"
-    feeds = ("page_attempts", "probe_attempts", "geocode_responses")
+    feeds = tuple(REQUEST_LOGS)
     output = "fetch_health"
-    key = ["service", "hour_start"]
+    key = ("service", "hour_start")
 
-    def prepare(self, pages: DataFrame, probe_attempts: DataFrame, lookups: DataFrame) -> DataFrame:
-        logs = (
-            log.selectExpr(
-                f"'{service}' AS service", f"concat_ws('/', {request}) AS request", f"{time} AS at", "http_status"
-            )
-            for service, log, request, time in (
-                ("pages", pages, "crawl_id, page, attempt", "fetched_at"),
-                ("probes", probe_attempts, "sweep_id, attempt, source_id", "probed_at"),
-                ("geocoder", lookups, "lookup_id", "fetched_at"),
-            )
+    def prepare(self, *logs: DataFrame) -> DataFrame:
+        requests = (
+            log.selectExpr(f"'{service}' AS service", f"concat_ws('/', {key}) AS id", f"{time} AS at", "http_status")
+            for log, (service, key, time) in zip(logs, REQUEST_LOGS.values())
         )
-        kinds = {
-            "succeeded": SUCCEEDED,
-            "throttled": THROTTLED,
-            "server_errors": SERVER_ERROR,
-            "transport_errors": "http_status IS NULL",
-        }
+        counts = (f"count_if({condition}) AS {kind}" for kind, condition in ANSWER_KINDS.items())
         return (
-            self.without_repeats(reduce(DataFrame.unionByName, logs), "at")
+            self.without_repeats(reduce(DataFrame.unionByName, requests), "at")
             .groupBy("service", F.window("at", "1 hour"))
-            .agg(*exprs("count(*) AS requests", *(f"count_if({test}) AS {kind}" for kind, test in kinds.items())))
-            .selectExpr(
-                "service",
-                "window.start AS hour_start",
-                "requests",
-                *kinds,
-                f"requests - {' - '.join(kinds)} AS other_answers",
-            )
+            .agg(*exprs("count(*) AS requests", *counts))
+            .selectExpr("service", "window.start AS hour_start", "requests", *ANSWER_KINDS)
         )
 
 
@@ -70,7 +66,7 @@ class FalseRetirements(StreamJob):
         gone = probe_attempts.where(probes.GONE).selectExpr(
             "source_id", "probed_at AS at", "struct(sweep_id, attempt) AS probe"
         )
-        seen = sightings.where(f"{probes.is_active_on(BOARD)} AND source_id IS NOT NULL")
+        seen = sightings.where(f"{probes.is_active_on(self.run.site)} AND source_id IS NOT NULL")
         return gone.unionByName(seen.selectExpr("source_id", "seen_at AS at", *ARRIVAL), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -83,13 +79,8 @@ class FalseRetirements(StreamJob):
             since="coalesce(min(since), 0)",
         )
         # The probes that a new event can concern, and all sightings that can concern those probes.
-        events = lookup(
-            log.read().where(f"micros >= {touched.totals['since']}L"),
-            touched,
-            ["source_id"],
-            ["micros", *ARRIVAL],
-            "inner",
-        )
+        recent = log.read().where(f"micros >= {touched.totals['since']}L")
+        events = lookup(recent, touched, ["source_id"], ["micros", *ARRIVAL], "inner")
         relevant = events.where(f"micros BETWEEN since AND until + if(probe IS NULL, {reach}L, 0)")
         findings = history.false_retirements(relevant.selectExpr("source_id", "at", "probe", *ARRIVAL).distinct())
         self.table.upsert(findings, ["sweep_id", "source_id", "attempt"], label)

@@ -1,7 +1,6 @@
 import logging
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +10,7 @@ from doorstep.scaling.skew import MIN_SLICE_ROWS
 from doorstep.scaling.staging import BROADCAST_LIMIT
 from doorstep.session import build_session
 from tests.support.harsh import write_harsh_copy
+from tests.support.settings import session_settings
 
 # Under these limits small test tables take the paths that large ones take: nothing may be broadcast
 # or inlined, and any group of a few dozen rows can be hot.
@@ -61,17 +61,6 @@ def harsh_dir(data_dir, tmp_path_factory) -> str:
     return write_harsh_copy(data_dir, str(tmp_path_factory.mktemp("harsh")))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     with session_settings(spark, AS_IF_LARGE):

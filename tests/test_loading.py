@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from decimal import Decimal
 
 from doorstep.functions.ids import uuid7
+from doorstep.functions.sql import instant
 from doorstep.operators import changes, loading, quality
 from doorstep.scaling.staging import stage
 from doorstep.schemas import ddl
@@ -79,7 +80,7 @@ def test_a_new_ad_is_inserted_by_its_first_sighting_and_updated_by_the_rest(spar
 
 def test_new_ids_are_distinct_version_7_uuids_that_carry_the_run_time(spark):
     keys = frame(spark, "a string, b string", [("ab", "c"), ("a", "bc"), *(("board", str(n)) for n in range(2000))])
-    texts = [row["id"] for row in records(keys.selectExpr(f"{uuid7(NOW, ['a', 'b'])} AS id"))]
+    texts = [row["id"] for row in records(keys.selectExpr(f"{uuid7(instant(NOW), ['a', 'b'])} AS id"))]
     ids = {uuid.UUID(text) for text in texts}
     assert sorted(map(str, ids)) == sorted(texts)
     assert {

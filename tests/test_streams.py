@@ -4,6 +4,7 @@ Every scenario has two arrivals. The job is stopped before each write of the sec
 from nothing but its folders, so each test also shows that no result is lost or repeated.
 """
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -94,6 +95,17 @@ def test_late_pages_extend_or_overturn_a_crawl(play):
     assert set(tuples(late, "source_id", "id")) < set(tuples(early, "source_id", "id"))
 
 
+def test_a_new_listing_keeps_its_id_as_the_clock_moves_on(spark, tmp_path):
+    run = Run(spark, write_tables(tmp_path / "in", crawls=[crawl(1), crawl(2)]), str(tmp_path / "out"))
+    results = []
+    for number in (1, 2):
+        land(tmp_path / "landing", str(number), {"page_attempts": [page(number, 1, [offer(5)])]})
+        job = listings.IngestListings(run, clock=partial(hours, number))
+        job.drain(str(tmp_path / "landing"))
+        results += tuples(job.result(), "id", "created_at", "updated_at")
+    assert results == [(results[0][0], hours(1), hours(1)), (results[0][0], hours(1), hours(2))]
+
+
 def test_a_lower_attempt_that_arrives_late_undoes_a_retirement(play):
     first = [
         probe("undone", 404, attempt=2),
