@@ -18,7 +18,7 @@ _ROOMS_TRIPLE = r"(?<![0-9])([1-9])/[0-9]++/[0-9]"
 
 def token_before_unit(text: str, units: str) -> str:
     """The first number token that one of `units` follows, or null."""
-    return first_match(text, f"({WHOLE_TOKEN}){SPACE}*+(?iu:{units}){WORD_END}")
+    return first_match(text, f"{WHOLE_TOKEN}(?={SPACE}*+(?iu:{units}){WORD_END})", 0)
 
 
 def likeliest_apartment_area(text: str) -> str:

@@ -5,10 +5,12 @@ from doorstep.functions.text import SPACE, WHITE_SPACE, first_match, matches
 
 # A number token: digit groups joined by single spaces, dots or commas. The possessive quantifiers
 # keep Java's matcher off the stack, so a token may have any length.
-TOKEN = rf"[0-9]++(?:[{SPACE}.,][0-9]++)*+"
+_SEPARATOR = f"[{SPACE}.,]"
+_MORE_GROUPS = f"(?:{_SEPARATOR}[0-9]++)*+"
+TOKEN = f"[0-9]++{_MORE_GROUPS}"
 
 # A token that is only tried from its first digit, which keeps "token, then unit" searches linear.
-WHOLE_TOKEN = rf"(?=[0-9])(?<![0-9])(?<![0-9][{SPACE}.,]){TOKEN}"
+WHOLE_TOKEN = f"[0-9](?<![0-9]{_SEPARATOR}?[0-9])[0-9]*+{_MORE_GROUPS}"
 
 _LONE_THOUSANDS_MARK = rf"^[^.,]*+[.,](?:{SPACE}?[0-9]){{3}}\z"
 _DOT_COMES_LAST = r"\.[^.,]*+\z"

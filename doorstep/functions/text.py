@@ -25,9 +25,8 @@ def matches(text: str, pattern: str) -> str:
 
 
 def first_match(text: str, pattern: str, group: int = 1) -> str:
-    """A group of the leftmost match, or null."""
-    extracted = f"regexp_extract({text}, {quote(pattern)}, {group})"
-    return f"regexp_substr({text}, {quote(pattern)})" if group == 0 else non_empty(extracted)
+    """A group of the leftmost match; null if there is none or it is empty."""
+    return non_empty(f"regexp_extract({text}, {quote(pattern)}, {group})")
 
 
 def non_empty(text: str) -> str:

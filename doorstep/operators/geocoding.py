@@ -80,11 +80,9 @@ def scan_geocode_hits(responses: DataFrame) -> DataFrame:
     """
     others = [column for column in responses.columns if column != "body"]
     parsed = is_json("envelope", "body")
-    hits = responses.selectExpr("*", f"{parse_envelope('body')} AS envelope").selectExpr(
-        *others, computed_once(
-            f"{parsed} AS parsed", f"if({parsed}, {member('envelope', DOCUMENT + '[0]', _HIT)}, NULL) AS hit"
-        )
-    )
+    hit = f"if({parsed}, {member('envelope', DOCUMENT + '[0]', _HIT)}, NULL)"
+    enveloped = assign(responses, envelope=parse_envelope("body"))
+    hits = enveloped.selectExpr(*others, computed_once(f"{parsed} AS parsed", f"{hit} AS hit"))
     return hits.selectExpr(
         *others,
         "parsed",
@@ -172,9 +170,8 @@ def geocode_backlog(listings: DataFrame, responses: DataFrame, site: Site = BOAR
         .join(answered, "query_text", "left_anti")
         .join(lookups, "query_text", "left")
     )
-    return rank_all(
-        assign(backlog, lookups="coalesce(lookups, 0)"), F.desc("waiting"), "oldest_created_at", "query_text"
-    )
+    counted = assign(backlog, lookups="coalesce(lookups, 0)")
+    return rank_all(counted, F.desc("waiting"), "oldest_created_at", "query_text")
 
 
 def geocode_threshold_sweep(

@@ -52,10 +52,11 @@ def _matches_by_subset(addresses: DataFrame, threshold: str) -> DataFrame:
     The words that two addresses share are a subset of both. Among the located addresses that contain a
     given subset, the shortest is the most similar, so one per subset is enough.
     """
+    chosen_words = "array_join(filter(words, (word, at) -> bit_get(mask, at) = 1), ' ')"
     subsets = (
         addresses.selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS mask")
         .where(f"bit_count(mask) / size(words) >= {threshold}")
-        .selectExpr("*", "array_join(filter(words, (word, at) -> bit_get(mask, at) = 1), ' ') AS subset")
+        .selectExpr("*", computed_once(f"{chosen_words} AS subset"))
     )
     shortest = (
         subsets.where("home IS NOT NULL")
@@ -102,10 +103,9 @@ def _matches_by_rare_word(addresses: DataFrame, threshold: str) -> DataFrame:
         .selectExpr("*", "max(similarity) OVER (PARTITION BY words) AS best_so_far")
     ).frame
     promising = sampled.where("best_case > best_so_far").selectExpr("words", *kind)
-    searched = lookup(
-        promising, leads.narrowed(located), kind, ["words"], "inner"
-    ).selectExpr("words", "other.home", similarity)
-    return searched.unionByName(sampled.selectExpr("words", "other.home", "similarity"))
+    searched = lookup(promising, leads.narrowed(located), kind, ["words"], "inner").selectExpr("*", similarity)
+    candidate = ["words", "other.home", "similarity"]
+    return searched.selectExpr(*candidate).unionByName(sampled.selectExpr(*candidate))
 
 
 def _jaccard(shared: str, other_size: str) -> str:

@@ -14,7 +14,10 @@ def daily_exchange_rates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def convert_prices_by_date(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reprice all listings in UZS and USD at the rate of their day, and write the listings with both prices."""
+    """Reprice all listings in UZS and USD at the rate of their day, and write the listings with both prices.
+
+    `updated_at` picks the rate, so it is left as it is and running again changes nothing.
+    """
     run = Run(spark, input_dir, output_dir)
     repriced = rates.convert_prices_by_date(run.read("listings"), run.read("exchange_rates"))
     run.publish_listings("reprice", repriced, Counters(rows_priced="count(price_uzs_normalized)"))

@@ -4,7 +4,7 @@ Points (x, y, z) fall into cubic root cells twice as wide as the search radius.
 divided further, and every cell carries aggregates of its points. A search descends by equi-joins:
 it takes a cell whole when that lies inside the radius, drops it when outside, and opens it only on
 the boundary. So the work per search follows the circle's rim, not its area, and in sparse data the
-tree is a plain grid join.
+tree is a plain grid join. Cells are known by 64-bit hashes, which keeps the joins cheap.
 """
 
 from collections.abc import Callable, Sequence

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from doorstep.session import is_single_machine
+
 
 class Files:
     """The Hadoop file system that holds `root`: local disk, HDFS or an object store."""
@@ -62,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if folder is None and not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="doorstep-"))
     return context.getCheckpointDir()

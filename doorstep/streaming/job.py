@@ -4,11 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.run import Run
 from doorstep.schemas import ddl
+from doorstep.session import is_single_machine, session_settings
 from doorstep.sources.versioned import VersionedTable
 
 
@@ -63,7 +64,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.run.output_dir}/{self.name}/checkpoint")
             .foreachBatch(lambda batch, number: self.process(batch, self.label(number)))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with session_settings(self.run.spark, _state_layout(self.run.spark)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, landing_dir: str, max_files: int | None = None) -> None:
         """Process all that has landed since the last time, then stop."""
@@ -96,3 +98,9 @@ class AggregateJob(StreamJob):
             # Spark saves a batch's state only as the batch is read, so a repeated one must still be read.
             batch.write.format("noop").mode("append").save()
         self.table.upsert(batch, self.key, label)
+
+
+def _state_layout(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a state partition per core. Spark never merges them, and each writes files in every batch."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_single_machine(spark) else {}

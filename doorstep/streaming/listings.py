@@ -59,16 +59,20 @@ class IngestListings(ListingStream):
         log, quarantine = self.state("offers"), self.run.table("rejected_offers")
         log.append(self._cleaned(batch), label)
         arrived, logged = log.read_appended(), log.read().drop("max_pages")
-        touched = stage(arrived.selectExpr("crawl_id", "max_pages").distinct())
+        touched, overturned, _ = side_by_side(
+            self.run.spark,
+            lambda: stage(arrived.selectExpr("crawl_id", "max_pages").distinct()),
+            lambda: stage(_overturned_answers(logged)),
+            lambda: quarantine.upsert(offers.rejected_offers(arrived), offers.POSITION, label),
+        )
         of_touched = crawls.with_crawl(logged, touched)
-        stops, ads, _ = side_by_side(
+        stops, ads = side_by_side(
             self.run.spark,
-            lambda: self._walk_again(of_touched, touched.frame, label),
+            lambda: self._walk_again(_without(of_touched, overturned), touched.frame, label),
             lambda: stage(of_touched.where("source_id IS NOT NULL").selectExpr(*BY_AD).distinct()),
-            lambda: quarantine.upsert(offers.rejected_offers(arrived), offers.POSITION, label),
         )
         of_ads = lookup(logged, ads, BY_AD, offers.POSITION, "inner")
-        kept = crawls.truncate_crawls(crawls.with_crawl(_deciding(of_ads, logged), stops))
+        kept = crawls.truncate_crawls(crawls.with_crawl(_without(of_ads, overturned), stops))
         self._merge_again(ads, of_ads, kept, label)
 
     def _cleaned(self, page_attempts: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ class IngestListings(ListingStream):
     def _walk_again(self, logged: DataFrame, touched: DataFrame, label: str) -> Sized:
         """Update the touched crawls' stop pages, and return those of all crawls."""
         stops = self.state("stop_pages")
-        walked = crawls.stop_pages(_deciding(logged, logged), touched)
+        walked = crawls.stop_pages(logged, touched)
         stops.upsert(walked.selectExpr("crawl_id", "stop_page"), ["crawl_id"], label)
         return stage(stops.read())
 
@@ -102,12 +106,14 @@ class IngestListings(ListingStream):
         self.store(loading.apply_sightings(dated, self.clock()), label, deleted="unfounded")
 
 
-def _deciding(some_offers: DataFrame, logged: DataFrame) -> DataFrame:
-    """`some_offers` without those from answers that a lower attempt in `logged` overturns."""
-    answers = logged.where("coalesce(pos, 0) = 0").selectExpr(
-        *_ANSWER, "min(attempt) OVER (PARTITION BY crawl_id, page) AS lowest"
-    )
-    return some_offers.join(answers.where("attempt > lowest"), _ANSWER, "left_anti")
+def _overturned_answers(logged: DataFrame) -> DataFrame:
+    """The logged answers for whose page a lower attempt has arrived too."""
+    lowest = "min(attempt) OVER (PARTITION BY crawl_id, page) AS lowest"
+    return logged.where("coalesce(pos, 0) = 0").selectExpr(*_ANSWER, lowest).where("attempt > lowest")
+
+
+def _without(logged: DataFrame, answers: Sized) -> DataFrame:
+    return logged.join(answers.hinted, _ANSWER, "left_anti") if answers.rows else logged
 
 
 class RetireListings(ListingStream):

@@ -8,9 +8,8 @@ from pyspark.sql import SparkSession
 from doorstep.scaling.nearest import INLINE_SITES
 from doorstep.scaling.skew import MIN_SLICE_ROWS
 from doorstep.scaling.staging import BROADCAST_LIMIT
-from doorstep.session import build_session
+from doorstep.session import build_session, session_settings
 from tests.support.harsh import write_harsh_copy
-from tests.support.settings import session_settings
 
 # Under these limits small test tables take the paths that large ones take: nothing may be broadcast
 # or inlined, and any group of a few dozen rows can be hot.

@@ -14,10 +14,10 @@ from doorstep.scaling.point_tree import Grid, PointTree
 from doorstep.scaling.quantiles import quantiles
 from doorstep.scaling.ranking import rank_all
 from doorstep.scaling.staging import BROADCAST_LIMIT, stage
+from doorstep.session import session_settings
 from tests.support import brute_force
 from tests.support.compare import by_key, tuples
 from tests.support.rows import frame
-from tests.support.settings import session_settings
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
