@@ -2,20 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 
-from doorstep.functions.geo import AXES, chord, position, squared_chord, squared_distance, whole_meters
-from doorstep.functions.sql import double, exprs, quote, struct_of
+from doorstep.functions.geo import AXES, position, squared_chord, squared_distance, whole_meters
+from doorstep.functions.sql import assign, double, exprs, quote
 from doorstep.scaling.joins import lookup
-from doorstep.scaling.point_tree import Grid
+from doorstep.scaling.point_tree import Grid, PointTree
 from doorstep.scaling.ranking import top_per_group
 from doorstep.scaling.staging import stage
 
 # The session setting for the most sites that each row compares itself with directly, and its default.
 INLINE_SITES = "spark.doorstep.inlineSites"
-DEFAULT_INLINE_SITES = 500
+DEFAULT_INLINE_SITES = 200
 
 
 @dataclass(frozen=True)
@@ -42,7 +41,7 @@ def with_nearest(
     `sites` has a unique `id`, which breaks ties, and a `location`; `site` is a struct of all its
     columns. A row whose `point` is null, or any row if there are no sites, stays once with nulls.
     A city's worth of sites travels inside the expression, with no join or shuffle; more are searched
-    through a grid.
+    through a tree.
     """
     others = [column for column in sites.columns if column != "id"]
     sites = sites.selectExpr("id", *others, *metric.position("location"))
@@ -53,7 +52,7 @@ def with_nearest(
     if len(first_sites) <= limit:
         placed, nearest = _among_few(placed, sorted(first_sites), sites.schema.simpleString(), metric, count)
     else:
-        found = stage(_widening_search(placed.where("_point IS NOT NULL").selectExpr(*AXES), sites, metric, count))
+        found = stage(_among_many(placed.where("_point IS NOT NULL").selectExpr(*AXES), sites, metric, count))
         placed, nearest = lookup(placed, found, AXES, spread_by, only="_point IS NOT NULL"), "nearest"
 
     ranked = placed.selectExpr(*frame.columns, f"posexplode_outer({nearest}) AS (_place, _match)")
@@ -85,32 +84,16 @@ def _among_few(
     return scored.selectExpr("*", f"{best} AS _best"), f"transform({places}, place -> {match})"
 
 
-def _widening_search(points: DataFrame, sites: DataFrame, metric: Metric, count: int) -> DataFrame:
-    """(x, y, z, `nearest`) per distinct point.
+def _among_many(points: DataFrame, sites: DataFrame, metric: Metric, count: int) -> DataFrame:
+    """(x, y, z, `nearest`) per distinct point, from a tree whose reach spans all points and sites."""
+    farthest = "coalesce(max(sqrt(x * x + y * y + z * z)), 0)"
+    points, sites = stage(points.distinct(), farthest=farthest), stage(sites, farthest=farthest)
+    grid = Grid(1 + points.totals["farthest"] + sites.totals["farthest"])
+    packed = sites.frame.selectExpr(*AXES, "id", "struct(*) AS site")
+    members = grid.members(stage(grid.place(packed, sites.rows, tie=["id"])).frame)
 
-    The search starts at about the sites' spacing. A point is finished once it has enough sites so
-    well inside the radius that none outside could tie; the rest try again with a wider one.
-    """
-    width = f"greatest({', '.join(f'max({axis}) - min({axis})' for axis in AXES)})"
-    sites = stage(sites, width=width)
-    wanted = min(count, sites.rows)
-    radius = max(sites.totals["width"] / sites.rows, metric.slack, 1e-6)
-    pending, finished = stage(points.distinct()), []
-    while pending.rows or not finished:
-        radius *= 4
-        grid = Grid(radius)
-        by_cell = sites.narrowed(sites.frame.selectExpr(f"{grid.cell()} AS cell", "struct(*) AS site"))
-        probes = pending.frame.selectExpr("*", f"explode({grid.roots_within(double(radius))}) AS cell")
-        near = lookup(probes, by_cell, ["cell"], AXES, "inner").where(f"{chord('site')} <= {double(radius)}")
-        best = top_per_group(
-            near.selectExpr("*", f"{metric.score(squared_chord('site'))} AS score"), AXES, "score, site.id", count
-        )
-        settled = stage(
-            best.where(f"{chord('site')} + {double(metric.slack)} < {double(radius)}")
-            .groupBy(*AXES)
-            .agg(*exprs(f"sort_array(collect_list({struct_of(['score', 'site'])})) AS nearest"))
-            .where(f"size(nearest) = {wanted}")
-        )
-        finished.append(settled.frame)
-        pending = stage(pending.frame.join(settled.frame, AXES, "left_anti"))
-    return reduce(DataFrame.unionByName, finished)
+    closest = PointTree(grid, members).closest(points.frame, count, metric.slack)
+    first_sites = stage(top_per_group(members, ["node_id"], "id", count).selectExpr("node_id", "site"))
+    candidates = lookup(closest.selectExpr(*AXES, "node.id AS node_id"), first_sites, ["node_id"], AXES, "inner")
+    best = top_per_group(assign(candidates, score=metric.score(squared_chord("site"))), AXES, "score, site.id", count)
+    return best.groupBy(*AXES).agg(*exprs("sort_array(collect_list(struct(score, site))) AS nearest"))

@@ -114,6 +114,28 @@ class PointTree:
         reached = _children_in_reach(reduce(DataFrame.unionByName, opened), self._nodes, radius)
         return reached.where(taken).selectExpr(*seekers.columns, "node", "gap")
 
+    def closest(self, seekers: DataFrame, count: int, slack: float = 0) -> DataFrame:
+        """For distinct points, the `node`s without extent that are among their `count` nearest, or `slack` farther.
+
+        This is branch and bound. Every node holds at least one point, so a seeker need look no farther
+        than the far side of its `count`-th nearest node, and each level tightens that bound.
+        """
+        reach, is_point = double(self.grid.reach), "node.extent = 0"
+        far_side = "gap + node.extent"
+        by_far_side = f"ORDER BY {far_side} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        bound = f"nth_value({far_side}, {count}) OVER (PARTITION BY x, y, z {by_far_side}) + {double(slack)}"
+
+        def narrowed(*parts: DataFrame) -> DataFrame:
+            nodes = reduce(DataFrame.unionByName, (part.selectExpr(*AXES, "node", "gap") for part in parts))
+            return stage(assign(nodes, radius=f"least({bound}, {reach})").where("gap - node.extent <= radius")).frame
+
+        roots = seekers.selectExpr(*AXES, f"explode({self.grid.roots_within(reach)}) AS parent_id")
+        found = narrowed(_children_in_reach(roots, self._nodes, reach))
+        for _ in range(self._nodes.totals["levels"]):
+            cells = found.where(f"NOT {is_point}").selectExpr(*AXES, "radius", "node.id AS parent_id")
+            found = narrowed(found.where(is_point), _children_in_reach(cells, self._nodes, "radius"))
+        return found.drop("radius")
+
 
 def _children_in_reach(opened: DataFrame, nodes: Sized, radius: str) -> DataFrame:
     children = lookup(opened, nodes, ["parent_id"], AXES, "inner")

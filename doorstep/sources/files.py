@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -60,13 +61,18 @@ def unique_name(prefix: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which outlives any executor."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not is_single_machine(spark):
+    """This application's checkpoint folder under `spark.checkpoint.dir`, which outlives any executor.
+
+    Only on a single machine can a temporary folder stand in for a missing setting.
+    """
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if named and (current is None or urlparse(named).path.rstrip("/") not in current):
+        context.setCheckpointDir(named)
+    elif current is None:
+        if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="doorstep-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="doorstep-"))
     return context.getCheckpointDir()
 
 

@@ -1,8 +1,10 @@
 """The station table and distances to it."""
 
 import json
+import random
 
 from doorstep.operators import stations
+from tests.support import brute_force
 from tests.support.compare import by_key, tuples
 from tests.support.rows import JANUARY, STORED_AT, frame, listing, point, station
 
@@ -56,6 +58,21 @@ def test_the_station_is_picked_in_degrees_and_measured_in_metres(spark):
     assert tuples(truly_nearest, "rank", "station_id", "meters") == [(1, 1, 839), (2, 2, 1001), (3, 3, 1001)]
 
 
+def test_thousands_of_stations_are_searched_exactly_also_from_far_away(spark):
+    chance = random.Random(8)
+    places = [point(round(chance.gauss(69.3, 0.05), 3), round(chance.gauss(41.3, 0.05), 3)) for _ in range(2000)]
+    homes = [point(chance.gauss(69.3, spread), chance.gauss(41.3, spread)) for spread in [0.05, 20] * 100] + places[:50]
+    metro = frame(spark, "metro_stations", [station(n, **place) for n, place in enumerate(places)])
+    ads = frame(spark, "listings", [listing(n, location=home) for n, home in enumerate(homes)])
+    meters = brute_force.meters_between_all(homes + places)[: len(homes), len(homes) :].round()
+    expected = [
+        (str(n), rank, nearest, row[nearest])
+        for n, row in enumerate(meters)
+        for rank, nearest in enumerate(row.argsort(stable=True)[:3], 1)
+    ]
+    assert tuples(stations.nearest_stations(ads, metro), "id", "rank", "station_id", "meters") == sorted(expected)
+
+
 def test_without_stations_nothing_is_measured(spark):
     ads, metro = frame(spark, "listings", [listing("a", location=point(69, 41))]), frame(spark, "metro_stations", [])
     assert tuples(stations.fill_station_distances(ads, metro, JANUARY).drop("station")) == tuples(ads)

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from doorstep.plans.loading import publish_listings_snapshot
 from doorstep.schemas import LISTING_COLUMNS
 from doorstep.sources import versioned
 from doorstep.sources.counters import Counters
+from doorstep.sources.files import scratch_folder
 from doorstep.sources.tables import read_table
 from doorstep.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows, records, tuples
@@ -19,6 +21,15 @@ from tests.support.rows import frame, hours, listing, page, read_rows, write_tab
 PAIRS = "key string, value int"
 
 
+def test_scratch_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
+    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "trial")
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "trial")
+
+
 def test_readers_see_only_complete_versions(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     counters = Counters(total="sum(value)", given=7)
