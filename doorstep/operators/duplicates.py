@@ -27,9 +27,10 @@ def relisted_ads(listings: DataFrame) -> DataFrame:
         "cast(if(price_uzs_normalized > 0, price_uzs_normalized, NULL) AS double) AS price",
     )
     numbered = Series(postings, ["wording"], ["created_at", "id"], listings.count()).scan(
-        postings, previous=last_before(
-            "struct(id, price)"
-        ), earlier=sum_before("1"), first_created_at=min_before("created_at")
+        postings,
+        previous=last_before("struct(id, price)"),
+        earlier=sum_before("1"),
+        first_created_at=min_before("created_at"),
     )
     return numbered.where("earlier > 0").selectExpr(
         "id",
