@@ -10,7 +10,7 @@ shouting, runs of symbols, lists and stuttering.
 """
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, digits, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.sql import exprs
-from doorstep.llm.words import ALPHANUMERIC, SPACED, Lists, bounds_of, chunk_slices, hash_words, ngrams, scramble
+from doorstep.llm.words import ALPHANUMERIC, Lists, bounds_of, chunk_slices, hash_words, ngrams, scramble
 from doorstep.scaling.staging import stage, stage_table
 
-_FEATURE_BITS = 20
+# Words and shapes each hash into one half of the features, so the many words of a long text never pass for shapes.
+_FEATURE_BITS = 21
+_HALF = 1 << _FEATURE_BITS - 1
 
 # A word's shape: its small or non-ASCII letters, capitals and digits as `a`, `A` and `0`, and symbols as they are.
-_SHAPE_OF = {"a": ascii_lowercase.encode() + bytes(range(128, 256)), "A": ascii_uppercase.encode(), "0": digits.encode()}
-_SHAPES = bytes(next((ord(s) for s, of in _SHAPE_OF.items() if byte in of), SPACED[byte]) for byte in range(256))
+_CLASSED = (ascii_letters + digits + whitespace).encode()
+_SHAPES = bytes.maketrans(_CLASSED, b"a" * 26 + b"A" * 26 + b"0" * 10 + b" " * 6)[:128] + b"a" * 128
 
 # A text on the margin scores 0.95 or 0.05.
 _SCORE_SLOPE = 3.0
@@ -120,8 +122,8 @@ def _features(texts: pa.Array) -> Lists:
     words, tokens = hash_words(texts, ALPHANUMERIC), hash_words(texts)
     repeats = (tokens.values == np.roll(tokens.values, 1)) & (tokens.places > 0)
     shapes = Lists(scramble(hash_words(texts, _SHAPES, squeeze=True).values + repeats), tokens.bounds)
-    kinds = [ngrams(words, 1), ngrams(words, 2), ngrams(shapes, 1), ngrams(shapes, 2), ngrams(shapes, 3)]
-    owned = [kind.owners << _FEATURE_BITS | (kind.values >> 64 - _FEATURE_BITS).view(np.int64) for kind in kinds]
+    kinds = [(ngrams(words, order), 0) for order in (1, 2)] + [(ngrams(shapes, order), _HALF) for order in (1, 2, 3)]
+    owned = [(grams.owners << _FEATURE_BITS) + half + (grams.values % _HALF).view(np.int64) for grams, half in kinds]
     pairs = np.sort(np.concatenate(owned))
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << _FEATURE_BITS)
