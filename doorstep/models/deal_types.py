@@ -27,7 +27,7 @@ _TRAITS = training.categories(
 
 def train(listings: DataFrame) -> PipelineModel:
     rows = listings.where(f"{SPLIT} = 'train'").selectExpr("*", "cast(deal_type = 'rent' AS double) AS label")
-    learner = LogisticRegression(family="binomial", regParam=0.001, standardization=False, maxIter=15)
+    learner = LogisticRegression(family="binomial", regParam=0.001, standardization=False, **training.UNTIL_SETTLED)
     return training.fit(training.token_pipeline(f"concat({_TRAITS}, {_WORDS})", learner), rows)
 
 

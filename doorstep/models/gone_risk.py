@@ -39,7 +39,7 @@ def train(labelled: DataFrame) -> PipelineModel:
         stages=[
             SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
             VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            LogisticRegression(family="binomial", regParam=0.01, maxIter=10, tol=1e-4),
+            LogisticRegression(family="binomial", regParam=0.01, **training.UNTIL_SETTLED),
         ]
     )
     return training.fit(pipeline, labelled.where("split = 'train'").selectExpr("*", "cast(gone AS double) AS label"))

@@ -1,16 +1,20 @@
 """Exact least-squares models of apartment prices.
 
-Spark reduces the listings to the normal equations in one pass. Those have a row per term or per
-month, whatever the number of listings, and NumPy solves them.
+Spark reduces the listings to the normal equations in one pass. Those of the price factors have a row
+per term, and NumPy solves them. Those of the price index have a row per pair of linked months, and stay
+in Spark.
 """
 
+import json
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from doorstep.functions.sql import exprs, local_frame
+from doorstep.functions.sql import exprs, local_frame, quote
 from doorstep.operators.segments import APARTMENT_FOR_SALE, MONTH, PRICED, UNIT_PRICE
+from doorstep.scaling.staging import stage
 
 PRICE_TERMS = {
     "ln_area": "ln(living_area_m2)",
@@ -22,8 +26,8 @@ PRICE_TERMS = {
 # Terms count as linearly dependent if their correlation matrix has an eigenvalue below this.
 MIN_EIGENVALUE = 1e-11
 
-# The price index solves one equation per month; this is two hundred years of them.
-MAX_MONTHS = 2400
+# The price index is refined until no month's mean residual, in log price, exceeds this.
+INDEX_TOLERANCE = 1e-12
 
 
 def price_factors(listings: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def same_location_price_index(listings: DataFrame) -> DataFrame:
         .groupBy("lon", "lat")
         .agg(*exprs("collect_list(struct(month, n, y)) AS cells", "sum(n) AS n", "sum(y) / sum(n) AS mean"))
     )
-    equations = (
+    equations = stage(
         locations.selectExpr("*", "explode(cells) AS one")
         .selectExpr("*", "explode(cells) AS other")
         .groupBy(*exprs("one.month AS month", "other.month AS other_month"))
@@ -92,30 +96,43 @@ def same_location_price_index(listings: DataFrame) -> DataFrame:
                 "sum(one.n / n * other.n) AS overlap", "sum(one.n) AS listings", "sum(one.y - one.n * mean) AS excess"
             )
         )
-        .take(MAX_MONTHS**2 + 1)
-    )
-    if len(equations) > MAX_MONTHS**2:
-        raise ValueError(f"the listings span more than {MAX_MONTHS} months")
+    ).frame
     return local_frame(
         listings.sparkSession, _solve_index(equations), "month date, listings bigint, price_index double"
     )
 
 
-def _solve_index(equations: list[Row]) -> list[tuple]:
-    own = sorted((entry.month, entry.listings, entry.excess) for entry in equations if entry.month == entry.other_month)
+def _solve_index(equations: DataFrame) -> list[tuple]:
+    """Only vectors with one value per calendar month leave Spark."""
+    own = sorted(equations.where("month = other_month").select("month", "listings", "excess").collect())
     if not own:
         return []
-    months, counts, excess = zip(*own)
-    number = {month: place for place, month in enumerate(months)}
-    overlap = np.zeros((len(months), len(months)))
-    for entry in equations:
-        overlap[number[entry.month], number[entry.other_month]] = entry.overlap
-
-    linked = overlap[0] > 0
-    while (wider := overlap[linked].any(axis=0)).sum() > linked.sum():
+    first = own[0].month
+    places = [(row.month.year - first.year) * 12 + row.month.month - first.month for row in own]
+    place, other_place = (f"cast(months_between({name}, DATE '{first}') AS int)" for name in ("month", "other_month"))
+    counts, excess = np.ones(places[-1] + 1), np.zeros(places[-1] + 1)
+    counts[places], excess[places] = [row.listings for row in own], [row.excess for row in own]
+
+    def overlap_times(vector: np.ndarray) -> np.ndarray:
+        values = f"from_json({quote(json.dumps(vector.astype(float).tolist()))}, 'array<double>')"
+        sums = equations.groupBy(*exprs(place)).agg(*exprs(f"sum(overlap * {values}[{other_place}])")).collect()
+        return np.bincount(*zip(*sums), minlength=len(vector))
+
+    linked = np.arange(len(counts)) == 0
+    while linked.sum() < len(own) and (wider := overlap_times(linked) > 0).sum() > linked.sum():
         linked = wider
-    later = np.flatnonzero(linked)[1:]
-    effects = np.zeros(len(months))
-    effects[later] = np.linalg.solve((np.diag(counts) - overlap)[np.ix_(later, later)], np.array(excess)[later])
-    index = [float(100 * np.exp(effect)) if known else None for effect, known in zip(effects, linked)]
-    return list(zip(months, counts, index))
+    free = linked & (np.arange(len(counts)) > 0)
+    effects = _conjugate_gradient(lambda vector: free * (counts * vector - overlap_times(vector)), free * excess, counts)
+    index = [float(100 * np.exp(effects[at])) if linked[at] else None for at in places]
+    return [(row.month, row.listings, value) for row, value in zip(own, index)]
+
+
+def _conjugate_gradient(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The vector that a positive definite map takes to `target`, preconditioned by the diagonal `scale`."""
+    solution, residual, direction = np.zeros(len(target)), target, target / scale
+    while np.abs(residual / scale).max() > INDEX_TOLERANCE:
+        image, energy = times(direction), residual @ (residual / scale)
+        step = energy / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual / scale + residual @ (residual / scale) / energy * direction
+    return solution

@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.sql import case, quote
+from doorstep.run import report
 from doorstep.scaling.staging import stage
-from doorstep.sources.files import Files, unique_name
+from doorstep.sources.files import Files, scratch_folder, unique_name
 
 HASHED_FEATURES = 1 << 15
 
+# Learner settings under which a fit ends only when its loss has settled, never at a number of steps.
+UNTIL_SETTLED = {"tol": 1e-4, "maxIter": 2**31 - 1}
+
 
 def split(labelled: str, otherwise: str) -> str:
     """`train`, `test` or `otherwise`. Ids end in a random hex digit, so three sixteenths are held out for good."""
@@ -42,16 +46,21 @@ def token_pipeline(tokens: str, learner: Estimator) -> Pipeline:
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit a pipeline of transformers and one learner. With no rows to learn from, the model has no stages.
 
-    A learner reads its input several times, so the features are computed once beforehand.
+    A learner reads its input several times, so the features are computed once beforehand. The steps
+    that it took, its loss and the gain of its last step are reported.
     """
     *transformers, learner = pipeline.getStages()
     examples = stage(PipelineModel(transformers).transform(train).selectExpr("features", "label"))
     if not examples.rows:
         return PipelineModel([])
     model = learner.fit(examples.frame)
-    # The training summary holds the session, which Spark 4.1 cannot ship to tasks once it has observed metrics.
-    model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
-    return PipelineModel([*transformers, model])
+    losses = model.summary.objectiveHistory
+    report("fit", {"steps": len(losses) - 1, "loss": losses[-1], "last_gain": losses[-2:][0] - losses[-1]})
+    # The training summary holds the session, which Spark 4.1 cannot ship to tasks once it has observed
+    # metrics. A model that is read back has no summary.
+    folder = scratch_folder(train.sparkSession, "fit")
+    model.save(folder)
+    return PipelineModel([*transformers, type(model).load(folder)])
 
 
 def probability(model: PipelineModel) -> Column:
@@ -63,9 +72,9 @@ def save_model(spark: SparkSession, folder: str, model: PipelineModel, quality:
     """Save a model as the folder's next version. Its report is written last and marks it as complete."""
     files = Files(spark, folder)
     newest = _newest_report(files, folder)
-    report = {"number": newest["number"] + 1 if newest else 1, "model": unique_name("model"), "quality": dict(quality)}
-    model.save(f"{folder}/{report['model']}")
-    files.create_text(f"{folder}/versions/{report['number']:08d}.json", json.dumps(report))
+    record = {"number": newest["number"] + 1 if newest else 1, "model": unique_name("model"), "quality": dict(quality)}
+    model.save(f"{folder}/{record['model']}")
+    files.create_text(f"{folder}/versions/{record['number']:08d}.json", json.dumps(record))
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:

@@ -32,7 +32,7 @@ def train(listings: DataFrame) -> PipelineModel:
     low, high = rows.approxQuantile("label", [0.25, 0.75], 0.001) or (0, 0)
     reach = 1.5 * (high - low)
     usual = rows.where(f"label BETWEEN {double(low - reach)} AND {double(high + reach)}")
-    learner = LinearRegression(regParam=0.001, standardization=False, solver="l-bfgs", maxIter=15)
+    learner = LinearRegression(regParam=0.001, standardization=False, solver="l-bfgs", **training.UNTIL_SETTLED)
     return training.fit(training.token_pipeline(f"concat({_TRAITS}, {_PLACE_WORDS})", learner), usual)
 
 

@@ -21,6 +21,10 @@ def held_out(name: str) -> bool:
     return name[-1] in "012"
 
 
+def assert_settled(fit: dict) -> None:
+    assert fit["steps"] > 0 and 0 <= fit["last_gain"] < 1e-4 * fit["loss"]
+
+
 def priced_apartments(folder: str) -> list[dict]:
     return [
         ad | {"price": float(ad["price_uzs_normalized"]), "area": float(ad["living_area_m2"])}
@@ -38,6 +42,7 @@ def test_valuation_beats_the_median_price_per_m2(spark, larger_dir, tmp_path, re
     test = [ad for ad in for_sale if held_out(ad["id"])]
     error = median(abs(math.log(estimates[ad["id"]] / ad["price"])) for ad in test)
     assert error < 0.2 and error < 0.5 * median(abs(math.log(usual * ad["area"] / ad["price"])) for ad in test)
+    assert_settled(reported("fit"))
     assert reported("valuation")["test_error"] == pytest.approx(error, abs=0.005)
     assert len(estimates) > len(for_sale) and all(0 < estimate < math.inf for estimate in estimates.values())
 
@@ -59,6 +64,7 @@ def test_deal_types_are_told_apart(spark, data_dir, tmp_path, reported):
     for deal in ("sale", "rent"):
         accuracy = fmean(found[name][1] == deal for name, label in labels.items() if label == deal and held_out(name))
         assert accuracy > 0.9 and reported("deal_types")[f"{deal}_accuracy"] == pytest.approx(accuracy)
+    assert_settled(reported("fit"))
 
     unlabelled = assign(read_table(spark, data_dir, "listings"), deal_type="cast(NULL AS string)")
     rescored = deal_types.score(unlabelled, load_model(spark, f"{tmp_path}/models/deal_types"))
@@ -74,6 +80,7 @@ def test_gone_risk_ranks_held_out_listings(spark, request, reported, folder, flo
         for label in (True, False)
     )
     area = (np.sign(gone[:, None] - alive).mean() + 1) / 2
+    assert_settled(reported("fit"))
     assert area > floor and reported("gone_risk")["test_area_under_roc"] == pytest.approx(area, abs=0.01)
     assert all(0 <= row["risk"] <= 1 and (row["gone"] is None) == (row["split"] == "unlabelled") for row in scored)
     assert len(scored) == run_sql(
