@@ -51,6 +51,17 @@ def plain_decimal(number: str) -> str:
     return f"format_number({number}, '{_PLAIN_FORMAT}')"
 
 
+def integer_times(digits: str, factor: str) -> str:
+    """An integer of any length, as text, times a non-negative int. Beyond decimals, by long multiplication."""
+    last_first = f"reverse(regexp_extract_all({digits}, '[0-9]', 0))"
+    column = f"(cast(digit AS bigint) * {factor} + so_far.carry)"
+    product = f"""aggregate({last_first}, struct(0L AS carry, '' AS text),
+        (so_far, digit) -> struct({column} DIV 10 AS carry, concat({column} % 10, so_far.text) AS text),
+        so_far -> trim(LEADING '0' FROM concat(so_far.carry, so_far.text)))"""
+    signed = f"if(startswith({digits}, '-'), '-', '') || nullif({product}, '')"
+    return f"coalesce(cast(try_cast({digits} AS decimal(27, 0)) * {factor} AS string), {signed}, '0')"
+
+
 def is_finite(number: str) -> str:
     """Spark orders NaN above infinity, so one comparison rules out both."""
     return f"(abs({number}) < double('inf'))"

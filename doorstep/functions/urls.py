@@ -2,8 +2,8 @@
 
 from doorstep.functions.text import first_match
 
-# The generic URL syntax of RFC 3986, appendix B.
-_URL = r"^(?:([A-Za-z][A-Za-z0-9+.-]*+):)?(?://([^/?#]*+))?([^?#]*+)(?:\?([^#]*+))?"
+# The generic URL syntax of RFC 3986, appendix B, with the user and password left out of the host.
+_URL = r"^(?:([A-Za-z][A-Za-z0-9+.-]*+):)?(?://(?:[^/?#@]*+@)*+([^/?#]*+))?([^?#]*+)(?:\?([^#]*+))?"
 _PARTS = ("scheme", "host", "path", "query")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from doorstep.functions import money
-from doorstep.functions.areas import FLOOR_UNITS, token_before_unit
-from doorstep.functions.numbers import first_number_token, token_value
-from doorstep.functions.sql import assign, case, double, exprs, quote
+from doorstep.functions.areas import FLOOR_UNITS, LAND_UNITS, token_before_unit
+from doorstep.functions.numbers import TOKEN, WHOLE_TOKEN, first_number_token, is_positive, token_value
+from doorstep.functions.sql import assign, case, computed_once, double, exprs, quote
 from doorstep.functions.text import SPACE, matches, trimmed
 from doorstep.operators.cleaning import extract_prices
 from doorstep.scaling.joins import lookup
@@ -23,13 +23,33 @@ SCALE_WORDS = {
     1_000_000: r"mln|million|млн|миллион\p{L}*",
     1_000: r"ming|минг|тыс\p{L}*",
 }
-SQUARE_METRE = rf"{FLOOR_UNITS}|[mм]²"
+SQUARE_METRE = rf"{FLOOR_UNITS}|[mм]²|kvadrat(?:{SPACE}*+metr)?|квадрат"
+
+# Words before and after "square metre" that make a price one per square metre, and words for rooms and floors.
+PER_WORDS = "/|за|per|har|ҳар"
+FOR_WORDS = "uchun|учун|narxi|нархи|i?ga|и?га"
+COUNTED_WORDS = "xona|хона|комн|qavat|қават|этаж"
 
 # A reading is plausible if this share of the stored listings of its type has a price of that magnitude.
 MIN_SUPPORT = 0.01
 
 _GROUPED_THOUSANDS = r"^[0-9]{1,3}([.,])[0-9]{3}(?:\1[0-9]{3})++\z"
-_PER_SQUARE_METRE = rf"(?:/|за|per){SPACE}*+(?:1{SPACE}*+)?(?:{SQUARE_METRE})"
+_PER_SQUARE_METRE = (
+    rf"(?:(?<![0-9][.,]?)1|{PER_WORDS}|^){SPACE}*+(?:{SQUARE_METRE})"
+    rf"|(?<![0-9]{SPACE}?)(?:{SQUARE_METRE}){SPACE}*+(?:{FOR_WORDS})"
+)
+_OTHER_QUANTITY = (
+    rf"(?<![0-9])[0-9]{{1,2}}[-{SPACE}х]*(?:{COUNTED_WORDS})"
+    rf"|(?<![0-9])[0-9]{{1,4}}(?:[.,][0-9]++)?{SPACE}*+(?:{SQUARE_METRE}|{LAND_UNITS})(?!\p{{L}})"
+)
+_SCALE, _CURRENCY = (rf"(?:{'|'.join(words.values())})(?!\p{{L}})" for words in (SCALE_WORDS, CURRENCY_SPELLINGS))
+
+# A term is a number with its scale word, and a sum of money is a run of terms with the currency next to it.
+_TERM = rf"{WHOLE_TOKEN}(?:{SPACE}*+{_SCALE})?"
+_SUM = (
+    rf"(?:(?<!\p{{L}}){_CURRENCY}{SPACE}*+)?{WHOLE_TOKEN}(?:{SPACE}*+{_SCALE}\.?(?:{SPACE}*+{TOKEN})?)*+"
+    rf"(?:{SPACE}*+{_CURRENCY})?"
+)
 _KIND = f"lower({trimmed('property_type')})"
 
 
@@ -75,16 +95,24 @@ def repair_prices(offers: DataFrame, listings: DataFrame) -> DataFrame:
 def _stated_amounts(offers: DataFrame) -> DataFrame:
     """Add `amounts`: what the numeric price and the label each say, with the rules that it took to read them."""
     texts = assign(offers, label=f"lower({money.price_label('params')})", unit="lower(price.currency)")
-    tokens = assign(texts, token=first_number_token("label"), per_m2=matches("label", _PER_SQUARE_METRE))
+    prices = f"regexp_replace(label, {quote(f'{_PER_SQUARE_METRE}|{_OTHER_QUANTITY}')}, ';')"
+    sums = f"regexp_extract_all({prices}, {quote(_SUM)}, 0) AS sums"
+    found = texts.selectExpr("*", computed_once(sums, f"{matches('label', _PER_SQUARE_METRE)} AS per_m2"))
+    # Of several sums the first with a currency or a scale word is the price. A later one often converts it.
+    marked = f"get(filter(sums, sum -> {matches('sum', f'{_SCALE}|{_CURRENCY}')}), 0)"
+    phrased = assign(found, phrase=f"coalesce({marked}, get(sums, 0))")
+    terms = f"""transform(regexp_extract_all(phrase, {quote(_TERM)}, 0),
+        term -> struct({first_number_token("term")} AS token, {_scale("term")} AS scale))"""
     # Each text is searched on its own, so that a room count cannot fuse with the area after it.
-    areas = f"transform(concat(params.value, array(title)), text -> {token_before_unit('text', SQUARE_METRE)})"
+    described = f"regexp_replace(lower(text), {quote(_PER_SQUARE_METRE)}, ';')"
+    areas = f"transform(concat(params.value, array(title)), text -> {token_before_unit(described, SQUARE_METRE)})"
     parts = assign(
-        tokens,
-        number=token_value("token"),
-        grouped=matches("token", _GROUPED_THOUSANDS),
-        scale=_scale("label"),
+        phrased.selectExpr("*", computed_once(f"{terms} AS terms")),
+        number=token_value("get(terms, 0).token"),
+        grouped=matches("get(terms, 0).token", _GROUPED_THOUSANDS),
+        scale="get(terms, 0).scale",
         area=f"if(per_m2, get(array_compact({areas}), 0), '1')",
-        label_currency=_currency("label"),
+        label_currency=_currency("if(size(sums) > 1, phrase, label)"),
         unit_currency=_currency("unit"),
     )
     numeric = f"""struct(
@@ -92,7 +120,7 @@ def _stated_amounts(offers: DataFrame) -> DataFrame:
         coalesce(unit_currency, if(per_m2, NULL, label_currency)) AS currency,
         array('number_as_given') AS repairs)"""
     labelled = f"""struct(
-        if(grouped, cast(translate(token, '.,', '') AS double), number) * scale * {token_value("area")} AS amount,
+        {_total("terms")} * {token_value("area")} AS amount,
         coalesce(label_currency, unit_currency) AS currency,
         array(
             'from_label', if(grouped, 'separators', NULL), if(scale > 1, 'scale_word', NULL), if(per_m2, 'per_m2', NULL)
@@ -102,11 +130,21 @@ def _stated_amounts(offers: DataFrame) -> DataFrame:
     return assign(parts, amounts=f"array(if({repeats_label}, NULL, {numeric}), {labelled})")
 
 
+def _total(terms: str) -> str:
+    """The sum of terms for as long as their scales descend: `1 mlrd 200 mln`, but not the range `450 mln 500 mln`."""
+    grouped = matches("term.token", _GROUPED_THOUSANDS)
+    value = f"if({grouped}, cast(translate(term.token, '.,', '') AS double), {token_value('term.token')}) * term.scale"
+    return f"""aggregate({terms}, struct(0D AS total, double('inf') AS below),
+        (so_far, term) -> if(term.scale < so_far.below,
+            struct(so_far.total + {value} AS total, cast(term.scale AS double) AS below),
+            struct(so_far.total AS total, 0D AS below))).total"""
+
+
 def _readings(typical_rates: str) -> str:
     """Each usable one of `amounts` in each currency that it could have, with its value in UZS."""
     rate = f"coalesce(if(currency = 'USD', usd_to_uzs_rate, NULL), {typical_rates}[currency])"
     return f"""flatten(transform(
-        filter(amounts, stated -> stated.amount > 0 AND stated.amount < 1e16),
+        filter(amounts, stated -> {is_positive("stated.amount")}),
         stated -> transform(
             if(stated.currency IS NULL, array('USD', 'UZS'), array(stated.currency)),
             currency -> struct(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from doorstep.functions.numbers import integer_times
 from doorstep.functions.sql import quote
 from doorstep.functions.text import first_match, trimmed
 from doorstep.functions.urls import overridden, query_parameters, query_string, url_part
@@ -26,7 +27,7 @@ def expand_crawl_seeds(crawls: DataFrame, site: Site = BOARD) -> DataFrame:
     # The chunks are small but grow a thousandfold, so their partitions must not be merged by size.
     spread = chunks.repartition(crawls.sparkSession.sparkContext.defaultParallelism, "crawl_id", "first_page")
     pages = f"sequence(first_page, first_page + least({PAGES_PER_CHUNK - 1}, last_page - first_page))"
-    offset = "'offset=' || coalesce(given_offset, cast((page - 1) * page_size AS string))"
+    offset = f"'offset=' || coalesce(given_offset, {integer_times('page_size', '(page - 1)')})"
     params = f"concat_ws('&', before_offset, {offset}, before_page, 'page=' || page, after_page)"
     return spread.selectExpr("*", f"explode({pages}) AS page").selectExpr(
         "crawl_id",
@@ -58,7 +59,7 @@ def _request_templates(crawls: DataFrame, site: Site) -> DataFrame:
         "usable",
         "if(usable, max_pages, 1) AS last_page",
         f"concat({scheme}, '://', {host}, {quote(site.offers_path)}) AS endpoint",
-        f"coalesce(try_cast({limit} AS decimal(27, 0)), {site.page_size}) AS page_size",
+        f"coalesce({limit}, '{site.page_size}') AS page_size",
         "parameters['offset'] AS given_offset",
         *(f"{query_string('parameters', where)} AS {name}" for name, where in stretches.items()),
     )

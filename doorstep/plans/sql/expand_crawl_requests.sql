@@ -1,5 +1,5 @@
 WITH seeds AS (
-    SELECT *, regexp_extract(coalesce(category_url, ''), '^(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?',
+    SELECT *, regexp_extract(coalesce(category_url, ''), '^(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://(?:[^/?#]*@)?([^/?#]*))?([^?#]*)(?:\?([^#]*))?',
             ['scheme', 'host', 'path', 'query']) AS url,
         category_id IS NOT NULL OR starts_with(url['path'], '/api/') AS usable
     FROM crawls WHERE max_pages >= 1

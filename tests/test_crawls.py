@@ -2,11 +2,12 @@
 
 import random
 
+from doorstep.functions.numbers import integer_times
 from doorstep.operators.requests import expand_crawl_seeds
 from doorstep.plans import crawling
 from doorstep.sources.tables import read_table
 from tests.support.compare import by_key, tuples
-from tests.support.rows import crawl, frame, offer, page, write_tables
+from tests.support.rows import crawl, evaluate, frame, offer, page, write_tables
 
 ENDPOINT = "https://www.board.example/api/v1/offers/"
 INVALID = {"id": 99}
@@ -17,6 +18,9 @@ def test_second_page_requests(spark):
         (None, 3, ENDPOINT, "category_id=3&limit=40&offset=40&page=2"),
         ("/uy/?currency=USD&category_id=7&page=9", 3, ENDPOINT, "category_id=3&currency=USD&limit=40&offset=40&page=2"),
         ("/api/x?limit=20&&limit=08#a=b", None, ENDPOINT, "limit=08&offset=8&page=2"),
+        (f"/api/x?limit=-0{'9' * 40}", None, ENDPOINT, f"limit=-0{'9' * 40}&offset=-{'9' * 40}&page=2"),
+        # The user and password are made up for this test.
+        ("https://name:p@ss@www.board.example/api/", None, ENDPOINT, "limit=40&offset=40&page=2"),
         ("/api/x?limit=many&photos", None, ENDPOINT, "limit=many&offset=40&page=2&photos="),
         (
             "/api/x?offset=5&q=%D0%B4+100%+%2B%zz&a=b=c&a1=",
@@ -38,6 +42,12 @@ def test_second_page_requests(spark):
     assert list(by_key(requests, "crawl_id", "endpoint", "params").values()) == [case[2:] for case in cases]
 
 
+def test_offsets_of_any_length_are_exact(spark):
+    cases = [(digits, factor) for digits in ("+7", "9" * 27, "-" + "987" * 20) for factor in (0, 10, 2**31 - 2)]
+    found = evaluate(spark, integer_times("value.digits", "value.factor"), cases, "struct<digits: string, factor: int>")
+    assert found == [str(int(digits) * factor) for digits, factor in cases]
+
+
 def test_page_caps_and_missing_categories(spark):
     seeds = [
         crawl(1, category_id=3, max_pages=2501),

@@ -20,6 +20,16 @@ def test_each_kind_of_repair(spark):
         ((450, "UZS", "450млн"), (450e6, "UZS", "from_label,scale_word", True)),
         ((math.nan, "UZS", "1.300.000.000"), (1.3e9, "UZS", "from_label,separators", True)),
         ((950, "USD", "950 $ / m²"), (57_000, "USD", "from_label,per_m2", True)),
+        ((None, None, "50 000 $ (625 mln so'm)"), (50_000, "USD", "from_label,currency_spelling", True)),
+        ((None, "UZS", "1 mlrd 200 mln so'm"), (1.2e9, "UZS", "from_label,scale_word", True)),
+        ((None, "UZS", "1 млн 200 тыс сум"), (1.2e6, "UZS", "from_label,scale_word", False)),
+        ((None, "UZS", "450 mln 500 mln"), (450e6, "UZS", "from_label,scale_word", True)),
+        ((None, "USD", "800 $ 1 m2 uchun"), (48_000, "USD", "from_label,per_m2", True)),
+        ((None, "USD", "1 m² - 900 $"), (54_000, "USD", "from_label,per_m2", True)),
+        ((None, "USD", "61 m2 uchun $48 000"), (48_000, "USD", "from_label", True)),
+        ((None, "USD", "3 xonali, 50 000 $"), (50_000, "USD", "from_label", True)),
+        ((None, "USD", "50 ming 3 xonali"), (50_000, "USD", "from_label,scale_word", True)),
+        ((1e17, "UZS", None), (1e17, "UZS", "number_as_given", False)),
         ((1, "USD", "48 000"), (48_000, "USD", "from_label", True)),
         ((45_000, None, None), (45_000, "USD", "currency_from_market", True)),
         ((700e6, None, None), (700e6, "UZS", "currency_from_market", True)),
