@@ -16,16 +16,23 @@ MORE_CITY_SPELLINGS = {"djizak": "Jizzakh", "termiz": "Termez"}
 COUNTRY_WORDS = r"uzbekistan|o'?zbekiston"
 CITY_PREFIXES = r"g\. ?|g |gorod "
 CITY_SUFFIXES = r"shahri|shahar|sh\.|city"
+DISTRICT_PREFIXES = r"rayon |r-n\.? ?"
 DISTRICT_SUFFIXES = r"tumani|tuman|rayoni|rayon|r-n|district"
 STREET_PREFIXES = r"ul\. ?|ul |ulitsa |pr\. ?|pr-t |prospekt |per\. ?|massiv "
 STREET_SUFFIXES = r"ko'?chasi|shoh ko'?chasi|massivi|mavzesi|ulitsa|street|avenue"
+QUARTER_WORDS = r"mavze(?:si)?|daha(?:si)?|kvartali?|mikrorayon|mkr"
 HOUSE_PREFIXES = r"dom |d\. ?|uy "
 FLAT_PREFIXES = r"kv\. ?|kv |kvartira |xonadon "
 
+# Words after which a number is part of a street's name: months, and "years" as in "50 years of".
+COMMEMORATIVE_WORDS = r"(?:yanvar|fevral|mart|aprel|may|iyun|iyul|avgust|senty?abr|okty?abr|noyabr|dekabr)y?a?|let|yillik"
+
 _NUMBER = r"[0-9]++(?:[a-z]\b)?(?:/[0-9]++)?"
 _PART_START = r"(?:^|,) ?"
 _PART_END = r"(?= ?(?:,|$))"
 _NAME = r"[a-z][^,0-9]*?"
+_ORDINAL = r"[0-9]{1,3}(?:-?(?:go|ya|y|chi|[a-z]))?[ -]"
+_POSTCODE = r"\b(?:indeks:? ?)?[0-9]{6}\b"
 
 _CITIES = {
     spelling.translate(str.maketrans(CYRILLIC_TO_LATIN)): city
@@ -36,17 +43,26 @@ _ANY_CITY = "|".join(_CITIES)
 _CITY = rf"(?:{CITY_PREFIXES})?({_ANY_CITY})(?: (?:{CITY_SUFFIXES}))?"
 
 # For each field, the patterns that can capture it, the most reliable first.
-_IGNORED = rf"{_PART_START}(?:{COUNTRY_WORDS}){_PART_END}|\b(?:{FLAT_PREFIXES}){_NUMBER}"
+_IGNORED = (
+    rf"{_PART_START}(?:{COUNTRY_WORDS}){_PART_END}",
+    rf"\b(?:{FLAT_PREFIXES}){_NUMBER}|\b{_NUMBER}-xonadon\b",
+    rf",? ?{_POSTCODE}",
+)
 _CITY_PATTERNS = (
     rf"{_PART_START}{_CITY}{_PART_END}",
     rf"^{_CITY} (?![0-9]|(?:{STREET_SUFFIXES}|{DISTRICT_SUFFIXES})\b)(?!.*, ?(?:{_ANY_CITY}){_PART_END})",
 )
 _DISTRICT_PATTERNS = (
     rf"{_PART_START}({_NAME}) (?:{DISTRICT_SUFFIXES})\b",
+    rf"{_PART_START}(?:{DISTRICT_PREFIXES})({_NAME})(?:{_PART_END}|(?= (?:{STREET_PREFIXES}|[0-9])))",
     rf"(?<=[0-9 -]uy), ?({_NAME})$",
 )
 _STREET_PATTERNS = (
-    rf"\b(?:{STREET_PREFIXES})({_NAME})(?: (?:{HOUSE_PREFIXES})?[0-9]|{_PART_END})",
+    rf"\b(?:{STREET_PREFIXES})((?:{_ORDINAL}(?!uy\b))?{_NAME})(?: (?:{HOUSE_PREFIXES})?[0-9]|{_PART_END})",
+    rf"{_PART_START}((?:{_NAME}[ -])?{_ORDINAL}(?:{QUARTER_WORDS}))\b",
+    rf"{_PART_START}((?:{_NAME} )?(?:kvartal|mikrorayon) [0-9]++)(?=[^0-9]++[0-9])",
+    rf"{_PART_START}({_ORDINAL}(?=(?:{COMMEMORATIVE_WORDS})\b|.*[0-9]){_NAME}) (?:{STREET_SUFFIXES})\b",
+    rf"{_PART_START}({_ORDINAL}(?=(?:{COMMEMORATIVE_WORDS})\b){_NAME})[ ,]++(?:{HOUSE_PREFIXES})?[0-9]",
     rf"{_PART_START}(?:{_NUMBER} )?({_NAME}) (?:{STREET_SUFFIXES})\b",
     rf"{_PART_START}(?!{HOUSE_PREFIXES})({_NAME})[ ,-]++(?:{HOUSE_PREFIXES})?[0-9]",
     rf"{_PART_START}{_NUMBER} ({_NAME}){_PART_END}",
@@ -62,7 +78,8 @@ def parse_address_fields(listings: DataFrame) -> DataFrame:
     """(id, address_raw, city, district, street, house_number), each null if the address does not give it.
 
     Names come out in Latin letters, so that `ул. Бобур, 5` and `Bobur ko'chasi 5` agree. Parts are
-    recognised by their marker words and removed in turn: country, city, district, then street and house.
+    recognised by their marker words and removed in turn: country, flat and postcode, city, district,
+    street, and last the house. So a number in a street's or quarter's name is never taken for the house.
     A city must stand on its own or lead the address, so a street named after one stays a street.
     """
 
@@ -74,10 +91,12 @@ def parse_address_fields(listings: DataFrame) -> DataFrame:
 
     cities = f"map({quote_all(chain.from_iterable(_CITIES.items()))})"
     parsed = assign(listings, rest=latinized("address_raw"))
-    parsed = assign(parsed, rest=without(_IGNORED))
+    parsed = assign(parsed, rest=without(*_IGNORED))
     parsed = assign(parsed, city=f"{cities}[{first_of(_CITY_PATTERNS)}]", rest=without(*_CITY_PATTERNS))
     parsed = assign(parsed, district=f"initcap({first_of(_DISTRICT_PATTERNS)})", rest=without(*_DISTRICT_PATTERNS))
-    parsed = assign(parsed, street=f"initcap({first_of(_STREET_PATTERNS)})", house_number=first_of(_HOUSE_PATTERNS))
+    parsed = assign(parsed, street=first_of(_STREET_PATTERNS))
+    parsed = assign(parsed, rest="coalesce(overlay(rest, ',', instr(rest, street), length(street)), rest)")
+    parsed = assign(parsed, street="initcap(street)", house_number=first_of(_HOUSE_PATTERNS))
     return parsed.selectExpr("id", "address_raw", "city", "district", "street", "house_number")
 
 
@@ -117,10 +136,3 @@ def unify_district_names(listings: DataFrame, geocoded: DataFrame) -> DataFrame:
         "listings",
         "geocoder_hits",
     )
-
-
-def _latin_city_names() -> dict[str, str]:
-    letters = str.maketrans(CYRILLIC_TO_LATIN)
-    return {
-        spelling.translate(letters): city for city, spellings in CITY_SPELLINGS.items() for spelling in spellings
-    } | MORE_CITY_SPELLINGS

@@ -1,7 +1,13 @@
 """Suggesting points for unlocated listings from located ones with a similar address.
 
-Similarity is the Jaccard index of the addresses' meaningful words. The search is exact and runs on
-distinct word sets, so an address that many listings share is compared once.
+Similarity is the Jaccard index of the addresses' meaningful words. The search runs on distinct word
+sets, so an address that many listings share is compared once.
+
+Each address is signed with its first few words under many random orders of all words: a bottom-k
+MinHash, for several k. The more two addresses share, the longer their common signatures, and the longer
+a signature, the fewer others have it. A signature is answered by its shortest located addresses,
+which it proves to be the most similar, and those candidates are checked exactly. So the work per
+address is bounded, whatever its length and however common its words.
 """
 
 from pyspark.sql import DataFrame
@@ -9,104 +15,66 @@ from pyspark.sql import DataFrame
 from doorstep.functions.places import address_tokens
 from doorstep.functions.sql import computed_once, double, exprs
 from doorstep.scaling.joins import lookup
+from doorstep.scaling.ranking import top_per_group
+from doorstep.scaling.skew import spread
 from doorstep.scaling.staging import stage
 
-# Word sets up to this size are matched through their subsets, of which they have a few hundred at most.
-SHORT_WORDS = 10
+# The numbers of words in an address's signatures, and how many located addresses answer for one signature.
+SIGNATURE_WORDS = (1, 2, 3, 4, 6, 9, 14, 24)
+ANSWERS_PER_SIGNATURE = 3
+
 
+def fuzzy_address_matches(listings: DataFrame, min_similarity: float = 0.6, orders: int = 40) -> DataFrame:
+    """(id, match_id, similarity, lon, lat) for unlocated listings that have a similar enough located one.
 
-def fuzzy_address_matches(listings: DataFrame, min_similarity: float = 0.6) -> DataFrame:
-    """(id, match_id, similarity, lon, lat) for each unlocated listing with a similar enough located one."""
-    worded = listings.selectExpr(
-        "id", "location", computed_once(f"sort_array({address_tokens('address_raw')}) AS words")
-    ).where("size(words) > 0")
-    addresses = stage(
-        worded.groupBy("words").agg(
-            *exprs(
-                "min(struct(id, location)) FILTER (WHERE location IS NOT NULL) AS home",
-                "any(location IS NULL) AS wanted",
-            )
-        ),
-        longest="coalesce(max(size(words)), 0)",
+    Every match is checked exactly, and is nearly always a best one. More `orders` make a miss rarer.
+    """
+    worded = (
+        listings.selectExpr("id", "location", computed_once(f"{address_tokens('address_raw')} AS tokens"))
+        .where("size(tokens) > 0")
+        .selectExpr("id", "location", "sort_array(transform(tokens, token -> xxhash64(token))) AS words")
+        .selectExpr("*", "xxhash64(words) AS address")
     )
-    threshold = double(min_similarity)
-    candidates = _matches_by_subset(addresses.frame.where(f"size(words) <= {SHORT_WORDS}"), threshold)
-    if addresses.totals["longest"] > SHORT_WORDS:
-        # Any pair with a long address; the other one cannot be much shorter.
-        longer = addresses.frame.where(f"size(words) / {SHORT_WORDS + 1} >= {threshold}")
-        candidates = candidates.unionByName(_matches_by_rare_word(longer, threshold))
+    home = "min(struct(id, location)) FILTER (WHERE location IS NOT NULL) AS home"
+    addresses = stage(worded.groupBy("address", "words").agg(*exprs(home, "any(location IS NULL) AS wanted")))
+    wanted, located = (addresses.frame.where(side) for side in ("wanted", "home IS NOT NULL"))
 
+    offered = _signatures(located, min_similarity, orders)
+    answers = top_per_group(offered, ["signature"], "size, xxhash64(signature, address)", ANSWERS_PER_SIGNATURE)
+    candidates = (
+        _signatures(wanted, min_similarity, orders)
+        .join(stage(answers.selectExpr("signature", "address AS other")).hinted, "signature")
+        .select("address", "other")
+        .distinct()
+    )
+    others = addresses.narrowed(located.selectExpr("address AS other", "words AS other_words", "home"))
     best = (
-        candidates.where(f"similarity >= {threshold}")
-        .groupBy("words")
+        candidates.join(addresses.narrowed(wanted.select("address", "words")).hinted, "address")
+        .join(others.hinted, "other")
+        .selectExpr("*", computed_once("size(array_intersect(words, other_words)) AS shared"))
+        .selectExpr("*", "shared / (size(words) + size(other_words) - shared) AS similarity")
+        .where(f"similarity >= {double(min_similarity)}")
+        .groupBy("address")
         .agg(*exprs("min(struct(-similarity, home, similarity)) AS best"))
     )
-    return lookup(worded.where("location IS NULL"), stage(best), ["words"], ["id"], "inner").selectExpr(
+    return lookup(worded.where("location IS NULL"), stage(best), ["address"], ["id"], "inner").selectExpr(
         "id", "best.home.id AS match_id", "best.similarity", "best.home.location.*"
     )
 
 
-def _matches_by_subset(addresses: DataFrame, threshold: str) -> DataFrame:
-    """Candidates (words, home, similarity) that include each wanted address's best, without forming pairs.
-
-    The words that two addresses share are a subset of both. Among the located addresses that contain a
-    given subset, the shortest is the most similar, so one per subset is enough.
-    """
-    chosen_words = "array_join(filter(words, (word, at) -> bit_get(mask, at) = 1), ' ')"
-    subsets = (
-        addresses.selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS mask")
-        .where(f"bit_count(mask) / size(words) >= {threshold}")
-        .selectExpr("*", computed_once(f"{chosen_words} AS subset"))
-    )
-    shortest = (
-        subsets.where("home IS NOT NULL")
-        .groupBy("subset")
-        .agg(*exprs("min(struct(size(words) AS size, home)) AS other"))
-    )
-    return lookup(subsets.where("wanted"), stage(shortest), ["subset"], ["words"], "inner").selectExpr(
-        "words", "other.home", f"{_jaccard('bit_count(mask)', 'other.size')} AS similarity"
-    )
-
-
-def _matches_by_rare_word(addresses: DataFrame, threshold: str) -> DataFrame:
-    """The same for addresses of any length, by prefix and position filtering (Xiao et al., WWW 2008).
+def _signatures(addresses: DataFrame, min_similarity: float, orders: int) -> DataFrame:
+    """(address, size, signature). All of an address's words are always one of its signatures.
 
-    With words ordered rarest first, similar addresses share one of their first few words. Located
-    addresses of one size that have the same word at the same place form a class with a known best case.
-    One member of each class is compared first; the others only where the best case would beat the best
-    match so far. So a phrase that a great many addresses repeat does not pair them all up.
+    Signatures of under three words are only made for addresses so short that a match may share no more.
     """
-    uses = addresses.selectExpr("*", "explode(words) AS word")
-    rarity = stage(uses.groupBy("word").agg(*exprs("count(*) AS uses")))
-    leads = stage(
-        lookup(uses, rarity, ["word"], ["words"], "inner")
-        .selectExpr(
-            "words",
-            "home",
-            "wanted",
-            "word",
-            "row_number() OVER (PARTITION BY words ORDER BY uses DESC, word) AS remaining",
-        )
-        .where(f"remaining / size(words) >= {threshold}")
+    useful = f"k -> k < size(words) AND (k >= 3 OR k / size(words) >= {double(min_similarity)})"
+    lengths = f"filter(array({', '.join(map(str, SIGNATURE_WORDS))}), {useful})"
+    shuffled = f"""transform(if(size(lengths) > 0, sequence(1, {orders}), array()),
+        order -> sort_array(transform(words, word -> struct(xxhash64(word, order) AS draw, word AS word))).word)"""
+    leads = "flatten(transform(shuffled, lead -> transform(lengths, k -> xxhash64(sort_array(slice(lead, 1, k))))))"
+    return (
+        spread(addresses, "address")
+        .selectExpr("address", "words", f"{lengths} AS lengths")
+        .selectExpr("*", f"{shuffled} AS shuffled")
+        .selectExpr("address", "size(words) AS size", f"explode_outer(array_union({leads}, array(address))) AS signature")
     )
-    kind = ["word", "other_size", "other_remaining"]
-    located = leads.frame.where("home IS NOT NULL").selectExpr(
-        "word", "size(words) AS other_size", "remaining AS other_remaining", "struct(home, words) AS other"
-    )
-    classes = stage(located.groupBy(*kind).agg(*exprs("min(other) AS other")))
-    similarity = f"{_jaccard('size(array_intersect(words, other.words))', 'other_size')} AS similarity"
-    sampled = stage(
-        lookup(leads.frame.where("wanted").drop("home", "wanted"), classes, ["word"], ["words"], "inner")
-        .selectExpr("*", f"{_jaccard('least(remaining, other_remaining)', 'other_size')} AS best_case")
-        .where(f"best_case >= {threshold}")
-        .selectExpr("*", similarity)
-        .selectExpr("*", "max(similarity) OVER (PARTITION BY words) AS best_so_far")
-    ).frame
-    promising = sampled.where("best_case > best_so_far").selectExpr("words", *kind)
-    searched = lookup(promising, leads.narrowed(located), kind, ["words"], "inner").selectExpr("*", similarity)
-    candidate = ["words", "other.home", "similarity"]
-    return searched.selectExpr(*candidate).unionByName(sampled.selectExpr(*candidate))
-
-
-def _jaccard(shared: str, other_size: str) -> str:
-    return f"{shared} / (size(words) + {other_size} - {shared})"

@@ -28,6 +28,16 @@ def test_address_forms(spark):
         "Yoshlik-2": (None, None, "Yoshlik", "2"),
         "Navoiy ko'chasi 12": (None, None, "Navoiy", "12"),
         "Buxoro yo'li 3, Toshkent": ("Tashkent", None, "Buxoro Yo'li", "3"),
+        "8 Mart ko'chasi 5": (None, None, "8 Mart", "5"),
+        "8 Mart ko'chasi": (None, None, "8 Mart", None),
+        "ул. 8 Марта, 12": (None, None, "8 Marta", "12"),
+        "Нукус, 40 лет Победы 3а": ("Nukus", None, "40 Let Pobedi", "3a"),
+        "100100, Toshkent, Bobur ko'chasi 5": ("Tashkent", None, "Bobur", "5"),
+        "Bobur ko'chasi 5, 12-xonadon, Toshkent 100100": ("Tashkent", None, "Bobur", "5"),
+        "Yunusobod 4-mavze, 15": (None, None, "Yunusobod 4-mavze", "15"),
+        "Чиланзар квартал 7, дом 2": (None, None, "Chilanzar Kvartal 7", "2"),
+        "район Чиланзар": (None, "Chilanzar", None, None),
+        "Ташкент, р-н Олмазор ул. Ёшлик 9": ("Tashkent", "Olmazor", "Yoshlik", "9"),
         "Фергана": ("Fergana", None, None, None),
         " ": (None, None, None, None),
     }
@@ -83,7 +93,7 @@ def words(address: str | None) -> set[str]:
     } - set(STOP_WORDS)
 
 
-def assert_best_matches(spark, ads: list[dict]) -> None:
+def assert_best_matches(spark, ads: list[dict], share: float = 1) -> None:
     located = {ad["id"]: (words(ad["address_raw"]), ad["location"]) for ad in ads if ad["location"]}
     unlocated = {ad["id"]: words(ad["address_raw"]) for ad in ads if not ad["location"] and words(ad["address_raw"])}
     best = {
@@ -91,10 +101,12 @@ def assert_best_matches(spark, ads: list[dict]) -> None:
         for name, own in unlocated.items()
     }
     found = records(fuzzy_address_matches(frame(spark, "listings", ads)))
-    assert sorted(match["id"] for match in found) == sorted(name for name in best if best[name] >= 0.6)
+    assert len({match["id"] for match in found}) == len(found)
+    at_their_best = sum(match["similarity"] == best[match["id"]] for match in found)
+    assert at_their_best >= share * sum(similarity >= 0.6 for similarity in best.values()) > 0
     for match in found:
         own, (other, location) = unlocated[match["id"]], located[match["match_id"]]
-        assert match["similarity"] == pytest.approx(len(own & other) / len(own | other)) == best[match["id"]]
+        assert match["similarity"] == len(own & other) / len(own | other) >= 0.6
         assert point(match["lon"], match["lat"]) == location
 
 
@@ -113,4 +125,13 @@ def test_addresses_of_any_length_get_their_best_match(spark, either_size):
         )
         for n in range(600)
     ]
-    assert_best_matches(spark, ads)
+    assert_best_matches(spark, ads, share=0.95)
+
+
+def test_long_addresses_of_common_words_find_a_match_at_the_threshold(spark):
+    chance, ads = random.Random(5), []
+    for n in range(600):
+        chosen = [f"soz{number}" for number in chance.sample(range(200), 15)]
+        ads += [listing(n, address_raw=" ".join(chosen[:12]), location=point(n, 0))]
+        ads += [listing(f"lost {n}", address_raw=" ".join(chosen[3:]), location=None)]
+    assert_best_matches(spark, ads, share=0.95)
