@@ -20,3 +20,9 @@ def utc_month(moment: str) -> str:
 
 def micros_between(start: str, end: str) -> str:
     return f"(unix_micros({end}) - unix_micros({start}))"
+
+
+def period_number(moment: str, hours: int) -> str:
+    """How many whole periods of this length lie between 1970 and a moment."""
+    length = f"{hours * HOUR_MICROS}L"
+    return f"((unix_micros({moment}) - pmod(unix_micros({moment}), {length})) DIV {length})"

@@ -24,6 +24,8 @@ MIN_IMPORTANCE = 0.05
 # The parts of a hit's address that can name its district, the most specific first.
 DISTRICT_PARTS = ("city_district", "suburb", "borough", "county", "town", "city")
 
+SET_BY_GEOCODING = ["location", "district", "nearest_metro_meters", "geocode_status"]
+
 _HIT = fields("lon", "lat", "importance", "display_name", address=fields("country_code", *DISTRICT_PARTS))
 
 
@@ -118,15 +120,24 @@ def geocode_answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def geocode_listings(listings: DataFrame, answers: Sized, run_time: datetime, site: Site = BOARD) -> DataFrame:
+def newest_answers(answers: DataFrame) -> DataFrame:
+    """Of `geocode_answers`, the one with the greatest lookup id for each query. Works on a stream too."""
+    newest = "max_by(struct(lookup_id, outcome, found), lookup_id) AS newest"
+    return answers.groupBy("query_text").agg(*exprs(newest)).selectExpr("query_text", "newest.*")
+
+
+def geocode_listings(
+    listings: DataFrame, answers: Sized, run_time: datetime, site: Site = BOARD, rows: int | None = None
+) -> DataFrame:
     """All listings after applying `geocode_answers`, with the `outcome` of each.
 
     That is `geocoded`, `not_found`, `pending` (no usable answer yet, so it is asked again) or
-    `skipped` (no candidate). A failed request thus holds back only its own listings.
+    `skipped` (no candidate). A failed request thus holds back only its own listings. `rows`, a bound on
+    the number of listings, saves a pass over them.
     """
     candidate = needs_geocoding(site)
     asked = build_geocode_queries(listings, f"if({candidate}, address_raw, NULL)", f"if({candidate}, title, NULL)")
-    answered = lookup(asked, answers, ["query_text"], ["id"], only=candidate)
+    answered = lookup(asked, answers, ["query_text"], ["id"], rows=rows)
     outcome = f"""CASE
         WHEN NOT ({candidate}) THEN 'skipped'
         WHEN query_text IS NULL THEN 'not_found'

@@ -25,10 +25,12 @@ def listing_history(sightings: DataFrame) -> DataFrame:
     """One `version` per run of an ad's consecutive sightings with the same price, currency and status."""
     state = f"struct({finite('price_original')} AS price_original, currency_original, status) AS state"
     states = sightings.where("source_id IS NOT NULL").selectExpr(*AD_KEY, *TIMELINE, state)
-    series = Series(states, BY_AD, TIMELINE)
-    counted = series.scan(
-        states.distinct(), previous=last_before("state"), earlier=sum_before("1"), total=sum_overall("1")
-    )
+    series = Series(states, BY_AD, TIMELINE, rows=sightings.count())
+    # Copies are neighbours within one slice, so they go in the same shuffle that the windows need.
+    sliced, window = series.sliced(states)
+    place = struct_of(ARRIVAL)
+    originals = sliced.selectExpr("*", f"lag({place}) OVER ({window}) <=> {place} AS copy").where("NOT copy")
+    counted = series.scan(originals, previous=last_before("state"), earlier=sum_before("1"), total=sum_overall("1"))
     starts = counted.where("NOT (previous <=> state)")
     return series.scan(starts, versions=sum_before("1"), next=first_after("struct(seen_at, earlier)")).selectExpr(
         *AD_KEY,

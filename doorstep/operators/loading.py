@@ -15,7 +15,7 @@ from doorstep.functions.numbers import overflows, stored_as
 from doorstep.functions.sql import assign, exprs, instant, struct_of
 from doorstep.scaling.joins import outer_join
 from doorstep.scaling.staging import Sized
-from doorstep.schemas import AD_KEY, AREA, BY_AD, LISTING_COLUMNS, PRICE, TEXT_LIMITS
+from doorstep.schemas import AD_KEY, AREA, BY_AD, PRICE, TEXT_LIMITS
 
 # The order in which the rows of the load batches take effect.
 ARRIVAL = ["batch_id", "pos"]
@@ -69,9 +69,30 @@ def fold_sightings(sightings: DataFrame, order: Sequence[str] = ARRIVAL) -> Data
 
 
 def upsert_listings(listings: DataFrame, folded: Sized, run_time: datetime) -> DataFrame:
-    """The listings after the folded sightings. Every inserted or matched row is stamped with the run time."""
+    """The listings after the folded sightings. Inserted and matched rows are `sighted`, and stamped."""
     merged = outer_join(listings, folded.narrowed(folded.frame.selectExpr(*AD_KEY, "seen")), BY_AD)
-    return apply_sightings(merged, run_time).selectExpr(*LISTING_COLUMNS)
+    return apply_sightings(merged, run_time).selectExpr(*listings.columns, "seen IS NOT NULL AS sighted")
+
+
+def patch_listings(listings: DataFrame, patches: Sized) -> DataFrame:
+    """The listings with the columns of `patches` replaced in the ads that it has. An unknown ad is inserted."""
+    columns = [column for column in patches.frame.columns if column not in AD_KEY]
+    packed = patches.narrowed(patches.frame.selectExpr(*AD_KEY, f"{struct_of(columns)} AS patch"))
+    patched = {column: f"if(patch IS NULL, {column}, patch.{column})" for column in columns}
+    return assign(outer_join(listings, packed, BY_AD), **patched).drop("patch")
+
+
+def count_sightings(sightings: DataFrame) -> tuple[int, int]:
+    """How many distinct rows have an id, and how many have none.
+
+    Positions are gathered into bitmaps, which combine before the shuffle.
+    """
+    mark = "shiftleft(1L, pos & 63)"
+    bitmaps = sightings.groupBy("batch_id", *exprs("shiftright(pos, 6)")).agg(
+        *exprs(f"bit_or({mark}) AS present", f"bit_or(if(source_id IS NULL, {mark}, 0)) AS keyless")
+    )
+    totals = (f"coalesce(sum(bit_count({bitmap})), 0)" for bitmap in ("present ^ keyless", "keyless"))
+    return tuple(bitmaps.selectExpr(*totals).first())
 
 
 def apply_sightings(merged: DataFrame, run_time: datetime) -> DataFrame:

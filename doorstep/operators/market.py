@@ -122,18 +122,20 @@ def metro_distance_premium(listings: DataFrame, bands: Sequence[int] = (0, 500,
 
 def price_outliers(listings: DataFrame, max_score: float = 3.5, min_peers: int = 10) -> DataFrame:
     """Listings whose log price per m² is far from their peers', by a z-score that outliers cannot distort."""
-    priced = listings.where(f"{PRICED} AND {all_given(PEERS)}").selectExpr("id", *PEERS, f"{UNIT_PRICE} AS unit_price")
+    comparable = listings.where(f"{PRICED} AND {all_given(PEERS)}")
+    staged = stage(comparable.selectExpr("id", *PEERS, f"{UNIT_PRICE} AS unit_price"))
+    priced, rows = staged.frame, staged.rows
     centres = stage(
-        medians(priced, PEERS, "ln(unit_price)")
+        medians(priced, PEERS, "ln(unit_price)", rows)
         .where(f"size >= {min_peers}")
         .selectExpr(*PEERS, "size", "median AS centre"),
         listings="coalesce(sum(size), 0)",
     )
-    centred = lookup(priced, centres, PEERS, ["id"], "inner")
+    centred = lookup(priced, centres, PEERS, ["id"], "inner", rows)
     spreads = medians(centred, [*PEERS, "centre"], "abs(ln(unit_price) - centre)", centres.totals["listings"])
     score = f"(ln(unit_price) - centre) / ({double(MAD_TO_SIGMA)} * median)"
     return (
-        lookup(priced, stage(spreads.where("median > 1e-6")), PEERS, ["id"], "inner")
+        lookup(priced, stage(spreads.where("median > 1e-6")), PEERS, ["id"], "inner", rows)
         .selectExpr("id", "unit_price", "size AS peers", f"{score} AS score")
         .where(f"abs(score) > {double(max_score)}")
         .selectExpr("*", "if(score < 0, 'low', 'high') AS side")

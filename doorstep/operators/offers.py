@@ -20,6 +20,8 @@ from doorstep.settings import BOARD, Site
 # What identifies an offer in the log of pages.
 POSITION = ["crawl_id", "page", "pos"]
 
+REJECTED_COLUMNS = ["crawl_id", "page", "attempt", "pos", "reject_reason", "offer_json"]
+
 _PARAMS = f"array<{fields('name', 'key', 'value')}>"
 _OFFER = fields("id", "sku", "url", "full_url", "relative_url", "title", "price", params=_PARAMS)
 _PRICE = fields("arrange", "value", "amount", "price", "currency")
@@ -83,9 +85,7 @@ def normalize_offers(offers: DataFrame, site: Site = BOARD) -> DataFrame:
 
 def rejected_offers(offers: DataFrame) -> DataFrame:
     """What goes into the quarantine."""
-    return offers.where("reject_reason IS NOT NULL").selectExpr(
-        "crawl_id", "page", "attempt", "pos", "reject_reason", "offer_json"
-    )
+    return offers.where("reject_reason IS NOT NULL").selectExpr(*REJECTED_COLUMNS)
 
 
 def _url(site: Site) -> str:

@@ -57,8 +57,8 @@ def probe_history(probe_attempts: DataFrame) -> DataFrame:
 def deactivate_listings(listings: DataFrame, gone_ids: Sized, run_time: datetime, site: Site = BOARD) -> DataFrame:
     """Make the site's active listings with a gone id inactive. Adds the flags `was_active` and `retired`."""
     gone = gone_ids.narrowed(gone_ids.frame.selectExpr("source_id", "true AS retired"))
-    marked = lookup(listings, gone, ["source_id"], spread_by=[], only=is_active_on(site))
-    flagged = assign(marked, was_active=is_active_on(site), retired="retired IS TRUE")
+    marked = lookup(listings, gone, ["source_id"], spread_by=[])
+    flagged = assign(marked, was_active=is_active_on(site), retired=f"(retired AND {is_active_on(site)}) IS TRUE")
     return update_listings(flagged, "retired", run_time, status="'inactive'")
 
 

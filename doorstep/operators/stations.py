@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.functions.geo import chord, chord_of, meters_between, position
 from doorstep.functions.numbers import finite
-from doorstep.functions.sql import computed_once, double, exprs
+from doorstep.functions.sql import assign, computed_once, double, exprs
 from doorstep.functions.text import non_empty, trimmed
 from doorstep.functions.variants import (
     DOCUMENT,
@@ -26,6 +26,12 @@ from doorstep.scaling.point_tree import Grid
 from doorstep.scaling.quantiles import medians
 from doorstep.scaling.staging import measure, stage
 
+UNMEASURED = "location IS NOT NULL AND nearest_metro_meters IS NULL"
+MEASURED = "location IS NOT NULL AND nearest_metro_meters IS NOT NULL"
+
+# A stored distance that is off by more than this many metres is out of date.
+STALE_METERS = 100
+
 _ELEMENT = fields("type", "id", "lon", "lat", tags=fields("name"))
 
 
@@ -97,9 +103,11 @@ def nearest_stations(listings: DataFrame, stations: DataFrame, count: int = 3) -
     return found.selectExpr("id", "rank", "site.id AS station_id", "site.name AS station_name", "score AS meters")
 
 
-def stale_station_distances(listings: DataFrame, merged_stations: DataFrame, tolerance: int = 100) -> DataFrame:
+def stale_station_distances(
+    listings: DataFrame, merged_stations: DataFrame, tolerance: int = STALE_METERS
+) -> DataFrame:
     """Listings whose stored distance is more than `tolerance` metres off, given `upsert_stations`' result."""
-    stored = listings.where("location IS NOT NULL AND nearest_metro_meters IS NOT NULL")
+    stored = listings.where(MEASURED)
     measured = nearest_station(
         stored.selectExpr("id", "location", "nearest_metro_meters AS stored_meters"), merged_stations
     )
@@ -112,6 +120,20 @@ def stale_station_distances(listings: DataFrame, merged_stations: DataFrame, tol
     )
 
 
+def remeasure_station_distances(
+    listings: DataFrame, stations: DataFrame, run_time: datetime, tolerance: int = STALE_METERS
+) -> DataFrame:
+    """Replace the stored distances that are more than `tolerance` metres off. Only those get a non-null `station`.
+
+    Adds `stored_meters`, the distance before. A missing distance stays missing.
+    """
+    measured = nearest_station(listings, stations, "if(nearest_metro_meters IS NULL, NULL, location)")
+    stale = f"abs(station_meters - cast(nearest_metro_meters AS bigint)) > {tolerance}"
+    judged = assign(measured, station=f"if({stale}, station, NULL)", stored_meters="nearest_metro_meters")
+    updated = update_listings(judged, "station IS NOT NULL", run_time, nearest_metro_meters="station_meters")
+    return updated.drop("station_meters")
+
+
 def station_catchments(listings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: active listings within 500 and 1000 m, and the median price per m² of the apartments for sale."""
     near, far = double(chord_of(500)), double(chord_of(1000))

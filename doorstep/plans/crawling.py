@@ -8,10 +8,9 @@ from doorstep.plans.steps import crawled_offers, quarantining
 from doorstep.run import Run, report
 from doorstep.scaling.series import Series, sum_before
 from doorstep.scaling.staging import stage
-from doorstep.schemas import TABLES
 from doorstep.settings import Site
 from doorstep.sources import landing
-from doorstep.sources.tables import read_table
+from doorstep.sources.tables import landed_parts, read_table
 
 _FLAT_OFFER = [
     "crawl_id",
@@ -39,7 +38,8 @@ def import_landing_files(spark: SparkSession, input_dir: str, output_dir: str |
     """
     run = Run(spark, input_dir, output_dir)
     lines = landing.parse_landed_lines(landing.read_landed_lines(spark, input_dir))
-    return landing.import_lines(lines, run.table("page_attempts"), run.table("corrupt_lines"))
+    stored_elsewhere = landed_parts(spark, "page_attempts", run.output_dir)
+    return landing.import_lines(lines, run.table("page_attempts"), run.table("corrupt_lines"), stored_elsewhere)
 
 
 def resolve_page_attempts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -85,23 +85,25 @@ def offer_schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 def fetch_offers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each crawl's request log into its valid offers, each once, up to where the crawl must stop.
 
-    Writes them as `raw_offers` for the cleaning job, and the invalid ones as `rejected_offers`.
+    Adds them to `raw_offers` for the cleaning job, where other crawls stay, and the invalid ones to `rejected_offers`.
     """
     run = Run(spark, input_dir, output_dir)
-    on_kept_pages = crawls.truncate_crawls(crawled_offers(run))
+    page_attempts = run.read("page_attempts")
+    on_kept_pages = crawls.truncate_crawls(crawled_offers(run, page_attempts))
     kept = stage(
         crawls.dedupe_offers(on_kept_pages.selectExpr(*POSITION, "offer_id", "url", "title", "price", "params"))
     )
     numbered = Series(kept.frame, ["crawl_id"], ["page", "pos"], kept.rows).scan(kept.frame, earlier=sum_before("1"))
     in_crawl_order = numbered.drop("pos").selectExpr("*", "cast(earlier AS int) AS pos")
-    run.table("raw_offers").publish(in_crawl_order.selectExpr(*TABLES["raw_offers"]))
+    run.add_to_feed("raw_offers", in_crawl_order, page_attempts.select("crawl_id").distinct())
     report("fetch", {"offers_fetched": kept.rows})
     return kept.frame.selectExpr(*_FLAT_OFFER)
 
 
 def salvage_offers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Walk the crawls leniently, dropping only the invalid offers, and flag the offers that this recovers."""
-    on_kept_pages = crawls.truncate_crawls(crawled_offers(Run(spark, input_dir, output_dir)), lenient=True)
+    run = Run(spark, input_dir, output_dir)
+    on_kept_pages = crawls.truncate_crawls(crawled_offers(run, run.read("page_attempts")), lenient=True)
     return crawls.dedupe_offers(on_kept_pages.selectExpr(*_FLAT_OFFER, "page >= stop_page AS salvaged"))
 
 

@@ -1,11 +1,18 @@
 """Moving the stored tables to and from a PostgreSQL database."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.functions.sql import local_frame
+from doorstep.functions.sql import local_frame, struct_of
+from doorstep.operators import stations
+from doorstep.operators.loading import SET_BY_EVERY_SIGHTING
+from doorstep.plans.upkeep import UPDATES, refreshed_listings
 from doorstep.run import Run, report
-from doorstep.schemas import FLAT_LISTING_COLUMNS
-from doorstep.sources import dumps
+from doorstep.schemas import AD_KEY, FLAT_LISTING_COLUMNS, TABLES
+from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources import dumps, exports
 from doorstep.sources.counters import Counters
 from doorstep.sources.files import Files, unique_name
 
@@ -24,6 +31,52 @@ def export_listings_dump(spark: SparkSession, input_dir: str, output_dir: str |
     return dumps.read_dump(spark, folder, "listings").selectExpr(*FLAT_LISTING_COLUMNS)
 
 
+def export_listing_changes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Export what a full refresh changes as files for a filled database, each job's records with only its columns.
+
+    Returns each record as read back from its folder under `exports/listings`, which is reported. A record
+    that the database would refuse has a null `line` and goes to `withheld_records`.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    refreshed, _ = refreshed_listings(Run(spark, input_dir, time=run_time), trace=True)
+    changes, per_job = {}, []
+    for job, (_, columns) in UPDATES.items():
+        types = {name: TABLES["listings"][name] for name in (*AD_KEY, *columns)}
+        changes[job] = exports.Change("listings", AD_KEY, types, columns, stamp=run.time)
+        record = changes[job].record([*AD_KEY, *(f"by_{job}.{name}" for name in columns)])
+        per_job.append(f"if(by_{job} IS NULL, NULL, {struct_of([f'{job!r} AS job', *record])})")
+    changes["ingest"] = replace(changes["ingest"], replaces=SET_BY_EVERY_SIGHTING, fills=["address_raw"], inserts=True)
+
+    records = exports.stage_records(refreshed.selectExpr(*AD_KEY, f"inline(array_compact(array({', '.join(per_job)})))"))
+    withheld = records.frame.where("reject_reason IS NOT NULL")
+    if records.totals["withheld"]:
+        run.table("withheld_records").upsert(withheld, ["job", *AD_KEY])
+    folder, written = exports.write_export(f"{run.output_dir}/exports/listings", records, changes)
+    report("export", {"folder": folder, "records": records.rows, "withheld": records.totals["withheld"]})
+    key = (f"{dumps.from_text(f'fields[{at}]', 'string')} AS {name}" for at, name in enumerate(AD_KEY))
+    keyed = written.selectExpr("*", r"split(line, '\t', 3) AS fields").selectExpr("job", *key, "line")
+    return keyed.union(withheld.selectExpr("job", *AD_KEY, "NULL"))
+
+
+def export_station_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the fetched metro stations as a file that inserts new stations and overwrites known ones.
+
+    Returns each record as read back from its folder under `exports/stations`, which is reported. A record
+    that the database would refuse has a null `line`.
+    """
+    run = Run(spark, input_dir, output_dir)
+    change = exports.Change("metro_stations", ["id"], TABLES["metro_stations"], ["name", "location"], inserts=True)
+    merged = stations.merge_station_responses(run.read("metro_stations"), run.read("station_responses"))
+    record = ["'stations' AS job", *change.record(list(change.columns))]
+    records = exports.stage_records(merged.where("action != 'kept'").selectExpr("id", "action", *record))
+    folder, written = exports.write_export(f"{run.output_dir}/exports/stations", records, {"stations": change})
+    report("export", {"folder": folder, "records": records.rows, "withheld": records.totals["withheld"]})
+    keyed = written.selectExpr(r"cast(substring_index(line, '\t', 1) AS bigint) AS id", "line")
+    return records.frame.select("id", "action").join(keyed, "id", "left")
+
+
 def import_database_dump(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take over a database's tables from `COPY ... TO` files named `<table>.copy`, and count their rows.
 

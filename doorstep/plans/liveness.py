@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import probes
-from doorstep.plans.steps import RETIRE_COUNTERS, RETIRED_COLUMNS
-from doorstep.run import Run, report
+from doorstep.plans.steps import RETIRED_COLUMNS, retire_ads
+from doorstep.run import Run
 from doorstep.scaling.staging import stage
 from doorstep.settings import DEFAULT_RUN_TIME, Site
-from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table, read_tables
 
 
@@ -22,13 +21,8 @@ def retire_listings(
     """
     run = Run(spark, input_dir, output_dir, run_time)
     listings, gone = run.read("listings"), stage(probes.find_gone_listings(run.read("probe_attempts")))
-    after = probes.deactivate_listings(listings, gone, run.time, run.site)
-    if gone.rows:
-        run.publish_listings("retire", after, Counters(**RETIRE_COUNTERS), few_changed=gone.is_small)
-    else:
-        active = probes.active_listing_ids(listings, run.site).count()
-        report("retire", {"active_ids_checked": active, "rows_deactivated": 0})
-    return after.selectExpr(*RETIRED_COLUMNS)
+    retire_ads(run, gone)
+    return probes.deactivate_listings(listings, gone, run.time, run.site).selectExpr(*RETIRED_COLUMNS)
 
 
 def active_listing_ids(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.functions.sql import exprs
 from doorstep.operators import changes, history, loading
 from doorstep.operators.segments import MONTH
-from doorstep.plans.steps import LOADED_COLUMNS, ROWS_LOADED, crawled_ads
-from doorstep.run import Run, report
-from doorstep.scaling.staging import Sized, side_by_side, stage
+from doorstep.plans.steps import LOADED_COLUMNS, ROWS_LOADED, crawled_ads, merge_ads
+from doorstep.run import Run
+from doorstep.scaling.staging import side_by_side, stage
 from doorstep.schemas import AD_KEY
 from doorstep.settings import DEFAULT_RUN_TIME
-from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table, read_tables
 
 
@@ -24,8 +23,9 @@ def ingest_listings(
     Writes the next version of `listings` and returns it; invalid offers go to `rejected_offers`.
     """
     run = Run(spark, input_dir, output_dir, run_time)
-    ads = stage(crawled_ads(run), loaded=ROWS_LOADED)
-    return _merge(run, "ingest", ads, ads.totals["loaded"])
+    ads = stage(crawled_ads(run, run.read("page_attempts")), loaded=ROWS_LOADED)
+    merge_ads(run, "ingest", ads, ads.totals["loaded"])
+    return run.read("listings").selectExpr(*LOADED_COLUMNS)
 
 
 def load_listings(
@@ -40,7 +40,8 @@ def load_listings(
     ads, rows_loaded = side_by_side(
         spark, lambda: stage(loading.fold_sightings(batches)), lambda: _set_aside_keyless(run, batches)
     )
-    return _merge(run, "load", ads, rows_loaded)
+    merge_ads(run, "load", ads, rows_loaded)
+    return run.read("listings").selectExpr(*LOADED_COLUMNS)
 
 
 def conform_batches(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,18 +96,8 @@ def currency_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _set_aside_keyless(run: Run, batches: DataFrame) -> int:
     """Quarantine the rows without an id, and count the distinct others."""
-    positions = batches.selectExpr(*loading.ARRIVAL, "source_id IS NOT NULL AS keyed").distinct()
-    keyed, keyless = positions.selectExpr("count_if(keyed)", "count_if(NOT keyed)").first()
+    keyed, keyless = loading.count_sightings(batches)
     if keyless:
         rejected = batches.where("source_id IS NULL").distinct().selectExpr("*", "'missing_key' AS reject_reason")
         run.table("rejected_sightings").upsert(rejected, loading.ARRIVAL)
     return keyed
-
-
-def _merge(run: Run, job: str, ads: Sized, rows_loaded: int) -> DataFrame:
-    if ads.rows:
-        merged = loading.upsert_listings(run.read("listings"), ads, run.time)
-        run.publish_listings(job, merged, Counters(rows_loaded=rows_loaded), few_changed=ads.is_small)
-    else:
-        report(job, {"rows_loaded": 0})
-    return run.read("listings").selectExpr(*LOADED_COLUMNS)

@@ -1,11 +1,12 @@
 """Giving listings a point and a district, and steering the rate-limited geocoder."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.operators import changes, geocoding, quality, similar_addresses
-from doorstep.plans.steps import GEOCODE_COUNTERS, GEOCODED_COLUMNS, geocoder_answers
+from doorstep.operators import changes, geocoding, locations, quality, similar_addresses
+from doorstep.plans.steps import GEOCODED_COLUMNS, geocoder_answers, locate_ads
 from doorstep.run import Run
 from doorstep.scaling.staging import stage
 from doorstep.settings import DEFAULT_RUN_TIME, Site
@@ -21,9 +22,8 @@ def geocode_listings(
     Writes the next version of `listings`.
     """
     run = Run(spark, input_dir, output_dir, run_time)
-    after = geocoding.geocode_listings(run.read("listings"), stage(geocoder_answers(run)), run.time, run.site)
-    run.publish_listings("geocode", after, Counters(**GEOCODE_COUNTERS))
-    return after.selectExpr(*GEOCODED_COLUMNS)
+    outcomes = locate_ads(run, stage(geocoder_answers(run)))
+    return outcomes().selectExpr(*GEOCODED_COLUMNS)
 
 
 def geocode_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,3 +95,32 @@ def geocode_pileups(spark: SparkSession, input_dir: str) -> DataFrame:
 def fuzzy_address_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest a point for unlocated listings from the located one with the most similar address."""
     return similar_addresses.fuzzy_address_matches(read_table(spark, input_dir, "listings"))
+
+
+def repair_locations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Turn swapped coordinates round and remove points outside the country, which distort maps and distances.
+
+    Writes the next version of `listings`.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    counters = Counters(**{f"rows_{outcome}": f"count_if(outcome = '{outcome}')" for outcome in ("swapped", "cleared")})
+    repair = partial(locations.repair_locations, run_time=run.time)
+    repaired = run.update_listings("locations", repair, counters, due="location IS NOT NULL")
+    return repaired().selectExpr("id", "outcome", "location.*", "nearest_metro_meters", "geocode_status", "updated_at")
+
+
+def fill_districts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Give located listings without a district that of most of their neighbours, so that statistics include them.
+
+    Writes the next version of `listings`.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    votes = stage(locations.district_votes(run.read("listings")))
+    fill = partial(locations.fill_districts, votes=votes, run_time=run.time)
+    counters = Counters(rows_filled="count(votes)")
+    filled = run.update_listings("districts", fill, counters, due=locations.LACKS_DISTRICT)
+    return filled().selectExpr("id", "district", "origin", "votes", "voters", "updated_at")

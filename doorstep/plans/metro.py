@@ -1,12 +1,14 @@
 """The station table, and the listings' distances to the metro."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import stations
-from doorstep.plans.steps import DISTANCE_COUNTERS, refresh_stations
+from doorstep.plans.steps import DISTANCE_COUNTERS, measure_ads, refresh_stations
 from doorstep.run import Run, report
+from doorstep.scaling.staging import stage
 from doorstep.settings import DEFAULT_RUN_TIME
 from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table, read_tables
@@ -62,14 +64,28 @@ def stale_station_distances(spark: SparkSession, input_dir: str) -> DataFrame:
     return stations.stale_station_distances(read_table(spark, input_dir, "listings"), merged)
 
 
+def remeasure_station_distances(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Write the current distance back to the listings that `stale_station_distances` finds.
+
+    Writes the next version of `listings`.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    merged = stage(stations.merge_station_responses(run.read("metro_stations"), run.read("station_responses"))).frame
+    remeasure = partial(stations.remeasure_station_distances, stations=merged, run_time=run.time)
+    after = run.update_listings("remeasure", remeasure, Counters(**DISTANCE_COUNTERS), due=stations.MEASURED)
+    station = ["station IS NOT NULL AS remeasured", "station.id AS station_id"]
+    return after().selectExpr("id", *station, "stored_meters", "nearest_metro_meters", "updated_at")
+
+
 def station_catchments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the active listings within walking distance of every station, and give their median price per m²."""
     return stations.station_catchments(*read_tables(spark, input_dir, "listings", "metro_stations"))
 
 
 def _fill_distances(run: Run) -> DataFrame:
-    after = stations.fill_station_distances(run.read("listings"), run.read("metro_stations"), run.time)
-    run.publish_listings("distances", after, Counters(**DISTANCE_COUNTERS))
-    return after.selectExpr(
+    after = measure_ads(run)
+    return after().selectExpr(
         "id", "station.id AS station_id", "station.name AS station_name", "nearest_metro_meters", "updated_at"
     )

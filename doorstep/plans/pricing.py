@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.functions.sql import assign
 from doorstep.operators import rates
 from doorstep.run import Run
 from doorstep.sources.counters import Counters
 from doorstep.sources.tables import read_table
 
+_PRICES = "struct(price_uzs_normalized, price_usd_normalized)"
+
 
 def daily_exchange_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Make a gap-free daily calendar of rates per currency, carrying the last rate over weekends and outages."""
@@ -19,8 +22,12 @@ def convert_prices_by_date(spark: SparkSession, input_dir: str, output_dir: str
     `updated_at` picks the rate, so it is left as it is and running again changes nothing.
     """
     run = Run(spark, input_dir, output_dir)
-    repriced = rates.convert_prices_by_date(run.read("listings"), run.read("exchange_rates"))
-    run.publish_listings("reprice", repriced, Counters(rows_priced="count(price_uzs_normalized)"))
-    return repriced.selectExpr(
+
+    def reprice(listings: DataFrame) -> DataFrame:
+        return rates.convert_prices_by_date(assign(listings, stored_prices=_PRICES), run.read("exchange_rates"))
+
+    counters = Counters(rows_priced="count(price_uzs_normalized)")
+    repriced = run.update_listings("reprice", reprice, counters, changed=f"{_PRICES} != stored_prices")
+    return repriced().selectExpr(
         "id", "currency", "rate_date", "price_uzs_normalized AS price_uzs", "price_usd_normalized AS price_usd"
     )

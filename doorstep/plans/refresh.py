@@ -1,20 +1,19 @@
 """All upkeep in one restartable run: ingest, retire, geocode, refresh the stations and measure."""
 
-import hashlib
-from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import instant, local_frame
-from doorstep.operators import geocoding, loading, probes, stations
+from doorstep.operators.loading import patch_listings
 from doorstep.plans import steps
-from doorstep.run import Run, report
-from doorstep.scaling.staging import Sized, side_by_side, size_counters, stage_table
-from doorstep.schemas import AD_KEY, FLAT_LISTING_COLUMNS, LISTING_COLUMNS
+from doorstep.plans.upkeep import UPKEEP_COLUMNS, refresh_label, refreshed_listings
+from doorstep.run import Run
+from doorstep.scaling.staging import stage
+from doorstep.schemas import AD_KEY, FLAT_LISTING_COLUMNS
 from doorstep.settings import DEFAULT_RUN_TIME
 from doorstep.sources.counters import Counters
-from doorstep.sources.tables import table_fingerprint
 
 COUNTERS_BY_JOB = {
     "ingest": ["rows_loaded"],
@@ -24,7 +23,6 @@ COUNTERS_BY_JOB = {
     "distances": list(steps.DISTANCE_COUNTERS),
 }
 
-_FEEDS = ("crawls", "page_attempts", "probe_attempts", "geocode_responses", "station_responses")
 _LISTING_COUNTERS = steps.RETIRE_COUNTERS | steps.GEOCODE_COUNTERS | steps.DISTANCE_COUNTERS
 
 
@@ -33,17 +31,17 @@ def full_refresh(
 ) -> DataFrame:
     """Bring the listings and stations up to date with all landed feeds, and record the counters in `run_counters`.
 
-    Each feed is first reduced to a table of its own. The four updates are then one plan, so the
-    listings are rewritten once and readers never see them half refreshed. Running again with the same
-    run time and feeds skips the tables that are complete.
+    The four updates are worked out on narrow rows and merged in once, so readers never see the listings
+    half refreshed. Running again with the same run time and feeds skips the tables that are complete.
     """
     run = Run(spark, input_dir, output_dir, run_time)
-    label, listings = _label(run), run.table("listings")
+    label, listings = refresh_label(run), run.table("listings")
     if not listings.has(label):
-        refreshed, known = _refreshed(run, label)
+        refreshed, known = refreshed_listings(run, label)
         counters = Counters(**known, **_LISTING_COUNTERS)
-        listings.publish(counters.watch(refreshed).selectExpr(*LISTING_COLUMNS), label, counters=counters)
-    report("refresh", listings.version.counters)
+        changes = stage(counters.watch(refreshed).where(run.stamped).selectExpr(*UPKEEP_COLUMNS))
+        patch = partial(patch_listings, patches=changes)
+        run.update_listings("refresh", patch, Counters(**counters.values()), due=changes, label=label)
     summary = _summary(spark, listings.version.counters).selectExpr(f"{instant(run.time)} AS run_time", "*")
     run.table("run_counters").append(summary, label)
     return listings.read().selectExpr(*AD_KEY, *(column for column in FLAT_LISTING_COLUMNS if column not in AD_KEY))
@@ -51,47 +49,11 @@ def full_refresh(
 
 def run_summary(spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Give the counters that a full refresh would report, without writing the listings."""
-    run = Run(spark, input_dir, time=run_time)
-    refreshed, known = _refreshed(run, _label(run))
+    refreshed, known = refreshed_listings(Run(spark, input_dir, time=run_time))
     counted = refreshed.selectExpr(*(f"{sql} AS {name}" for name, sql in _LISTING_COUNTERS.items())).first()
     return _summary(spark, known | counted.asDict())
 
 
-def _refreshed(run: Run, label: str) -> tuple[DataFrame, dict[str, int]]:
-    """The listings after all four updates, with each update's flags, and the counters that the feeds alone give."""
-
-    def reduced(name: str, build: Callable[[], DataFrame], **totals: str) -> Sized:
-        table = run.table(f"refresh/{name}")
-        if not table.has(label):
-            rows = build()
-            counters = Counters(**size_counters(rows), **totals)
-            table.publish(counters.watch(rows), label, counters=counters)
-        return Sized.of(table.read(), table.version.counters)
-
-    ads, gone, answers, (metro, station_counters) = side_by_side(
-        run.spark,
-        lambda: reduced("crawled_ads", lambda: steps.crawled_ads(run), loaded=steps.ROWS_LOADED),
-        lambda: reduced("gone_ids", lambda: probes.find_gone_listings(run.read("probe_attempts"))),
-        lambda: reduced("geocoder_answers", lambda: steps.geocoder_answers(run)),
-        lambda: steps.refresh_stations(run),
-    )
-    listings = loading.upsert_listings(run.read("listings"), ads, run.time)
-    if not ads.is_small:
-        # The later updates read parts of this several times, which must not repeat its shuffle.
-        listings = stage_table(listings).frame
-    listings = probes.deactivate_listings(listings, gone, run.time, run.site)
-    listings = geocoding.geocode_listings(listings, answers, run.time, run.site)
-    listings = stations.fill_station_distances(listings, metro, run.time)
-    return listings, {"rows_loaded": ads.totals["loaded"], **station_counters}
-
-
-def _label(run: Run) -> str:
-    """What makes two runs the same run: their time, and feeds that have not changed in between."""
-    feeds = [run.input_dir, run.site, *(table_fingerprint(run.spark, run.input_dir, feed) for feed in _FEEDS)]
-    imported = [run.table(feed).version.number for feed in _FEEDS if run.table(feed).version]
-    return f"refresh/{run.time.isoformat()}/{hashlib.sha256(repr((feeds, imported)).encode()).hexdigest()[:16]}"
-
-
 def _summary(spark: SparkSession, counters: dict[str, int]) -> DataFrame:
     rows = [(job, name, counters[name]) for job, names in COUNTERS_BY_JOB.items() for name in names]
     return local_frame(spark, rows, "job string, counter string, value bigint")

@@ -1,11 +1,14 @@
 """Steps that several jobs share, and the counters that they report."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from doorstep.operators import crawls, geocoding, offers, pages, stations
+from doorstep.operators import crawls, geocoding, loading, offers, pages, probes, stations
 from doorstep.operators.cleaning import CLEAN_COLUMNS, clean_offers
-from doorstep.run import Run
-from doorstep.scaling.staging import stage, stage_table
+from doorstep.run import Run, report
+from doorstep.scaling.staging import Sized, stage, stage_table
 from doorstep.sources.counters import Counters
 
 RETIRE_COUNTERS = {"active_ids_checked": "count_if(was_active)", "rows_deactivated": "count_if(retired)"}
@@ -31,15 +34,15 @@ def quarantining(run: Run, validated: DataFrame) -> DataFrame:
     return staged.frame
 
 
-def crawled_offers(run: Run) -> DataFrame:
+def crawled_offers(run: Run, page_attempts: DataFrame) -> DataFrame:
     """The typed offers of all good pages, with their crawl's settings and stop pages."""
-    raw = pages.scan_offer_pages(pages.resolve_page_attempts(run.read("page_attempts")))
+    raw = pages.scan_offer_pages(pages.resolve_page_attempts(page_attempts))
     return crawls.with_stop_pages(quarantining(run, offers.normalize_offers(raw, run.site)), run.read("crawls"))
 
 
-def crawled_ads(run: Run) -> DataFrame:
+def crawled_ads(run: Run, page_attempts: DataFrame) -> DataFrame:
     """The net effect of all crawls on each ad."""
-    return crawls.fold_crawls(clean_offers(crawls.truncate_crawls(crawled_offers(run)), run.site))
+    return crawls.fold_crawls(clean_offers(crawls.truncate_crawls(crawled_offers(run, page_attempts)), run.site))
 
 
 def geocoder_answers(run: Run) -> DataFrame:
@@ -55,3 +58,37 @@ def refresh_stations(run: Run) -> tuple[DataFrame, dict[str, int]]:
     if staged.totals["fetched"]:
         run.table("metro_stations").publish(staged.frame.drop("action"), counters=Counters(**counters))
     return staged.frame, counters
+
+
+def merge_ads(run: Run, job: str, ads: Sized, rows_loaded: int, label: str | None = None) -> None:
+    """Upsert folded sightings into the listings. Without any, nothing is written."""
+    if ads.rows:
+        upsert = partial(loading.upsert_listings, folded=ads, run_time=run.time)
+        run.update_listings(job, upsert, Counters(rows_loaded=rows_loaded), due=ads, label=label)
+    else:
+        report(job, {"rows_loaded": 0})
+
+
+def retire_ads(run: Run, gone: Sized, label: str | None = None) -> None:
+    """Deactivate the listings with a gone id. Without any such id, nothing is written."""
+    if gone.rows:
+        retire = partial(probes.deactivate_listings, gone_ids=gone, run_time=run.time, site=run.site)
+        active = probes.is_active_on(run.site)
+        run.update_listings("retire", retire, Counters(**RETIRE_COUNTERS), due=active, label=label)
+    else:
+        checked = probes.active_listing_ids(run.read("listings"), run.site).count()
+        report("retire", {"active_ids_checked": checked, "rows_deactivated": 0})
+
+
+def locate_ads(run: Run, answers: Sized, label: str | None = None) -> Callable[[], DataFrame]:
+    """Apply judged answers to the waiting listings. Returns what `Run.update_listings` does."""
+    rows = None if answers.is_small else run.read("listings").count()
+    locate = partial(geocoding.geocode_listings, answers=answers, run_time=run.time, site=run.site, rows=rows)
+    waiting = geocoding.needs_geocoding(run.site)
+    return run.update_listings("geocode", locate, Counters(**GEOCODE_COUNTERS), due=waiting, label=label)
+
+
+def measure_ads(run: Run) -> Callable[[], DataFrame]:
+    """Fill the missing metro distances. Returns what `Run.update_listings` does."""
+    measure = partial(stations.fill_station_distances, stations=run.read("metro_stations"), run_time=run.time)
+    return run.update_listings("distances", measure, Counters(**DISTANCE_COUNTERS), due=stations.UNMEASURED)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.plans.steps import GEOCODED_COLUMNS, LOADED_COLUMNS, RETIRED_COLUMNS
 from doorstep.run import Run
 from doorstep.settings import DEFAULT_RUN_TIME
-from doorstep.streaming import listings, monitors, sightings
+from doorstep.streaming import cycles, listings, monitors, sightings
 from doorstep.streaming.replay import replay
 
 
@@ -32,6 +32,13 @@ def stream_geocode_listings(
     return replay(listings.GeocodeListings(Run(spark, input_dir, output_dir, run_time))).selectExpr(*GEOCODED_COLUMNS)
 
 
+def stream_shared_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest, retire, geocode and measure week after week on one listings table, each job keeping the others' work."""
+    after = cycles.replay_weekly(Run(spark, input_dir, output_dir))
+    place = ["district", "location.*", "nearest_metro_meters", "geocode_status"]
+    return after.selectExpr(*LOADED_COLUMNS[:-3], *place, *LOADED_COLUMNS[-3:])
+
+
 def stream_latest_sightings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain each ad's newest price and status by time seen, so that late batches cannot overwrite fresher data."""
     return replay(sightings.LatestSightings(Run(spark, input_dir, output_dir)))

@@ -1,18 +1,21 @@
 """Where one run of a job reads and writes."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import instant
-from doorstep.schemas import BY_AD, LISTING_COLUMNS, TABLES
+from doorstep.scaling.joins import possibly_among
+from doorstep.scaling.staging import Sized
+from doorstep.schemas import BY_AD, FEEDS, LISTING_COLUMNS, TABLES
 from doorstep.settings import DEFAULT_RUN_TIME, Site
 from doorstep.sources.counters import Counters
 from doorstep.sources.files import scratch_folder
-from doorstep.sources.tables import read_table
-from doorstep.sources.versioned import VersionedTable
+from doorstep.sources.tables import landed_parts, read_feed, read_table
+from doorstep.sources.versioned import DELETED, VersionedTable
 
 log = logging.getLogger("doorstep")
 
@@ -33,6 +36,10 @@ class Run:
         self.site = Site.of(spark)
         self._tables: dict[str, VersionedTable] = {}
 
+    def at(self, time: datetime) -> "Run":
+        """A new run on the same folders, which sees all that has been written to them so far."""
+        return Run(self.spark, self.input_dir, self.output_dir, time)
+
     def table(self, name: str) -> VersionedTable:
         """A table in the output folder."""
         if name not in self._tables:
@@ -40,24 +47,62 @@ class Run:
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
-        """A table as earlier jobs left it in the output folder, else as it is in the input folder."""
+        """A table as earlier jobs left it in the output folder, else as it is in the input folder.
+
+        A feed has the rows of both folders.
+        """
+        if name in FEEDS:
+            return read_feed(self.spark, name, self.input_dir, self.output_dir)
         if self.table(name).version:
             return self.table(name).read().selectExpr(*TABLES[name])
         return read_table(self.spark, self.input_dir, name)
 
-    def publish_listings(self, job: str, listings: DataFrame, counters: Counters, few_changed: bool = False) -> None:
-        """Write the next version of the listings and report the job's counters.
+    @property
+    def stamped(self) -> str:
+        """The condition that a listing carries this run's time."""
+        return f"updated_at = {instant(self.time)}"
+
+    def update_listings(
+        self,
+        job: str,
+        update: Callable[[DataFrame], DataFrame],
+        counters: Counters,
+        *,
+        due: str | Sized = "true",
+        changed: str | None = None,
+        label: str | None = None,
+    ) -> Callable[[], DataFrame]:
+        """Write the listings after `update` as the next version, in one pass, and report the job's counters.
 
-        If the job has stamped only a few rows and the table is in the output folder already, only those
-        rows are written.
+        The first write copies the table to the output folder. After that, `update` gets only the listings
+        that are `due`, by a condition or a set of ads, and only those that it has `changed` are written:
+        by default, the ones that it stamped. Returns a function that plans `update` for all listings, for
+        jobs that show every listing's outcome.
         """
-        table = self.table("listings")
-        if few_changed and table.version:
-            changed = listings.where(f"updated_at = {instant(self.time)}").selectExpr(*LISTING_COLUMNS)
-            table.upsert(changed.hint("rebalance", *BY_AD), BY_AD, counters=counters.measured(listings))
+        table, stored = self.table("listings"), self.read("listings")
+        update_all = cache(partial(update, stored))
+        if table.version:
+            concerned = possibly_among(stored, due, BY_AD) if isinstance(due, Sized) else stored.where(due)
+            written = counters.watch(update(concerned)).where(changed or self.stamped)
         else:
-            table.publish(counters.watch(listings).selectExpr(*LISTING_COLUMNS), counters=counters)
+            written = counters.watch(update_all())
+        table.upsert(written.selectExpr(*LISTING_COLUMNS), BY_AD, label, counters=counters)
         report(job, table.version.counters)
+        return update_all
+
+    def add_to_feed(self, name: str, rows: DataFrame, batches: DataFrame) -> None:
+        """Make `rows` all that jobs have added to a feed for some batches, whose ids are the column of `batches`.
+
+        Landed rows and other batches stay as they are. A batch that has landed is not added again.
+        """
+        table, key = self.table(name), [*batches.columns, "pos"]
+        for landed in landed_parts(self.spark, name, self.input_dir, self.output_dir):
+            rows = rows.join(landed.select(batches.columns).distinct(), batches.columns, "left_anti")
+        rows = rows.selectExpr(*TABLES[name], f"false AS {DELETED}")
+        if table.version:
+            earlier = table.read().select(key).join(batches, batches.columns, "left_semi")
+            rows = rows.join(earlier, key, "full").fillna({DELETED: True})
+        table.upsert(rows, key)
 
 
 def report(job: str, figures: Mapping[str, object]) -> None:

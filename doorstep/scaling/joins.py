@@ -3,10 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from doorstep.functions.sql import exprs, local_frame
 from doorstep.scaling.skew import SAMPLES_PER_SLICE, group_hash, hot_groups
 from doorstep.scaling.staging import Sized
 
+# The size of the bitmap that stands for a set of keys too large to broadcast: two million 64-bit words at most.
+_BITMAP_BITS = 1 << 27
+
 
 def lookup(
     facts: DataFrame,
@@ -14,27 +19,45 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    only: str | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which any share of `facts` may have the same key.
 
     Beyond the broadcast limit, the rows of each hot key are salted in proportion to their number by
     a hash of `spread_by`, and only those keys' rows of `table` are replicated. A null key can be hot
-    like any other; an empty `spread_by` says that no key can. In a left join, facts that fail the
-    condition `only` stay unmatched and are not shuffled at all.
+    like any other; an empty `spread_by` says that no key can. `rows`, a bound on the number of
+    facts, saves counting them.
     """
     keys = list(keys)
-    if only is None:
-        return (
-            facts.join(table.hinted, keys, how) if table.is_small else _salted(facts, table.frame, keys, spread_by, how)
-        )
-    if table.is_small:
-        eligible = facts.selectExpr("*", f"({only}) AS _eligible")
-        return eligible.join(
-            table.hinted.selectExpr("*", "true AS _eligible"), [*keys, "_eligible"], how
-        ).drop("_eligible")
-    matched = _salted(facts.where(only), table.frame, keys, spread_by, how)
-    return matched.unionByName(facts.where(f"({only}) IS NOT TRUE"), allowMissingColumns=True)
+    if table.is_small or not spread_by:
+        return facts.join(table.hinted, keys, how)
+    hot = hot_groups(facts, keys, f"count(*) DIV {SAMPLES_PER_SLICE}", rows)
+    if not hot:
+        return facts.join(table.frame, keys, how)
+    # One row per hot key, so a few per shuffle partition at most.
+    salts = F.broadcast(local_frame(facts.sparkSession, hot.items(), "_group bigint, _salts bigint"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(salts, F.expr(f"{group_hash(keys)} = _group"), "left")
+        return counted.selectExpr("*", f"{salt} AS _salt").drop("_group", "_salts")
+
+    spread = salted(facts, f"pmod(hash({', '.join(spread_by)}), coalesce(_salts, 1))")
+    replicated = salted(table.frame, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def possibly_among(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
+    """The rows of `stored` whose key is in `batch`, and perhaps some others, without shuffling `stored`.
+
+    A batch too large to broadcast is represented by a bitmap of its keys' hashes.
+    """
+    if batch.is_small:
+        return stored.join(batch.hinted.selectExpr(*keys), list(keys), "left_semi")
+    bit = f"cast(pmod({group_hash(keys)}, {_BITMAP_BITS}) AS int)"
+    words = batch.frame.groupBy(*exprs(f"{bit} DIV 64 AS _word"))
+    bitmap = words.agg(*exprs(f"bit_or(shiftleft(1L, {bit} % 64)) AS _bits"))
+    is_set = F.expr(f"{bit} DIV 64 = _word AND bit_get(_bits, {bit} % 64) = 1")
+    return stored.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def outer_join(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
@@ -49,14 +72,3 @@ def outer_join(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFram
     matched = batch.narrowed(stored.selectExpr(*keys).join(batch.hinted, keys, "left_semi"))
     unmatched = batch.frame.join(matched.hinted, keys, "left_anti")
     return stored.join(batch.hinted, keys, "left").unionByName(unmatched, allowMissingColumns=True)
-
-
-def _salted(facts: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
-    hot = hot_groups(facts, keys, f"count(*) DIV {SAMPLES_PER_SLICE}") if spread_by else {}
-    if not hot:
-        return facts.join(table, keys, how)
-    salts_by_group = ", ".join(f"{group}L, {salts}" for group, salts in hot.items())
-    salts = f"coalesce(map({salts_by_group})[{group_hash(keys)}], 1)"
-    salted = facts.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
-    replicated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")

@@ -53,7 +53,7 @@ def with_nearest(
         placed, nearest = _among_few(placed, sorted(first_sites), sites.schema.simpleString(), metric, count)
     else:
         found = stage(_among_many(placed.where("_point IS NOT NULL").selectExpr(*AXES), sites, metric, count))
-        placed, nearest = lookup(placed, found, AXES, spread_by, only="_point IS NOT NULL"), "nearest"
+        placed, nearest = lookup(placed, found, AXES, spread_by), "nearest"
 
     ranked = placed.selectExpr(*frame.columns, f"posexplode_outer({nearest}) AS (_place, _match)")
     return ranked.selectExpr(*frame.columns, "_place + 1 AS rank", "_match.score", "_match.site")

@@ -83,10 +83,13 @@ class Series:
         self._cuts = hot_groups(like, keys, f"transform({cuts}, cut -> to_json(cut, {_JSON_OPTIONS}))", rows, min_rows)
 
     def sliced(self, frame: DataFrame) -> tuple[DataFrame, str]:
-        """`frame` and a window over its slices, for uses in which a window may end at a cut."""
+        """`frame` and a window over its slices, for uses in which a window may end at a cut.
+
+        Scanning the result needs no further shuffle.
+        """
         if not self._cuts:
             return frame, _window(self.keys, self.order)
-        sliced = assign(frame, _slice=self._slice_number(frame))
+        sliced = frame if "_slice" in frame.columns else assign(frame, _slice=self._slice_number(frame))
         return sliced, _window([*self.keys, "_slice"], self.order)
 
     def scan(self, frame: DataFrame, /, **folds: Fold) -> DataFrame:

@@ -103,6 +103,9 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# The logs that both outside producers and Doorstep's own jobs add to.
+FEEDS = ("page_attempts", "raw_offers", "load_batches")
+
 LISTING_COLUMNS = list(TABLES["listings"])
 FLAT_LISTING_COLUMNS = ["location.*" if column == "location" else column for column in LISTING_COLUMNS]
 

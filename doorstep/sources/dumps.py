@@ -36,13 +36,13 @@ def read_dump(spark: SparkSession, path: str, name: str) -> DataFrame:
         .selectExpr("value", "split(value, '\\t') AS fields")
         .selectExpr(f"if(size(fields) = {len(columns)}, fields, {mismatch}) AS fields")
         .selectExpr(*texts)
-        .selectExpr(*(f"{_from_text(column, kind)} AS {column}" for column, kind in columns.items()))
+        .selectExpr(*(f"{from_text(column, kind)} AS {column}" for column, kind in columns.items()))
     )
 
 
 def _to_text(value: str, kind: str) -> str:
     if kind == "string":
-        return _replaced(value, {"\\": "\\\\", **ESCAPES})
+        return replaced(value, {"\\": "\\\\", **ESCAPES})
     if kind == "timestamp":
         since_1970 = f"make_dt_interval(0, 0, 0, unix_micros({value}) * 0.000001)"
         return f"cast(TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS string) || '+00'"
@@ -51,10 +51,11 @@ def _to_text(value: str, kind: str) -> str:
     return f"cast({value} AS string)"
 
 
-def _from_text(text: str, kind: str) -> str:
+def from_text(text: str, kind: str) -> str:
+    """The value of the type `kind` that a field stands for."""
     if kind == "string":
         # Cutting at escaped backslashes first keeps one of them followed by `n` from reading as a line break.
-        piece = _replaced("piece", {escape: character for character, escape in ESCAPES.items()})
+        piece = replaced("piece", {escape: character for character, escape in ESCAPES.items()})
         backslash = quote("\\")
         unescaped = f"array_join(transform(split({text}, {quote(r'\\\\')}), piece -> {piece}), {backslash})"
         return f"if(contains({text}, {backslash}), {unescaped}, {text})"
@@ -69,7 +70,7 @@ def _from_text(text: str, kind: str) -> str:
     return f"cast({text} AS {kind})"
 
 
-def _replaced(text: str, replacements: dict[str, str]) -> str:
+def replaced(text: str, replacements: dict[str, str]) -> str:
     for old, new in replacements.items():
         text = f"replace({text}, {quote(old)}, {quote(new)})"
     return text

@@ -1,5 +1,6 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
+import os
 import tempfile
 import uuid
 from urllib.parse import urlparse
@@ -19,6 +20,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The one spelling of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob."""
         found = self._fs.globStatus(self._path(pattern))
@@ -37,14 +42,19 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all."""
+        """Make a new file appear whole or not at all. Of two racing writers one fails, except on an object store."""
         draft = f"{path}.{unique_name('draft')}"
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.rename(draft, path)
+        if self._fs.getUri().getScheme() == "file":
+            # A local rename would replace a file that appeared meanwhile; a link refuses to.
+            os.link(*(self._fs.makeQualified(self._path(name)).toUri().getPath() for name in (draft, path)))
+            self._fs.delete(self._path(draft), False)
+        else:
+            self.rename(draft, path)
 
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that nothing has yet."""

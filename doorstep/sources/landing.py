@@ -1,5 +1,8 @@
 """Request logs as the fetchers land them: JSON lines in one folder per day, `day=2024-01-31`."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import computed_once, exprs
@@ -31,19 +34,27 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def import_lines(parsed: DataFrame, requests: VersionedTable, quarantine: VersionedTable) -> DataFrame:
-    """Add the parsed lines that the two tables lack, and account for each day's lines by the stored requests."""
+def import_lines(
+    parsed: DataFrame, requests: VersionedTable, quarantine: VersionedTable, stored_elsewhere: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Add the parsed lines that are not stored yet, and account for each day's lines by their requests as read back."""
     staged = stage_table(parsed, days="concat_ws(', ', collect_set(unix_date(day)))", corrupt="count(corrupt_line)")
     lines, same_days = staged.frame, f"unix_date(day) IN ({staged.totals['days'] or 'NULL'})"
     if staged.totals["corrupt"]:
         corrupt = lines.where("corrupt_line IS NOT NULL").selectExpr("file", "corrupt_line", "day")
         _append_new(quarantine, corrupt, corrupt.columns, same_days)
     sound = lines.where("corrupt_line IS NULL").selectExpr("request.*", "day").drop("_corrupt")
-    _append_new(requests, sound, REQUEST_KEY, same_days)
+    unknown = reduce(lambda rows, stored: rows.join(stored, REQUEST_KEY, "left_anti"), stored_elsewhere, sound)
+    _append_new(requests, unknown, REQUEST_KEY, same_days)
 
     read = lines.groupBy("day").agg(*exprs("count(*) AS lines", "count(corrupt_line) AS corrupt_lines"))
-    totals = exprs("count(*) AS written", "sum(length(body)) AS chars")
-    return read.join(requests.read().where(same_days).groupBy("day").agg(*totals), "day", "left").selectExpr(
+    stored = (
+        part.selectExpr(*REQUEST_KEY, "length(body) AS chars")
+        for part in (requests.read().where(same_days), *stored_elsewhere)
+    )
+    imported = sound.select(*REQUEST_KEY, "day").distinct().join(reduce(DataFrame.union, stored).distinct(), REQUEST_KEY)
+    totals = exprs("count(*) AS written", "sum(chars) AS chars")
+    return read.join(imported.groupBy("day").agg(*totals), "day", "left").selectExpr(
         "day",
         "lines",
         "corrupt_lines",

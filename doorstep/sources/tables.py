@@ -1,31 +1,59 @@
-"""Finding the named tables in a data folder."""
+"""Finding the named tables in data folders.
+
+A folder holds a table as the Parquet file or folder `<name>.parquet`, as the versioned table `<name>`
+that jobs publish, or as both. For a stored table, the published one replaces the other. A feed has
+several producers, so what jobs publish only adds to what has landed.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.schemas import TABLES, ddl
+from doorstep.schemas import FEEDS, TABLES, ddl
 from doorstep.sources.files import Files
 from doorstep.sources.versioned import VersionedTable
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with its declared schema.
-
-    If a job has published `<folder>/<name>`, that table's current version is read; otherwise the
-    Parquet file or folder `<folder>/<name>.parquet`.
-    """
+    """A table with its declared schema."""
+    if name in FEEDS:
+        return read_feed(spark, name, folder)
     published = VersionedTable(spark, f"{folder}/{name}")
-    if published.version:
-        return published.read().selectExpr(*TABLES[name])
-    return spark.read.schema(ddl(name)).parquet(f"{folder}/{name}.parquet")
+    return published.read().selectExpr(*TABLES[name]) if published.version else _read_plain(spark, folder, name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_feed(spark: SparkSession, name: str, *folders: str) -> DataFrame:
+    """All rows of a feed in these folders, landed or published."""
+    published = (VersionedTable(spark, f"{folder}/{name}") for folder in _distinct(spark, folders))
+    parts = landed_parts(spark, name, *folders)
+    parts += [table.read().selectExpr(*TABLES[name]) for table in published if table.version]
+    if not parts:
+        raise FileNotFoundError(f"no {name} in {' or '.join(folders)}")
+    return reduce(DataFrame.union, parts)
+
+
+def landed_parts(spark: SparkSession, name: str, *folders: str) -> list[DataFrame]:
+    """The `<name>.parquet` of each folder that has one."""
+    holders = (folder for folder in _distinct(spark, folders) if Files(spark, folder).exists(f"{folder}/{name}.parquet"))
+    return [_read_plain(spark, folder, name) for folder in holders]
+
+
 def table_fingerprint(spark: SparkSession, folder: str, name: str) -> tuple[int, ...]:
     """Numbers that change when rows are added to what `read_table` reads, taken from file metadata alone."""
-    published = VersionedTable(spark, f"{folder}/{name}")
-    return (
-        (published.version.number,) if published.version else Files(spark, folder).footprint(f"{folder}/{name}.parquet")
-    )
+    version = VersionedTable(spark, f"{folder}/{name}").version
+    files, plain = Files(spark, folder), f"{folder}/{name}.parquet"
+    return version.number if version else 0, *(files.footprint(plain) if files.exists(plain) else ())
+
+
+def _read_plain(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(ddl(name)).parquet(f"{folder}/{name}.parquet")
+
+
+def _distinct(spark: SparkSession, folders: tuple[str, ...]) -> list[str]:
+    if len(folders) == 1:
+        return list(folders)
+    return list({Files(spark, folder).qualified(folder): folder for folder in folders}.values())

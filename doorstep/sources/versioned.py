@@ -6,12 +6,12 @@
 A version exists once its small JSON file does, and that is written last. So readers see only
 complete versions, a stopped job leaves the previous one intact, and a job can safely read the table
 that it is replacing. One writer at a time is assumed; a second one fails instead of losing rows.
+On object stores, which have no atomic rename, that does not hold for two commits at the same instant.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,6 +35,7 @@ class Version:
     key: list[str] = field(default_factory=list)
     change_folders: list[str] = field(default_factory=list)
     counters: dict[str, int] = field(default_factory=dict)
+    last_writes: dict[str, dict] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -42,32 +43,42 @@ class VersionedTable:
 
     A write with the same `label` as the current version is a replay and is skipped, which makes a
     repeated micro-batch or a resumed run harmless. `counters` that watch the written rows are kept
-    with the version.
+    with the version. A label's part before its first `/` names its writer, whose last write is remembered.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        newest = self._files.last_match(f"{path}/versions/*.json")
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Move on to the newest version, which another job may have written."""
+        newest = self._files.last_match(f"{self.path}/versions/*.json")
         self.version = self._load(newest) if newest else None
 
     def has(self, label: str | None) -> bool:
         """Whether the current version is the write with this label."""
         return label is not None and self.version is not None and self.version.label == label
 
+    def has_had(self, label: str) -> bool:
+        """Whether this is its writer's last write, whatever others have written since."""
+        return self._last_write(label).get("label") == label
+
     def read(self, number: int | None = None) -> DataFrame:
         """The current version's rows, or an earlier version's."""
         version = self.version if number is None else self._load(self._version_file(number))
         if version is None:
             raise FileNotFoundError(f"{self.path} has no complete version")
-        rows = self._scan(version.folders, version.schema)
-        changes = [self._scan([folder], _with_deleted(version.schema)) for folder in version.change_folders]
-        return _overlay(rows, changes, version.key) if changes else rows
+        return self._read(version)
 
-    def read_appended(self) -> DataFrame:
-        """The rows that the last `append` added."""
-        return self._scan(self.version.folders[-1:], self.version.schema)
+    def read_since(self, writer: str) -> DataFrame:
+        """The rows upserted after a writer's last write. All rows, if it has none or the table was rewritten since."""
+        last = self._last_write(writer).get("number", 0)
+        if _written_as(self.version.folders[-1]) > last:
+            return self.read()
+        later = [folder for folder in self.version.change_folders if _written_as(folder) > last]
+        return self._changed_rows(replace(self.version, change_folders=later)) if later else self.read().limit(0)
 
     def publish(
         self,
@@ -103,14 +114,32 @@ class VersionedTable:
             return self.publish(changes.where(f"NOT {DELETED}").drop(DELETED), label, counters=counters)
         folder = self._write(changes)
         if len(self.version.change_folders) >= MAX_CHANGE_FOLDERS:
-            written = self._scan([folder], _with_deleted(self.version.schema))
-            return self.publish(_overlay(self.read(), [written], key), label, counters=counters)
+            folders = [*self.version.change_folders, folder]
+            whole = self._read(replace(self.version, key=list(key), change_folders=folders))
+            return self.publish(whole, label, counters=counters)
         return self._amend(label, counters, key=list(key), change_folders=[*self.version.change_folders, folder])
 
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         reader = self.spark.read.schema(StructType.fromJson(schema)).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).drop("write")
+        return reader.parquet(*paths)
+
+    def _read(self, version: Version) -> DataFrame:
+        rows = self._scan(version.folders, version.schema).drop("write")
+        if not version.change_folders:
+            return rows
+        keys = self._scan(version.change_folders, version.schema).selectExpr(*version.key)
+        return self._changed_rows(version).unionByName(rows.join(keys, version.key, "left_anti"))
+
+    def _changed_rows(self, version: Version) -> DataFrame:
+        """Each key's row in the last change folder that has it, unless that deletes it."""
+        newest_first = f"PARTITION BY {', '.join(version.key)} ORDER BY cast(regexp_substr(write, '[0-9]+') AS int) DESC"
+        age = f"row_number() OVER ({newest_first})" if len(version.change_folders) > 1 else "1"
+        changes = self._scan(version.change_folders, _with_deleted(version.schema)).selectExpr("*", f"{age} AS _age")
+        return changes.where(f"_age = 1 AND NOT {DELETED}").drop("write", "_age", DELETED)
+
+    def _last_write(self, label: str) -> dict:
+        return self.version.last_writes.get(_writer(label), {}) if self.version else {}
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         # Named like a partition, so that several partitioned folders can be read in one scan.
@@ -123,6 +152,8 @@ class VersionedTable:
         return self._commit(replace(amended, counters=counters.values() if counters else {}))
 
     def _commit(self, version: Version) -> Version:
+        own = {_writer(version.label): {"label": version.label, "number": version.number}} if version.label else {}
+        version = replace(version, last_writes=(self.version.last_writes if self.version else {}) | own)
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
         self.version = version
         return version
@@ -141,11 +172,10 @@ def _with_deleted(schema: dict) -> dict:
     return StructType.fromJson(schema).add(DELETED, "boolean").jsonValue()
 
 
-def _overlay(rows: DataFrame, changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """`rows` after each of `changes` in turn. A key has at most one row in each of them."""
-    numbered = (change.selectExpr("*", f"{number} AS _change") for number, change in enumerate(changes))
-    changed = reduce(DataFrame.unionByName, numbered)
-    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _change DESC)" if len(changes) > 1 else "1"
-    latest = changed.selectExpr("*", f"{age} AS _age").where(f"_age = 1 AND NOT {DELETED}")
-    unchanged = rows.join(changed.selectExpr(*key), list(key), "left_anti")
-    return latest.drop("_change", "_age", DELETED).unionByName(unchanged)
+def _writer(label: str) -> str:
+    return label.partition("/")[0]
+
+
+def _written_as(folder: str) -> int:
+    """The number of the version that a data folder was written for."""
+    return int(folder.removeprefix("write=v").partition("-")[0])

@@ -3,14 +3,20 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from doorstep.run import Run
 from doorstep.schemas import ddl
-from doorstep.session import is_single_machine, session_settings
+from doorstep.sources.files import Files
 from doorstep.sources.versioned import VersionedTable
+from doorstep.streaming.log import Log
+
+# The session setting for the number of parts that a new job divides its keyed logs into, and its default.
+LOG_BUCKETS = "spark.doorstep.logBuckets"
+DEFAULT_LOG_BUCKETS = 8
 
 
 class StreamJob(ABC):
@@ -20,8 +26,7 @@ class StreamJob(ABC):
     batch. So after a stop at any point, the unfinished batch is repeated and only its missing writes
     happen. A batch writes only the rows that it affects.
 
-    By default no row is too late. A job that holds keys in Spark's state to drop repeated rows can
-    be given a `late_limit`, such as "30 days", after which it forgets them and ignores older rows.
+    No row is too late. What a job must remember of past rows it keeps in a `Log`, not in Spark's state.
     Listings are stamped with the run's time; a job that keeps running should be given a `clock`.
     """
 
@@ -30,9 +35,8 @@ class StreamJob(ABC):
     output: str
     output_mode = "append"
 
-    def __init__(self, run: Run, late_limit: str | None = None, clock: Callable[[], datetime] | None = None):
+    def __init__(self, run: Run, clock: Callable[[], datetime] | None = None):
         self.run = run
-        self.late_limit = late_limit
         self.clock = clock or (lambda: run.time)
 
     def set_up(self) -> None:
@@ -64,15 +68,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.run.output_dir}/{self.name}/checkpoint")
             .foreachBatch(lambda batch, number: self.process(batch, self.label(number)))
         )
-        with session_settings(self.run.spark, _state_layout(self.run.spark)):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, landing_dir: str, max_files: int | None = None) -> None:
         """Process all that has landed since the last time, then stop."""
         self.start(landing_dir, max_files, availableNow=True).awaitTermination()
 
-    def label(self, batch_number: int) -> str:
-        return f"{self.name}/{batch_number}"
+    def label(self, number: int) -> str:
+        return f"{self.name}/{number}"
 
     @property
     def table(self) -> VersionedTable:
@@ -82,9 +85,26 @@ class StreamJob(ABC):
         """A table that only this job uses."""
         return self.run.table(f"{self.name}/{name}")
 
-    def without_repeats(self, rows: DataFrame, time: str) -> DataFrame:
-        """A stream's distinct rows. They are shuffled by all columns, so only copies of one row share a task."""
-        return (rows.withWatermark(time, self.late_limit) if self.late_limit else rows).dropDuplicates()
+    def log(self, name: str, part: str) -> Log:
+        """A log that only this job uses."""
+        return Log(self.run.spark, f"{self.run.output_dir}/{self.name}/{name}", part)
+
+    def keyed_log(self, name: str, *key: str) -> Log:
+        """A log in which the rows of one key share a part."""
+        return self.log(name, f"pmod(xxhash64({', '.join(key)}), {self.buckets})")
+
+    @cached_property
+    def buckets(self) -> int:
+        """The parts of a keyed log. The number is fixed when the job first runs, since it decides where rows lie."""
+        return int(self.note("log-buckets", lambda: self.run.spark.conf.get(LOG_BUCKETS, str(DEFAULT_LOG_BUCKETS))))
+
+    def note(self, name: str, make: Callable[[], str]) -> str:
+        """A text that is made once, and is the same after every restart."""
+        path = f"{self.run.output_dir}/{self.name}/{name}"
+        files = Files(self.run.spark, path)
+        if not files.exists(path):
+            files.create_text(path, make())
+        return files.read_text(path)
 
 
 class AggregateJob(StreamJob):
@@ -100,7 +120,6 @@ class AggregateJob(StreamJob):
         self.table.upsert(batch, self.key, label)
 
 
-def _state_layout(spark: SparkSession) -> dict[str, str]:
-    """On one machine, a state partition per core. Spark never merges them, and each writes files in every batch."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": str(cores)} if is_single_machine(spark) else {}
+def batch_number(label: str) -> int:
+    """The number of the micro-batch that `StreamJob.label` gave this label."""
+    return int(label.rpartition("/")[2])

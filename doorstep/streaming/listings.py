@@ -1,79 +1,124 @@
-"""Streams that keep the listings table current.
+"""Streams that keep the listings table current, taking turns with each other and with the batch jobs.
 
-A late row can overturn an earlier one: a first attempt that turns up after the second, or a newer
-geocoder answer. So these jobs never edit a listing in place. They rebuild each affected listing from
-the table as it was when the stream began and all that has arrived about it since.
+Each job changes only its own columns of the table's current version. A late row can overturn an
+earlier one: a first attempt that turns up after the second, or a newer geocoder answer. So a job logs,
+per listing, the `cause` that it acted on and its columns before and after. When the cause changes, it
+takes back what still stands of that effect and applies the new cause. While the cause stays the same it
+leaves the listing alone, whatever other jobs do to it.
 """
 
+from abc import abstractmethod
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
-from doorstep.functions.sql import assign, exprs, instant
+from doorstep.functions.sql import assign, case, exprs, instant, quote, struct_of
 from doorstep.operators import crawls, geocoding, loading, offers, pages, probes, stations
 from doorstep.operators.attempts import DECIDES_PAGE, DECIDES_PROBE
 from doorstep.operators.cleaning import CLEAN_COLUMNS, clean_offers
-from doorstep.scaling.joins import lookup
+from doorstep.scaling.joins import lookup, possibly_among
 from doorstep.scaling.staging import Sized, measure, side_by_side, stage
-from doorstep.schemas import BY_AD, LISTING_COLUMNS
-from doorstep.sources.files import Files
+from doorstep.schemas import AD_KEY, BY_AD, LISTING_COLUMNS, TABLES
 from doorstep.sources.versioned import DELETED
-from doorstep.streaming.job import StreamJob
+from doorstep.streaming.job import StreamJob, batch_number
+from doorstep.streaming.log import Log
 
 _ANSWER = ["crawl_id", "page", "attempt"]
 
 
 class ListingStream(StreamJob):
-    """A job that is the only writer of the output folder's listings while it runs."""
+    """A job that sets the columns `owned`, and `updated_at`, of the output folder's listings."""
 
     output = "listings"
-    starting_listings: DataFrame
+    owned: Sequence[str]
 
     def set_up(self) -> None:
-        """Pin the listings as they are when the job first runs, copying them from the input folder if need be."""
-        note = f"{self.run.output_dir}/{self.name}/starting-version"
-        files = Files(self.run.spark, note)
-        if not files.exists(note):
-            version = self.table.version or self.table.publish(self.run.read("listings"))
-            files.create_text(note, str(version.number))
-        self.starting_listings = self.table.read(int(files.read_text(note)))
+        """Copy the listings from the input folder, unless the output folder has them."""
+        self.table.catch_up()
+        if not self.table.version:
+            self.table.publish(self.run.read("listings"))
+
+    @abstractmethod
+    def causes(self, batch: DataFrame, label: str) -> DataFrame:
+        """For each ad that a batch may concern, the `cause`: what all that has arrived says about it."""
 
-    def store(self, listings: DataFrame, label: str, deleted: str = "false") -> None:
-        """Upsert rebuilt listings. They are scattered over all tasks of the table's scan, hence the rebalancing."""
-        changes = listings.selectExpr(*LISTING_COLUMNS, f"{deleted} AS {DELETED}")
-        self.table.upsert(changes.hint("rebalance", *BY_AD), BY_AD, label)
+    @abstractmethod
+    def apply(self, listings: DataFrame) -> DataFrame:
+        """Let each row's `cause` take effect. An ad that is not in the table, or is to leave it, has a null `id`."""
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        self.table.catch_up()
+        # The listings are written last, so a batch that has reached them is complete.
+        if self.table.has_had(label):
+            return
+        causes, number = self._effects.stage(self.causes(batch, label)), batch_number(label)
+        logged = self._read_effects(causes.totals["parts"], causes.frame.schema["cause"]).where(f"batch < {number}")
+        due = causes.frame.join(_last_effects(possibly_among(logged, causes, BY_AD)), BY_AD, "left")
+        rows = possibly_among(self.table.read(), causes, BY_AD).join(due.where("NOT cause <=> last.cause"), BY_AD, "right")
+
+        own = struct_of([*self.owned, "updated_at"])
+        undone = self._undo(assign(rows, stored=own))
+        revised = stage(assign(self.apply(assign(undone, before=own)), after=own).drop("last"))
+        effects = revised.frame.selectExpr(*AD_KEY, f"{number}L AS batch", "before", "after", "cause")
+        self._effects.append(revised.narrowed(effects))
+        changes = revised.frame.where("after != stored").selectExpr(*LISTING_COLUMNS, f"id IS NULL AS {DELETED}")
+        self.table.upsert(changes, BY_AD, label)
+
+    def _undo(self, listings: DataFrame) -> DataFrame:
+        """Take the `last` effect back, in the columns that still hold what it wrote."""
+        stands = {name: f"(last IS NOT NULL AND {name} <=> last.after.{name})" for name in self.owned}
+        restored = {name: f"if({stands[name]}, last.before.{name}, {name})" for name in self.owned}
+        alters = " OR ".join(f"NOT {restored[name]} <=> {name}" for name in self.owned)
+        stamp = case({"stored = last.after": "last.before.updated_at", alters: instant(self.clock())}, "updated_at")
+        return assign(listings, **restored, updated_at=stamp)
+
+    @property
+    def _effects(self) -> Log:
+        return self.keyed_log("effects", *AD_KEY)
+
+    def _read_effects(self, parts: Iterable[int], *more: StructField) -> DataFrame:
+        own = f"struct<{', '.join(f'{name}: {TABLES["listings"][name]}' for name in (*self.owned, 'updated_at'))}>"
+        schema = StructType.fromDDL(f"source string, source_id string, batch bigint, before {own}, after {own}")
+        return self._effects.read(StructType([*schema, *more]), parts)
+
+
+def _last_effects(effects: DataFrame) -> DataFrame:
+    return effects.groupBy(*BY_AD).agg(*exprs(f"max_by({struct_of(effects.columns)}, batch) AS last"))
 
 
 class IngestListings(ListingStream):
     """Merges crawls as their pages land, in any order.
 
-    Each page is parsed and cleaned once, into a log. A batch then re-walks only the crawls that it
-    touches and re-folds only those crawls' ads.
+    Each page is parsed and cleaned once, into a log by crawl. A batch re-walks only the crawls that it
+    touches, logs by ad what they now yield, and re-folds only the ads for which that has changed.
     """
 
     name = "ingest_stream"
     feeds = ("page_attempts",)
+    owned = ("id", "created_at", *CLEAN_COLUMNS[2:])
 
     def prepare(self, page_attempts: DataFrame) -> DataFrame:
         return page_attempts.where(DECIDES_PAGE)
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        log, quarantine = self.state("offers"), self.run.table("rejected_offers")
-        log.append(self._cleaned(batch), label)
-        arrived, logged = log.read_appended(), log.read().drop("max_pages")
-        touched, overturned, _ = side_by_side(
-            self.run.spark,
-            lambda: stage(arrived.selectExpr("crawl_id", "max_pages").distinct()),
-            lambda: stage(_overturned_answers(logged)),
-            lambda: quarantine.upsert(offers.rejected_offers(arrived), offers.POSITION, label),
-        )
-        of_touched = crawls.with_crawl(logged, touched)
-        stops, ads = side_by_side(
+    def causes(self, batch: DataFrame, label: str) -> DataFrame:
+        log = self.keyed_log("pages", "crawl_id")
+        arrived = log.add(self._cleaned(batch))
+        touched = stage(arrived.frame.selectExpr("crawl_id", "max_pages").distinct())
+        logged = crawls.with_crawl(log.around(arrived).drop("max_pages"), touched)
+        logged = logged.join(stage(_overturned_answers(logged)).hinted, _ANSWER, "left")
+        causes, _ = side_by_side(
             self.run.spark,
-            lambda: self._walk_again(_without(of_touched, overturned), touched.frame, label),
-            lambda: stage(of_touched.where("source_id IS NOT NULL").selectExpr(*BY_AD).distinct()),
+            lambda: self._fold_again(_yields(logged, touched), batch_number(label)),
+            lambda: self._quarantine(logged, label),
         )
-        of_ads = lookup(logged, ads, BY_AD, offers.POSITION, "inner")
-        kept = crawls.truncate_crawls(crawls.with_crawl(_without(of_ads, overturned), stops))
-        self._merge_again(ads, of_ads, kept, label)
+        return causes
+
+    def apply(self, listings: DataFrame) -> DataFrame:
+        """A new ad counts as created when a crawl first yielded it, so inserting it again gives it the same id."""
+        dated = assign(listings, seen="cause.seen", created_at="coalesce(created_at, cause.arrived_at)")
+        merged = loading.apply_sightings(dated, self.clock())
+        return assign(merged, id="if(before.id IS NULL AND seen IS NULL, NULL, id)").drop("seen")
 
     def _cleaned(self, page_attempts: DataFrame) -> DataFrame:
         """One row per offer of the batch's deciding answers, and one for each such answer without offers."""
@@ -81,39 +126,49 @@ class IngestListings(ListingStream):
         settings = measure(self.run.read("crawls").selectExpr("crawl_id", "max_pages", *crawls.SETTINGS))
         scanned = pages.scan_offer_pages(pages.resolve_page_attempts(page_attempts), keep_bad_pages=True)
         cleaned = clean_offers(crawls.with_crawl(offers.normalize_offers(scanned, site), settings), site)
-        origin = [*_ANSWER, "pos", "max_pages", f"{instant(self.clock())} AS arrived_at"]
+        origin = [*_ANSWER, "pos", "max_pages"]
         return cleaned.selectExpr(*origin, "offer_id", "reject_reason", "offer_json", *CLEAN_COLUMNS)
 
-    def _walk_again(self, logged: DataFrame, touched: DataFrame, label: str) -> Sized:
-        """Update the touched crawls' stop pages, and return those of all crawls."""
-        stops = self.state("stop_pages")
-        walked = crawls.stop_pages(logged, touched)
-        stops.upsert(walked.selectExpr("crawl_id", "stop_page"), ["crawl_id"], label)
-        return stage(stops.read())
-
-    def _merge_again(self, ads: Sized, logged: DataFrame, kept: DataFrame, label: str) -> None:
-        """Rebuild these ads from their kept offers. One that only an overturned page had inserted is taken out.
-
-        A new ad counts as created when it first arrived, so rebuilding it later gives it the same id.
-        """
-        merged = (
-            logged.groupBy(*BY_AD)
-            .agg(*exprs("min(arrived_at) AS arrived_at"))
-            .join(crawls.fold_crawls(kept), BY_AD, "left")
-            .join(self.starting_listings.join(ads.hinted, BY_AD, "left_semi"), BY_AD, "left")
-        )
-        dated = assign(merged, created_at="coalesce(created_at, arrived_at)", unfounded="id IS NULL AND seen IS NULL")
-        self.store(loading.apply_sightings(dated, self.clock()), label, deleted="unfounded")
+    def _quarantine(self, logged: DataFrame, label: str) -> None:
+        """Set the deciding answers' invalid offers aside, and withdraw those of overturned answers."""
+        lowest = f"min(struct(attempt, reject_reason, offer_json, overturned IS TRUE AS {DELETED})) AS lowest"
+        rejected = logged.where("reject_reason IS NOT NULL").groupBy(*offers.POSITION).agg(*exprs(lowest))
+        columns = rejected.selectExpr("*", "lowest.*").select(*offers.REJECTED_COLUMNS, DELETED)
+        quarantine = self.run.table("rejected_offers")
+        quarantine.catch_up()
+        quarantine.upsert(columns, offers.POSITION, label)
+
+    def _fold_again(self, yields: DataFrame, number: int) -> DataFrame:
+        """The net effect of all crawls on each ad for which some crawl's yield is news."""
+        log, key = self.keyed_log("yields", *AD_KEY), [*BY_AD, "crawl_id"]
+        walked = log.stage(yields.selectExpr("*", f"{number}L AS batch", f"{instant(self.clock())} AS arrived_at"))
+
+        def latest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*key).agg(*exprs("max_by(offer, batch) AS known", "min(arrived_at) AS first_at"))
+
+        earlier = latest(possibly_among(log.around(walked).where(f"batch < {number}"), walked, key))
+        news = log.add(walked.frame.join(earlier, key, "left").where("NOT offer <=> known").drop("known", "first_at"))
+        current = latest(log.around(news).join(news.hinted.select(*BY_AD), BY_AD, "left_semi"))
+        folded = loading.fold_sightings(current.where("known IS NOT NULL").selectExpr(*key, "known.*"), ["crawl_id"])
+        # A later crawl is a new cause even if it brings the same values: the ad has been seen again.
+        newest = "max(if(known IS NULL, NULL, crawl_id)) AS newest_crawl"
+        ads = current.groupBy(*BY_AD).agg(*exprs("min(first_at) AS arrived_at", newest))
+        return ads.join(folded, BY_AD, "left").selectExpr(*AD_KEY, "struct(seen, newest_crawl, arrived_at) AS cause")
 
 
 def _overturned_answers(logged: DataFrame) -> DataFrame:
     """The logged answers for whose page a lower attempt has arrived too."""
-    lowest = "min(attempt) OVER (PARTITION BY crawl_id, page) AS lowest"
-    return logged.where("coalesce(pos, 0) = 0").selectExpr(*_ANSWER, lowest).where("attempt > lowest")
+    overturned = "attempt > min(attempt) OVER (PARTITION BY crawl_id, page) AS overturned"
+    return logged.where("coalesce(pos, 0) = 0").selectExpr(*_ANSWER, overturned).where("overturned").distinct()
 
 
-def _without(logged: DataFrame, answers: Sized) -> DataFrame:
-    return logged.join(answers.hinted, _ANSWER, "left_anti") if answers.rows else logged
+def _yields(logged: DataFrame, touched: Sized) -> DataFrame:
+    """For each crawl and each ad on any of its pages, the `offer` that counts, or null if none does."""
+    stops = stage(crawls.stop_pages(logged.where("overturned IS NULL"), touched.frame))
+    counts = "overturned IS NULL AND page >= 1 AND page < stop_page"
+    first = f"min_by({struct_of(CLEAN_COLUMNS[2:])}, struct(page, pos)) FILTER (WHERE {counts}) AS offer"
+    valid = crawls.with_crawl(logged.where("offer_id IS NOT NULL"), stops)
+    return valid.groupBy(*BY_AD, "crawl_id").agg(*exprs(first))
 
 
 class RetireListings(ListingStream):
@@ -121,69 +176,91 @@ class RetireListings(ListingStream):
 
     name = "retire_stream"
     feeds = ("probe_attempts",)
+    owned = ("status",)
 
     def prepare(self, probe_attempts: DataFrame) -> DataFrame:
         return probe_attempts.where(DECIDES_PROBE)
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        starting, log = self.starting_listings, self.state("answers")
-        log.append(probes.decide_probes(batch), label)
-        touched = stage(log.read_appended().selectExpr("source_id").distinct())
-        # Only an id that has ever answered 404 can differ from the starting table.
-        suspects = stage(
-            lookup(log.read(), touched, ["source_id"], ["sweep_id"], "inner")
+    def causes(self, batch: DataFrame, label: str) -> DataFrame:
+        """The cause is the newest sweep that found the ad gone. Only an id that has ever answered 404 has one."""
+        log = self.keyed_log("answers", "source_id")
+        arrived = log.add(probes.decide_probes(batch))
+        return (
+            possibly_among(log.around(arrived), arrived, ["source_id"])
             .groupBy("sweep_id", "source_id")
             .agg(*exprs(f"min_by({probes.GONE}, attempt) AS gone", f"any({probes.GONE}) AS suspect"))
             .where("suspect")
             .groupBy("source_id")
-            .agg(*exprs("any(gone) AS gone"))
+            .agg(*exprs("max(if(gone, sweep_id, NULL)) AS cause"))
+            .selectExpr(f"{quote(self.run.site.source)} AS source", "*")
         )
-        affected = starting.where(probes.is_active_on(self.run.site)).join(suspects.hinted, "source_id", "left_semi")
-        gone = suspects.narrowed(suspects.frame.where("gone"))
-        self.store(probes.deactivate_listings(affected, gone, self.clock(), self.run.site), label)
+
+    def apply(self, listings: DataFrame) -> DataFrame:
+        gone = f"cause IS NOT NULL AND {probes.is_active_on(self.run.site)}"
+        return loading.update_listings(listings, gone, self.clock(), status="'inactive'")
 
     def result(self) -> DataFrame:
-        """The listings, with `retired` true for those that the stream has deactivated."""
-        before = self.starting_listings.selectExpr("id", "status AS starting_status")
-        return super().result().join(before, "id").selectExpr(*LISTING_COLUMNS, "status != starting_status AS retired")
+        """The listings, with `retired` true for those that are inactive by this stream's doing."""
+        effects = _last_effects(self._read_effects(range(self.buckets)))
+        retired = "(last.before.status != status AND last.after.status = status) IS TRUE AS retired"
+        return super().result().join(effects, BY_AD, "left").selectExpr(*LISTING_COLUMNS, retired)
 
 
 class GeocodeListings(ListingStream):
     """Locates waiting listings and measures their metro distance as geocoder answers arrive.
 
-    Spark's state holds the newest judged answer per query, and passes on those that a batch touches.
+    The answers and the waiting listings are both logged by query. A batch enrols the listings that other
+    jobs have written since the last one, and then looks only at the queries with news on either side.
     """
 
     name = "geocode_stream"
     feeds = ("geocode_responses",)
-    output_mode = "update"
+    owned = tuple(geocoding.SET_BY_GEOCODING)
 
-    def prepare(self, responses: DataFrame) -> DataFrame:
-        newest = "max_by(struct(outcome, found), lookup_id) AS newest"
+    def causes(self, batch: DataFrame, label: str) -> DataFrame:
+        answers, waiting = self.keyed_log("answers", "query_text"), self.keyed_log("waiting", "query_text")
+        candidates = geocoding.geocode_candidates(self.table.read_since(self.name), self.run.site)
+        entry = [*AD_KEY, "query_text", f"{batch_number(label)}L AS enrolled"]
+        answered, enrolled = side_by_side(
+            self.run.spark,
+            lambda: answers.add(geocoding.geocode_answers(geocoding.latest_responses(batch))),
+            lambda: waiting.add(geocoding.build_geocode_queries(candidates).selectExpr(*entry)),
+        )
+        parts = {*answered.totals["parts"], *enrolled.totals["parts"]}
+        queries = answered.frame.select("query_text").union(enrolled.frame.select("query_text")).distinct()
+        newest = geocoding.newest_answers(answers.read(answered.frame.schema, parts).join(queries, "query_text"))
+        asked = waiting.read(enrolled.frame.schema, parts)
+        # No answer will ever arrive for a listing that has nothing to ask.
+        speechless = enrolled.frame.where("query_text IS NULL").selectExpr("*", "'not_found' AS outcome")
         return (
-            geocoding.geocode_answers(responses)
-            .groupBy("query_text")
-            .agg(*exprs(newest))
-            .selectExpr("query_text", "newest.*")
+            lookup(asked, stage(newest), ["query_text"], AD_KEY, "inner")
+            .unionByName(speechless, allowMissingColumns=True)
+            .groupBy(*BY_AD, "query_text")
+            .agg(*exprs("max(struct(enrolled, query_text, outcome, found)) AS cause"))
+            .drop("query_text")
         )
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        asked = geocoding.build_geocode_queries(geocoding.geocode_candidates(self.starting_listings, self.run.site))
-        answered = lookup(asked, stage(batch), ["query_text"], ["id"])
-        if label == self.label(0):
-            # No answer will ever arrive for a listing that has nothing to ask.
-            answered = assign(answered, outcome="if(query_text IS NULL, 'not_found', outcome)")
-        now = self.clock()
-        located = geocoding.store_geocodes(answered.where("outcome IS NOT NULL"), now)
-        self.store(stations.fill_station_distances(located, self.run.read("metro_stations"), now), label)
+    def apply(self, listings: DataFrame) -> DataFrame:
+        """An answer to a query that a listing no longer has is ignored. One that we acted on is always revised."""
+        now, asking = self.clock(), geocoding.build_geocode_queries(listings).where("query_text <=> cause.query_text")
+        due = f"({geocoding.needs_geocoding(self.run.site)}) OR (last.before != last.after AND location IS NULL)"
+        answered = assign(asking, outcome=f"if({due}, cause.outcome, NULL)", found="cause.found")
+        located = geocoding.store_geocodes(answered, now)
+        return stations.fill_station_distances(located, self._stations(), now, where="outcome = 'geocoded'")
 
     def result(self) -> DataFrame:
         """The listings with their `outcome` so far."""
-        before = self.starting_listings.selectExpr("id", f"{geocoding.needs_geocoding(self.run.site)} AS candidate")
+        keys = StructType.fromDDL("source string, source_id string")
+        enrolled = self.keyed_log("waiting", "query_text").read(keys, range(self.buckets)).distinct()
         outcome = """CASE
-            WHEN NOT candidate THEN 'skipped'
+            WHEN candidate IS NULL THEN 'skipped'
             WHEN location IS NOT NULL THEN 'geocoded'
             WHEN geocode_status = 'not_found' THEN 'not_found'
             ELSE 'pending'
         END"""
-        return super().result().join(before, "id").selectExpr(*LISTING_COLUMNS, f"{outcome} AS outcome")
+        marked = super().result().join(assign(enrolled, candidate="true"), BY_AD, "left")
+        return marked.selectExpr(*LISTING_COLUMNS, f"{outcome} AS outcome")
+
+    def _stations(self) -> DataFrame:
+        self.run.table("metro_stations").catch_up()
+        return self.run.read("metro_stations")

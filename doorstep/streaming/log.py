@@ -1,0 +1,50 @@
+"""A streaming job's memory of past rows, of which a micro-batch reads only the parts that it touches."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from doorstep.scaling.staging import Sized, stage
+from doorstep.sources.files import Files
+
+
+class Log:
+    """Parquet files in one folder per value of the whole-number expression `part`, such as a day or a key's bucket.
+
+    Rows are only ever added, and a batch that is repeated after a stop adds its rows again. So whatever
+    reads a log must count copies once, as it must for the feeds anyway.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: str):
+        self.spark = spark
+        self.path = path
+        self.part = part
+
+    def stage(self, rows: DataFrame) -> Sized:
+        """The rows, staged with the `parts` that they belong to as a total."""
+        return stage(rows, parts=f"collect_set({self.part})")
+
+    def add(self, rows: DataFrame) -> Sized:
+        """Log the rows, and return them as `stage` does."""
+        staged = self.stage(rows)
+        self.append(staged)
+        return staged
+
+    def append(self, staged: Sized) -> None:
+        if staged.rows:
+            divided = staged.frame.selectExpr("*", f"{self.part} AS part").hint("rebalance", "part")
+            divided.write.parquet(self.path, mode="append", partitionBy="part")
+
+    def read(self, schema: StructType, parts: Iterable[int]) -> DataFrame:
+        """The logged rows of some parts. No other part is listed or opened."""
+        files = Files(self.spark, self.path)
+        folders = [folder for part in sorted(set(parts)) if files.exists(folder := f"{self.path}/part={part}")]
+        if not folders:
+            return self.spark.sql(f"SELECT inline(cast(array() AS array<{schema.simpleString()}>))")
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def around(self, added: Sized, reach: int = 0) -> DataFrame:
+        """The logged rows of the parts that `added` touches, and of `reach` parts on either side of those."""
+        parts = (part + step for part in added.totals["parts"] for step in range(-reach, reach + 1))
+        return self.read(added.frame.schema, parts)

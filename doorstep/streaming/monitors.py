@@ -3,16 +3,15 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from doorstep.functions.dates import HOUR_MICROS
+from doorstep.functions.dates import HOUR_MICROS, period_number
 from doorstep.functions.sql import exprs
 from doorstep.operators import history, probes
 from doorstep.operators.attempts import SERVER_ERROR, SUCCEEDED, THROTTLED
 from doorstep.operators.loading import ARRIVAL
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.staging import stage
-from doorstep.streaming.job import AggregateJob, StreamJob
+from doorstep.streaming.job import StreamJob
 
 # Per request log: the service that it records, what identifies a request, and when it was made.
 REQUEST_LOGS = {
@@ -29,26 +28,28 @@ ANSWER_KINDS = {
 }
 
 
-class FetchHealth(AggregateJob):
-    """Requests per service and UTC hour, by kind of answer."""
+class FetchHealth(StreamJob):
+    """Requests per service and UTC hour, by kind of answer. A batch recounts its hours from a log by day."""
 
     name = "fetch_health_stream"
     feeds = tuple(REQUEST_LOGS)
     output = "fetch_health"
-    key = ("service", "hour_start")
 
     def prepare(self, *logs: DataFrame) -> DataFrame:
         requests = (
             log.selectExpr(f"'{service}' AS service", f"concat_ws('/', {key}) AS id", f"{time} AS at", "http_status")
             for log, (service, key, time) in zip(logs, REQUEST_LOGS.values())
         )
+        return reduce(DataFrame.unionByName, requests)
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        log, key = self.log("requests", period_number("hour_start", 24)), ["service", "hour_start"]
+        hour = f"timestamp_micros({period_number('at', 1)} * {HOUR_MICROS}L) AS hour_start"
+        arrived = log.add(batch.selectExpr("service", hour, "id", "http_status"))
+        hours = arrived.narrowed(arrived.frame.select(key).distinct())
+        requests = log.around(arrived).join(hours.hinted, key, "left_semi").distinct()
         counts = (f"count_if({condition}) AS {kind}" for kind, condition in ANSWER_KINDS.items())
-        return (
-            self.without_repeats(reduce(DataFrame.unionByName, requests), "at")
-            .groupBy("service", F.window("at", "1 hour"))
-            .agg(*exprs("count(*) AS requests", *counts))
-            .selectExpr("service", "window.start AS hour_start", "requests", *ANSWER_KINDS)
-        )
+        self.table.upsert(requests.groupBy(key).agg(*exprs("count(*) AS requests", *counts)), key, label)
 
 
 class FalseRetirements(StreamJob):
@@ -70,17 +71,17 @@ class FalseRetirements(StreamJob):
         return gone.unionByName(seen.selectExpr("source_id", "seen_at AS at", *ARRIVAL), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        log, reach = self.state("events"), history.ABSENCE_HOURS * HOUR_MICROS
-        log.append(batch.selectExpr("*", "unix_micros(at) AS micros"), label)
+        period = period_number("at", history.ABSENCE_HOURS)
+        log = self.log("events", period)
+        arrived = log.add(batch)
+        # An event concerns the probes of its own period and the one before. Their sightings reach one further.
         touched = stage(
-            log.read_appended()
-            .groupBy("source_id")
-            .agg(*exprs(f"min(micros) - {reach}L AS since", "max(micros) AS until")),
-            since="coalesce(min(since), 0)",
+            arrived.frame.selectExpr("source_id", f"{period} AS own", "explode(array(-1, 0, 1)) AS step")
+            .groupBy("source_id", *exprs("own + step AS period"))
+            .agg(*exprs("any(step <= 0) AS recount"))
         )
-        # The probes that a new event can concern, and all sightings that can concern those probes.
-        recent = log.read().where(f"micros >= {touched.totals['since']}L")
-        events = lookup(recent, touched, ["source_id"], ["micros", *ARRIVAL], "inner")
-        relevant = events.where(f"micros BETWEEN since AND until + if(probe IS NULL, {reach}L, 0)")
+        nearby = log.around(arrived, reach=1).selectExpr("*", f"{period} AS period")
+        events = lookup(nearby, touched, ["source_id", "period"], ["at", *ARRIVAL], "inner")
+        relevant = events.where("probe IS NULL OR recount")
         findings = history.false_retirements(relevant.selectExpr("source_id", "at", "probe", *ARRIVAL).distinct())
         self.table.upsert(findings, ["sweep_id", "source_id", "attempt"], label)

@@ -1,5 +1,6 @@
 """Backfilling: feeding stored logs to a streaming job in the order in which they once arrived."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,32 +24,40 @@ def replay(job: StreamJob, arrivals: int = 3) -> DataFrame:
     The job is drained and stopped after each arrival, as a scheduled one would be. Rows are passed on
     unchanged. Calling this again with the same output folder resumes where it stopped.
     """
-    run = job.run
-    landing = f"{run.output_dir}/{job.name}/landing"
-    files = Files(run.spark, landing)
-    _, *folders = side_by_side(run.spark, job.set_up, *(partial(_divided, job, feed, arrivals) for feed in job.feeds))
+    dividers = (partial(divide, job, feed, partial(_in_equal_arrivals, feed, arrivals)) for feed in job.feeds)
+    _, *folders = side_by_side(job.run.spark, job.set_up, *dividers)
     for arrival in range(arrivals):
-        for feed, folder in zip(job.feeds, folders):
-            landed = f"{landing}/{feed}/arrival-{arrival}"
-            if files.exists(f"{folder}/arrival={arrival}"):
-                files.rename(f"{folder}/arrival={arrival}", landed)
-            elif arrival == 0 and not files.exists(landed):
-                # An empty feed still makes one batch, so that the output table exists.
-                run.read(feed).limit(0).write.parquet(landed)
-        job.drain(landing)
+        # An empty feed still makes one batch, so that the output table exists.
+        deliver(job, dict(zip(job.feeds, folders)), arrival, even_if_empty=arrival == 0)
     return job.result()
 
 
-def _divided(job: StreamJob, feed: str, arrivals: int) -> str:
-    """A folder, written once per job, that holds a copy of the feed in subfolders `arrival=0` and up."""
-    note = f"{job.run.output_dir}/{job.name}/{feed}.replay"
-    files = Files(job.run.spark, note)
-    if not files.exists(note):
-        rows, order = job.run.read(feed), ARRIVAL_ORDER[feed]
-        shares = ", ".join(str(number / arrivals) for number in range(1, arrivals + 1))
-        ends = rows.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or []
-        arrival = " + ".join(["0", *(f"cast({order} > {end}L AS int)" for end in ends[:-1])])
+def divide(job: StreamJob, feed: str, with_arrival: Callable[[DataFrame], DataFrame]) -> str:
+    """A folder, written once per job, that holds a copy of the feed in one subfolder per number `arrival`."""
+
+    def write() -> str:
         folder = f"{job.run.output_dir}/{job.name}/{unique_name(feed)}"
-        rows.selectExpr("*", f"{arrival} AS arrival").write.parquet(folder, partitionBy="arrival")
-        files.create_text(note, folder)
-    return files.read_text(note)
+        with_arrival(job.run.read(feed)).write.parquet(folder, partitionBy="arrival")
+        return folder
+
+    return job.note(f"{feed}.replay", write)
+
+
+def deliver(job: StreamJob, folders: dict[str, str], arrival: int, even_if_empty: bool) -> None:
+    """Land one arrival from each feed's `divide` folder, unless it has landed already, and drain the job."""
+    landing = f"{job.run.output_dir}/{job.name}/landing"
+    files = Files(job.run.spark, landing)
+    for feed, folder in folders.items():
+        landed = f"{landing}/{feed}/arrival-{arrival}"
+        if files.exists(f"{folder}/arrival={arrival}"):
+            files.rename(f"{folder}/arrival={arrival}", landed)
+        elif even_if_empty and not files.last_match(f"{landed}/part-*"):
+            job.run.read(feed).limit(0).write.parquet(landed, mode="append")
+    job.drain(landing)
+
+
+def _in_equal_arrivals(feed: str, arrivals: int, rows: DataFrame) -> DataFrame:
+    order, shares = ARRIVAL_ORDER[feed], ", ".join(str(number / arrivals) for number in range(1, arrivals + 1))
+    ends = rows.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or []
+    arrival = " + ".join(["0", *(f"cast({order} > {end}L AS int)" for end in ends[:-1])])
+    return rows.selectExpr("*", f"{arrival} AS arrival")

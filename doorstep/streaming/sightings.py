@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from doorstep.functions.dates import period_number
 from doorstep.functions.sql import exprs
 from doorstep.operators import history
 from doorstep.operators.loading import ARRIVAL
+from doorstep.scaling.joins import possibly_among
 from doorstep.scaling.staging import stage
 from doorstep.schemas import AD_KEY, BY_AD
-from doorstep.streaming.job import AggregateJob, StreamJob
+from doorstep.streaming.job import AggregateJob, StreamJob, batch_number
 
 
 class LatestSightings(AggregateJob):
@@ -26,7 +28,7 @@ class NewListings(StreamJob):
     """Announces each ad that is not in the listings, once, with the sighting that first brought it.
 
     Streaming deduplication would keep an arbitrary row of a batch, so the first is found by
-    aggregation, and the announcements themselves are the memory.
+    aggregation, and a log of the announced ads is the memory.
     """
 
     name = "new_listings_stream"
@@ -34,11 +36,14 @@ class NewListings(StreamJob):
     output = "new_listings"
 
     def process(self, batch: DataFrame, label: str) -> None:
-        known = self.run.read("listings").selectExpr(*AD_KEY)
-        if self.table.version:
-            known = known.unionByName(self.table.read().selectExpr(*AD_KEY))
-        arrivals = history.first_arrivals(batch)
-        self.table.append(arrivals.join(known, BY_AD, "left_anti").selectExpr(*arrivals.columns), label)
+        log, number = self.keyed_log("announced", *AD_KEY), batch_number(label)
+        arrivals = log.stage(history.first_arrivals(batch))
+        entry = [*AD_KEY, f"{number}L AS batch"]
+        announced = log.read(arrivals.frame.selectExpr(*entry).schema, arrivals.totals["parts"])
+        known = self.run.read("listings").select(AD_KEY).union(announced.where(f"batch < {number}").select(AD_KEY))
+        new = stage(arrivals.frame.join(possibly_among(known, arrivals, BY_AD), BY_AD, "left_anti"))
+        log.append(new.narrowed(new.frame.selectExpr(*entry)))
+        self.table.append(new.frame.select(arrivals.frame.columns), label)
 
 
 class PriceChanges(StreamJob):
@@ -68,23 +73,26 @@ class PriceChanges(StreamJob):
 class ListingSpells(StreamJob):
     """Each ad's spells of continuous presence. A late sighting can unite two of them.
 
-    Spark's state sums up the sightings by period. Session windows would need a watermark and would put a
-    promoted ad's rows into one task; joining up periods needs neither.
+    A batch recounts its ads' sightings in the periods that it touches. Session windows would need a
+    watermark and would put a promoted ad's rows into one task; joining up periods needs neither.
     """
 
     name = "listing_spells_stream"
     feeds = ("load_batches",)
     output = "listing_spells"
-    output_mode = "update"
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
-        keyed = sightings.where("source_id IS NOT NULL").selectExpr(*AD_KEY, *ARRIVAL, "seen_at")
-        return history.presence_periods(self.without_repeats(keyed, "seen_at"))
+        return sightings.where("source_id IS NOT NULL").selectExpr(*AD_KEY, *ARRIVAL, "seen_at")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        changed, periods = stage(batch), self.state("periods")
-        periods.upsert(changed.frame, [*BY_AD, "period"], label)
-        spells = history.listing_spells(periods.read().join(changed.hinted, BY_AD, "left_semi"))
+        sightings = self.log("sightings", period_number("seen_at", history.ABSENCE_HOURS))
+        arrived, periods = sightings.add(batch), self.keyed_log("periods", *AD_KEY)
+        touched = possibly_among(sightings.around(arrived), arrived, BY_AD)
+        recounted = periods.add(history.presence_periods(touched.distinct()))
+        # A period only ever gains sightings, so its fullest entry is its current one.
+        fullest = "max(struct(sightings, first_seen_at, last_seen_at)) AS fullest"
+        logged = periods.around(recounted).join(recounted.hinted.select(BY_AD), BY_AD, "left_semi")
+        spells = history.listing_spells(logged.groupBy(*BY_AD, "period").agg(*exprs(fullest)).select("*", "fullest.*"))
         by_ad = spells.groupBy(*BY_AD).agg(
             *exprs("collect_list(struct(first_seen_at, last_seen_at, sightings)) AS spells")
         )

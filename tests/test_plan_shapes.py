@@ -1,20 +1,24 @@
 """Properties of the physical plans that small test tables would never reveal by being slow."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from doorstep.catalog import jobs
 from doorstep.operators import loading, stations
 from doorstep.scaling.staging import stage
-from doorstep.sources.tables import read_tables
-from tests.support.rows import JANUARY
+from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources.tables import read_table, read_tables
+from doorstep.sources.versioned import VersionedTable
+from tests.support.compare import assert_matches_sql, tuples
+from tests.support.rows import JANUARY, frame
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(frame) -> str:
-        frame.explain("formatted")
+    def explained(rows) -> str:
+        rows.explain("formatted")
         return capsys.readouterr().out
 
     return explained
@@ -40,3 +44,31 @@ def test_a_small_load_and_the_metro_distances_do_not_shuffle_the_listings(spark,
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, tiny_dir, plan_of):
     assert "row_number(), 20, Partial" in plan_of(jobs()["newest_listings"](spark, tiny_dir))
+
+
+@pytest.mark.parametrize("name", ["full_refresh", "geocode_listings"])
+def test_a_large_update_reads_the_wide_columns_once_and_writes_only_changes(
+    spark, harsh_dir, tmp_path, plan_of, as_if_large, name
+):
+    table = VersionedTable(spark, f"{tmp_path}/listings")
+    table.publish(read_table(spark, harsh_dir, "listings"))
+    frames = type(spark.range(0))
+    with (
+        mock.patch.object(VersionedTable, "_write", autospec=True, side_effect=VersionedTable._write) as writes,
+        mock.patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as stages,
+    ):
+        result = jobs()[name](spark, harsh_dir, str(tmp_path))
+    assert_matches_sql(result, name, harsh_dir)
+
+    computed = [call.args[1] for call in writes.call_args_list] + [call.args[0] for call in stages.call_args_list]
+    assert len(re.findall("ReadSchema.*description", "".join(map(plan_of, computed)))) == 1
+    (changes,) = tmp_path.glob("listings/data/write=v2-*")
+    assert set(tuples(spark.read.parquet(str(changes)), "updated_at")) == {(DEFAULT_RUN_TIME,)}
+
+
+def test_sightings_are_counted_in_bitmaps(spark):
+    positions = [*range(-70, 200), 5, 63, -1, 2**31 - 1]
+    rows = [(batch, pos, None if pos % 7 == 0 else "a") for batch in (1, 2) for pos in positions]
+    keyless = sum(source_id is None for _, _, source_id in set(rows))
+    counted = loading.count_sightings(frame(spark, "batch_id long, pos int, source_id string", rows))
+    assert counted == (len(set(rows)) - keyless, keyless)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.plans import streams
 from doorstep.run import Run
+from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming import listings, monitors, sightings
 from tests.support.compare import assert_matches_sql, by_key, tuples
 from tests.support.faults import stopping_before_commits
@@ -237,20 +238,69 @@ def test_false_retirements_are_found_whichever_side_arrives_first(play):
     assert by_key(late, "source_id", "seen_again_at", "sightings") == {"a": (hours(2), 2), "b": (hours(30), 3)}
 
 
-def test_a_late_limit_bounds_the_state_by_ignoring_older_rows(spark, tmp_path):
-    job = monitors.FetchHealth(Run(spark, str(tmp_path), str(tmp_path / "out")), late_limit="1 day")
-    query = job.start(str(tmp_path / "landing"))
-    try:
-        for number, time in enumerate([100, 0]):
-            land(tmp_path / "draft", str(number), {"probe_attempts": [probe(str(number), 200, at=hours(time))]})
-            (tmp_path / "landing/probe_attempts").mkdir(parents=True, exist_ok=True)
-            (tmp_path / f"draft/probe_attempts/{number}.parquet").rename(
-                tmp_path / f"landing/probe_attempts/{number}.parquet"
-            )
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    assert tuples(job.result(), "hour_start", "requests") == [(hours(100), 1)]
+def test_a_small_arrival_opens_only_its_own_part_of_the_log_and_spark_keeps_no_state(spark, tmp_path):
+    job, landing = monitors.FetchHealth(Run(spark, str(tmp_path), str(tmp_path / "out"))), tmp_path / "landing"
+    land(landing, "history", {"probe_attempts": [probe(str(n), 200, at=hours(n % 5 * 24)) for n in range(5000)]})
+    job.drain(str(landing))
+    # Reading any day but the first would now fail.
+    for stored in sorted(tmp_path.glob(f"out/{job.name}/requests/part=*/*.parquet"))[1:]:
+        stored.write_text("corrupted for this test")
+    land(landing, "late", {"probe_attempts": [probe("late", 200), probe("0", 200)]})
+    job.drain(str(landing))
+    assert list(by_key(job.result(), "hour_start", "requests").values()) == [1001, 1000, 1000, 1000, 1000]
+    assert not (tmp_path / f"out/{job.name}/checkpoint/state").exists()
+
+
+def test_listing_streams_keep_each_others_work(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", crawls=[crawl(1), crawl(2)], metro_stations=[station(1, 69.2, 41.309)])
+    ingest, retire, geocode = (
+        kind(Run(spark, folder, str(tmp_path / "out")))
+        for kind in (listings.IngestListings, listings.RetireListings, listings.GeocodeListings)
+    )
+    turns = [
+        (geocode, [answer(1, "Olmazor, Tashkent, Uzbekistan", [hit()])]),
+        (ingest, [page(1, 1, [offer(1, title="Olmazor", price=10), offer(2, price=20), offer(3, price=30)])]),
+        (geocode, []),
+        (retire, [probe("2", 404), probe("3", 404)]),
+        (ingest, [page(1, 2, [offer(4, price=40)]), page(2, 1, [offer(1, price=11), offer(3, price=30)])]),
+        (retire, [probe("3", 200, sweep=2)]),
+    ]
+    for number, (job, rows) in enumerate(turns):
+        land(tmp_path / "landing", str(number), dict.fromkeys(job.feeds, rows))
+        job.drain(str(tmp_path / "landing"))
+    assert by_key(retire.result(), "source_id", "price_original", "status", "district", "nearest_metro_meters") == {
+        "1": (11, "active", "Olmazor tumani", 1001),
+        "2": (20, "inactive", None, None),
+        "3": (30, "active", None, None),
+        "4": (40, "active", None, None),
+    }
+
+
+def test_only_deciding_attempts_are_quarantined_whichever_arrives_first(spark, play, tmp_path):
+    first = [page(1, 1, [offer(1)]), page(2, 1, ["stale", "stale"], attempt=2)]
+    second = [page(1, 1, ["ignored"], attempt=2), page(2, 1, [offer(2), {"id": 3}])]
+    play(listings.IngestListings, {"page_attempts": first}, {"page_attempts": second}, crawls=[crawl(1), crawl(2)])
+    assert tuples(VersionedTable(spark, f"{tmp_path}/out/rejected_offers").read()) == [(2, 1, 1, 1, "url", '{"id":3}')]
+
+
+def test_weekly_cycles_share_one_table_and_resume(spark, tmp_path):
+    week = 7 * 24
+    folder = write_tables(
+        tmp_path / "in",
+        crawls=[crawl(1), crawl(2, started_at=hours(week))],
+        page_attempts=[page(1, 1, [offer(1), offer(2)]), page(2, 1, [offer(2), offer(3, title="Olmazor")])],
+        probe_attempts=[probe("1", 404, at=hours(week - 1)), probe("2", 404, at=hours(week + 1))],
+        geocode_responses=[answer(1, "Olmazor, Tashkent, Uzbekistan", [hit()])],
+        metro_stations=[station(1, 69.2, 41.309)],
+    )
+    with stopping_before_commits(lambda version: version.number == 5), pytest.raises(StreamingQueryException):
+        streams.stream_shared_listings(spark, folder, f"{tmp_path}/out")
+    after = streams.stream_shared_listings(spark, folder, f"{tmp_path}/out")
+    assert by_key(after, "source_id", "status", "nearest_metro_meters", "created_at", "updated_at") == {
+        "1": ("inactive", None, hours(week), hours(week)),
+        "2": ("active", None, hours(week), hours(2 * week)),
+        "3": ("active", 1001, hours(2 * week), hours(2 * week)),
+    }
 
 
 def test_a_stopped_backfill_resumes(spark, tiny_dir, tmp_path):

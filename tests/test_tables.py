@@ -105,3 +105,14 @@ def test_landed_lines_are_imported_once_and_unchanged(spark, tmp_path):
         assert_same_rows(records(read_table(spark, output, "page_attempts")), requests)
         quarantined = tuples(VersionedTable(spark, f"{output}/corrupt_lines").read(), "corrupt_line")
         assert quarantined == sorted((line,) for line in set(corrupt))
+
+
+def test_a_second_delivery_counts_only_its_own_lines_and_hides_no_stored_request(spark, tmp_path):
+    folder = write_tables(tmp_path / "estate", page_attempts=[page(1, 1, "{}"), page(1, 9, "{}")])
+    for delivery, numbers in enumerate([(1, 2, 3), (4,)]):
+        lines = (json.dumps(page(1, number, "{}"), default=lambda time: time.isoformat()) for number in numbers)
+        (tmp_path / f"{delivery}/day=2024-01-01").mkdir(parents=True)
+        (tmp_path / f"{delivery}/day=2024-01-01/a.jsonl").write_text("\n".join(lines))
+        report = import_landing_files(spark, f"{tmp_path}/{delivery}", folder)
+        assert tuples(report, "lines", "repeated_lines", "rows_written") == [(len(numbers), 0, len(numbers))]
+    assert tuples(read_table(spark, folder, "page_attempts"), "page") == [(1,), (2,), (3,), (4,), (9,)]
