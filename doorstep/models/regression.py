@@ -122,7 +122,7 @@ def _solve_index(equations: DataFrame) -> list[tuple]:
     while linked.sum() < len(own) and (wider := overlap_times(linked) > 0).sum() > linked.sum():
         linked = wider
     free = linked & (np.arange(len(counts)) > 0)
-    effects = _conjugate_gradient(lambda vector: free * (counts * vector - overlap_times(vector)), free * excess, counts)
+    effects = _conjugate_gradient(lambda guess: free * (counts * guess - overlap_times(guess)), free * excess, counts)
     index = [float(100 * np.exp(effects[at])) if linked[at] else None for at in places]
     return [(row.month, row.listings, value) for row, value in zip(own, index)]
 

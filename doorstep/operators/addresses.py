@@ -25,7 +25,8 @@ HOUSE_PREFIXES = r"dom |d\. ?|uy "
 FLAT_PREFIXES = r"kv\. ?|kv |kvartira |xonadon "
 
 # Words after which a number is part of a street's name: months, and "years" as in "50 years of".
-COMMEMORATIVE_WORDS = r"(?:yanvar|fevral|mart|aprel|may|iyun|iyul|avgust|senty?abr|okty?abr|noyabr|dekabr)y?a?|let|yillik"
+MONTHS = r"yanvar|fevral|mart|aprel|may|iyun|iyul|avgust|senty?abr|okty?abr|noyabr|dekabr"
+COMMEMORATIVE_WORDS = rf"(?:{MONTHS})y?a?|let|yillik"
 
 _NUMBER = r"[0-9]++(?:[a-z]\b)?(?:/[0-9]++)?"
 _PART_START = r"(?:^|,) ?"

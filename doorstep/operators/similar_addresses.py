@@ -72,9 +72,10 @@ def _signatures(addresses: DataFrame, min_similarity: float, orders: int) -> Dat
     shuffled = f"""transform(if(size(lengths) > 0, sequence(1, {orders}), array()),
         order -> sort_array(transform(words, word -> struct(xxhash64(word, order) AS draw, word AS word))).word)"""
     leads = "flatten(transform(shuffled, lead -> transform(lengths, k -> xxhash64(sort_array(slice(lead, 1, k))))))"
+    signature = f"explode_outer(array_union({leads}, array(address))) AS signature"
     return (
         spread(addresses, "address")
         .selectExpr("address", "words", f"{lengths} AS lengths")
         .selectExpr("*", f"{shuffled} AS shuffled")
-        .selectExpr("address", "size(words) AS size", f"explode_outer(array_union({leads}, array(address))) AS signature")
+        .selectExpr("address", "size(words) AS size", signature)
     )

@@ -49,7 +49,8 @@ def export_listing_changes(
         per_job.append(f"if(by_{job} IS NULL, NULL, {struct_of([f'{job!r} AS job', *record])})")
     changes["ingest"] = replace(changes["ingest"], replaces=SET_BY_EVERY_SIGHTING, fills=["address_raw"], inserts=True)
 
-    records = exports.stage_records(refreshed.selectExpr(*AD_KEY, f"inline(array_compact(array({', '.join(per_job)})))"))
+    one_row_per_job = f"inline(array_compact(array({', '.join(per_job)})))"
+    records = exports.stage_records(refreshed.selectExpr(*AD_KEY, one_row_per_job))
     withheld = records.frame.where("reject_reason IS NOT NULL")
     if records.totals["withheld"]:
         run.table("withheld_records").upsert(withheld, ["job", *AD_KEY])

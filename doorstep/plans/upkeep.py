@@ -32,7 +32,8 @@ _INPUTS = ("crawls", "page_attempts", "probe_attempts", "geocode_responses", "st
 
 def refresh_label(run: Run) -> str:
     """What makes two runs the same run: their time, and feeds that have not changed in between."""
-    prints = [table_fingerprint(run.spark, folder, name) for folder in (run.input_dir, run.output_dir) for name in _INPUTS]
+    folders = (run.input_dir, run.output_dir)
+    prints = [table_fingerprint(run.spark, folder, name) for folder in folders for name in _INPUTS]
     digest = hashlib.sha256(repr((run.input_dir, run.site, prints)).encode()).hexdigest()
     return f"refresh/{run.time.isoformat()}/{digest[:16]}"
 

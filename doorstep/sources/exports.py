@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from doorstep.functions.numbers import plain_decimal
 from doorstep.functions.sql import case, quote
 from doorstep.scaling.staging import Sized, stage
-from doorstep.schemas import AD_KEY, POINT, TEXT_LIMITS
+from doorstep.schemas import POINT, TEXT_LIMITS
 from doorstep.sources.dumps import ESCAPES, NULL, replaced
 from doorstep.sources.files import Files, unique_name
 

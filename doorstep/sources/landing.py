@@ -52,7 +52,8 @@ def import_lines(
         part.selectExpr(*REQUEST_KEY, "length(body) AS chars")
         for part in (requests.read().where(same_days), *stored_elsewhere)
     )
-    imported = sound.select(*REQUEST_KEY, "day").distinct().join(reduce(DataFrame.union, stored).distinct(), REQUEST_KEY)
+    delivered = sound.select(*REQUEST_KEY, "day").distinct()
+    imported = delivered.join(reduce(DataFrame.union, stored).distinct(), REQUEST_KEY)
     totals = exprs("count(*) AS written", "sum(chars) AS chars")
     return read.join(imported.groupBy("day").agg(*totals), "day", "left").selectExpr(
         "day",

@@ -38,7 +38,7 @@ def read_feed(spark: SparkSession, name: str, *folders: str) -> DataFrame:
 
 def landed_parts(spark: SparkSession, name: str, *folders: str) -> list[DataFrame]:
     """The `<name>.parquet` of each folder that has one."""
-    holders = (folder for folder in _distinct(spark, folders) if Files(spark, folder).exists(f"{folder}/{name}.parquet"))
+    holders = (each for each in _distinct(spark, folders) if Files(spark, each).exists(f"{each}/{name}.parquet"))
     return [_read_plain(spark, folder, name) for folder in holders]
 
 

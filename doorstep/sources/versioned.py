@@ -133,7 +133,8 @@ class VersionedTable:
 
     def _changed_rows(self, version: Version) -> DataFrame:
         """Each key's row in the last change folder that has it, unless that deletes it."""
-        newest_first = f"PARTITION BY {', '.join(version.key)} ORDER BY cast(regexp_substr(write, '[0-9]+') AS int) DESC"
+        written_as = "cast(regexp_substr(write, '[0-9]+') AS int)"
+        newest_first = f"PARTITION BY {', '.join(version.key)} ORDER BY {written_as} DESC"
         age = f"row_number() OVER ({newest_first})" if len(version.change_folders) > 1 else "1"
         changes = self._scan(version.change_folders, _with_deleted(version.schema)).selectExpr("*", f"{age} AS _age")
         return changes.where(f"_age = 1 AND NOT {DELETED}").drop("write", "_age", DELETED)

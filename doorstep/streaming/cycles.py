@@ -77,7 +77,8 @@ class GeocodeCycle(CycleJob):
     def update(self, run: Run, batch: DataFrame, label: str) -> None:
         known, fresh = self.state("answers"), stage(geocoding.geocode_answers(geocoding.latest_responses(batch)))
         rivals = [possibly_among(known.read(), fresh, ["query_text"])] if known.version else []
-        known.upsert(geocoding.newest_answers(reduce(DataFrame.unionByName, rivals, fresh.frame)), ["query_text"], label)
+        newest = geocoding.newest_answers(reduce(DataFrame.unionByName, rivals, fresh.frame))
+        known.upsert(newest, ["query_text"], label)
         steps.locate_ads(run, measure(known.read()), label)
 
     def by_week(self, rows: DataFrame) -> DataFrame:

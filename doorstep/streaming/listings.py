@@ -54,8 +54,9 @@ class ListingStream(StreamJob):
             return
         causes, number = self._effects.stage(self.causes(batch, label)), batch_number(label)
         logged = self._read_effects(causes.totals["parts"], causes.frame.schema["cause"]).where(f"batch < {number}")
-        due = causes.frame.join(_last_effects(possibly_among(logged, causes, BY_AD)), BY_AD, "left")
-        rows = possibly_among(self.table.read(), causes, BY_AD).join(due.where("NOT cause <=> last.cause"), BY_AD, "right")
+        compared = causes.frame.join(_last_effects(possibly_among(logged, causes, BY_AD)), BY_AD, "left")
+        due = compared.where("NOT cause <=> last.cause")
+        rows = possibly_among(self.table.read(), causes, BY_AD).join(due, BY_AD, "right")
 
         own = struct_of([*self.owned, "updated_at"])
         undone = self._undo(assign(rows, stored=own))

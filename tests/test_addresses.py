@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from doorstep.functions.places import STOP_WORDS
 from doorstep.operators import addresses
 from doorstep.operators.similar_addresses import fuzzy_address_matches

@@ -17,7 +17,7 @@ def test_each_job_exports_only_its_own_columns_once(spark, tmp_path, reported):
         page_attempts=[page(1, 1, offers)],
         geocode_responses=[answer(1, "Olmazor, Tashkent, Uzbekistan", [hit(lon="69.0", lat="1e-7")])],
         metro_stations=[station(1, 69, 0)],
-        listings=[listing(3, title="a\\b\tc\r\n\v"), listing("mute\t"), listing("x" * 101), listing(4, title="pending")],
+        listings=[listing(3, title="a\\b\tc\r\n\v"), listing("mute\t"), listing("x" * 101), listing(4, title="wait")],
     )
     for _ in range(2):
         exported = exchange.export_listing_changes(spark, folder, f"{tmp_path}/out")
@@ -42,7 +42,8 @@ def test_each_job_exports_only_its_own_columns_once(spark, tmp_path, reported):
 
 
 def test_fetched_stations_are_exported_and_kept_ones_are_not(spark, tmp_path):
-    nodes = [{"type": "node", "id": n, "lon": 69.25, "lat": 41, "tags": {"name": name}} for n, name in ((1, "A\tB"), (3, "\0"))]
+    names = {1: "A\tB", 3: "\0"}
+    nodes = [{"type": "node", "id": n, "lon": 69.25, "lat": 41, "tags": {"name": name}} for n, name in names.items()]
     folder = write_tables(
         tmp_path,
         metro_stations=[station(1, 0, 0), station(2, 0, 0)],
