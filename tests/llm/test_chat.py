@@ -12,6 +12,10 @@ EVENTS = "conv_id long, turn long, message int, seq long, kind string, role stri
 TURNS = "conv_id long, turn long, role string, text string"
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 def test_deltas_edits_regenerations_and_deletions_fold_in_sequence(spark):
     log = [
         (0, 1, "message", "user", "Helo"),
@@ -42,8 +46,8 @@ def test_any_conversation_survives_the_round_trip(spark, data_dir):
     roles = ["user", "assistant", "assistant", None, "<text>\n"]
     rows = [tuple(row.values()) for row in read_rows(data_dir, "conversations")]
     rows += [
-        (chance.choice([None, -1, -2]), chance.randrange(-9, 40), chance.choice(roles), "".join(chance.choices(pieces, k=5)))
-        for _ in range(400)
+        (conv_id, chance.randrange(-9, 40), chance.choice(roles), "".join(chance.choices(pieces, k=5)))
+        for conv_id in [None, -1, -2] * 140
     ]
     rows += [(-3, None, "assistant", None), (-3, 1, "assistant", prose(0, 100_000)), *[(-3, 0, "user", "")] * 2]
 
@@ -54,7 +58,7 @@ def test_any_conversation_survives_the_round_trip(spark, data_dir):
     for conv_id, turns in conversations.items():
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        expected[conv_id] = (len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        expected[conv_id] = (len(turns), digest(said), len(loss), digest(loss))
     digests = chat_digests(format_chats(events_of_turns(table(spark, TURNS, rows)), part_turns=4))
     assert by_key(digests, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == expected
 

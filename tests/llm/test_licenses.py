@@ -11,7 +11,8 @@ from tests.support.rows import read_rows
 
 def phrase_places(text: str | None) -> list[tuple[int, str]]:
     words, phrases = split_words(text, WORD), [(each.words, each.label) for each in PHRASES]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    places = range(len(words))
+    return [(at, label) for at in places for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
 
 
 def test_the_sample_corpus(spark, data_dir):

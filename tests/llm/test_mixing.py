@@ -52,8 +52,8 @@ def test_the_sample_mix_is_fair_full_and_accounts_for_every_document(spark, data
 def test_odd_rows(spark):
     rows = [(1, "long", "x" * 599_999), (None, None, None), (2, None, ""), (2, None, ""), (3, "unwanted", "abc")]
     weights = {"long": 50, None: 50, "unwanted": 0, "absent": 7}
-    mix = tuples(mix_sources(table(spark, SCHEMA, rows), weights, block_size=3, budget=10), "slot", "doc_id", "epoch", "length")
-    assert mix == [
+    mix = mix_sources(table(spark, SCHEMA, rows), weights, block_size=3, budget=10)
+    assert tuples(mix, "slot", "doc_id", "epoch", "length") == [
         (None, 3, None, None),
         *[(0, 1, 0, 3), (1, None, 0, 1), (1, 2, 0, 1), (1, 2, 0, 1)],
         *[(2, 1, 0, 3), (3, None, 1, 1), (3, 2, 1, 1), (3, 2, 1, 1)],

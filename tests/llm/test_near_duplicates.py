@@ -17,12 +17,18 @@ def shingles(text: str | None) -> set:
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
 
 
+def similar(one: set, other: set) -> bool:
+    shared = len(one & other)
+    return 5 * shared >= 4 * (len(one) + len(other) - shared) > 0
+
+
 def test_the_sample_corpus(spark, data_dir):
     assert_matches(jobs.near_duplicate_documents(spark, data_dir), statements.NEAR_DUPLICATE_CLASSES_SQL, data_dir)
 
 
 def test_crowds_chains_and_odd_rows_in_tiny_blocks(spark, as_if_large):
-    crowd, passage, long, words = prose("crowd", 90), prose("passage", 60), prose("long", 200_000), prose(0, 300).split()
+    crowd, passage, long = prose("crowd", 90), prose("passage", 60), prose("long", 200_000)
+    words = prose(0, 300).split()
     texts = [
         *(edited(crowd, n, 1 + n % 3) for n in range(90)),
         *(f"{passage} {prose(n, 4 + n % 30)}" for n in range(90)),
@@ -36,7 +42,7 @@ def test_crowds_chains_and_odd_rows_in_tiny_blocks(spark, as_if_large):
     ]
     rows = [*enumerate(texts), (3, texts[3]), (None, crowd)]
     sets, copies = dict(enumerate(map(shingles, texts))), Counter(doc_id for doc_id, _ in rows)
-    links = [(a, b) for a, b in combinations(sets, 2) if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])) > 0]
+    links = [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])]
     classes = smallest_reachable(sets, links)
 
     found = near_duplicate_classes(documents(spark, rows), Search(block_signatures=20, block_texts=16))

@@ -20,7 +20,8 @@ def test_planted_and_odd_documents(spark, tmp_path):
     texts = {n: prose(n, 200) for n in range(40)} | {n: " | ".join(prose(n, 200).split()) for n in range(40, 60)}
     texts |= {60: None, 61: "", 62: prose(62, 200, "αβγδεζηθ"), 63: texts[1], 64: edited(texts[2], 0, 2)}
     texts |= {65: f"{prose(65, 100)} {item}", 66: prose(66, 30_000), None: prose(67, 200)}
-    rows = [(text, n, None if n in (5, 62) else "xx", None if n == 6 else f"s{(n or 0) % 3}") for n, text in texts.items()]
+    sources = [None, "web", "web", "books"]
+    rows = [(text, n, None if n in (5, 62) else "xx", sources[(n or 0) % 4]) for n, text in texts.items()]
     labels = [(n, int(n < 40)) for n in range(55)] + [(60, 1), (61, 1)]
     folder = write_corpus(spark, tmp_path, [*rows, rows[7]], labels, [(1, item), (2, None)])
 
