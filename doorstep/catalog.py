@@ -3,6 +3,7 @@
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +26,11 @@ AREAS = (
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the modules in `doorstep.plans`."""
-    modules = (importlib.import_module(f"doorstep.plans.{area}") for area in AREAS)
+    return jobs_in(*(importlib.import_module(f"doorstep.plans.{area}") for area in AREAS))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that some modules define."""
     return {
         name: function
         for module in modules

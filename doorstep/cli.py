@@ -3,16 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from doorstep.catalog import jobs
 from doorstep.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, save_to, show = jobs()[options.pop("job")], options.pop("save_result"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the arguments name, from `catalog` or else from the listing jobs."""
+    catalog = catalog or jobs()
+    options = vars(_parser(catalog).parse_args(arguments))
+    job, save_to, show = catalog[options.pop("job")], options.pop("save_result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("doorstep").setLevel(logging.INFO)
     result = job(build_session(), **options)
@@ -22,12 +24,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="doorstep", description="Keep real-estate listings current, and analyse them."
-    )
+def _parser(catalog: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="doorstep", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in catalog.items():
         text, takes = inspect.getdoc(job), inspect.signature(job).parameters
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--input", dest="input_dir", required=True, help="the folder with the input tables")
