@@ -9,19 +9,20 @@ hashing" (2012).
 
 A bucket's pairs are never listed. Documents first meet the bucket-mate with which they share most
 keys, which joins crowds of near copies in linear work. Only buckets that still hold several classes
-are then searched in full, in tiles of bounded size.
+are then searched in full, in tiles of bounded size, and a pair counts only under the first key it shares.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from doorstep.functions.sql import exprs
+from doorstep.functions.sql import assign, exprs
 from doorstep.llm.similarity import fewest_successes, into_tiles, smallest_reachable
 from doorstep.llm.words import Lists, chunks, hash_words, minhashes, ngrams, ranges, scramble
 from doorstep.scaling.components import connected_components
@@ -30,6 +31,9 @@ from doorstep.scaling.staging import stage, stage_table
 # A signature keeps this much of each MinHash, so b = 16. Keys of a few symbols then stay selective among 1e11 texts.
 _SYMBOL = np.dtype("<u2")
 
+# An index key is a hash of this many bits, below the number of the error placement that it was made for.
+_KEY_BITS = 52
+
 
 @dataclass(frozen=True)
 class Search:
@@ -58,7 +62,10 @@ class Search:
         pieces = np.array_split(np.arange(self.symbols), self.radius // (self.chunk_errors + 1) + 1)
         if len(pieces[-1]) <= self.chunk_errors:
             raise ValueError("the threshold is too low for chunks with this many errors")
-        return [list(kept) for piece in pieces for kept in combinations(piece.tolist(), len(piece) - self.chunk_errors)]
+        keys = [list(kept) for piece in pieces for kept in combinations(piece.tolist(), len(piece) - self.chunk_errors)]
+        if len(keys) > 1 << 63 - _KEY_BITS:
+            raise ValueError("this many errors per chunk would give each document thousands of keys")
+        return keys
 
 
 def near_duplicate_classes(documents: DataFrame, search: Search = Search()) -> DataFrame:
@@ -112,16 +119,18 @@ def _quoted(column: str) -> str:
 def _links(texts: DataFrame, originals: DataFrame, search: Search) -> DataFrame:
     """Links (`a`, `b`) that connect the same distinct sets as all confirmed pairs within the radius would."""
     members = _shared_buckets(originals, search)
-    homes = stage(_home_blocks(members, originals, search))
+    homes = stage(_in_blocks(_anchors(members, originals), "anchor", search))
     texts = stage_table(texts.join(homes.hinted, "doc_id", "left_semi").distinct()).frame
-
     visits = homes.frame.selectExpr("explode(array(doc_id, anchor)) AS doc_id", "home AS tile").distinct()
-    early = connected_components(_confirmed(visits.selectExpr("*", "doc_id AS component"), texts, search))
-    known = stage(
-        homes.frame.join(early.toDF("doc_id", "component"), "doc_id", "left").selectExpr(
-            "doc_id", "home", "n_shingles", "coalesce(component, doc_id) AS component"
-        )
+    early = stage(connected_components(_confirmed(visits.selectExpr("*", "doc_id AS component"), texts, search)))
+
+    # The stragglers around a crowd get blocks of their own, so that the crowd's members meet few blocks.
+    labelled = (
+        homes.frame.join(early.hinted.toDF("doc_id", "own"), "doc_id", "left")
+        .join(early.hinted.toDF("anchor", "crowd"), "anchor", "left")
+        .selectExpr("doc_id", "n_shingles", "coalesce(own, doc_id) AS component", "coalesce(crowd, anchor) AS crowd")
     )
+    known = stage(_in_blocks(labelled, "crowd, crowd = component", search).drop("crowd"))
     visits = _remaining_visits(members.select("key", "doc_id").join(known.hinted, "doc_id"), originals, texts, search)
     return known.frame.selectExpr("doc_id AS a", "component AS b").union(_confirmed(visits, texts, search))
 
@@ -130,29 +139,36 @@ def _shared_buckets(originals: DataFrame, search: Search) -> DataFrame:
     """(`key`, `doc_id`, `pivot`, `n_keys`) for buckets of two or more. Buckets with equal members count as one."""
     index = partial(_index_keys, search.symbols, search.key_symbols())
     keys = originals.select("doc_id", "signature").mapInArrow(index, "doc_id long, key long")
+    roster = "struct(count(*) AS size, bit_xor(xxhash64(doc_id)), sum(hash(doc_id))) AS roster"
     buckets = (
         keys.groupBy("key")
-        .agg(*exprs("min(doc_id) AS pivot", "bit_xor(xxhash64(doc_id)) AS roster"))
-        .where("roster != xxhash64(pivot)")
+        .agg(*exprs("min(doc_id) AS pivot", roster))
+        .where("roster.size > 1")
         .groupBy("pivot", "roster")
         .agg(*exprs("min(key) AS key", "count(*) AS n_keys"))
     )
     return stage(keys.join(stage(buckets.drop("roster")).hinted, "key")).frame
 
 
-def _home_blocks(members: DataFrame, originals: DataFrame, search: Search) -> DataFrame:
-    """Each document's `anchor`, the pivot with which it shares most keys, and `home`, a block of that anchor."""
-    anchored = stage(
-        members.groupBy("doc_id", "pivot")
+def _anchors(members: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each document's `anchor`, the pivot with which it shares most keys, and its `n_shingles`."""
+    return stage(
+        members.repartition("doc_id")
+        .groupBy("doc_id", "pivot")
         .agg(*exprs("sum(n_keys) AS shared"))
         .groupBy("doc_id")
         .agg(*exprs("min(struct(pivot = doc_id, -shared, pivot)).pivot AS anchor"))
         .join(originals.groupBy("doc_id").agg(*exprs("min(n_shingles) AS n_shingles")), "doc_id")
     ).frame
+
+
+def _in_blocks(documents: DataFrame, group: str, search: Search) -> DataFrame:
+    """`documents` with a `home`: a block of bounded size, among those that agree on the expressions `group`."""
+    grouped = documents.selectExpr("*", f"xxhash64({group}) AS home")
     blocks = f"ceil(greatest(count(*) / {search.block_texts}, sum(n_shingles) / {search.block_shingles})) AS blocks"
-    split = stage(anchored.groupBy("anchor").agg(*exprs(blocks)).where("blocks > 1"))
-    home = "xxhash64(anchor, pmod(xxhash64(doc_id), coalesce(blocks, 1))) AS home"
-    return anchored.join(split.hinted, "anchor", "left").selectExpr("doc_id", "n_shingles", "anchor", home)
+    split = stage(grouped.groupBy("home").agg(*exprs(blocks)).where("blocks > 1"))
+    home = "xxhash64(home, pmod(xxhash64(doc_id), coalesce(blocks, 1)))"
+    return assign(grouped.join(split.hinted, "home", "left"), home=home).drop("blocks")
 
 
 def _remaining_visits(members: DataFrame, originals: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
@@ -168,14 +184,14 @@ def _remaining_visits(members: DataFrame, originals: DataFrame, texts: DataFrame
     salt = "xxhash64(doc_id)"
     block = f"if(component = largest, {open_blocks} + pmod({salt}, {closed_blocks}), pmod({salt}, {open_blocks}))"
     signed = mixed.frame.join(originals.select("doc_id", "signature"), "doc_id")
-    return (
+    tiles = (
         into_tiles(signed, block, f"{open_blocks} + {closed_blocks}", open_blocks)
         .where("low != high OR others > 1")
-        .select("key", "low", "high", "block", "doc_id", "component", "home", "signature")
-        .groupBy("key", "low", "high")
-        .applyInArrow(_close_visits(search.symbols, search.radius), "doc_id long, component long, tile long")
-        .distinct()
+        .selectExpr("*", "xxhash64(key, low, high) AS tile", "block = low AS is_left", "block = high AS is_right")
+        .select("tile", "key", "is_left", "is_right", "doc_id", "component", "home", "signature")
     )
+    compare = partial(_close_visits, search.symbols, search.key_symbols(), search.radius)
+    return _by_whole_tiles(tiles, 4096, compare, "doc_id long, component long, tile long").distinct()
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
@@ -201,14 +217,38 @@ def _sharing_enough(crowds: DataFrame, texts: DataFrame, search: Search) -> Data
     listed = suspects.mapInArrow(partial(_list_shingles, search.shingle_words), "doc_id long, component long, key long")
     common = listed.groupBy("key").agg(*exprs("min(component) != max(component) AS common")).where("common")
     shared = listed.join(stage(common.select("key")).hinted, "key").groupBy("doc_id").agg(*exprs("count(*) AS shared"))
-    return crowds.join(stage(shared).hinted, "doc_id").where(f"shared >= {search.threshold} * n_shingles").drop("shared")
+    judged = crowds.join(stage(shared).hinted, "doc_id")
+    return judged.where(f"shared >= {search.threshold} * n_shingles").drop("shared")
 
 
 def _confirmed(visits: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Links between the classes that meet in each tile, confirmed on whole sets; at most one per class and tile."""
+    """Links between the classes that meet in each tile, confirmed on whole sets; at most one per row."""
     threshold = Fraction(search.threshold).limit_denominator()
-    confirm = _confirm_tile(search.shingle_words, search.symbols, search.radius, threshold)
-    return visits.join(texts, "doc_id").groupBy("tile").applyInArrow(confirm, "a long, b long")
+    confirm = partial(_confirm, search.shingle_words, search.symbols, search.radius, threshold)
+    return _by_whole_tiles(visits.join(texts, "doc_id"), 64, confirm, "a long, b long")
+
+
+def _by_whole_tiles(rows: DataFrame, step: int, work: Callable, schema: str) -> DataFrame:
+    """`work` on batches of whole tiles. Most tiles are tiny, so they come about `step` rows at a time."""
+
+    def apply(batches):
+        held, held_tile = [], None
+        for piece in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            tiles = piece["tile"].to_numpy()
+            last_begins = np.searchsorted(tiles, tiles[-1])
+            if tiles[-1] != held_tile and (held or last_begins):
+                yield work(pa.concat_batches([*held, piece[:last_begins]]))
+                held = []
+            held.append(piece[last_begins:])
+            held_tile = tiles[-1]
+        if held:
+            yield work(pa.concat_batches(held))
+
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(apply, schema)
+
+
+def _tile_bounds(batch: pa.RecordBatch):
+    return pairwise([*np.unique(batch["tile"].to_numpy(), return_index=True)[1].tolist(), len(batch)])
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Lists:
@@ -253,53 +293,58 @@ def _list_shingles(width: int, batches):
         yield owners.append_column("key", pa.array(sets.values.view(np.int64)))
 
 
+def _keys(signatures: np.ndarray, key_symbols: list[list[int]]) -> np.ndarray:
+    """Each signature's index keys, as a column."""
+    placed = scramble(signatures.T + (np.arange(1, signatures.shape[1] + 1, dtype=np.uint64)[:, None] << 32))
+    hashes = np.stack([placed[kept].sum(axis=0) for kept in key_symbols]) >> 64 - _KEY_BITS
+    return hashes.view(np.int64) + (np.arange(len(key_symbols))[:, None] << _KEY_BITS)
+
+
 def _index_keys(symbols: int, key_symbols: list[list[int]], batches):
-    places = np.arange(1, symbols + 1, dtype=np.uint64)[:, None] << 32
     for batch in batches:
-        placed = scramble(_stored_signatures(batch["signature"], symbols).T + places)
-        keys = np.concatenate([placed[kept].sum(axis=0) for kept in key_symbols]).view(np.int64)
-        yield pa.record_batch({"doc_id": np.tile(batch["doc_id"].to_numpy(), len(key_symbols)), "key": keys})
-
-
-def _close_visits(symbols: int, radius: int):
-    def visits(tile: pa.Table) -> pa.Table:
-        """Send both ends of each close pair to the tile of their two home blocks."""
-        block, classes, homes = (tile[name].to_numpy() for name in ("block", "component", "home"))
-        signatures = _stored_signatures(tile["signature"], symbols)
-        by_home = np.argsort(homes)
-        left, right = (by_home[block[by_home] == tile[side][0].as_py()] for side in ("low", "high"))
+        keys = _keys(_stored_signatures(batch["signature"], symbols), key_symbols)
+        yield pa.record_batch({"doc_id": np.tile(batch["doc_id"].to_numpy(), len(keys)), "key": keys.ravel()})
+
+
+def _close_visits(symbols: int, key_symbols: list[list[int]], radius: int, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    """Send both ends of each close pair, unless it shares an earlier key, to the tile of their two home blocks."""
+    tiles = tiles.sort_by([("tile", "ascending"), ("home", "ascending")])
+    key, classes, homes = (tiles[name].to_numpy() for name in ("key", "component", "home"))
+    on_side = [tiles[side].to_numpy(zero_copy_only=False) for side in ("is_left", "is_right")]
+    signatures = _stored_signatures(tiles["signature"], symbols)
+    keys, rows, visited = _keys(signatures, key_symbols).T, [homes[:0]], [homes[:0]]
+    for start, end in _tile_bounds(tiles):
+        left, right = (start + np.flatnonzero(side[start:end]) for side in on_side)
         close = (_distances(signatures[left], signatures[right]) <= radius) & (classes[left, None] != classes[right])
-        rows, tiles = [], []
-        sides = [(left, right, close), (right, left, close.T)]
-        for own, other, pairs in sides[:1] if np.array_equal(left, right) else sides:
+        if not close.any():
+            continue
+        earlier = key[start] >> _KEY_BITS
+        close &= _distances(keys[left, :earlier], keys[right, :earlier]) == earlier
+        ends = [(left, right, close)] if left[0] == right[0] else [(left, right, close), (right, left, close.T)]
+        for own, other, pairs in ends:
             other_homes, starts = np.unique(homes[other], return_index=True)
             row, home = np.nonzero(np.logical_or.reduceat(pairs, starts, axis=1))
             rows.append(own[row])
-            tiles.append(homes[own[row]] + other_homes[home])
-        found = tile.select(["doc_id", "component"]).take(np.concatenate(rows))
-        return found.append_column("tile", pa.array(np.concatenate(tiles)))
-
-    return visits
-
-
-def _confirm_tile(width: int, symbols: int, radius: int, threshold: Fraction):
-    def confirm(tile: pa.Table) -> pa.Table:
-        before = tile["component"].to_numpy()
-        sets = _shingle_sets(tile["text"], width)
-        signatures, sizes, after = _signatures(sets, symbols), sets.sizes, before.copy()
-        close = np.triu(_distances(signatures, signatures) <= radius, 1) & (sizes > 0)
-        shingles = np.unique(sets.values, return_inverse=True)[1]
-        holder = np.full(len(shingles), -1)
-        for row in np.flatnonzero(close.any(axis=1)):
-            others = np.flatnonzero(close[row] & (after != after[row]))
+            visited.append(homes[own[row]] + other_homes[home])
+    visitors = tiles.select(["doc_id", "component"]).take(np.concatenate(rows))
+    return visitors.append_column("tile", pa.array(np.concatenate(visited)))
+
+
+def _confirm(width: int, symbols: int, radius: int, threshold: Fraction, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    """Unite each tile's classes, comparing only close pairs that are not united yet."""
+    classes, sets = tiles["component"].to_numpy(), _shingle_sets(tiles["text"], width)
+    signatures, sizes, united = _signatures(sets, symbols), sets.sizes, classes.copy()
+    shingles = np.unique(sets.values, return_inverse=True)[1]
+    holder = np.full(len(shingles), -1)
+    for start, end in _tile_bounds(tiles):
+        labels, own = united[start:end], signatures[start:end]
+        for row, close in enumerate(np.triu(_distances(own, own) <= radius, 1) & (sizes[start:end] > 0), start):
+            others = start + np.flatnonzero(close & (labels != united[row]))
             if len(others):
                 holder[shingles[sets.bounds[row] : sets.bounds[row + 1]]] = row
                 theirs = ranges(sets.bounds[others], sizes[others])
                 shared = theirs.total(holder[shingles[theirs.values]] == row)
-                united = sizes[row] + sizes[others] - shared
-                linked = after[[row, *others[shared * threshold.denominator >= united * threshold.numerator]]]
-                after[np.isin(after, linked)] = linked.min()
-        classes, first = np.unique(before, return_index=True)
-        return pa.table({"a": classes, "b": after[first]}).filter(classes != after[first])
-
-    return confirm
+                either = sizes[row] + sizes[others] - shared
+                linked = united[[row, *others[shared * threshold.denominator >= either * threshold.numerator]]]
+                labels[np.isin(labels, linked)] = linked.min()
+    return pa.record_batch({"a": classes, "b": united}).filter(classes != united)
