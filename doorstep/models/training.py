@@ -60,6 +60,7 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     # metrics. A model that is read back has no summary.
     folder = scratch_folder(train.sparkSession, "fit")
     model.save(folder)
+    Files(train.sparkSession, folder).discard_on_exit(folder)
     return PipelineModel([*transformers, type(model).load(folder)])
 
 

@@ -69,7 +69,12 @@ def fold_sightings(sightings: DataFrame, order: Sequence[str] = ARRIVAL) -> Data
 
 
 def upsert_listings(listings: DataFrame, folded: Sized, run_time: datetime) -> DataFrame:
-    """The listings after the folded sightings. Inserted and matched rows are `sighted`, and stamped."""
+    """The listings after the folded sightings. Every inserted or matched row is stamped with the run time."""
+    return upsert_and_flag(listings, folded, run_time).drop("sighted")
+
+
+def upsert_and_flag(listings: DataFrame, folded: Sized, run_time: datetime) -> DataFrame:
+    """`upsert_listings`, with the flag `sighted` on the inserted and matched rows."""
     merged = outer_join(listings, folded.narrowed(folded.frame.selectExpr(*AD_KEY, "seen")), BY_AD)
     return apply_sightings(merged, run_time).selectExpr(*listings.columns, "seen IS NOT NULL AS sighted")
 

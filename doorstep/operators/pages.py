@@ -50,9 +50,13 @@ def parse_pages(decided: DataFrame) -> DataFrame:
     )
 
 
-def resolve_page_attempts(page_attempts: DataFrame) -> DataFrame:
-    """One parsed page per logged (crawl_id, page)."""
-    return parse_pages(deciding_attempts(spread(page_attempts, "crawl_id", "page")))
+def resolve_page_attempts(page_attempts: DataFrame, crawls: DataFrame | None = None) -> DataFrame:
+    """One parsed page per logged (crawl_id, page). Given `crawls`, only pages that their walks can reach are parsed."""
+    decided = deciding_attempts(spread(page_attempts, "crawl_id", "page"))
+    if crawls is not None:
+        capped = decided.join(crawls.select("crawl_id", "max_pages"), "crawl_id")
+        decided = capped.where("page BETWEEN 1 AND max_pages").drop("max_pages")
+    return parse_pages(decided)
 
 
 def scan_offer_pages(pages: DataFrame, keep_bad_pages: bool = False) -> DataFrame:

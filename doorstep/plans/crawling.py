@@ -86,6 +86,7 @@ def fetch_offers(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Turn each crawl's request log into its valid offers, each once, up to where the crawl must stop.
 
     Adds them to `raw_offers` for the cleaning job, where other crawls stay, and the invalid ones to `rejected_offers`.
+    A crawl whose offers have landed there by another way is not added again.
     """
     run = Run(spark, input_dir, output_dir)
     page_attempts = run.read("page_attempts")
@@ -95,6 +96,8 @@ def fetch_offers(spark: SparkSession, input_dir: str, output_dir: str | None = N
     )
     numbered = Series(kept.frame, ["crawl_id"], ["page", "pos"], kept.rows).scan(kept.frame, earlier=sum_before("1"))
     in_crawl_order = numbered.drop("pos").selectExpr("*", "cast(earlier AS int) AS pos")
+    for landed in landed_parts(spark, "raw_offers", run.input_dir, run.output_dir):
+        in_crawl_order = in_crawl_order.join(landed.select("crawl_id").distinct(), "crawl_id", "left_anti")
     run.add_to_feed("raw_offers", in_crawl_order, page_attempts.select("crawl_id").distinct())
     report("fetch", {"offers_fetched": kept.rows})
     return kept.frame.selectExpr(*_FLAT_OFFER)

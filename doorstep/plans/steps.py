@@ -35,9 +35,10 @@ def quarantining(run: Run, validated: DataFrame) -> DataFrame:
 
 
 def crawled_offers(run: Run, page_attempts: DataFrame) -> DataFrame:
-    """The typed offers of all good pages, with their crawl's settings and stop pages."""
-    raw = pages.scan_offer_pages(pages.resolve_page_attempts(page_attempts))
-    return crawls.with_stop_pages(quarantining(run, offers.normalize_offers(raw, run.site)), run.read("crawls"))
+    """The typed offers of the good pages within each crawl's cap, with the crawl's settings and stop pages."""
+    settings = run.read("crawls")
+    raw = pages.scan_offer_pages(pages.resolve_page_attempts(page_attempts, settings))
+    return crawls.with_stop_pages(quarantining(run, offers.normalize_offers(raw, run.site)), settings)
 
 
 def crawled_ads(run: Run, page_attempts: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def refreshed_listings(run: Run, label: str | None = None, trace: bool = False)
         stored.count,
     )
     rows = stored.where(f"source = {quote(run.site.source)} OR {stations.UNMEASURED}").selectExpr(*UPKEEP_COLUMNS)
-    rows = after("ingest", loading.upsert_listings(rows, ads, run.time))
+    rows = after("ingest", loading.upsert_and_flag(rows, ads, run.time))
     rows = after("retire", probes.deactivate_listings(rows, gone, run.time, run.site))
     rows = after("geocode", geocoding.geocode_listings(rows, answers, run.time, run.site, stored_rows + ads.rows))
     rows = after("distances", stations.fill_station_distances(rows, metro, run.time))

@@ -14,7 +14,7 @@ from doorstep.schemas import BY_AD, FEEDS, LISTING_COLUMNS, TABLES
 from doorstep.settings import DEFAULT_RUN_TIME, Site
 from doorstep.sources.counters import Counters
 from doorstep.sources.files import scratch_folder
-from doorstep.sources.tables import landed_parts, read_feed, read_table
+from doorstep.sources.tables import read_feed, read_table
 from doorstep.sources.versioned import DELETED, VersionedTable
 
 log = logging.getLogger("doorstep")
@@ -93,11 +93,9 @@ class Run:
     def add_to_feed(self, name: str, rows: DataFrame, batches: DataFrame) -> None:
         """Make `rows` all that jobs have added to a feed for some batches, whose ids are the column of `batches`.
 
-        Landed rows and other batches stay as they are. A batch that has landed is not added again.
+        Landed rows and other batches stay as they are.
         """
         table, key = self.table(name), [*batches.columns, "pos"]
-        for landed in landed_parts(self.spark, name, self.input_dir, self.output_dir):
-            rows = rows.join(landed.select(batches.columns).distinct(), batches.columns, "left_anti")
         rows = rows.selectExpr(*TABLES[name], f"false AS {DELETED}")
         if table.version:
             earlier = table.read().select(key).join(batches, batches.columns, "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from doorstep.sources.counters import Counters
-from doorstep.sources.files import scratch_folder, shared_folder
+from doorstep.sources.files import Files, scratch_folder, shared_folder
 
 # The session setting for the most bytes that may be broadcast, and its default.
 BROADCAST_LIMIT = "spark.doorstep.broadcastBytes"
@@ -65,6 +65,7 @@ def stage_table(frame: DataFrame, /, **totals: str) -> Sized:
     folder = scratch_folder(frame.sparkSession, "stage")
     counters = Counters(**size_counters(frame), **totals)
     counters.watch(frame).write.parquet(folder)
+    Files(frame.sparkSession, folder).discard_on_exit(folder)
     return Sized.of(frame.sparkSession.read.schema(frame.schema).parquet(folder), counters.values())
 
 

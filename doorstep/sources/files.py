@@ -56,6 +56,10 @@ class Files:
         else:
             self.rename(draft, path)
 
+    def discard_on_exit(self, path: str) -> None:
+        """Have a scratch folder that this application has just written removed when the application ends."""
+        self._fs.deleteOnExit(self._path(path))
+
     def rename(self, path: str, new_path: str) -> None:
         """Give a file or folder a name that nothing has yet."""
         if self.exists(new_path):

@@ -125,7 +125,8 @@ class IngestListings(ListingStream):
         """One row per offer of the batch's deciding answers, and one for each such answer without offers."""
         site = self.run.site
         settings = measure(self.run.read("crawls").selectExpr("crawl_id", "max_pages", *crawls.SETTINGS))
-        scanned = pages.scan_offer_pages(pages.resolve_page_attempts(page_attempts), keep_bad_pages=True)
+        resolved = pages.resolve_page_attempts(page_attempts, settings.hinted)
+        scanned = pages.scan_offer_pages(resolved, keep_bad_pages=True)
         cleaned = clean_offers(crawls.with_crawl(offers.normalize_offers(scanned, site), settings), site)
         origin = [*_ANSWER, "pos", "max_pages"]
         return cleaned.selectExpr(*origin, "offer_id", "reject_reason", "offer_json", *CLEAN_COLUMNS)
