@@ -49,9 +49,7 @@ class Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.getUri().getScheme() == "file":
-            # A local rename would replace a file that appeared meanwhile; a link refuses to.
-            os.link(*(self._fs.makeQualified(self._path(name)).toUri().getPath() for name in (draft, path)))
+        if self._fs.getUri().getScheme() == "file" and self._link(draft, path):
             self._fs.delete(self._path(draft), False)
         else:
             self.rename(draft, path)
@@ -69,6 +67,16 @@ class Files:
         if not self._fs.rename(self._path(path), target):
             raise OSError(f"could not rename {path} to {new_path}")
 
+    def _link(self, path: str, new_path: str) -> bool:
+        """Whether the local disk could make a hard link. Unlike a local rename, that never replaces a file."""
+        try:
+            os.link(*(self._fs.makeQualified(self._path(name)).toUri().getPath() for name in (path, new_path)))
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
+
 
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
