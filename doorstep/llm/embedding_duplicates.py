@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.sql import double, exprs
-from doorstep.llm.similarity import fewest_successes, into_tiles, smallest_reachable
+from doorstep.llm.similarity import fewest_successes, into_tiles, leaders, smallest_reachable
 from doorstep.scaling.staging import stage, stage_table
 
 _USABLE = (
@@ -165,17 +165,6 @@ def _count_collisions(queries: np.ndarray, points: np.ndarray, half_width: float
     return counts
 
 
-def _leaders(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the smallest id that it reaches."""
-    leaders, unseen = ids.copy(), linked.any(axis=1)
-    for row in np.argsort(ids):
-        frontier = [row] if unseen[row] else []
-        while len(frontier):
-            leaders[frontier], unseen[frontier] = ids[row], False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return leaders
-
-
 def _linker(threshold: float, half_width: float, collisions: int):
     def link(tile: pa.Table) -> pa.Table:
         block, echo, copies, ids = (tile[name].to_numpy() for name in ("block", "echo", "copies", "original"))
@@ -191,7 +180,7 @@ def _linker(threshold: float, half_width: float, collisions: int):
         linked |= linked.T
         for row in np.flatnonzero(linked.any(axis=1)):
             links[row] = copies[linked[row]].sum()
-        found = {"digest": tile["digest"], "original": ids, "links": links, "leader": _leaders(linked, ids)}
+        found = {"digest": tile["digest"], "original": ids, "links": links, "leader": leaders(linked, ids)}
         return pa.table(found).filter(links > 0)
 
     return link

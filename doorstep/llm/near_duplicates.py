@@ -7,8 +7,8 @@ an index key that leaves them out, so all such pairs share a bucket. See Li and
 hashing" (2010), and Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
 hashing" (2012).
 
-A bucket's pairs are never listed. Documents first meet the bucket-mate with which they share most
-keys, which joins crowds of near copies in linear work. Only buckets that still hold several classes
+A bucket's pairs are never listed. Documents first meet the most central member of their buckets,
+which joins crowds of near copies in linear work. Only buckets that still hold several classes
 are then searched in full, in tiles of bounded size, and a pair counts only under the first key it shares.
 """
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import assign, exprs
-from doorstep.llm.similarity import fewest_successes, into_tiles, smallest_reachable
+from doorstep.llm.similarity import fewest_successes, into_tiles, leaders, smallest_reachable
 from doorstep.llm.words import Lists, chunks, hash_words, minhashes, ngrams, ranges, scramble
 from doorstep.scaling.components import connected_components
 from doorstep.scaling.staging import stage, stage_table
@@ -34,6 +34,9 @@ _SYMBOL = np.dtype("<u2")
 # An index key is a hash of this many bits, below the number of the error placement that it was made for.
 _KEY_BITS = 52
 
+# Members of one side of a bucket need not meet. A side is a class, or this: all that cannot link with each other.
+_UNLIKE = f"{-(2**63)}L"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -136,29 +139,40 @@ def _links(texts: DataFrame, originals: DataFrame, search: Search) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame, search: Search) -> DataFrame:
-    """(`key`, `doc_id`, `pivot`, `n_keys`) for buckets of two or more. Buckets with equal members count as one."""
+    """(`key`, `doc_id`, `size`, `n_keys`) for buckets of two or more. Buckets with equal members count as one."""
     index = partial(_index_keys, search.symbols, search.key_symbols())
     keys = originals.select("doc_id", "signature").mapInArrow(index, "doc_id long, key long")
     roster = "struct(count(*) AS size, bit_xor(xxhash64(doc_id)), sum(hash(doc_id))) AS roster"
     buckets = (
         keys.groupBy("key")
-        .agg(*exprs("min(doc_id) AS pivot", roster))
+        .agg(*exprs(roster))
         .where("roster.size > 1")
-        .groupBy("pivot", "roster")
+        .groupBy("roster")
         .agg(*exprs("min(key) AS key", "count(*) AS n_keys"))
     )
-    return stage(keys.join(stage(buckets.drop("roster")).hinted, "key")).frame
+    return stage(keys.join(stage(buckets.select("key", "roster.size", "n_keys")).hinted, "key")).frame
 
 
 def _anchors(members: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each document's `anchor`, the pivot with which it shares most keys, and its `n_shingles`."""
+    """Each document's `n_shingles` and its `anchor`: the pivot with which it shares most keys.
+
+    A bucket's pivot is the member with the most bucket-mates overall, such as the text that a crowd was copied from.
+    """
+    documents = stage(
+        members.groupBy("doc_id")
+        .agg(*exprs("sum(size * n_keys) AS mates"))
+        .join(originals.groupBy("doc_id").agg(*exprs("min(n_shingles) AS n_shingles")), "doc_id")
+    )
+    central = "max(struct(mates, doc_id)).doc_id AS pivot"
+    pivots = stage(members.join(documents.hinted, "doc_id").groupBy("key").agg(*exprs(central)))
     return stage(
-        members.repartition("doc_id")
+        members.join(pivots.hinted, "key")
+        .repartition("doc_id")
         .groupBy("doc_id", "pivot")
         .agg(*exprs("sum(n_keys) AS shared"))
         .groupBy("doc_id")
         .agg(*exprs("min(struct(pivot = doc_id, -shared, pivot)).pivot AS anchor"))
-        .join(originals.groupBy("doc_id").agg(*exprs("min(n_shingles) AS n_shingles")), "doc_id")
+        .join(documents.hinted.drop("mates"), "doc_id")
     ).frame
 
 
@@ -172,33 +186,34 @@ def _in_blocks(documents: DataFrame, group: str, search: Search) -> DataFrame:
 
 
 def _remaining_visits(members: DataFrame, originals: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """(`doc_id`, `component`, `tile`) such that all pairs within the radius, but of two classes, share a tile."""
+    """(`doc_id`, `component`, `tile`) such that all pairs within the radius that could link two classes share one."""
+    members = members.selectExpr("*", "component AS side")
     mixed = stage(_mixed_buckets(members), crowd="coalesce(max(others), 0)")
     if mixed.totals["crowd"] > search.block_signatures:
         crowded = f"others > {search.block_signatures}"
         hopeful = _sharing_enough(mixed.frame.where(crowded), texts, search)
         mixed = stage(_mixed_buckets(mixed.frame.where(f"NOT {crowded}").unionByName(hopeful).select(*members.columns)))
 
-    # The largest class of a bucket has blocks of its own, which need not meet each other.
+    # The largest side of a bucket has blocks of its own, which need not meet each other.
     open_blocks, closed_blocks = (f"ceil({rows} / {search.block_signatures})" for rows in ("others", "majority"))
     salt = "xxhash64(doc_id)"
-    block = f"if(component = largest, {open_blocks} + pmod({salt}, {closed_blocks}), pmod({salt}, {open_blocks}))"
+    block = f"if(side = largest, {open_blocks} + pmod({salt}, {closed_blocks}), pmod({salt}, {open_blocks}))"
     signed = mixed.frame.join(originals.select("doc_id", "signature"), "doc_id")
     tiles = (
         into_tiles(signed, block, f"{open_blocks} + {closed_blocks}", open_blocks)
         .where("low != high OR others > 1")
         .selectExpr("*", "xxhash64(key, low, high) AS tile", "block = low AS is_left", "block = high AS is_right")
-        .select("tile", "key", "is_left", "is_right", "doc_id", "component", "home", "signature")
+        .select("tile", "key", "is_left", "is_right", "doc_id", "component", "side", "home", "signature")
     )
     compare = partial(_close_visits, search.symbols, search.key_symbols(), search.radius)
     return _by_whole_tiles(tiles, 4096, compare, "doc_id long, component long, tile long").distinct()
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the `largest` class, its rows (`majority`) and the `others`."""
-    sizes = ("max(struct(size, component)).component AS largest", "max(size) AS majority")
+    """The members of buckets with several sides, with the `largest` side, its rows (`majority`) and the `others`."""
+    sizes = ("max(struct(size, side)).side AS largest", "max(size) AS majority")
     mixed = (
-        members.groupBy("key", "component")
+        members.groupBy("key", "side")
         .agg(*exprs("count(*) AS size"))
         .groupBy("key")
         .agg(*exprs(*sizes, "sum(size) - max(size) AS others"))
@@ -210,15 +225,17 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 def _sharing_enough(crowds: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     """The members of crowded buckets of whose shingles other classes have enough for a link.
 
-    This bound loses no link. It empties the buckets that a common passage fills with unrelated
-    documents, in linear work.
+    Of two linked documents, the one with fewer private shingles could also link with one that has only
+    as many. Documents that could not are `_UNLIKE`. Neither bound loses a link. In linear work they empty
+    the buckets that a common passage or template fills with unrelated documents.
     """
     suspects = texts.join(crowds.select("doc_id", "component").distinct(), "doc_id")
     listed = suspects.mapInArrow(partial(_list_shingles, search.shingle_words), "doc_id long, component long, key long")
     common = listed.groupBy("key").agg(*exprs("min(component) != max(component) AS common")).where("common")
     shared = listed.join(stage(common.select("key")).hinted, "key").groupBy("doc_id").agg(*exprs("count(*) AS shared"))
-    judged = crowds.join(stage(shared).hinted, "doc_id")
-    return judged.where(f"shared >= {search.threshold} * n_shingles").drop("shared")
+    hopeful = crowds.join(stage(shared).hinted, "doc_id").where(f"shared >= {search.threshold} * n_shingles")
+    unlike = f"side != largest AND shared < {search.threshold} * (2 * n_shingles - shared)"
+    return assign(hopeful, side=f"if({unlike}, {_UNLIKE}, side)").drop("shared")
 
 
 def _confirmed(visits: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
@@ -309,18 +326,20 @@ def _index_keys(symbols: int, key_symbols: list[list[int]], batches):
 def _close_visits(symbols: int, key_symbols: list[list[int]], radius: int, tiles: pa.RecordBatch) -> pa.RecordBatch:
     """Send both ends of each close pair, unless it shares an earlier key, to the tile of their two home blocks."""
     tiles = tiles.sort_by([("tile", "ascending"), ("home", "ascending")])
-    key, classes, homes = (tiles[name].to_numpy() for name in ("key", "component", "home"))
-    on_side = [tiles[side].to_numpy(zero_copy_only=False) for side in ("is_left", "is_right")]
+    key, sides, homes = (tiles[name].to_numpy() for name in ("key", "side", "home"))
+    in_block = [tiles[flag].to_numpy(zero_copy_only=False) for flag in ("is_left", "is_right")]
     signatures = _stored_signatures(tiles["signature"], symbols)
     keys, rows, visited = _keys(signatures, key_symbols).T, [homes[:0]], [homes[:0]]
     for start, end in _tile_bounds(tiles):
-        left, right = (start + np.flatnonzero(side[start:end]) for side in on_side)
-        close = (_distances(signatures[left], signatures[right]) <= radius) & (classes[left, None] != classes[right])
+        left, right = (start + np.flatnonzero(flags[start:end]) for flags in in_block)
+        same_block, earlier = np.array_equal(left, right), keys[:, : key[start] >> _KEY_BITS]
+        if len(left) * len(right) > 1024:
+            left, right = _unacquainted(earlier, left, right)
+        close = (_distances(signatures[left], signatures[right]) <= radius) & (sides[left, None] != sides[right])
         if not close.any():
             continue
-        earlier = key[start] >> _KEY_BITS
-        close &= _distances(keys[left, :earlier], keys[right, :earlier]) == earlier
-        ends = [(left, right, close)] if left[0] == right[0] else [(left, right, close), (right, left, close.T)]
+        close &= _distances(earlier[left], earlier[right]) == earlier.shape[1]
+        ends = [(left, right, close)] if same_block else [(left, right, close), (right, left, close.T)]
         for own, other, pairs in ends:
             other_homes, starts = np.unique(homes[other], return_index=True)
             row, home = np.nonzero(np.logical_or.reduceat(pairs, starts, axis=1))
@@ -330,21 +349,41 @@ def _close_visits(symbols: int, key_symbols: list[list[int]], radius: int, tiles
     return visitors.append_column("tile", pa.array(np.concatenate(visited)))
 
 
+def _unacquainted(keys: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both blocks without the rows that share one of the crowd's usual `keys` with the whole other block."""
+    usual = np.partition(keys[left], len(left) // 2, axis=0)[len(left) // 2]
+    strangers = (keys[left] == usual).astype(np.float32) @ (keys[right] == usual).astype(np.float32).T == 0
+    return left[strangers.any(axis=1)], right[strangers.any(axis=0)]
+
+
+def _intersections(sets: Lists) -> np.ndarray:
+    """How many values each two sets share, by products of incidence matrices over the values that are shared at all."""
+    _, first, column, holders = np.unique(sets.values, return_index=True, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(holders[column] > 1)
+    # In order of first appearance, a stretch of values concerns few sets unless all the sets are alike.
+    shared = shared[np.argsort(first[column[shared]])]
+    owners, columns = sets.owners[shared], np.cumsum(np.diff(column[shared], prepend=-1) != 0) - 1
+    counts, stretch = np.zeros((len(sets.sizes),) * 2, np.int64), 1024
+    for start, end in pairwise([*np.flatnonzero(np.diff(columns // stretch, prepend=-1)), len(columns)]):
+        involved, rows = np.unique(owners[start:end], return_inverse=True)
+        incidence = np.zeros((len(involved), stretch), np.float32)
+        incidence[rows, columns[start:end] % stretch] = 1
+        counts[np.ix_(involved, involved)] += (incidence @ incidence.T).astype(np.int64)
+    return counts
+
+
 def _confirm(width: int, symbols: int, radius: int, threshold: Fraction, tiles: pa.RecordBatch) -> pa.RecordBatch:
-    """Unite each tile's classes, comparing only close pairs that are not united yet."""
+    """For each row that its tile links to a smaller class, its own class and the smallest."""
     classes, sets = tiles["component"].to_numpy(), _shingle_sets(tiles["text"], width)
     signatures, sizes, united = _signatures(sets, symbols), sets.sizes, classes.copy()
-    shingles = np.unique(sets.values, return_inverse=True)[1]
-    holder = np.full(len(shingles), -1)
     for start, end in _tile_bounds(tiles):
-        labels, own = united[start:end], signatures[start:end]
-        for row, close in enumerate(np.triu(_distances(own, own) <= radius, 1) & (sizes[start:end] > 0), start):
-            others = start + np.flatnonzero(close & (labels != united[row]))
-            if len(others):
-                holder[shingles[sets.bounds[row] : sets.bounds[row + 1]]] = row
-                theirs = ranges(sets.bounds[others], sizes[others])
-                shared = theirs.total(holder[shingles[theirs.values]] == row)
-                either = sizes[row] + sizes[others] - shared
-                linked = united[[row, *others[shared * threshold.denominator >= either * threshold.numerator]]]
-                labels[np.isin(labels, linked)] = linked.min()
+        rows = start + np.flatnonzero(sizes[start:end])
+        close = (_distances(signatures[rows], signatures[rows]) <= radius) & (classes[rows, None] != classes[rows])
+        if (paired := close.any(axis=1)).any():
+            rows, close = rows[paired], close[np.ix_(paired, paired)]
+            places = ranges(sets.bounds[rows], sizes[rows])
+            shared = _intersections(Lists(sets.values[places.values], places.bounds))
+            either = sizes[rows, None] + sizes[rows] - shared
+            linked = close & (shared * threshold.denominator >= either * threshold.numerator)
+            united[rows] = leaders(linked, classes[rows])
     return pa.record_batch({"a": classes, "b": united}).filter(classes != united)

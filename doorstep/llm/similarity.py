@@ -3,6 +3,7 @@
 from itertools import accumulate
 from math import comb
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import exprs
@@ -34,6 +35,17 @@ def into_tiles(rows: DataFrame, block: str, blocks: str, open_blocks: str | None
     )
 
 
+def leaders(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row of a tile's symmetric matrix of links, the smallest id that it reaches."""
+    smallest, unseen = ids.copy(), linked.any(axis=1)
+    for row in np.argsort(ids):
+        frontier = [row] if unseen[row] else []
+        while len(frontier):
+            smallest[frontier], unseen[frontier] = ids[row], False
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
+    return smallest
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """(`node`, `smallest`) for each node of the links (`a`, `b`): the least node that it can reach."""
     labels = stage(connected_components(links)).frame

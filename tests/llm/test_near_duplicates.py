@@ -34,6 +34,7 @@ def test_crowds_chains_and_odd_rows_in_tiny_blocks(spark, as_if_large):
         *(f"{passage} {prose(n, 4 + n % 30)}" for n in range(90)),
         *(" ".join(words[start : start + 100]) for start in range(0, 120, 8)),
         *[passage] * 20,
+        crowd,
         long,
         edited(long, 1, 50),
         # Four of five shingles are exactly at the threshold, and three of four below it.
