@@ -131,8 +131,11 @@ def language_of(text: str | Column, model: LanguageModel, switch_penalty: float
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
-    """The rows, with all their columns, whose `text` scores `min_score` or more for some learned language."""
-    return documents.where(language_of("text", model)["score"] >= min_score)
+    """The rows, with all their columns, whose `text` scores `min_score` or more for some learned language.
+
+    A model that learned no language cannot judge, and keeps all rows.
+    """
+    return documents.where(language_of("text", model)["score"] >= min_score) if model.languages else documents
 
 
 def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from doorstep.llm import jobs
-from doorstep.llm.language_id import best_paths, language_of, train_language_model
+from doorstep.llm.language_id import best_paths, keep_identified, language_of, train_language_model
 from tests.llm.support import documents, prose, table
 from tests.support.compare import by_key, records
 from tests.support.rows import read_rows
@@ -52,6 +52,7 @@ def test_empty_tables(spark):
     model = train_language_model(table(spark, LABELLED, []))
     assert identified(spark, model, ["words"]) == [{"lang": "und", "score": 0, "spans": []}]
     assert identified(spark, model, []) == []
+    assert keep_identified(documents(spark, [(1, "words")]), model).count() == 1
 
 
 def test_viterbi_finds_the_best_of_all_labellings():
