@@ -4,4 +4,4 @@ from doorstep.catalog import jobs_in
 from doorstep.cli import main
 from doorstep.llm import jobs
 
-main(catalog={name: job for name, job in jobs_in(jobs).items() if job is not jobs.read_corpus})
+main(catalog=jobs_in(jobs))

@@ -13,8 +13,8 @@ from doorstep.llm.licenses import PHRASES, scan_licenses
 from doorstep.llm.mixing import mix_sources
 from doorstep.llm.near_duplicates import Search, near_duplicate_classes
 from doorstep.llm.quality import quality_score, train_quality_model
+from doorstep.llm.tables import read_corpus, read_documents
 from doorstep.llm.url_rules import RULE_SCHEMA, judge_urls
-from doorstep.scaling.skew import spread
 
 # The quality score from which a document counts as good.
 MIN_QUALITY = 0.3
@@ -29,10 +29,6 @@ URL_RULES = (
 )
 
 
-def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{table}.parquet")
-
-
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """A training order for the corpus: which piece of which document stands where, with small sources lifted."""
     return mix_sources(read_corpus(spark, input_dir, "documents"))
@@ -40,12 +36,12 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a Jaccard similarity of 0.85, and whether it is the one to keep."""
-    return near_duplicate_classes(_documents(spark, input_dir), Search(threshold=0.85)).drop("n_rows")
+    return near_duplicate_classes(read_documents(spark, input_dir), Search(threshold=0.85)).drop("n_rows")
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each document: whether it holds half or more of a benchmark item, which items, and the largest share."""
-    found = find_benchmark_items(_documents(spark, input_dir), read_corpus(spark, input_dir, "benchmark"))
+    found = find_benchmark_items(read_documents(spark, input_dir), read_corpus(spark, input_dir, "benchmark"))
     item_ids = "array_join(sort_array(collect_list(item_id)), ',') AS item_ids"
     leaks = found.groupBy("doc_id").agg(*exprs("count(*) AS n_items", "max(containment) AS containment", item_ids))
     return (
@@ -59,7 +55,7 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's licenses: where the exact base phrases stand, all labels found, and the best similarity."""
-    scanned = scan_licenses(_documents(spark, input_dir))
+    scanned = scan_licenses(read_documents(spark, input_dir))
     return scanned.selectExpr("*", f"filter(spans, span -> span.template < {len(PHRASES)}) AS base").selectExpr(
         "doc_id",
         "n_words",
@@ -89,7 +85,7 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's predicted language and its number of language spans. A quarter is held out of training."""
-    documents, held_out = _documents(spark, input_dir), in_fold(2, 4)
+    documents, held_out = read_documents(spark, input_dir), in_fold(2, 4)
     model = train_language_model(documents.where(f"NOT {held_out}"))
     return documents.select("doc_id", language_of("text", model).alias("found")).selectExpr(
         "doc_id", f"{held_out} AS held_out", "found.lang AS lang_pred", "found.score", "size(found.spans) AS n_spans"
@@ -98,17 +94,13 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's log probability under a trigram model of the corpus. A seventh is held out of training."""
-    return score_documents(_documents(spark, input_dir), training=f"NOT {in_fold(2, 7)}")
+    return score_documents(read_documents(spark, input_dir), training=f"NOT {in_fold(2, 7)}")
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's quality score and predicted label. A fifth of the labels is held out of training."""
-    documents, held_out = _documents(spark, input_dir), in_fold(0, 5)
+    documents, held_out = read_documents(spark, input_dir), in_fold(0, 5)
     model = train_quality_model(documents, read_corpus(spark, input_dir, "labels").where(f"NOT {held_out}"))
     return documents.select("doc_id", quality_score("text", model).alias("score")).selectExpr(
         "doc_id", f"{held_out} AS held_out", "score", f"cast(score >= {MIN_QUALITY}D AS int) AS predicted"
     )
-
-
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_corpus(spark, folder, "documents"), "doc_id")
