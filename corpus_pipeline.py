@@ -1,38 +1,37 @@
 """From raw documents to a training mix: filter by quality and language, remove duplicates and leaks, then mix.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder with the side
-tables `labels` and `benchmark`. All stages read whole texts, pass extra columns through untouched and
-turn an empty table into an empty one.
+Each stage takes a session, the documents that the stage before it kept, and the folder with the tables
+`documents`, `labels` and `benchmark`. All stages read whole texts, pass extra columns through and turn
+an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.llm.decontamination import drop_contaminated
-from doorstep.llm.jobs import MIN_QUALITY, read_corpus
+from doorstep.llm.jobs import MIN_QUALITY
 from doorstep.llm.language_id import keep_identified, train_language_model
 from doorstep.llm.mixing import mix_documents
 from doorstep.llm.near_duplicates import drop_near_duplicates
 from doorstep.llm.quality import quality_score, train_quality_model
-from doorstep.scaling.skew import spread
+from doorstep.llm.tables import for_text_work, read_corpus, read_documents
 from doorstep.sources.files import scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled documents, scores as junk.
+    """Drop what a classifier, trained on the folder's labelled documents, scores as junk.
 
     Only the text decides, so repeated rows share their fate. A null text is empty. Without labels all stay.
     """
-    docs = spread(docs, "doc_id")
-    model = train_quality_model(docs, read_corpus(spark, sf_dir, "labels"))
-    return docs.where(quality_score("text", model) >= MIN_QUALITY)
+    model = train_quality_model(read_documents(spark, sf_dir), read_corpus(spark, sf_dir, "labels"))
+    return for_text_work(docs).where(quality_score("text", model) >= MIN_QUALITY)
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is in none of the languages that the documents' `lang` tags teach, null and letterless texts too.
 
-    Only the text decides, so a null tag does no harm and repeated rows share their fate.
+    Only the text decides, so a null tag does no harm and repeated rows share their fate. Without tags all stay.
     """
-    docs = spread(docs, "doc_id")
+    docs = for_text_work(docs)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -41,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words are like no others, and rows without an id stay.
     """
-    return drop_near_duplicates(spread(docs, "doc_id"))
+    return drop_near_duplicates(for_text_work(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +51,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many documents as there are, with small sources lifted, and give each its `position` in the mix.
 
-    A null source is one more source, and each of several repeated rows is drawn on its own.
+    A null source is one more source, and each of several repeated rows is drawn on its own. Extra columns
+    named `position`, `slot` or `epoch` are replaced.
     """
     return mix_documents(docs)
 
