@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.sql import exprs
-from doorstep.llm.words import ALPHANUMERIC, Lists, bounds_of, chunk_slices, hash_words, ngrams, scramble
+from doorstep.llm.words import ALPHANUMERIC, Lists, chunk_slices, hash_words, ngrams, scramble
 from doorstep.scaling.staging import stage, stage_table
 
 # Words and shapes each hash into one half of the features, so the many words of a long text never pass for shapes.
@@ -70,7 +70,7 @@ def train_quality_model(
     ).frame
     ratios = _log_count_ratios(examples, min_documents)
     rows, signs = _sample(examples, max_fit_rows, max_fit_values)
-    weights, bias = fit_hinge(rows.keep((ratios != 0)[rows.values]), ratios, signs, cost, tolerance)
+    weights, bias = fit_hinge([row[ratios[row] != 0] for row in rows], ratios, signs, cost, tolerance)
     return QualityModel((weights * ratios).astype(np.float32), bias)
 
 
@@ -89,21 +89,20 @@ def quality_score(text: str | Column, model: QualityModel) -> Column:
 
 
 def fit_hinge(
-    rows: Lists, scales: np.ndarray, signs: np.ndarray, cost: float, tolerance: float
+    rows: list[np.ndarray], scales: np.ndarray, signs: np.ndarray, cost: float, tolerance: float
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise `(|w|² + b²) / 2 + cost * Σ hinge`, by dual coordinate descent.
 
     A row's features are the indexes that it lists, with the values `scales`. Descent stops once a pass
     over all rows finds no projected gradient above `tolerance`. Passes in between skip rows at rest.
     """
-    indexes = np.split(rows.values, rows.bounds[1:-1])
-    curvatures = [1 + scales[row] @ scales[row] for row in indexes]
+    curvatures = [1 + scales[row] @ scales[row] for row in rows]
     weights, bias, duals = np.zeros(len(scales)), 0.0, np.zeros(len(signs))
     shuffler, visited = np.random.RandomState(0), range(len(signs))
     while True:
         moving, worst = [], 0.0
         for row in shuffler.permutation(visited):
-            features, sign, dual = indexes[row], signs[row], duals[row]
+            features, sign, dual = rows[row], signs[row], duals[row]
             values = scales[features]
             gradient = sign * (weights[features] @ values + bias) - 1
             duals[row] = min(max(dual - gradient / curvatures[row], 0), cost)
@@ -148,12 +147,12 @@ def _log_count_ratios(examples: DataFrame, min_documents: int) -> np.ndarray:
     return ratios
 
 
-def _sample(examples: DataFrame, max_rows: int, max_values: int) -> tuple[Lists, np.ndarray]:
+def _sample(examples: DataFrame, max_rows: int, max_values: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The features and signs of the distinct texts with the lowest draws, as many as both bounds allow."""
     fitting = examples.where(f"size <= {max_values}")
     lowest = fitting.select("draw", "size").distinct().orderBy("draw").limit(max_rows).toArrow()
     draws = lowest["draw"].to_numpy()[np.cumsum(lowest["size"].to_numpy()) <= max_values]
     drawn = fitting.where(f"draw <= {draws[-1]}L" if len(draws) else "false").dropDuplicates(["draw"])
-    sample = drawn.toArrow().sort_by("draw")
-    features = sample["features"].combine_chunks().flatten().to_numpy()
-    return Lists(features, bounds_of(sample["size"].to_numpy())), np.where(sample["good"].to_numpy(), 1.0, -1.0)
+    sample = drawn.toArrow()
+    rows, order = [row.values.to_numpy() for row in sample["features"]], np.argsort(sample["draw"].to_numpy())
+    return [rows[at] for at in order], np.where(sample["good"].to_numpy()[order], 1.0, -1.0)

@@ -4,7 +4,6 @@ import numpy as np
 
 from doorstep.llm import jobs
 from doorstep.llm.quality import fit_hinge, quality_score, train_quality_model
-from doorstep.llm.words import Lists, bounds_of
 from tests.llm.support import documents, prose, table
 from tests.support.compare import by_key, records
 from tests.support.rows import read_rows
@@ -43,7 +42,7 @@ def test_no_nearby_weights_have_a_lower_objective():
     chance = np.random.default_rng(0)
     present, scales = chance.random((80, 12)) < 0.4, chance.normal(size=12)
     signs = np.sign(present @ chance.normal(size=12) + chance.normal(size=80))
-    rows = Lists(np.nonzero(present)[1], bounds_of(present.sum(axis=1)))
+    rows = [np.flatnonzero(row) for row in present]
     fitted = np.append(*fit_hinge(rows, scales, signs, cost=0.5, tolerance=1e-6))
 
     def objective(weights: np.ndarray) -> float:
