@@ -34,6 +34,9 @@ _SYMBOL = np.dtype("<u2")
 # An index key is a hash of this many bits, below the number of the error placement that it was made for.
 _KEY_BITS = 52
 
+# Each signature becomes about a hundred index rows, so tasks that Spark sized by bytes would be far too large.
+_SIGNATURES_PER_TASK = 16_000
+
 # Members of one side of a bucket need not meet. A side is a class, or this: all that cannot link with each other.
 _UNLIKE = f"{-(2**63)}L"
 
@@ -87,7 +90,9 @@ def near_duplicate_classes(documents: DataFrame, search: Search = Search()) -> D
     sketch = partial(_sketch, search.shingle_words, search.symbols)
     sketches = stage_table(texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, signature binary"))
     firsts = ("min(doc_id) AS doc_id", "first(n_shingles) AS n_shingles", "first(signature) AS signature")
-    originals = stage_table(sketches.frame.where("n_shingles > 0").groupBy("digest").agg(*exprs(*firsts))).frame
+    distinct = sketches.frame.where("n_shingles > 0").groupBy("digest").agg(*exprs(*firsts))
+    tasks = max(sketches.rows // _SIGNATURES_PER_TASK, documents.sparkSession.sparkContext.defaultParallelism)
+    originals = stage(distinct.repartition(tasks, "doc_id")).frame
 
     classes = smallest_reachable(_links(texts, originals, search)).toDF("original", "smallest")
     return (
