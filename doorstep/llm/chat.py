@@ -19,10 +19,13 @@ from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from doorstep.functions.sql import exprs, quote
+from doorstep.scaling.staging import stage
+
+PART_TURNS = 256
 
 # A message is rendered as OPEN role BODY text CLOSE.
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -32,17 +35,19 @@ OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 _AFTER_BRACKET = r"(\\*+(?:turn|text|/turn)>)"
 
 
-def events_of_turns(conversations: DataFrame) -> DataFrame:
+def events_of_turns(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """A log with one `message` event for each finished row of (`conv_id`, `turn`, `role`, `text`).
 
-    Rows that share a turn, repeated ones too, all stay, in order of role and text.
+    Rows that share a turn, repeated ones too, all stay, in order of role and text. The log is partitioned
+    as `format_chats` needs it for the same `part_turns`, so the two share one shuffle.
     """
-    number = "row_number() OVER (PARTITION BY conv_id, turn ORDER BY coalesce(role, ''), coalesce(text, ''))"
-    rows = conversations.select("conv_id", "turn", "role", "text")
+    part = _part(part_turns)
+    number = f"row_number() OVER (PARTITION BY conv_id, {part}, turn ORDER BY coalesce(role, ''), coalesce(text, ''))"
+    rows = conversations.select("conv_id", "turn", "role", "text").repartition(*exprs("conv_id", part))
     return rows.selectExpr("conv_id", "turn", f"{number} AS message", "0L AS seq", "'message' AS kind", "role", "text")
 
 
-def format_chats(events: DataFrame, trained_role: str = "assistant", part_turns: int = 256) -> DataFrame:
+def format_chats(events: DataFrame, trained_role: str = "assistant", part_turns: int = PART_TURNS) -> DataFrame:
     """(`conv_id`, `part`, `formatted`, `loss_spans`) for every `part_turns` turns of each conversation in a log.
 
     A conversation's text is that of its parts in order. `loss_spans` gives the `start` (from 0, within
@@ -54,11 +59,10 @@ def format_chats(events: DataFrame, trained_role: str = "assistant", part_turns:
     messages without a turn come last, and a null `conv_id` is one more conversation. A part without
     messages, like an empty log, gives no row.
     """
-    part = f"coalesce(cast(turn AS bigint) DIV {part_turns}, {2**63 - 1}L) AS part"
     event = "struct(seq, kind = 'delta' AS appends, kind, role, coalesce(text, '') AS text)"
     histories = (
         events.where("kind IN ('message', 'delta', 'edit', 'regenerate', 'delete')")
-        .selectExpr("conv_id", part, "turn", "message", f"{event} AS event")
+        .selectExpr("conv_id", f"{_part(part_turns)} AS part", "turn", "message", f"{event} AS event")
         .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "turn", "message")
         .agg(*exprs("sort_array(collect_set(event)) AS history"))
@@ -82,8 +86,8 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation, read back from the formatted text, to audit it against its source.
 
     `turns_sha256` covers each role and text with a line feed after it, and `loss_sha256` the text under
-    the loss mask. A digest cannot be merged from pieces, so a conversation's parts stream through one
-    task, one part at a time.
+    the loss mask. A conversation that fits its first part is digested where it lies. A digest cannot be
+    merged from pieces, so each longer one streams through one task, one part at a time.
     """
     parts = parse_chats(formatted).selectExpr(
         "conv_id",
@@ -93,9 +97,17 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         "loss_text",
         "length(formatted) AS chars",
     )
-    figures = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(figures)])
-    arrow_schema = to_arrow_schema(schema)
+    longer = stage(formatted.where("part != 0").selectExpr("conv_id AS longer").distinct()).hinted
+    whole, divided = (parts.join(longer, F.expr("conv_id <=> longer"), how) for how in ("left_anti", "left_semi"))
+    digests = whole.selectExpr(
+        "conv_id",
+        "cast(n_turns AS bigint) AS n_turns",
+        "sha2(turns, 256) AS turns_sha256",
+        "cast(length(loss_text) AS bigint) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "cast(chars AS bigint) AS formatted_chars",
+    )
+    arrow_schema = to_arrow_schema(digests.schema)
 
     def digest(batches):
         rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
@@ -103,7 +115,12 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         for some in batched(results, 4096):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digests.union(in_order.mapInArrow(digest, digests.schema))
+
+
+def _part(part_turns: int) -> str:
+    return f"coalesce(cast(turn AS bigint) DIV {part_turns}, {2**63 - 1}L)"
 
 
 def _fold(histories: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@
 import random
 from hashlib import sha256
 
+import pytest
+
 from doorstep.llm.chat import chat_digests, events_of_turns, format_chats
+from doorstep.llm.tables import read_corpus
 from tests.llm.support import prose, table
 from tests.support.compare import by_key, tuples
 from tests.support.rows import frame, read_rows
@@ -40,7 +43,8 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence(spark):
     assert tuples(formatted) == [(1, 0, text, [{"start": text.index("haha"), "length": 14}])]
 
 
-def test_any_conversation_survives_the_round_trip(spark, data_dir):
+@pytest.mark.parametrize("part_turns", [4, 256])
+def test_any_conversation_survives_the_round_trip(spark, data_dir, part_turns):
     chance = random.Random(1)
     pieces = ["<turn>", "</turn>", "</turn>\n", "<text>", "<", "\\", "turn>", "/turn>", "\n", "$1", "😀", "a"]
     roles = ["user", "assistant", "assistant", None, "<text>\n"]
@@ -59,9 +63,14 @@ def test_any_conversation_survives_the_round_trip(spark, data_dir):
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
         expected[conv_id] = (len(turns), digest(said), len(loss), digest(loss))
-    digests = chat_digests(format_chats(events_of_turns(table(spark, TURNS, rows)), part_turns=4))
+    digests = chat_digests(format_chats(events_of_turns(table(spark, TURNS, rows)), part_turns=part_turns))
     assert by_key(digests, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == expected
 
 
+def test_stored_turns_are_formatted_with_one_shuffle(spark, data_dir, capsys):
+    format_chats(events_of_turns(read_corpus(spark, data_dir, "conversations"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert tuples(chat_digests(format_chats(events_of_turns(table(spark, TURNS, []))))) == []
