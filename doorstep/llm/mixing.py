@@ -11,6 +11,7 @@ With whole-number weights that order repeats, so one period is worked out and jo
 import heapq
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,10 +25,13 @@ CHARACTERS = "coalesce(length(text), 0) + 1"
 # Derived weights are whole numbers that add up to about this, or to ten per source if that is more.
 _WEIGHT_UNITS = 10_000
 
+# Given weights may divide the mix into this many parts. A period has one slot per part and is held in memory.
+MAX_PARTS = 1_000_000
+
 
 def mix_sources(
     documents: DataFrame,
-    weights: Mapping[str | None, int] | None = None,
+    weights: Mapping[str | None, float] | None = None,
     *,
     smoothing: float = 0.7,
     size: str = CHARACTERS,
@@ -41,9 +45,10 @@ def mix_sources(
     document, from the unit `start` on. `size` is an expression for a document's units. The mix holds
     `budget` units, by default as many as the corpus, rounded up to whole blocks.
 
-    `weights` are whole numbers in the wanted proportions. Without them a source weighs its size to the
-    power `smoothing`, which lifts small sources. A source that runs out starts another `epoch`. A
-    document that is not reached, or whose source has no weight, has one row with a null slot.
+    `weights` are shares, percentages or any other numbers that `whole_weights` accepts. Without them a
+    source weighs its size to the power `smoothing`, which lifts small sources. A source that runs out
+    starts another `epoch`. A document that is not reached, or whose source has no weight, has one row
+    with a null slot.
 
     A null source is a source like any other, and so is a null id an id. Null and empty texts take one
     unit, and long ones as many blocks as they need. Each of several repeated rows gets its own place.
@@ -57,7 +62,7 @@ def mix_sources(
 
 def mix_documents(
     documents: DataFrame,
-    weights: Mapping[str | None, int] | None = None,
+    weights: Mapping[str | None, float] | None = None,
     *,
     smoothing: float = 0.7,
     block_size: int = 8,
@@ -100,9 +105,24 @@ def smoothed_weights(sizes: Mapping[str | None, int], smoothing: float) -> dict[
     return {source: max(1, round(units * size**smoothing / total)) for source, size in sizes.items()}
 
 
+def whole_weights(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """The smallest whole numbers in the same proportions, reading 0.15 as 3/20 and 1 / 3 as a third.
+
+    Proportions finer than `MAX_PARTS` are refused, because a long mix would drift away from rounded ones.
+    """
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
+    exact = {source: Fraction(weight).limit_denominator(100 * MAX_PARTS) for source, weight in weights.items()}
+    total = sum(exact.values()) or 1
+    parts = math.lcm(*((weight / total).denominator for weight in exact.values()))
+    if parts > MAX_PARTS or not all(math.isclose(exact[source], weight) for source, weight in weights.items()):
+        raise ValueError(f"weights may divide the mix into at most {MAX_PARTS:,} parts; round them")
+    return {source: int(weight / total * parts) for source, weight in exact.items()}
+
+
 def _mix(
     rows: DataFrame,
-    weights: Mapping[str | None, int] | None,
+    weights: Mapping[str | None, float] | None,
     smoothing: float,
     block_size: int,
     budget: int | None,
@@ -110,6 +130,7 @@ def _mix(
     tie: str = "size",
 ) -> DataFrame:
     """`rows`, which have `doc_id`, `source` and `size`, once for each of their pieces in the mix."""
+    weights = None if weights is None else whole_weights(weights)
     # The shuffled order of a source is cut into ranges, so that no task sums up a large source alone.
     range_bits = (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     rows = rows.selectExpr("*", "struct(source) AS feed", f"xxhash64({seed}L, doc_id) AS draw")
@@ -148,8 +169,6 @@ def _timetable(
     like: DataFrame, weights: Mapping[str | None, int], supply: Mapping[str | None, int], slots: int
 ) -> tuple[DataFrame, DataFrame, int]:
     """Each source's share of the `slots`, the slot (`phase`) of each of its turns in a period, and that period."""
-    if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
-        raise ValueError("weights must be whole numbers from 0, such as percentages")
     sources = sorted((source for source in supply if weights.get(source)), key=lambda name: (name is None, name))
     common = math.gcd(*(weights[source] for source in sources))
     shares = [weights[source] // common for source in sources]

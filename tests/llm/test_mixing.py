@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from doorstep.llm import jobs
-from doorstep.llm.mixing import fair_period, mix_documents, mix_sources, smoothed_weights
+from doorstep.llm.mixing import fair_period, mix_documents, mix_sources, smoothed_weights, whole_weights
 from doorstep.session import session_settings
 from tests.llm.support import table
 from tests.support.compare import records, tuples
@@ -68,10 +68,22 @@ def test_whole_documents_mix_alike_however_the_work_is_divided(spark):
     assert_fair([row[1] for row in mix[::4]], weights)
     assert Counter(Counter(row[2] for row in mix).values()) == {4: 10, 1: 80}
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert tuples(mix_documents(rows.repartition(5), weights, block_size=4), *columns) == mix
+        shares = {"rare": 1 / 3, "common": 2 / 3}
+        assert tuples(mix_documents(rows.repartition(5), shares, block_size=4), *columns) == mix
 
 
-def test_an_empty_table_and_fractional_weights(spark):
+def test_fractional_weights_keep_their_exact_proportions():
+    assert whole_weights({"web": 0.6, "books": 0.25, "code": 0.15}) == {"web": 12, "books": 5, "code": 3}
+    assert whole_weights({"web": 2 / 3, None: 1 / 3, "unwanted": 0}) == {"web": 2, None: 1, "unwanted": 0}
+    assert whole_weights({"web": 3 * 10**12, "books": 10**12}) == {"web": 3, "books": 1}
+    assert whole_weights({"web": 0}) == {"web": 0}
+
+
+@pytest.mark.parametrize("weight", [-1, float("nan"), float("inf"), 10**12, 1e-12])
+def test_impossible_and_too_fine_weights_are_refused(spark, weight):
+    with pytest.raises(ValueError, match="weights m"):
+        mix_sources(table(spark, SCHEMA, []), {"web": 1, "books": weight})
+
+
+def test_an_empty_table(spark):
     assert tuples(mix_sources(table(spark, SCHEMA, []))) == []
-    with pytest.raises(ValueError, match="whole numbers"):
-        mix_sources(table(spark, SCHEMA, []), {"web": 0.5})
