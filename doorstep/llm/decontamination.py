@@ -23,6 +23,9 @@ from doorstep.scaling.staging import Sized, stage
 _SCREEN_BITS_PER_SHINGLE = 512
 _MAX_SCREEN_POWER = 27
 
+# Different texts may share an id. `content`, a hash of a text's screened shingles, keeps them apart.
+_SUSPECT = ("doc_id", "content")
+
 
 def find_benchmark_items(
     documents: DataFrame,
@@ -54,24 +57,18 @@ def find_benchmark_items(
     suspects = stage(
         documents.where("doc_id IS NOT NULL")
         .selectExpr("cast(doc_id AS bigint) AS doc_id", "text")
-        .mapInArrow(probe, "doc_id long, held array<long>, keys array<long>")
+        .mapInArrow(probe, "doc_id long, content long, held array<long>, keys array<long>")
     ).frame
 
     index = items.narrowed(items.frame.selectExpr("item", "explode(keys) AS key").distinct())
     candidates = (
-        suspects.selectExpr("doc_id", "explode(keys) AS key")
+        suspects.selectExpr(*_SUSPECT, "explode(keys) AS key")
         .join(index.hinted, "key")
-        .groupBy("doc_id", "item")
+        .groupBy(*_SUSPECT, "item")
         .count()
         .where(f"count >= {fewest_successes(hashes, threshold / 2, miss)}")
     )
-    return (
-        candidates.join(suspects.drop("keys"), "doc_id")
-        .join(items.hinted.drop("keys"), "item")
-        .groupBy("doc_id", "item_id")
-        .agg(*exprs("max(size(array_intersect(held, wanted)) / size(wanted)) AS containment"))
-        .where(f"containment >= {threshold}")
-    )
+    return _containments(candidates, suspects, items).where(f"containment >= {threshold}")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -80,6 +77,24 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) ->
     return documents.join(leaks, documents["doc_id"] == leaks["doc_id"], "left_anti")
 
 
+def _containments(candidates: DataFrame, suspects: DataFrame, items: Sized) -> DataFrame:
+    """(`doc_id`, `item_id`, `containment`) for the candidates that share any shingle.
+
+    The item's shingles are looked up one by one. So a pair costs as much as its item, however long the
+    document, and a page that holds a whole benchmark is verified by all tasks together.
+    """
+    sets = items.narrowed(items.frame.select("item", "item_id", "wanted").distinct())
+    return (
+        candidates.join(sets.hinted, "item")
+        .selectExpr(*_SUSPECT, "item", "item_id", "size(wanted) AS size", "explode(wanted) AS shingle")
+        .join(suspects.selectExpr(*_SUSPECT, "explode(held) AS shingle"), [*_SUSPECT, "shingle"], "left_semi")
+        .groupBy(*_SUSPECT, "item", "item_id", "size")
+        .count()
+        .groupBy("doc_id", "item_id")
+        .agg(*exprs("max(count / size) AS containment"))
+    )
+
+
 def _screen(items: Sized) -> np.ndarray:
     """A bitmap with a bit set for every benchmark shingle. If it fills up it only spares less work."""
     power = min((items.totals["shingles"] * _SCREEN_BITS_PER_SHINGLE + 63).bit_length(), _MAX_SCREEN_POWER)
@@ -138,5 +153,7 @@ def _sketch_windows(width: int, hashes: int, threshold: float, size_classes: lis
         owners = np.concatenate(owners)
         order = np.argsort(owners, kind="stable")
         found = Lists(np.concatenate(keys)[order], np.searchsorted(owners[order], np.arange(len(batch) + 1)))
-        columns = [batch["doc_id"], held.distinct().to_arrow(), found.distinct().to_arrow()]
-        yield pa.record_batch(columns, ["doc_id", "held", "keys"]).filter(found.sizes > 0)
+        held = held.distinct()
+        content = held.total(held.values).view(np.int64)
+        columns = [batch["doc_id"], content, held.to_arrow(), found.distinct().to_arrow()]
+        yield pa.record_batch(columns, [*_SUSPECT, "held", "keys"]).filter(found.sizes > 0)

@@ -39,6 +39,19 @@ def test_whole_edited_and_scattered_items_of_all_sizes(spark, as_if_large):
     assert set(found) == expected and len(found) == len(expected) and 0.5 in {share for _, _, share in found}
 
 
+def test_a_page_that_holds_a_whole_benchmark(spark, as_if_large):
+    items = [prose(("item", number), 30) for number in range(5000)]
+    found = find_benchmark_items(documents(spark, [(1, "\n".join(items))]), table(spark, ITEMS, enumerate(items)))
+    assert tuples(found) == [(1, number, 1.0) for number in range(5000)]
+
+
+def test_texts_that_share_an_id_do_not_add_up(spark):
+    words = prose("item", 44).split()
+    start, end, most = (" ".join(part) for part in (words[:20], words[24:], words[:34]))
+    rows = documents(spark, [(1, start), (1, start), (1, end), (2, most), (2, most), (2, end)])
+    assert tuples(find_benchmark_items(rows, table(spark, ITEMS, [(7, " ".join(words))] * 2))) == [(2, 7, 0.75)]
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 20))]
     for corpus, benchmark in (([], some), (some, [])):
