@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import instant
 from doorstep.scaling.joins import possibly_among
-from doorstep.scaling.staging import Sized
+from doorstep.scaling.staging import Sized, stage
 from doorstep.schemas import BY_AD, FEEDS, LISTING_COLUMNS, TABLES
 from doorstep.settings import DEFAULT_RUN_TIME, Site
 from doorstep.sources.counters import Counters
@@ -90,17 +90,21 @@ class Run:
         report(job, table.version.counters)
         return update_all
 
-    def add_to_feed(self, name: str, rows: DataFrame, batches: DataFrame) -> None:
+    def add_to_feed(self, name: str, rows: DataFrame, batches: DataFrame) -> DataFrame:
         """Make `rows` all that jobs have added to a feed for some batches, whose ids are the column of `batches`.
 
-        Landed rows and other batches stay as they are.
+        Landed rows and other batches stay as they are. Returns `rows` as read back from the feed.
         """
         table, key = self.table(name), [*batches.columns, "pos"]
-        rows = rows.selectExpr(*TABLES[name], f"false AS {DELETED}")
-        if table.version:
-            earlier = table.read().select(key).join(batches, batches.columns, "left_semi")
-            rows = rows.join(earlier, key, "full").fillna({DELETED: True})
-        table.upsert(rows, key)
+        rows = rows.selectExpr(*TABLES[name])
+        if not table.version:
+            table.publish(rows)
+            return table.read()
+        ids = stage(batches).hinted
+        earlier = table.read().select(key).join(ids, batches.columns, "left_semi")
+        present = rows.selectExpr("*", f"false AS {DELETED}")
+        table.upsert(present.join(earlier, key, "full").fillna({DELETED: True}), key)
+        return table.read().join(ids, batches.columns, "left_semi")
 
 
 def report(job: str, figures: Mapping[str, object]) -> None:
