@@ -6,6 +6,7 @@ labelling of a text's words when every change of language costs a penalty.
 """
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.sql import exprs
-from doorstep.llm.words import CHUNK_BYTES, Lists, bounds_of, byte_sizes, chunk_slices, chunks
+from doorstep.llm.words import Lists, bounds_of, chunk_slices, chunks
 from doorstep.scaling.staging import stage
 
 UNDETERMINED = "und"
@@ -56,6 +57,9 @@ _SMOOTHING = 0.1
 _MIN_SCRIPT_SHARE = 0.01
 _RULED_OUT = -1e4
 
+# Viterbi also starts at this many places inside a chunk's texts. The labels do not depend on it.
+_GUESSED_STARTS = 512
+
 _SPAN = "struct<start: long, end: long, lang: string>"
 
 
@@ -116,16 +120,14 @@ def language_of(text: str | Column, model: LanguageModel, switch_penalty: float
     `lang` labels most letters. `score` is the mean, over the letters, of the probability of `lang` given
     their word alone. A null text or one without a letter is `und` with score 0, and so is every text under
     a model that learned no language. A text in a script that no language was seen in gets the
-    best-attested language, with score 0. Texts of any length are labelled whole.
+    best-attested language, with score 0. Texts of any length are labelled whole, and bytes that are not
+    UTF-8 separate words.
     """
     alphabet = _alphabet()
 
     def identify(texts: pa.Array) -> pa.Array:
-        # Texts of similar length go together, because their words are stepped through side by side.
-        order = np.argsort(byte_sizes(texts))
-        texts = texts.take(order) if model.languages else pa.nulls(len(texts), pa.string())
-        parts = [_label(texts[rows], alphabet, model, switch_penalty) for rows in chunk_slices(texts, 2 * CHUNK_BYTES)]
-        return pa.concat_arrays(parts).take(np.argsort(order))
+        texts = texts if model.languages else pa.nulls(len(texts), pa.string())
+        return pa.concat_arrays([_label(texts[rows], alphabet, model, switch_penalty) for rows in chunk_slices(texts)])
 
     return F.arrow_udf(identify, f"lang string, score double, spans array<{_SPAN}>")(text)
 
@@ -139,22 +141,40 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 
 
 def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
-    """For each word, its column in the best labelling of its text. All texts advance a word at a time."""
-    sizes = np.diff(bounds)
-    starts = bounds[:-1][np.argsort(-sizes)]
-    running = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-    best = scores.copy()
-    for step, texts in enumerate(running.tolist()):
-        words = starts[:texts] + step
-        reached = best[words] + np.maximum(best[words - 1], -penalty) if step else best[words]
-        best[words] = reached - reached.max(axis=1, keepdims=True)
-
-    labels, worth_staying = best.argmax(axis=1), best >= -penalty
-    for step in reversed(range(1, len(running))):
-        words = starts[: running[step]] + (step - 1)
-        following = labels[words + 1]
-        labels[words] = np.where(worth_staying[words, following], following, labels[words])
-    return labels
+    """For each word, its column in the best labelling of its text."""
+    by_language = np.ascontiguousarray(scores.T)
+
+    def forward(words: np.ndarray, before: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        reached = by_language.take(words, axis=1) + np.where(is_first, 0, np.maximum(before, -penalty))
+        return reached - reached.max(axis=0)
+
+    from_end = _recur(forward, np.zeros_like(by_language), bounds)[:, ::-1]
+    leading, worth_staying = from_end.argmax(axis=0), from_end >= -penalty
+
+    def backward(words: np.ndarray, following: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+        return np.where(worth_staying[following, words] & ~is_last, following, leading[words])
+
+    return _recur(backward, leading.copy(), len(scores) - bounds)[::-1]
+
+
+def _recur(step: Callable, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Turn guessed `values` into `step(place, value before, is first of its text)` along their last axis.
+
+    Many runs advance side by side, from the start of each text and from guesses in between. A run that
+    reaches the next one's stretch corrects it until their values agree. That is exact, and since a
+    best path soon forgets where it began, a long text takes no more steps than many short ones. See
+    Maleki, Musuvathi and Mytkowicz, "Parallelizing dynamic programming through rank convergence" (2014).
+    """
+    count = values.shape[-1]
+    is_first, is_guess = np.zeros(count + 1, bool), np.ones(count, bool)
+    is_first[bounds] = True
+    places = np.union1d(np.flatnonzero(is_first[:-1]), np.arange(0, count, count // _GUESSED_STARTS + 1))
+    while len(places):
+        found = step(places, values.take(places - 1, axis=-1), is_first[places])
+        changed = is_guess[places] | np.atleast_2d(found != values.take(places, axis=-1)).any(axis=0)
+        values[..., places], is_guess[places] = found, False
+        places = places[changed & ~is_first[places + 1]] + 1
+    return values
 
 
 @cache
@@ -171,7 +191,7 @@ def _alphabet() -> Alphabet:
 
 
 def _read_words(texts: pa.Array, alphabet: Alphabet) -> Words:
-    rows = texts.fill_null("").to_pylist()
+    rows = [row.decode(errors="replace") for row in texts.fill_null("").cast(pa.large_binary()).to_pylist()]
     points = np.frombuffer(" ".join(["", *rows, ""]).encode("utf-32-le"), "<i4")
     lowered, scripts, is_letter = (table.take(points, mode="clip") for table in alphabet)
     edges = np.flatnonzero(scripts[1:] != scripts[:-1]) + 1
@@ -211,7 +231,7 @@ def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.nda
     """The languages that the words' scripts allow, and each word's log-odds for them against its best one."""
     allowed = model.candidates[np.unique(words.scripts)].any(axis=0)
     languages = np.union1d([0], np.flatnonzero(allowed))
-    scores = np.full((len(words.scripts), len(languages)), np.finfo(np.float32).min)
+    scores = np.full((len(words.scripts), len(languages)), np.finfo(np.float32).min, order="F")
     firsts = bounds_of(words.lengths)[:-1]
     for column, language in enumerate(languages if len(firsts) else []):
         sums = np.add.reduceat(sum(model.log_chances[language].take(order) for order in words.features), firsts)

@@ -48,6 +48,13 @@ def test_spans_scripts_and_odd_rows(spark):
         train_language_model(labelled, max_languages=2)
 
 
+def test_bytes_that_are_not_utf8_separate_words(spark):
+    # Deliberately corrupted text, made up for this test.
+    rows = spark.sql("SELECT concat('abc', cast(x'FF' AS string), 'def') AS text, 'front' AS lang")
+    [row] = records(rows.select(language_of("text", train_language_model(rows)).alias("found")))
+    assert row["found"] == {"lang": "front", "score": 1, "spans": [{"start": 0, "end": 7, "lang": "front"}]}
+
+
 def test_empty_tables(spark):
     model = train_language_model(table(spark, LABELLED, []))
     assert identified(spark, model, ["words"]) == [{"lang": "und", "score": 0, "spans": []}]
@@ -65,3 +72,22 @@ def test_viterbi_finds_the_best_of_all_labellings():
             for path in product(range(3), repeat=end - start)
         }
         assert tuple(labels[start:end]) == max(worth, key=worth.get)
+
+
+def textbook_viterbi(scores: np.ndarray, penalty: float) -> list[int]:
+    switches, totals, origins = penalty * (1 - np.eye(scores.shape[1])), scores[0], []
+    for word in scores[1:]:
+        origins.append((totals - switches).argmax(axis=1))
+        totals = word + (totals - switches).max(axis=1)
+    path = [totals.argmax()]
+    for origin in reversed(origins):
+        path.append(origin[path[-1]])
+    return path[::-1]
+
+
+@pytest.mark.parametrize("penalty", [0.5, 10.0, 1e6])
+def test_long_texts_get_the_same_labels_as_word_by_word(penalty):
+    bounds = np.cumsum([0, 6000, 1, 40, 2500])
+    scores = np.random.default_rng(1).normal(size=(bounds[-1], 4))
+    expected = [label for start, end in pairwise(bounds) for label in textbook_viterbi(scores[start:end], penalty)]
+    assert best_paths(scores, bounds, penalty).tolist() == expected
