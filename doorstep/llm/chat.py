@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from doorstep.functions.sql import exprs, quote
 from doorstep.scaling.staging import stage
@@ -89,25 +90,21 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     the loss mask. A conversation that fits its first part is digested where it lies. A digest cannot be
     merged from pieces, so each longer one streams through one task, one part at a time.
     """
-    parts = parse_chats(formatted).selectExpr(
+    longer = stage(formatted.where("part != 0").selectExpr("conv_id AS longer", "true AS divided").distinct())
+    turns = r"array_join(transform(messages, said -> concat(said.role, '\n', said.text, '\n')), '')"
+    parts = parse_chats(formatted.join(longer.hinted, F.expr("conv_id <=> longer"), "left")).selectExpr(
         "conv_id",
         "part",
         "size(messages) AS n_turns",
-        r"array_join(transform(messages, said -> concat(said.role, '\n', said.text, '\n')), '') AS turns",
-        "loss_text",
-        "length(formatted) AS chars",
+        f"if(divided, NULL, sha2({turns}, 256)) AS turns_sha256",
+        "length(loss_text) AS loss_chars",
+        "if(divided, NULL, sha2(loss_text, 256)) AS loss_sha256",
+        "length(formatted) AS formatted_chars",
+        f"if(divided, struct({turns} AS turns, loss_text), NULL) AS undigested",
     )
-    longer = stage(formatted.where("part != 0").selectExpr("conv_id AS longer").distinct()).hinted
-    whole, divided = (parts.join(longer, F.expr("conv_id <=> longer"), how) for how in ("left_anti", "left_semi"))
-    digests = whole.selectExpr(
-        "conv_id",
-        "cast(n_turns AS bigint) AS n_turns",
-        "sha2(turns, 256) AS turns_sha256",
-        "cast(length(loss_text) AS bigint) AS loss_chars",
-        "sha2(loss_text, 256) AS loss_sha256",
-        "cast(chars AS bigint) AS formatted_chars",
-    )
-    arrow_schema = to_arrow_schema(digests.schema)
+    figures = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(figures)])
+    arrow_schema = to_arrow_schema(schema)
 
     def digest(batches):
         rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
@@ -115,8 +112,7 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         for some in batched(results, 4096):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return digests.union(in_order.mapInArrow(digest, digests.schema))
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
 
 
 def _part(part_turns: int) -> str:
@@ -175,11 +171,11 @@ def _unescape(text: str) -> str:
 
 def _digest(conv_id, parts) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    found = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     for part in parts:
-        turns.update(part["turns"].encode())
-        loss.update(part["loss_text"].encode())
-        found["n_turns"] += part["n_turns"]
-        found["loss_chars"] += len(part["loss_text"])
-        found["formatted_chars"] += part["chars"]
-    return found | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+        if part["undigested"] is None:
+            return part
+        turns.update(part["undigested"]["turns"].encode())
+        loss.update(part["undigested"]["loss_text"].encode())
+        totals = {name: total + part[name] for name, total in totals.items()}
+    return totals | {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
