@@ -4,10 +4,10 @@ Close unit vectors stay close on a random line. Two vectors collide on a line if
 centred on the other, and only pairs that collide on nearly all lines have their cosine computed. See
 Huang et al., "Query-aware locality-sensitive hashing for approximate nearest neighbor search" (2015).
 
-A label too large for a task is cut in two along one line after another. The halves overlap by one
-window's reach, so no cut parts two vectors that collide on its line. A cell that stays large, because
-its vectors are all alike, is searched in tiles. Tiles report link counts and a spanning forest, never
-their pairs.
+A large label is cut into cells by the signs of its vectors on further random lines. A cut can part a
+close pair, so the label is cut several times over, by as many independent sets of lines as keep the
+chance of a miss the same at every size. A pair counts in the first set that leaves it in one cell.
+Cells are searched in tiles, which report link counts and a spanning forest, never their pairs.
 """
 
 import math
@@ -28,6 +28,8 @@ _USABLE = (
     " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
 )
 _DIGEST = "named_struct('high', xxhash64(1, label, embedding), 'low', xxhash64(2, label, embedding))"
+_CELL = ["space", "cut_set", "cell"]
+_MAX_CUTS = 62
 
 
 @dataclass(frozen=True)
@@ -35,9 +37,9 @@ class Projections:
     """The least cosine of a link, and the lines that find such pairs.
 
     `reach` is a window's half-width, in standard deviations of the gap that a pair at `threshold` has on
-    a line. Such a pair fails the collision count with a chance of at most `miss`, and each cut of a large
-    label parts about 3 in 10,000 of them at the default reach; closer pairs fare far better. Labels are
-    cut until cells hold about `cell_rows`, and a tile holds two blocks of about `block_rows`.
+    a line. Such a pair is overlooked with a chance of at most `miss` in a label of any size: half of it
+    is allowed to the collision count, and half to the cuts. Closer pairs fare far better. Labels are cut
+    into cells of about `cell_rows` where that saves work, and a tile holds two blocks of about `block_rows`.
     """
 
     threshold: float = 0.98
@@ -54,7 +56,16 @@ class Projections:
     @property
     def collisions(self) -> int:
         """On how many lines a pair must collide to be verified."""
-        return fewest_successes(self.lines, math.erf(self.reach / math.sqrt(2)), self.miss)
+        return fewest_successes(self.lines, math.erf(self.reach / math.sqrt(2)), self.miss / 2)
+
+    def cut_sets(self, cuts: int) -> int:
+        """How many independent sets of `cuts` cuts it takes for one of them to leave a pair together.
+
+        A random plane through the origin parts two vectors with a chance of their angle over pi,
+        wherever they lie and whatever else the label holds.
+        """
+        together = (1 - math.acos(self.threshold) / math.pi) ** cuts
+        return math.ceil(math.log(self.miss / 2) / math.log1p(-together)) if together < 1 else 1
 
 
 def embedding_classes(embeddings: DataFrame, search: Projections = Projections()) -> DataFrame:
@@ -79,7 +90,7 @@ def embedding_classes(embeddings: DataFrame, search: Projections = Projections()
     ).frame
     found = stage(
         _tiles(originals, search)
-        .groupBy("space", "cell", "low", "high")
+        .groupBy(*_CELL, "low", "high")
         .applyInArrow(
             _linker(search.threshold, search.half_width, search.collisions),
             "digest struct<high: long, low: long>, original long, links long, leader long",
@@ -103,30 +114,29 @@ def embedding_classes(embeddings: DataFrame, search: Projections = Projections()
 def _tiles(originals: DataFrame, search: Projections) -> DataFrame:
     """Each vector once per tile of each of its cells.
 
-    `cell` has a bit for each cut that the vector is above, and `echo` one for each of those that it is
-    below as well. Two vectors with a common echo also meet in a lower cell, which alone counts them.
+    A vector has one `cell` in each `cut_set`, and `earlier` lists its cells in the sets before that one.
     """
-    margin = search.half_width / 2
-    shrinking = -math.log((1 + math.erf(margin / math.sqrt(2))) / 2)
-    cuts = f"least(ceil(ln(count(*) / {search.cell_rows}) / {double(shrinking)}), 62)"
-    middles = ", ".join(f"round(avg(position[{line}]), 4)" for line in range(search.lines))
-    large = (
+    # Each cut halves the pairs and each set repeats them, so a few cuts cost more than they save.
+    needed = {cuts: search.cut_sets(cuts) for cuts in range(1, _MAX_CUTS + 1) if search.threshold > 0}
+    sets = {cuts: count for cuts, count in needed.items() if count < 2**cuts}
+    large = stage(
         originals.groupBy("space")
-        .agg(*exprs(f"slice(array({middles}), 1, greatest({cuts}, 0)) AS middles"))
-        .where("size(middles) > 0")
+        .agg(*exprs(f"least(ceil(log2(count(*) / {search.cell_rows})), {_MAX_CUTS}) AS cuts"))
+        .where(F.col("cuts").isin(list(sets)))
+    )
+    celled = originals.join(large.hinted, "space", "left_anti").selectExpr("*", "array(0L) AS cells")
+    if large.rows:
+        cells = F.arrow_udf(_cutter(sets), "array<long>")("embedding", "cuts")
+        celled = celled.unionByName(originals.join(large.hinted, "space").withColumn("cells", cells).drop("cuts"))
+    placed = (
+        celled.selectExpr("*", "posexplode_outer(cells) AS (cut_set, cell)")
+        .selectExpr("*", "slice(cells, 1, cut_set) AS earlier")
+        .drop("cells")
     )
-    sides = """transform(middles, (middle, line) ->
-        named_struct('bit', shiftleft(1L, line), 'gap', position[line] - middle))"""
-    below, above = f"side.gap <= {double(margin)}", f"side.gap >= {double(-margin)}"
-    raised = f"named_struct('cell', so_far.cell | side.bit, 'echo', so_far.echo | if({below}, side.bit, 0L))"
-    whole = "array(named_struct('cell', 0L, 'echo', 0L))"
-    cells = f"""aggregate({sides}, {whole}, (cells, side) ->
-        concat(filter(cells, so_far -> {below}), transform(filter(cells, so_far -> {above}), so_far -> {raised})))"""
-    placed = originals.join(stage(large).hinted, "space", "left").selectExpr("*", f"inline(coalesce({cells}, {whole}))")
 
-    sizes = placed.groupBy("space", "cell").agg(*exprs(f"ceil(count(*) / {search.block_rows}) AS blocks"))
-    sized = placed.join(stage(sizes.where("blocks > 1")).hinted, ["space", "cell"], "left").fillna(1, ["blocks"])
-    return into_tiles(sized, "pmod(digest.low, blocks)", "blocks").drop("middles", "blocks")
+    sizes = placed.groupBy(*_CELL).agg(*exprs(f"ceil(count(*) / {search.block_rows}) AS blocks"))
+    sized = placed.join(stage(sizes.where("blocks > 1")).hinted, _CELL, "left").fillna(1, ["blocks"])
+    return into_tiles(sized, "pmod(digest.low, blocks)", "blocks").drop("blocks")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -151,6 +161,22 @@ def _projector(lines: int):
     return project
 
 
+def _cutter(sets: dict[int, int]):
+    def cut(vectors: pa.Array, cuts: pa.Array) -> pa.Array:
+        """Each vector's cell in every set: a bit for each of the set's lines on which it is positive."""
+        shapes = np.column_stack([pc.list_value_length(vectors).to_numpy(), cuts.to_numpy()])
+        cells = np.empty(len(vectors), object)
+        for length, bits in np.unique(shapes, axis=0).tolist():
+            rows = np.flatnonzero((shapes == (length, bits)).all(axis=1))
+            directions = np.random.RandomState([length, bits]).standard_normal((sets[bits], length, bits))
+            units = _unit_vectors(vectors.take(rows))
+            found = np.column_stack([(units @ lines > 0) @ (1 << np.arange(bits)) for lines in directions])
+            cells[rows] = np.fromiter(found, object)
+        return pa.array(cells, pa.list_(pa.int64()))
+
+    return cut
+
+
 def _count_collisions(queries: np.ndarray, points: np.ndarray, half_width: float) -> np.ndarray:
     """On how many lines each point lies in the window around each query."""
     counts = np.zeros((len(queries), len(points)), np.min_scalar_type(queries.shape[1]))
@@ -167,11 +193,14 @@ def _count_collisions(queries: np.ndarray, points: np.ndarray, half_width: float
 
 def _linker(threshold: float, half_width: float, collisions: int):
     def link(tile: pa.Table) -> pa.Table:
-        block, echo, copies, ids = (tile[name].to_numpy() for name in ("block", "echo", "copies", "original"))
+        block, copies, ids = (tile[name].to_numpy() for name in ("block", "copies", "original"))
         positions, units = _matrix(tile["position"]), _unit_vectors(tile["embedding"])
         left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        passed = _count_collisions(positions[left], positions[right], half_width) >= collisions
-        passed &= (left[:, None] != right) & (echo[left, None] & echo[right] == 0)
+        passed = left[:, None] != right
+        for cells in _matrix(tile["earlier"]).T:
+            passed &= cells[left, None] != cells[right]
+        if passed.any():
+            passed &= _count_collisions(positions[left], positions[right], half_width) >= collisions
 
         linked, links = np.zeros((len(tile), len(tile)), bool), np.zeros(len(tile), np.int64)
         for query in np.flatnonzero(passed.any(axis=1)):

@@ -46,6 +46,22 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not any(found[at][0] for at in range(600, 1200))
 
 
+def test_cutting_a_crowded_label_loses_no_link(spark, either_size):
+    chance = np.random.default_rng(2)
+    vectors = units(chance.normal(size=(1, 64))) + chance.normal(size=(1500, 64)) * 0.019
+    linked = units(vectors) @ units(vectors).T >= 0.98
+    classes = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    expected = {at: (linked[at].sum() - 1, classes[at]) for at in classes}
+    assert classes_of(spark, vectors, Projections(cell_rows=150)) == expected
+
+
+def test_more_cuts_take_more_sets_and_keep_the_chance_of_a_miss():
+    search = Projections()
+    for cuts in range(1, 40):
+        parted = 1 - (1 - math.acos(search.threshold) / math.pi) ** cuts
+        assert parted ** search.cut_sets(cuts) <= search.miss / 2
+
+
 def test_odd_rows(spark):
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2 + [[1.0, 0.0, 0.0]]
     rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1e300, 1e-300], 0), (None, [1.0, 0.0], 0)]
