@@ -3,11 +3,14 @@
 Similarity is the Jaccard index of the addresses' meaningful words. The search runs on distinct word
 sets, so an address that many listings share is compared once.
 
-Each address is signed with its first few words under many random orders of all words: a bottom-k
-MinHash, for several k. The more two addresses share, the longer their common signatures, and the longer
-a signature, the fewer others have it. A signature is answered by its shortest located addresses,
-which it proves to be the most similar, and those candidates are checked exactly. So the work per
-address is bounded, whatever its length and however common its words.
+A first pass guesses. Each address is signed with its first few words under many random orders of all
+words: a bottom-k MinHash, for several k. A signature is answered by a few of its shortest located
+addresses, and the best of those sets the similarity to beat.
+
+A second pass finds every located address that beats it. With words ordered rarest first, two addresses
+that share `needed` words have their first k common ones among the first `size - needed + k` of each.
+So they are joined on all choices of k words from those prefixes. A good guess leaves short prefixes,
+which keeps the many equally similar addresses of one street from being compared with each other.
 """
 
 from pyspark.sql import DataFrame
@@ -17,17 +20,20 @@ from doorstep.functions.sql import computed_once, double, exprs
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.ranking import top_per_group
 from doorstep.scaling.skew import spread
-from doorstep.scaling.staging import stage
+from doorstep.scaling.staging import Sized, stage
 
-# The numbers of words in an address's signatures, and how many located addresses answer for one signature.
+# The numbers of words in an address's signatures, and how many located addresses answer for one when guessing.
 SIGNATURE_WORDS = (1, 2, 3, 4, 6, 9, 14, 24)
 ANSWERS_PER_SIGNATURE = 3
 
+# Keys take as many words as leave a prefix this many choices, and at least one word. No result depends on it.
+_KEYS_PER_PREFIX = 128
+
 
 def fuzzy_address_matches(listings: DataFrame, min_similarity: float = 0.6, orders: int = 40) -> DataFrame:
     """(id, match_id, similarity, lon, lat) for unlocated listings that have a similar enough located one.
 
-    Every match is checked exactly, and is nearly always a best one. More `orders` make a miss rarer.
+    No located listing is more similar than the match. More `orders` make better guesses, which leave less to search.
     """
     worded = (
         listings.selectExpr("id", "location", computed_once(f"{address_tokens('address_raw')} AS tokens"))
@@ -47,21 +53,79 @@ def fuzzy_address_matches(listings: DataFrame, min_similarity: float = 0.6, orde
         .select("address", "other")
         .distinct()
     )
-    others = addresses.narrowed(located.selectExpr("address AS other", "words AS other_words", "home"))
-    best = (
-        candidates.join(addresses.narrowed(wanted.select("address", "words")).hinted, "address")
-        .join(others.hinted, "other")
+    guesses = stage(_best(_checked(candidates, addresses, min_similarity)))
+    rivals = _checked(_rivals(addresses, guesses, min_similarity), addresses, min_similarity)
+    best = _best(guesses.frame.unionByName(rivals))
+    return lookup(worded.where("location IS NULL"), stage(best), ["address"], ["id"], "inner").selectExpr(
+        "id", "best.home.id AS match_id", "best.similarity", "best.home.location.*"
+    )
+
+
+def _checked(candidates: DataFrame, addresses: Sized, min_similarity: float) -> DataFrame:
+    """(address, best) for each pair (address, other) that is similar enough. A better match has a smaller `best`."""
+    wanted = addresses.frame.where("wanted").select("address", "words")
+    others = addresses.frame.where("home IS NOT NULL").selectExpr("address AS other", "words AS other_words", "home")
+    return (
+        candidates.join(addresses.narrowed(wanted).hinted, "address")
+        .join(addresses.narrowed(others).hinted, "other")
         .selectExpr("*", computed_once("size(array_intersect(words, other_words)) AS shared"))
         .selectExpr("*", "shared / (size(words) + size(other_words) - shared) AS similarity")
         .where(f"similarity >= {double(min_similarity)}")
-        .groupBy("address")
-        .agg(*exprs("min(struct(-similarity, home, similarity)) AS best"))
+        .selectExpr("address", "struct(-similarity AS rank, home, similarity) AS best")
     )
-    return lookup(worded.where("location IS NULL"), stage(best), ["address"], ["id"], "inner").selectExpr(
-        "id", "best.home.id AS match_id", "best.similarity", "best.home.location.*"
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("address").agg(*exprs("min(best) AS best"))
+
+
+def _rivals(addresses: Sized, guesses: Sized, min_similarity: float) -> DataFrame:
+    """Pairs (address, other) that include all which are similar enough and better than the address's guess."""
+    ordered = stage(_rarest_first(addresses.frame)).frame
+    located = ordered.where("located").selectExpr("address", "words", "size(words) AS other_size")
+    sizes = ", ".join(str(size) for (size,) in sorted(located.select("other_size").distinct().collect()))
+
+    similarity = "shared / (size(words) + other_size - shared)"
+    beats = f"{similarity} >= {double(min_similarity)} AND {similarity} > coalesce(best.similarity, 0)"
+    needed = f"get(filter(sequence(1, least(size(words), other_size)), shared -> {beats}), 0) AS needed"
+    spare = "greatest(size(words), other_size) - needed"
+    choices = f"so_far.choices * ({spare} + k) / k"
+    key_words = f"""aggregate(sequence(1, needed), named_struct('words', 1, 'choices', 1D), (so_far, k) ->
+        named_struct('words', if({choices} <= {_KEYS_PER_PREFIX}, k, so_far.words), 'choices', {choices})).words"""
+    searches = stage(
+        ordered.where("wanted")
+        .join(guesses.hinted, "address", "left")
+        .selectExpr("*", f"explode(cast(array({sizes}) AS array<int>)) AS other_size")
+        .selectExpr("address", "words", "other_size", computed_once(needed))
+        .where("needed IS NOT NULL")
+        .selectExpr("*", f"{key_words} AS key_words")
+    ).frame
+    shapes = stage(searches.groupBy("other_size", "key_words").agg(*exprs("min(needed) AS needed")))
+    offered = _prefix_keys(located.join(shapes.hinted, "other_size")).withColumnRenamed("address", "other")
+    # Spark's size estimates overlook how many keys an address has, so it must not choose to broadcast them.
+    return _prefix_keys(searches).join(offered.hint("merge"), "key").select("address", "other").distinct()
+
+
+def _rarest_first(addresses: DataFrame) -> DataFrame:
+    """(address, wanted, located, words), with the words in one order for all: by how many addresses have them."""
+    uses = addresses.selectExpr("address", "wanted", "home IS NOT NULL AS located", "explode(words) AS word")
+    counts = stage(uses.groupBy("word").agg(*exprs("count(*) AS uses")))
+    return (
+        lookup(uses, counts, ["word"], ["address"], "inner")
+        .groupBy("address", "wanted", "located")
+        .agg(*exprs("sort_array(collect_list(struct(uses, word))).word AS words"))
     )
 
 
+def _prefix_keys(searches: DataFrame) -> DataFrame:
+    """(address, key) for each choice of `key_words` words that skips no more words than the address can spare."""
+    extended = """transform(sequence(choice.skipped, size(words) - needed),
+        skipped -> named_struct('skipped', skipped, 'key', xxhash64(choice.key, words[taken + skipped])))"""
+    keys = f"""aggregate(sequence(0, key_words - 1), array(named_struct('skipped', 0, 'key', xxhash64(other_size))),
+        (choices, taken) -> flatten(transform(choices, choice -> {extended}))).key"""
+    return spread(searches, "address").selectExpr("address", f"explode({keys}) AS key")
+
+
 def _signatures(addresses: DataFrame, min_similarity: float, orders: int) -> DataFrame:
     """(address, size, signature). All of an address's words are always one of its signatures.
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 from doorstep.functions.places import STOP_WORDS
 from doorstep.operators import addresses
@@ -91,14 +92,14 @@ def words(address: str | None) -> set[str]:
     } - set(STOP_WORDS)
 
 
-def assert_best_matches(spark, ads: list[dict], share: float = 1) -> None:
+def assert_best_matches(spark, ads: list[dict], share: float = 1, **options) -> None:
     located = {ad["id"]: (words(ad["address_raw"]), ad["location"]) for ad in ads if ad["location"]}
     unlocated = {ad["id"]: words(ad["address_raw"]) for ad in ads if not ad["location"] and words(ad["address_raw"])}
     best = {
         name: max(len(own & other) / len(own | other) for other, _ in located.values())
         for name, own in unlocated.items()
     }
-    found = records(fuzzy_address_matches(frame(spark, "listings", ads)))
+    found = records(fuzzy_address_matches(frame(spark, "listings", ads), **options))
     assert len({match["id"] for match in found}) == len(found)
     at_their_best = sum(match["similarity"] == best[match["id"]] for match in found)
     assert at_their_best >= share * sum(similarity >= 0.6 for similarity in best.values()) > 0
@@ -133,3 +134,22 @@ def test_long_addresses_of_common_words_find_a_match_at_the_threshold(spark):
         ads += [listing(n, address_raw=" ".join(chosen[:12]), location=point(n, 0))]
         ads += [listing(f"lost {n}", address_raw=" ".join(chosen[3:]), location=None)]
     assert_best_matches(spark, ads, share=0.95)
+
+
+def test_a_match_is_found_behind_shorter_addresses_with_the_same_words(spark, either_size):
+    # Made-up addresses: every choice of the shared words is also in several short ones that match too little.
+    shared = [f"soz{n}" for n in range(6)]
+    chosen = [[*some, *(f"uy{n}x{at}" for at in range(3))] for some in combinations(shared, 4) for n in range(40)]
+    ads = [listing(n, address_raw=" ".join(each), location=point(1, 0)) for n, each in enumerate(chosen)]
+    ads += [listing("match", address_raw=" ".join([*shared, "bir", "ikki"]), location=point(2, 0))]
+    for n in range(9):
+        ads += [listing(f"lost {n}", address_raw=" ".join([*shared, f"eski{n}", f"yangi{n}"]), location=None)]
+    assert_best_matches(spark, ads)
+
+
+def test_matches_are_the_best_however_poor_the_guesses(spark):
+    chance = random.Random(6)
+    vocabulary = [f"soz{n}" for n in range(70)]
+    texts = [" ".join(chance.sample(vocabulary[: size * 3 // 2 + 2], size)) for size in [*range(1, 46)] * 8]
+    ads = [listing(n, address_raw=text, location=point(n, 0) if n % 2 else None) for n, text in enumerate(texts)]
+    assert_best_matches(spark, ads, orders=1)
