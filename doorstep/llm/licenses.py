@@ -3,7 +3,7 @@
 Every word trigram of a document is joined, by its hash, to the places where a template has it. A copy
 of the template puts many hits on one diagonal: the document's position minus the template's. Added or
 dropped words shift the rest to a neighbouring diagonal, so close diagonals are merged. Spans with
-enough votes are then verified by their edit distance, in words, from the template.
+enough votes are extended to the template's ends and verified by their edit distance, in words, from it.
 
 The corpus is read once and only hits are shuffled. All work is built-in expressions.
 """
@@ -21,8 +21,8 @@ from doorstep.llm.expressions import ascii_lower
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 
-# A hit carries this many of the document's words, from which its span is put together for verifying.
-_CARRIED_WORDS = 12
+# The most words of a notice that its edits can leave without a vote. A hit carries as many on each side of its gram.
+_UNVOTED = f"{GRAM_WORDS} * edits"
 
 
 @dataclass(frozen=True)
@@ -99,6 +99,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = PHRASES
     places, wordings = _template_tables(documents, templates)
     words = f"regexp_extract_all({ascii_lower('coalesce(text, \'\')')}, {quote(WORD)}, 0)"
     gram = ", ".join(f"get(words, place + {step})" for step in range(GRAM_WORDS))
+    hit = f"""struct(place, template_place, slice(words, place + 1, {GRAM_WORDS} + {_UNVOTED}) AS words,
+        slice(words, greatest(place - {_UNVOTED}, 0) + 1, least(place, {_UNVOTED})) AS before)"""
     document = ["doc_id", "content", "n_words"]
     # Each document's first word is kept, hit or not, so that documents without hits reach the result.
     hits = (
@@ -114,7 +116,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = PHRASES
             "template",
             "edits",
             "place - template_place AS diagonal",
-            f"if(template IS NULL, NULL, struct(place, slice(words, place + 1, {_CARRIED_WORDS}) AS words)) AS hit",
+            f"if(template IS NULL, NULL, {hit}) AS hit",
         )
         .repartition(*document)
     )
@@ -147,19 +149,26 @@ def _template_tables(like: DataFrame, templates: Sequence[Template]) -> tuple[Da
 
 
 def _verified(bands: DataFrame) -> DataFrame:
-    """`bands` with a `span`, which is null unless the words under the votes are close enough to the template."""
+    """`bands` with a `span`, which is null unless the words around the votes are close enough to the template."""
     # An edit spoils at most one vote per word of a gram.
-    enough_votes = f"size(votes) >= size(expected) - {GRAM_WORDS - 1} - {GRAM_WORDS} * edits"
+    enough_votes = f"size(votes) >= size(expected) - {GRAM_WORDS - 1} - {_UNVOTED}"
     step = f"coalesce(get(votes, at + 1).place - vote.place, {GRAM_WORDS})"
-    found = f"flatten(transform(votes, (vote, at) -> slice(concat(vote.words, array_repeat('?', {step})), 1, {step})))"
-    distance = f"levenshtein({_one_letter_per_word('found')}, {_one_letter_per_word('expected')})"
+    voted = f"flatten(transform(votes, (vote, at) -> slice(concat(vote.words, array_repeat('?', {step})), 1, {step})))"
+    # Taking over twice as many words as the template has left at an end costs more edits than taking none.
+    leads = "sequence(0, least(size(opening.before), 2 * opening.template_place))"
+    after = f"slice(closing.words, {GRAM_WORDS + 1}, 2 * (size(expected) - {GRAM_WORDS} - closing.template_place))"
+    found = "concat(slice(opening.before, size(opening.before) - lead + 1, lead), voted, slice(after, 1, tail))"
+    distance = f"levenshtein({_one_letter_per_word(found)}, {_one_letter_per_word('expected')})"
+    extent = f"struct({distance} AS distance, lead + tail AS added, opening.place - lead AS start, {found} AS found)"
+    closest = f"array_min(transform({leads}, lead -> array_min(transform(sequence(0, size(after)), tail -> {extent}))))"
     span = """named_struct(
-        'first_word', cast(votes[0].place AS bigint), 'last_word', cast(votes[0].place + size(found) - 1 AS bigint),
+        'first_word', cast(start AS bigint), 'last_word', cast(start + size(found) - 1 AS bigint),
         'template', template, 'label', label, 'similarity', 1 - distance / size(expected),
         'wording', array_join(found, ' '))"""
     return (
-        bands.selectExpr("*", f"if({enough_votes}, {found}, NULL) AS found")
-        .selectExpr("*", f"{distance} AS distance")
+        bands.selectExpr("*", "get(votes, 0) AS opening", "try_element_at(votes, -1) AS closing")
+        .selectExpr("*", f"if({enough_votes}, {voted}, NULL) AS voted", f"{after} AS after")
+        .selectExpr("*", f"inline_outer(if(voted IS NULL, NULL, array({closest})))")
         .selectExpr("*", f"if(distance <= edits, {span}, NULL) AS span")
     )
 

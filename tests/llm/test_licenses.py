@@ -56,6 +56,23 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     assert spans == [expected for _, expected in cases]
 
 
+def test_an_edit_near_either_end_counts_once(spark):
+    # Deliberately damaged notices, made up for this test.
+    cases = [
+        ("This is free and unencumbered software released into public domain", [(0, 9, 1)]),
+        ("so this is and unencumbered software released into the public domain now", [(1, 10, 1)]),
+        ("this is quite free and unencumbered software released into the wide public domain now", [(0, 12, 2)]),
+        ("so this is x and unencumbered y released into the public domain", [(1, 11, 2)]),
+        ("this is free and unencumbered x released into y public domain", [(0, 10, 2)]),
+        ("this is free and unencumbered software released into x y z", []),
+    ]
+    rows = documents(spark, [(at, text) for at, (text, _) in enumerate(cases)])
+    found = by_key(scan_licenses(rows), "doc_id", "spans")
+    for at, (_, expected) in enumerate(cases):
+        spans = [(span["label"], span["first_word"], span["last_word"], span["similarity"]) for span in found[at]]
+        assert spans == [("unlicense", first, last, 1 - edits / 11) for first, last, edits in expected]
+
+
 def test_an_empty_table_and_a_template_too_short_to_vote(spark):
     assert tuples(scan_licenses(documents(spark, []))) == []
     with pytest.raises(ValueError, match="3 words"):
