@@ -27,8 +27,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is in none of the languages that the documents' `lang` tags teach, null and letterless texts too.
+    """Drop what is in no script of the languages that the documents' `lang` tags teach, null and letterless texts too.
 
+    In effect this rejects only by script: gibberish or an untaught language in a taught script nearly always stays.
     Only the text decides, so a null tag does no harm and repeated rows share their fate. Without tags all stay.
     """
     docs = for_text_work(docs)

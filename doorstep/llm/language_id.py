@@ -135,6 +135,8 @@ def language_of(text: str | Column, model: LanguageModel, switch_penalty: float
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
     """The rows, with all their columns, whose `text` scores `min_score` or more for some learned language.
 
+    The score compares the learned languages with each other and is no absolute fit. So letterless texts and
+    other scripts go, but gibberish or an unlearned language in a learned script nearly always stays.
     A model that learned no language cannot judge, and keeps all rows.
     """
     return documents.where(language_of("text", model)["score"] >= min_score) if model.languages else documents
