@@ -1,6 +1,6 @@
 """Computing a frame once, durably, and learning its size on the way."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any
@@ -8,8 +8,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from doorstep.functions.sql import local_frame
 from doorstep.sources.counters import Counters
 from doorstep.sources.files import Files, scratch_folder, shared_folder
 
@@ -69,6 +70,16 @@ def stage_table(frame: DataFrame, /, **totals: str) -> Sized:
     return Sized.of(frame.sparkSession.read.schema(frame.schema).parquet(folder), counters.values())
 
 
+def stage_together(spark: SparkSession, schema: str, frames: Iterable[DataFrame]) -> DataFrame:
+    """The union of any number of frames, computed one after another so that only one's plan is held at a time."""
+    folder = scratch_folder(spark, "stage")
+    local_frame(spark, [], schema).write.parquet(folder)
+    Files(spark, folder).discard_on_exit(folder)
+    for frame in frames:
+        frame.write.parquet(folder, mode="append")
+    return spark.read.schema(schema).parquet(folder)
+
+
 def measure(frame: DataFrame) -> Sized:
     """Size a frame that is cheap to read again, such as a stored table."""
     return Sized(frame, *frame.selectExpr(*size_counters(frame).values()).first())
@@ -93,6 +104,8 @@ def _bytes(value: str, kind: DataType) -> str:
         return f"8L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
         return " + ".join(["16L", *(_bytes(f"{value}.`{part.name}`", part.dataType) for part in kind)])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"if({value} IS NULL, 8L, 24L + 8L * size({value}))"
     if isinstance(kind, ArrayType):
         return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {_bytes('item', kind.elementType)}), 8L)"
     return "8L"
