@@ -7,11 +7,14 @@ from doorstep.llm.chat import events_of_turns, format_chats
 from doorstep.llm.decontamination import find_benchmark_items
 from doorstep.llm.embedding_duplicates import embedding_classes
 from doorstep.llm.expressions import in_fold
+from doorstep.llm.hard_negatives import mine_hard_negatives
 from doorstep.llm.language_id import language_of, train_language_model
 from doorstep.llm.language_model import score_documents
+from doorstep.llm.lexical_search import rank_documents
 from doorstep.llm.licenses import PHRASES, scan_licenses
 from doorstep.llm.mixing import mix_sources
 from doorstep.llm.near_duplicates import Search, near_duplicate_classes
+from doorstep.llm.neighbours import nearest_neighbours
 from doorstep.llm.quality import quality_score, train_quality_model
 from doorstep.llm.tables import read_corpus, read_documents
 from doorstep.llm.url_rules import RULE_SCHEMA, judge_urls
@@ -19,6 +22,10 @@ from doorstep.llm.url_rules import RULE_SCHEMA, judge_urls
 # The quality score from which a document counts as good.
 MIN_QUALITY = 0.3
 
+# The vectors whose neighbours are looked up, and those that training triples are mined for.
+IS_QUERY = "vec_id % 20 = 0"
+IS_ANCHOR = "vec_id % 50 = 0"
+
 # The default URL policy, as verdict, host and path.
 URL_RULES = (
     ("allow", "com", "/"),
@@ -104,3 +111,19 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.select("doc_id", quality_score("text", model).alias("score")).selectExpr(
         "doc_id", f"{held_out} AS held_out", "score", f"cast(score >= {MIN_QUALITY}D AS int) AS predicted"
     )
+
+
+def benchmark_search_results(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    return rank_documents(read_documents(spark, input_dir), read_corpus(spark, input_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty found to have the largest inner product with it."""
+    embeddings = read_corpus(spark, input_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(IS_QUERY))
+
+
+def training_triples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every fiftieth vector, its five best positives with three hard negatives each."""
+    return mine_hard_negatives(read_corpus(spark, input_dir, "embeddings"), IS_ANCHOR)

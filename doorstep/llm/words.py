@@ -47,13 +47,17 @@ class Lists(NamedTuple):
 
     def distinct(self) -> "Lists":
         """Each list as a sorted set."""
+        return self.counted()[0]
+
+    def counted(self) -> tuple["Lists", np.ndarray]:
+        """Each list as a sorted set, and how often each of those values stood in its list."""
         values = self.values.copy()
         for start, end in pairwise(self.bounds.tolist()):
             values[start:end].sort()
         first = np.ones(len(values) + 1, bool)
         first[1:-1] = values[1:] != values[:-1]
         first[self.bounds] = True
-        return self._replace(values=values).keep(first[:-1])
+        return self._replace(values=values).keep(first[:-1]), np.diff(np.flatnonzero(first))
 
     def total(self, terms: np.ndarray) -> np.ndarray:
         """For each list, the sum of the `terms` that stand where its values do."""
