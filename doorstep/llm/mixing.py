@@ -1,32 +1,26 @@
 """Mixing sources to target weights, in a proportionate-fair (Pfair) order.
 
-Each source's documents are shuffled, laid end to end and cut into equal blocks. Block `j` (from 0) of
-a source with weight `w` is released at slot `floor(j / w)` and is due by slot `ceil((j + 1) / w)`. Giving
-every slot to the released block with the earliest deadline keeps each source less than one block from
-its target, in every prefix of the mix. See Baruah et al., "Proportionate progress" (1996).
-
-With whole-number weights that order repeats, so one period is worked out and joined to all blocks.
+Each source's documents are shuffled, laid end to end and cut into equal blocks. `fair_order` gives every
+block a release time and a deadline from its source's unrounded weight, and interleaves the blocks by
+earliest deadline. No source is then a whole block from its target, in any prefix of a mix of any length.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import exprs
-from doorstep.scaling.staging import stage
+from doorstep.llm.fair_order import fair_order
+from doorstep.scaling.staging import Sized, stage
 
 # The default size of a document: its characters, and one mark for its end.
 CHARACTERS = "coalesce(length(text), 0) + 1"
 
-# Derived weights are whole numbers that add up to about this, or to ten per source if that is more.
-_WEIGHT_UNITS = 10_000
-
-# Given weights may divide the mix into this many parts. A period has one slot per part and is held in memory.
-MAX_PARTS = 1_000_000
+# Every task that orders blocks holds all weights, so a corpus with more sources than this is refused.
+MAX_SOURCES = 100_000
 
 
 def mix_sources(
@@ -45,14 +39,14 @@ def mix_sources(
     document, from the unit `start` on. `size` is an expression for a document's units. The mix holds
     `budget` units, by default as many as the corpus, rounded up to whole blocks.
 
-    `weights` are shares, percentages or any other numbers that `whole_weights` accepts. Without them a
-    source weighs its size to the power `smoothing`, which lifts small sources. A source that runs out
-    starts another `epoch`. A document that is not reached, or whose source has no weight, has one row
-    with a null slot.
+    `weights` are shares, percentages or any other finite numbers from 0. Without them a source weighs
+    its size to the power `smoothing`, which lifts small sources. A source that runs out starts another
+    `epoch`. A document that is not reached, or whose source has no weight, has one row with a null slot.
+    Of blocks with equal deadlines, that of the first source by name comes first, and the null source last.
 
     A null source is a source like any other, and so is a null id an id. Null and empty texts take one
     unit, and long ones as many blocks as they need. Each of several repeated rows gets its own place.
-    An empty table gives an empty mix. Only one total per source is collected.
+    An empty table gives an empty mix. One total per source is collected, for `MAX_SOURCES` at most.
     """
     rows = documents.selectExpr("doc_id", "cast(source AS string) AS source", f"greatest({size}, 1L) AS size")
     return _mix(stage(rows).frame, weights, smoothing, block_size, budget, seed).select(
@@ -83,41 +77,19 @@ def mix_documents(
     )
 
 
-def fair_period(weights: Sequence[int]) -> list[tuple[int, int]]:
-    """For each slot of one period, its source's index and the number of that source's block."""
-    period = sum(weights)
-    waiting = [(0, source, 0) for source in range(len(weights))]
-    released, order = [], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            deadline = -(-(block + 1) * period // weights[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
-        order.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // weights[source], source, block + 1))
-    return order
-
-
-def smoothed_weights(sizes: Mapping[str | None, int], smoothing: float) -> dict[str | None, int]:
-    """Whole-number weights in proportion to each source's size to the power `smoothing`."""
-    units, total = max(_WEIGHT_UNITS, 10 * len(sizes)), math.fsum(size**smoothing for size in sizes.values())
-    return {source: max(1, round(units * size**smoothing / total)) for source, size in sizes.items()}
-
-
 def whole_weights(weights: Mapping[str | None, float]) -> dict[str | None, int]:
-    """The smallest whole numbers in the same proportions, reading 0.15 as 3/20 and 1 / 3 as a third.
-
-    Proportions finer than `MAX_PARTS` are refused, because a long mix would drift away from rounded ones.
-    """
+    """The smallest whole numbers in exactly the same proportions, reading 0.15 as 3/20 and 1 / 3 as a third."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    exact = {source: Fraction(weight).limit_denominator(100 * MAX_PARTS) for source, weight in weights.items()}
-    total = sum(exact.values()) or 1
-    parts = math.lcm(*((weight / total).denominator for weight in exact.values()))
-    if parts > MAX_PARTS or not all(math.isclose(exact[source], weight) for source, weight in weights.items()):
-        raise ValueError(f"weights may divide the mix into at most {MAX_PARTS:,} parts; round them")
-    return {source: int(weight / total * parts) for source, weight in exact.items()}
+    exact = {source: _meant_fraction(weight) for source, weight in weights.items()}
+    denominator = math.lcm(*(weight.denominator for weight in exact.values()))
+    unit = Fraction(math.gcd(*(weight.numerator for weight in exact.values())) or 1, denominator)
+    return {source: int(weight / unit) for source, weight in exact.items()}
+
+
+def _meant_fraction(weight: float) -> Fraction:
+    simple = Fraction(weight).limit_denominator(1000)
+    return simple if float(simple) == weight else Fraction(weight)
 
 
 def _mix(
@@ -136,10 +108,13 @@ def _mix(
     rows = rows.selectExpr("*", "struct(source) AS feed", f"xxhash64({seed}L, doc_id) AS draw")
     rows = rows.selectExpr("*", f"shiftright(draw, {64 - range_bits}) AS range")
     ranges = stage(rows.groupBy("feed", "range").agg(*exprs("sum(size) AS size")))
-    supply = dict(ranges.frame.groupBy("feed.source").sum("size").collect())
+    supply = dict(ranges.frame.groupBy("feed.source").sum("size").take(MAX_SOURCES + 1))
+    if len(supply) > MAX_SOURCES:
+        raise ValueError(f"found over {MAX_SOURCES:,} sources; group them before mixing")
     slots = -(-(sum(supply.values()) if budget is None else budget) // block_size)
-    weights = smoothed_weights(supply, smoothing) if weights is None else weights
-    quotas, turns, period = _timetable(rows, weights, supply, slots)
+    if weights is None:
+        weights = whole_weights({source: size**smoothing for source, size in supply.items()})
+    quotas, order = _timetable(rows.sparkSession, weights, supply, slots)
 
     bases = ranges.frame.selectExpr("feed", "range", "sum(size) OVER (PARTITION BY feed ORDER BY range) - size AS base")
     within = f"PARTITION BY feed, range ORDER BY draw, doc_id, {tie} ROWS UNBOUNDED PRECEDING"
@@ -153,11 +128,12 @@ def _mix(
         .selectExpr("*", f"explode_outer({epochs}) AS epoch")
         .selectExpr("*", "place + epoch * supply AS begins")
         .selectExpr("*", f"explode_outer({spanned}) AS block")
-        .selectExpr("*", f"greatest(begins, block * {block_size}) AS cut", "block % weight AS turn")
-        .join(stage(turns).hinted, ["feed", "turn"], "left")
+        .selectExpr("*", f"greatest(begins, block * {block_size}) AS cut")
+        # Rows without a block get negative turns of their own, so that they do not all meet in one task.
+        .selectExpr("*", f"coalesce(block, draw | {-(2**63)}L) AS turn")
+        .join(order.hinted.withColumnRenamed("block", "turn"), ["number", "turn"], "left")
         .selectExpr(
             "*",
-            f"(block DIV weight) * {period} + phase AS slot",
             f"cut % {block_size} AS offset",
             "cut - begins AS start",
             f"least(begins + size, (block + 1) * {block_size}) - cut AS length",
@@ -166,23 +142,15 @@ def _mix(
 
 
 def _timetable(
-    like: DataFrame, weights: Mapping[str | None, int], supply: Mapping[str | None, int], slots: int
-) -> tuple[DataFrame, DataFrame, int]:
-    """Each source's share of the `slots`, the slot (`phase`) of each of its turns in a period, and that period."""
+    spark: SparkSession, weights: Mapping[str | None, int], supply: Mapping[str | None, int], slots: int
+) -> tuple[DataFrame, Sized]:
+    """Each drawn source's `number`, `supply` and count of `blocks`, and the slots of those blocks."""
     sources = sorted((source for source in supply if weights.get(source)), key=lambda name: (name is None, name))
-    common = math.gcd(*(weights[source] for source in sources))
-    shares = [weights[source] // common for source in sources]
-    order = fair_period(shares)
-    periods, rest = divmod(slots, len(order) or 1)
-    blocks = [periods * share for share in shares]
-    for source, _ in order[:rest]:
-        blocks[source] += 1
-
-    def frame(names: Sequence[str | None], **numbers: Sequence[int]) -> DataFrame:
-        columns = {name: pa.array(values, pa.int64()) for name, values in numbers.items()}
-        table = like.sparkSession.createDataFrame(pa.table({"source": pa.array(names, pa.string()), **columns}))
-        return table.selectExpr("struct(source) AS feed", *numbers)
-
-    quotas = frame(sources, weight=shares, supply=[supply[source] for source in sources], blocks=blocks)
-    turns = frame([sources[source] for source, _ in order], turn=[turn for _, turn in order], phase=range(len(order)))
-    return quotas, turns, len(order)
+    order = stage(fair_order(spark, [weights[source] for source in sources], slots))
+    columns = {
+        "source": pa.array(sources, pa.string()),
+        "number": pa.array(range(len(sources)), pa.int64()),
+        "supply": pa.array([supply[source] for source in sources], pa.int64()),
+    }
+    numbered = spark.createDataFrame(pa.table(columns)).selectExpr("struct(source) AS feed", "number", "supply")
+    return numbered.join(order.frame.groupBy("number").agg(*exprs("count(*) AS blocks")), "number"), order

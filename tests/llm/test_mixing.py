@@ -1,14 +1,17 @@
 """The fair order, and the mix against laying each source out by hand."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doorstep.llm import jobs
-from doorstep.llm.mixing import fair_period, mix_documents, mix_sources, smoothed_weights, whole_weights
+from doorstep.llm import jobs, mixing
+from doorstep.llm.fair_order import Shares, fair_order
+from doorstep.llm.mixing import mix_documents, mix_sources, whole_weights
 from doorstep.session import session_settings
 from tests.llm.support import table
 from tests.support.compare import records, tuples
@@ -18,16 +21,43 @@ SCHEMA = "doc_id long, source string, text string"
 
 
 def assert_fair(order: list, weights: dict) -> None:
-    taken, total = Counter(), sum(weights.values())
+    taken, total = Counter(), sum(map(Fraction, weights.values()))
     for slots, source in enumerate(order, 1):
         taken[source] += 1
-        assert all(abs(taken[name] - Fraction(weight * slots, total)) < 1 for name, weight in weights.items())
-
-
-@settings(deadline=None, database=None, derandomize=True, max_examples=50)
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=9))
-def test_no_source_is_ever_a_whole_block_off_its_target(weights):
-    assert_fair([source for source, _ in fair_period(weights)] * 2, dict(enumerate(weights)))
+        assert all(abs(taken[name] - Fraction(weight) * slots / total) < 1 for name, weight in weights.items())
+
+
+def slot_by_slot(weights: dict, slots: int) -> list:
+    """Earliest deadline first, from the definition."""
+    shares = {name: Fraction(weight) / sum(map(Fraction, weights.values())) for name, weight in weights.items()}
+    taken, order = Counter(), []
+    for slot in range(slots):
+        released = [name for name, share in shares.items() if taken[name] // share <= slot]
+        order.append(min(released, key=lambda name: (math.ceil((taken[name] + 1) / shares[name]), name)))
+        taken[order[-1]] += 1
+    return order
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=150)
+@given(st.lists(st.integers(1, 60) | st.integers(1, 5000), min_size=1, max_size=9), st.integers(1, 40))
+def test_stretches_join_up_and_no_source_is_ever_a_whole_block_off_its_target(weights, stretch):
+    shares, waiting, order = Shares(weights), set(), []
+    for slots in (range(start, start + stretch) for start in range(0, 150, stretch)):
+        order += [source for source, _ in shares.order(slots, waiting)]
+        waiting = shares.left_waiting(slots, waiting, shares.low_points(slots))
+    assert order == slot_by_slot(dict(enumerate(weights)), len(order))
+    assert_fair(order, dict(enumerate(weights)))
+
+
+def test_millions_of_slots_stay_within_a_block_of_the_unrounded_weights(spark):
+    weights = np.array([10**12, 3 * 10**11, 77 * 10**9, 5 * 10**7, 10**5, 1000]) ** 0.7
+    exact = whole_weights(dict(enumerate(weights.tolist())))
+    order = fair_order(spark, list(exact.values()), 2_000_000).toArrow().sort_by("slot")
+    slots, sources, blocks = (column.to_numpy() for column in order.columns)
+    assert (slots == np.arange(2_000_000)).all()
+    for source, share in enumerate(weights / weights.sum()):
+        assert np.abs(np.cumsum(sources == source) - share * (slots + 1)).max() < 1
+        assert (np.diff(blocks[sources == source], prepend=-1) == 1).all()
 
 
 def test_the_sample_mix_is_fair_full_and_accounts_for_every_document(spark, data_dir):
@@ -46,7 +76,9 @@ def test_the_sample_mix_is_fair_full_and_accounts_for_every_document(spark, data
         filled[piece["slot"]] += piece["length"]
         read[piece["doc_id"]] += piece["length"]
     assert filled == dict.fromkeys(range(-(-supply.total() // 8192)), 8192)
-    assert_fair(list(order.values()), smoothed_weights(supply, 0.7))
+    weights = {source: size**0.7 for source, size in supply.items()}
+    assert list(order.values()) == slot_by_slot(weights, len(order))
+    assert_fair(list(order.values()), weights)
 
 
 def test_odd_rows(spark):
@@ -77,13 +109,21 @@ def test_fractional_weights_keep_their_exact_proportions():
     assert whole_weights({"web": 2 / 3, None: 1 / 3, "unwanted": 0}) == {"web": 2, None: 1, "unwanted": 0}
     assert whole_weights({"web": 3 * 10**12, "books": 10**12}) == {"web": 3, "books": 1}
     assert whole_weights({"web": 0}) == {"web": 0}
+    assert whole_weights({"web": 10**12, "books": 1}) == {"web": 10**12, "books": 1}
+    assert Fraction(*whole_weights({"books": 1e-12, "web": 1}).values()) == 1e-12
 
 
-@pytest.mark.parametrize("weight", [-1, float("nan"), float("inf"), 10**12, 1e-12])
-def test_impossible_and_too_fine_weights_are_refused(spark, weight):
+@pytest.mark.parametrize("weight", [-1, float("nan"), float("inf")])
+def test_impossible_weights_are_refused(spark, weight):
     with pytest.raises(ValueError, match="weights m"):
         mix_sources(table(spark, SCHEMA, []), {"web": 1, "books": weight})
 
 
+def test_too_many_sources_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+    with pytest.raises(ValueError, match="over 2 sources"):
+        mix_sources(table(spark, SCHEMA, [(1, name, "") for name in "abc"]))
+
+
 def test_an_empty_table(spark):
     assert tuples(mix_sources(table(spark, SCHEMA, []))) == []
