@@ -6,22 +6,33 @@ no larger than its items. If a document holds the share `t` of an item's shingle
 each of the item's MinHashes is also that of some window with a chance of at least `t / 2`. Pairs with
 as many equal MinHashes as that promises are verified on their shingles. See Zhu et al., "LSH
 Ensemble: Internet-scale domain search" (2016).
+
+An item shorter than a shingle is one shingle of its own width. Each such width is a further partition,
+numbered by minus the width, whose windows are a document's single shingles of that width.
 """
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import exprs
+from doorstep.llm.screens import passes, screen_of
 from doorstep.llm.similarity import fewest_successes
 from doorstep.llm.words import ALPHANUMERIC, Lists, chunks, hash_words, minhashes, ngrams, ranges
+from doorstep.run import report
 from doorstep.scaling.staging import Sized, stage
 
-# The bitmap that screens documents has this many bits per benchmark shingle, and never more than 16 MB.
-_SCREEN_BITS_PER_SHINGLE = 512
-_MAX_SCREEN_POWER = 27
+# Scripts written without spaces, in which each character counts as a word: Thai, Lao, Tibetan, Myanmar, Khmer,
+# Kana and Han.
+UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U000323af]"
+
+# Spaces and punctuation beyond ASCII: Latin, general, ideographic and full-width.
+PUNCTUATION = "[\u00a0¡«»¿\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
 
 # Different texts may share an id. `content`, a hash of a text's screened shingles, keeps them apart.
 _SUSPECT = ("doc_id", "content")
@@ -34,26 +45,33 @@ def find_benchmark_items(
     shingle_words: int = 5,
     hashes: int = 96,
     miss: float = 1e-6,
+    min_words: int = 1,
 ) -> DataFrame:
     """(`doc_id`, `item_id`, `containment`) wherever a document has `threshold` or more of an item's shingles.
 
     `documents` has (`doc_id`, `text`) and `benchmark` (`item_id`, `text`); either may be of any size.
-    ASCII case and punctuation are ignored. Containment is exact over 64-bit shingle hashes, and a
-    pair at the threshold is overlooked with a chance of at most `miss`.
-
-    Texts that are null or shorter than a shingle match nothing, since so few words cannot tell a leak
-    from chance. Long texts are searched whole. Documents without an id are left out; an item without
-    one is reported with a null id. Rows that share an id give one result, with the highest
-    containment. If either table is empty, so is the result.
+    ASCII case and punctuation are ignored, and each character of an unspaced script is a word. An item
+    shorter than a shingle must stand whole in the document. Containment is exact over 64-bit shingle
+    hashes, and a pair at the threshold is overlooked with a chance of at most `miss`.
+
+    Null and empty texts match nothing. Items with fewer than `min_words` words are not searched for, and
+    their number is reported as `items_refused`. Long texts are searched whole. Documents without an id are
+    left out; an item without one is reported with a null id. Rows that share an id give one result, with
+    the highest containment. If either table is empty, so is the result.
     """
-    sketch = partial(_sketch_items, shingle_words, hashes)
-    items = stage(
-        benchmark.selectExpr("cast(item_id AS bigint) AS item_id", "text")
-        .mapInArrow(sketch, "item_id long, item long, size_class int, wanted array<long>, keys array<long>"),
+    sketch, searched = partial(_sketch_items, shingle_words, hashes), f"words >= {max(min_words, 1)}"
+    listed = stage(
+        benchmark.selectExpr("cast(item_id AS bigint) AS item_id", "text").mapInArrow(
+            sketch, "item_id long, words long, item long, size_class int, wanted array<long>, keys array<long>"
+        ),
+        refused=f"count_if(NOT {searched})",
         shingles="coalesce(sum(size(wanted)), 0)",
-        classes="collect_set(size_class)",
+        classes=f"collect_set(if({searched}, size_class, NULL))",
     )
-    probe = partial(_sketch_windows, shingle_words, hashes, threshold, sorted(items.totals["classes"]), _screen(items))
+    report("decontamination", {"items": listed.rows, "items_refused": listed.totals["refused"]})
+    items = listed.narrowed(listed.frame.where(searched))
+    screen = screen_of(items.frame, "wanted", listed.totals["shingles"])
+    probe = partial(_sketch_windows, shingle_words, hashes, threshold, sorted(listed.totals["classes"]), screen)
     suspects = stage(
         documents.where("doc_id IS NOT NULL")
         .selectExpr("cast(doc_id AS bigint) AS doc_id", "text")
@@ -71,9 +89,14 @@ def find_benchmark_items(
     return _containments(candidates, suspects, items).where(f"containment >= {threshold}")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows of `documents`, with all their columns, under whose id `find_benchmark_items` finds nothing."""
-    leaks = stage(find_benchmark_items(documents, benchmark, **settings).select("doc_id")).hinted
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_words: int = 3, **settings) -> DataFrame:
+    """The rows of `documents`, with all their columns, under whose id `find_benchmark_items` finds nothing.
+
+    By default an item of one or two words removes nothing and is reported as refused, since an answer
+    such as "yes" stands in most clean documents.
+    """
+    found = find_benchmark_items(documents, benchmark, min_words=min_words, **settings)
+    leaks = stage(found.select("doc_id")).hinted
     return documents.join(leaks, documents["doc_id"] == leaks["doc_id"], "left_anti")
 
 
@@ -95,23 +118,10 @@ def _containments(candidates: DataFrame, suspects: DataFrame, items: Sized) -> D
     )
 
 
-def _screen(items: Sized) -> np.ndarray:
-    """A bitmap with a bit set for every benchmark shingle. If it fills up it only spares less work."""
-    power = min((items.totals["shingles"] * _SCREEN_BITS_PER_SHINGLE + 63).bit_length(), _MAX_SCREEN_POWER)
-    filled = (
-        items.frame.selectExpr("explode(wanted) AS shingle")
-        .groupBy(*exprs(f"shiftright(shingle & {(1 << power) - 1}, 6) AS word"))
-        .agg(*exprs("bit_or(shiftleft(1L, cast(shingle & 63 AS int))) AS bits"))
-        .toArrow()
-    )
-    screen = np.zeros(1 << (power - 6), "<i8")
-    screen[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return screen.view(np.uint8)
-
-
-def _shingles(texts: pa.Array, width: int) -> Lists:
-    words = hash_words(texts, ALPHANUMERIC)
-    return ngrams(words, width).keep(words.places >= width - 1)
+def _words(texts: pa.Array) -> Lists:
+    if pc.any(pc.match_substring_regex(texts, f"{UNSPACED}|{PUNCTUATION}")).as_py():
+        texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, PUNCTUATION, " "), UNSPACED, r" \0 ")
+    return hash_words(texts, ALPHANUMERIC)
 
 
 def _keys(least: np.ndarray, size_class) -> np.ndarray:
@@ -121,39 +131,53 @@ def _keys(least: np.ndarray, size_class) -> np.ndarray:
 
 def _sketch_items(width: int, hashes: int, batches):
     for batch in chunks(batches):
-        sets = _shingles(batch["text"], width).distinct()
-        ids, sets = batch["item_id"].filter(sets.sizes > 0), Lists(sets.values, np.unique(sets.bounds))
-        size_class = np.log2(sets.sizes).astype(np.int32)
-        keys = Lists(_keys(minhashes(sets, hashes), size_class[:, None]).ravel(), np.arange(len(ids) + 1) * hashes)
-        columns = [ids, sets.total(sets.values).view(np.int64), size_class, sets.to_arrow(), keys.to_arrow()]
-        yield pa.record_batch(columns, ["item_id", "item", "size_class", "wanted", "keys"])
+        words = _words(batch["text"])
+        complete = words.places >= np.minimum(words.sizes, width)[words.owners] - 1
+        sets, filled = ngrams(words, width).keep(complete).distinct(), words.sizes > 0
+        size_class = np.where(words.sizes < width, -words.sizes, np.log2(sets.sizes.clip(1))).astype(np.int32)
+        keys = _keys(minhashes(Lists(sets.values, np.unique(sets.bounds)), hashes), size_class[filled, None])
+        keys = _by_owner(np.flatnonzero(filled).repeat(hashes), keys.ravel(), len(batch))
+        item = sets.total(sets.values).view(np.int64)
+        columns = [batch["item_id"], words.sizes, item, size_class, sets.to_arrow(), keys.to_arrow()]
+        yield pa.record_batch(columns, ["item_id", "words", "item", "size_class", "wanted", "keys"])
 
 
 def _sketch_windows(width: int, hashes: int, threshold: float, size_classes: list[int], screen: np.ndarray, batches):
     """The windows' MinHashes and the documents' shingles, without those that the screen shows no item to have."""
     for batch in chunks(batches):
-        shingles = _shingles(batch["text"], width)
-        bit = shingles.values.view(np.int64) & (8 * len(screen) - 1)
-        screened = (screen[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).view(bool)
-        held, hits = shingles.keep(screened), np.flatnonzero(screened)
-
-        owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for size_class in size_classes:
-            size = 1 << size_class
-            enough = np.repeat(held.sizes >= threshold * size, held.sizes)
-            hit, owner = hits[enough], held.owners[enough]
-            starts, first = np.unique(hit - (hit - shingles.bounds[owner]) % size, return_index=True)
-            places = ranges(starts, np.minimum(size, shingles.bounds[owner[first] + 1] - starts))
-            windows = Lists(shingles.values[places.values], places.bounds)
-            least = minhashes(windows, hashes)
-            possible = least == minhashes(windows.keep(screened[places.values]), hashes)
-            owners.append(np.repeat(owner[first], possible.sum(axis=1)))
-            keys.append(_keys(least, size_class)[possible])
-
-        owners = np.concatenate(owners)
-        order = np.argsort(owners, kind="stable")
-        found = Lists(np.concatenate(keys)[order], np.searchsorted(owners[order], np.arange(len(batch) + 1)))
-        held = held.distinct()
-        content = held.total(held.values).view(np.int64)
-        columns = [batch["doc_id"], content, held.to_arrow(), found.distinct().to_arrow()]
-        yield pa.record_batch(columns, [*_SUSPECT, "held", "keys"]).filter(found.sizes > 0)
+        words, keys, held = _words(batch["text"]), [], []
+        for order, classes in groupby(size_classes, lambda size_class: -size_class if size_class < 0 else width):
+            shingles = ngrams(words, order).keep(words.places >= order - 1)
+            if order < width:
+                shingles = shingles.keep(passes(screen, shingles.values)).distinct()
+            screened = passes(screen, shingles.values)
+            held.append(shingles.keep(screened))
+            keys += [_window_keys(shingles, screened, size_class, hashes, threshold) for size_class in classes]
+        if held:
+            keys, held = _united(keys), _united(held)
+            columns = [batch["doc_id"], held.total(held.values).view(np.int64), held.to_arrow(), keys.to_arrow()]
+            yield pa.record_batch(columns, [*_SUSPECT, "held", "keys"]).filter(keys.sizes > 0)
+
+
+def _window_keys(shingles: Lists, screened: np.ndarray, size_class: int, hashes: int, threshold: float) -> Lists:
+    """For each document, the keys of its windows for one partition that an item can have too."""
+    size, held = 1 << max(size_class, 0), shingles.keep(screened)
+    enough = np.repeat(held.sizes >= threshold * size, held.sizes)
+    hit, owner = np.flatnonzero(screened)[enough], held.owners[enough]
+    starts, first = np.unique(hit - (hit - shingles.bounds[owner]) % size, return_index=True)
+    places = ranges(starts, np.minimum(size, shingles.bounds[owner[first] + 1] - starts))
+    windows = Lists(shingles.values[places.values], places.bounds)
+    least = minhashes(windows, hashes)
+    possible = least == minhashes(windows.keep(screened[places.values]), hashes)
+    return _by_owner(owner[first].repeat(possible.sum(axis=1)), _keys(least, size_class)[possible], len(held.sizes))
+
+
+def _by_owner(owners: np.ndarray, values: np.ndarray, texts: int) -> Lists:
+    order = np.argsort(owners, kind="stable")
+    return Lists(values[order], np.searchsorted(owners[order], np.arange(texts + 1)))
+
+
+def _united(parts: Sequence[Lists]) -> Lists:
+    """Each text's values from all parts, as a set."""
+    owners, values = np.concatenate([part.owners for part in parts]), np.concatenate([part.values for part in parts])
+    return _by_owner(owners, values, len(parts[0].sizes)).distinct()

@@ -1,5 +1,7 @@
 """What some corpus jobs return, stated by brute force in DuckDB's SQL. Tests compare the jobs with these."""
 
+from doorstep.llm.decontamination import PUNCTUATION, UNSPACED
+
 NEAR_DUPLICATE_CLASSES_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
@@ -25,10 +27,12 @@ SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other)
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
 
-BENCHMARK_CONTAMINATION_SQL = r"""
+BENCHMARK_CONTAMINATION_SQL = rf"""
 WITH words AS (
     SELECT is_item, id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        regexp_replace(regexp_replace(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '{PUNCTUATION}', ' ', 'g'), '{UNSPACED}', ' \0 ', 'g'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
     FROM (
         SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
@@ -37,6 +41,10 @@ WITH words AS (
     SELECT DISTINCT is_item, id,
         concat_ws(' ', unnest(w[:-5]), unnest(w[2:-4]), unnest(w[3:-3]), unnest(w[4:-2]), unnest(w[5:])) AS shingle
     FROM words WHERE len(w) >= 5
+    UNION ALL SELECT is_item, id, array_to_string(w, ' ') FROM words WHERE is_item AND len(w) BETWEEN 1 AND 4
+    UNION SELECT false, document.id, array_to_string(item.w, ' ') AS phrase FROM words document, words item
+    WHERE item.is_item AND len(item.w) BETWEEN 1 AND 4 AND NOT document.is_item
+        AND contains(' ' || array_to_string(document.w, ' ') || ' ', ' ' || phrase || ' ')
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
 ), leaks AS (

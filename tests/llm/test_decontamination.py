@@ -1,16 +1,27 @@
 """Benchmark containment against all pairs."""
 
+import re
+
 from doorstep.llm import jobs, statements
-from doorstep.llm.decontamination import find_benchmark_items
+from doorstep.llm.decontamination import PUNCTUATION, UNSPACED, drop_contaminated, find_benchmark_items
 from tests.llm.support import assert_matches, documents, edited, prose, split_words, table
 from tests.support.compare import tuples
 
 ITEMS = "item_id long, text string"
 
+# Questions made up for these tests.
+SHORT_ITEMS = ["Who painted this mural?", "Name three rivers.", "too short", "Photosynthesis", "水是什么"]
+UNSPACED_ITEM = "一列火车以每小时80公里的速度行驶，三个小时以后它一共走了多少公里？"
+
+
+def words_of(text: str | None) -> list[str]:
+    spaced = re.sub(UNSPACED, r" \g<0> ", re.sub(PUNCTUATION, " ", text or ""))
+    return split_words(spaced, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
-def shingles(text: str | None) -> set:
-    words = split_words(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+
+def shingles(text: str | None, widths=range(1, 6)) -> set:
+    words = words_of(text)
+    return {tuple(words[start : start + width]) for width in widths for start in range(len(words) - width + 1)}
 
 
 def test_the_sample_corpus(spark, data_dir):
@@ -26,8 +37,11 @@ def test_whole_edited_and_scattered_items_of_all_sizes(spark, as_if_large):
         texts += [f"{prose(3, 77)}\n{', '.join(words).upper()}!", " ".join(scattered)]
         texts += [" ".join(words[: len(words) // 2 + extra]) for extra in (1, 2)]
         texts += [f"{prose(n, n)} {edited(item, n, len(words) // 9)}" for n in range(8)]
-    benchmark = [*enumerate(items), (2, items[2]), (None, items[3]), (20, None), (21, ""), (22, "too short")]
-    wanted = [(item_id, shingles(item)) for item_id, item in benchmark]
+    texts += [f"{prose(4, 500)} “{item}” {prose(5, 500)}" for item in SHORT_ITEMS]
+    texts += ["who painted this", "who painted this big mural", f"请回答{UNSPACED_ITEM}谢谢", UNSPACED_ITEM[:25], "问水是什么呢"]
+    benchmark = [*enumerate(items), (2, items[2]), (None, items[3]), (20, None), (21, "")]
+    benchmark += enumerate([*SHORT_ITEMS, UNSPACED_ITEM], 22)
+    wanted = [(item_id, shingles(item, [min(len(words_of(item)), 5) or 5])) for item_id, item in benchmark]
     expected = {
         (doc_id, item_id, len(held & item) / len(item))
         for doc_id, held in enumerate(map(shingles, texts))
@@ -37,6 +51,13 @@ def test_whole_edited_and_scattered_items_of_all_sizes(spark, as_if_large):
     rows = documents(spark, [*enumerate(texts), (4, texts[4]), (None, items[1])])
     found = tuples(find_benchmark_items(rows, table(spark, ITEMS, benchmark)))
     assert set(found) == expected and len(found) == len(expected) and 0.5 in {share for _, _, share in found}
+    assert {item_id for _, item_id, share in found if share == 1} >= set(range(22, 28))
+
+
+def test_items_too_short_to_be_evidence_remove_nothing_and_are_reported(spark, reported):
+    items = table(spark, ITEMS, enumerate([*SHORT_ITEMS, None]))
+    assert tuples(drop_contaminated(documents(spark, enumerate(SHORT_ITEMS)), items), "doc_id") == [(2,), (3,)]
+    assert reported("decontamination") == {"items": 6, "items_refused": 3}
 
 
 def test_a_page_that_holds_a_whole_benchmark(spark, as_if_large):
