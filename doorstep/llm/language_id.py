@@ -57,6 +57,9 @@ _SMOOTHING = 0.1
 _MIN_SCRIPT_SHARE = 0.01
 _RULED_OUT = -1e4
 
+# A word does not fit its language at all once its letters are each this many nats less likely than usual.
+_MISFIT = 3.0
+
 # Viterbi also starts at this many places inside a chunk's texts. The labels do not depend on it.
 _GUESSED_STARTS = 512
 
@@ -84,12 +87,14 @@ class Words(NamedTuple):
 class LanguageModel:
     """`log_chances` by language and feature, and the languages that are `candidates` for each script.
 
-    The best-attested language comes first and wins ties.
+    `usual` is each language's log-likelihood per letter on its own training texts, with every letter left
+    out of the counts that score it. The best-attested language comes first and wins ties.
     """
 
     languages: list[str]
     log_chances: np.ndarray
     candidates: np.ndarray
+    usual: np.ndarray
 
 
 def train_language_model(labelled: DataFrame, max_languages: int = 256) -> LanguageModel:
@@ -111,7 +116,9 @@ def train_language_model(labelled: DataFrame, max_languages: int = 256) -> Langu
     table[pc.index_in(found["lang"], sizes["lang"]).to_numpy(), found["feature"].to_numpy()] = found["n"].to_numpy()
     grams, letters, scripts = table[:, :_FEATURES] + _SMOOTHING, table[:, [_FEATURES]], table[:, _FEATURES:]
     log_chances = np.log(grams / grams.sum(axis=1, keepdims=True)) / _ORDERS
-    return LanguageModel(sizes["lang"].to_pylist(), log_chances, (scripts >= _MIN_SCRIPT_SHARE * letters).T)
+    left_out = np.log(np.maximum(grams - 1, _SMOOTHING) / (grams.sum(axis=1, keepdims=True) - 1))
+    usual = (table[:, :_FEATURES] * left_out).sum(axis=1) / (_ORDERS * letters[:, 0])
+    return LanguageModel(sizes["lang"].to_pylist(), log_chances, (scripts >= _MIN_SCRIPT_SHARE * letters).T, usual)
 
 
 def language_of(text: str | Column, model: LanguageModel, switch_penalty: float = 10.0) -> Column:
@@ -132,14 +139,30 @@ def language_of(text: str | Column, model: LanguageModel, switch_penalty: float
     return F.arrow_udf(identify, f"lang string, score double, spans array<{_SPAN}>")(text)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
-    """The rows, with all their columns, whose `text` scores `min_score` or more for some learned language.
+def language_fit(text: str | Column, model: LanguageModel, switch_penalty: float = 10.0) -> Column:
+    """From 0 to 1, how much of a text reads like the languages that its spans are labelled with.
+
+    A word fits fully if its letters are as likely as is usual in its language, and less the further they
+    fall short; one in an unlearned script does not fit. The result is the mean over the letters, and 0
+    without any. Unlike `score` it compares no languages, so tags that are alike or tied take nothing from it.
+    """
+    alphabet = _alphabet()
+
+    def judge(texts: pa.Array) -> pa.Array:
+        texts = texts if model.languages else pa.nulls(len(texts), pa.string())
+        fits = [_fit(texts[rows], alphabet, model, switch_penalty) for rows in chunk_slices(texts)]
+        return pa.array(np.concatenate(fits))
+
+    return F.arrow_udf(judge, "double")(text)
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel, min_fit: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose `text` has a `language_fit` of `min_fit` or more.
 
-    The score compares the learned languages with each other and is no absolute fit. So letterless texts and
-    other scripts go, but gibberish or an unlearned language in a learned script nearly always stays.
-    A model that learned no language cannot judge, and keeps all rows.
+    So letterless texts go, and texts that are mostly gibberish or in unlearned scripts. An unlearned
+    language stays if it is spelt much like a learned one. A model that learned no language keeps all rows.
     """
-    return documents.where(language_of("text", model)["score"] >= min_score) if model.languages else documents
+    return documents.where(language_fit("text", model) >= min_fit) if model.languages else documents
 
 
 def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
@@ -229,8 +252,8 @@ def _count_features(alphabet: Alphabet, batches):
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": table[seen]})
 
 
-def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """The languages that the words' scripts allow, and each word's log-odds for them against its best one."""
+def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The languages that the scripts allow, each word's log-odds for them against its best, and that log-likelihood."""
     allowed = model.candidates[np.unique(words.scripts)].any(axis=0)
     languages = np.union1d([0], np.flatnonzero(allowed))
     scores = np.full((len(words.scripts), len(languages)), np.finfo(np.float32).min, order="F")
@@ -238,12 +261,22 @@ def _word_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.nda
     for column, language in enumerate(languages if len(firsts) else []):
         sums = np.add.reduceat(sum(model.log_chances[language].take(order) for order in words.features), firsts)
         np.copyto(scores[:, column], sums, where=model.candidates[words.scripts, language])
-    return languages, np.maximum(scores - scores.max(axis=1, keepdims=True), _RULED_OUT)
+    best = scores.max(axis=1)
+    return languages, np.maximum(scores - best[:, None], _RULED_OUT), best
+
+
+def _fit(texts: pa.Array, alphabet: Alphabet, model: LanguageModel, penalty: float) -> np.ndarray:
+    words = _read_words(texts, alphabet)
+    languages, scores, best = _word_scores(words, model)
+    labels = best_paths(scores, words.of_texts.bounds, penalty)
+    shortfall = model.usual[languages[labels]] * words.lengths - best - scores[np.arange(len(labels)), labels]
+    fitting_letters = words.lengths - np.clip(shortfall / _MISFIT, 0, words.lengths)
+    return words.of_texts.total(fitting_letters) / np.maximum(words.of_texts.total(words.lengths), 1)
 
 
 def _label(texts: pa.Array, alphabet: Alphabet, model: LanguageModel, penalty: float) -> pa.Array:
     words = _read_words(texts, alphabet)
-    languages, scores = _word_scores(words, model)
+    languages, scores, _ = _word_scores(words, model)
     names = pa.array(model.languages or [UNDETERMINED]).take(languages)
     labels, owners = best_paths(scores, words.of_texts.bounds, penalty), words.of_texts.owners
 

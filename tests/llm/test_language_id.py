@@ -1,12 +1,16 @@
 """Language labels on held-out documents, spans of mixed texts, and Viterbi against all labellings."""
 
-from itertools import pairwise, product
+import math
+import re
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
 
 from doorstep.llm import jobs
 from doorstep.llm.language_id import best_paths, keep_identified, language_of, train_language_model
+from doorstep.llm.tables import read_documents
 from tests.llm.support import documents, prose, table
 from tests.support.compare import by_key, records
 from tests.support.rows import read_rows
@@ -48,6 +52,16 @@ def test_spans_scripts_and_odd_rows(spark):
         train_language_model(labelled, max_languages=2)
 
 
+def test_alike_tags_cost_no_clean_document_and_gibberish_goes(spark, data_dir):
+    corpus = read_documents(spark, data_dir)
+    regional = corpus.selectExpr("text", "if(lang = 'en', concat('en-', doc_id % 5), lang) AS lang")
+    clean = {row["doc_id"] for row in read_rows(data_dir, "labels") if row["quality"] == 1}
+    gibberish = documents(spark, [(-words, prose(words, words)) for words in range(10, 60)]).select("doc_id", "text")
+    judged = corpus.select("doc_id", "text").union(gibberish)
+    kept = by_key(keep_identified(judged, train_language_model(regional)), "doc_id", "1").keys()
+    assert len(kept & clean) >= 0.99 * len(clean) > 200 and min(kept) >= 0
+
+
 def test_bytes_that_are_not_utf8_separate_words(spark):
     # Deliberately corrupted text, made up for this test.
     rows = spark.sql("SELECT concat('abc', cast(x'FF' AS string), 'def') AS text, 'front' AS lang")
@@ -91,3 +105,30 @@ def test_long_texts_get_the_same_labels_as_word_by_word(penalty):
     scores = np.random.default_rng(1).normal(size=(bounds[-1], 4))
     expected = [label for start, end in pairwise(bounds) for label in textbook_viterbi(scores[start:end], penalty)]
     assert best_paths(scores, bounds, penalty).tolist() == expected
+
+
+def letter_grams(word: str) -> list[str]:
+    padded = f" {word} "
+    return [gram for at in range(len(word)) for gram in (word[at], padded[at : at + 2], padded[at : at + 3])]
+
+
+def test_labels_and_scores_equal_plain_naive_bayes_with_viterbi(spark):
+    letters = {"one": "aaabc", "two": "abbbc", "three": "abccc"}
+    rows = [(prose(lang, 900 - 100 * at, own), lang) for at, (lang, own) in enumerate(letters.items())]
+    counts = [Counter(gram for word in text.split() for gram in letter_grams(word)) for text, _ in rows]
+
+    def word_score(word: str, seen: Counter) -> float:
+        return sum(math.log((seen[gram] + 0.1) / (seen.total() + 0.1 * 2**17)) for gram in letter_grams(word)) / 3
+
+    texts = [
+        ", ".join(prose(seed, 3 + seed * step % 17, own) for step, own in enumerate(letters.values(), 1))
+        for seed in range(30)
+    ]
+    for text, found in zip(texts, identified(spark, train_language_model(table(spark, LABELLED, rows)), texts)):
+        words = re.findall("[a-z]+", text)
+        scores = np.array([[word_score(word, seen) for seen in counts] for word in words])
+        labels, lengths = textbook_viterbi(scores, 10.0), [len(word) for word in words]
+        winner = np.bincount(labels, lengths).argmax()
+        score = np.average(np.exp(scores[:, winner]) / np.exp(scores).sum(axis=1), weights=lengths)
+        assert (found["lang"], found["score"]) == (rows[winner][1], pytest.approx(score, abs=1e-4))
+        assert [span["lang"] for span in found["spans"]] == [rows[label][1] for label, _ in groupby(labels)]
