@@ -58,7 +58,7 @@ def train_quality_model(
     texts with `max_fit_values` n-grams in all.
 
     Null ids and labels are ignored, and a null text is empty. An id with both labels counts as 0, and
-    repeated documents count again. With no labelled row every text scores 0.5.
+    repeated documents count again. Without a labelled row of each class every text scores 0.5.
     """
     marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(*exprs("min(quality) = 1 AS good"))
     featurise = F.arrow_udf(_feature_lists, "array<int>")
@@ -66,10 +66,13 @@ def train_quality_model(
         documents.select("doc_id", "text")
         .join(stage(marks).hinted, "doc_id")
         .select("good", F.xxhash64("text", "good").alias("draw"), featurise("text").alias("features"))
-        .selectExpr("*", "size(features) AS size")
-    ).frame
-    ratios = _log_count_ratios(examples, min_documents)
-    rows, signs = _sample(examples, max_fit_rows, max_fit_values)
+        .selectExpr("*", "size(features) AS size"),
+        both_classes="any(good) AND NOT every(good)",
+    )
+    if not examples.totals["both_classes"]:
+        return QualityModel(np.zeros(1 << _FEATURE_BITS, np.float32), 0.0)
+    ratios = _log_count_ratios(examples.frame, min_documents)
+    rows, signs = _sample(examples.frame, max_fit_rows, max_fit_values)
     weights, bias = fit_hinge([row[ratios[row] != 0] for row in rows], ratios, signs, cost, tolerance)
     return QualityModel((weights * ratios).astype(np.float32), bias)
 

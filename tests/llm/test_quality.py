@@ -1,6 +1,10 @@
 """The quality classifier on held-out documents, and its solver against the objective."""
 
+import re
+from collections import Counter
+
 import numpy as np
+import pytest
 
 from doorstep.llm import jobs
 from doorstep.llm.quality import fit_hinge, quality_score, train_quality_model
@@ -33,6 +37,38 @@ def test_odd_rows_and_a_small_sample(spark):
     assert 0 <= bad < 0.2 and 0.8 < good <= 1 and bad < null == empty <= 1
 
 
+def plain_features(text: str) -> set:
+    tokens = text.lower().split()
+    shaped = re.sub(r"(.)\1+", r"\1", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text))).split()
+    shapes = [(shape, at > 0 and tokens[at] == tokens[at - 1]) for at, shape in enumerate(shaped)]
+    kinds = [(re.findall("[a-z]+", text.lower()), (1, 2)), (shapes, (1, 2, 3))]
+    return {tuple(units[: at + 1][-order:]) for units, orders in kinds for order in orders for at in range(len(units))}
+
+
+def test_scores_equal_a_plain_machine_on_named_features(spark):
+    texts = [prose(n, 6, "ab" if n % 3 else "aB!") if n % 10 else f"{prose(n, 1)} " * 6 for n in range(120)]
+    good = [n % 3 > 0 and n % 10 > 0 and n % 17 > 0 for n in range(100)]
+    sets = [plain_features(text) for text in texts]
+    counts = [Counter(each for own, mark in zip(sets, good) if mark == side for each in own) for side in (True, False)]
+    names = [name for name, seen in (counts[0] + counts[1]).items() if seen >= 5]
+    smoothed = [np.array([own[name] + 1 for name in names]) for own in counts]
+    ratios = np.log(smoothed[0] / smoothed[0].sum()) - np.log(smoothed[1] / smoothed[1].sum())
+    rows = np.array([[*(ratios * [name in own for name in names]), 1] for own in sets])
+    signed, duals = rows[:100] * np.where(good, 1, -1)[:, None], np.zeros(100)
+    kernel = signed @ signed.T
+    for _ in range(20_000):
+        duals = np.clip(duals - (kernel @ duals - 1) / kernel.trace(), 0, 0.01)
+
+    labels = table(spark, LABELS, enumerate(map(int, good)))
+    model = train_quality_model(documents(spark, enumerate(texts)), labels, tolerance=1e-6)
+    assert scores_of(spark, model, texts) == pytest.approx(1 / (1 + np.exp(-3 * rows @ (duals @ signed))), abs=1e-3)
+
+
+def test_labels_of_one_class_teach_nothing(spark):
+    model = train_quality_model(documents(spark, [(1, "junk"), (2, "spam")]), table(spark, LABELS, [(1, 0), (2, 0)]))
+    assert scores_of(spark, model, ["junk", "anything"]) == [0.5, 0.5]
+
+
 def test_empty_tables(spark):
     model = train_quality_model(documents(spark, []), table(spark, LABELS, []))
     assert scores_of(spark, model, ["anything"]) == [0.5] and scores_of(spark, model, []) == []
