@@ -2,8 +2,9 @@
 
 Every word trigram of a document is joined, by its hash, to the places where a template has it. A copy
 of the template puts many hits on one diagonal: the document's position minus the template's. Added or
-dropped words shift the rest to a neighbouring diagonal, so close diagonals are merged. Spans with
-enough votes are extended to the template's ends and verified by their edit distance, in words, from it.
+dropped words shift the rest to a neighbouring diagonal, so each diagonal also gets the votes of those
+within the template's allowance of edits. Where that makes enough, each run of votes is extended to both
+ends of the template and verified by its edit distance in words. Stray votes nearby take no part in that.
 
 The corpus is read once and only hits are shuffled. All work is built-in expressions.
 """
@@ -15,15 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.sql import exprs, local_frame, quote
+from doorstep.functions.sql import computed_once, exprs, local_frame, quote
 from doorstep.llm.expressions import ascii_lower
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 
-# The most words of a notice that its edits can leave without a vote. A hit carries as many on each side of its gram.
-_UNVOTED = f"{GRAM_WORDS} * edits"
-
 
 @dataclass(frozen=True)
 class Template:
@@ -48,6 +46,11 @@ PHRASES = (
 # Further names, and the customary wording of the common licenses' notices.
 NOTICES = (
     Template("all-rights-reserved", "All rights reserved"),
+    Template("cc-by", "CC BY 3.0"),
+    Template("cc-by", "CC BY 4.0"),
+    Template("cc-by", "Creative Commons Attribution 3.0"),
+    Template("cc-by", "Creative Commons Attribution 4.0"),
+    Template("cc-by", "Creative Commons Attribution License"),
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
@@ -84,13 +87,32 @@ NOTICES = (
     ),
 )
 
+# The tags of source files: each label with its identifier in the SPDX license list, up to any version.
+TAGS = tuple(
+    Template(label, f"SPDX-License-Identifier: {identifier}")
+    for label, identifier in {
+        "agpl": "AGPL",
+        "apache-2": "Apache-2.0",
+        "bsd": "BSD",
+        "cc0": "CC0",
+        "gpl": "GPL",
+        "isc": "ISC",
+        "lgpl": "LGPL",
+        "mit": "MIT",
+        "mpl-2": "MPL-2.0",
+        "unlicense": "Unlicense",
+    }.items()
+)
+TEMPLATES = PHRASES + NOTICES + TAGS
+
 
-def scan_licenses(documents: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES) -> DataFrame:
+def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """(`doc_id`, `n_words`, `spans`) for each distinct row of (`doc_id`, `text`).
 
     `spans` lists, in order, each notice's `first_word` and `last_word` (from 0), `template` (its index),
     `label`, `similarity` (one minus the edits per template word) and `wording`. Words are runs of ASCII
-    letters and digits and of non-ASCII characters, with A-Z lowered.
+    letters and digits and of non-ASCII characters, with A-Z lowered. Of the extents that one notice could
+    have, that with the fewest edits counts, then the shortest, then the earliest.
 
     Null and empty texts have no words and no spans. Long texts are scanned whole, and spans may
     overlap. A null id is reported like any other. Rows equal in id and text give one result, and an
@@ -99,8 +121,11 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = PHRASES
     places, wordings = _template_tables(documents, templates)
     words = f"regexp_extract_all({ascii_lower('coalesce(text, \'\')')}, {quote(WORD)}, 0)"
     gram = ", ".join(f"get(words, place + {step})" for step in range(GRAM_WORDS))
-    hit = f"""struct(place, template_place, slice(words, place + 1, {GRAM_WORDS} + {_UNVOTED}) AS words,
-        slice(words, greatest(place - {_UNVOTED}, 0) + 1, least(place, {_UNVOTED})) AS before)"""
+    # Only the first vote of a run carries words: as many on each side as a notice through it can reach.
+    opens_run = "template_place = 0 OR NOT get(words, place - 1) <=> previous_word"
+    reach = "least(place, template_place + edits)"
+    run = f"""struct(place, template_place, slice(words, place - {reach} + 1, {reach}) AS before,
+        slice(words, place + 1, length - template_place + edits) AS onwards)"""
     document = ["doc_id", "content", "n_words"]
     # Each document's first word is kept, hit or not, so that documents without hits reach the result.
     hits = (
@@ -116,23 +141,28 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = PHRASES
             "template",
             "edits",
             "place - template_place AS diagonal",
-            f"if(template IS NULL, NULL, {hit}) AS hit",
+            "template_place",
+            f"if(template IS NOT NULL AND ({opens_run}), {run}, NULL) AS run",
         )
         .repartition(*document)
     )
-    along = f"PARTITION BY {', '.join(document)}, template ORDER BY diagonal"
-    bands = (
-        hits.groupBy(*document, "template", "edits", "diagonal")
-        .agg(*exprs("collect_set(hit) AS votes"))
-        .selectExpr("*", f"if(diagonal - lag(diagonal) OVER ({along}) <= edits, 0, 1) AS opens")
-        .selectExpr("*", f"sum(opens) OVER ({along}) AS band")
-        .groupBy(*document, "template", "band")
-        .agg(*exprs("sort_array(flatten(collect_list(votes))) AS votes"))
+    # In this order one unit is a template's allowance of edits, and two are no more than twice that.
+    along = f"PARTITION BY {', '.join(document)}, template ORDER BY diagonal / (edits + 0.25D) RANGE BETWEEN"
+    # An edit spoils at most one vote per word of a gram.
+    enough = f"votes_nearby >= size(expected) - {GRAM_WORDS - 1} - {GRAM_WORDS} * edits"
+    runs = (
+        hits.groupBy(*document, "template", "diagonal")
+        .agg(*exprs("size(collect_set(template_place)) AS votes", "collect_set(run) AS runs"))
+        .join(F.broadcast(wordings), "template", "left")
+        .selectExpr("*", f"sum(votes) OVER ({along} 1 PRECEDING AND 1 FOLLOWING) AS votes_nearby")
+        .selectExpr("*", f"inline_outer(if({enough}, runs, NULL))")
     )
+    is_best = f"extent.distance <= edits AND extent = min(extent) OVER ({along} 2 PRECEDING AND 2 FOLLOWING)"
     return (
-        _verified(bands.join(F.broadcast(wordings), "template", "left"))
+        _verified(runs)
+        .selectExpr(*document, f"if({is_best}, span, NULL) AS span")
         .groupBy(*document)
-        .agg(*exprs("sort_array(collect_list(span)) AS spans"))
+        .agg(*exprs("sort_array(collect_set(span)) AS spans"))
         .drop("content")
     )
 
@@ -145,31 +175,36 @@ def _template_tables(like: DataFrame, templates: Sequence[Template]) -> tuple[Da
     wordings = local_frame(like.sparkSession, rows, "template int, label string, expected array<string>, edits int")
     gram = ", ".join(f"expected[template_place + {step}]" for step in range(GRAM_WORDS))
     places = wordings.selectExpr("*", f"explode(sequence(0, size(expected) - {GRAM_WORDS})) AS template_place")
-    return places.selectExpr("template", "edits", "template_place", f"xxhash64({gram}) AS gram"), wordings
-
-
-def _verified(bands: DataFrame) -> DataFrame:
-    """`bands` with a `span`, which is null unless the words around the votes are close enough to the template."""
-    # An edit spoils at most one vote per word of a gram.
-    enough_votes = f"size(votes) >= size(expected) - {GRAM_WORDS - 1} - {_UNVOTED}"
-    step = f"coalesce(get(votes, at + 1).place - vote.place, {GRAM_WORDS})"
-    voted = f"flatten(transform(votes, (vote, at) -> slice(concat(vote.words, array_repeat('?', {step})), 1, {step})))"
-    # Taking over twice as many words as the template has left at an end costs more edits than taking none.
-    leads = "sequence(0, least(size(opening.before), 2 * opening.template_place))"
-    after = f"slice(closing.words, {GRAM_WORDS + 1}, 2 * (size(expected) - {GRAM_WORDS} - closing.template_place))"
-    found = "concat(slice(opening.before, size(opening.before) - lead + 1, lead), voted, slice(after, 1, tail))"
-    distance = f"levenshtein({_one_letter_per_word(found)}, {_one_letter_per_word('expected')})"
-    extent = f"struct({distance} AS distance, lead + tail AS added, opening.place - lead AS start, {found} AS found)"
-    closest = f"array_min(transform({leads}, lead -> array_min(transform(sequence(0, size(after)), tail -> {extent}))))"
-    span = """named_struct(
-        'first_word', cast(start AS bigint), 'last_word', cast(start + size(found) - 1 AS bigint),
-        'template', template, 'label', label, 'similarity', 1 - distance / size(expected),
-        'wording', array_join(found, ' '))"""
+    context = ["size(expected) AS length", "get(expected, template_place - 1) AS previous_word"]
+    return places.selectExpr("template", "edits", "template_place", *context, f"xxhash64({gram}) AS gram"), wordings
+
+
+def _verified(runs: DataFrame) -> DataFrame:
+    """`runs` with the `span` through their first vote that is closest to the template, and its `extent` to compare."""
+
+    def closest(side: str, cut: str, wanted: str) -> str:
+        """The fewest edits that make `wanted` of some words of one side, and the fewest words that need no more."""
+        counts = f"sequence(least(greatest(length({wanted}) - edits, 0), length({side})), length({side}))"
+        distance = f"levenshtein({cut}({side}, taken), {wanted})"
+        return f"array_min(transform({counts}, taken -> named_struct('distance', {distance}, 'words', taken)))"
+
+    extent = """struct(
+        lead.distance + tail.distance AS distance, lead.words + tail.words AS words, place - lead.words AS start)"""
+    found = "concat(slice(before, size(before) - lead.words + 1, lead.words), slice(onwards, 1, tail.words))"
+    span = f"""named_struct(
+        'first_word', cast(extent.start AS bigint), 'last_word', extent.start + extent.words - 1L,
+        'template', template, 'label', label, 'similarity', 1 - extent.distance / size(expected),
+        'wording', array_join({found}, ' '))"""
+    lettered = (f"{_one_letter_per_word(words)} AS {words}_letters" for words in ("before", "onwards", "expected"))
     return (
-        bands.selectExpr("*", "get(votes, 0) AS opening", "try_element_at(votes, -1) AS closing")
-        .selectExpr("*", f"if({enough_votes}, {voted}, NULL) AS voted", f"{after} AS after")
-        .selectExpr("*", f"inline_outer(if(voted IS NULL, NULL, array({closest})))")
-        .selectExpr("*", f"if(distance <= edits, {span}, NULL) AS span")
+        runs.selectExpr("*", computed_once(*lettered))
+        .selectExpr(
+            "*",
+            f"{closest('before_letters', 'right', 'left(expected_letters, template_place)')} AS lead",
+            f"{closest('onwards_letters', 'left', 'substr(expected_letters, template_place + 1)')} AS tail",
+        )
+        .selectExpr("*", f"if(place IS NULL, NULL, {extent}) AS extent")
+        .selectExpr("*", f"{span} AS span")
     )
 
 

@@ -1,9 +1,11 @@
-"""License notices: exact phrases against a plain search, and edited notices by hand."""
+"""License notices: exact phrases against a plain search, and edited notices against their best alignment."""
+
+import random
 
 import pytest
 
 from doorstep.llm import jobs
-from doorstep.llm.licenses import PHRASES, WORD, Template, scan_licenses
+from doorstep.llm.licenses import PHRASES, TEMPLATES, WORD, Template, scan_licenses
 from tests.llm.support import documents, prose, split_words
 from tests.support.compare import by_key, records, tuples
 from tests.support.rows import read_rows
@@ -15,14 +17,60 @@ def phrase_places(text: str | None) -> list[tuple[int, str]]:
     return [(at, label) for at in places for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
 
 
+def fewest_edits(template: list[str], words: list[str]) -> int:
+    """The template's least edit distance from any stretch of the words."""
+    column, fewest = list(range(len(template) + 1)), len(template)
+    for word in words:
+        before, column = column, [0]
+        for at, expected in enumerate(template):
+            column.append(min(before[at] + (word != expected), before[at + 1] + 1, column[-1] + 1))
+        fewest = min(fewest, column[-1])
+    return fewest
+
+
+def labels_and_score(text: str) -> tuple[str, float]:
+    words, found = split_words(text, WORD), []
+    for each in TEMPLATES:
+        expected, present = each.words, set(words)
+        allowed = int(each.tolerance * len(expected))
+        absent = sum(word not in present for word in expected)
+        if absent <= allowed and (edits := fewest_edits(expected, words)) <= allowed:
+            found.append((1 - edits / len(expected), each.label))
+    return ",".join(sorted({label for _, label in found})), max(found, default=[0.0])[0]
+
+
+def test_damaged_notices_among_their_own_fragments(spark, tmp_path):
+    # Deliberately damaged notices, made up for this test.
+    notices, chance = {each.label: each for each in TEMPLATES if each.tolerance}, random.Random(0)
+    texts = [
+        "Permission is hereby granted. " * 2 + notices["mit"].text,
+        "Redistribution and use\n" * 2 + notices["bsd"].text,
+        notices["mit"].text + " in the Software without restriction" * 3,
+        "// SPDX-License-Identifier: GPL-2.0-only",
+        "Figures are CC BY 4.0.",
+    ]
+    for notice in [*notices.values()] * 50:
+        words = notice.words
+        for _ in range(chance.randrange(6)):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randrange(2)] = chance.choices([*words, "x"], k=chance.randrange(3))
+        strays = [" ".join(notice.words[at : at + 4]) for at in chance.choices(range(len(words)), k=6)]
+        texts.append(" ".join([*strays[: chance.randrange(4)], *words, *strays[3 + chance.randrange(4) :]]))
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = list(by_key(jobs.license_notices(spark, str(tmp_path)), "doc_id", "labels", "score").values())
+    assert found == [labels_and_score(text) for text in texts]
+    assert found[:5] == [("mit", 1), ("bsd", 1), ("mit", 1), ("gpl", 1), ("cc-by", 1)]
+
+
 def test_the_sample_corpus(spark, data_dir):
     expected = {}
     for row in read_rows(data_dir, "documents"):
         places = dict(phrase_places(row["text"]))
         ends, labels = (min(places, default=None), max(places, default=None)), ",".join(sorted(set(places.values())))
         expected[row["doc_id"]] = (len(split_words(row["text"], WORD)), len(places), *ends, labels)
+        expected[row["doc_id"]] += labels_and_score(row["text"])
     found = jobs.license_notices(spark, data_dir)
-    assert by_key(found, "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels") == expected
+    assert by_key(found, *found.columns) == expected
 
 
 def test_phrases_in_odd_rows(spark):
@@ -46,6 +94,7 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
         ([*words[:7], "x", "y", *words[7:]], [(0, 21, 0.9)]),
         ([*words[:5], *words[6:12], "x", *words[13:]], [(0, 18, 0.9)]),
         ([*words[:8], "x", words[9], "y", *words[11:]], [(0, 19, 0.9)]),
+        (["x", *words[1:19], "y"], [(1, 18, 0.9)]),
         ([*words, *words], [(0, 19, 1.0), (20, 39, 1.0)]),
         ([*words[:7], *"vwxyz", *words[12:]], []),
         ([*words[10:], *words[:10]], []),
