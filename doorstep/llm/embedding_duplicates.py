@@ -4,14 +4,19 @@ Close unit vectors stay close on a random line. Two vectors collide on a line if
 centred on the other, and only pairs that collide on nearly all lines have their cosine computed. See
 Huang et al., "Query-aware locality-sensitive hashing for approximate nearest neighbor search" (2015).
 
-A large label is cut into cells by the signs of its vectors on further random lines. A cut can part a
-close pair, so the label is cut several times over, by as many independent sets of lines as keep the
-chance of a miss the same at every size. A pair counts in the first set that leaves it in one cell.
-Cells are searched in tiles, which report link counts and a spanning forest, never their pairs.
+Spark sorts each label along a leading line and cuts that order into equal blocks. A vector's partners are
+those that follow it within its window on that line, so a block meets only the blocks that its windows reach,
+each in a tile of its own. A tile sorts the other lines and counts the partners' collisions, 64 to a machine
+word. Tiles report link counts and a spanning forest, never their pairs. That is the one path at every size.
+
+Windows are as wide as the recall demands, so they hold a fixed share of a label: the work per partner
+does not grow with the vectors' length, but the partners grow with the label.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.sql import double, exprs
-from doorstep.llm.similarity import fewest_successes, into_tiles, leaders, smallest_reachable
-from doorstep.scaling.staging import stage, stage_table
+from doorstep.llm.similarity import fewest_successes, smallest_reachable
+from doorstep.llm.vectors import FINITE, NOT_ZERO, SHARD_VALUES, matrix_of, unit_rows
+from doorstep.scaling.series import Series, sum_before
+from doorstep.scaling.staging import Sized, stage, stage_table
 
-_USABLE = (
-    "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)"
-    " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-)
+_USABLE = f"vec_id IS NOT NULL AND label IS NOT NULL AND {NOT_ZERO} AND {FINITE}"
 _DIGEST = "named_struct('high', xxhash64(1, label, embedding), 'low', xxhash64(2, label, embedding))"
-_CELL = ["space", "cut_set", "cell"]
-_MAX_CUTS = 62
+
+# Windows are widened to begin and end at one of this many evenly spaced ranks of their line.
+_MARKS = 256
+
+# The queries whose collisions are counted side by side.
+_STRIP = 128
 
 
 @dataclass(frozen=True)
@@ -38,45 +46,41 @@ class Projections:
 
     `reach` is a window's half-width, in standard deviations of the gap that a pair at `threshold` has on
     a line. Such a pair is overlooked with a chance of at most `miss` in a label of any size: half of it
-    is allowed to the collision count, and half to the cuts. Closer pairs fare far better. Labels are cut
-    into cells of about `cell_rows` where that saves work, and a tile holds two blocks of about `block_rows`.
+    is allowed to the leading line, and half to the count on the others. Closer pairs fare far better.
+    A tile holds two blocks of at most `block_rows`, and of fewer if the vectors are long.
     """
 
     threshold: float = 0.98
     lines: int = 32
-    reach: float = 2.5
+    reach: float = 3.6
     miss: float = 1e-6
-    cell_rows: int = 4096
-    block_rows: int = 1024
+    block_rows: int = 16_384
 
     @property
-    def half_width(self) -> float:
-        return self.reach * math.sqrt(2 - 2 * self.threshold)
+    def gap(self) -> float:
+        """The distance of two unit vectors at the threshold, with room for rounding."""
+        return math.sqrt(2 - 2 * self.threshold + 1e-12)
+
+    @property
+    def leading_width(self) -> float:
+        return self.gap * NormalDist().inv_cdf(1 - self.miss / 4)
 
     @property
     def collisions(self) -> int:
-        """On how many lines a pair must collide to be verified."""
+        """On how many of the other lines a pair must collide to be verified."""
         return fewest_successes(self.lines, math.erf(self.reach / math.sqrt(2)), self.miss / 2)
 
-    def cut_sets(self, cuts: int) -> int:
-        """How many independent sets of `cuts` cuts it takes for one of them to leave a pair together.
-
-        A random plane through the origin parts two vectors with a chance of their angle over pi,
-        wherever they lie and whatever else the label holds.
-        """
-        together = (1 - math.acos(self.threshold) / math.pi) ** cuts
-        return math.ceil(math.log(self.miss / 2) / math.log1p(-together)) if together < 1 else 1
-
 
 def embedding_classes(embeddings: DataFrame, search: Projections = Projections()) -> DataFrame:
     """(`vec_id`, `n_links`, `component_id`, `kept`) for each row of (`vec_id`, `embedding`, `label`).
 
-    Vectors of one label and length are linked if their cosine, in double precision, reaches the
+    Vectors of one label and length are linked if their cosine, in double precision, is at or above the
     threshold. `component_id` is the smallest id that links lead to, and that vector is `kept`.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or has a
     null or non-finite component; without an id it has no component and is kept. Repeated rows are
-    copies like any others and link with each other. An empty table gives an empty result.
+    copies like any others and link with each other. Long vectors are compared whole. An empty table gives
+    an empty result.
     """
     rows = embeddings.selectExpr(
         "cast(vec_id AS bigint) AS vec_id", "label", "embedding", f"if({_USABLE}, {_DIGEST}, NULL) AS digest"
@@ -86,20 +90,15 @@ def embedding_classes(embeddings: DataFrame, search: Projections = Projections()
         .selectExpr("*", "xxhash64(label, size(embedding)) AS space")
         .groupBy("space", "digest")
         .agg(*exprs("min(vec_id) AS original", "count(*) AS copies", "first(embedding) AS embedding"))
-        .withColumn("position", F.arrow_udf(_projector(search.lines), "array<float>")("embedding"))
-    ).frame
-    found = stage(
-        _tiles(originals, search)
-        .groupBy(*_CELL, "low", "high")
-        .applyInArrow(
-            _linker(search.threshold, search.half_width, search.collisions),
-            "digest struct<high: long, low: long>, original long, links long, leader long",
-        )
-    ).frame
+        .withColumn("position", F.arrow_udf(_leading_positions, "double")("embedding"))
+    )
+    schema = "digest struct<high: long, low: long>, original long, links long, leader long"
+    tiles = _tiles(originals, search).groupBy("space", "low", "high")
+    found = stage(tiles.applyInArrow(lambda tile: _link_tile(search, tile), schema)).frame
     links = found.groupBy("digest").agg(*exprs("sum(links) AS links"))
     classes = smallest_reachable(found.selectExpr("original AS a", "leader AS b")).toDF("original", "smallest")
     outcomes = (
-        originals.join(links, "digest", "left")
+        originals.frame.join(links, "digest", "left")
         .join(classes, "original", "left")
         .selectExpr("digest", "copies - 1 + coalesce(links, 0) AS links", "coalesce(smallest, original) AS smallest")
         .where("links > 0")
@@ -111,105 +110,113 @@ def embedding_classes(embeddings: DataFrame, search: Projections = Projections()
     )
 
 
-def _tiles(originals: DataFrame, search: Projections) -> DataFrame:
-    """Each vector once per tile of each of its cells.
-
-    A vector has one `cell` in each `cut_set`, and `earlier` lists its cells in the sets before that one.
-    """
-    # Each cut halves the pairs and each set repeats them, so a few cuts cost more than they save.
-    needed = {cuts: search.cut_sets(cuts) for cuts in range(1, _MAX_CUTS + 1) if search.threshold > 0}
-    sets = {cuts: count for cuts, count in needed.items() if count < 2**cuts}
-    large = stage(
-        originals.groupBy("space")
-        .agg(*exprs(f"least(ceil(log2(count(*) / {search.cell_rows})), {_MAX_CUTS}) AS cuts"))
-        .where(F.col("cuts").isin(list(sets)))
-    )
-    celled = originals.join(large.hinted, "space", "left_anti").selectExpr("*", "array(0L) AS cells")
-    if large.rows:
-        cells = F.arrow_udf(_cutter(sets), "array<long>")("embedding", "cuts")
-        celled = celled.unionByName(originals.join(large.hinted, "space").withColumn("cells", cells).drop("cuts"))
-    placed = (
-        celled.selectExpr("*", "posexplode_outer(cells) AS (cut_set, cell)")
-        .selectExpr("*", "slice(cells, 1, cut_set) AS earlier")
-        .drop("cells")
+def _tiles(originals: Sized, search: Projections) -> DataFrame:
+    """Each vector with its `block`, once for every tile (`low`, `high`) of that block."""
+    series = Series(originals.frame, ["space"], ["position", "original"], originals.rows)
+    rows = f"least({search.block_rows}, {SHARD_VALUES} DIV size(embedding) + 1)"
+    ranked = series.scan(originals.frame, before=sum_before("1")).selectExpr("*", f"before DIV {rows} AS block")
+    blocks = stage_table(ranked.drop("before")).frame
+
+    along = "PARTITION BY space ORDER BY start"
+    window = f"RANGE BETWEEN CURRENT ROW AND {double(search.leading_width)} FOLLOWING"
+    # A block ends where the next one starts, so its windows reach no further than the window of that start.
+    last = f"coalesce(lead(reached) OVER ({along}, block), block)"
+    tiles = (
+        blocks.groupBy("space", "block")
+        .agg(*exprs("min(position) AS start"))
+        .selectExpr("*", f"max(block) OVER ({along} {window}) AS reached")
+        .selectExpr("space", "block AS low", f"{last} AS last")
+        .selectExpr("space", "low", "explode(sequence(low, last)) AS high")
+        .selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
     )
+    return blocks.join(stage(tiles).hinted, ["space", "block"])
 
-    sizes = placed.groupBy(*_CELL).agg(*exprs(f"ceil(count(*) / {search.block_rows}) AS blocks"))
-    sized = placed.join(stage(sizes.where("blocks > 1")).hinted, _CELL, "left").fillna(1, ["blocks"])
-    return into_tiles(sized, "pmod(digest.low, blocks)", "blocks").drop("blocks")
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    matrix = _matrix(vectors).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _projector(lines: int):
-    def project(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
-        positions = np.zeros((len(vectors), lines), np.float32)
-        for length in np.unique(lengths):
-            directions = np.random.RandomState(length).standard_normal((length, lines))
-            positions[lengths == length] = _unit_vectors(vectors.filter(lengths == length)) @ directions
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * lines, positions.ravel())
-
-    return project
-
-
-def _cutter(sets: dict[int, int]):
-    def cut(vectors: pa.Array, cuts: pa.Array) -> pa.Array:
-        """Each vector's cell in every set: a bit for each of the set's lines on which it is positive."""
-        shapes = np.column_stack([pc.list_value_length(vectors).to_numpy(), cuts.to_numpy()])
-        cells = np.empty(len(vectors), object)
-        for length, bits in np.unique(shapes, axis=0).tolist():
-            rows = np.flatnonzero((shapes == (length, bits)).all(axis=1))
-            directions = np.random.RandomState([length, bits]).standard_normal((sets[bits], length, bits))
-            units = _unit_vectors(vectors.take(rows))
-            found = np.column_stack([(units @ lines > 0) @ (1 << np.arange(bits)) for lines in directions])
-            cells[rows] = np.fromiter(found, object)
-        return pa.array(cells, pa.list_(pa.int64()))
-
-    return cut
-
-
-def _count_collisions(queries: np.ndarray, points: np.ndarray, half_width: float) -> np.ndarray:
-    """On how many lines each point lies in the window around each query."""
-    counts = np.zeros((len(queries), len(points)), np.min_scalar_type(queries.shape[1]))
-    rank_type = np.min_scalar_type(2 * len(points))
-    for query, point in zip(queries.T, points.T):
-        line = np.sort(point)
-        ranks = np.searchsorted(line, point).astype(rank_type)
-        first = np.searchsorted(line, query - half_width, "left").astype(rank_type)[:, None]
-        end = np.searchsorted(line, query + half_width, "right").astype(rank_type)[:, None]
-        # A rank before the window wraps around to a large number, so one comparison tests both ends.
-        counts += ranks - first < end - first
-    return counts
-
-
-def _linker(threshold: float, half_width: float, collisions: int):
-    def link(tile: pa.Table) -> pa.Table:
-        block, copies, ids = (tile[name].to_numpy() for name in ("block", "copies", "original"))
-        positions, units = _matrix(tile["position"]), _unit_vectors(tile["embedding"])
-        left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        passed = left[:, None] != right
-        for cells in _matrix(tile["earlier"]).T:
-            passed &= cells[left, None] != cells[right]
-        if passed.any():
-            passed &= _count_collisions(positions[left], positions[right], half_width) >= collisions
-
-        linked, links = np.zeros((len(tile), len(tile)), bool), np.zeros(len(tile), np.int64)
-        for query in np.flatnonzero(passed.any(axis=1)):
-            row, candidates = left[query], right[passed[query]]
-            linked[row, candidates] = units[candidates] @ units[row] >= threshold
-        linked |= linked.T
-        for row in np.flatnonzero(linked.any(axis=1)):
-            links[row] = copies[linked[row]].sum()
-        found = {"digest": tile["digest"], "original": ids, "links": links, "leader": leaders(linked, ids)}
-        return pa.table(found).filter(links > 0)
-
-    return link
+
+def _lines(length: int, count: int) -> np.ndarray:
+    """The first `count` random directions for vectors of a length, as columns. The first is the leading line."""
+    return np.random.RandomState(length).standard_normal((count, length)).T
+
+
+def _leading_positions(vectors: pa.Array) -> pa.Array:
+    lengths, positions = pc.list_value_length(vectors).to_numpy(), np.zeros(len(vectors))
+    for length in np.unique(lengths):
+        positions[lengths == length] = unit_rows(matrix_of(vectors.filter(lengths == length))) @ _lines(length, 1)[:, 0]
+    return pa.array(positions)
+
+
+class _SortedLine:
+    """The points in the window around each query on one line, as sets with one bit per point."""
+
+    def __init__(self, queries: np.ndarray, points: np.ndarray, half_width: float):
+        order, spacing = np.argsort(points), -(-len(points) // _MARKS)
+        line, marks = points[order], np.arange(len(points)) // spacing + 1
+        added = np.zeros((marks[-1] + 1, -(-len(points) // 64)), "<u8")
+        np.add.at(added, (marks, order >> 6), np.uint64(1) << (order & 63).astype(np.uint64))
+        self._before = np.bitwise_or.accumulate(added)
+        self._first = np.searchsorted(line, queries - half_width, "left") // spacing
+        self._end = -(-np.searchsorted(line, queries + half_width, "right") // spacing)
+
+    def windows(self, queries: slice, words: slice) -> np.ndarray:
+        return self._before[self._end[queries], words] ^ self._before[self._first[queries], words]
+
+
+def _colliding(
+    queries: np.ndarray, points: np.ndarray, firsts: np.ndarray, ends: np.ndarray, search: Projections
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Some queries at a time, some points, and which of those pairs collide on enough lines.
+
+    Both sides are given by their positions on the lines. A query's partners are the points from its first to its end.
+    """
+    lines = [_SortedLine(*sides, search.reach * search.gap) for sides in zip(queries.T, points.T)]
+    spare = search.lines - search.collisions
+    for strip in (slice(start, start + _STRIP) for start in range(0, len(queries), _STRIP)):
+        first, end = firsts[strip, None], ends[strip, None]
+        if (end <= first).all():
+            continue
+        words = slice(first.min() // 64, -(-end.max() // 64))
+        # A pair's bit stays in `within[n]` while it has failed to collide on at most n lines.
+        within = np.full((spare + 1, len(first), words.stop - words.start), 2**64 - 1, "<u8")
+        for line in lines:
+            collides = line.windows(strip, words)
+            for misses in range(spare, 0, -1):
+                within[misses] &= collides
+                within[misses] |= within[misses - 1]
+            within[0] &= collides
+        passing = np.unpackbits(np.bitwise_or.reduce(within[spare]).view(np.uint8), bitorder="little")
+        if len(bits := np.flatnonzero(passing)):
+            passed = within[spare].view(np.uint8)[:, bits >> 3] >> (bits & 7).astype(np.uint8) & 1
+            partners = bits + 64 * words.start
+            yield strip, partners, (passed > 0) & (first <= partners) & (partners < end)
+
+
+def _unite(leaders: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
+    """Merge the classes of some pairs of rows. `leaders` names each row's class by its first row."""
+    while (apart := leaders[ones] != leaders[others]).any():
+        ones, others = leaders[ones[apart]], leaders[others[apart]]
+        np.minimum.at(leaders, np.maximum(ones, others), np.minimum(ones, others))
+        while (leaders[leaders] != leaders).any():
+            leaders[:] = leaders[leaders]
+
+
+def _link_tile(search: Projections, tile: pa.Table) -> pa.Table:
+    tile = tile.sort_by([("block", "ascending"), ("position", "ascending")])
+    block, leading, copies, ids = (tile[name].to_numpy() for name in ("block", "position", "copies", "original"))
+    vectors = matrix_of(tile["embedding"])
+    # Scaling by a power of two is exact, so cosines are those of the stored vectors, without overflow.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    norms = np.linalg.norm(vectors, axis=1)
+    positions = vectors @ _lines(vectors.shape[1], search.lines + 1)[:, 1:] / norms[:, None]
+
+    queries, points = np.flatnonzero(block == block[0]), np.flatnonzero(block == block[-1])
+    firsts = np.maximum(queries + 1 - points[0], 0)
+    ends = np.searchsorted(leading[points], leading[queries] + search.leading_width, "right")
+    links, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for strip, partners, passed in _colliding(positions[queries], positions[points], firsts, ends, search):
+        ones, others = queries[strip], points[partners]
+        linked = passed & (vectors[ones] @ vectors[others].T / np.outer(norms[ones], norms[others]) >= search.threshold)
+        links[ones] += linked @ copies[others]
+        links[others] += copies[ones] @ linked
+        one, other = np.nonzero(linked & (leaders[ones, None] != leaders[others]))
+        _unite(leaders, ones[one], others[other])
+    found = {"digest": tile["digest"], "original": ids, "links": links, "leader": ids[leaders]}
+    return pa.table(found).filter(links > 0)

@@ -25,14 +25,14 @@ def test_the_sample_vectors(spark, data_dir):
     assert_matches(jobs.near_duplicate_embeddings(spark, data_dir), statements.EMBEDDING_CLASSES_SQL, data_dir)
 
 
-def test_links_count_once_however_cells_overlap_and_crowds_are_tiled(spark, as_if_large):
+def test_links_count_once_however_windows_overlap_and_crowds_are_tiled(spark, as_if_large):
     chance = np.random.default_rng(0)
     centres = np.repeat(chance.normal(size=(61, 24)), [150, *[3] * 60], axis=0)
     vectors = centres + chance.normal(size=centres.shape) * 0.04
     linked = units(vectors) @ units(vectors).T >= 0.98
     classes = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     expected = {at: (linked[at].sum() - 1, classes[at]) for at in classes}
-    assert classes_of(spark, vectors, Projections(cell_rows=30, block_rows=40)) == expected
+    assert classes_of(spark, vectors, Projections(block_rows=40)) == expected
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
@@ -41,8 +41,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     aside = units(aside - ones * (aside * ones).sum(axis=1, keepdims=True))
     cosines = np.repeat([0.98 + 1e-9, 0.98 - 1e-9], 600)[:, None]
     others = cosines * ones + np.sqrt(1 - cosines**2) * aside
-    found = classes_of(spark, np.concatenate([ones, others]), Projections(cell_rows=100))
-    assert sum(found[at][0] for at in range(600)) >= 0.98 * 600
+    found = classes_of(spark, np.concatenate([ones, others]), Projections(block_rows=500))
+    assert sum(found[at][0] for at in range(600)) == 600
     assert not any(found[at][0] for at in range(600, 1200))
 
 
@@ -52,14 +52,21 @@ def test_cutting_a_crowded_label_loses_no_link(spark, either_size):
     linked = units(vectors) @ units(vectors).T >= 0.98
     classes = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     expected = {at: (linked[at].sum() - 1, classes[at]) for at in classes}
-    assert classes_of(spark, vectors, Projections(cell_rows=150)) == expected
+    assert classes_of(spark, vectors, Projections(block_rows=150)) == expected
 
 
-def test_more_cuts_take_more_sets_and_keep_the_chance_of_a_miss():
-    search = Projections()
-    for cuts in range(1, 40):
-        parted = 1 - (1 - math.acos(search.threshold) / math.pi) ** cuts
-        assert parted ** search.cut_sets(cuts) <= search.miss / 2
+def test_a_chain_along_the_leading_line_is_linked_across_blocks_whose_windows_barely_meet(spark):
+    angles = np.arange(400) * 0.005
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = classes_of(spark, vectors, Projections(threshold=math.cos(0.007), block_rows=20))
+    assert found == {at: (1 if at in (0, 399) else 2, 0) for at in range(400)}
+
+
+def test_exactly_the_threshold_links_and_so_do_very_long_vectors(spark):
+    long = np.random.default_rng(3).normal(size=(2, 100_000))
+    vectors = [[1.0, 0.0, 0.0, 0.0], [49.0, 7.0, 7.0, 1.0], *(long[0] + np.outer([0, 0.1, 1], long[1])).tolist()]
+    rows = table(spark, SCHEMA, [(at, vector, 0) for at, vector in enumerate(vectors)])
+    assert by_key(embedding_classes(rows), "vec_id", "component_id") == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4}
 
 
 def test_odd_rows(spark):
