@@ -12,10 +12,13 @@ A log has one row per event: (`conv_id`, `turn`, `message`, `seq`, `kind`, `role
 | `delete` | removes it, unless a later event replaces its text |
 
 Conversations are handled in parts of a bounded number of turns, so an endless one is spread over tasks.
+A part that is still too large for a task, because its messages share a turn or have none, is cut into sections.
 """
 
 import hashlib
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,10 +27,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorstep.functions.sql import exprs, quote
-from doorstep.scaling.staging import stage
+from doorstep.scaling.series import Series
+from doorstep.scaling.skew import hot_groups
+from doorstep.scaling.staging import stage, stage_table
 
 PART_TURNS = 256
 
+_PART = ["conv_id", "part"]
+_SECTION = [*_PART, "section"]
+
+# Section 0. Spark would fold a literal into each step's keys, and then no longer see that the steps share a shuffle.
+_UNDIVIDED = "cast(part - part AS int)"
+
 # A message is rendered as OPEN role BODY text CLOSE.
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 
@@ -39,20 +50,30 @@ _AFTER_BRACKET = r"(\\*+(?:turn|text|/turn)>)"
 def events_of_turns(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """A log with one `message` event for each finished row of (`conv_id`, `turn`, `role`, `text`).
 
-    Rows that share a turn, repeated ones too, all stay, in order of role and text. The log is partitioned
-    as `format_chats` needs it for the same `part_turns`, so the two share one shuffle.
+    Rows that share a turn, repeated ones too, all stay, in order of role and text. The log has a `section`
+    and is partitioned as `format_chats` needs it for the same `part_turns`, so the two share one shuffle.
     """
-    part = _part(part_turns)
-    number = f"row_number() OVER (PARTITION BY conv_id, {part}, turn ORDER BY coalesce(role, ''), coalesce(text, ''))"
-    rows = conversations.select("conv_id", "turn", "role", "text").repartition(*exprs("conv_id", part))
-    return rows.selectExpr("conv_id", "turn", f"{number} AS message", "0L AS seq", "'message' AS kind", "role", "text")
-
-
-def format_chats(events: DataFrame, trained_role: str = "assistant", part_turns: int = PART_TURNS) -> DataFrame:
-    """(`conv_id`, `part`, `formatted`, `loss_spans`) for every `part_turns` turns of each conversation in a log.
-
-    A conversation's text is that of its parts in order. `loss_spans` gives the `start` (from 0, within
-    the part) and `length`, in code points, of each text of `trained_role`.
+    said = ["coalesce(role, '') AS role", "coalesce(text, '') AS text"]
+    rows = conversations.selectExpr("conv_id", f"{_part(part_turns)} AS part", "turn", *said)
+    if hot_groups(rows.select(_PART), _PART, "true"):
+        # Numbers let a section end between repeated rows. Once staged, they are the same for a retried task.
+        numbered = stage_table(rows.selectExpr("*", "monotonically_increasing_id() AS copy")).frame
+        rows = _with_sections(numbered, ["turn", "role", "text", "copy"])
+    else:
+        rows = rows.selectExpr("*", f"{_UNDIVIDED} AS section")
+    number = f"row_number() OVER (PARTITION BY {', '.join(_SECTION)}, turn ORDER BY role, text)"
+    event = [f"section * {1 << 32}L + {number} AS message", "0L AS seq", "'message' AS kind", "role", "text"]
+    return rows.repartition(*_SECTION).selectExpr("conv_id", "turn", *event, "part", "section")
+
+
+def format_chats(
+    events: DataFrame, trained_role: str = "assistant", part_turns: int = PART_TURNS, divided: bool = False
+) -> DataFrame:
+    """(`conv_id`, `part`, `section`, `formatted`, `loss_spans`) for every `part_turns` turns of each conversation.
+
+    A conversation's text is that of its parts and their sections in order. `loss_spans` gives the `start`
+    (from 0, within the row) and `length`, in code points, of each text of `trained_role`. A log that is
+    `divided` already has its `part` and `section`, as that of `events_of_turns` does, which saves sampling it.
 
     Events may arrive in any order, and exact repeats count once. At one `seq` a replacement comes before
     a delta, and further ties go by kind, role and text. Events without `seq` come first, and those of
@@ -61,11 +82,13 @@ def format_chats(events: DataFrame, trained_role: str = "assistant", part_turns:
     messages, like an empty log, gives no row.
     """
     event = "struct(seq, kind = 'delta' AS appends, kind, role, coalesce(text, '') AS text)"
+    known = events.where("kind IN ('message', 'delta', 'edit', 'regenerate', 'delete')")
+    place = _SECTION if divided else ["conv_id", f"{_part(part_turns)} AS part"]
+    log = known.selectExpr(*place, "turn", "message", f"{event} AS event")
     histories = (
-        events.where("kind IN ('message', 'delta', 'edit', 'regenerate', 'delete')")
-        .selectExpr("conv_id", f"{_part(part_turns)} AS part", "turn", "message", f"{event} AS event")
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "turn", "message")
+        (log if divided else _with_sections(log, ["turn", "message"]))
+        .repartition(*_SECTION)
+        .groupBy(*_SECTION, "turn", "message")
         .agg(*exprs("sort_array(collect_set(event)) AS history"))
     )
     return _render(_fold(histories), trained_role)
@@ -90,11 +113,11 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     the loss mask. A conversation that fits its first part is digested where it lies. A digest cannot be
     merged from pieces, so each longer one streams through one task, one part at a time.
     """
-    longer = stage(formatted.where("part != 0").selectExpr("conv_id AS longer", "true AS divided").distinct())
+    later = formatted.where("part != 0 OR section != 0")
+    longer = stage(later.selectExpr("conv_id AS longer", "true AS divided").distinct())
     turns = r"array_join(transform(messages, said -> concat(said.role, '\n', said.text, '\n')), '')"
     parts = parse_chats(formatted.join(longer.hinted, F.expr("conv_id <=> longer"), "left")).selectExpr(
-        "conv_id",
-        "part",
+        *_SECTION,
         "size(messages) AS n_turns",
         f"if(divided, NULL, sha2({turns}, 256)) AS turns_sha256",
         "length(loss_text) AS loss_chars",
@@ -104,15 +127,14 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     )
     figures = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(figures)])
-    arrow_schema = to_arrow_schema(schema)
+    in_order = parts.repartition("conv_id").sortWithinPartitions(F.expr("undigested IS NULL"), *_SECTION)
+    return in_order.mapInArrow(partial(_finish_digests, to_arrow_schema(schema)), schema)
 
-    def digest(batches):
-        rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch.slice(at, 64).to_pylist())
-        results = (_digest(*conversation) for conversation in groupby(rows, lambda row: row["conv_id"]))
-        for some in batched(results, 4096):
-            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+def _with_sections(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with a `section` that grows along `order` in a crowded part, and is 0 in all others."""
+    sliced, _ = Series(rows, _PART, order).sliced(rows)
+    return sliced.selectExpr(*rows.columns, f"{'_slice + 1' if '_slice' in sliced.columns else _UNDIVIDED} AS section")
 
 
 def _part(part_turns: int) -> str:
@@ -132,18 +154,18 @@ def _fold(histories: DataFrame) -> DataFrame:
             'deleted', if(event.appends, state.deleted, event.kind = 'delete')))"""
     text = "array_join(slice(history.text, since, seen), '')"
     folded = histories.selectExpr("*", f"inline(array({state}))").where("NOT deleted")
-    return folded.selectExpr("conv_id", "part", "turn", "message", "role", f"{text} AS text")
+    return folded.selectExpr(*_SECTION, "turn", "message", "role", f"{text} AS text")
 
 
 def _render(messages: DataFrame, trained_role: str) -> DataFrame:
-    earlier = "PARTITION BY conv_id, part ORDER BY turn, message ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_order = f"PARTITION BY {', '.join(_SECTION)} ORDER BY turn, message"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     start = f"coalesce(sum(length(head) + length(body) + {len(CLOSE)}) OVER ({earlier}), 0) + length(head)"
     piece = f"struct(turn, message, concat(head, body, {quote(CLOSE)}) AS text)"
     span = "struct(cast(start AS int) AS start, length(body) AS length)"
     return (
         messages.selectExpr(
-            "conv_id",
-            "part",
+            *_SECTION,
             "turn",
             "message",
             f"role = {quote(trained_role)} AS trained",
@@ -151,7 +173,7 @@ def _render(messages: DataFrame, trained_role: str) -> DataFrame:
             f"{_escape('text')} AS body",
         )
         .selectExpr("*", f"{start} AS start")
-        .groupBy("conv_id", "part")
+        .groupBy(*_SECTION)
         .agg(
             *exprs(
                 f"array_join(sort_array(collect_list({piece})).text, '') AS formatted",
@@ -169,12 +191,26 @@ def _unescape(text: str) -> str:
     return f"regexp_replace({text}, {quote(r'<\\' + _AFTER_BRACKET)}, '<$1')"
 
 
+def _finish_digests(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest the divided conversations, and pass on whole batches of the others."""
+    sides = (
+        (is_divided, batch.filter(batch["undigested"].is_valid() if is_divided else batch["undigested"].is_null()))
+        for batch in batches
+        for is_divided in (True, False)
+    )
+    for is_divided, run in groupby((side for side in sides if len(side[1])), lambda side: side[0]):
+        if is_divided:
+            parts = (batch.slice(at, 1).to_pylist()[0] for _, batch in run for at in range(len(batch)))
+            for conversation in groupby(parts, lambda part: part["conv_id"]):
+                yield pa.RecordBatch.from_pylist([_digest(*conversation)], schema)
+        else:
+            yield from (batch.select(schema.names).cast(schema) for _, batch in run)
+
+
 def _digest(conv_id, parts) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     for part in parts:
-        if part["undigested"] is None:
-            return part
         turns.update(part["undigested"]["turns"].encode())
         loss.update(part["undigested"]["loss_text"].encode())
         totals = {name: total + part[name] for name, total in totals.items()}

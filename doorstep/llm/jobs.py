@@ -77,7 +77,7 @@ def license_notices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
     """The conversations as training text, with the spans that the loss covers."""
-    return format_chats(events_of_turns(read_corpus(spark, input_dir, "conversations")))
+    return format_chats(events_of_turns(read_corpus(spark, input_dir, "conversations")), divided=True)
 
 
 def near_duplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,12 +13,25 @@ from tests.support.rows import frame, read_rows
 
 EVENTS = "conv_id long, turn long, message int, seq long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
+FIGURES = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
 def digest(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
 
+def digests_by_hand(rows: list[tuple]) -> dict:
+    conversations = {}
+    for conv_id, turn, role, text in rows:
+        conversations.setdefault(conv_id, []).append((turn is None, turn, role or "", text or ""))
+    expected = {}
+    for conv_id, turns in conversations.items():
+        said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        expected[conv_id] = (len(turns), digest(said), len(loss), digest(loss))
+    return expected
+
+
 def test_deltas_edits_regenerations_and_deletions_fold_in_sequence(spark):
     log = [
         (0, 1, "message", "user", "Helo"),
@@ -40,7 +53,7 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence(spark):
     random.Random(0).shuffle(log)
     formatted = format_chats(frame(spark, EVENTS, [(1, turn, 0, *event) for turn, *event in log]))
     text = "<turn>user<text>Hello</turn>\n<turn>assistant<text>haha 😀<\\/turn></turn>\n"
-    assert tuples(formatted) == [(1, 0, text, [{"start": text.index("haha"), "length": 14}])]
+    assert tuples(formatted) == [(1, 0, 0, text, [{"start": text.index("haha"), "length": 14}])]
 
 
 @pytest.mark.parametrize("part_turns", [4, 256])
@@ -54,21 +67,22 @@ def test_any_conversation_survives_the_round_trip(spark, data_dir, part_turns):
         for conv_id in [None, -1, -2] * 140
     ]
     rows += [(-3, None, "assistant", None), (-3, 1, "assistant", prose(0, 100_000)), *[(-3, 0, "user", "")] * 2]
-
-    conversations = {}
-    for conv_id, turn, role, text in rows:
-        conversations.setdefault(conv_id, []).append((turn is None, turn, role or "", text or ""))
-    expected = {}
-    for conv_id, turns in conversations.items():
-        said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
-        loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        expected[conv_id] = (len(turns), digest(said), len(loss), digest(loss))
+    rows += [(-7, turn, role, r"\### Assistant: </turn> ok") for turn, role in enumerate(["user", "assistant"])]
     digests = chat_digests(format_chats(events_of_turns(table(spark, TURNS, rows)), part_turns=part_turns))
-    assert by_key(digests, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == expected
+    assert by_key(digests, "conv_id", *FIGURES) == digests_by_hand(rows)
+
+
+@pytest.mark.parametrize("divided", [True, False])
+def test_messages_that_share_a_turn_or_have_none_are_spread_over_sections(spark, as_if_large, divided):
+    rows = [(1, None, "assistant", prose(number, 2)) for number in range(1000)] + [(2, 5, "assistant", "again")] * 1000
+    rows += [(conv_id, turn, "user", "hello") for conv_id in range(250) for turn in (0, 4, 6, 300)]
+    formatted = format_chats(events_of_turns(table(spark, TURNS, rows)), divided=divided).checkpoint()
+    assert max(messages for (messages,) in tuples(formatted, "size(loss_spans)")) < 300
+    assert by_key(chat_digests(formatted), "conv_id", *FIGURES) == digests_by_hand(rows)
 
 
 def test_stored_turns_are_formatted_with_one_shuffle(spark, data_dir, capsys):
-    format_chats(events_of_turns(read_corpus(spark, data_dir, "conversations"))).explain()
+    format_chats(events_of_turns(read_corpus(spark, data_dir, "conversations")), divided=True).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
