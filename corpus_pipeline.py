@@ -20,17 +20,18 @@ from doorstep.sources.files import scratch_folder
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, scores as junk.
 
-    Only the text decides, so repeated rows share their fate. A null text is empty. Without labels all stay.
+    Only the text decides, so repeated rows share their fate. A null text is empty. Without labels of both
+    classes nothing can be learned, and all stay.
     """
     model = train_quality_model(read_documents(spark, sf_dir), read_corpus(spark, sf_dir, "labels"))
     return for_text_work(docs).where(quality_score("text", model) >= MIN_QUALITY)
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is in no script of the languages that the documents' `lang` tags teach, null and letterless texts too.
+    """Drop what reads like none of the languages that the documents' `lang` tags teach, null and letterless texts too.
 
-    In effect this rejects only by script: gibberish or an untaught language in a taught script nearly always stays.
-    Only the text decides, so a null tag does no harm and repeated rows share their fate. Without tags all stay.
+    A text is held against the usual likelihood of its own language, so tags that are alike or tied do no harm.
+    Only the text decides, so neither does a null tag, and repeated rows share their fate. Without tags all stay.
     """
     docs = for_text_work(docs)
     return keep_identified(docs, train_language_model(docs))
@@ -45,7 +46,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all rows of each id whose text holds half or more of a benchmark item. Rows without id or text stay."""
+    """Drop all rows of each id whose text holds half or more of a benchmark item. Rows without id or text stay.
+
+    An item of three or four words must stand whole. Shorter ones are no evidence; their number is reported.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
