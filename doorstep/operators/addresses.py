@@ -8,12 +8,15 @@ from doorstep.functions.places import CITY_SPELLINGS
 from doorstep.functions.scripts import CYRILLIC_TO_LATIN, latinized, sound_of
 from doorstep.functions.sql import assign, computed_once, exprs, quote, quote_all
 from doorstep.functions.text import first_match, matches, non_empty, trimmed
+from doorstep.scaling.joins import lookup
+from doorstep.scaling.staging import Sized
 
 # Latinized city names beyond those that build geocoder queries.
 MORE_CITY_SPELLINGS = {"djizak": "Jizzakh", "termiz": "Termez"}
 
 # Latinized words that mark the parts of an address in Uzbek, Russian and English.
 COUNTRY_WORDS = r"uzbekistan|o'?zbekiston"
+REGION_SUFFIXES = r"viloyati?|oblast'?|obl\.?|region"
 CITY_PREFIXES = r"g\. ?|g |gorod "
 CITY_SUFFIXES = r"shahri|shahar|sh\.|city"
 DISTRICT_PREFIXES = r"rayon |r-n\.? ?"
@@ -46,6 +49,7 @@ _CITY = rf"(?:{CITY_PREFIXES})?({_ANY_CITY})(?: (?:{CITY_SUFFIXES}))?"
 # For each field, the patterns that can capture it, the most reliable first.
 _IGNORED = (
     rf"{_PART_START}(?:{COUNTRY_WORDS}){_PART_END}",
+    rf"{_PART_START}[a-z']++ (?:{REGION_SUFFIXES})(?![a-z])",
     rf"\b(?:{FLAT_PREFIXES}){_NUMBER}|\b{_NUMBER}-xonadon\b",
     rf",? ?{_POSTCODE}",
 )
@@ -53,6 +57,11 @@ _CITY_PATTERNS = (
     rf"{_PART_START}{_CITY}{_PART_END}",
     rf"^{_CITY} (?![0-9]|(?:{STREET_SUFFIXES}|{DISTRICT_SUFFIXES})\b)(?!.*, ?(?:{_ANY_CITY}){_PART_END})",
 )
+# A town that is not among the known cities is recognised by its marker word.
+_TOWN_PATTERNS = (
+    rf"{_PART_START}([a-z']++) (?:shahri|sh\.){_PART_END}",
+    rf"{_PART_START}(?:{CITY_PREFIXES})([a-z']++){_PART_END}",
+)
 _DISTRICT_PATTERNS = (
     rf"{_PART_START}({_NAME}) (?:{DISTRICT_SUFFIXES})\b",
     rf"{_PART_START}(?:{DISTRICT_PREFIXES})({_NAME})(?:{_PART_END}|(?= (?:{STREET_PREFIXES}|[0-9])))",
@@ -79,7 +88,7 @@ def parse_address_fields(listings: DataFrame) -> DataFrame:
     """(id, address_raw, city, district, street, house_number), each null if the address does not give it.
 
     Names come out in Latin letters, so that `ул. Бобур, 5` and `Bobur ko'chasi 5` agree. Parts are
-    recognised by their marker words and removed in turn: country, flat and postcode, city, district,
+    recognised by their marker words and removed in turn: country, region, flat and postcode, city, district,
     street, and last the house. So a number in a street's or quarter's name is never taken for the house.
     A city must stand on its own or lead the address, so a street named after one stays a street.
     """
@@ -94,6 +103,8 @@ def parse_address_fields(listings: DataFrame) -> DataFrame:
     parsed = assign(listings, rest=latinized("address_raw"))
     parsed = assign(parsed, rest=without(*_IGNORED))
     parsed = assign(parsed, city=f"{cities}[{first_of(_CITY_PATTERNS)}]", rest=without(*_CITY_PATTERNS))
+    town = f"initcap({first_of(_TOWN_PATTERNS)})"
+    parsed = assign(parsed, city=f"coalesce(city, {town})", rest=f"if(city IS NULL, {without(*_TOWN_PATTERNS)}, rest)")
     parsed = assign(parsed, district=f"initcap({first_of(_DISTRICT_PATTERNS)})", rest=without(*_DISTRICT_PATTERNS))
     parsed = assign(parsed, street=first_of(_STREET_PATTERNS))
     parsed = assign(parsed, rest="coalesce(overlay(rest, ',', instr(rest, street), length(street)), rest)")
@@ -137,3 +148,10 @@ def unify_district_names(listings: DataFrame, geocoded: DataFrame) -> DataFrame:
         "listings",
         "geocoder_hits",
     )
+
+
+def rename_districts(listings: DataFrame, names: Sized) -> DataFrame:
+    """The listings with each spelling of a district replaced by its name from `unify_district_names`."""
+    unified = names.narrowed(names.frame.selectExpr("spelling AS district", "district AS _unified"))
+    named = assign(lookup(listings, unified, ["district"], ["id"]), district="coalesce(_unified, district)")
+    return named.selectExpr(*listings.columns)

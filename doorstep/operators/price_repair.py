@@ -21,7 +21,8 @@ CURRENCY_SPELLINGS = {
 SCALE_WORDS = {
     1_000_000_000: r"mlrd|milliard|млрд|миллиард\p{L}*",
     1_000_000: r"mln|million|млн|миллион\p{L}*",
-    1_000: r"ming|минг|тыс\p{L}*",
+    # A lone "k" counts only at a price's end or before its currency, since "3к квартира" has three rooms.
+    1_000: rf"ming|минг|тыс\p{{L}}*|[kк](?={SPACE}*+(?:{'|'.join(CURRENCY_SPELLINGS.values())}|$))",
 }
 SQUARE_METRE = rf"{FLOOR_UNITS}|[mм]²|kvadrat(?:{SPACE}*+metr)?|квадрат"
 

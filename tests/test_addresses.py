@@ -24,6 +24,8 @@ def test_address_forms(spark):
         "Olmazor tumani, Termiz": ("Termez", "Olmazor", None, None),
         "Toshkent shahri, Mirzo Ulug'bek tumani, Yoshlik 9": ("Tashkent", "Mirzo Ulug'bek", "Yoshlik", "9"),
         "Nukus, bozordan o'ngga, keyin chapga, Yoshlik 7": ("Nukus", None, "Yoshlik", "7"),
+        "Toshkent viloyati, Chirchiq shahri": ("Chirchiq", None, None, None),
+        "Ташкентская область, г. Ангрен, ул. Бобур 3": ("Angren", None, "Bobur", "3"),
         "Yoshlik-2": (None, None, "Yoshlik", "2"),
         "Navoiy ko'chasi 12": (None, None, "Navoiy", "12"),
         "Buxoro yo'li 3, Toshkent": ("Tashkent", None, "Buxoro Yo'li", "3"),

@@ -29,6 +29,8 @@ def test_each_kind_of_repair(spark):
         ((None, "USD", "61 m2 uchun $48 000"), (48_000, "USD", "from_label", True)),
         ((None, "USD", "3 xonali, 50 000 $"), (50_000, "USD", "from_label", True)),
         ((None, "USD", "50 ming 3 xonali"), (50_000, "USD", "from_label,scale_word", True)),
+        ((None, "USD", "45k $"), (45_000, "USD", "from_label,scale_word", True)),
+        ((None, "USD", "3к квартира 52,5к"), (52_500, "USD", "from_label,scale_word", True)),
         ((1e17, "UZS", None), (1e17, "UZS", "number_as_given", False)),
         ((1, "USD", "48 000"), (48_000, "USD", "from_label", True)),
         ((45_000, None, None), (45_000, "USD", "currency_from_market", True)),
