@@ -18,3 +18,14 @@ def uuid7(created: str, key: Sequence[str]) -> str:
     """
     digits = f"concat(lower(lpad(hex(unix_millis({created})), 12, '0')), {digest(key)}, '8')"
     return f"regexp_replace({digits}, '{_UUID_PARTS}', '$1-$2-7$3-$6$4-$5')"
+
+
+def id_range(number: str, leading_bits: int = 13, least_bits: int = 8) -> str:
+    """The least id of the range that a whole-number id lies in, for dividing tables by ids that grow with time.
+
+    The ids of a range agree in their `leading_bits`, and differ in `least_bits` at least. The defaults suit
+    counters as well as ids made of clock readings, whose ranges span a few days. Bit 62 is a flag and is ignored.
+    """
+    plain = f"({number} & {(1 << 62) - 1}L)"
+    width = f"greatest(length(bin({plain})) - {leading_bits}, {least_bits})"
+    return f"shiftleft(shiftright({plain}, {width}), {width})"

@@ -72,3 +72,9 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     names = StructType.fromDDL(schema).names
     text = json.dumps([dict(zip(names, row)) for row in rows], default=str)
     return spark.sql(f"SELECT inline(from_json({quote(text)}, 'array<struct<{schema}>>'))")
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to have no rows, so that joins with it cost nothing."""
+    columns = (f"cast(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema)
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")

@@ -26,6 +26,9 @@ DISTRICT_PARTS = ("city_district", "suburb", "borough", "county", "town", "city"
 
 SET_BY_GEOCODING = ["location", "district", "nearest_metro_meters", "geocode_status"]
 
+# A listing that the geocoder is done with.
+ANSWERED = "(location IS NOT NULL OR geocode_status <=> 'not_found')"
+
 _HIT = fields("lon", "lat", "importance", "display_name", address=fields("country_code", *DISTRICT_PARTS))
 
 

@@ -87,13 +87,14 @@ def latest_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(sightings: DataFrame) -> DataFrame:
-    """The sighting with which each ad first arrived."""
+def first_arrivals(sightings: DataFrame, having: str = "true") -> DataFrame:
+    """The sighting with which each ad first arrived, for the ads that meet a condition on aggregates."""
     first = struct_of([*ARRIVAL, "seen_at", "title", f"{finite('price_uzs_normalized')} AS price_uzs_normalized"])
     return (
         sightings.where("source_id IS NOT NULL")
         .groupBy(*BY_AD)
-        .agg(*exprs(f"min({first}) AS first"))
+        .agg(*exprs(f"min({first}) AS first", f"{having} AS wanted"))
+        .where("wanted")
         .selectExpr(*AD_KEY, "first.*")
     )
 

@@ -79,14 +79,6 @@ def upsert_and_flag(listings: DataFrame, folded: Sized, run_time: datetime) -> D
     return apply_sightings(merged, run_time).selectExpr(*listings.columns, "seen IS NOT NULL AS sighted")
 
 
-def patch_listings(listings: DataFrame, patches: Sized) -> DataFrame:
-    """The listings with the columns of `patches` replaced in the ads that it has. An unknown ad is inserted."""
-    columns = [column for column in patches.frame.columns if column not in AD_KEY]
-    packed = patches.narrowed(patches.frame.selectExpr(*AD_KEY, f"{struct_of(columns)} AS patch"))
-    patched = {column: f"if(patch IS NULL, {column}, patch.{column})" for column in columns}
-    return assign(outer_join(listings, packed, BY_AD), **patched).drop("patch")
-
-
 def count_sightings(sightings: DataFrame) -> tuple[int, int]:
     """How many distinct rows have an id, and how many have none.
 

@@ -1,20 +1,18 @@
 """Moving the stored tables to and from a PostgreSQL database."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.functions.sql import local_frame, struct_of
-from doorstep.operators import stations
-from doorstep.operators.loading import SET_BY_EVERY_SIGHTING
-from doorstep.plans.upkeep import UPDATES, refreshed_listings
+from doorstep.functions.sql import local_frame
+from doorstep.plans import records, steps, upkeep
 from doorstep.run import Run, report
-from doorstep.schemas import AD_KEY, FLAT_LISTING_COLUMNS, TABLES
+from doorstep.schemas import AD_KEY, FLAT_LISTING_COLUMNS
 from doorstep.settings import DEFAULT_RUN_TIME
 from doorstep.sources import dumps, exports
 from doorstep.sources.counters import Counters
-from doorstep.sources.files import Files, unique_name
+from doorstep.sources.files import Files, Notes, unique_name
+from doorstep.sources.layouts import LISTINGS
 
 STORED_TABLES = ("listings", "metro_stations", "exchange_rates")
 
@@ -36,29 +34,18 @@ def export_listing_changes(
 ) -> DataFrame:
     """Export what a full refresh changes as files for a filled database, each job's records with only its columns.
 
-    Returns each record as read back from its folder under `exports/listings`, which is reported. A record
-    that the database would refuse has a null `line` and goes to `withheld_records`.
+    It may run before or after the refresh of the current feeds, and gives the same records. Earlier refreshes
+    that were never exported get folders too. The folders under `exports/listings` are reported, and sort in
+    the order in which to apply them. Returns the records of the current feeds as read back. A record that
+    the database would refuse has a null `line` and goes to `withheld_records`.
     """
     run = Run(spark, input_dir, output_dir, run_time)
-    refreshed, _ = refreshed_listings(Run(spark, input_dir, time=run_time), trace=True)
-    changes, per_job = {}, []
-    for job, (_, columns) in UPDATES.items():
-        types = {name: TABLES["listings"][name] for name in (*AD_KEY, *columns)}
-        changes[job] = exports.Change("listings", AD_KEY, types, columns, stamp=run.time)
-        record = changes[job].record([*AD_KEY, *(f"by_{job}.{name}" for name in columns)])
-        per_job.append(f"if(by_{job} IS NULL, NULL, {struct_of([f'{job!r} AS job', *record])})")
-    changes["ingest"] = replace(changes["ingest"], replaces=SET_BY_EVERY_SIGHTING, fills=["address_raw"], inserts=True)
-
-    one_row_per_job = f"inline(array_compact(array({', '.join(per_job)})))"
-    records = exports.stage_records(refreshed.selectExpr(*AD_KEY, one_row_per_job))
-    withheld = records.frame.where("reject_reason IS NOT NULL")
-    if records.totals["withheld"]:
-        run.table("withheld_records").upsert(withheld, ["job", *AD_KEY])
-    folder, written = exports.write_export(f"{run.output_dir}/exports/listings", records, changes)
-    report("export", {"folder": folder, "records": records.rows, "withheld": records.totals["withheld"]})
-    key = (f"{dumps.from_text(f'fields[{at}]', 'string')} AS {name}" for at, name in enumerate(AD_KEY))
-    keyed = written.selectExpr("*", r"split(line, '\t', 3) AS fields").selectExpr("job", *key, "line")
-    return keyed.union(withheld.selectExpr("job", *AD_KEY, "NULL"))
+    export = _export_past_refreshes(run)
+    if export is None:
+        findings = upkeep.findings_of_all_feeds(run.trial())
+        export = records.export_listings(run.at(run.time), upkeep.refreshed_table(run, findings))
+    written = records.with_ad_keys(exports.read_exports(spark, filter(None, [export.folder])))
+    return written.select("job", *AD_KEY, "line").union(export.withheld.selectExpr("job", *AD_KEY, "NULL"))
 
 
 def export_station_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,14 +55,11 @@ def export_station_changes(spark: SparkSession, input_dir: str, output_dir: str
     that the database would refuse has a null `line`.
     """
     run = Run(spark, input_dir, output_dir)
-    change = exports.Change("metro_stations", ["id"], TABLES["metro_stations"], ["name", "location"], inserts=True)
-    merged = stations.merge_station_responses(run.read("metro_stations"), run.read("station_responses"))
-    record = ["'stations' AS job", *change.record(list(change.columns))]
-    records = exports.stage_records(merged.where("action != 'kept'").selectExpr("id", "action", *record))
-    folder, written = exports.write_export(f"{run.output_dir}/exports/stations", records, {"stations": change})
-    report("export", {"folder": folder, "records": records.rows, "withheld": records.totals["withheld"]})
+    merged, _ = steps.merged_stations(run, run.read("station_responses"))
+    export = records.export_stations(run, merged)
+    written = exports.read_exports(spark, filter(None, [export.folder]))
     keyed = written.selectExpr(r"cast(substring_index(line, '\t', 1) AS bigint) AS id", "line")
-    return records.frame.select("id", "action").join(keyed, "id", "left")
+    return export.records.frame.select("id", "action").join(keyed, "id", "left")
 
 
 def import_database_dump(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +70,31 @@ def import_database_dump(spark: SparkSession, input_dir: str, output_dir: str |
     run, files, counts = Run(spark, input_dir, output_dir), Files(spark, input_dir), []
     for name in STORED_TABLES:
         if files.exists(path := f"{input_dir}/{name}.copy"):
-            counters = Counters(rows_imported="count(*)")
-            run.table(name).publish(counters.watch(dumps.read_dump(spark, path, name)), counters=counters)
+            rows, counters = dumps.read_dump(spark, path, name), Counters(rows_imported="count(*)")
+            if name == "listings":
+                LISTINGS.publish(run.table(name), rows, counters)
+            else:
+                run.table(name).publish(counters.watch(rows), counters=counters)
             counts.append((name, counters.values()["rows_imported"]))
     return local_frame(spark, counts, "table_name string, rows_imported bigint")
+
+
+def _export_past_refreshes(run: Run) -> records.Export | None:
+    """Export the stored changes of all refreshes that have no export yet. Returns that of the current feeds, if any.
+
+    Of several refreshes of those feeds, that is the one with the run's time, or else the newest.
+    """
+    holder = run if run.table("listings").version else Run(run.spark, run.input_dir, run.input_dir)
+    current, exported = upkeep.Refresh.of(run), Notes(run.spark, f"{run.output_dir}/refresh/exported")
+    due = []
+    for refresh, changes in upkeep.applied_refreshes(holder):
+        if refresh.feeds != current.feeds and exported.has(changes.number):
+            break
+        due.append((refresh, changes.number))
+    own: dict[upkeep.Refresh, records.Export] = {}
+    for refresh, number in reversed(due):
+        export = records.export_listings(run.at(refresh.time), holder.table(upkeep.REFRESH_CHANGES).read(number))
+        exported.once(number, lambda folder=export.folder: folder)
+        if refresh.feeds == current.feeds:
+            own[refresh] = export
+    return own.get(current) or next(reversed(own.values()), None)

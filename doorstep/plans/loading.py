@@ -12,6 +12,7 @@ from doorstep.run import Run
 from doorstep.scaling.staging import side_by_side, stage
 from doorstep.schemas import AD_KEY
 from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources.layouts import REJECTED_SIGHTINGS
 from doorstep.sources.tables import read_table, read_tables
 
 
@@ -99,5 +100,5 @@ def _set_aside_keyless(run: Run, batches: DataFrame) -> int:
     keyed, keyless = loading.count_sightings(batches)
     if keyless:
         rejected = batches.where("source_id IS NULL").distinct().selectExpr("*", "'missing_key' AS reject_reason")
-        run.table("rejected_sightings").upsert(rejected, loading.ARRIVAL)
+        REJECTED_SIGHTINGS.upsert(run.table("rejected_sightings"), rejected)
     return keyed

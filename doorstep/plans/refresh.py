@@ -1,29 +1,14 @@
 """All upkeep in one restartable run: ingest, retire, geocode, refresh the stations and measure."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.functions.sql import instant, local_frame
-from doorstep.operators.loading import patch_listings
-from doorstep.plans import steps
-from doorstep.plans.upkeep import UPKEEP_COLUMNS, refresh_label, refreshed_listings
+from doorstep.plans import upkeep
+from doorstep.plans.schedule import Schedule
 from doorstep.run import Run
-from doorstep.scaling.staging import stage
 from doorstep.schemas import AD_KEY, FLAT_LISTING_COLUMNS
 from doorstep.settings import DEFAULT_RUN_TIME
-from doorstep.sources.counters import Counters
-
-COUNTERS_BY_JOB = {
-    "ingest": ["rows_loaded"],
-    "retire": list(steps.RETIRE_COUNTERS),
-    "geocode": list(steps.GEOCODE_COUNTERS),
-    "stations": ["stations_fetched", "rows_upserted"],
-    "distances": list(steps.DISTANCE_COUNTERS),
-}
-
-_LISTING_COUNTERS = steps.RETIRE_COUNTERS | steps.GEOCODE_COUNTERS | steps.DISTANCE_COUNTERS
 
 
 def full_refresh(
@@ -31,29 +16,37 @@ def full_refresh(
 ) -> DataFrame:
     """Bring the listings and stations up to date with all landed feeds, and record the counters in `run_counters`.
 
-    The four updates are worked out on narrow rows and merged in once, so readers never see the listings
-    half refreshed. Running again with the same run time and feeds skips the tables that are complete.
+    The four updates are worked out on narrow rows, kept for `export_listing_changes` and merged in once, so
+    readers never see the listings half refreshed. Running again with the same run time and feeds skips the
+    tables that are complete.
     """
     run = Run(spark, input_dir, output_dir, run_time)
-    label, listings = refresh_label(run), run.table("listings")
+    label, listings = upkeep.Refresh.of(run).label, run.table("listings")
     if not listings.has(label):
-        refreshed, known = refreshed_listings(run, label)
-        counters = Counters(**known, **_LISTING_COUNTERS)
-        changes = stage(counters.watch(refreshed).where(run.stamped).selectExpr(*UPKEEP_COLUMNS))
-        patch = partial(patch_listings, patches=changes)
-        run.update_listings("refresh", patch, Counters(**counters.values()), due=changes, label=label)
-    summary = _summary(spark, listings.version.counters).selectExpr(f"{instant(run.time)} AS run_time", "*")
-    run.table("run_counters").append(summary, label)
+        changes = run.table(upkeep.REFRESH_CHANGES)
+        upkeep.apply_refresh(run, changes, label, lambda: upkeep.findings_of_all_feeds(run, label))
+    upkeep.record_counters(run, listings.version.counters, label)
     return listings.read().selectExpr(*AD_KEY, *(column for column in FLAT_LISTING_COLUMNS if column not in AD_KEY))
 
 
-def run_summary(spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Give the counters that a full refresh would report, without writing the listings."""
-    refreshed, known = refreshed_listings(Run(spark, input_dir, time=run_time))
-    counted = refreshed.selectExpr(*(f"{sql} AS {name}" for name, sql in _LISTING_COUNTERS.items())).first()
-    return _summary(spark, known | counted.asDict())
+def scheduled_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Refresh with only the files that have landed since the last call, and export all changes for the database.
+
+    Unfinished crawls continue, and no offer or 404 takes effect twice. Each call on an output folder is one
+    numbered run, with its own version of the listings, counters and folders under `exports`. Returns the
+    listing records of all runs so far, as read back; a record that the database would refuse has a null `line`.
+    """
+    schedule = Schedule(Run(spark, input_dir, output_dir, run_time))
+    schedule.advance()
+    return schedule.listing_records()
 
 
-def _summary(spark: SparkSession, counters: dict[str, int]) -> DataFrame:
-    rows = [(job, name, counters[name]) for job, names in COUNTERS_BY_JOB.items() for name in names]
-    return local_frame(spark, rows, "job string, counter string, value bigint")
+def run_summary(spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Give the counters that a full refresh would report, without writing the listings."""
+    run = Run(spark, input_dir, time=run_time)
+    findings = upkeep.findings_of_all_feeds(run)
+    totals = (f"{sql} AS {name}" for name, sql in upkeep.LISTING_COUNTERS.items())
+    counted = upkeep.refreshed_table(run, findings).selectExpr(*totals).first()
+    return upkeep.counter_rows(run, findings.counters | counted.asDict())

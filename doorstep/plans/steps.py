@@ -10,6 +10,7 @@ from doorstep.operators.cleaning import CLEAN_COLUMNS, clean_offers
 from doorstep.run import Run, report
 from doorstep.scaling.staging import Sized, stage, stage_table
 from doorstep.sources.counters import Counters
+from doorstep.sources.layouts import REJECTED_OFFERS
 
 RETIRE_COUNTERS = {"active_ids_checked": "count_if(was_active)", "rows_deactivated": "count_if(retired)"}
 GEOCODE_COUNTERS = {
@@ -30,7 +31,7 @@ def quarantining(run: Run, validated: DataFrame) -> DataFrame:
     """The validated offers, parsed once and for all, after writing the invalid ones to `rejected_offers`."""
     staged = stage_table(validated.drop("http_status", "fetched_at", "outcome"), rejected="count(reject_reason)")
     if staged.totals["rejected"]:
-        run.table("rejected_offers").upsert(offers.rejected_offers(staged.frame), offers.POSITION)
+        REJECTED_OFFERS.upsert(run.table("rejected_offers"), offers.rejected_offers(staged.frame))
     return staged.frame
 
 
@@ -51,14 +52,19 @@ def geocoder_answers(run: Run) -> DataFrame:
     return geocoding.geocode_answers(geocoding.latest_responses(run.read("geocode_responses")))
 
 
+def merged_stations(run: Run, responses: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The stations after some answers of the map service, and the counters."""
+    merged = stations.merge_station_responses(run.read("metro_stations"), responses)
+    staged = stage(merged, fetched="count_if(action != 'kept')")
+    return staged.frame, dict.fromkeys(("stations_fetched", "rows_upserted"), staged.totals["fetched"])
+
+
 def refresh_stations(run: Run) -> tuple[DataFrame, dict[str, int]]:
     """Merge the map service's answers into `metro_stations`. Returns the merged stations and the counters."""
-    merged = stations.merge_station_responses(run.read("metro_stations"), run.read("station_responses"))
-    staged = stage(merged, fetched="count_if(action != 'kept')")
-    counters = dict.fromkeys(("stations_fetched", "rows_upserted"), staged.totals["fetched"])
-    if staged.totals["fetched"]:
-        run.table("metro_stations").publish(staged.frame.drop("action"), counters=Counters(**counters))
-    return staged.frame, counters
+    merged, counters = merged_stations(run, run.read("station_responses"))
+    if counters["stations_fetched"]:
+        run.table("metro_stations").publish(merged.drop("action"), counters=Counters(**counters))
+    return merged, counters
 
 
 def merge_ads(run: Run, job: str, ads: Sized, rows_loaded: int, label: str | None = None) -> None:

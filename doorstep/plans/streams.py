@@ -1,4 +1,8 @@
-"""The streaming jobs, backfilled from the stored feeds. To follow a live landing folder, see `StreamJob.start`."""
+"""The streaming jobs, fed from the stored feeds.
+
+Each call on an output folder takes up the feed files that are new since the last. To keep following a
+landing folder instead, see `StreamJob.start`.
+"""
 
 from datetime import datetime
 
@@ -34,7 +38,7 @@ def stream_geocode_listings(
 
 def stream_shared_listings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest, retire, geocode and measure week after week on one listings table, each job keeping the others' work."""
-    after = cycles.replay_weekly(Run(spark, input_dir, output_dir))
+    after = cycles.WeeklyCycles(Run(spark, input_dir, output_dir)).catch_up()
     place = ["district", "location.*", "nearest_metro_meters", "geocode_status"]
     return after.selectExpr(*LOADED_COLUMNS[:-3], *place, *LOADED_COLUMNS[-3:])
 

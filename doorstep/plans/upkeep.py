@@ -1,23 +1,25 @@
-"""What a full refresh does to the listings, worked out on only the rows and columns that it can change."""
+"""What a refresh does to the listings, worked out on only the rows and columns that it can change."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from doorstep.functions.sql import quote, struct_of
+from doorstep.functions.sql import instant, local_frame, quote, struct_of
 from doorstep.operators import geocoding, loading, probes, stations
 from doorstep.operators.cleaning import CLEAN_COLUMNS
 from doorstep.plans import steps
-from doorstep.run import Run
+from doorstep.run import Run, report
+from doorstep.scaling.joins import patched
 from doorstep.scaling.staging import Sized, side_by_side, size_counters
-from doorstep.schemas import LISTING_COLUMNS
+from doorstep.schemas import BY_AD, UPKEEP_COLUMNS
 from doorstep.sources.counters import Counters
-from doorstep.sources.tables import table_fingerprint
-
-UPKEEP_COLUMNS = [
-    name for name in LISTING_COLUMNS if name not in ("deal_type", "description", "price_usd_normalized", "room_count")
-]
+from doorstep.sources.layouts import LISTINGS
+from doorstep.sources.tables import table_fingerprints
+from doorstep.sources.versioned import Version, VersionedTable
 
 # For each update in order: the flag that it leaves on the listings that it writes, and the columns that it sets.
 UPDATES = {
@@ -27,23 +29,57 @@ UPDATES = {
     "distances": ("station IS NOT NULL", ["nearest_metro_meters"]),
 }
 
-_INPUTS = ("crawls", "page_attempts", "probe_attempts", "geocode_responses", "station_responses")
+COUNTERS_BY_JOB = {
+    "ingest": ["rows_loaded"],
+    "retire": list(steps.RETIRE_COUNTERS),
+    "geocode": list(steps.GEOCODE_COUNTERS),
+    "stations": ["stations_fetched", "rows_upserted"],
+    "distances": list(steps.DISTANCE_COUNTERS),
+}
+COUNTERS = [name for names in COUNTERS_BY_JOB.values() for name in names]
+LISTING_COUNTERS = steps.RETIRE_COUNTERS | steps.GEOCODE_COUNTERS | steps.DISTANCE_COUNTERS
 
+# The table with one version of changed listings per full refresh.
+REFRESH_CHANGES = "refresh/changes"
 
-def refresh_label(run: Run) -> str:
-    """What makes two runs the same run: their time, and feeds that have not changed in between."""
-    folders = (run.input_dir, run.output_dir)
-    prints = [table_fingerprint(run.spark, folder, name) for folder in folders for name in _INPUTS]
-    digest = hashlib.sha256(repr((run.input_dir, run.site, prints)).encode()).hexdigest()
-    return f"refresh/{run.time.isoformat()}/{digest[:16]}"
+INPUTS = ("crawls", "page_attempts", "probe_attempts", "geocode_responses", "station_responses")
 
 
-def refreshed_listings(run: Run, label: str | None = None, trace: bool = False) -> tuple[DataFrame, dict[str, int]]:
-    """The listings that any update concerns, after all four and with their flags; and the counters of the feeds.
+@dataclass(frozen=True)
+class Findings:
+    """What the feeds say: the folded `ads`, the `gone` ids, the judged `answers` and the merged `stations`."""
 
-    Each feed is first reduced to a table of its own, which a run with the same `label` reuses. With
-    `trace`, a column `by_<update>` holds what that update wrote, or null.
-    """
+    ads: Sized
+    gone: Sized
+    answers: Sized
+    stations: DataFrame
+    counters: dict[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """What makes two full refreshes the same: their `time`, and `feeds` that have not changed in between."""
+
+    time: datetime
+    feeds: str
+
+    @classmethod
+    def of(cls, run: Run) -> "Refresh":
+        prints = [table_fingerprints(run.spark, name, run.input_dir, run.output_dir) for name in INPUTS]
+        return cls(run.time, hashlib.sha256(repr((run.site, prints)).encode()).hexdigest()[:16])
+
+    @classmethod
+    def labelled(cls, label: str) -> "Refresh":
+        _, time, feeds = label.split("/")
+        return cls(datetime.fromisoformat(time), feeds)
+
+    @property
+    def label(self) -> str:
+        return f"refresh/{self.time.isoformat()}/{self.feeds}"
+
+
+def findings_of_all_feeds(run: Run, label: str | None = None) -> Findings:
+    """Reduce each whole feed to a table of its own, which a run with the same `label` reuses. Writes the stations."""
 
     def reduced(name: str, build: Callable[[], DataFrame], **totals: str) -> Sized:
         table = run.table(f"refresh/{name}")
@@ -53,22 +89,83 @@ def refreshed_listings(run: Run, label: str | None = None, trace: bool = False)
             table.publish(counters.watch(rows), label, counters=counters)
         return Sized.of(table.read(), table.version.counters)
 
-    def after(update: str, rows: DataFrame) -> DataFrame:
-        flag, columns = UPDATES[update]
-        return rows.selectExpr("*", f"if({flag}, {struct_of(columns)}, NULL) AS by_{update}") if trace else rows
-
-    stored, page_attempts = run.read("listings"), run.read("page_attempts")
-    ads, gone, answers, (metro, station_counters), stored_rows = side_by_side(
+    page_attempts = run.read("page_attempts")
+    ads, gone, answers, (metro, station_counters) = side_by_side(
         run.spark,
         lambda: reduced("crawled_ads", lambda: steps.crawled_ads(run, page_attempts), loaded=steps.ROWS_LOADED),
         lambda: reduced("gone_ids", lambda: probes.find_gone_listings(run.read("probe_attempts"))),
         lambda: reduced("geocoder_answers", lambda: steps.geocoder_answers(run)),
         lambda: steps.refresh_stations(run),
-        stored.count,
     )
-    rows = stored.where(f"source = {quote(run.site.source)} OR {stations.UNMEASURED}").selectExpr(*UPKEEP_COLUMNS)
-    rows = after("ingest", loading.upsert_and_flag(rows, ads, run.time))
-    rows = after("retire", probes.deactivate_listings(rows, gone, run.time, run.site))
-    rows = after("geocode", geocoding.geocode_listings(rows, answers, run.time, run.site, stored_rows + ads.rows))
-    rows = after("distances", stations.fill_station_distances(rows, metro, run.time))
-    return rows, {"rows_loaded": ads.totals["loaded"], **station_counters}
+    return Findings(ads, gone, answers, metro, {"rows_loaded": ads.totals["loaded"], **station_counters})
+
+
+def refreshed_listings(run: Run, listings: DataFrame, rows: int | None, findings: Findings) -> DataFrame:
+    """Some listings after all four updates, with their flags. A column `by_<update>` holds what it wrote, or null.
+
+    `rows`, a bound on the number of listings, is needed only where the answers are too many to broadcast.
+    """
+
+    def after(update: str, updated: DataFrame) -> DataFrame:
+        flag, columns = UPDATES[update]
+        return updated.selectExpr("*", f"if({flag}, {struct_of(columns)}, NULL) AS by_{update}")
+
+    rows = None if rows is None else rows + findings.ads.rows
+    listings = after("ingest", loading.upsert_and_flag(listings, findings.ads, run.time))
+    listings = after("retire", probes.deactivate_listings(listings, findings.gone, run.time, run.site))
+    listings = after("geocode", geocoding.geocode_listings(listings, findings.answers, run.time, run.site, rows))
+    return after("distances", stations.fill_station_distances(listings, findings.stations, run.time))
+
+
+def refreshed_table(run: Run, findings: Findings) -> DataFrame:
+    """`refreshed_listings` for those of the run's listings that any update concerns."""
+    stored = run.read("listings")
+    concerned = stored.where(f"source = {quote(run.site.source)} OR {stations.UNMEASURED}").selectExpr(*UPKEEP_COLUMNS)
+    return refreshed_listings(run, concerned, None if findings.answers.is_small else stored.count(), findings)
+
+
+def apply_refresh(run: Run, changes: VersionedTable, label: str, find: Callable[[], Findings]) -> None:
+    """Store what a refresh changes as the next version of `changes`, and only then merge that into the listings.
+
+    So every stored change can be exported later. Changes that a stopped run left behind are used again if
+    the listings are still the same.
+    """
+    listings = run.table("listings")
+    if not changes.has(own := f"{label}@{listings.number}"):
+        findings, traces = find(), [f"by_{update}" for update in UPDATES]
+        written, rows = " OR ".join(f"{trace} IS NOT NULL" for trace in traces), refreshed_table(run, findings)
+        totals = Counters(
+            **findings.counters,
+            **LISTING_COUNTERS,
+            **size_counters(rows.selectExpr(*UPKEEP_COLUMNS), where=written),
+            parts=f"collect_set(if({written}, {LISTINGS.part}, NULL))",
+        )
+        changes.publish(totals.watch(rows).where(written).selectExpr(*UPKEEP_COLUMNS, *traces), own, counters=totals)
+
+    patches = Sized.of(changes.read().selectExpr(*UPKEEP_COLUMNS), changes.version.counters)
+    counters = Counters(**{name: patches.totals[name] for name in COUNTERS})
+    if listings.version:
+        LISTINGS.patch(listings, patches, label, counters=counters)
+        report("refresh", counters.values())
+    else:
+        run.update_listings("refresh", partial(patched, patches=patches, keys=BY_AD), counters, label=label)
+
+
+def applied_refreshes(run: Run) -> Iterator[tuple[Refresh, Version]]:
+    """The full refreshes that have reached the output folder's listings, newest first, with their changes."""
+    listings = run.table("listings")
+    for changes in run.table(REFRESH_CHANGES).versions():
+        label, _, base = changes.label.rpartition("@")
+        if int(base) < listings.number and listings.numbered(int(base) + 1).label == label:
+            yield Refresh.labelled(label), changes
+
+
+def counter_rows(run: Run, counters: dict[str, int]) -> DataFrame:
+    """(`job`, `counter`, `value`) for a refresh's counters."""
+    rows = [(job, name, counters[name]) for job, names in COUNTERS_BY_JOB.items() for name in names]
+    return local_frame(run.spark, rows, "job string, counter string, value bigint")
+
+
+def record_counters(run: Run, counters: dict[str, int], label: str) -> None:
+    dated = counter_rows(run, counters).selectExpr(f"{instant(run.time)} AS run_time", "*")
+    run.table("run_counters").append(dated, label)

@@ -7,15 +7,17 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.functions.ids import id_range
 from doorstep.functions.sql import instant
 from doorstep.scaling.joins import possibly_among
-from doorstep.scaling.staging import Sized, stage
+from doorstep.scaling.staging import Sized
 from doorstep.schemas import BY_AD, FEEDS, LISTING_COLUMNS, TABLES
 from doorstep.settings import DEFAULT_RUN_TIME, Site
 from doorstep.sources.counters import Counters
-from doorstep.sources.files import scratch_folder
+from doorstep.sources.files import Notes, scratch_folder
+from doorstep.sources.layouts import LISTINGS, Layout
 from doorstep.sources.tables import read_feed, read_table
-from doorstep.sources.versioned import DELETED, VersionedTable
+from doorstep.sources.versioned import PART, VersionedTable
 
 log = logging.getLogger("doorstep")
 
@@ -35,11 +37,18 @@ class Run:
         self.time = time
         self.site = Site.of(spark)
         self._tables: dict[str, VersionedTable] = {}
+        self._reads_as: Run | None = None
 
     def at(self, time: datetime) -> "Run":
         """A new run on the same folders, which sees all that has been written to them so far."""
         return Run(self.spark, self.input_dir, self.output_dir, time)
 
+    def trial(self) -> "Run":
+        """A run that reads what this one does, but writes to a new scratch folder."""
+        trial = Run(self.spark, self.input_dir, time=self.time)
+        trial._reads_as = self
+        return trial
+
     def table(self, name: str) -> VersionedTable:
         """A table in the output folder."""
         if name not in self._tables:
@@ -51,12 +60,31 @@ class Run:
 
         A feed has the rows of both folders.
         """
+        if self._reads_as:
+            return self._reads_as.read(name)
         if name in FEEDS:
             return read_feed(self.spark, name, self.input_dir, self.output_dir)
         if self.table(name).version:
             return self.table(name).read().selectExpr(*TABLES[name])
         return read_table(self.spark, self.input_dir, name)
 
+    def has_written(self, name: str, label: str, notes: Notes) -> bool:
+        """Whether a labelled write has reached a table that other jobs write too. To be asked before each attempt.
+
+        The first attempt notes the table's version, so only the versions since then are searched.
+        """
+        table = self.table(name)
+        table.catch_up()
+        began = notes.once(f"{name}/{label}", lambda: table.number)
+        return any(version.label == label for version in table.versions(after=began))
+
+    def adopt_listings(self) -> None:
+        """Copy the listings from the input folder, unless the output folder has them."""
+        table = self.table("listings")
+        table.catch_up()
+        if not table.version:
+            LISTINGS.publish(table, self.read("listings"))
+
     @property
     def stamped(self) -> str:
         """The condition that a listing carries this run's time."""
@@ -72,21 +100,23 @@ class Run:
         changed: str | None = None,
         label: str | None = None,
     ) -> Callable[[], DataFrame]:
-        """Write the listings after `update` as the next version, in one pass, and report the job's counters.
+        """Write the listings after `update` as the next version, and report the job's counters.
 
         The first write copies the table to the output folder. After that, `update` gets only the listings
-        that are `due`, by a condition or a set of ads, and only those that it has `changed` are written:
-        by default, the ones that it stamped. Returns a function that plans `update` for all listings, for
+        that are `due`, by a condition or a set of ads, and only the folders of those that it has `changed`
+        are written again: by default, the ones that it stamped. No job sets a description, so those long
+        texts are read only for that writing. Returns a function that plans `update` for all listings, for
         jobs that show every listing's outcome.
         """
         table, stored = self.table("listings"), self.read("listings")
         update_all = cache(partial(update, stored))
         if table.version:
             concerned = possibly_among(stored, due, BY_AD) if isinstance(due, Sized) else stored.where(due)
-            written = counters.watch(update(concerned)).where(changed or self.stamped)
+            changes = counters.watch(update(concerned)).where(changed or self.stamped).selectExpr(*LISTING_COLUMNS)
+            LISTINGS.patch(table, LISTINGS.stage(changes.drop("description")), label, counters=counters)
         else:
-            written = counters.watch(update_all())
-        table.upsert(written.selectExpr(*LISTING_COLUMNS), BY_AD, label, counters=counters)
+            rows = counters.watch(LISTINGS.arranged(update_all())).selectExpr(*LISTING_COLUMNS, PART)
+            table.publish(rows, label, counters=counters, partition_by=[PART])
         report(job, table.version.counters)
         return update_all
 
@@ -95,16 +125,14 @@ class Run:
 
         Landed rows and other batches stay as they are. Returns `rows` as read back from the feed.
         """
-        table, key = self.table(name), [*batches.columns, "pos"]
-        rows = rows.selectExpr(*TABLES[name])
+        table, rows = self.table(name), rows.selectExpr(*TABLES[name])
+        layout = Layout(batches.columns, [id_range(*batches.columns)])
         if not table.version:
-            table.publish(rows)
+            layout.publish(table, rows)
             return table.read()
-        ids = stage(batches).hinted
-        earlier = table.read().select(key).join(ids, batches.columns, "left_semi")
-        present = rows.selectExpr("*", f"false AS {DELETED}")
-        table.upsert(present.join(earlier, key, "full").fillna({DELETED: True}), key)
-        return table.read().join(ids, batches.columns, "left_semi")
+        ids = layout.stage(batches)
+        layout.replace(table, ids, rows)
+        return table.read(parts=set(ids.totals["parts"])).join(ids.hinted, batches.columns, "left_semi")
 
 
 def report(job: str, figures: Mapping[str, object]) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.sql import exprs, local_frame
+from doorstep.functions.sql import assign, exprs, local_frame, struct_of
 from doorstep.scaling.skew import SAMPLES_PER_SLICE, group_hash, hot_groups
 from doorstep.scaling.staging import Sized
 
@@ -72,3 +72,11 @@ def outer_join(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFram
     matched = batch.narrowed(stored.selectExpr(*keys).join(batch.hinted, keys, "left_semi"))
     unmatched = batch.frame.join(matched.hinted, keys, "left_anti")
     return stored.join(batch.hinted, keys, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
+def patched(stored: DataFrame, patches: Sized, keys: Sequence[str]) -> DataFrame:
+    """`stored` with the columns of `patches` replaced under the keys that it has. An unknown key is inserted."""
+    columns = [column for column in patches.frame.columns if column not in keys]
+    packed = patches.narrowed(patches.frame.selectExpr(*keys, f"{struct_of(columns)} AS patch"))
+    values = {column: f"if(patch IS NULL, {column}, patch.{column})" for column in columns}
+    return assign(outer_join(stored, packed, keys), **values).selectExpr(*stored.columns)

@@ -109,6 +109,11 @@ FEEDS = ("page_attempts", "raw_offers", "load_batches")
 LISTING_COLUMNS = list(TABLES["listings"])
 FLAT_LISTING_COLUMNS = ["location.*" if column == "location" else column for column in LISTING_COLUMNS]
 
+# The columns that ingesting, retiring, geocoding and measuring read or set.
+UPKEEP_COLUMNS = [
+    name for name in LISTING_COLUMNS if name not in ("deal_type", "description", "price_usd_normalized", "room_count")
+]
+
 # The longest text, in code points, that each bounded column may hold.
 TEXT_LIMITS = {
     "source": 50,

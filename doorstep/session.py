@@ -13,6 +13,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A table is a list of folders. A few hundred are listed faster in place than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Lets Spark drop the checkpoints of staged frames once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several calls into the JVM each.

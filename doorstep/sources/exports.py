@@ -1,7 +1,7 @@
 """Changes for a filled PostgreSQL database: records in the text format of `COPY`, and a `psql` script to apply them.
 
-    <exports>/<digest>/records-<random>/job=<job>/part-*
-    <exports>/<digest>/apply.sql
+    <prefix><digest>/records-<random>/job=<job>/part-*
+    <prefix><digest>/apply.sql
 
 The script is written last, so an export without it is incomplete. The digest is that of the content,
 so exporting the same changes again writes nothing.
@@ -9,14 +9,14 @@ so exporting the same changes again writes nothing.
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.numbers import plain_decimal
-from doorstep.functions.sql import case, quote
+from doorstep.functions.sql import case, local_frame, quote
 from doorstep.scaling.staging import Sized, stage
 from doorstep.schemas import POINT, TEXT_LIMITS
 from doorstep.sources.dumps import ESCAPES, NULL, replaced
@@ -80,23 +80,31 @@ def stage_records(records: DataFrame) -> Sized:
     return stage(records, withheld="count(reject_reason)", jobs=jobs, digest=digest)
 
 
-def write_export(exports_dir: str, records: Sized, changes: Mapping[str, Change]) -> tuple[str | None, DataFrame]:
-    """Export the sound records. Returns the export's folder, or None without any, and (`job`, `line`) as read back."""
+def write_export(prefix: str, records: Sized, changes: Mapping[str, Change]) -> str | None:
+    """Export the sound records. Returns the export's folder, or None without any."""
     sound = records.frame.where("reject_reason IS NULL").select("job", "line")
     changes = {job: change for job, change in changes.items() if job in records.totals["jobs"]}
     if not changes:
-        return None, sound
-    spark = sound.sparkSession
-    folder = f"{exports_dir}/{hashlib.sha256(repr((records.totals['digest'], changes)).encode()).hexdigest()[:16]}"
-    files, script = Files(spark, folder), f"{folder}/apply.sql"
+        return None
+    content = records.totals["digest"], [change.statements(job, "") for job, change in changes.items()]
+    folder = prefix + hashlib.sha256(repr(content).encode()).hexdigest()[:16]
+    files, script = Files(sound.sparkSession, folder), f"{folder}/apply.sql"
     if not files.exists(script):
         data = unique_name("records")
         sound.hint("rebalance", "job").write.partitionBy("job").text(f"{folder}/{data}", compression="none")
         steps = (change.statements(job, f"{data}/job={job}/part-*") for job, change in changes.items())
         files.create_text(script, "\n\n".join(["\\set ON_ERROR_STOP on\nBEGIN;", *steps, "COMMIT;\n"]))
-    data = re.search(r"records-\w+", files.read_text(script))[0]
-    written = spark.read.schema("value string, job string").text(f"{folder}/{data}")
-    return folder, written.selectExpr("job", "value AS line")
+    return folder
+
+
+def read_exports(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    """(`export`, `job`, `line`) from the files that some exports' scripts load. `export` is the folder's name."""
+    scripts = {folder: Files(spark, folder).read_text(f"{folder}/apply.sql") for folder in folders}
+    paths = [f"{folder}/{data}" for folder in scripts for data in re.findall(r"records-\w+/job=\w+", scripts[folder])]
+    if not paths:
+        return local_frame(spark, [], "export string, job string, line string")
+    export, job = (f"split_part(_metadata.file_path, '/', {depth})" for depth in (-4, -2))
+    return spark.read.text(paths).selectExpr(f"{export} AS export", f"substr({job}, 5) AS job", "value AS line")
 
 
 def _fields(value: str, kind: str) -> list[str]:

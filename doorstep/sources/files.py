@@ -1,11 +1,14 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
+import json
 import os
 import tempfile
 import uuid
-from urllib.parse import urlparse
+from collections.abc import Callable
+from typing import Any
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.session import is_single_machine
 
@@ -29,6 +32,15 @@ class Files:
         found = self._fs.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of all that matches a glob."""
+        return [found.getPath().getName() for found in self._fs.globStatus(self._path(pattern)) or ()]
+
+    def stamps(self, folder: str) -> dict[str, list[int]]:
+        """The size and time of last change of each file in a folder, by name."""
+        listed = self._fs.listStatus(self._path(folder))
+        return {each.getPath().getName(): [each.getLen(), each.getModificationTime()] for each in listed}
+
     def footprint(self, path: str) -> tuple[int, int]:
         """The number of files and of bytes at or below a path."""
         summary = self._fs.getContentSummary(self._path(path))
@@ -78,6 +90,36 @@ class Files:
         return True
 
 
+class Notes:
+    """Small JSON values in a folder. Each is made once, and is the same after every restart."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
+        self._files = Files(spark, folder)
+
+    def has(self, name: str | int) -> bool:
+        return self._files.exists(f"{self.folder}/{name}.json")
+
+    def read(self, name: str | int) -> Any:
+        return json.loads(self._files.read_text(f"{self.folder}/{name}.json"))
+
+    def once(self, name: str | int, make: Callable[[], Any]) -> Any:
+        """The value noted under a name, which is made now if there is none."""
+        if not self.has(name):
+            self._files.create_text(f"{self.folder}/{name}.json", json.dumps(make()))
+        return self.read(name)
+
+    def names(self, subfolder: str = "") -> list[str]:
+        return [name.removesuffix(".json") for name in self._files.names(f"{self.folder}/{subfolder}/*.json")]
+
+
+def file_stamps(scan: DataFrame) -> dict[str, list[int]]:
+    """The size and time of last change of each file that a frame reads, by path."""
+    files = [unquote(uri).rpartition("/") for uri in scan.inputFiles()]
+    listed = {folder: Files(scan.sparkSession, folder).stamps(folder) for folder in {folder for folder, _, _ in files}}
+    return {f"{folder}/{name}": listed[folder][name] for folder, _, name in sorted(files)}
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 

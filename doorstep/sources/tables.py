@@ -10,16 +10,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.schemas import FEEDS, TABLES, ddl
-from doorstep.sources.files import Files
+from doorstep.sources.files import Files, Notes
 from doorstep.sources.versioned import VersionedTable
 
+# The job whose runs write several tables. It labels their versions `schedule/<number of the run>`.
+SCHEDULE = "schedule"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
+    """A table with its declared schema. The version of a scheduled run shows only once that whole run is complete."""
     if name in FEEDS:
         return read_feed(spark, name, folder)
     published = VersionedTable(spark, f"{folder}/{name}")
-    return published.read().selectExpr(*TABLES[name]) if published.version else _read_plain(spark, folder, name)
+    job, _, run = (published.version and published.version.label or "").partition("/")
+    number = published.number - (job == SCHEDULE and not finished_runs(spark, folder, job).has(run))
+    return published.read(number).selectExpr(*TABLES[name]) if number else _read_plain(spark, folder, name)
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    return any(map(Files(spark, folder).exists, (f"{folder}/{name}.parquet", f"{folder}/{name}/versions")))
+
+
+def finished_runs(spark: SparkSession, folder: str, job: str) -> Notes:
+    """The notes, by number, with which a repeated job marks each of its runs as complete."""
+    return Notes(spark, f"{folder}/{job}/finished")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -42,11 +56,15 @@ def landed_parts(spark: SparkSession, name: str, *folders: str) -> list[DataFram
     return [_read_plain(spark, folder, name) for folder in holders]
 
 
-def table_fingerprint(spark: SparkSession, folder: str, name: str) -> tuple[int, ...]:
-    """Numbers that change when rows are added to what `read_table` reads, taken from file metadata alone."""
-    version = VersionedTable(spark, f"{folder}/{name}").version
-    files, plain = Files(spark, folder), f"{folder}/{name}.parquet"
-    return version.number if version else 0, *(files.footprint(plain) if files.exists(plain) else ())
+def table_fingerprints(spark: SparkSession, name: str, *folders: str) -> list[tuple]:
+    """For each folder that has a table, values from file metadata alone that change when rows are added to it."""
+    prints = []
+    for folder in _distinct(spark, folders):
+        files, plain = Files(spark, folder), f"{folder}/{name}.parquet"
+        marks = VersionedTable(spark, f"{folder}/{name}").number, files.exists(plain) and files.footprint(plain)
+        if any(marks):
+            prints.append((files.qualified(folder), *marks))
+    return prints
 
 
 def _read_plain(spark: SparkSession, folder: str, name: str) -> DataFrame:

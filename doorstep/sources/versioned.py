@@ -1,29 +1,28 @@
 """Parquet tables that change by adding versions, never by overwriting.
 
-    <table>/data/<folder>/part-*.parquet    one new folder per write
+    <table>/data/write=v7-<random>/         what one write added, divided into `part=<name>` folders or not
     <table>/versions/00000007.json          which folders make up version 7
 
-A version exists once its small JSON file does, and that is written last. So readers see only
-complete versions, a stopped job leaves the previous one intact, and a job can safely read the table
-that it is replacing. One writer at a time is assumed; a second one fails instead of losing rows.
-On object stores, which have no atomic rename, that does not hold for two commits at the same instant.
+A version is a list of folders, so reading it is one plain scan. It exists once its small JSON file does,
+and that is written last. So readers see only complete versions, a stopped job leaves the previous one
+intact, and a job can safely read the table that it is replacing. One writer at a time is assumed; a second
+one fails instead of losing rows. On object stores, which have no atomic rename, that does not hold for two
+commits at the same instant.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from doorstep.functions.sql import empty_frame
 from doorstep.sources.counters import Counters
 from doorstep.sources.files import Files, unique_name
 
-# A row given to `upsert` with this column true removes its key from the table.
-DELETED = "_deleted"
-
-# After this many upserts the table is written whole again, which keeps reading cheap.
-MAX_CHANGE_FOLDERS = 16
+# The column that names a row's folder in a table whose folders can be replaced one by one.
+PART = "part"
 
 
 @dataclass(frozen=True)
@@ -32,10 +31,7 @@ class Version:
     label: str | None
     schema: dict
     folders: list[str]
-    key: list[str] = field(default_factory=list)
-    change_folders: list[str] = field(default_factory=list)
-    counters: dict[str, int] = field(default_factory=dict)
-    last_writes: dict[str, dict] = field(default_factory=dict)
+    counters: dict
 
 
 class VersionedTable:
@@ -43,7 +39,7 @@ class VersionedTable:
 
     A write with the same `label` as the current version is a replay and is skipped, which makes a
     repeated micro-batch or a resumed run harmless. `counters` that watch the written rows are kept
-    with the version. A label's part before its first `/` names its writer, whose last write is remembered.
+    with the version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,28 +53,32 @@ class VersionedTable:
         newest = self._files.last_match(f"{self.path}/versions/*.json")
         self.version = self._load(newest) if newest else None
 
+    @property
+    def number(self) -> int:
+        """The current version's number, or 0 before the first."""
+        return self.version.number if self.version else 0
+
     def has(self, label: str | None) -> bool:
         """Whether the current version is the write with this label."""
         return label is not None and self.version is not None and self.version.label == label
 
-    def has_had(self, label: str) -> bool:
-        """Whether this is its writer's last write, whatever others have written since."""
-        return self._last_write(label).get("label") == label
+    def numbered(self, number: int) -> Version:
+        return self.version if number == self.number else self._load(self._version_file(number))
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The current version's rows, or an earlier version's."""
-        version = self.version if number is None else self._load(self._version_file(number))
-        if version is None:
-            raise FileNotFoundError(f"{self.path} has no complete version")
-        return self._read(version)
+    def versions(self, after: int = 0) -> Iterator[Version]:
+        """The versions after the one with some number, newest first."""
+        return map(self.numbered, range(self.number, after, -1))
 
-    def read_since(self, writer: str) -> DataFrame:
-        """The rows upserted after a writer's last write. All rows, if it has none or the table was rewritten since."""
-        last = self._last_write(writer).get("number", 0)
-        if _written_as(self.version.folders[-1]) > last:
-            return self.read()
-        later = [folder for folder in self.version.change_folders if _written_as(folder) > last]
-        return self._changed_rows(replace(self.version, change_folders=later)) if later else self.read().limit(0)
+    def read(self, number: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The current version's rows, or an earlier version's. With `parts`, only folders that can hold those."""
+        if self.version is None:
+            raise FileNotFoundError(f"{self.path} has no complete version")
+        version = self.numbered(number or self.number)
+        schema, data = StructType.fromJson(version.schema), f"{self.path}/data"
+        paths = [f"{data}/{folder}" for folder in version.folders if _can_hold(folder, parts)]
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", data).parquet(*paths).selectExpr(*schema.names)
 
     def publish(
         self,
@@ -89,72 +89,42 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
     ) -> Version:
         """Replace the table's contents."""
-        if self.has(label):
-            return self.version
-        folder = self._write(rows, partition_by)
-        whole = Version(self._next_number(), label, rows.schema.jsonValue(), [folder])
-        return self._commit(replace(whole, counters=counters.values() if counters else {}))
+        return self._add([], rows, partition_by, label, counters)
 
     def append(self, rows: DataFrame, label: str | None = None, *, partition_by: Sequence[str] = ()) -> Version:
         """Add rows, leaving the stored ones where they are."""
-        if self.version is None or self.has(label):
-            return self.publish(rows, label, partition_by=partition_by)
-        if self.version.change_folders:
-            raise ValueError(f"{self.path} is kept by key; use upsert")
-        return self._amend(label, None, folders=[*self.version.folders, self._write(rows, partition_by)])
-
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], label: str | None = None, *, counters: Counters | None = None
+        return self._add(self.version.folders if self.version else [], rows, partition_by, label, None)
+
+    def replace_parts(
+        self, parts: Collection[str], rows: DataFrame, label: str | None = None, *, counters: Counters | None = None
+    ) -> Version:
+        """Put `rows`, which have a `part`, in place of what `read` gives for some parts. No other file is touched."""
+        kept = [folder for folder in self.version.folders if not _can_hold(folder, parts)] if self.version else []
+        return self._add(kept, rows, [PART], label, counters)
+
+    def _add(
+        self,
+        kept: list[str],
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        label: str | None,
+        counters: Counters | None,
     ) -> Version:
-        """Insert, replace or delete one row per non-null `key`, writing only those rows."""
         if self.has(label):
             return self.version
-        changes = rows if DELETED in rows.columns else rows.selectExpr("*", f"false AS {DELETED}")
-        if self.version is None:
-            return self.publish(changes.where(f"NOT {DELETED}").drop(DELETED), label, counters=counters)
-        folder = self._write(changes)
-        if len(self.version.change_folders) >= MAX_CHANGE_FOLDERS:
-            folders = [*self.version.change_folders, folder]
-            whole = self._read(replace(self.version, key=list(key), change_folders=folders))
-            return self.publish(whole, label, counters=counters)
-        return self._amend(label, counters, key=list(key), change_folders=[*self.version.change_folders, folder])
-
-    def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
-        reader = self.spark.read.schema(StructType.fromJson(schema)).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths)
-
-    def _read(self, version: Version) -> DataFrame:
-        rows = self._scan(version.folders, version.schema).drop("write")
-        if not version.change_folders:
-            return rows
-        keys = self._scan(version.change_folders, version.schema).selectExpr(*version.key)
-        return self._changed_rows(version).unionByName(rows.join(keys, version.key, "left_anti"))
-
-    def _changed_rows(self, version: Version) -> DataFrame:
-        """Each key's row in the last change folder that has it, unless that deletes it."""
-        written_as = "cast(regexp_substr(write, '[0-9]+') AS int)"
-        newest_first = f"PARTITION BY {', '.join(version.key)} ORDER BY {written_as} DESC"
-        age = f"row_number() OVER ({newest_first})" if len(version.change_folders) > 1 else "1"
-        changes = self._scan(version.change_folders, _with_deleted(version.schema)).selectExpr("*", f"{age} AS _age")
-        return changes.where(f"_age = 1 AND NOT {DELETED}").drop("write", "_age", DELETED)
-
-    def _last_write(self, label: str) -> dict:
-        return self.version.last_writes.get(_writer(label), {}) if self.version else {}
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folders = [*kept, *self._write(rows, partition_by)]
+        schema = (rows.drop(PART) if PART in partition_by else rows).schema.jsonValue()
+        return self._commit(Version(self.number + 1, label, schema, folders, counters.values() if counters else {}))
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         # Named like a partition, so that several partitioned folders can be read in one scan.
-        folder = unique_name(f"write=v{self._next_number()}")
+        folder = unique_name(f"write=v{self.number + 1}")
         rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=list(partition_by) or None)
-        return folder
-
-    def _amend(self, label: str | None, counters: Counters | None, **parts) -> Version:
-        amended = replace(self.version, number=self._next_number(), label=label, **parts)
-        return self._commit(replace(amended, counters=counters.values() if counters else {}))
+        if PART not in partition_by:
+            return [folder]
+        return [f"{folder}/{name}" for name in self._files.names(f"{self.path}/data/{folder}/{PART}=*")]
 
     def _commit(self, version: Version) -> Version:
-        own = {_writer(version.label): {"label": version.label, "number": version.number}} if version.label else {}
-        version = replace(version, last_writes=(self.version.last_writes if self.version else {}) | own)
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
         self.version = version
         return version
@@ -165,18 +135,8 @@ class VersionedTable:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 
-    def _next_number(self) -> int:
-        return self.version.number + 1 if self.version else 1
-
-
-def _with_deleted(schema: dict) -> dict:
-    return StructType.fromJson(schema).add(DELETED, "boolean").jsonValue()
-
-
-def _writer(label: str) -> str:
-    return label.partition("/")[0]
-
 
-def _written_as(folder: str) -> int:
-    """The number of the version that a data folder was written for."""
-    return int(folder.removeprefix("write=v").partition("-")[0])
+def _can_hold(folder: str, parts: Collection[str] | None) -> bool:
+    """A folder that is not divided into parts can hold rows of any."""
+    _, divided, part = folder.partition(f"/{PART}=")
+    return parts is None or (part in parts if divided else bool(parts))

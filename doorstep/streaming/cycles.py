@@ -1,7 +1,8 @@
-"""Upkeep in cycles: ingest, retire, geocode and measure in turn, on one shared listings table.
+"""Upkeep in weekly cycles: ingest, retire, geocode and measure in turn, on one shared listings table.
 
-A cycle delivers whole crawls and whole sweeps, so nothing is ever overturned. Each micro-batch is
-then simply its batch job on the table's current version, and no job needs a log.
+A cycle delivers whole crawls and whole sweeps, so each micro-batch is simply its batch job on the table's
+current version. Rows that land after their week's cycle change the table by the difference that they would
+have made: the weeks since are worked out with and without them, and only what differs is written.
 """
 
 from abc import abstractmethod
@@ -9,16 +10,26 @@ from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from doorstep.functions.dates import utc_week
-from doorstep.functions.sql import exprs
+from doorstep.functions.sql import assign, empty_frame, exprs, struct_of
+from doorstep.incremental.answers import remember_answers
+from doorstep.incremental.intake import Delivery, Intake
 from doorstep.operators import geocoding, probes
 from doorstep.plans import steps
+from doorstep.plans.upkeep import Findings, refreshed_listings
 from doorstep.run import Run
 from doorstep.scaling.joins import lookup, possibly_among
-from doorstep.scaling.staging import measure, side_by_side, stage
+from doorstep.scaling.staging import Sized, measure, side_by_side, stage
+from doorstep.schemas import AD_KEY, BY_AD, UPKEEP_COLUMNS, ddl
+from doorstep.sources.files import Files, Notes
+from doorstep.sources.layouts import LISTINGS
 from doorstep.streaming.job import StreamJob
-from doorstep.streaming.replay import deliver, divide
+from doorstep.streaming.replay import Divided, landing_of
+
+_ANSWERS = "geocode_cycle/answers"
+_VALUES = [name for name in UPKEEP_COLUMNS if name not in AD_KEY]
 
 
 class CycleJob(StreamJob):
@@ -31,16 +42,14 @@ class CycleJob(StreamJob):
         """Do the batch job. `run` sees the current version of every table, and has the clock's time."""
 
     @abstractmethod
-    def by_week(self, rows: DataFrame) -> DataFrame:
-        """The stored feed with the `arrival` that each row belongs to: a Monday, in days since 1970."""
+    def by_week(self, feed: DataFrame, rows: DataFrame) -> DataFrame:
+        """Some rows of a feed with the `arrival` that each belongs to: a Monday, in days since 1970."""
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        run = self.run.at(self.clock())
-        if not run.table(self.output).has_had(label):
-            self.update(run, batch, label)
+    def is_done(self, label: str) -> bool:
+        return self.run.has_written(self.output, label, self.notes)
 
-    def result(self) -> DataFrame:
-        return self.run.at(self.clock()).read(self.output)
+    def process(self, batch: DataFrame, label: str) -> None:
+        self.update(self.run.at(self.clock()), batch, label)
 
 
 class IngestCycle(CycleJob):
@@ -51,7 +60,7 @@ class IngestCycle(CycleJob):
         ads = stage(steps.crawled_ads(run, batch), loaded=steps.ROWS_LOADED)
         steps.merge_ads(run, "ingest", ads, ads.totals["loaded"], label)
 
-    def by_week(self, rows: DataFrame) -> DataFrame:
+    def by_week(self, feed: DataFrame, rows: DataFrame) -> DataFrame:
         weeks = measure(self.run.read("crawls").selectExpr("crawl_id", _arrival("started_at")))
         return lookup(rows, weeks, ["crawl_id"], ["page"], "inner")
 
@@ -63,8 +72,8 @@ class RetireCycle(CycleJob):
     def update(self, run: Run, batch: DataFrame, label: str) -> None:
         steps.retire_ads(run, stage(probes.find_gone_listings(batch)), label)
 
-    def by_week(self, rows: DataFrame) -> DataFrame:
-        weeks = stage(rows.groupBy("sweep_id").agg(*exprs(_arrival("min(probed_at)"))))
+    def by_week(self, feed: DataFrame, rows: DataFrame) -> DataFrame:
+        weeks = stage(feed.groupBy("sweep_id").agg(*exprs(_arrival("min(probed_at)"))))
         return lookup(rows, weeks, ["sweep_id"], ["source_id"], "inner")
 
 
@@ -75,39 +84,119 @@ class GeocodeCycle(CycleJob):
     feeds = ("geocode_responses",)
 
     def update(self, run: Run, batch: DataFrame, label: str) -> None:
-        known, fresh = self.state("answers"), stage(geocoding.geocode_answers(geocoding.latest_responses(batch)))
-        rivals = [possibly_among(known.read(), fresh, ["query_text"])] if known.version else []
-        newest = geocoding.newest_answers(reduce(DataFrame.unionByName, rivals, fresh.frame))
-        known.upsert(newest, ["query_text"], label)
-        steps.locate_ads(run, measure(known.read()), label)
+        steps.locate_ads(run, remember_answers(run.table(_ANSWERS), batch), label)
 
-    def by_week(self, rows: DataFrame) -> DataFrame:
+    def by_week(self, feed: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", _arrival("fetched_at"))
 
 
-def replay_weekly(run: Run) -> DataFrame:
-    """Work the stored feeds off in one cycle per UTC week, stamped with the Monday after it, and return the listings.
-
-    Calling this again with the same output folder resumes where it stopped.
-    """
-    jobs = [kind(run) for kind in (IngestCycle, RetireCycle, GeocodeCycle)]
-    folders = side_by_side(run.spark, *(partial(divide, job, *job.feeds, job.by_week) for job in jobs))
-
-    def mondays() -> str:
-        arrivals = (run.spark.read.schema("arrival int").parquet(folder) for folder in folders)
-        return " ".join(str(day) for (day,) in sorted(reduce(DataFrame.union, arrivals).distinct().collect()))
-
-    def cycle(monday: int) -> str:
-        weekly = run.at(datetime.fromtimestamp(0, UTC) + timedelta(days=monday + 7))
-        for job, folder in zip(jobs, folders):
+class WeeklyCycles:
+    """Works the stored feeds off in one cycle per UTC week, stamped with the Monday after it."""
+
+    name = "weekly_cycles"
+
+    def __init__(self, run: Run):
+        self.run = run
+        self.jobs = [kind(run) for kind in (IngestCycle, RetireCycle, GeocodeCycle)]
+        self.notes = Notes(run.spark, f"{run.output_dir}/{self.name}/notes")
+
+    def catch_up(self) -> DataFrame:
+        """Resume a stopped call, take up the feed files that are new since, and return the listings."""
+        self.run.adopt_listings()
+        intake = Intake(self.run, self.name, [job.feeds[0] for job in self.jobs])
+        for delivery in intake.pending():
+            feeds = side_by_side(self.run.spark, *(partial(_by_week, job, delivery) for job in self.jobs))
+            mondays = sorted({monday for feed in feeds for monday in feed.arrivals})
+            cycled = self.notes.once(f"cycled/{delivery.number}", lambda: sorted(map(int, self.notes.names("starts"))))
+            late = [monday for monday in mondays if cycled and monday <= cycled[-1]]
+            if late:
+                self._revise(delivery, feeds, late, cycled)
+            for monday in mondays[len(late) :]:
+                self.notes.once(f"ends/{monday}", partial(self._cycle, feeds, monday))
+            intake.finish(delivery)
+        return self.jobs[0].result()
+
+    def _cycle(self, feeds: list[Divided], monday: int) -> None:
+        run = self._after(monday)
+        self.notes.once(f"starts/{monday}", lambda: {name: run.table(name).number for name in ("listings", _ANSWERS)})
+        for feed in feeds:
             # Old answers can locate new listings, so geocoding runs even in a week without answers.
-            deliver(type(job)(weekly), dict.fromkeys(job.feeds, folder), monday, isinstance(job, GeocodeCycle))
-        steps.measure_ads(weekly)
-        return weekly.time.isoformat()
-
-    for monday in map(int, jobs[0].note("weeks", mondays).split()):
-        jobs[0].note(f"finished/{monday}", partial(cycle, monday))
-    return jobs[0].result()
+            feed.land(monday, even_if_empty=isinstance(feed.job, GeocodeCycle))
+            type(feed.job)(run).drain(landing_of(feed.job))
+        steps.measure_ads(self._after(monday))
+
+    def _revise(self, delivery: Delivery, feeds: list[Divided], late: list[int], cycled: list[int]) -> None:
+        """Let a delivery's rows of `late` weeks take effect as if they had come in time."""
+        for feed in feeds:
+            for monday in late:
+                feed.land(monday, landing_dir=f"{feed.job.folder}/late")
+        # The version at the start of a week lacks any revision that came later and reached back before that week.
+        first, revised = late[0], [self.notes.read(f"revised/{each}") for each in self.notes.names("revised")]
+        for start, end in sorted(revised, reverse=True):
+            first = start if start < first <= end else first
+        self.notes.once(f"revised/{delivery.number}", lambda: [first, cycled[-1]])
+
+        run, label = self.run.at(self.run.time), f"{self.name}/{delivery.number}"
+        old, new = ([_landed(job, first, delivery.number - back) for job in self.jobs] for back in (1, 0))
+        if not run.has_written("listings", label, self.notes):
+            start = self.notes.read(f"starts/{min(monday for monday in cycled if monday >= first)}")
+            remember_answers(run.table(_ANSWERS), new[-1])
+            outcomes = (partial(self._outcome, *case, start) for case in ((run.trial(), old), (run, new)))
+            _write_difference(run, *side_by_side(run.spark, *outcomes), label)
+
+    def _outcome(self, quarantining: Run, feeds: list[DataFrame], start: dict[str, int]) -> DataFrame:
+        """The listings after the cycles of some feed rows, from the table versions `start`."""
+        run, feeds = self.run.at(self.run.time), [job.by_week(rows, rows) for job, rows in zip(self.jobs, feeds)]
+        listings = measure(run.table("listings").read(start["listings"]).selectExpr(*UPKEEP_COLUMNS))
+        known = [run.table(_ANSWERS).read(start[_ANSWERS])] if start[_ANSWERS] else []
+        weeks = reduce(DataFrame.union, (rows.select("arrival") for rows in feeds)).distinct()
+        for (monday,) in sorted(weeks.collect()):
+            page_attempts, probe_attempts, responses = (rows.where(f"arrival = {monday}") for rows in feeds)
+            fresh = geocoding.geocode_answers(geocoding.latest_responses(responses))
+            findings = Findings(
+                stage(steps.crawled_ads(quarantining, page_attempts)),
+                stage(probes.find_gone_listings(probe_attempts)),
+                stage(geocoding.newest_answers(reduce(DataFrame.unionByName, known, fresh))),
+                run.read("metro_stations"),
+            )
+            refreshed = refreshed_listings(self._after(monday), listings.frame, listings.rows, findings)
+            listings, known = stage(refreshed.selectExpr(*UPKEEP_COLUMNS)), [findings.answers.frame]
+        return listings.frame
+
+    def _after(self, monday: int) -> Run:
+        return self.run.at(datetime.fromtimestamp(0, UTC) + timedelta(days=monday + 7))
+
+
+def _by_week(job: CycleJob, delivery: Delivery) -> Divided:
+    (feed,) = job.feeds
+    return Divided(job, delivery, feed, partial(job.by_week, delivery.read(feed)))
+
+
+def _landed(job: CycleJob, first_week: int, last_delivery: int) -> DataFrame:
+    """A job's rows, in time or late, from some week on and up to some delivery."""
+    spark, (feed,), folders = job.run.spark, job.feeds, []
+    for holder in (f"{landing_of(job)}/{feed}", f"{job.folder}/late/{feed}"):
+        for name in Files(spark, holder).names(f"{holder}/*"):
+            delivery, monday = map(int, name.split("_"))
+            if monday >= first_week and delivery <= last_delivery:
+                folders.append(f"{holder}/{name}")
+    schema = StructType.fromDDL(ddl(feed))
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_frame(spark, schema)
+
+
+def _write_difference(run: Run, old: DataFrame, new: DataFrame, label: str) -> None:
+    """Set the values in which two outcomes differ, and keep all else as it is now. A stored id never changes."""
+    old = old.selectExpr(*AD_KEY, f"{struct_of(_VALUES)} AS old")
+    new = new.selectExpr(*AD_KEY, f"{struct_of(_VALUES)} AS new")
+    differing, table = stage(old.join(new, BY_AD, "full").where("NOT old <=> new")), run.table("listings")
+    rows = differing.frame.join(possibly_among(table.read(), differing, BY_AD), BY_AD, "left")
+    values = {name: f"if(id IS NOT NULL AND new.{name} <=> old.{name}, {name}, new.{name})" for name in _VALUES}
+    values["id"] = "if(new IS NULL, NULL, coalesce(id, new.id))"
+    values["updated_at"] = "if(updated_at = old.updated_at, new.updated_at, greatest(updated_at, new.updated_at))"
+    # An ad can turn out to have been created earlier, so the folders to rewrite are those where the rows lie now.
+    revised = assign(rows, stored_part=LISTINGS.part, **values).selectExpr(*UPKEEP_COLUMNS, "stored_part")
+    changes = stage(revised, parts="collect_set(stored_part)")
+    LISTINGS.patch(table, Sized.of(changes.frame.drop("stored_part"), changes.totals), label, keep="id IS NOT NULL")
 
 
 def _arrival(moment: str) -> str:

@@ -1,43 +1,46 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doorstep.incremental.archive import Archive
 from doorstep.run import Run
 from doorstep.schemas import ddl
-from doorstep.sources.files import Files
+from doorstep.session import session_settings
+from doorstep.sources.files import Files, Notes, unique_name
 from doorstep.sources.versioned import VersionedTable
-from doorstep.streaming.log import Log
 
-# The session setting for the number of parts that a new job divides its keyed logs into, and its default.
-LOG_BUCKETS = "spark.doorstep.logBuckets"
-DEFAULT_LOG_BUCKETS = 8
+# In a streaming plan, the start of the micro-batch. Spark logs it, so a repeated batch has the same.
+# Aggregates over it tell which part of a key's state is new, as long as the clock never runs backwards.
+BATCH_TIME = "unix_millis(current_timestamp())"
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class StreamJob(ABC):
     """Reads Parquet files from `<landing>/<feed>/*` and maintains the table `output` in the run's output folder.
 
     Spark's checkpoint remembers which files each micro-batch had, and every write is labelled with its
-    batch. So after a stop at any point, the unfinished batch is repeated and only its missing writes
-    happen. A batch writes only the rows that it affects.
+    batch. So after a stop at any point, the unfinished batch is repeated and only its missing writes happen.
 
-    No row is too late. What a job must remember of past rows it keeps in a `Log`, not in Spark's state.
-    Listings are stamped with the run's time; a job that keeps running should be given a `clock`.
+    What a job knows of each ad, probe or query is Spark's keyed state: streaming aggregates in update mode,
+    which combine before the shuffle and hand on only the keys of the batch. No watermark is set, so no row
+    is too late. Listings are stamped with the run's time; a job that keeps running should be given a `clock`.
     """
 
     name: str
     feeds: tuple[str, ...]
     output: str
-    output_mode = "append"
 
     def __init__(self, run: Run, clock: Callable[[], datetime] | None = None):
         self.run = run
         self.clock = clock or (lambda: run.time)
+        self.folder = f"{run.output_dir}/{self.name}"
+        self.notes = Notes(run.spark, f"{self.folder}/notes")
 
     def set_up(self) -> None:
         """Whatever must be done before the first micro-batch. Doing it again is harmless."""
@@ -48,78 +51,107 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:
-        """Write one micro-batch's effects, labelling each write."""
+        """Write one micro-batch's effects, labelling each write. A batch that comes from state must be read once."""
+
+    def is_done(self, label: str) -> bool:
+        """Whether a batch that Spark repeats had made all its writes before the stop."""
+        return self.table.has(label)
 
     def result(self) -> DataFrame:
         """The output as of the last complete micro-batch."""
+        self.table.catch_up()
         return self.table.read()
 
-    def start(self, landing_dir: str, max_files: int | None = None, **trigger) -> StreamingQuery:
-        """Start or resume the query. `trigger` is as for `DataStreamWriter.trigger`."""
-        self.set_up()
-        options = {"maxFilesPerTrigger": max_files} if max_files else {}
-        feeds = [
-            self.run.spark.readStream.schema(ddl(feed)).options(**options).parquet(f"{landing_dir}/{feed}/*")
-            for feed in self.feeds
-        ]
-        writer = (
-            self.prepare(*feeds)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.run.output_dir}/{self.name}/checkpoint")
-            .foreachBatch(lambda batch, number: self.process(batch, self.label(number)))
-        )
-        return (writer.trigger(**trigger) if trigger else writer).start()
-
-    def drain(self, landing_dir: str, max_files: int | None = None) -> None:
-        """Process all that has landed since the last time, then stop."""
-        self.start(landing_dir, max_files, availableNow=True).awaitTermination()
-
-    def label(self, number: int) -> str:
-        return f"{self.name}/{number}"
+    def start(self, landing_dir: str, max_files: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Start or resume the job's queries. `trigger` is as for `DataStreamWriter.trigger`."""
+        return [(each.trigger(**trigger) if trigger else each).start() for each in self._ready(landing_dir, max_files)]
+
+    def drain(self, landing_dir: str, max_files: int | None = None) -> list[StreamingQuery]:
+        """Process all that has landed since the last time, and return the stopped queries with their progress."""
+        queries = []
+        for writer in self._ready(landing_dir, max_files):
+            queries.append(writer.trigger(availableNow=True).start())
+            queries[-1].awaitTermination()
+        return queries
 
     @property
     def table(self) -> VersionedTable:
         return self.run.table(self.output)
 
-    def state(self, name: str) -> VersionedTable:
+    def own_table(self, name: str) -> VersionedTable:
         """A table that only this job uses."""
         return self.run.table(f"{self.name}/{name}")
 
-    def log(self, name: str, part: str) -> Log:
-        """A log that only this job uses."""
-        return Log(self.run.spark, f"{self.run.output_dir}/{self.name}/{name}", part)
+    def archive(self, name: str, part: str) -> Archive:
+        """An archive that only this job uses."""
+        return Archive(self.run.spark, f"{self.folder}/{name}", part)
 
-    def keyed_log(self, name: str, *key: str) -> Log:
-        """A log in which the rows of one key share a part."""
-        return self.log(name, f"pmod(xxhash64({', '.join(key)}), {self.buckets})")
+    def post(self, topic: str, name: str, rows: Callable[[], DataFrame]) -> None:
+        """Land rows in one of the job's own folders for `follow` to read, whole and once under each name."""
 
-    @cached_property
-    def buckets(self) -> int:
-        """The parts of a keyed log. The number is fixed when the job first runs, since it decides where rows lie."""
-        return int(self.note("log-buckets", lambda: self.run.spark.conf.get(LOG_BUCKETS, str(DEFAULT_LOG_BUCKETS))))
+        def write() -> str:
+            draft = f"drafts/{unique_name(topic)}"
+            rows().write.parquet(f"{self.folder}/{draft}")
+            return draft
 
-    def note(self, name: str, make: Callable[[], str]) -> str:
-        """A text that is made once, and is the same after every restart."""
-        path = f"{self.run.output_dir}/{self.name}/{name}"
-        files = Files(self.run.spark, path)
-        if not files.exists(path):
-            files.create_text(path, make())
-        return files.read_text(path)
+        files, written = Files(self.run.spark, self.folder), self.notes.once(f"{topic}/{name}", write)
+        if files.exists(f"{self.folder}/{written}"):
+            files.rename(f"{self.folder}/{written}", f"{self.folder}/{topic}/{name}")
 
+    def follow(self, topic: str, schema: str) -> DataFrame:
+        """The stream of all that is posted to a topic."""
+        return self.run.spark.readStream.schema(schema).parquet(f"{self.folder}/{topic}/*")
 
-class AggregateJob(StreamJob):
-    """A job whose output is a streaming aggregate: the groups that a batch changes are upserted by `key`."""
+    def _ready(self, landing_dir: str, max_files: int | None) -> list[DataStreamWriter]:
+        self.set_up()
+        reader = self.run.spark.readStream.options(**{"maxFilesPerTrigger": max_files} if max_files else {})
+        return self._writers(*(reader.schema(ddl(feed)).parquet(f"{landing_dir}/{feed}/*") for feed in self.feeds))
 
-    key: Sequence[str]
-    output_mode = "update"
+    def _writers(self, *feeds: DataFrame) -> list[DataStreamWriter]:
+        def take(batch: DataFrame, number: int) -> None:
+            if self.is_done(label := f"{self.name}/{number}"):
+                _read_through(batch)
+            else:
+                self.process(batch, label)
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        if self.table.has(label):
-            # Spark saves a batch's state only as the batch is read, so a repeated one must still be read.
-            batch.write.format("noop").mode("append").save()
-        self.table.upsert(batch, self.key, label)
+        return [self._writer(self.prepare(*feeds), "checkpoint", take)]
+
+    def _writer(self, rows: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        def adaptively(batch: DataFrame, number: int) -> None:
+            # A query with state runs without adaptive execution, which the batch's own joins and writes rely on.
+            with session_settings(batch.sparkSession, {_ADAPTIVE: self.run.spark.conf.get(_ADAPTIVE)}):
+                take(batch, number)
+
+        writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/{checkpoint}")
+        return writer.foreachBatch(adaptively)
+
+
+class RelayJob(StreamJob):
+    """A job of two queries, for facts that are settled under one key and summed up under another.
+
+    The first query reads the feeds and posts its `news`. The second reads those in place of the feeds.
+    """
+
+    news_schema: str
+
+    def settle(self, *feeds: DataFrame) -> DataFrame:
+        """The first query's streaming plan."""
+        return feeds[0]
+
+    def news(self, batch: DataFrame, number: int) -> DataFrame:
+        """What a micro-batch of the first query has to tell the second."""
+        return batch
+
+    def _writers(self, *feeds: DataFrame) -> list[DataStreamWriter]:
+        def pass_on(batch: DataFrame, number: int) -> None:
+            if self.notes.has(f"news/{number}"):
+                _read_through(batch)
+            self.post("news", str(number), lambda: self.news(batch, number))
+
+        first = self._writer(self.settle(*feeds), "first_checkpoint", pass_on)
+        return [first, *super()._writers(self.follow("news", self.news_schema))]
 
 
-def batch_number(label: str) -> int:
-    """The number of the micro-batch that `StreamJob.label` gave this label."""
-    return int(label.rpartition("/")[2])
+def _read_through(batch: DataFrame) -> None:
+    """Spark saves a batch's state only as the batch is read, so a repeated one must still be read."""
+    batch.write.format("noop").mode("append").save()

@@ -1,267 +1,309 @@
 """Streams that keep the listings table current, taking turns with each other and with the batch jobs.
 
-Each job changes only its own columns of the table's current version. A late row can overturn an
-earlier one: a first attempt that turns up after the second, or a newer geocoder answer. So a job logs,
-per listing, the `cause` that it acted on and its columns before and after. When the cause changes, it
-takes back what still stands of that effect and applies the new cause. While the cause stays the same it
-leaves the listing alone, whatever other jobs do to it.
+Each job keeps one row of fixed size per ad, probe or query in Spark's state, and changes only its own
+columns of the table's current version. It acts on news alone: a row that tells it nothing new leaves the
+listing as other jobs have made it. A late row can overturn an earlier one, such as a first attempt that
+turns up after the second. What a listing held before is then read from the table's version of that time.
 """
 
 from abc import abstractmethod
-from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
-
-from doorstep.functions.sql import assign, case, exprs, instant, quote, struct_of
-from doorstep.operators import crawls, geocoding, loading, offers, pages, probes, stations
-from doorstep.operators.attempts import DECIDES_PAGE, DECIDES_PROBE
-from doorstep.operators.cleaning import CLEAN_COLUMNS, clean_offers
+from pyspark.sql.types import StructType
+
+from doorstep.functions.numbers import stored_as
+from doorstep.functions.sql import assign, case, empty_frame, exprs, instant, quote, struct_of
+from doorstep.incremental.crawls import CrawlWalks, Places
+from doorstep.operators import geocoding, loading, probes, stations
+from doorstep.operators.attempts import DECIDES_PROBE, MAX_ATTEMPTS
+from doorstep.operators.cleaning import CLEAN_COLUMNS
 from doorstep.scaling.joins import lookup, possibly_among
-from doorstep.scaling.staging import Sized, measure, side_by_side, stage
-from doorstep.schemas import AD_KEY, BY_AD, LISTING_COLUMNS, TABLES
-from doorstep.sources.versioned import DELETED
-from doorstep.streaming.job import StreamJob, batch_number
-from doorstep.streaming.log import Log
+from doorstep.scaling.staging import Sized, stage
+from doorstep.schemas import AD_KEY, BY_AD, LISTING_COLUMNS, TABLES, UPKEEP_COLUMNS
+from doorstep.sources.files import Files
+from doorstep.sources.layouts import LISTINGS
+from doorstep.streaming.job import BATCH_TIME, RelayJob, StreamJob
 
-_ANSWER = ["crawl_id", "page", "attempt"]
+_VALUES = [name for name in UPKEEP_COLUMNS if name not in (*AD_KEY, "updated_at")]
+_OFFERED = CLEAN_COLUMNS[2:]
 
 
 class ListingStream(StreamJob):
-    """A job that sets the columns `owned`, and `updated_at`, of the output folder's listings."""
+    """A job that sets some columns, and `updated_at`, of the output folder's listings."""
 
     output = "listings"
-    owned: Sequence[str]
 
     def set_up(self) -> None:
         """Copy the listings from the input folder, unless the output folder has them."""
-        self.table.catch_up()
-        if not self.table.version:
-            self.table.publish(self.run.read("listings"))
+        self.run.adopt_listings()
+        self.notes.once("first_version", lambda: self.table.number)
 
-    @abstractmethod
-    def causes(self, batch: DataFrame, label: str) -> DataFrame:
-        """For each ad that a batch may concern, the `cause`: what all that has arrived says about it."""
+    @cached_property
+    def first_version(self) -> int:
+        """The table's version when this job was first started."""
+        return self.notes.read("first_version")
 
     @abstractmethod
-    def apply(self, listings: DataFrame) -> DataFrame:
-        """Let each row's `cause` take effect. An ad that is not in the table, or is to leave it, has a null `id`."""
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The listings that a batch of state rows changes. One that is to leave the table has a null `id`."""
+
+    def is_done(self, label: str) -> bool:
+        return self.run.has_written(self.output, label, self.notes)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.table.catch_up()
-        # The listings are written last, so a batch that has reached them is complete.
-        if self.table.has_had(label):
-            return
-        causes, number = self._effects.stage(self.causes(batch, label)), batch_number(label)
-        logged = self._read_effects(causes.totals["parts"], causes.frame.schema["cause"]).where(f"batch < {number}")
-        compared = causes.frame.join(_last_effects(possibly_among(logged, causes, BY_AD)), BY_AD, "left")
-        due = compared.where("NOT cause <=> last.cause")
-        rows = possibly_among(self.table.read(), causes, BY_AD).join(due, BY_AD, "right")
-
-        own = struct_of([*self.owned, "updated_at"])
-        undone = self._undo(assign(rows, stored=own))
-        revised = stage(assign(self.apply(assign(undone, before=own)), after=own).drop("last"))
-        effects = revised.frame.selectExpr(*AD_KEY, f"{number}L AS batch", "before", "after", "cause")
-        self._effects.append(revised.narrowed(effects))
-        changes = revised.frame.where("after != stored").selectExpr(*LISTING_COLUMNS, f"id IS NULL AS {DELETED}")
-        self.table.upsert(changes, BY_AD, label)
-
-    def _undo(self, listings: DataFrame) -> DataFrame:
-        """Take the `last` effect back, in the columns that still hold what it wrote."""
-        stands = {name: f"(last IS NOT NULL AND {name} <=> last.after.{name})" for name in self.owned}
-        restored = {name: f"if({stands[name]}, last.before.{name}, {name})" for name in self.owned}
-        alters = " OR ".join(f"NOT {restored[name]} <=> {name}" for name in self.owned)
-        stamp = case({"stored = last.after": "last.before.updated_at", alters: instant(self.clock())}, "updated_at")
-        return assign(listings, **restored, updated_at=stamp)
-
-    @property
-    def _effects(self) -> Log:
-        return self.keyed_log("effects", *AD_KEY)
-
-    def _read_effects(self, parts: Iterable[int], *more: StructField) -> DataFrame:
-        own = f"struct<{', '.join(f'{name}: {TABLES["listings"][name]}' for name in (*self.owned, 'updated_at'))}>"
-        schema = StructType.fromDDL(f"source string, source_id string, batch bigint, before {own}, after {own}")
-        return self._effects.read(StructType([*schema, *more]), parts)
-
-
-def _last_effects(effects: DataFrame) -> DataFrame:
-    return effects.groupBy(*BY_AD).agg(*exprs(f"max_by({struct_of(effects.columns)}, batch) AS last"))
-
-
-class IngestListings(ListingStream):
+        if (changes := LISTINGS.stage(self.changes(batch))).rows:
+            LISTINGS.patch(self.table, changes, label, keep="id IS NOT NULL")
+
+    def stage_ads(self, ads: DataFrame) -> Sized:
+        """Stage ads of the crawled site for `with_listings`. Each has a past `version` to look it up in, or null."""
+        ends = {end: f"coalesce({end}(source_id), '')" for end in ("min", "max")}
+        return stage(ads, versions="collect_set(version)", **ends)
+
+    def with_listings(self, ads: Sized) -> DataFrame:
+        """The ads with their listings' current columns, and with those of their `version` as the struct `before`.
+
+        Either is null if the ad has no listing there. Files of other sources or ranges of ids are skipped.
+        """
+        site, ends = quote(self.run.site.source), [quote(ads.totals[end]) for end in ("min", "max")]
+        nearby = f"source = {site} AND source_id BETWEEN {ends[0]} AND {ends[1]}"
+
+        def stored(number: int | None) -> DataFrame:
+            return possibly_among(self.table.read(number).where(nearby), ads, BY_AD).selectExpr(*UPKEEP_COLUMNS)
+
+        before, versions = struct_of([*_VALUES, "updated_at"]), ads.totals["versions"]
+        rows = ads.frame.join(stored(None), BY_AD, "left")
+        past = [stored(at).selectExpr(*AD_KEY, f"{at} AS version", f"{before} AS before") for at in versions]
+        if not past:
+            return assign(rows, before=f"if(false, {before}, NULL)")
+        return rows.join(reduce(DataFrame.union, past), [*BY_AD, "version"], "left")
+
+    def stamped(self, listings: DataFrame, undone: str) -> DataFrame:
+        """Stamp the listings with the clock's time, but for `undone` ones that are just as they were `before`."""
+        traceless = " AND ".join([undone, *(f"{name} <=> before.{name}" for name in _VALUES)])
+        return assign(listings, updated_at=f"if({traceless}, before.updated_at, {instant(self.clock())})")
+
+
+class IngestListings(RelayJob, ListingStream):
     """Merges crawls as their pages land, in any order.
 
-    Each page is parsed and cleaned once, into a log by crawl. A batch re-walks only the crawls that it
-    touches, logs by ad what they now yield, and re-folds only the ads for which that has changed.
+    The first query walks the crawls that a batch touches, and posts the offers that they gained or lost.
+    The second keeps, per ad, the offers of its earliest and latest crawl and its latest address. A minimum
+    or maximum cannot forget an offer. So an ad that loses one starts a new `generation`, which outranks the
+    old and in which its remaining offers are posted again.
     """
 
     name = "ingest_stream"
     feeds = ("page_attempts",)
-    owned = ("id", "created_at", *CLEAN_COLUMNS[2:])
-
-    def prepare(self, page_attempts: DataFrame) -> DataFrame:
-        return page_attempts.where(DECIDES_PAGE)
-
-    def causes(self, batch: DataFrame, label: str) -> DataFrame:
-        log = self.keyed_log("pages", "crawl_id")
-        arrived = log.add(self._cleaned(batch))
-        touched = stage(arrived.frame.selectExpr("crawl_id", "max_pages").distinct())
-        logged = crawls.with_crawl(log.around(arrived).drop("max_pages"), touched)
-        logged = logged.join(stage(_overturned_answers(logged)).hinted, _ANSWER, "left")
-        causes, _ = side_by_side(
-            self.run.spark,
-            lambda: self._fold_again(_yields(logged, touched), batch_number(label)),
-            lambda: self._quarantine(logged, label),
+    news_schema = "crawl_id bigint, generation bigint, change string, arrived_at timestamp, " + ", ".join(
+        f"{name} {TABLES['listings'][name]}" for name in CLEAN_COLUMNS
+    )
+
+    def news(self, batch: DataFrame, number: int) -> DataFrame:
+        walks, settings = CrawlWalks(self.run, self.name), self.run.read("crawls")
+        moved = walks.advance(number, batch, settings, touched=batch)
+        sides = "inline(array(struct('gained' AS change, place), struct('lost' AS change, was AS place)))"
+        changed = moved.offers.frame.selectExpr("crawl_id", "offer_id", sides).where("place IS NOT NULL")
+        offers = walks.cleaned(Places(moved.offers.narrowed(changed), moved.crawls))
+
+        withdrawals = self.archive("withdrawals", "0")
+        if moved.offers.totals["withdrawn"]:
+            shaken = stage(changed.where("change = 'lost'").select("offer_id").distinct())
+            withdrawals.append(shaken.frame.selectExpr("offer_id", f"{number}L AS generation"))
+            offers = offers.unionByName(walks.cleaned(walks.standing(shaken, settings)), allowMissingColumns=True)
+        generations = (
+            withdrawals.read(StructType.fromDDL("offer_id bigint, generation bigint"))
+            .groupBy("offer_id")
+            .agg(*exprs("max(generation) AS generation"))
         )
-        return causes
-
-    def apply(self, listings: DataFrame) -> DataFrame:
+        numbers = {name: stored_as(name, kind) for name, kind in loading.NUMBER_TYPES.items()}
+        dated = assign(offers.join(generations, "offer_id", "left"), arrived_at=instant(self.clock()), **numbers)
+        return dated.selectExpr(*StructType.fromDDL(self.news_schema).names)
+
+    def prepare(self, news: DataFrame) -> DataFrame:
+        def standing(columns: list[str], rank: str, where: str = "true") -> str:
+            """Some columns of the offer that ranks highest in the ad's newest generation."""
+            counts = f"NOT change <=> 'lost' AND {where}"
+            offer = f"if({counts}, {struct_of(['crawl_id', *columns])}, NULL)"
+            return f"max_by({offer}, struct(generation, if({counts}, {rank}, NULL) AS rank))"
+
+        def last(change: str, *columns: str, where: str = "true") -> str:
+            """The greatest of some columns among the last batch's offers with this change."""
+            return f"max(if(change = '{change}' AND {where}, {struct_of(['batch_time', *columns])}, NULL))"
+
+        state = {
+            "earliest": standing(loading.SET_ON_INSERT, "~crawl_id"),
+            "latest": standing(loading.SET_BY_EVERY_SIGHTING, "crawl_id"),
+            "addressed": standing(["address_raw"], "crawl_id", where="address_raw IS NOT NULL"),
+            "gained_early": last("gained", "~crawl_id AS age"),
+            "gained_late": last("gained", "crawl_id"),
+            "gained_address": last("gained", "crawl_id", where="address_raw IS NOT NULL"),
+            "lost": last("lost", "crawl_id", "status"),
+            "met": f"min(struct(batch_time, {self.table.number} AS version))",
+            "arrived_at": "min(arrived_at)",
+        }
+        ads = assign(news, batch_time=BATCH_TIME).groupBy(*BY_AD)
+        ads = ads.agg(*exprs(*(f"{value} AS {name}" for name, value in state.items())))
+        return assign(
+            assign(ads, now=BATCH_TIME, known=f"met.batch_time < {BATCH_TIME}"),
+            new_earliest="known AND gained_early.batch_time = now AND ~gained_early.age <= earliest.crawl_id",
+            new_latest="gained_late.batch_time = now AND gained_late.crawl_id >= latest.crawl_id",
+            new_address="gained_address.batch_time = now AND gained_address.crawl_id >= addressed.crawl_id",
+            gained="gained_late.batch_time = now",
+            lost="if(lost.batch_time = now, lost, NULL)",
+        ).drop("gained_early", "gained_late", "gained_address", "now", "known")
+
+    def changes(self, batch: DataFrame) -> DataFrame:
         """A new ad counts as created when a crawl first yielded it, so inserting it again gives it the same id."""
-        dated = assign(listings, seen="cause.seen", created_at="coalesce(created_at, cause.arrived_at)")
-        merged = loading.apply_sightings(dated, self.clock())
-        return assign(merged, id="if(before.id IS NULL AND seen IS NULL, NULL, id)").drop("seen")
-
-    def _cleaned(self, page_attempts: DataFrame) -> DataFrame:
-        """One row per offer of the batch's deciding answers, and one for each such answer without offers."""
-        site = self.run.site
-        settings = measure(self.run.read("crawls").selectExpr("crawl_id", "max_pages", *crawls.SETTINGS))
-        resolved = pages.resolve_page_attempts(page_attempts, settings.hinted)
-        scanned = pages.scan_offer_pages(resolved, keep_bad_pages=True)
-        cleaned = clean_offers(crawls.with_crawl(offers.normalize_offers(scanned, site), settings), site)
-        origin = [*_ANSWER, "pos", "max_pages"]
-        return cleaned.selectExpr(*origin, "offer_id", "reject_reason", "offer_json", *CLEAN_COLUMNS)
-
-    def _quarantine(self, logged: DataFrame, label: str) -> None:
-        """Set the deciding answers' invalid offers aside, and withdraw those of overturned answers."""
-        lowest = f"min(struct(attempt, reject_reason, offer_json, overturned IS TRUE AS {DELETED})) AS lowest"
-        rejected = logged.where("reject_reason IS NOT NULL").groupBy(*offers.POSITION).agg(*exprs(lowest))
-        columns = rejected.selectExpr("*", "lowest.*").select(*offers.REJECTED_COLUMNS, DELETED)
-        quarantine = self.run.table("rejected_offers")
-        quarantine.catch_up()
-        quarantine.upsert(columns, offers.POSITION, label)
-
-    def _fold_again(self, yields: DataFrame, number: int) -> DataFrame:
-        """The net effect of all crawls on each ad for which some crawl's yield is news."""
-        log, key = self.keyed_log("yields", *AD_KEY), [*BY_AD, "crawl_id"]
-        walked = log.stage(yields.selectExpr("*", f"{number}L AS batch", f"{instant(self.clock())} AS arrived_at"))
-
-        def latest(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*key).agg(*exprs("max_by(offer, batch) AS known", "min(arrived_at) AS first_at"))
-
-        earlier = latest(possibly_among(log.around(walked).where(f"batch < {number}"), walked, key))
-        news = log.add(walked.frame.join(earlier, key, "left").where("NOT offer <=> known").drop("known", "first_at"))
-        current = latest(log.around(news).join(news.hinted.select(*BY_AD), BY_AD, "left_semi"))
-        folded = loading.fold_sightings(current.where("known IS NOT NULL").selectExpr(*key, "known.*"), ["crawl_id"])
-        # A later crawl is a new cause even if it brings the same values: the ad has been seen again.
-        newest = "max(if(known IS NULL, NULL, crawl_id)) AS newest_crawl"
-        ads = current.groupBy(*BY_AD).agg(*exprs("min(first_at) AS arrived_at", newest))
-        return ads.join(folded, BY_AD, "left").selectExpr(*AD_KEY, "struct(seen, newest_crawl, arrived_at) AS cause")
-
-
-def _overturned_answers(logged: DataFrame) -> DataFrame:
-    """The logged answers for whose page a lower attempt has arrived too."""
-    overturned = "attempt > min(attempt) OVER (PARTITION BY crawl_id, page) AS overturned"
-    return logged.where("coalesce(pos, 0) = 0").selectExpr(*_ANSWER, overturned).where("overturned").distinct()
-
-
-def _yields(logged: DataFrame, touched: Sized) -> DataFrame:
-    """For each crawl and each ad on any of its pages, the `offer` that counts, or null if none does."""
-    stops = stage(crawls.stop_pages(logged.where("overturned IS NULL"), touched.frame))
-    counts = "overturned IS NULL AND page >= 1 AND page < stop_page"
-    first = f"min_by({struct_of(CLEAN_COLUMNS[2:])}, struct(page, pos)) FILTER (WHERE {counts}) AS offer"
-    valid = crawls.with_crawl(logged.where("offer_id IS NOT NULL"), stops)
-    return valid.groupBy(*BY_AD, "crawl_id").agg(*exprs(first))
-
-
-class RetireListings(ListingStream):
-    """Deactivates listings as probe answers arrive, and reactivates one whose 404 a lower attempt overturns."""
+        version = case({"lost IS NOT NULL": "met.version", "new_earliest": str(self.first_version)})
+        rows = assign(
+            self.with_listings(self.stage_ads(assign(batch, version=version))),
+            ours="id IS NULL OR (version IS NOT NULL AND before IS NULL AND created_at = arrived_at)",
+            displaced="lost.crawl_id >= coalesce(latest.crawl_id, lost.crawl_id)",
+        )
+
+        def refreshed(name: str, restorable: str = "displaced") -> str:
+            fallback = case({"latest IS NOT NULL": f"latest.{name}", "before IS NOT NULL": f"before.{name}"}, name)
+            return case({"new_latest OR id IS NULL": f"latest.{name}", restorable: fallback}, name)
+
+        addresses = {
+            "new_address OR id IS NULL": "addressed.address_raw",
+            "lost IS NOT NULL": "coalesce(addressed.address_raw, before.address_raw)",
+        }
+        merged = assign(
+            rows,
+            **{name: f"if(ours, earliest.{name}, {name})" for name in loading.SET_ON_INSERT},
+            price_original=refreshed("price_original"),
+            price_uzs_normalized=refreshed("price_uzs_normalized"),
+            # A status that another job has set since the lost offer stays.
+            status=refreshed("status", restorable="displaced AND (status = lost.status OR gained)"),
+            address_raw=case(addresses, "address_raw"),
+            created_at="coalesce(created_at, arrived_at)",
+        )
+        merged = self.stamped(loading.assign_row_ids(merged, self.clock()), undone="latest IS NULL")
+        kept_id = "if(ours AND latest IS NULL, NULL, id) AS id"
+        return merged.selectExpr(*AD_KEY, kept_id, *_OFFERED, "created_at", "updated_at")
+
+
+class RetireListings(RelayJob, ListingStream):
+    """Deactivates listings as probe answers arrive, and reactivates one whose only 404 a lower attempt overturns.
+
+    The first query keeps each probe's attempts, and posts +1 when a 404 comes to decide it and -1 when that
+    is overturned. The second sums those up per ad.
+    """
 
     name = "retire_stream"
     feeds = ("probe_attempts",)
-    owned = ("status",)
-
-    def prepare(self, probe_attempts: DataFrame) -> DataFrame:
-        return probe_attempts.where(DECIDES_PROBE)
-
-    def causes(self, batch: DataFrame, label: str) -> DataFrame:
-        """The cause is the newest sweep that found the ad gone. Only an id that has ever answered 404 has one."""
-        log = self.keyed_log("answers", "source_id")
-        arrived = log.add(probes.decide_probes(batch))
-        return (
-            possibly_among(log.around(arrived), arrived, ["source_id"])
-            .groupBy("sweep_id", "source_id")
-            .agg(*exprs(f"min_by({probes.GONE}, attempt) AS gone", f"any({probes.GONE}) AS suspect"))
-            .where("suspect")
-            .groupBy("source_id")
-            .agg(*exprs("max(if(gone, sweep_id, NULL)) AS cause"))
-            .selectExpr(f"{quote(self.run.site.source)} AS source", "*")
+    news_schema = "source_id string, change int"
+
+    def settle(self, probe_attempts: DataFrame) -> DataFrame:
+        attempts = range(1, MAX_ATTEMPTS + 1)
+        arrivals = (f"min(if(attempt = {each}, batch_time, NULL)) AS arrived_{each}" for each in attempts)
+        answers = (f"any(attempt = {each} AND {probes.GONE}) AS gone_{each}" for each in attempts)
+        decisive = assign(probe_attempts.where(DECIDES_PROBE), batch_time=BATCH_TIME)
+        state = decisive.groupBy("sweep_id", "source_id").agg(*exprs(*arrivals, *answers))
+        is_gone, was_gone = (
+            case({f"arrived_{each} {when}": f"cast(gone_{each} AS int)" for each in attempts}, "0")
+            for when in ("IS NOT NULL", f"!= {BATCH_TIME}")
+        )
+        return state.selectExpr("source_id", f"{is_gone} - {was_gone} AS change").where("change != 0")
+
+    def prepare(self, news: DataFrame) -> DataFrame:
+        found = "max(if(change > 0, batch_time, NULL)) AS found_at"
+        ads = assign(news, batch_time=BATCH_TIME).groupBy("source_id")
+        ads = ads.agg(*exprs("sum(change) > 0 AS gone", found, f"min({self.table.number}) AS met"))
+        return ads.where(f"found_at = {BATCH_TIME} OR NOT gone").selectExpr(
+            f"{quote(self.run.site.source)} AS source", "source_id", "gone", "if(gone, NULL, met) AS version"
         )
 
-    def apply(self, listings: DataFrame) -> DataFrame:
-        gone = f"cause IS NOT NULL AND {probes.is_active_on(self.run.site)}"
-        return loading.update_listings(listings, gone, self.clock(), status="'inactive'")
+    def changes(self, batch: DataFrame) -> DataFrame:
+        due = "if(gone, status = 'active', status = 'inactive' AND coalesce(before.status, 'active') = 'active')"
+        rows = assign(self.with_listings(self.stage_ads(batch)).where(due), status="if(gone, 'inactive', 'active')")
+        return self.stamped(rows, undone="NOT gone").selectExpr(*AD_KEY, "status", "created_at", "updated_at")
 
     def result(self) -> DataFrame:
-        """The listings, with `retired` true for those that are inactive by this stream's doing."""
-        effects = _last_effects(self._read_effects(range(self.buckets)))
-        retired = "(last.before.status != status AND last.after.status = status) IS TRUE AS retired"
-        return super().result().join(effects, BY_AD, "left").selectExpr(*LISTING_COLUMNS, retired)
+        """The listings, with `retired` true for those that are gone, and inactive since this stream began."""
+        listings, spark, schema = super().result(), self.run.spark, StructType.fromDDL(self.news_schema)
+        posted = Files(spark, self.folder).exists(f"{self.folder}/news")
+        news = spark.read.schema(schema).parquet(f"{self.folder}/news/*") if posted else empty_frame(spark, schema)
+        sums = news.groupBy("source_id").agg(*exprs("sum(change) > 0 AS gone"))
+        gone = assign(sums, source=quote(self.run.site.source))
+        at_first = self.table.read(self.first_version).selectExpr(*AD_KEY, "status AS first_status")
+        retired = "(gone AND status = 'inactive' AND NOT first_status <=> 'inactive') IS TRUE AS retired"
+        return listings.join(gone.join(at_first, BY_AD, "left"), BY_AD, "left").selectExpr(*LISTING_COLUMNS, retired)
 
 
 class GeocodeListings(ListingStream):
     """Locates waiting listings and measures their metro distance as geocoder answers arrive.
 
-    The answers and the waiting listings are both logged by query. A batch enrols the listings that other
-    jobs have written since the last one, and then looks only at the queries with news on either side.
+    The state is the newest answer to each query. A listing may come long after the answer that locates it.
+    So whenever another job has written the listings, the waiting ones' queries are posted as questions, and
+    the state replies to them as to any other row of their key. A listing that had no answer when this job
+    was first started keeps following the newest answer to its query.
     """
 
     name = "geocode_stream"
     feeds = ("geocode_responses",)
-    owned = tuple(geocoding.SET_BY_GEOCODING)
-
-    def causes(self, batch: DataFrame, label: str) -> DataFrame:
-        answers, waiting = self.keyed_log("answers", "query_text"), self.keyed_log("waiting", "query_text")
-        candidates = geocoding.geocode_candidates(self.table.read_since(self.name), self.run.site)
-        entry = [*AD_KEY, "query_text", f"{batch_number(label)}L AS enrolled"]
-        answered, enrolled = side_by_side(
-            self.run.spark,
-            lambda: answers.add(geocoding.geocode_answers(geocoding.latest_responses(batch))),
-            lambda: waiting.add(geocoding.build_geocode_queries(candidates).selectExpr(*entry)),
+
+    def set_up(self) -> None:
+        super().set_up()
+        self._ask()
+
+    def prepare(self, responses: DataFrame) -> DataFrame:
+        questions = self.follow("questions", "query_text string")
+        rows = assign(geocoding.geocode_answers(responses), batch_time=BATCH_TIME)
+        newest = "max_by(struct(outcome, found, batch_time), struct(lookup_id, -batch_time)) AS newest"
+        state = rows.unionByName(questions, allowMissingColumns=True).groupBy("query_text")
+        return state.agg(*exprs(newest, "min(batch_time) AS first_time")).selectExpr(
+            "query_text",
+            "coalesce(newest.outcome, 'pending') AS outcome",
+            "newest.found",
+            f"newest.batch_time = {BATCH_TIME} AND first_time < newest.batch_time AS supersedes",
         )
-        parts = {*answered.totals["parts"], *enrolled.totals["parts"]}
-        queries = answered.frame.select("query_text").union(enrolled.frame.select("query_text")).distinct()
-        newest = geocoding.newest_answers(answers.read(answered.frame.schema, parts).join(queries, "query_text"))
-        asked = waiting.read(enrolled.frame.schema, parts)
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        self._ask()
+        super().process(batch, label)
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        answers, now, own = stage(batch, superseding="count_if(supersedes)"), self.clock(), geocoding.SET_BY_GEOCODING
+        waiting = geocoding.needs_geocoding(self.run.site)
+        concerned = f"source = {quote(self.run.site.source)}" if answers.totals["superseding"] else waiting
+        asking = geocoding.build_geocode_queries(self.table.read().where(concerned))
         # No answer will ever arrive for a listing that has nothing to ask.
-        speechless = enrolled.frame.where("query_text IS NULL").selectExpr("*", "'not_found' AS outcome")
-        return (
-            lookup(asked, stage(newest), ["query_text"], AD_KEY, "inner")
-            .unionByName(speechless, allowMissingColumns=True)
-            .groupBy(*BY_AD, "query_text")
-            .agg(*exprs("max(struct(enrolled, query_text, outcome, found)) AS cause"))
-            .drop("query_text")
+        outcome = "if(query_text IS NULL, 'not_found', outcome) AS outcome"
+        ads = (
+            lookup(asking, answers, ["query_text"], ["id"])
+            .where(f"if({waiting}, query_text IS NULL OR outcome != 'pending', supersedes AND {geocoding.ANSWERED})")
+            .selectExpr(*AD_KEY, outcome, "found", f"if({waiting}, NULL, {self.first_version}) AS version")
         )
-
-    def apply(self, listings: DataFrame) -> DataFrame:
-        """An answer to a query that a listing no longer has is ignored. One that we acted on is always revised."""
-        now, asking = self.clock(), geocoding.build_geocode_queries(listings).where("query_text <=> cause.query_text")
-        due = f"({geocoding.needs_geocoding(self.run.site)}) OR (last.before != last.after AND location IS NULL)"
-        answered = assign(asking, outcome=f"if({due}, cause.outcome, NULL)", found="cause.found")
-        located = geocoding.store_geocodes(answered, now)
-        return stations.fill_station_distances(located, self._stations(), now, where="outcome = 'geocoded'")
+        was_unanswered = "before.location IS NULL AND NOT before.geocode_status <=> 'not_found'"
+        rows = self.with_listings(self.stage_ads(ads)).where(was_unanswered)
+        reset = {name: f"if(version IS NULL, {name}, before.{name})" for name in own}
+        located = geocoding.store_geocodes(assign(rows, stored=struct_of(own), **reset), now)
+        measured = stations.fill_station_distances(located, self._stations(), now, where="outcome = 'geocoded'")
+        changed = self.stamped(measured.where(f"stored != {struct_of(own)}"), undone="outcome = 'pending'")
+        return changed.selectExpr(*AD_KEY, *own, "created_at", "updated_at")
 
     def result(self) -> DataFrame:
         """The listings with their `outcome` so far."""
-        keys = StructType.fromDDL("source string, source_id string")
-        enrolled = self.keyed_log("waiting", "query_text").read(keys, range(self.buckets)).distinct()
-        outcome = """CASE
-            WHEN candidate IS NULL THEN 'skipped'
-            WHEN location IS NOT NULL THEN 'geocoded'
-            WHEN geocode_status = 'not_found' THEN 'not_found'
-            ELSE 'pending'
-        END"""
-        marked = super().result().join(assign(enrolled, candidate="true"), BY_AD, "left")
-        return marked.selectExpr(*LISTING_COLUMNS, f"{outcome} AS outcome")
+        outcomes = {
+            geocoding.needs_geocoding(self.run.site): "'pending'",
+            f"answered_at_first OR NOT {geocoding.ANSWERED}": "'skipped'",
+            "location IS NOT NULL": "'geocoded'",
+        }
+        listings = super().result()
+        at_first = self.table.read(self.first_version).selectExpr(*AD_KEY, f"{geocoding.ANSWERED} AS answered_at_first")
+        outcome = case(outcomes, "'not_found'")
+        return listings.join(at_first, BY_AD, "left").selectExpr(*LISTING_COLUMNS, f"{outcome} AS outcome")
+
+    def _ask(self) -> None:
+        def questions() -> DataFrame:
+            waiting = geocoding.build_geocode_queries(geocoding.geocode_candidates(self.table.read(), self.run.site))
+            return waiting.select("query_text").distinct()
+
+        if not (self.table.version.label or "").startswith(f"{self.name}/"):
+            self.post("questions", f"version-{self.table.number}", questions)
 
     def _stations(self) -> DataFrame:
         self.run.table("metro_stations").catch_up()

@@ -4,13 +4,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from doorstep.functions.dates import HOUR_MICROS, period_number
+from doorstep.functions.dates import HOUR_MICROS, period_number, utc_month, utc_week
 from doorstep.functions.sql import exprs
 from doorstep.operators import history, probes
 from doorstep.operators.attempts import SERVER_ERROR, SUCCEEDED, THROTTLED
 from doorstep.operators.loading import ARRIVAL
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.staging import stage
+from doorstep.sources.layouts import Layout
 from doorstep.streaming.job import StreamJob
 
 # Per request log: the service that it records, what identifies a request, and when it was made.
@@ -29,11 +30,12 @@ ANSWER_KINDS = {
 
 
 class FetchHealth(StreamJob):
-    """Requests per service and UTC hour, by kind of answer. A batch recounts its hours from a log by day."""
+    """Requests per service and UTC hour, by kind of answer. A batch recounts its hours from an archive by day."""
 
     name = "fetch_health_stream"
     feeds = tuple(REQUEST_LOGS)
     output = "fetch_health"
+    layout = Layout(["service", "hour_start"], [utc_month("hour_start")])
 
     def prepare(self, *logs: DataFrame) -> DataFrame:
         requests = (
@@ -43,25 +45,26 @@ class FetchHealth(StreamJob):
         return reduce(DataFrame.unionByName, requests)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        log, key = self.log("requests", period_number("hour_start", 24)), ["service", "hour_start"]
+        archive, key = self.archive("requests", period_number("hour_start", 24)), list(self.layout.key)
         hour = f"timestamp_micros({period_number('at', 1)} * {HOUR_MICROS}L) AS hour_start"
-        arrived = log.add(batch.selectExpr("service", hour, "id", "http_status"))
+        arrived = archive.add(batch.selectExpr("service", hour, "id", "http_status"))
         hours = arrived.narrowed(arrived.frame.select(key).distinct())
-        requests = log.around(arrived).join(hours.hinted, key, "left_semi").distinct()
+        requests = archive.around(arrived).join(hours.hinted, key, "left_semi").distinct()
         counts = (f"count_if({condition}) AS {kind}" for kind, condition in ANSWER_KINDS.items())
-        self.table.upsert(requests.groupBy(key).agg(*exprs("count(*) AS requests", *counts)), key, label)
+        self.layout.upsert(self.table, requests.groupBy(key).agg(*exprs("count(*) AS requests", *counts)), label)
 
 
 class FalseRetirements(StreamJob):
     """404 answers that prove wrong because the ad is seen again within three days, whichever arrives first.
 
     A stream-to-stream join would pair every probe of a promoted ad with each of its sightings in one
-    task. Instead both feeds go into one log, and a batch recounts the stretch of it that it touches.
+    task. Instead both feeds go into one archive, and a batch recounts the stretch of it that it touches.
     """
 
     name = "false_retirements_stream"
     feeds = ("probe_attempts", "load_batches")
     output = "false_retirements"
+    layout = Layout(["sweep_id", "source_id", "attempt"], [utc_week("probed_at")])
 
     def prepare(self, probe_attempts: DataFrame, sightings: DataFrame) -> DataFrame:
         gone = probe_attempts.where(probes.GONE).selectExpr(
@@ -72,16 +75,16 @@ class FalseRetirements(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         period = period_number("at", history.ABSENCE_HOURS)
-        log = self.log("events", period)
-        arrived = log.add(batch)
+        archive = self.archive("events", period)
+        arrived = archive.add(batch)
         # An event concerns the probes of its own period and the one before. Their sightings reach one further.
         touched = stage(
             arrived.frame.selectExpr("source_id", f"{period} AS own", "explode(array(-1, 0, 1)) AS step")
             .groupBy("source_id", *exprs("own + step AS period"))
             .agg(*exprs("any(step <= 0) AS recount"))
         )
-        nearby = log.around(arrived, reach=1).selectExpr("*", f"{period} AS period")
+        nearby = archive.around(arrived, reach=1).selectExpr("*", f"{period} AS period")
         events = lookup(nearby, touched, ["source_id", "period"], ["at", *ARRIVAL], "inner")
         relevant = events.where("probe IS NULL OR recount")
         findings = history.false_retirements(relevant.selectExpr("source_id", "at", "probe", *ARRIVAL).distinct())
-        self.table.upsert(findings, ["sweep_id", "source_id", "attempt"], label)
+        self.layout.upsert(self.table, findings, label)

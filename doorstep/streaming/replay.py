@@ -1,10 +1,11 @@
-"""Backfilling: feeding stored logs to a streaming job in the order in which they once arrived."""
+"""Feeding stored logs to a streaming job in the order in which they once arrived, each file once."""
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from doorstep.incremental.intake import Delivery, Intake
 from doorstep.scaling.staging import side_by_side
 from doorstep.sources.files import Files, unique_name
 from doorstep.streaming.job import StreamJob
@@ -19,41 +20,52 @@ ARRIVAL_ORDER = {
 
 
 def replay(job: StreamJob, arrivals: int = 3) -> DataFrame:
-    """Land the job's feeds from its input folder in about equal arrivals, and return its result.
+    """Land the feed files that the job has not had yet in about equal arrivals, and return its result.
 
     The job is drained and stopped after each arrival, as a scheduled one would be. Rows are passed on
-    unchanged. Calling this again with the same output folder resumes where it stopped.
+    unchanged. Calling this again with the same output folder first resumes where it stopped, and then
+    takes up the files that have been added or rewritten since.
     """
-    dividers = (partial(divide, job, feed, partial(_in_equal_arrivals, feed, arrivals)) for feed in job.feeds)
-    _, *folders = side_by_side(job.run.spark, job.set_up, *dividers)
-    for arrival in range(arrivals):
-        # An empty feed still makes one batch, so that the output table exists.
-        deliver(job, dict(zip(job.feeds, folders)), arrival, even_if_empty=arrival == 0)
+    intake = Intake(job.run, job.name, job.feeds)
+    rules = {feed: partial(_in_equal_arrivals, feed, arrivals) for feed in job.feeds}
+    for delivery in intake.pending():
+        dividers = (partial(Divided, job, delivery, feed, rule) for feed, rule in rules.items())
+        _, *feeds = side_by_side(job.run.spark, job.set_up, *dividers)
+        # Empty feeds still make one batch, so that the output table exists.
+        for arrival in sorted({0}.union(*(feed.arrivals for feed in feeds))):
+            for feed in feeds:
+                feed.land(arrival, even_if_empty=arrival == 0)
+            job.drain(landing_of(job))
+        intake.finish(delivery)
     return job.result()
 
 
-def divide(job: StreamJob, feed: str, with_arrival: Callable[[DataFrame], DataFrame]) -> str:
-    """A folder, written once per job, that holds a copy of the feed in one subfolder per number `arrival`."""
+def landing_of(job: StreamJob) -> str:
+    return f"{job.folder}/landing"
 
-    def write() -> str:
-        folder = f"{job.run.output_dir}/{job.name}/{unique_name(feed)}"
-        with_arrival(job.run.read(feed)).write.parquet(folder, partitionBy="arrival")
-        return folder
 
-    return job.note(f"{feed}.replay", write)
+class Divided:
+    """A delivery's new rows of one feed, copied once into a folder per number `arrival`, ready to land."""
 
+    def __init__(self, job: StreamJob, delivery: Delivery, feed: str, with_arrival: Callable[[DataFrame], DataFrame]):
+        self.job, self.delivery, self.feed = job, delivery, feed
+        self._files = Files(job.run.spark, job.folder)
 
-def deliver(job: StreamJob, folders: dict[str, str], arrival: int, even_if_empty: bool) -> None:
-    """Land one arrival from each feed's `divide` folder, unless it has landed already, and drain the job."""
-    landing = f"{job.run.output_dir}/{job.name}/landing"
-    files = Files(job.run.spark, landing)
-    for feed, folder in folders.items():
-        landed = f"{landing}/{feed}/arrival-{arrival}"
-        if files.exists(f"{folder}/arrival={arrival}"):
-            files.rename(f"{folder}/arrival={arrival}", landed)
-        elif even_if_empty and not files.last_match(f"{landed}/part-*"):
-            job.run.read(feed).limit(0).write.parquet(landed, mode="append")
-    job.drain(landing)
+        def write() -> tuple[str, list[int]]:
+            draft = f"drafts/{unique_name(feed)}"
+            with_arrival(delivery.read_new(feed)).write.parquet(f"{job.folder}/{draft}", partitionBy="arrival")
+            return draft, [int(name.partition("=")[2]) for name in self._files.names(f"{job.folder}/{draft}/arrival=*")]
+
+        self._draft, self.arrivals = job.notes.once(f"{feed}/{delivery.number}", write)
+
+    def land(self, arrival: int, even_if_empty: bool = False, landing_dir: str | None = None) -> None:
+        """Move one arrival to `<landing>/<feed>/<delivery>_<arrival>`, unless it is there already."""
+        waiting = f"{self.job.folder}/{self._draft}/arrival={arrival}"
+        landed = f"{landing_dir or landing_of(self.job)}/{self.feed}/{self.delivery.number}_{arrival}"
+        if self._files.exists(waiting):
+            self._files.rename(waiting, landed)
+        elif even_if_empty and not self._files.names(f"{landed}/part-*"):
+            self.delivery.read_new(self.feed).limit(0).write.parquet(landed, mode="append")
 
 
 def _in_equal_arrivals(feed: str, arrivals: int, rows: DataFrame) -> DataFrame:

@@ -2,48 +2,49 @@
 
 from pyspark.sql import DataFrame
 
-from doorstep.functions.dates import period_number
-from doorstep.functions.sql import exprs
+from doorstep.functions.sql import assign, exprs
 from doorstep.operators import history
 from doorstep.operators.loading import ARRIVAL
 from doorstep.scaling.joins import possibly_among
 from doorstep.scaling.staging import stage
 from doorstep.schemas import AD_KEY, BY_AD
-from doorstep.streaming.job import AggregateJob, StreamJob, batch_number
+from doorstep.sources.layouts import ADS
+from doorstep.streaming.job import BATCH_TIME, StreamJob
 
 
-class LatestSightings(AggregateJob):
+class LatestSightings(StreamJob):
     """Each ad's newest known price and status by time seen, which a late batch cannot overwrite."""
 
     name = "latest_sightings_stream"
     feeds = ("load_batches",)
     output = "latest_sightings"
-    key = BY_AD
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
         return history.latest_sightings(sightings)
 
+    def process(self, batch: DataFrame, label: str) -> None:
+        ADS.upsert(self.table, batch, label)
+
 
 class NewListings(StreamJob):
     """Announces each ad that is not in the listings, once, with the sighting that first brought it.
 
-    Streaming deduplication would keep an arbitrary row of a batch, so the first is found by
-    aggregation, and a log of the announced ads is the memory.
+    Streaming deduplication would keep an arbitrary row of a batch, so the first is found by aggregation.
+    An ad is new while all its sightings are from one micro-batch.
     """
 
     name = "new_listings_stream"
     feeds = ("load_batches",)
     output = "new_listings"
 
+    def prepare(self, sightings: DataFrame) -> DataFrame:
+        timed = assign(sightings, batch_time=BATCH_TIME)
+        return history.first_arrivals(timed, having="min(batch_time) = max(batch_time)")
+
     def process(self, batch: DataFrame, label: str) -> None:
-        log, number = self.keyed_log("announced", *AD_KEY), batch_number(label)
-        arrivals = log.stage(history.first_arrivals(batch))
-        entry = [*AD_KEY, f"{number}L AS batch"]
-        announced = log.read(arrivals.frame.selectExpr(*entry).schema, arrivals.totals["parts"])
-        known = self.run.read("listings").select(AD_KEY).union(announced.where(f"batch < {number}").select(AD_KEY))
-        new = stage(arrivals.frame.join(possibly_among(known, arrivals, BY_AD), BY_AD, "left_anti"))
-        log.append(new.narrowed(new.frame.selectExpr(*entry)))
-        self.table.append(new.frame.select(arrivals.frame.columns), label)
+        arrivals = stage(batch)
+        stored = possibly_among(self.run.read("listings").select(AD_KEY), arrivals, BY_AD)
+        self.table.append(arrivals.frame.join(stored, BY_AD, "left_anti").select(batch.columns), label)
 
 
 class PriceChanges(StreamJob):
@@ -60,21 +61,27 @@ class PriceChanges(StreamJob):
     def prepare(self, sightings: DataFrame) -> DataFrame:
         return history.asking_prices(sightings)
 
+    def is_done(self, label: str) -> bool:
+        return self.own_table("standing_prices").has(label)
+
     def process(self, batch: DataFrame, label: str) -> None:
-        standing = self.state("standing_prices")
+        standing, arrived = self.own_table("standing_prices"), ADS.stage(batch)
+        prices = arrived.frame
         if standing.version:
-            batch = batch.unionByName(standing.read().join(batch.selectExpr(*AD_KEY).distinct(), BY_AD, "left_semi"))
-        prices = stage(batch)
+            ads = arrived.narrowed(prices.select(AD_KEY).distinct())
+            known = standing.read(parts=set(arrived.totals["parts"])).join(ads.hinted, BY_AD, "left_semi")
+            prices = prices.unionByName(stage(known).frame)
         # The alerts go first: repeating them after a stop needs the standing prices from before this batch.
-        self.table.append(history.price_changes(prices.frame, prices.rows), label)
-        standing.upsert(history.standing_prices(prices.frame), BY_AD, label)
+        self.table.append(history.price_changes(prices, 2 * arrived.rows), label)
+        ADS.upsert(standing, history.standing_prices(prices), label)
 
 
 class ListingSpells(StreamJob):
     """Each ad's spells of continuous presence. A late sighting can unite two of them.
 
-    A batch recounts its ads' sightings in the periods that it touches. Session windows would need a
-    watermark and would put a promoted ad's rows into one task; joining up periods needs neither.
+    The state has the place of each sighting, to count it once, and a summary per ad and period. Session
+    windows would need a watermark and would put a promoted ad's rows into one task; joining up periods needs
+    neither. The output keeps each ad's periods beside its spells.
     """
 
     name = "listing_spells_stream"
@@ -82,21 +89,20 @@ class ListingSpells(StreamJob):
     output = "listing_spells"
 
     def prepare(self, sightings: DataFrame) -> DataFrame:
-        return sightings.where("source_id IS NOT NULL").selectExpr(*AD_KEY, *ARRIVAL, "seen_at")
+        keyed = sightings.where("source_id IS NOT NULL").selectExpr(*AD_KEY, *ARRIVAL, "seen_at")
+        return history.presence_periods(keyed.dropDuplicates(ARRIVAL))
 
     def process(self, batch: DataFrame, label: str) -> None:
-        sightings = self.log("sightings", period_number("seen_at", history.ABSENCE_HOURS))
-        arrived, periods = sightings.add(batch), self.keyed_log("periods", *AD_KEY)
-        touched = possibly_among(sightings.around(arrived), arrived, BY_AD)
-        recounted = periods.add(history.presence_periods(touched.distinct()))
-        # A period only ever gains sightings, so its fullest entry is its current one.
-        fullest = "max(struct(sightings, first_seen_at, last_seen_at)) AS fullest"
-        logged = periods.around(recounted).join(recounted.hinted.select(BY_AD), BY_AD, "left_semi")
-        spells = history.listing_spells(logged.groupBy(*BY_AD, "period").agg(*exprs(fullest)).select("*", "fullest.*"))
-        by_ad = spells.groupBy(*BY_AD).agg(
-            *exprs("collect_list(struct(first_seen_at, last_seen_at, sightings)) AS spells")
-        )
-        self.table.upsert(by_ad, BY_AD, label)
+        recounted, summary = ADS.stage(batch), "first_seen_at, last_seen_at, sightings"
+        periods = recounted.frame
+        if self.table.version:
+            stored = self.table.read(parts=set(recounted.totals["parts"])).join(recounted.hinted, BY_AD, "left_semi")
+            known = stored.selectExpr(*AD_KEY, "inline(periods)")
+            periods = stage(periods.unionByName(known.join(recounted.hinted, [*BY_AD, "period"], "left_anti"))).frame
+        listed = periods.groupBy(*BY_AD).agg(*exprs(f"collect_list(struct(period, {summary})) AS periods"))
+        spells = history.listing_spells(periods).groupBy(*BY_AD)
+        by_ad = spells.agg(*exprs(f"collect_list(struct({summary})) AS spells")).join(listed, BY_AD)
+        ADS.replace(self.table, recounted, by_ad, label)
 
     def result(self) -> DataFrame:
         """One row per spell."""

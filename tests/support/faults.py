@@ -1,7 +1,9 @@
 """Stopping jobs at the worst moments."""
 
+import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 from doorstep.sources.versioned import Version, VersionedTable
@@ -24,3 +26,10 @@ def stopping_before_commits(only: Callable[[Version], bool] = lambda version: Tr
 
     with mock.patch.object(VersionedTable, "_commit", failing_once):
         yield stopped
+
+
+def spoil_unnoticed(file: Path) -> None:
+    """Corrupt a file for a test, keeping its size and time of last change, so that only reading it can tell."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))

@@ -1,12 +1,14 @@
 """Changes exported for a filled database. The ads and stations here are made up."""
 
 import json
+import os
+import shutil
 from pathlib import Path
 
-from doorstep.plans import exchange
+from doorstep.plans import exchange, refresh
 from doorstep.sources.versioned import VersionedTable
 from tests.support.compare import tuples
-from tests.support.rows import answer, crawl, hit, listing, offer, page, station, write_tables
+from tests.support.rows import answer, crawl, hit, hours, listing, offer, page, probe, station, write_tables
 
 
 def test_each_job_exports_only_its_own_columns_once(spark, tmp_path, reported):
@@ -41,6 +43,28 @@ def test_each_job_exports_only_its_own_columns_once(spark, tmp_path, reported):
     assert "location = ST_Point(given.lon, given.lat, 4326)" in geocode and "location" not in distances
 
 
+def test_the_export_is_the_same_before_and_after_the_refresh(spark, tiny_dir, tmp_path):
+    folder = str(shutil.copytree(tiny_dir, tmp_path / "estate"))
+    os.chmod(folder, 0o700)
+    before = tuples(exchange.export_listing_changes(spark, folder, folder))
+    refresh.full_refresh(spark, folder, folder)
+    assert {record[0] for record in before} == {"ingest", "retire", "geocode", "distances"}
+    assert tuples(exchange.export_listing_changes(spark, folder, folder)) == before
+    assert tuples(exchange.export_listing_changes(spark, folder, run_time=hours(9000))) == before
+    assert len(list(tmp_path.glob("estate/exports/listings/*"))) == 1
+
+
+def test_refreshes_that_were_never_exported_get_their_folders_in_order(spark, tmp_path):
+    for number in (1, 2):
+        gone = [probe(str(ad), 404) for ad in range(1, number + 1)]
+        folder = write_tables(tmp_path, listings=[listing(ad, title="wait") for ad in (1, 2)], probe_attempts=gone)
+        refresh.full_refresh(spark, folder, folder, hours(number))
+    for _ in range(2):
+        assert tuples(exchange.export_listing_changes(spark, folder, folder), "line") == [("board\t2\tinactive",)]
+    written = [path.read_text() for path in sorted(tmp_path.glob("exports/listings/*/records-*/job=*/part-*"))]
+    assert written == ["board\t1\tinactive\n", "board\t2\tinactive\n"]
+
+
 def test_fetched_stations_are_exported_and_kept_ones_are_not(spark, tmp_path):
     names = {1: "A\tB", 3: "\0"}
     nodes = [{"type": "node", "id": n, "lon": 69.25, "lat": 41, "tags": {"name": name}} for n, name in names.items()]

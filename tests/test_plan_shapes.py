@@ -9,6 +9,7 @@ from doorstep.catalog import jobs
 from doorstep.operators import loading, stations
 from doorstep.scaling.staging import stage
 from doorstep.settings import DEFAULT_RUN_TIME
+from doorstep.sources.layouts import LISTINGS
 from doorstep.sources.tables import read_table, read_tables
 from doorstep.sources.versioned import VersionedTable
 from tests.support.compare import assert_matches_sql, tuples
@@ -47,11 +48,11 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, tiny_dir, plan_of):
 
 
 @pytest.mark.parametrize("name", ["full_refresh", "geocode_listings"])
-def test_a_large_update_reads_the_wide_columns_once_and_writes_only_changes(
+def test_a_large_update_reads_the_wide_columns_once_and_writes_only_changed_folders(
     spark, harsh_dir, tmp_path, plan_of, as_if_large, name
 ):
     table = VersionedTable(spark, f"{tmp_path}/listings")
-    table.publish(read_table(spark, harsh_dir, "listings"))
+    LISTINGS.publish(table, read_table(spark, harsh_dir, "listings"))
     frames = type(spark.range(0))
     with (
         mock.patch.object(VersionedTable, "_write", autospec=True, side_effect=VersionedTable._write) as writes,
@@ -63,7 +64,17 @@ def test_a_large_update_reads_the_wide_columns_once_and_writes_only_changes(
     computed = [call.args[1] for call in writes.call_args_list] + [call.args[0] for call in stages.call_args_list]
     assert len(re.findall("ReadSchema.*description", "".join(map(plan_of, computed)))) == 1
     (changes,) = tmp_path.glob("listings/data/write=v2-*")
-    assert set(tuples(spark.read.parquet(str(changes)), "updated_at")) == {(DEFAULT_RUN_TIME,)}
+    stamps = tuples(spark.read.parquet(str(changes)), "part", "updated_at")
+    assert {part for part, _ in stamps} == {part for part, stamp in stamps if stamp == DEFAULT_RUN_TIME}
+
+
+def test_listings_are_read_in_one_plain_scan_after_three_updates(spark, tiny_dir, tmp_path, plan_of, as_if_large):
+    for name in ("fill_room_counts", "load_listings", "retire_listings", "geocode_listings"):
+        jobs()[name](spark, tiny_dir, str(tmp_path))
+    assert VersionedTable(spark, f"{tmp_path}/listings").number == 4
+    plan = plan_of(read_table(spark, str(tmp_path), "listings").where("status = 'active'"))
+    assert plan.count("ReadSchema") == 1 and "EqualTo(status,active)" in plan
+    assert not re.search("Exchange|Join|Window|Union|Aggregate", plan)
 
 
 def test_sightings_are_counted_in_bitmaps(spark):

@@ -5,6 +5,7 @@ from nothing but its folders, so each test also shows that no result is lost or
 """
 
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,12 +13,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from doorstep.plans import streams
+from doorstep.functions.sql import assign
+from doorstep.plans import steps, streams
 from doorstep.run import Run
+from doorstep.session import session_settings
+from doorstep.sources.counters import Counters
 from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming import listings, monitors, sightings
-from tests.support.compare import assert_matches_sql, by_key, tuples
-from tests.support.faults import stopping_before_commits
+from doorstep.streaming.replay import replay
+from tests.conftest import AS_IF_LARGE
+from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, records, tuples
+from tests.support.faults import spoil_unnoticed, stopping_before_commits
+from tests.support.refreshes import land_rows, weekly_listings
 from tests.support.rows import (
     STORED_AT,
     answer,
@@ -29,10 +36,12 @@ from tests.support.rows import (
     offer,
     page,
     probe,
+    read_rows,
     sighting,
     station,
     write_tables,
 )
+from tests.support.tangled import write_tangled_feeds
 
 
 def land(landing: Path, name: str, feeds: dict[str, list]) -> None:
@@ -238,7 +247,7 @@ def test_false_retirements_are_found_whichever_side_arrives_first(play):
     assert by_key(late, "source_id", "seen_again_at", "sightings") == {"a": (hours(2), 2), "b": (hours(30), 3)}
 
 
-def test_a_small_arrival_opens_only_its_own_part_of_the_log_and_spark_keeps_no_state(spark, tmp_path):
+def test_a_small_arrival_opens_only_its_own_part_of_the_archive_and_spark_keeps_no_state(spark, tmp_path):
     job, landing = monitors.FetchHealth(Run(spark, str(tmp_path), str(tmp_path / "out"))), tmp_path / "landing"
     land(landing, "history", {"probe_attempts": [probe(str(n), 200, at=hours(n % 5 * 24)) for n in range(5000)]})
     job.drain(str(landing))
@@ -307,3 +316,73 @@ def test_a_stopped_backfill_resumes(spark, tiny_dir, tmp_path):
     with stopping_before_commits(lambda version: version.number == 2), pytest.raises(StreamingQueryException):
         streams.stream_price_changes(spark, tiny_dir, str(tmp_path))
     assert_matches_sql(streams.stream_price_changes(spark, tiny_dir, str(tmp_path)), "stream_price_changes", tiny_dir)
+
+
+@pytest.mark.parametrize(
+    "name, job_class, columns",
+    [
+        ("stream_ingest_listings", listings.IngestListings, steps.LOADED_COLUMNS),
+        ("stream_retire_listings", listings.RetireListings, steps.RETIRED_COLUMNS),
+        ("stream_geocode_listings", listings.GeocodeListings, steps.GEOCODED_COLUMNS),
+    ],
+)
+def test_later_calls_take_up_new_files_that_overturn_much(spark, tmp_path, name, job_class, columns):
+    source = write_tangled_feeds(tmp_path / "all")
+    for share in range(4):
+        folder = land_rows(source, tmp_path / "in", f"hash($at) % 4 = {share} OR hash($at) % 11 = 0")
+        with session_settings(spark, AS_IF_LARGE if share == 2 else {}):
+            result = replay(job_class(Run(spark, folder, f"{tmp_path}/out")), arrivals=1)
+    assert_matches_sql(result.selectExpr(*columns), name, source)
+
+
+def test_a_feed_file_that_has_grown_is_taken_up_again_and_an_unchanged_one_is_not(spark, tiny_dir, tmp_path):
+    rows = sorted(read_rows(tiny_dir, "load_batches"), key=lambda row: (row["batch_id"], row["pos"]))
+    for landed in (rows[: len(rows) // 2], rows):
+        folder = write_tables(tmp_path / "in", listings=read_rows(tiny_dir, "listings"), load_batches=landed)
+        streams.stream_new_listings(spark, folder, f"{tmp_path}/out")
+    assert_matches_sql(streams.stream_new_listings(spark, folder, f"{tmp_path}/out"), "stream_new_listings", tiny_dir)
+    assert VersionedTable(spark, f"{tmp_path}/out/new_listings").number == 6
+
+
+def test_rows_that_land_after_their_weeks_cycle_count_as_if_in_time_and_erase_no_other_work(spark, tmp_path):
+    source, output, ids = write_tangled_feeds(tmp_path / "all"), f"{tmp_path}/out", {}
+    in_time = "hash($at) % 2 = 0 AND $at < '2024-01-11'"
+    for condition in (in_time, f"NOT ({in_time}) AND $at < '2024-01-13'", "$at >= '2024-01-13'"):
+        folder = land_rows(source, tmp_path / "in", condition)
+        after = streams.stream_shared_listings(spark, folder, output)
+        assert all(ids.setdefault(ad, own) == own for ad, own in tuples(after, "source_id", "id"))
+        if condition == in_time:
+            renamed = partial(assign, title="'renamed'")
+            Run(spark, folder, output).update_listings("rename", renamed, Counters(), due="id = '0'", changed="true")
+    rewritten = {"lon": "location.lon", "lat": "location.lat", "title": "if(id = '0', 'renamed', title)"}
+    columns = ", ".join(f"{rewritten.get(name, name)} AS {name}" for name in after.drop("id").columns)
+    assert_same_rows(records(after.drop("id")), weekly_listings(source, columns))
+
+
+def rows_about(number: int, ads: range) -> dict[str, list]:
+    """For each feed, one arrival that concerns some ads."""
+    pages = enumerate(batched(map(offer, ads), 500), 1)
+    return {
+        "page_attempts": [page(1000 * number, at, list(offers)) for at, offers in pages],
+        "probe_attempts": [probe(str(ad), 404, sweep=number) for ad in ads],
+        "geocode_responses": [answer(ad, str(ad), []) for ad in ads],
+        "load_batches": [sighting(number, ad, str(ad)) for ad in ads],
+    }
+
+
+KEYED_JOBS = [listings.IngestListings, listings.RetireListings, listings.GeocodeListings]
+KEYED_JOBS += [sightings.NewListings, sightings.ListingSpells]
+
+
+@pytest.mark.parametrize("job_class", KEYED_JOBS)
+def test_a_batch_touches_the_state_of_its_own_keys_and_reads_no_earlier_row(spark, tmp_path, job_class):
+    job = job_class(Run(spark, write_tables(tmp_path / "in", crawls=map(crawl, (1000, 2000))), f"{tmp_path}/out"))
+    (feed,) = job.feeds
+    for number, ads in enumerate((range(10_000), range(9500, 10_500)), 1):
+        for earlier in [*tmp_path.glob("landing/*/*.parquet"), *Path(job.folder).rglob("*.parquet")]:
+            spoil_unnoticed(earlier)
+        land(tmp_path / "landing", str(number), {feed: rows_about(number, ads)[feed]})
+        queries = job.drain(f"{tmp_path}/landing")
+    stores = [store for query in queries for store in query.lastProgress.stateOperators]
+    assert {store.numRowsUpdated for store in stores} == {1000}
+    assert min(store.numRowsTotal for store in stores) == 10_500

@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 from doorstep.plans.crawling import import_landing_files
 from doorstep.plans.loading import publish_listings_snapshot
 from doorstep.schemas import LISTING_COLUMNS
-from doorstep.sources import versioned
 from doorstep.sources.counters import Counters
 from doorstep.sources.files import scratch_folder
+from doorstep.sources.layouts import Layout
 from doorstep.sources.tables import read_table
 from doorstep.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows, records, tuples
@@ -59,16 +59,27 @@ def test_a_repeated_label_adds_nothing(spark, tmp_path):
     assert tuples(VersionedTable(spark, str(tmp_path)).read()) == [("one", 1), ("two", 1)]
 
 
-def test_upserts_replace_and_delete_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
-    table, expected = VersionedTable(spark, str(tmp_path)), {}
-    for changes in ({"a": 1, "b": 1, "x": None}, {"a": 2, "c": 2}, {"a": None, "c": 3}, {"b": None, "d": 4}, {"a": 5}):
-        table.upsert(
-            frame(spark, PAIRS, changes.items()).selectExpr("*", f"value IS NULL AS {versioned.DELETED}"), ["key"]
-        )
+def test_patches_insert_replace_and_delete_and_leave_other_folders_alone(spark, tmp_path, either_size):
+    table, layout, expected = VersionedTable(spark, str(tmp_path)), Layout(["key"], ["left(key, 1)"]), {"z": 0}
+    layout.publish(table, frame(spark, PAIRS, expected.items()))
+    for changes in ({"a": 1, "a2": 1, "x": None}, {"a": None, "c": 3}, {}, {"a2": None, "c": 4}, {"a": 5}):
+        untouched = [folder for folder in table.version.folders if folder[-1] not in {key[0] for key in changes}]
+        layout.patch(table, layout.stage(frame(spark, PAIRS, changes.items())), keep="value IS NOT NULL")
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert tuples(table.read()) == sorted(expected.items())
-        assert len(table.version.change_folders) <= 2
+        assert table.version.folders[: len(untouched)] == untouched
+        assert sorted(folder[-1] for folder in table.version.folders) == sorted({key[0] for key in expected})
+    assert tuples(table.read(2)) == [("a", 1), ("a2", 1), ("z", 0)]
+
+
+def test_an_undivided_table_is_divided_by_its_first_merge_whatever_its_values(spark, tmp_path):
+    keys = ["", "007", "a/b=c%", "A", "a", "уй", "x" * 300, "2024-01-01"]
+    table, layout = VersionedTable(spark, str(tmp_path)), Layout(["key"], ["key"])
+    table.publish(frame(spark, PAIRS, [(key, 0) for key in keys]))
+    for value, changed in enumerate((keys[:1], keys[::2]), 1):
+        layout.upsert(table, frame(spark, PAIRS, [(key, value) for key in changed]))
+    assert tuples(table.read()) == sorted((key, 0 if at % 2 else 2) for at, key in enumerate(keys))
+    assert all("/part=" in folder for folder in table.version.folders)
 
 
 def test_a_snapshot_keeps_every_value(spark, tiny_dir, tmp_path):
