@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 AREAS = (
     "refresh",
+    "maintenance",
     "crawling",
     "extraction",
     "loading",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.dates import utc_day
 from doorstep.functions.money import currency_code
-from doorstep.functions.sql import assign
+from doorstep.functions.sql import assign, struct_of
 from doorstep.scaling.joins import lookup
 from doorstep.scaling.staging import stage
 from doorstep.schemas import PRICE
@@ -59,6 +59,14 @@ def convert_prices_by_date(listings: DataFrame, rates: DataFrame) -> DataFrame:
     ).selectExpr(*listings.columns, "currency", "rate_date")
 
 
+def fill_prices_by_date(listings: DataFrame, rates: DataFrame) -> DataFrame:
+    """Set the normalized prices that are null as `convert_prices_by_date` would. Stored prices stay."""
+    prices = ["price_uzs_normalized", "price_usd_normalized"]
+    converted = convert_prices_by_date(assign(listings, _stored=struct_of(prices)), rates)
+    filled = assign(converted, **{name: f"coalesce(_stored.{name}, {name})" for name in prices})
+    return filled.selectExpr(*listings.columns)
+
+
 def _quotient_in_cents(amount: str, rate: str) -> str:
     """`amount / rate`, rounded once.
 

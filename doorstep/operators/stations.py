@@ -134,6 +134,15 @@ def remeasure_station_distances(
     return updated.drop("station_meters")
 
 
+def update_station_distances(
+    listings: DataFrame, stations: DataFrame, run_time: datetime, tolerance: int = STALE_METERS
+) -> DataFrame:
+    """`remeasure_station_distances` and `fill_station_distances` together, with one search for the station."""
+    fits = f"(abs(station_meters - cast(nearest_metro_meters AS bigint)) <= {tolerance})"
+    due, measured = f"station IS NOT NULL AND {fits} IS NOT TRUE", nearest_station(listings, stations)
+    return update_listings(measured, due, run_time, nearest_metro_meters="station_meters").drop("station_meters")
+
+
 def station_catchments(listings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: active listings within 500 and 1000 m, and the median price per m² of the apartments for sale."""
     near, far = double(chord_of(500)), double(chord_of(1000))
