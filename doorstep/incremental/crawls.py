@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from doorstep.functions.ids import id_range
-from doorstep.functions.sql import exprs
+from doorstep.functions.sql import assign, exprs
 from doorstep.incremental.archive import Archive
 from doorstep.operators import crawls, offers, pages
 from doorstep.operators.attempts import DECIDES_PAGE
@@ -64,8 +64,7 @@ class CrawlWalks:
         _, walked = side_by_side(
             self.run.spark, lambda: self._parsed.append(arrived, "crawl_id"), lambda: self._among(settings, touched)
         )
-        logged = _of_crawls(self._parsed, _PARSED, walked)
-        logged = logged.join(stage(_overturned_answers(logged)).hinted, _ANSWER, "left")
+        logged = _with_overturned(_of_crawls(self._parsed, _PARSED, walked))
         moved, _ = side_by_side(
             self.run.spark,
             lambda: self._walk(step, logged.where("overturned IS NULL"), walked),
@@ -118,7 +117,8 @@ def _of_crawls(archive: Archive, schema: str, settings: Sized) -> DataFrame:
     return crawls.with_crawl(rows.where("crawl_id BETWEEN {min}L AND {max}L".format(**settings.totals)), settings)
 
 
-def _overturned_answers(logged: DataFrame) -> DataFrame:
-    """The logged answers for whose page a lower attempt has arrived too."""
-    overturned = "attempt > min(attempt) OVER (PARTITION BY crawl_id, page) AS overturned"
-    return logged.where("coalesce(pos, 0) = 0").selectExpr(*_ANSWER, overturned).where("overturned").distinct()
+def _with_overturned(logged: DataFrame) -> DataFrame:
+    """The rows with `overturned` true where a lower attempt at their page has arrived too, and else null."""
+    outranked = "attempt > min(attempt) OVER (PARTITION BY crawl_id, page) AS overturned"
+    answers = stage(logged.where("coalesce(pos, 0) = 0").selectExpr(*_ANSWER, outranked).where("overturned").distinct())
+    return logged.join(answers.hinted, _ANSWER, "left") if answers.rows else assign(logged, overturned="boolean(NULL)")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import struct_of
 from doorstep.operators.loading import SET_BY_EVERY_SIGHTING
-from doorstep.plans.upkeep import UPDATES
+from doorstep.plans.upkeep import SET_AGAIN, UPDATES
 from doorstep.run import Run, report
 from doorstep.scaling.staging import Sized
 from doorstep.schemas import AD_KEY, TABLES
@@ -36,7 +36,8 @@ def export_listings(run: Run, refreshed: DataFrame) -> Export:
     for job, (_, columns) in UPDATES.items():
         types = {name: TABLES["listings"][name] for name in (*AD_KEY, *columns)}
         changes[job] = exports.Change("listings", AD_KEY, types, columns, stamp=run.time)
-        record = changes[job].record([*AD_KEY, *(f"by_{job}.{name}" for name in columns)])
+        values = (f"by_{job}.{name}" if name in SET_AGAIN.get(job, ()) else name for name in columns)
+        record = changes[job].record([*AD_KEY, *values])
         per_job.append(f"if(by_{job} IS NULL, NULL, {struct_of([f'{job!r} AS job', *record])})")
     changes["ingest"] = replace(changes["ingest"], replaces=SET_BY_EVERY_SIGHTING, fills=["address_raw"], inserts=True)
 

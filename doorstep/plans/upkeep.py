@@ -29,6 +29,9 @@ UPDATES = {
     "distances": ("station IS NOT NULL", ["nearest_metro_meters"]),
 }
 
+# The columns of an update that a later one can set again.
+SET_AGAIN = {"ingest": ["status"], "geocode": ["nearest_metro_meters"]}
+
 COUNTERS_BY_JOB = {
     "ingest": ["rows_loaded"],
     "retire": list(steps.RETIRE_COUNTERS),
@@ -101,14 +104,15 @@ def findings_of_all_feeds(run: Run, label: str | None = None) -> Findings:
 
 
 def refreshed_listings(run: Run, listings: DataFrame, rows: int | None, findings: Findings) -> DataFrame:
-    """Some listings after all four updates, with their flags. A column `by_<update>` holds what it wrote, or null.
+    """Some listings after all four updates, with their flags.
 
+    `by_<update>` is null unless that update wrote the listing, and holds its values of the columns `SET_AGAIN`.
     `rows`, a bound on the number of listings, is needed only where the answers are too many to broadcast.
     """
 
     def after(update: str, updated: DataFrame) -> DataFrame:
-        flag, columns = UPDATES[update]
-        return updated.selectExpr("*", f"if({flag}, {struct_of(columns)}, NULL) AS by_{update}")
+        trace = struct_of(["true AS written", *SET_AGAIN.get(update, ())])
+        return updated.selectExpr("*", f"if({UPDATES[update][0]}, {trace}, NULL) AS by_{update}")
 
     rows = None if rows is None else rows + findings.ads.rows
     listings = after("ingest", loading.upsert_and_flag(listings, findings.ads, run.time))
@@ -133,14 +137,11 @@ def apply_refresh(run: Run, changes: VersionedTable, label: str, find: Callable[
     listings = run.table("listings")
     if not changes.has(own := f"{label}@{listings.number}"):
         findings, traces = find(), [f"by_{update}" for update in UPDATES]
-        written, rows = " OR ".join(f"{trace} IS NOT NULL" for trace in traces), refreshed_table(run, findings)
-        totals = Counters(
-            **findings.counters,
-            **LISTING_COUNTERS,
-            **size_counters(rows.selectExpr(*UPKEEP_COLUMNS), where=written),
-            parts=f"collect_set(if({written}, {LISTINGS.part}, NULL))",
-        )
-        changes.publish(totals.watch(rows).where(written).selectExpr(*UPKEEP_COLUMNS, *traces), own, counters=totals)
+        counted = Counters(**findings.counters, **LISTING_COUNTERS)
+        written = " OR ".join(f"{trace} IS NOT NULL" for trace in traces)
+        rows = counted.watch(refreshed_table(run, findings)).where(written).selectExpr(*UPKEEP_COLUMNS, *traces)
+        sized = Counters(counted, **size_counters(rows.drop(*traces)), parts=f"collect_set({LISTINGS.part})")
+        changes.publish(sized.watch(rows), own, counters=sized)
 
     patches = Sized.of(changes.read().selectExpr(*UPKEEP_COLUMNS), changes.version.counters)
     counters = Counters(**{name: patches.totals[name] for name in COUNTERS})

@@ -6,9 +6,13 @@ from doorstep.functions.sql import exprs
 
 
 class Counters:
-    """Named figures. Each is an aggregate expression over the watched rows, or a number known beforehand."""
+    """Named figures. Each is an aggregate expression over the watched rows, or a number known beforehand.
 
-    def __init__(self, **figures: str | int):
+    The values include those of any `earlier` counters, which watch the same rows before a filter.
+    """
+
+    def __init__(self, earlier: "Counters | None" = None, /, **figures: str | int):
+        self._earlier = earlier
         self._figures = figures
         self._aggregates = [f"{sql} AS {name}" for name, sql in figures.items() if isinstance(sql, str)]
         self._observation = Observation()
@@ -17,11 +21,7 @@ class Counters:
         """The same rows. With no shuffle between here and the write, a retried task counts once."""
         return rows.observe(self._observation, *exprs(*self._aggregates)) if self._aggregates else rows
 
-    def measured(self, rows: DataFrame) -> "Counters":
-        """These counters with their values from a pass of its own, for a write that does not see all rows."""
-        found = rows.selectExpr(*self._aggregates).first().asDict() if self._aggregates else {}
-        return Counters(**self._figures | found)
-
     def values(self) -> dict:
         """The figures, once the watched rows have been written."""
-        return self._figures | (self._observation.get if self._aggregates else {})
+        earlier = self._earlier.values() if self._earlier else {}
+        return earlier | self._figures | (self._observation.get if self._aggregates else {})

@@ -361,7 +361,7 @@ def test_rows_that_land_after_their_weeks_cycle_count_as_if_in_time_and_erase_no
 
 def rows_about(number: int, ads: range) -> dict[str, list]:
     """For each feed, one arrival that concerns some ads."""
-    pages = enumerate(batched(map(offer, ads), 500), 1)
+    pages = enumerate(batched(map(offer, ads), 1000), 1)
     return {
         "page_attempts": [page(1000 * number, at, list(offers)) for at, offers in pages],
         "probe_attempts": [probe(str(ad), 404, sweep=number) for ad in ads],
