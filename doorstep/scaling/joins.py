@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.sql import assign, exprs, local_frame, struct_of
+from doorstep.functions.sql import assign, exprs, local_frame, quote, struct_of
 from doorstep.scaling.skew import SAMPLES_PER_SLICE, group_hash, hot_groups
 from doorstep.scaling.staging import Sized
 
@@ -60,6 +60,16 @@ def possibly_among(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> Data
     return stored.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def ends_of(text: str) -> dict[str, str]:
+    """The totals with which to stage a batch for `within_ends`."""
+    return {end: f"coalesce({end}({text}), '')" for end in ("min", "max")}
+
+
+def within_ends(text: str, batch: Sized) -> str:
+    """Whether a text lies between a batch's least and greatest. By this a Parquet scan skips files and row groups."""
+    return f"{text} BETWEEN {quote(batch.totals['min'])} AND {quote(batch.totals['max'])}"
+
+
 def outer_join(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFrame:
     """A full outer join on unique, non-null keys that does not shuffle `stored` for a small batch.
 

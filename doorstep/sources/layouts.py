@@ -32,13 +32,21 @@ class Layout:
         name = f"regexp_replace(lower(concat_ws('_', array({', '.join(values)}))), '[^a-z0-9-]', '_')"
         return f"coalesce(nullif({name}, ''), 'other')" if self.divided_by else "'all'"
 
-    def stage(self, rows: DataFrame, /, **totals: str) -> Sized:
-        """The rows, staged with the `parts` that they fall into as a total."""
-        return stage(rows, parts=f"collect_set({self.part})", **totals)
+    def stage(self, rows: DataFrame) -> Sized:
+        """The rows, staged with the `parts` that a merge of them must rewrite as a total.
+
+        Rows that were looked up can tell in a column `part` where they lie now. A null there marks a new row,
+        which needs nothing rewritten: it gets one more folder, until a later merge unites those of its part.
+        """
+        staged = stage(rows, parts=f"collect_set({PART if PART in rows.columns else self.part})")
+        return Sized.of(staged.frame.drop(PART), staged.totals)
+
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.part} AS {PART}")
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows with their `part`, gathered so that each folder gets few files and a large one many tasks."""
-        return self._with_part(rows).hint("rebalance", PART)
+        return self.with_part(rows).hint("rebalance", PART)
 
     def publish(self, table: VersionedTable, rows: DataFrame, counters: Counters | None = None) -> None:
         """Replace the table's contents."""
@@ -75,12 +83,9 @@ class Layout:
         rows = patched(table.read(parts=parts), changes, self.key).where(keep)
         table.replace_parts(parts, self._after_join(rows, changes), label, counters=counters)
 
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.part} AS {PART}")
-
     def _after_join(self, rows: DataFrame, other_side: Sized) -> DataFrame:
         """A broadcast join leaves each folder's rows together; a shuffled one scatters them over all tasks."""
-        return self._with_part(rows) if other_side.is_small else self.arranged(rows)
+        return self.with_part(rows) if other_side.is_small else self.arranged(rows)
 
 
 LISTINGS = Layout(BY_AD, ["source", utc_month("created_at")])

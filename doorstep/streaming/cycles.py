@@ -21,10 +21,11 @@ from doorstep.plans import steps
 from doorstep.plans.upkeep import Findings, refreshed_listings
 from doorstep.run import Run
 from doorstep.scaling.joins import lookup, possibly_among
-from doorstep.scaling.staging import Sized, measure, side_by_side, stage
+from doorstep.scaling.staging import measure, side_by_side, stage
 from doorstep.schemas import AD_KEY, BY_AD, UPKEEP_COLUMNS, ddl
 from doorstep.sources.files import Files, Notes
 from doorstep.sources.layouts import LISTINGS
+from doorstep.sources.versioned import PART
 from doorstep.streaming.job import StreamJob
 from doorstep.streaming.replay import Divided, landing_of
 
@@ -189,14 +190,13 @@ def _write_difference(run: Run, old: DataFrame, new: DataFrame, label: str) -> N
     old = old.selectExpr(*AD_KEY, f"{struct_of(_VALUES)} AS old")
     new = new.selectExpr(*AD_KEY, f"{struct_of(_VALUES)} AS new")
     differing, table = stage(old.join(new, BY_AD, "full").where("NOT old <=> new")), run.table("listings")
-    rows = differing.frame.join(possibly_among(table.read(), differing, BY_AD), BY_AD, "left")
+    rows = differing.frame.join(LISTINGS.with_part(possibly_among(table.read(), differing, BY_AD)), BY_AD, "left")
     values = {name: f"if(id IS NOT NULL AND new.{name} <=> old.{name}, {name}, new.{name})" for name in _VALUES}
     values["id"] = "if(new IS NULL, NULL, coalesce(id, new.id))"
     values["updated_at"] = "if(updated_at = old.updated_at, new.updated_at, greatest(updated_at, new.updated_at))"
     # An ad can turn out to have been created earlier, so the folders to rewrite are those where the rows lie now.
-    revised = assign(rows, stored_part=LISTINGS.part, **values).selectExpr(*UPKEEP_COLUMNS, "stored_part")
-    changes = stage(revised, parts="collect_set(stored_part)")
-    LISTINGS.patch(table, Sized.of(changes.frame.drop("stored_part"), changes.totals), label, keep="id IS NOT NULL")
+    changes = LISTINGS.stage(assign(rows, **values).selectExpr(*UPKEEP_COLUMNS, PART))
+    LISTINGS.patch(table, changes, label, keep="id IS NOT NULL")
 
 
 def _arrival(moment: str) -> str:

@@ -18,11 +18,12 @@ from doorstep.incremental.crawls import CrawlWalks, Places
 from doorstep.operators import geocoding, loading, probes, stations
 from doorstep.operators.attempts import DECIDES_PROBE, MAX_ATTEMPTS
 from doorstep.operators.cleaning import CLEAN_COLUMNS
-from doorstep.scaling.joins import lookup, possibly_among
+from doorstep.scaling.joins import ends_of, lookup, possibly_among, within_ends
 from doorstep.scaling.staging import Sized, stage
 from doorstep.schemas import AD_KEY, BY_AD, LISTING_COLUMNS, TABLES, UPKEEP_COLUMNS
 from doorstep.sources.files import Files
 from doorstep.sources.layouts import LISTINGS
+from doorstep.sources.versioned import PART
 from doorstep.streaming.job import BATCH_TIME, RelayJob, StreamJob
 
 _VALUES = [name for name in UPKEEP_COLUMNS if name not in (*AD_KEY, "updated_at")]
@@ -46,7 +47,7 @@ class ListingStream(StreamJob):
 
     @abstractmethod
     def changes(self, batch: DataFrame) -> DataFrame:
-        """The listings that a batch of state rows changes. One that is to leave the table has a null `id`."""
+        """The listings that a batch of state rows changes, with their `part`. A null `id` removes a listing."""
 
     def is_done(self, label: str) -> bool:
         return self.run.has_written(self.output, label, self.notes)
@@ -55,24 +56,20 @@ class ListingStream(StreamJob):
         if (changes := LISTINGS.stage(self.changes(batch))).rows:
             LISTINGS.patch(self.table, changes, label, keep="id IS NOT NULL")
 
-    def stage_ads(self, ads: DataFrame) -> Sized:
-        """Stage ads of the crawled site for `with_listings`. Each has a past `version` to look it up in, or null."""
-        ends = {end: f"coalesce({end}(source_id), '')" for end in ("min", "max")}
-        return stage(ads, versions="collect_set(version)", **ends)
+    def with_listings(self, batch: DataFrame) -> DataFrame:
+        """Ads of the crawled site with their listings' current columns and `part`.
 
-    def with_listings(self, ads: Sized) -> DataFrame:
-        """The ads with their listings' current columns, and with those of their `version` as the struct `before`.
-
-        Either is null if the ad has no listing there. Files of other sources or ranges of ids are skipped.
+        The struct `before` has the columns as of each ad's `version`, if that is not null. Both are null where
+        the ad has no listing. Files of other sources, or of other ranges of ids, are skipped.
         """
-        site, ends = quote(self.run.site.source), [quote(ads.totals[end]) for end in ("min", "max")]
-        nearby = f"source = {site} AND source_id BETWEEN {ends[0]} AND {ends[1]}"
+        ads = stage(batch, versions="collect_set(version)", **ends_of("source_id"))
+        nearby = f"source = {quote(self.run.site.source)} AND {within_ends('source_id', ads)}"
 
         def stored(number: int | None) -> DataFrame:
             return possibly_among(self.table.read(number).where(nearby), ads, BY_AD).selectExpr(*UPKEEP_COLUMNS)
 
         before, versions = struct_of([*_VALUES, "updated_at"]), ads.totals["versions"]
-        rows = ads.frame.join(stored(None), BY_AD, "left")
+        rows = ads.frame.join(LISTINGS.with_part(stored(None)), BY_AD, "left")
         past = [stored(at).selectExpr(*AD_KEY, f"{at} AS version", f"{before} AS before") for at in versions]
         if not past:
             return assign(rows, before=f"if(false, {before}, NULL)")
@@ -121,6 +118,8 @@ class IngestListings(RelayJob, ListingStream):
         return dated.selectExpr(*StructType.fromDDL(self.news_schema).names)
 
     def prepare(self, news: DataFrame) -> DataFrame:
+        """Each ad's state, with flags for the parts of it that this batch has changed."""
+
         def standing(columns: list[str], rank: str, where: str = "true") -> str:
             """Some columns of the offer that ranks highest in the ad's newest generation."""
             counts = f"NOT change <=> 'lost' AND {where}"
@@ -157,7 +156,7 @@ class IngestListings(RelayJob, ListingStream):
         """A new ad counts as created when a crawl first yielded it, so inserting it again gives it the same id."""
         version = case({"lost IS NOT NULL": "met.version", "new_earliest": str(self.first_version)})
         rows = assign(
-            self.with_listings(self.stage_ads(assign(batch, version=version))),
+            self.with_listings(assign(batch, version=version)),
             ours="id IS NULL OR (version IS NOT NULL AND before IS NULL AND created_at = arrived_at)",
             displaced="lost.crawl_id >= coalesce(latest.crawl_id, lost.crawl_id)",
         )
@@ -182,7 +181,7 @@ class IngestListings(RelayJob, ListingStream):
         )
         merged = self.stamped(loading.assign_row_ids(merged, self.clock()), undone="latest IS NULL")
         kept_id = "if(ours AND latest IS NULL, NULL, id) AS id"
-        return merged.selectExpr(*AD_KEY, kept_id, *_OFFERED, "created_at", "updated_at")
+        return merged.selectExpr(*AD_KEY, kept_id, *_OFFERED, "created_at", "updated_at", PART)
 
 
 class RetireListings(RelayJob, ListingStream):
@@ -218,8 +217,8 @@ class RetireListings(RelayJob, ListingStream):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         due = "if(gone, status = 'active', status = 'inactive' AND coalesce(before.status, 'active') = 'active')"
-        rows = assign(self.with_listings(self.stage_ads(batch)).where(due), status="if(gone, 'inactive', 'active')")
-        return self.stamped(rows, undone="NOT gone").selectExpr(*AD_KEY, "status", "created_at", "updated_at")
+        rows = assign(self.with_listings(batch).where(due), status="if(gone, 'inactive', 'active')")
+        return self.stamped(rows, undone="NOT gone").selectExpr(*AD_KEY, "status", "updated_at", PART)
 
     def result(self) -> DataFrame:
         """The listings, with `retired` true for those that are gone, and inactive since this stream began."""
@@ -278,12 +277,12 @@ class GeocodeListings(ListingStream):
             .selectExpr(*AD_KEY, outcome, "found", f"if({waiting}, NULL, {self.first_version}) AS version")
         )
         was_unanswered = "before.location IS NULL AND NOT before.geocode_status <=> 'not_found'"
-        rows = self.with_listings(self.stage_ads(ads)).where(was_unanswered)
+        rows = self.with_listings(ads).where(was_unanswered)
         reset = {name: f"if(version IS NULL, {name}, before.{name})" for name in own}
         located = geocoding.store_geocodes(assign(rows, stored=struct_of(own), **reset), now)
         measured = stations.fill_station_distances(located, self._stations(), now, where="outcome = 'geocoded'")
         changed = self.stamped(measured.where(f"stored != {struct_of(own)}"), undone="outcome = 'pending'")
-        return changed.selectExpr(*AD_KEY, *own, "created_at", "updated_at")
+        return changed.selectExpr(*AD_KEY, *own, "updated_at", PART)
 
     def result(self) -> DataFrame:
         """The listings with their `outcome` so far."""

@@ -28,6 +28,7 @@ def replay(job: StreamJob, arrivals: int = 3) -> DataFrame:
     """
     intake = Intake(job.run, job.name, job.feeds)
     rules = {feed: partial(_in_equal_arrivals, feed, arrivals) for feed in job.feeds}
+    delivery = None
     for delivery in intake.pending():
         dividers = (partial(Divided, job, delivery, feed, rule) for feed, rule in rules.items())
         _, *feeds = side_by_side(job.run.spark, job.set_up, *dividers)
@@ -37,6 +38,9 @@ def replay(job: StreamJob, arrivals: int = 3) -> DataFrame:
                 feed.land(arrival, even_if_empty=arrival == 0)
             job.drain(landing_of(job))
         intake.finish(delivery)
+    if delivery is None:
+        # Other jobs may have brought work, such as listings that a known answer locates.
+        job.drain(landing_of(job))
     return job.result()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from doorstep.functions.sql import assign, exprs
 from doorstep.operators import history
 from doorstep.operators.loading import ARRIVAL
-from doorstep.scaling.joins import possibly_among
+from doorstep.scaling.joins import ends_of, possibly_among, within_ends
 from doorstep.scaling.staging import stage
 from doorstep.schemas import AD_KEY, BY_AD
 from doorstep.sources.layouts import ADS
@@ -42,8 +42,9 @@ class NewListings(StreamJob):
         return history.first_arrivals(timed, having="min(batch_time) = max(batch_time)")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        arrivals = stage(batch)
-        stored = possibly_among(self.run.read("listings").select(AD_KEY), arrivals, BY_AD)
+        arrivals = stage(batch, **ends_of("source_id"))
+        nearby = self.run.read("listings").where(within_ends("source_id", arrivals))
+        stored = possibly_among(nearby.select(AD_KEY), arrivals, BY_AD)
         self.table.append(arrivals.frame.join(stored, BY_AD, "left_anti").select(batch.columns), label)
 
 

@@ -4,6 +4,7 @@ Every scenario has two arrivals. The job is stopped before each write of the sec
 from nothing but its folders, so each test also shows that no result is lost or repeated.
 """
 
+import os
 from functools import partial
 from itertools import batched
 from pathlib import Path
@@ -23,7 +24,7 @@ from doorstep.streaming import listings, monitors, sightings
 from doorstep.streaming.replay import replay
 from tests.conftest import AS_IF_LARGE
 from tests.support.compare import assert_matches_sql, assert_same_rows, by_key, records, tuples
-from tests.support.faults import spoil_unnoticed, stopping_before_commits
+from tests.support.faults import Stopped, spoil_unnoticed, stopping_before_commits
 from tests.support.refreshes import land_rows, weekly_listings
 from tests.support.rows import (
     STORED_AT,
@@ -386,3 +387,37 @@ def test_a_batch_touches_the_state_of_its_own_keys_and_reads_no_earlier_row(spar
     stores = [store for query in queries for store in query.lastProgress.stateOperators]
     assert {store.numRowsUpdated for store in stores} == {1000}
     assert min(store.numRowsTotal for store in stores) == 10_500
+
+
+def test_a_job_of_two_queries_can_keep_running(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", listings=map(listing, "ab"))
+    job = listings.RetireListings(Run(spark, folder, f"{tmp_path}/out"))
+    queries, seen = job.start(f"{tmp_path}/landing", processingTime="200 milliseconds"), []
+    try:
+        for number, rows in enumerate([[probe("a", 404, attempt=2)], [probe("a", 200), probe("b", 404)]]):
+            land(tmp_path / "drafts", str(number), {"probe_attempts": rows})
+            os.renames(tmp_path / "drafts/probe_attempts", tmp_path / f"landing/probe_attempts/{number}")
+            for query in queries:
+                query.processAllAvailable()
+            seen.append(by_key(job.result(), "id", "status"))
+    finally:
+        for query in queries:
+            query.stop()
+    assert seen == [{"a": "inactive", "b": "active"}, {"a": "active", "b": "inactive"}]
+
+
+def test_a_batch_that_spark_repeats_after_another_jobs_write_does_not_erase_it(spark, tmp_path):
+    run = Run(spark, write_tables(tmp_path / "in", listings=[listing("a")]), f"{tmp_path}/out")
+    land(tmp_path / "landing", "only", {"probe_attempts": [probe("a", 404)]})
+
+    class StoppedAfterWriting(listings.RetireListings):
+        def process(self, batch: DataFrame, label: str) -> None:
+            super().process(batch, label)
+            raise Stopped
+
+    with pytest.raises(StreamingQueryException):
+        StoppedAfterWriting(run).drain(f"{tmp_path}/landing")
+    run.update_listings("relist", partial(assign, status="'active'"), Counters(), due="status = 'inactive'")
+    listings.RetireListings(run.at(run.time)).drain(f"{tmp_path}/landing")
+    table = run.at(run.time).table("listings")
+    assert [table.read(each.number).first().status for each in table.versions()] == ["active", "inactive", "active"]
