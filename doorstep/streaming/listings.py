@@ -1,4 +1,4 @@
-"""Streams that keep the listings table current, taking turns with each other and with the batch jobs.
+"""Streams that keep the listings table current, beside each other and between the batch jobs.
 
 Each job keeps one row of fixed size per ad, probe or query in Spark's state, and changes only its own
 columns of the table's current version. It acts on news alone: a row that tells it nothing new leaves the
@@ -7,6 +7,7 @@ turns up after the second. What a listing held before is then read from the tabl
 """
 
 from abc import abstractmethod
+from contextlib import suppress
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
@@ -45,24 +46,31 @@ class ListingStream(StreamJob):
         """The table's version when this job was first started."""
         return self.notes.read("first_version")
 
+    def stage_batch(self, batch: DataFrame) -> Sized:
+        return _stage_ads(batch)
+
     @abstractmethod
-    def changes(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: Sized) -> DataFrame:
         """The listings that a batch of state rows changes, with their `part`. A null `id` removes a listing."""
 
     def is_done(self, label: str) -> bool:
         return self.run.has_written(self.output, label, self.notes)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if (changes := LISTINGS.stage(self.changes(batch))).rows:
-            LISTINGS.patch(self.table, changes, label, keep="id IS NOT NULL")
+        """Merge a batch into the current version. If another job commits first, merge it into that one instead."""
+        staged = self.stage_batch(batch)
+        while (changes := LISTINGS.stage(self.changes(staged))).rows:
+            with suppress(FileExistsError):
+                LISTINGS.patch(self.table, changes, label, keep="id IS NOT NULL")
+                return
+            self.table.catch_up()
 
-    def with_listings(self, batch: DataFrame) -> DataFrame:
-        """Ads of the crawled site with their listings' current columns and `part`.
+    def with_listings(self, ads: Sized) -> DataFrame:
+        """Staged ads of the crawled site with their listings' current columns and `part`.
 
         The struct `before` has the columns as of each ad's `version`, if that is not null. Both are null where
         the ad has no listing. Files of other sources, or of other ranges of ids, are skipped.
         """
-        ads = stage(batch, versions="collect_set(version)", **ends_of("source_id"))
         nearby = f"source = {quote(self.run.site.source)} AND {within_ends('source_id', ads)}"
 
         def stored(number: int | None) -> DataFrame:
@@ -143,20 +151,22 @@ class IngestListings(RelayJob, ListingStream):
         }
         ads = assign(news, batch_time=BATCH_TIME).groupBy(*BY_AD)
         ads = ads.agg(*exprs(*(f"{value} AS {name}" for name, value in state.items())))
-        return assign(
+        flagged = assign(
             assign(ads, now=BATCH_TIME, known=f"met.batch_time < {BATCH_TIME}"),
             new_earliest="known AND gained_early.batch_time = now AND ~gained_early.age <= earliest.crawl_id",
             new_latest="gained_late.batch_time = now AND gained_late.crawl_id >= latest.crawl_id",
             new_address="gained_address.batch_time = now AND gained_address.crawl_id >= addressed.crawl_id",
             gained="gained_late.batch_time = now",
             lost="if(lost.batch_time = now, lost, NULL)",
-        ).drop("gained_early", "gained_late", "gained_address", "now", "known")
+        )
+        # A past version tells what a lost offer had replaced, and whether this job was the one to insert the ad.
+        version = case({"lost IS NOT NULL": "met.version", "new_earliest": str(self.first_version)})
+        return assign(flagged, version=version).drop("gained_early", "gained_late", "gained_address", "met", "now")
 
-    def changes(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: Sized) -> DataFrame:
         """A new ad counts as created when a crawl first yielded it, so inserting it again gives it the same id."""
-        version = case({"lost IS NOT NULL": "met.version", "new_earliest": str(self.first_version)})
         rows = assign(
-            self.with_listings(assign(batch, version=version)),
+            self.with_listings(batch),
             ours="id IS NULL OR (version IS NOT NULL AND before IS NULL AND created_at = arrived_at)",
             displaced="lost.crawl_id >= coalesce(latest.crawl_id, lost.crawl_id)",
         )
@@ -215,7 +225,7 @@ class RetireListings(RelayJob, ListingStream):
             f"{quote(self.run.site.source)} AS source", "source_id", "gone", "if(gone, NULL, met) AS version"
         )
 
-    def changes(self, batch: DataFrame) -> DataFrame:
+    def changes(self, batch: Sized) -> DataFrame:
         due = "if(gone, status = 'active', status = 'inactive' AND coalesce(before.status, 'active') = 'active')"
         rows = assign(self.with_listings(batch).where(due), status="if(gone, 'inactive', 'active')")
         return self.stamped(rows, undone="NOT gone").selectExpr(*AD_KEY, "status", "updated_at", PART)
@@ -260,12 +270,12 @@ class GeocodeListings(ListingStream):
             f"newest.batch_time = {BATCH_TIME} AND first_time < newest.batch_time AS supersedes",
         )
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        self._ask()
-        super().process(batch, label)
+    def stage_batch(self, batch: DataFrame) -> Sized:
+        return stage(batch, superseding="count_if(supersedes)")
 
-    def changes(self, batch: DataFrame) -> DataFrame:
-        answers, now, own = stage(batch, superseding="count_if(supersedes)"), self.clock(), geocoding.SET_BY_GEOCODING
+    def changes(self, batch: Sized) -> DataFrame:
+        self._ask()
+        answers, now, own = batch, self.clock(), geocoding.SET_BY_GEOCODING
         waiting = geocoding.needs_geocoding(self.run.site)
         concerned = f"source = {quote(self.run.site.source)}" if answers.totals["superseding"] else waiting
         asking = geocoding.build_geocode_queries(self.table.read().where(concerned))
@@ -277,7 +287,7 @@ class GeocodeListings(ListingStream):
             .selectExpr(*AD_KEY, outcome, "found", f"if({waiting}, NULL, {self.first_version}) AS version")
         )
         was_unanswered = "before.location IS NULL AND NOT before.geocode_status <=> 'not_found'"
-        rows = self.with_listings(ads).where(was_unanswered)
+        rows = self.with_listings(_stage_ads(ads)).where(was_unanswered)
         reset = {name: f"if(version IS NULL, {name}, before.{name})" for name in own}
         located = geocoding.store_geocodes(assign(rows, stored=struct_of(own), **reset), now)
         measured = stations.fill_station_distances(located, self._stations(), now, where="outcome = 'geocoded'")
@@ -307,3 +317,8 @@ class GeocodeListings(ListingStream):
     def _stations(self) -> DataFrame:
         self.run.table("metro_stations").catch_up()
         return self.run.read("metro_stations")
+
+
+def _stage_ads(ads: DataFrame) -> Sized:
+    """(`source`, `source_id`, `version`, ...) with the totals that `with_listings` needs."""
+    return stage(ads, versions="collect_set(version)", **ends_of("source_id"))

@@ -421,3 +421,18 @@ def test_a_batch_that_spark_repeats_after_another_jobs_write_does_not_erase_it(s
     listings.RetireListings(run.at(run.time)).drain(f"{tmp_path}/landing")
     table = run.at(run.time).table("listings")
     assert [table.read(each.number).first().status for each in table.versions()] == ["active", "inactive", "active"]
+
+
+def test_a_stream_that_another_job_overtakes_merges_into_the_newer_version(spark, tmp_path):
+    run = Run(spark, write_tables(tmp_path / "in", listings=map(listing, "ab")), f"{tmp_path}/out")
+    land(tmp_path / "landing", "only", {"probe_attempts": [probe("a", 404), probe("b", 404)]})
+
+    class Overtaken(listings.RetireListings):
+        def changes(self, batch) -> DataFrame:
+            if self.table.number == 1:
+                sell = partial(assign, status="'sold'")
+                run.at(run.time).update_listings("sell", sell, Counters(), due="id = 'b'", changed="true")
+            return super().changes(batch)
+
+    Overtaken(run).drain(f"{tmp_path}/landing")
+    assert by_key(Overtaken(run).result(), "id", "status") == {"a": "inactive", "b": "sold"}
