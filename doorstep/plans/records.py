@@ -27,10 +27,11 @@ class Export:
         return self.records.frame.where("reject_reason IS NOT NULL")
 
 
-def export_listings(run: Run, refreshed: DataFrame) -> Export:
+def export_listings(run: Run, refreshed: DataFrame, number: int | None = None) -> Export:
     """Export each job's columns of the listings that it wrote to `exports/listings`.
 
-    Records that the database would refuse go to `withheld_records` instead.
+    The folder's name begins with the run's time and its `number`, if it has one. Records that the database
+    would refuse go to `withheld_records` instead.
     """
     changes, per_job = {}, []
     for job, (_, columns) in UPDATES.items():
@@ -42,18 +43,19 @@ def export_listings(run: Run, refreshed: DataFrame) -> Export:
     changes["ingest"] = replace(changes["ingest"], replaces=SET_BY_EVERY_SIGHTING, fills=["address_raw"], inserts=True)
 
     one_row_per_job = f"inline(array_compact(array({', '.join(per_job)})))"
-    export = _export(run, f"listings/{_sortable(run)}-", refreshed.selectExpr(*AD_KEY, one_row_per_job), changes)
+    rows = refreshed.selectExpr(*AD_KEY, one_row_per_job)
+    export = _export(run, f"listings/{_sortable(run, number)}", rows, changes)
     if export.records.totals["withheld"]:
         WITHHELD_RECORDS.upsert(run.table("withheld_records"), export.withheld)
     return export
 
 
-def export_stations(run: Run, merged: DataFrame, dated: bool = False) -> Export:
-    """Export the inserted and updated stations to `exports/stations`, under the run's time if `dated`."""
+def export_stations(run: Run, merged: DataFrame, number: int | None = None) -> Export:
+    """Export the inserted and updated stations to `exports/stations`, under the run's time if it has a `number`."""
     change = exports.Change("metro_stations", ["id"], TABLES["metro_stations"], ["name", "location"], inserts=True)
     record = ["'stations' AS job", *change.record(list(change.columns))]
     fetched = merged.where("action != 'kept'").selectExpr("id", "action", *record)
-    return _export(run, f"stations/{_sortable(run)}-" if dated else "stations/", fetched, {"stations": change})
+    return _export(run, f"stations/{_sortable(run, number)}" if number else "stations/", fetched, {"stations": change})
 
 
 def with_ad_keys(lines: DataFrame) -> DataFrame:
@@ -69,6 +71,7 @@ def _export(run: Run, prefix: str, rows: DataFrame, changes: dict[str, exports.C
     return Export(folder, records)
 
 
-def _sortable(run: Run) -> str:
-    """The run's time, so that exports sort in the order in which they are to be applied."""
-    return f"{run.time.replace(tzinfo=run.time.tzinfo or UTC).astimezone(UTC):%Y%m%dT%H%M%S.%f}"
+def _sortable(run: Run, number: int | None) -> str:
+    """The start of a folder's name, by which exports sort in the order in which they are to be applied."""
+    time = f"{run.time.replace(tzinfo=run.time.tzinfo or UTC).astimezone(UTC):%Y%m%dT%H%M%S.%f}"
+    return f"{time}-run{number:06d}-" if number else f"{time}-"

@@ -94,20 +94,27 @@ class Schedule:
         run = delivery.run
         changes = run.table(f"{SCHEDULE}/changes")
         metro, station_counters = steps.merged_stations(run, delivery.read("station_responses"))
+        after, before = metro.drop("action"), run.read("metro_stations")
+        moved = self._notes.once(f"stations_moved/{delivery.number}", lambda: not after.exceptAll(before).isEmpty())
         if not run.has_written("listings", label, self._notes):
             upkeep.apply_refresh(run, changes, label, lambda: _new_findings(delivery, metro, station_counters))
-        run.table("metro_stations").publish(metro.drop("action"), label)
+        run.table("metro_stations").publish(after, label)
 
-        stations, listings = side_by_side(
-            run.spark,
-            lambda: records.export_stations(run, metro, dated=True),
-            lambda: records.export_listings(run, changes.read()),
-        )
-        for table, export in (("withheld_stations", stations), ("withheld_records", listings)):
+        def exported(quarantine: str, export: records.Export) -> str | None:
             if export.records.totals["withheld"]:
                 numbered = export.withheld.selectExpr(f"{delivery.number} AS run", "*")
-                run.table(f"{SCHEDULE}/{table}").append(numbered, label)
-        return {name: changes.version.counters[name] for name in upkeep.COUNTERS}, [stations.folder, listings.folder]
+                run.table(f"{SCHEDULE}/{quarantine}").append(numbered, label)
+            return export.folder
+
+        counters = {name: changes.version.counters[name] for name in upkeep.COUNTERS}
+        # Files that only repeat known rows change nothing, and must not export the stations once more.
+        if delivery.number > 1 and not moved and not changes.version.counters["rows"]:
+            return counters, []
+        return counters, side_by_side(
+            run.spark,
+            lambda: exported("withheld_stations", records.export_stations(run, metro, delivery.number)),
+            lambda: exported("withheld_records", records.export_listings(run, changes.read(), delivery.number)),
+        )
 
 
 def _new_findings(delivery: Delivery, metro: DataFrame, station_counters: dict[str, int]) -> upkeep.Findings:

@@ -49,9 +49,10 @@ def test_a_stopped_run_is_finished_first_and_a_call_without_news_changes_nothing
             assert [read_table(spark, folder, name).count() for name in ("listings", "metro_stations")] == [1, 1]
     assert {Path(path).name for path in stops} == {"listings", "metro_stations", "withheld_records", "run_counters"}
 
-    # The missing page and the settings of crawl 2 land, along with all earlier rows again.
-    write_tables(tmp_path, crawls=map(crawl, (1, 2)), page_attempts=[*early, page(1, 2, [offer(3)])], **tables)
-    for time in (200, 200, 300):
+    # The missing page and the settings of crawl 2 land, along with all earlier rows. Later all that lands once more.
+    for time, lands in ((200, True), (200, False), (300, True), (400, False)):
+        if lands:
+            write_tables(tmp_path, crawls=map(crawl, (1, 2)), page_attempts=[*early, page(1, 2, [offer(3)])], **tables)
         records = scheduled_refresh(spark, folder, output, hours(time))
     assert tuples(records, "run", "job", "source_id", "line IS NULL") == [
         *[(1, "distances", "1", False), (1, "geocode", "1", False)],
@@ -59,11 +60,12 @@ def test_a_stopped_run_is_finished_first_and_a_call_without_news_changes_nothing
         *[(2, "geocode", "9", False), (2, "ingest", "3", False), (2, "ingest", "4", False), (2, "ingest", "9", False)],
     ]
 
-    first, second, idle = schedule.completed()
-    assert [each.counters["rows_loaded"] for each in (first, second, idle)] == [2, 3, 0]
+    first, second, _, idle = schedule.completed()
+    assert [each.counters["rows_loaded"] for each in schedule.completed()] == [2, 3, 0, 0]
     for completed, expected in ((first, ("inactive", hours(100))), (idle, ("active", hours(200)))):
         assert by_key(schedule.read("listings", completed), "source_id", "status", "updated_at")["9"] == expected
-    assert idle.versions["listings"] == 2 and schedule.read("run_counters", idle).count() == 27
+    assert tuples(schedule.read("listings", idle)) == tuples(schedule.read("listings", second))
+    assert idle.versions["listings"] == 3 and schedule.read("run_counters", idle).count() == 36
     assert tuples(schedule.run.table("rejected_offers").read(), "page", "reject_reason") == [(4, "shape")]
     scripts = [str(path.parent.relative_to(output)) for path in sorted(Path(output).glob("exports/*/*/apply.sql"))]
     assert scripts == [first.listing_export, second.listing_export, first.station_export, second.station_export]

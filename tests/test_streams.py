@@ -303,7 +303,8 @@ def test_weekly_cycles_share_one_table_and_resume(spark, tmp_path):
         geocode_responses=[answer(1, "Olmazor, Tashkent, Uzbekistan", [hit()])],
         metro_stations=[station(1, 69.2, 41.309)],
     )
-    with stopping_before_commits(lambda version: version.number == 5), pytest.raises(StreamingQueryException):
+    in_second_week = stopping_before_commits(lambda version: version.label == "ingest_cycle/1")
+    with in_second_week, pytest.raises(StreamingQueryException):
         streams.stream_shared_listings(spark, folder, f"{tmp_path}/out")
     after = streams.stream_shared_listings(spark, folder, f"{tmp_path}/out")
     assert by_key(after, "source_id", "status", "nearest_metro_meters", "created_at", "updated_at") == {
