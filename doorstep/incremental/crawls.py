@@ -17,7 +17,7 @@ from doorstep.operators import crawls, offers, pages
 from doorstep.operators.attempts import DECIDES_PAGE
 from doorstep.operators.cleaning import clean_offers
 from doorstep.run import Run
-from doorstep.scaling.joins import possibly_among
+from doorstep.scaling.joins import lookup, possibly_among
 from doorstep.scaling.staging import Sized, side_by_side, stage
 from doorstep.schemas import TABLES
 from doorstep.sources.layouts import REJECTED_OFFERS
@@ -64,7 +64,7 @@ class CrawlWalks:
         _, walked = side_by_side(
             self.run.spark, lambda: self._parsed.append(arrived, "crawl_id"), lambda: self._among(settings, touched)
         )
-        logged = _with_overturned(_of_crawls(self._parsed, _PARSED, walked))
+        logged = _with_overturned(crawls.with_crawl(_around(self._parsed, _PARSED, walked), walked))
         moved, _ = side_by_side(
             self.run.spark,
             lambda: self._walk(step, logged.where("overturned IS NULL"), walked),
@@ -82,8 +82,9 @@ class CrawlWalks:
     def cleaned(self, places: Places) -> DataFrame:
         """The rows of `places` with the `CLEAN_COLUMNS` of the offer at each `place`. Rows may be repeated."""
         wanted = places.offers.narrowed(places.offers.frame.selectExpr("*", "place.*").drop("place", "offer_id"))
-        typed = _of_crawls(self._parsed, _PARSED, places.crawls).join(wanted.hinted, [*_ANSWER, "pos"])
-        return clean_offers(typed, self.run.site)
+        typed = _around(self._parsed, _PARSED, places.crawls).join(wanted.hinted, [*_ANSWER, "pos"])
+        settled = lookup(typed, places.crawls, ["crawl_id"], ["offer_id"], "inner", wanted.rows)
+        return clean_offers(settled, self.run.site)
 
     def _among(self, settings: DataFrame, touched: DataFrame) -> Sized:
         own = settings.selectExpr("crawl_id", "max_pages", *crawls.SETTINGS)
@@ -93,7 +94,8 @@ class CrawlWalks:
     def _walk(self, step: int, decided: DataFrame, walked: Sized) -> Sized:
         stops = stage(crawls.stop_pages(decided, walked.frame).select("crawl_id", "stop_page"))
         now = crawls.truncate_crawls(crawls.with_crawl(decided, stops))
-        before = _of_crawls(self._kept, _KEPT, walked).where(f"step < {step}").select("step", *_OFFER, "place")
+        kept = _around(self._kept, _KEPT, walked).where(f"step < {step}")
+        before = lookup(kept, stops, ["crawl_id"], ["offer_id"], "inner").select("step", *_OFFER, "place")
         places = before.union(now.selectExpr("NULL", *_OFFER, "struct(page, attempt, pos)")).groupBy(_OFFER)
         history = ["max_by(place, step) AS was", "count(step) > 0 AS ever"]
         compared = places.agg(*exprs("min(if(step IS NULL, place, NULL)) AS place", *history))
@@ -111,10 +113,10 @@ class CrawlWalks:
             REJECTED_OFFERS.replace(quarantine, places, standing)
 
 
-def _of_crawls(archive: Archive, schema: str, settings: Sized) -> DataFrame:
-    """The archived rows of some crawls with their settings. Folders and files of other ranges of ids are skipped."""
+def _around(archive: Archive, schema: str, settings: Sized) -> DataFrame:
+    """The archived rows of some crawls, and of some between them. Folders and files of other ids are skipped."""
     rows = archive.read(StructType.fromDDL(schema), settings.totals["parts"])
-    return crawls.with_crawl(rows.where("crawl_id BETWEEN {min}L AND {max}L".format(**settings.totals)), settings)
+    return rows.where("crawl_id BETWEEN {min}L AND {max}L".format(**settings.totals))
 
 
 def _with_overturned(logged: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ def test_rows_that_land_in_any_order_take_effect_once(spark, tmp_path):
     assert tuples(records) == expected and len({record[:2] for record in expected}) == 12
 
 
+def test_one_long_crawl_continues_where_nothing_may_be_broadcast(spark, tmp_path, as_if_large):
+    walk = [page(1, number, [offer(40 * number + pos) for pos in range(45)]) for number in range(1, 41)]
+    for landed in (walk[:19] + walk[20:30], walk[19:]):
+        folder = write_tables(tmp_path / "in", crawls=[crawl(1, max_pages=35)], page_attempts=landed)
+        records = scheduled_refresh(spark, folder, f"{tmp_path}/out")
+    assert tuples(records, "int(source_id)", "run") == [(ad, 1 if ad < 805 else 2) for ad in range(40, 1445)]
+
+
 def test_a_stopped_run_is_finished_first_and_a_call_without_news_changes_nothing(spark, tmp_path):
     node = {"type": "node", "id": 2, "lon": 1, "lat": 2, "tags": {"name": "B"}}
     tables = {
