@@ -29,3 +29,8 @@ def id_range(number: str, leading_bits: int = 13, least_bits: int = 8) -> str:
     plain = f"({number} & {(1 << 62) - 1}L)"
     width = f"greatest(length(bin({plain})) - {leading_bits}, {least_bits})"
     return f"shiftleft(shiftright({plain}, {width}), {width})"
+
+
+def ad_range(number: str) -> str:
+    """The `id_range` of an ad's number. Sites number their ads as they come, so those of one time share few ranges."""
+    return id_range(number, leading_bits=11, least_bits=16)

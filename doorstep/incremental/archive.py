@@ -1,5 +1,6 @@
 """Past rows that a repeated job may need again, in folders by time."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,12 @@ from pyspark.sql.types import StructType
 
 from doorstep.functions.sql import empty_frame
 from doorstep.scaling.staging import Sized, stage
+from doorstep.sources.counters import Counters
 from doorstep.sources.files import Files
 
+# A part of an archive and a section of that part.
+Folder = tuple[int, int]
+
 
 class Archive:
     """Parquet files in one folder per value of `part`, a whole number that grows with time, such as a day.
@@ -49,3 +54,36 @@ class Archive:
         """The archived rows of the parts that `added` touches, and of `reach` parts on either side of those."""
         parts = (part + step for part in added.totals["parts"] for step in range(-reach, reach + 1))
         return self.read(added.frame.schema, parts)
+
+
+class SectionedArchive:
+    """Like an `Archive`, with each part divided again by `section`, so that a step can read little of a large part."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: str, section: str):
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        self.part, self.section = part, section
+        self._files = Files(spark, path)
+
+    @property
+    def folder(self) -> str:
+        """A row's `Folder`."""
+        return f"array({self.part}, {self.section})"
+
+    def append(self, rows: DataFrame, *order: str) -> set[Folder]:
+        """Archive the rows, in some `order` within each file, and return the folders that they went to."""
+        divided = rows.selectExpr(*self.schema.names, f"{self.part} AS part", f"{self.section} AS section")
+        levels, counters = ["part", "section"], Counters(folders="collect_set(array(part, section))")
+        arranged = counters.watch(divided.hint("rebalance", *levels)).sortWithinPartitions(*levels, *order)
+        arranged.write.parquet(self.path, mode="append", partitionBy=levels)
+        return set(map(tuple, counters.values()["folders"]))
+
+    def folders(self, part: int, first: int = 0, last: float = math.inf) -> list[Folder]:
+        """The folders that one part has, from section `first` to `last`."""
+        sections = (int(name.partition("=")[2]) for name in self._files.names(f"{self.path}/part={part}/section=*"))
+        return [(part, section) for section in sections if first <= section <= last]
+
+    def read(self, folders: Iterable[Folder]) -> DataFrame:
+        """The archived rows of some folders. No other folder is listed or opened."""
+        paths = (f"{self.path}/part={part}/section={section}" for part, section in sorted(folders))
+        found = list(filter(self._files.exists, paths))
+        return self.spark.read.schema(self.schema).parquet(*found) if found else empty_frame(self.spark, self.schema)

@@ -1,8 +1,9 @@
 """Following crawls whose pages land over many steps, in any order.
 
 Whether an offer counts depends on all earlier pages of its crawl, and one crawl can hold a third of all
-pages. That is too much for one row of streaming state. So pages are parsed once, into an archive by crawl
-id, and a step walks the crawls that it touches again on a few narrow columns, spread over all tasks.
+pages. That is too much for one row of streaming state. So pages are parsed once into an archive, where they
+wait for the pages before them. A step resumes each crawl at the page where it had stopped and walks on to the
+next missing one, spread over all tasks. Only a lower attempt at a page already passed sends a walk back.
 """
 
 from dataclasses import dataclass
@@ -10,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from doorstep.functions.ids import id_range
+from doorstep.functions.ids import ad_range, id_range
 from doorstep.functions.sql import assign, exprs
-from doorstep.incremental.archive import Archive
+from doorstep.incremental.archive import Archive, Folder, SectionedArchive
 from doorstep.operators import crawls, offers, pages
 from doorstep.operators.attempts import DECIDES_PAGE
 from doorstep.operators.cleaning import clean_offers
@@ -22,7 +23,7 @@ from doorstep.scaling.staging import Sized, side_by_side, stage
 from doorstep.schemas import TABLES
 from doorstep.sources.layouts import REJECTED_OFFERS
 
-_ANSWER = ["crawl_id", "page", "attempt"]
+_PAGE = ["crawl_id", "page"]
 _OFFER = ["crawl_id", "offer_id"]
 
 _PARSED = (
@@ -31,96 +32,189 @@ _PARSED = (
     " reject_reason string, offer_json string"
 )
 _KEPT = "step bigint, crawl_id bigint, offer_id bigint, place struct<page: int, attempt: int, pos: int>"
+_STOPS = "step bigint, crawl_id bigint, stop_page bigint"
+
+_CRAWL_RANGE = id_range("crawl_id")
+_ENDS = {end: f"coalesce({end}(crawl_id), 0)" for end in ("min", "max")}
 
 
 @dataclass(frozen=True)
 class Places:
-    """`offers` (`crawl_id`, `offer_id`, `place`, ...) on the archived pages, and the settings of their `crawls`."""
+    """`offers` (`crawl_id`, `offer_id`, `place`, ...), the settings of their `crawls` and their pages' `folders`."""
 
     offers: Sized
     crawls: Sized
+    folders: set[Folder]
+
+    def narrowed(self, some: DataFrame) -> "Places":
+        """With other rows for the same places."""
+        return Places(self.offers.narrowed(some), self.crawls, self.folders)
 
 
 class CrawlWalks:
-    """The parsed pages of all crawls so far, and which offers each step found to count, in `<output>/<name>/`."""
+    """The parsed pages of all crawls so far, where each has stopped and which offers count, in `<output>/<name>/`.
+
+    Pages lie by ranges of crawls and of page numbers, and kept ids by ranges of ads and of crawls. So a step
+    opens neither the pages that a long crawl has left behind nor the ids of ads far from its own.
+    """
 
     def __init__(self, run: Run, name: str):
-        self.run = run
-        self._parsed, self._kept = (
-            Archive(run.spark, f"{run.output_dir}/{name}/{table}", id_range("crawl_id"))
-            for table in ("parsed_offers", "kept_offers")
-        )
+        self.run, spark, folder = run, run.spark, f"{run.output_dir}/{name}"
+        self._parsed = SectionedArchive(spark, f"{folder}/parsed_offers", _PARSED, _CRAWL_RANGE, id_range("page"))
+        self._kept = SectionedArchive(spark, f"{folder}/kept_offers", _KEPT, ad_range("offer_id"), _CRAWL_RANGE)
+        self._stops = Archive(spark, f"{folder}/stop_pages", _CRAWL_RANGE)
 
     def advance(self, step: int, page_attempts: DataFrame, settings: DataFrame, touched: DataFrame) -> Places:
         """Take up new page attempts, and find the offers whose place in the `touched` crawls has changed.
 
         `place` is where an offer now counts and `was` where it did before, each null if nowhere; `ever` says
-        whether it counted after any earlier step. Steps must grow, and one can be repeated with the same rows.
+        whether it counted after any earlier step. Their totals are the number `withdrawn` and the `ad_ranges`.
         The deciding answers' invalid offers go to `rejected_offers`, and those of overturned answers leave it.
+        Steps must grow, and one can be repeated with the same rows. A crawl's settings must not change.
         """
-        resolved = pages.resolve_page_attempts(page_attempts.where(DECIDES_PAGE))
-        parsed = offers.normalize_offers(pages.scan_offer_pages(resolved, keep_bad_pages=True), self.run.site)
-        arrived = parsed.selectExpr(f"{step}L AS step", *StructType.fromDDL(_PARSED).names[1:])
-        _, walked = side_by_side(
-            self.run.spark, lambda: self._parsed.append(arrived, "crawl_id"), lambda: self._among(settings, touched)
-        )
-        logged = _with_overturned(crawls.with_crawl(_around(self._parsed, _PARSED, walked), walked))
-        moved, _ = side_by_side(
-            self.run.spark,
-            lambda: self._walk(step, logged.where("overturned IS NULL"), walked),
-            lambda: self._quarantine(logged.where("reject_reason IS NOT NULL AND page BETWEEN 1 AND max_pages")),
+        spark = self.run.spark
+        landed, walks = side_by_side(
+            spark, lambda: self._archive(step, page_attempts), lambda: self._resumed(step, settings, touched)
         )
-        return Places(moved, walked)
+        answers = self._answers(walks, landed)
+        if answers.totals["behind"]:
+            walks = _sent_back(walks, answers)
+            answers = self._answers(walks, landed)
+        moved, _ = side_by_side(spark, lambda: self._walk(step, walks, answers), lambda: self._quarantine(answers))
+        return moved
 
     def standing(self, ads: Sized, settings: DataFrame) -> Places:
-        """Wherever some ads (`offer_id`) count now, in any crawl. Unlike `advance`, this scans all kept ids."""
-        kept = possibly_among(self._kept.read(StructType.fromDDL(_KEPT)), ads, ["offer_id"])
+        """Wherever some ads (`offer_id`) count now, in any crawl. They are staged with their ranges as `parts`."""
+        folders = {folder for ids in ads.totals["parts"] for folder in self._kept.folders(ids)}
+        kept = possibly_among(self._kept.read(folders), ads, ["offer_id"])
         latest = kept.groupBy(_OFFER).agg(*exprs("max_by(place, step) AS place")).where("place IS NOT NULL")
-        places = stage(latest.join(ads.hinted, "offer_id", "left_semi"))
-        return Places(places, self._among(settings, places.frame))
+        on_pages = f"collect_set(array({_CRAWL_RANGE}, {id_range('place.page')}))"
+        places = stage(lookup(latest, ads, ["offer_id"], ["crawl_id"], "inner"), folders=on_pages)
+        own = stage(_settings_of(self._crawl_ids(places.frame), settings), **_ENDS)
+        return Places(places, own, set(map(tuple, places.totals["folders"])))
 
     def cleaned(self, places: Places) -> DataFrame:
         """The rows of `places` with the `CLEAN_COLUMNS` of the offer at each `place`. Rows may be repeated."""
         wanted = places.offers.narrowed(places.offers.frame.selectExpr("*", "place.*").drop("place", "offer_id"))
-        typed = _around(self._parsed, _PARSED, places.crawls).join(wanted.hinted, [*_ANSWER, "pos"])
-        settled = lookup(typed, places.crawls, ["crawl_id"], ["offer_id"], "inner", wanted.rows)
-        return clean_offers(settled, self.run.site)
-
-    def _among(self, settings: DataFrame, touched: DataFrame) -> Sized:
-        own = settings.selectExpr("crawl_id", "max_pages", *crawls.SETTINGS)
-        ends = {end: f"coalesce({end}(crawl_id), 0)" for end in ("min", "max")}
-        return self._parsed.stage(own.join(touched.select("crawl_id").distinct(), "crawl_id"), **ends)
-
-    def _walk(self, step: int, decided: DataFrame, walked: Sized) -> Sized:
-        stops = stage(crawls.stop_pages(decided, walked.frame).select("crawl_id", "stop_page"))
-        now = crawls.truncate_crawls(crawls.with_crawl(decided, stops))
-        kept = _around(self._kept, _KEPT, walked).where(f"step < {step}")
-        before = lookup(kept, stops, ["crawl_id"], ["offer_id"], "inner").select("step", *_OFFER, "place")
-        places = before.union(now.selectExpr("NULL", *_OFFER, "struct(page, attempt, pos)")).groupBy(_OFFER)
-        history = ["max_by(place, step) AS was", "count(step) > 0 AS ever"]
-        compared = places.agg(*exprs("min(if(step IS NULL, place, NULL)) AS place", *history))
-        moved = stage(compared.where("NOT place <=> was"), withdrawn="count(was)")
-        self._kept.append(moved.frame.selectExpr(f"{step}L AS step", *_OFFER, "place"), "crawl_id")
-        return moved
+        nearby = self._parsed.read(places.folders).where(_between_ends(places.crawls))
+        typed = nearby.join(wanted.hinted, [*_PAGE, "attempt", "pos"])
+        settings = places.crawls.narrowed(places.crawls.frame.select("crawl_id", *crawls.SETTINGS))
+        return clean_offers(lookup(typed, settings, ["crawl_id"], ["offer_id"], "inner", wanted.rows), self.run.site)
+
+    def _archive(self, step: int, page_attempts: DataFrame) -> set[Folder]:
+        resolved = pages.resolve_page_attempts(page_attempts.where(f"{DECIDES_PAGE} AND page >= 1"))
+        parsed = offers.normalize_offers(pages.scan_offer_pages(resolved, keep_bad_pages=True), self.run.site)
+        return self._parsed.append(assign(parsed, step=f"{step}L"), *_PAGE)
+
+    def _crawl_ids(self, rows: DataFrame) -> Sized:
+        return self._stops.stage(rows.select("crawl_id").distinct(), **_ENDS)
+
+    def _resumed(self, step: int, settings: DataFrame, touched: DataFrame) -> Sized:
+        """The touched crawls' settings, with the step that `last_walked` each and the page at which to `resume`."""
+        ids = self._crawl_ids(touched)
+        earlier = self._stops.read(StructType.fromDDL(_STOPS), ids.totals["parts"]).where(f"step < {step}")
+        stops = earlier.groupBy("crawl_id").agg(*exprs("max(step) AS last_walked", "max_by(stop_page, step) AS resume"))
+        walks = _settings_of(ids, settings).join(stops, "crawl_id", "left")
+        return _stage_walks(assign(walks, resume="coalesce(resume, 1)"), "max_pages")
+
+    def _ahead(self, walks: Sized) -> set[Folder]:
+        """The folders of the pages that lie before some staged walks."""
+        return {folder for span in walks.totals["spans"] for folder in self._parsed.folders(*span)}
+
+    def _answers(self, walks: Sized, landed: set[Folder]) -> Sized:
+        """The `deciding` attempt at each page that lies ahead of its crawl, or whose deciding attempt `is_new`."""
+        heads = self._parsed.read(landed | self._ahead(walks)).where(f"{_between_ends(walks)} AND coalesce(pos, 0) = 0")
+        lowest = heads.groupBy(_PAGE).agg(*exprs("min(struct(attempt, step)) AS lowest"))
+        answers = (
+            lookup(lowest, walks, ["crawl_id"], ["page"], "inner")
+            .selectExpr("*", "lowest.attempt AS deciding", "coalesce(lowest.step > last_walked, true) AS is_new")
+            .where("page <= max_pages AND (is_new OR page >= resume)")
+            .select(*_PAGE, "deciding", "is_new", "resume")
+        )
+        with_news = f"collect_set(if(is_new, {self._parsed.folder}, NULL))"
+        return stage(answers, behind="count_if(page < resume)", with_news=with_news)
+
+    def _walk(self, step: int, walks: Sized, answers: Sized) -> Places:
+        walks = _up_to_gaps(walks, answers)
+        folders = self._ahead(walks)
+        unseen = self._unseen(step, walks, answers, folders)
+        # Counted from where a walk resumes, and without the ids that it has seen, the rest is a crawl like any other.
+        rest = unseen.frame.selectExpr(*_OFFER, "debut.page - resume + 1 AS page", "debut.pos")
+        ends = crawls.stop_pages(rest, walks.frame.selectExpr("crawl_id", "resume", "gap - resume AS max_pages"))
+        stops = stage(ends.selectExpr("crawl_id", "stop_page + resume - 1 AS stop_page"))
+        compared = lookup(unseen.frame, stops, ["crawl_id"], ["offer_id"], "inner", unseen.rows).selectExpr(
+            *_OFFER, "if(debut.page < stop_page AND offer_id IS NOT NULL, debut, NULL) AS place", "was", "ever"
+        )
 
-    def _quarantine(self, rejected: DataFrame) -> None:
-        lowest = "min(struct(attempt, reject_reason, offer_json, overturned)) AS lowest"
-        by_place = rejected.groupBy(*offers.POSITION).agg(*exprs(lowest)).selectExpr(*offers.POSITION, "lowest.*")
-        if (places := REJECTED_OFFERS.stage(by_place)).rows:
+        def keep() -> Sized:
+            ranges = f"collect_set({self._kept.part})"
+            moved = stage(compared.where("NOT place <=> was"), withdrawn="count(was)", ad_ranges=ranges)
+            self._kept.append(assign(moved.frame, step=f"{step}L"), *_OFFER)
+            return moved
+
+        moved, _ = side_by_side(self.run.spark, keep, lambda: self._stops.append(assign(stops.frame, step=f"{step}L")))
+        return Places(moved, walks, folders)
+
+    def _unseen(self, step: int, walks: Sized, answers: Sized, folders: set[Folder]) -> Sized:
+        """The ids that the pages of some walks show and no page before those does, with `was` and `ever`.
+
+        `debut` is an id's first place on a deciding answer, if it has any. Invalid offers share a null id.
+        """
+        rows = self._parsed.read(folders).where(f"{_between_ends(walks)} AND pos IS NOT NULL")
+        debut = "min(if(attempt = deciding, struct(page, attempt, pos), NULL)) AS debut"
+        debuts = stage(
+            crawls.with_crawl(rows, walks)
+            .where("page >= resume AND page < gap")
+            .join(answers.hinted.select(*_PAGE, "deciding"), _PAGE)
+            .groupBy(*_OFFER, "resume", "last_walked")
+            .agg(*exprs(debut)),
+            folders=f"collect_set(if(last_walked IS NULL OR offer_id IS NULL, NULL, {self._kept.folder}))",
+        )
+        kept = self._kept.read(debuts.totals["folders"]).where(f"{_between_ends(walks)} AND step < {step}")
+        before = possibly_among(kept, debuts, _OFFER).groupBy(_OFFER).agg(*exprs("max(struct(step, place)) AS last"))
+        compared = debuts.frame.join(before, _OFFER, "left").where("coalesce(last.place.page >= resume, true)")
+        unseen = compared.selectExpr(*_OFFER, "resume", "debut", "last.place AS was", "last IS NOT NULL AS ever")
+        return stage(unseen) if debuts.totals["folders"] else debuts.narrowed(unseen)
+
+    def _quarantine(self, answers: Sized) -> None:
+        rejected = self._parsed.read(answers.totals["with_news"]).where("reject_reason IS NOT NULL")
+        lowest = "min(struct(attempt, reject_reason, offer_json, deciding)) AS lowest"
+        by_place = rejected.join(answers.hinted.where("is_new"), _PAGE).groupBy(*offers.POSITION).agg(*exprs(lowest))
+        if (places := REJECTED_OFFERS.stage(by_place.selectExpr(*offers.POSITION, "lowest.*"))).rows:
             quarantine = self.run.table("rejected_offers")
             quarantine.catch_up()
-            standing = places.frame.where("overturned IS NULL").select(offers.REJECTED_COLUMNS)
+            standing = places.frame.where("attempt = deciding").select(offers.REJECTED_COLUMNS)
             REJECTED_OFFERS.replace(quarantine, places, standing)
 
 
-def _around(archive: Archive, schema: str, settings: Sized) -> DataFrame:
-    """The archived rows of some crawls, and of some between them. Folders and files of other ids are skipped."""
-    rows = archive.read(StructType.fromDDL(schema), settings.totals["parts"])
-    return rows.where("crawl_id BETWEEN {min}L AND {max}L".format(**settings.totals))
+def _sent_back(walks: Sized, answers: Sized) -> Sized:
+    """The walks, each to resume no later than at its first page with a new deciding answer."""
+    firsts = answers.frame.where("is_new").groupBy("crawl_id").agg(*exprs("min(page) AS first_new"))
+    lowered = assign(walks.frame.join(firsts, "crawl_id", "left"), resume="least(resume, first_new)")
+    return _stage_walks(lowered.drop("first_new"), "max_pages")
+
+
+def _up_to_gaps(walks: Sized, answers: Sized) -> Sized:
+    """The walks with the first page that each cannot enter, `gap`. An answer that has stopped one does so again."""
+    entered = answers.frame.where("page > resume OR is_new")
+    pairs = "inline(array(struct(page + 0L AS page, true AS open), struct(page + 1L AS page, false AS open)))"
+    asked = entered.selectExpr("crawl_id", pairs).union(walks.frame.selectExpr("crawl_id", "resume", "false"))
+    closed = asked.groupBy(_PAGE).agg(*exprs("any(open) AS open")).where("NOT open")
+    gaps = walks.narrowed(closed.groupBy("crawl_id").agg(*exprs("min(page) AS gap")))
+    return _stage_walks(walks.frame.join(gaps.hinted, "crawl_id"), "gap - 1")
+
+
+def _stage_walks(walks: DataFrame, last_page: str) -> Sized:
+    """With the `spans` of folders from `resume` to `last_page`, each as a part and its first and last section."""
+    span = f"array({_CRAWL_RANGE}, {id_range('resume')}, {id_range(f'({last_page})')})"
+    return stage(walks, spans=f"collect_set(if(resume <= {last_page}, {span}, NULL))", **_ENDS)
+
+
+def _settings_of(ids: Sized, settings: DataFrame) -> DataFrame:
+    own = settings.where(_between_ends(ids)).join(ids.hinted, "crawl_id", "left_semi")
+    return own.select("crawl_id", "max_pages", *crawls.SETTINGS)
 
 
-def _with_overturned(logged: DataFrame) -> DataFrame:
-    """The rows with `overturned` true where a lower attempt at their page has arrived too, and else null."""
-    outranked = "attempt > min(attempt) OVER (PARTITION BY crawl_id, page) AS overturned"
-    answers = stage(logged.where("coalesce(pos, 0) = 0").selectExpr(*_ANSWER, outranked).where("overturned").distinct())
-    return logged.join(answers.hinted, _ANSWER, "left") if answers.rows else assign(logged, overturned="boolean(NULL)")
+def _between_ends(some_crawls: Sized) -> str:
+    """By this condition a scan skips the files and row groups of crawls far from the staged ones."""
+    return "crawl_id BETWEEN {min}L AND {max}L".format(**some_crawls.totals)

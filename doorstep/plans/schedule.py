@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.functions.sql import local_frame
 from doorstep.incremental.answers import newly_gone, remember_answers
-from doorstep.incremental.crawls import CrawlWalks, Places
+from doorstep.incremental.crawls import CrawlWalks
 from doorstep.incremental.intake import Delivery, Intake
 from doorstep.operators import crawls
 from doorstep.plans import records, steps, upkeep
@@ -42,7 +42,7 @@ class Schedule:
     version, writes the stations, the exports and the counters, and is noted as complete last. The next call
     finishes a stopped run before it begins its own. `read_table` and `completed` show only whole runs.
 
-    A run parses only new pages and answers, and walks only the crawls and probes that have new rows. No
+    A run parses only new pages and answers, and resumes the crawls that have new rows where they stopped. No
     crawl's offer and no probe's 404 takes effect twice, and none that has taken effect is taken back.
     """
 
@@ -134,5 +134,5 @@ def _new_ads(delivery: Delivery) -> Sized:
     # Pages wait for their crawl's settings, so a crawl is also walked when those land.
     touched = page_attempts.select("crawl_id").union(delivery.read_new("crawls").select("crawl_id"))
     moved = walks.advance(delivery.number, page_attempts, delivery.read("crawls"), touched)
-    first_timers = Places(moved.offers.narrowed(moved.offers.frame.where("NOT ever")), moved.crawls)
+    first_timers = moved.narrowed(moved.offers.frame.where("NOT ever"))
     return stage(crawls.fold_crawls(walks.cleaned(first_timers)), loaded=steps.ROWS_LOADED)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from doorstep.functions.dates import utc_month
-from doorstep.functions.ids import id_range
+from doorstep.functions.ids import ad_range, id_range
 from doorstep.scaling.joins import patched
 from doorstep.scaling.staging import Sized, stage
 from doorstep.schemas import BY_AD
@@ -90,8 +90,8 @@ class Layout:
 
 LISTINGS = Layout(BY_AD, ["source", utc_month("created_at")])
 
-# Other tables with a row per ad. Sites number their ads as they come, so the ads of one time share a few folders.
-ADS = Layout(BY_AD, [id_range("try_cast(source_id AS bigint)", leading_bits=11, least_bits=16)])
+# Other tables with a row per ad.
+ADS = Layout(BY_AD, [ad_range("try_cast(source_id AS bigint)")])
 
 REJECTED_OFFERS = Layout(["crawl_id", "page", "pos"], [id_range("crawl_id")])
 REJECTED_SIGHTINGS = Layout(["batch_id", "pos"], [id_range("batch_id")])

@@ -13,9 +13,10 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from doorstep.functions.ids import ad_range
 from doorstep.functions.numbers import stored_as
 from doorstep.functions.sql import assign, case, empty_frame, exprs, instant, quote, struct_of
-from doorstep.incremental.crawls import CrawlWalks, Places
+from doorstep.incremental.crawls import CrawlWalks
 from doorstep.operators import geocoding, loading, probes, stations
 from doorstep.operators.attempts import DECIDES_PROBE, MAX_ATTEMPTS
 from doorstep.operators.cleaning import CLEAN_COLUMNS
@@ -29,6 +30,7 @@ from doorstep.streaming.job import BATCH_TIME, RelayJob, StreamJob
 
 _VALUES = [name for name in UPKEEP_COLUMNS if name not in (*AD_KEY, "updated_at")]
 _OFFERED = CLEAN_COLUMNS[2:]
+_WITHDRAWAL = "offer_id bigint, generation bigint"
 
 
 class ListingStream(StreamJob):
@@ -92,7 +94,7 @@ class ListingStream(StreamJob):
 class IngestListings(RelayJob, ListingStream):
     """Merges crawls as their pages land, in any order.
 
-    The first query walks the crawls that a batch touches, and posts the offers that they gained or lost.
+    The first query resumes the crawls that a batch touches, and posts the offers that they gained or lost.
     The second keeps, per ad, the offers of its earliest and latest crawl and its latest address. A minimum
     or maximum cannot forget an offer. So an ad that loses one starts a new `generation`, which outranks the
     old and in which its remaining offers are posted again.
@@ -109,18 +111,16 @@ class IngestListings(RelayJob, ListingStream):
         moved = walks.advance(number, batch, settings, touched=batch)
         sides = "inline(array(struct('gained' AS change, place), struct('lost' AS change, was AS place)))"
         changed = moved.offers.frame.selectExpr("crawl_id", "offer_id", sides).where("place IS NOT NULL")
-        offers = walks.cleaned(Places(moved.offers.narrowed(changed), moved.crawls))
+        offers = walks.cleaned(moved.narrowed(changed))
 
-        withdrawals = self.archive("withdrawals", "0")
+        withdrawals = self.archive("withdrawals", ad_range("offer_id"))
         if moved.offers.totals["withdrawn"]:
-            shaken = stage(changed.where("change = 'lost'").select("offer_id").distinct())
+            shaken = withdrawals.stage(changed.where("change = 'lost'").select("offer_id").distinct())
             withdrawals.append(shaken.frame.selectExpr("offer_id", f"{number}L AS generation"))
             offers = offers.unionByName(walks.cleaned(walks.standing(shaken, settings)), allowMissingColumns=True)
-        generations = (
-            withdrawals.read(StructType.fromDDL("offer_id bigint, generation bigint"))
-            .groupBy("offer_id")
-            .agg(*exprs("max(generation) AS generation"))
-        )
+        nearby = withdrawals.read(StructType.fromDDL(_WITHDRAWAL), moved.offers.totals["ad_ranges"])
+        own = possibly_among(nearby, moved.offers, ["offer_id"])
+        generations = own.groupBy("offer_id").agg(*exprs("max(generation) AS generation"))
         numbers = {name: stored_as(name, kind) for name, kind in loading.NUMBER_TYPES.items()}
         dated = assign(offers.join(generations, "offer_id", "left"), arrived_at=instant(self.clock()), **numbers)
         return dated.selectExpr(*StructType.fromDDL(self.news_schema).names)
