@@ -1,15 +1,14 @@
-"""Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
+"""Approximate nearest neighbours by inner product, cosine or distance, with multiprobe p-stable hashing.
 
 A hash function cuts a Gaussian projection into slots, and a table's bucket is one slot of each of its
 functions. A neighbour that misses the query's bucket has most likely crossed the slot borders nearest to
 the query, so those perturbed buckets are visited next. The tables' candidates are merged and reranked by
-their exact inner product. See Datar et al., "Locality-sensitive hashing scheme based on p-stable
+the exact measure. See Datar et al., "Locality-sensitive hashing scheme based on p-stable
 distributions" (2004) and Lv et al., "Multi-probe LSH" (2007).
 
 Each query probes until a row as near as those that it has would have been found with the wanted chance,
-so recall does not depend on the data or its size; only the work does. One more coordinate turns the
-largest inner product into the least distance, as in Bachrach et al. (2014). Every shard of the rows has
-tables of its own, so no bucket outgrows a task and candidates are never shuffled.
+so recall does not depend on the data or its size; only the work does. Every shard of the rows has tables
+of its own, so no bucket outgrows a task and candidates are never shuffled.
 """
 
 import heapq
@@ -22,18 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from doorstep.llm.vectors import (
-    FINITE,
-    NOT_ZERO,
-    SHARD_VALUES,
-    Leaders,
-    Visits,
-    matrix_of,
-    one_per_id,
-    products,
-    search_in_tiles,
-    unit_rows,
-)
+from doorstep.functions.sql import exprs
+from doorstep.llm.measures import InnerProduct, Measure
+from doorstep.llm.vectors import SHARD_VALUES, Leaders, Visits, matrix_of, one_per_id, search_in_tiles
 from doorstep.llm.words import bounds_of, ranges
 from doorstep.scaling.ranking import top_per_group
 
@@ -41,7 +31,7 @@ from doorstep.scaling.ranking import top_per_group
 _DEVIATIONS = np.linspace(0, 8, 513)
 _TAILS = np.array([math.erfc(deviation / math.sqrt(2)) / 2 for deviation in _DEVIATIONS])
 
-# Distances on the unit sphere count as at least this, so that exact copies need no special case.
+# Distances between points count as at least this, so that exact copies need no special case.
 _LEAST_DISTANCE = 1e-6
 
 
@@ -65,25 +55,45 @@ class Hashing:
 
 
 def nearest_neighbours(
-    embeddings: DataFrame, queries: DataFrame, count: int = 20, hashing: Hashing = Hashing()
+    embeddings: DataFrame,
+    queries: DataFrame,
+    count: int = 20,
+    hashing: Hashing = Hashing(),
+    measure: type[Measure] = InnerProduct,
 ) -> DataFrame:
-    """(`query_id`, `rank`, `vec_id`, `score`): the `count` rows found to have the largest inner product with a query.
+    """(`query_id`, `rank`, `vec_id`, `score`): the `count` rows found to be nearest to a query by some `measure`.
 
     Both tables have (`vec_id`, `embedding`) and may be of any size. A query is compared with the vectors
     of its length, but not with the row that has its id, and gets them all if they are fewer than `count`.
     Scores are exact, in double precision, and ties go to the smaller id. A score that overflows is infinite.
 
-    A row takes no part if its id is null, or if its vector is null, empty, zero or has a null or
-    non-finite component. Repeated rows count once, and of different vectors with one id the greatest
-    does. Long vectors make for smaller shards. If either table is empty, so is the result.
+    A row takes no part if its id is null, or if its vector is null, empty, has a null or non-finite
+    component, or is zero and the measure is not the distance. Repeated rows count once, and of different
+    vectors with one id the greatest does. Long vectors make for smaller shards. Extra columns are ignored.
+    If either table is empty, so is the result.
     """
     rows, asking = (
-        one_per_id(side.selectExpr("cast(vec_id AS bigint) AS vec_id", "embedding").where(f"{FINITE} AND {NOT_ZERO}"))
+        one_per_id(side.selectExpr("cast(vec_id AS bigint) AS vec_id", "embedding").where(measure.usable))
         for side in (embeddings, queries)
     )
-    search, schema = partial(_search_tile, count, hashing), "query_id long, vec_id long, score double"
+    search, schema = partial(_search_tile, count, hashing, measure), "query_id long, vec_id long, score double"
     found = search_in_tiles(rows, asking, [], search, schema, hashing.shard_values)
-    return top_per_group(found, ["query_id"], "score DESC, vec_id", count).select("query_id", "rank", "vec_id", "score")
+    nearest = top_per_group(found, ["query_id"], f"{measure.order}, vec_id", count)
+    return nearest.select("query_id", "rank", "vec_id", "score")
+
+
+def measure_recall(
+    found: DataFrame, embeddings: DataFrame, queries: DataFrame, count: int = 20, measure: type[Measure] = InnerProduct
+) -> DataFrame:
+    """(`query_id`, `neighbours`, `recall`): the share of each query's true neighbours that a search has `found`.
+
+    Each of `queries` is scored against every row, so pass a sample of those that were searched for. A query
+    without any neighbour has no row. Odd rows are treated as by `nearest_neighbours`.
+    """
+    true = nearest_neighbours(embeddings, queries, count, Hashing(recall=1.0, tables=1, probes=1), measure)
+    hits = found.selectExpr("query_id", "vec_id", "true AS hit").distinct()
+    by_query = true.join(hits, ["query_id", "vec_id"], "left").groupBy("query_id")
+    return by_query.agg(*exprs("count(*) AS neighbours", "count(hit) / count(*) AS recall"))
 
 
 def probe_sequence(functions: int, probes: int) -> np.ndarray:
@@ -109,15 +119,14 @@ def probe_sequence(functions: int, probes: int) -> np.ndarray:
 class HashTables:
     """The tables of one shard. A search ends once the shard's `depth` nearest rows are likely enough to be found.
 
-    `scored` counts the exact inner products of all searches so far.
+    `scored` counts the rows that all searches so far have reranked.
     """
 
-    def __init__(self, vectors: np.ndarray, depth: int, hashing: Hashing = Hashing()):
-        self.vectors, self.depth, self.hashing, self.scored = vectors, depth, hashing, 0
+    def __init__(
+        self, vectors: np.ndarray, depth: int, hashing: Hashing = Hashing(), measure: type[Measure] = InnerProduct
+    ):
+        self.shard, self.depth, self.hashing, self.scored = measure(vectors), depth, hashing, 0
         self._sequence = probe_sequence(hashing.functions, hashing.probes)
-        shrunk = vectors / np.abs(vectors).max()
-        norms = np.linalg.norm(shrunk, axis=1)
-        self._points, height = shrunk / norms.max(), np.sqrt(1 - (norms / norms.max()) ** 2)
         self._width = hashing.width * self._usual_distance()
 
         chance, shape = np.random.RandomState(hashing.seed), (hashing.tables, hashing.functions)
@@ -128,8 +137,8 @@ class HashTables:
         self._steps = chance.randint(self._addresses, size=shape) | 1
         members, sizes = [], []
         for lines, lift, offsets, steps in zip(self._lines, lifts, self._offsets, self._steps):
-            slots = np.floor(self._points @ lines.T + height[:, None] * lift + offsets).astype(np.int64)
-            addresses = slots @ steps % self._addresses
+            slots = np.floor(self.shard.points @ lines.T + self.shard.heights[:, None] * lift + offsets)
+            addresses = slots.astype(np.int64) @ steps % self._addresses
             members.append(np.argsort(addresses).astype(np.int32))
             sizes.append(np.bincount(addresses, minlength=self._addresses).astype(np.int32))
         self._members, self._sizes = np.concatenate(members), np.concatenate(sizes)
@@ -137,15 +146,16 @@ class HashTables:
 
     def search(self, query: np.ndarray, count: int, own: int = -1) -> np.ndarray:
         """The best `count` rows that are found, without the row `own`."""
-        unit, best, visits = unit_rows(query[None])[0], Leaders(count, query.dtype), Visits(len(self.vectors))
+        shard, best = self.shard, Leaders(count, query.dtype)
+        (point,), visits = shard.points_of(query[None]), Visits(len(shard.vectors))
 
         def rerank(rows: np.ndarray) -> None:
             rows = visits.new(rows)
             rows = rows[rows != own]
             self.scored += len(rows)
-            best.offer(rows, _ordered(products(self.vectors, rows, query)))
+            best.offer(rows, shard.nearness(rows, query))
 
-        slots, inside = np.divmod(self._lines @ unit + self._offsets, 1)
+        slots, inside = np.divmod(self._lines @ point + self._offsets, 1)
         borders, steps = np.hstack([inside, 1 - inside]), np.hstack([-self._steps, self._steps])
         table = np.arange(len(slots))[:, None]
         nearest_first = table, borders.argsort(axis=1)
@@ -159,10 +169,11 @@ class HashTables:
             rerank(self._members.take(ranges(self._starts[buckets], self._sizes[buckets]).values))
             done, needed = needed, 4 * needed
             if len(best.rows) == count:
-                distance = _distance(self._points[best.rows[self.depth - 1]] @ unit)
+                last = best.rows[self.depth - 1]
+                distance = _distance(np.square(shard.points[last] - point).sum() + shard.heights[last] ** 2)
                 needed = min(needed, self._probes_for(borders, distance, needed))
         if needed > available:
-            rerank(np.arange(len(self.vectors)))
+            rerank(np.arange(len(shard.vectors)))
         return best.rows
 
     def _probes_for(self, borders: np.ndarray, distance: float, most: int) -> int:
@@ -177,18 +188,15 @@ class HashTables:
 
     def _usual_distance(self) -> float:
         """How far three in four sampled rows have to look for their `depth` nearest."""
-        sampled = unit_rows(self.vectors[:: -(-len(self.vectors) // self.hashing.sample)])
-        place = min(self.depth, len(self.vectors) - 1)
-        return _distance(np.quantile(-np.partition(-sampled @ self._points.T, place, axis=1)[:, place], 0.25))
-
-
-def _distance(cosine: float) -> float:
-    return math.sqrt(max(2 - 2 * cosine, _LEAST_DISTANCE**2))
+        points, heights = self.shard.points, self.shard.heights
+        sampled = self.shard.points_of(self.shard.vectors[:: -(-len(points) // self.hashing.sample)])
+        lengths = np.add.outer(np.square(sampled).sum(axis=1), np.einsum("ij,ij->i", points, points) + heights**2)
+        place = min(self.depth, len(points) - 1)
+        return _distance(np.quantile(np.partition(lengths - 2 * sampled @ points.T, place, axis=1)[:, place], 0.75))
 
 
-def _ordered(scores: np.ndarray) -> np.ndarray:
-    """Scores that overflowed in both directions come last."""
-    return np.where(np.isnan(scores), -np.inf, scores)
+def _distance(squared: float) -> float:
+    return math.sqrt(max(squared, _LEAST_DISTANCE**2))
 
 
 def _depth(count: int, shards: int, miss: float) -> int:
@@ -198,16 +206,15 @@ def _depth(count: int, shards: int, miss: float) -> int:
     return 1 + sum(at_most < 1 - miss for at_most in accumulate(exactly))
 
 
-def _search_tile(count: int, hashing: Hashing, shard: pa.Table, block: pa.Table) -> pa.Table:
+def _search_tile(count: int, hashing: Hashing, measure: type[Measure], shard: pa.Table, block: pa.Table) -> pa.Table:
     ids, asking = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     depth = _depth(count, shard["shards"][0].as_py(), (1 - hashing.recall) / 10)
-    tables, own = HashTables(matrix_of(shard["embedding"]), depth, hashing), np.searchsorted(ids, asking)
+    tables, own = HashTables(matrix_of(shard["embedding"]), depth, hashing, measure), np.searchsorted(ids, asking)
     own[ids.take(own, mode="clip") != asking] = -1
     found, scores = [], []
     with np.errstate(over="ignore", invalid="ignore"):
         for query, row in zip(matrix_of(block["embedding"]), own):
             found.append(tables.search(query, count, row))
-            # Summed from left to right, a score is the same on every machine.
-            scores.append(_ordered(np.cumsum(tables.vectors[found[-1]] * query, axis=1)[:, -1]))
+            scores.append(tables.shard.scores(found[-1], query))
     query_ids = np.repeat(asking, [len(rows) for rows in found])
     return pa.table({"query_id": query_ids, "vec_id": ids[np.concatenate(found)], "score": np.concatenate(scores)})

@@ -1,4 +1,4 @@
-"""Hashed neighbour search against all inner products."""
+"""Hashed neighbour search against scoring all rows."""
 
 import itertools
 import math
@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from doorstep.llm import jobs
-from doorstep.llm.neighbours import Hashing, HashTables, nearest_neighbours, probe_sequence
+from doorstep.llm.measures import Cosine, Euclidean
+from doorstep.llm.neighbours import Hashing, HashTables, measure_recall, nearest_neighbours, probe_sequence
 from tests.llm.support import table
 from tests.support.compare import tuples
 from tests.support.rows import read_rows
@@ -63,6 +64,46 @@ def test_clustered_rows_are_found_by_scoring_few_of_them():
     assert hits >= 0.95 * 2000 and tables.scored < 0.03 * 100 * len(vectors)
 
 
+@pytest.mark.parametrize("measure", [Cosine, Euclidean])
+def test_other_measures_score_few_rows_wherever_the_rows_lie(measure):
+    plain = clustered(20_000, 200, 0.25)
+    # Lengths make no difference to cosines, and neither does the origin to distances.
+    vectors = plain * np.random.default_rng(1).lognormal(size=(len(plain), 1)) if measure is Cosine else plain + 1e6
+    tables, hits = HashTables(vectors, depth=20, measure=measure), 0
+    for query in range(100):
+        found, cosines = tables.search(vectors[query], 20, own=query), plain @ plain[query]
+        expected = cosines[found] if measure is Cosine else np.sqrt(2 - 2 * cosines[found])
+        assert tables.shard.scores(found, vectors[query]) == pytest.approx(expected)
+        hits += len(np.intersect1d(found, np.argsort(-cosines)[1:21]))
+    assert hits >= 0.95 * 2000 and tables.scored < 0.03 * 100 * len(vectors)
+
+
+@pytest.mark.parametrize("stretch", [3, 100, 1e9])
+def test_queries_far_from_all_rows_get_their_nearest(stretch):
+    vectors = clustered(3000, 40, 0.4)
+    tables = HashTables(vectors, depth=5, measure=Euclidean)
+    for query in stretch * vectors[:10]:
+        assert tables.search(query, 5).tolist() == np.argsort(-(vectors @ query))[:5].tolist()
+
+
+def test_distances_with_zero_vectors_ties_and_overflow(spark):
+    rows = [(1, [0.0, 0.0]), (3, [3.0, 4.0]), (2, [-5.0, 0.0]), (4, [1e308, 0.0]), (5, [0.0, 0.0])]
+    rows += [(6, []), (7, []), (8, [math.nan, 0.0]), (9, None), (10, [7.0]), (11, [7.0])]
+    embeddings = table(spark, SCHEMA, rows)
+    found = nearest_neighbours(embeddings, embeddings.where("vec_id IN (1, 6, 8, 9, 10)"), measure=Euclidean)
+    assert tuples(found) == [(1, 1, 5, 0.0), (1, 2, 2, 5.0), (1, 3, 3, 5.0), (1, 4, 4, math.inf), (10, 1, 11, 0.0)]
+
+
+def test_recall_is_measured_against_the_true_neighbours(spark):
+    vectors = clustered(1000, 1000, 1.0)
+    ranked = np.argsort(-(vectors[:30] @ vectors.T), axis=1)[:, 1:].tolist()
+    # A made-up result, repeated, in which each query lacks as many of its nearest as its id says.
+    pairs = [(query, row) for query in range(25) for row in ranked[query][query : query + 20]] * 2
+    rows, found = table(spark, SCHEMA, enumerate(vectors.tolist())), table(spark, "query_id long, vec_id long", pairs)
+    measured = measure_recall(found, rows, rows.where("vec_id < 30"))
+    assert tuples(measured) == [(query, 20, max(20 - query, 0) / 20) for query in range(30)]
+
+
 def test_probes_come_once_each_and_the_nearest_borders_first():
     probes = [tuple(np.flatnonzero(probe)) for probe in probe_sequence(3, 100).T]
     choices = itertools.product(*(((), (border,), (5 - border,)) for border in range(3)))
