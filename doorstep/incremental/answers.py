@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from doorstep.functions.ids import id_range
+from doorstep.functions.ids import ad_range, id_range
 from doorstep.functions.sql import exprs
-from doorstep.incremental.archive import Archive
+from doorstep.incremental.archive import SectionedArchive
 from doorstep.operators import geocoding, probes
 from doorstep.operators.attempts import DECIDES_PROBE
 from doorstep.run import Run
@@ -14,20 +14,26 @@ from doorstep.sources.layouts import GEOCODER_ANSWERS
 from doorstep.sources.versioned import VersionedTable
 
 _PROBE = ["sweep_id", "source_id"]
+_PROBE_ANSWER = "sweep_id bigint, source_id string, attempt int, gone boolean, step bigint"
+
+# A sweep covers all ads, so few sweeps share a part, and each is divided by its ads.
+_PROBE_FOLDERS = id_range("sweep_id", least_bits=0), ad_range("coalesce(try_cast(source_id AS bigint), 0)")
 
 
 def newly_gone(run: Run, name: str, step: int, probe_attempts: DataFrame) -> DataFrame:
     """The ids with a probe that, with these new attempts, is decided by 404 and was so after no earlier step.
 
-    The attempts are archived in `<output>/<name>/`. Steps must grow, and one can be repeated with the same rows.
+    The attempts are archived in `<output>/<name>/`, and a step opens only the folders that it adds to. Steps
+    must grow, and one can be repeated with the same rows.
     """
-    archive = Archive(run.spark, f"{run.output_dir}/{name}/probe_answers", id_range("sweep_id"))
+    archive = SectionedArchive(run.spark, f"{run.output_dir}/{name}/probe_answers", _PROBE_ANSWER, *_PROBE_FOLDERS)
     decided = probes.decide_probes(probe_attempts.where(DECIDES_PROBE))
-    arrived = archive.add(decided.selectExpr(*_PROBE, "attempt", f"{probes.GONE} AS gone", f"{step}L AS step"))
+    arrived = stage(decided.selectExpr(*_PROBE, "attempt", f"{probes.GONE} AS gone", f"{step}L AS step"))
+    folders = archive.append(arrived.frame)
     outranked = "exists(answers, other -> other.attempt < own.attempt AND other.step <= own.step)"
     gone_before = f"exists(answers, own -> own.gone AND own.step < {step} AND NOT {outranked})"
     return (
-        possibly_among(archive.around(arrived), arrived, _PROBE)
+        possibly_among(archive.read(folders), arrived, _PROBE)
         .groupBy(*_PROBE, "attempt", "gone")
         .agg(*exprs("min(step) AS step"))
         .groupBy(_PROBE)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from doorstep.incremental.answers import newly_gone
 from doorstep.plans.refresh import scheduled_refresh
 from doorstep.plans.schedule import Schedule
 from doorstep.run import Run
@@ -12,7 +13,7 @@ from doorstep.sources.tables import read_table
 from tests.support.compare import by_key, tuples
 from tests.support.faults import Stopped, spoil_unnoticed, stopping_before_commits
 from tests.support.refreshes import land_rows, scheduled_records
-from tests.support.rows import answer, crawl, hit, hours, listing, offer, page, probe, station, write_tables
+from tests.support.rows import answer, crawl, frame, hit, hours, listing, offer, page, probe, station, write_tables
 from tests.support.tangled import write_tangled_feeds
 
 
@@ -36,6 +37,19 @@ def test_one_long_crawl_continues_where_nothing_may_be_broadcast(spark, tmp_path
     assert tuples(records, "int(source_id)", "run") == [(ad, 1 if ad < 805 else 2) for ad in range(40, 1445)]
 
 
+def test_late_probes_open_no_other_sweep_and_no_distant_ads(spark, tmp_path):
+    def gone_after(step: int, rows: list[dict]) -> list[tuple]:
+        run = Run(spark, str(tmp_path), str(tmp_path))
+        return tuples(newly_gone(run, "probes", step, frame(spark, "probe_attempts", rows)))
+
+    first = [probe("1", 404), probe("1", 404, sweep=2), probe("x", 200, 2, sweep=2), probe("1048576", 404, sweep=2)]
+    assert gone_after(1, first) == [("1",), ("1048576",)]
+    for folder in ("part=1/section=0", "part=2/section=1048576"):
+        (stored,) = tmp_path.glob(f"probes/probe_answers/{folder}/*.parquet")
+        spoil_unnoticed(stored)
+    assert gone_after(2, [probe("1", 404, sweep=2), probe("x", 404, sweep=2)]) == [("x",)]
+
+
 def test_a_stopped_run_is_finished_first_and_a_call_without_news_changes_nothing(spark, tmp_path):
     node = {"type": "node", "id": 2, "lon": 1, "lat": 2, "tags": {"name": "B"}}
     tables = {
