@@ -83,6 +83,15 @@ class CrawlWalks:
         moved, _ = side_by_side(spark, lambda: self._walk(step, walks, answers), lambda: self._quarantine(answers))
         return moved
 
+    def waiting(self, settings: DataFrame) -> Sized:
+        """Those of some crawls (`crawl_id`) whose pages came before their settings, and have never been walked."""
+        ids = self._crawl_ids(settings)
+        walked = self._stops.read(StructType.fromDDL(_STOPS), ids.totals["parts"]).select("crawl_id").distinct()
+        unwalked = self._crawl_ids(ids.frame.join(walked, "crawl_id", "left_anti"))
+        folders = {folder for part in unwalked.totals["parts"] for folder in self._parsed.folders(part)}
+        with_pages = self._parsed.read(folders).where(_between_ends(unwalked)).select("crawl_id").distinct()
+        return stage(with_pages.join(unwalked.hinted, "crawl_id", "left_semi"))
+
     def standing(self, ads: Sized, settings: DataFrame) -> Places:
         """Wherever some ads (`offer_id`) count now, in any crawl. They are staged with their ranges as `parts`."""
         folders = {folder for ids in ads.totals["parts"] for folder in self._kept.folders(ids)}

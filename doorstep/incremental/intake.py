@@ -66,7 +66,7 @@ class Intake:
         if previous and not self._finished.has(last):
             yield previous
         files = self._landed_files()
-        known = previous.files if previous else dict.fromkeys(files, {})
+        known = dict.fromkeys(files, {}) | (previous.files if previous else {})
         new = {table: [path for path in own if own[path] != known[table].get(path)] for table, own in files.items()}
         delivery = Delivery(self.run, last + 1, files, new)
         if delivery.has_news or (even_if_empty and previous.run.time != self.run.time):

@@ -2,7 +2,8 @@
 
 A cycle delivers whole crawls and whole sweeps, so each micro-batch is simply its batch job on the table's
 current version. Rows that land after their week's cycle change the table by the difference that they would
-have made: the weeks since are worked out with and without them, and only what differs is written.
+have made: the weeks since are worked out with and without them, and only what differs is written. Pages of
+an unknown crawl have no week, and wait until its settings have landed.
 """
 
 from abc import abstractmethod
@@ -44,7 +45,7 @@ class CycleJob(StreamJob):
 
     @abstractmethod
     def by_week(self, feed: DataFrame, rows: DataFrame) -> DataFrame:
-        """Some rows of a feed with the `arrival` that each belongs to: a Monday, in days since 1970."""
+        """Some rows of a feed with the `arrival` that each belongs to: a Monday in days since 1970, or null."""
 
     def is_done(self, label: str) -> bool:
         return self.run.has_written(self.output, label, self.notes)
@@ -63,7 +64,7 @@ class IngestCycle(CycleJob):
 
     def by_week(self, feed: DataFrame, rows: DataFrame) -> DataFrame:
         weeks = measure(self.run.read("crawls").selectExpr("crawl_id", _arrival("started_at")))
-        return lookup(rows, weeks, ["crawl_id"], ["page"], "inner")
+        return lookup(rows, weeks, ["crawl_id"], ["page"])
 
 
 class RetireCycle(CycleJob):
@@ -104,7 +105,7 @@ class WeeklyCycles:
     def catch_up(self) -> DataFrame:
         """Resume a stopped call, take up the feed files that are new since, and return the listings."""
         self.run.adopt_listings()
-        intake = Intake(self.run, self.name, [job.feeds[0] for job in self.jobs])
+        intake = Intake(self.run, self.name, ["crawls", *(job.feeds[0] for job in self.jobs)])
         for delivery in intake.pending():
             feeds = side_by_side(self.run.spark, *(partial(_by_week, job, delivery) for job in self.jobs))
             mondays = sorted({monday for feed in feeds for monday in feed.arrivals})
@@ -150,7 +151,7 @@ class WeeklyCycles:
         run, feeds = self.run.at(self.run.time), [job.by_week(rows, rows) for job, rows in zip(self.jobs, feeds)]
         listings = measure(run.table("listings").read(start["listings"]).selectExpr(*UPKEEP_COLUMNS))
         known = [run.table(_ANSWERS).read(start[_ANSWERS])] if start[_ANSWERS] else []
-        weeks = reduce(DataFrame.union, (rows.select("arrival") for rows in feeds)).distinct()
+        weeks = reduce(DataFrame.union, (rows.select("arrival") for rows in feeds)).dropna().distinct()
         for (monday,) in sorted(weeks.collect()):
             page_attempts, probe_attempts, responses = (rows.where(f"arrival = {monday}") for rows in feeds)
             fresh = geocoding.geocode_answers(geocoding.latest_responses(responses))

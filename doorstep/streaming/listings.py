@@ -17,6 +17,7 @@ from doorstep.functions.ids import ad_range
 from doorstep.functions.numbers import stored_as
 from doorstep.functions.sql import assign, case, empty_frame, exprs, instant, quote, struct_of
 from doorstep.incremental.crawls import CrawlWalks
+from doorstep.incremental.intake import Intake
 from doorstep.operators import geocoding, loading, probes, stations
 from doorstep.operators.attempts import DECIDES_PROBE, MAX_ATTEMPTS
 from doorstep.operators.cleaning import CLEAN_COLUMNS
@@ -98,6 +99,8 @@ class IngestListings(RelayJob, ListingStream):
     The second keeps, per ad, the offers of its earliest and latest crawl and its latest address. A minimum
     or maximum cannot forget an offer. So an ad that loses one starts a new `generation`, which outranks the
     old and in which its remaining offers are posted again.
+
+    Pages of an unknown crawl wait. Once its settings have landed, the next start or micro-batch takes them up.
     """
 
     name = "ingest_stream"
@@ -106,7 +109,16 @@ class IngestListings(RelayJob, ListingStream):
         f"{name} {TABLES['listings'][name]}" for name in CLEAN_COLUMNS
     )
 
+    def set_up(self) -> None:
+        super().set_up()
+        self._wake_crawls()
+
+    def settle(self, page_attempts: DataFrame) -> DataFrame:
+        """The page attempts, and a row without a page for each crawl that is woken."""
+        return page_attempts.unionByName(self.follow("woken", "crawl_id bigint"), allowMissingColumns=True)
+
     def news(self, batch: DataFrame, number: int) -> DataFrame:
+        self._wake_crawls()
         walks, settings = CrawlWalks(self.run, self.name), self.run.read("crawls")
         moved = walks.advance(number, batch, settings, touched=batch)
         sides = "inline(array(struct('gained' AS change, place), struct('lost' AS change, was AS place)))"
@@ -193,6 +205,17 @@ class IngestListings(RelayJob, ListingStream):
         kept_id = "if(ours AND latest IS NULL, NULL, id) AS id"
         return merged.selectExpr(*AD_KEY, kept_id, *_OFFERED, "created_at", "updated_at", PART)
 
+    def _wake_crawls(self) -> None:
+        """Post the waiting crawls whose settings are in files that have landed since the last look."""
+        intake = Intake(self.run, f"{self.name}/settings", ["crawls"])
+        for delivery in intake.pending():
+            # No page is taken up before the first look, so none can be waiting then.
+            if delivery.number > 1:
+                waiting = CrawlWalks(self.run, self.name).waiting(delivery.read_new("crawls"))
+                if waiting.rows:
+                    self.post("woken", str(delivery.number), lambda woken=waiting.frame: woken)
+            intake.finish(delivery)
+
 
 class RetireListings(RelayJob, ListingStream):
     """Deactivates listings as probe answers arrive, and reactivates one whose only 404 a lower attempt overturns.

@@ -18,6 +18,9 @@ ARRIVAL_ORDER = {
     "load_batches": "batch_id",
 }
 
+# Spark's name for the folder of the rows whose arrival is null.
+_NO_ARRIVAL = "arrival=__HIVE_DEFAULT_PARTITION__"
+
 
 def replay(job: StreamJob, arrivals: int = 3) -> DataFrame:
     """Land the feed files that the job has not had yet in about equal arrivals, and return its result.
@@ -49,7 +52,10 @@ def landing_of(job: StreamJob) -> str:
 
 
 class Divided:
-    """A delivery's new rows of one feed, copied once into a folder per number `arrival`, ready to land."""
+    """A delivery's new rows of one feed, copied once into a folder per number `arrival`, ready to land.
+
+    Rows whose arrival is null cannot be placed yet. They are held back, and tried again with the next delivery.
+    """
 
     def __init__(self, job: StreamJob, delivery: Delivery, feed: str, with_arrival: Callable[[DataFrame], DataFrame]):
         self.job, self.delivery, self.feed = job, delivery, feed
@@ -57,8 +63,9 @@ class Divided:
 
         def write() -> tuple[str, list[int]]:
             draft = f"drafts/{unique_name(feed)}"
-            with_arrival(delivery.read_new(feed)).write.parquet(f"{job.folder}/{draft}", partitionBy="arrival")
-            return draft, [int(name.partition("=")[2]) for name in self._files.names(f"{job.folder}/{draft}/arrival=*")]
+            with_arrival(self._unplaced()).write.parquet(f"{job.folder}/{draft}", partitionBy="arrival")
+            names = self._files.names(f"{job.folder}/{draft}/arrival=*")
+            return draft, [int(name.partition("=")[2]) for name in names if name != _NO_ARRIVAL]
 
         self._draft, self.arrivals = job.notes.once(f"{feed}/{delivery.number}", write)
 
@@ -71,6 +78,15 @@ class Divided:
         elif even_if_empty and not self._files.names(f"{landed}/part-*"):
             self.delivery.read_new(self.feed).limit(0).write.parquet(landed, mode="append")
 
+    def _unplaced(self) -> DataFrame:
+        """The new rows, and those that the delivery before held back."""
+        rows = self.delivery.read_new(self.feed)
+        if self.delivery.number > 1:
+            draft, _ = self.job.notes.read(f"{self.feed}/{self.delivery.number - 1}")
+            if self._files.exists(held := f"{self.job.folder}/{draft}/{_NO_ARRIVAL}"):
+                return rows.union(self.job.run.spark.read.schema(rows.schema).parquet(held))
+        return rows
+
 
 def _in_equal_arrivals(feed: str, arrivals: int, rows: DataFrame) -> DataFrame:
     order, shares = ARRIVAL_ORDER[feed], ", ".join(str(number / arrivals) for number in range(1, arrivals + 1))

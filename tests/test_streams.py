@@ -361,6 +361,18 @@ def test_rows_that_land_after_their_weeks_cycle_count_as_if_in_time_and_erase_no
     assert_same_rows(records(after.drop("id")), weekly_listings(source, columns))
 
 
+@pytest.mark.parametrize("job", [streams.stream_ingest_listings, streams.stream_shared_listings])
+def test_pages_wait_for_the_settings_of_their_crawl(spark, tmp_path, job):
+    pages = [page(1, 1, [offer(1, price=10)]), page(2, 1, [offer(1, price=11), offer(2, price=20)])]
+    pages += [page(3, 1, [offer(3, price=30)]), page(3, 2, ["banner"]), page(4, 1, [offer(4)])]
+    folder, prices = write_tables(tmp_path / "in", page_attempts=pages), []
+    for known in ([1], [1, 2], [1, 2, 3]):
+        pq.write_table(arrow_table("crawls", map(crawl, known)), f"{folder}/crawls.parquet")
+        prices.append(by_key(job(spark, folder, f"{tmp_path}/out"), "source_id", "price_original"))
+    assert prices == [{"1": 10}, {"1": 11, "2": 20}, {"1": 11, "2": 20, "3": 30}]
+    assert tuples(VersionedTable(spark, f"{tmp_path}/out/rejected_offers").read(), "crawl_id", "page") == [(3, 2)]
+
+
 def rows_about(number: int, ads: range) -> dict[str, list]:
     """For each feed, one arrival that concerns some ads."""
     pages = enumerate(batched(map(offer, ads), 1000), 1)
