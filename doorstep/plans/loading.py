@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.functions.sql import exprs
 from doorstep.operators import changes, history, loading
-from doorstep.operators.segments import MONTH
 from doorstep.plans.steps import LOADED_COLUMNS, ROWS_LOADED, crawled_ads, merge_ads
-from doorstep.run import Run
+from doorstep.run import Run, report
 from doorstep.scaling.staging import side_by_side, stage
 from doorstep.schemas import AD_KEY
 from doorstep.settings import DEFAULT_RUN_TIME
 from doorstep.sources.layouts import REJECTED_SIGHTINGS
+from doorstep.sources.snapshots import refresh_snapshot, with_month
 from doorstep.sources.tables import read_table, read_tables
 
 
@@ -55,17 +55,18 @@ def conform_batches(spark: SparkSession, input_dir: str) -> DataFrame:
 def publish_listings_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish `listings_snapshot`, divided by status and month of creation, and sum up each part as read back.
 
-    Readers can skip whole folders, and within one the rows are in order of creation.
+    Readers can skip whole folders, and within one the rows are in order of creation. Publishing again
+    writes only the months whose listings have changed since.
     """
     run = Run(spark, input_dir, output_dir)
-    listings = run.read("listings").selectExpr("*", f"{MONTH} AS month")
-    if not listings.isEmpty():
-        # Rebalancing gives each folder few files, yet spreads a large one over many tasks.
-        arranged = listings.hint("rebalance", "status", "month").sortWithinPartitions("status", "month", "created_at")
-        run.table("listings_snapshot").publish(arranged, partition_by=["status", "month"])
-        listings = run.table("listings_snapshot").read()
+    listings, snapshot = run.read("listings"), run.table("listings_snapshot")
+    if listings.isEmpty():
+        published = with_month(listings)
+    else:
+        report("snapshot", refresh_snapshot(snapshot, listings))
+        published = snapshot.read()
     # A folder name cannot tell an empty status from a null one, and a status is never null.
-    return listings.groupBy(*exprs("coalesce(status, '') AS status"), "month").agg(
+    return published.groupBy(*exprs("coalesce(status, '') AS status"), "month").agg(
         *exprs(
             "count(*) AS listings",
             "count(location) AS located",

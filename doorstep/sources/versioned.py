@@ -1,6 +1,6 @@
 """Parquet tables that change by adding versions, never by overwriting.
 
-    <table>/data/write=v7-<random>/         what one write added, divided into `part=<name>` folders or not
+    <table>/data/write=v7-<random>/         what one write added, divided into `<column>=<part>` folders or not
     <table>/versions/00000007.json          which folders make up version 7
 
 A version is a list of folders, so reading it is one plain scan. It exists once its small JSON file does,
@@ -96,11 +96,20 @@ class VersionedTable:
         return self._add(self.version.folders if self.version else [], rows, partition_by, label, None)
 
     def replace_parts(
-        self, parts: Collection[str], rows: DataFrame, label: str | None = None, *, counters: Counters | None = None
+        self,
+        parts: Collection[str],
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        counters: Counters | None = None,
+        partition_by: Sequence[str] = (PART,),
     ) -> Version:
-        """Put `rows`, which have a `part`, in place of what `read` gives for some parts. No other file is touched."""
+        """Put `rows` in place of what `read` gives for some parts. No other file is touched.
+
+        A row's part is its value in the last column of `partition_by`.
+        """
         kept = [folder for folder in self.version.folders if not _can_hold(folder, parts)] if self.version else []
-        return self._add(kept, rows, [PART], label, counters)
+        return self._add(kept, rows, partition_by, label, counters)
 
     def _add(
         self,
@@ -120,9 +129,11 @@ class VersionedTable:
         # Named like a partition, so that several partitioned folders can be read in one scan.
         folder = unique_name(f"write=v{self.number + 1}")
         rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=list(partition_by) or None)
-        if PART not in partition_by:
+        if not partition_by:
             return [folder]
-        return [f"{folder}/{name}" for name in self._files.names(f"{self.path}/data/{folder}/{PART}=*")]
+        *outer, last = (f"{column}=*" for column in partition_by)
+        above = "/".join([folder, *outer])
+        return sorted({f"{above}/{name}" for name in self._files.names(f"{self.path}/data/{above}/{last}")})
 
     def _commit(self, version: Version) -> Version:
         self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
@@ -138,5 +149,4 @@ class VersionedTable:
 
 def _can_hold(folder: str, parts: Collection[str] | None) -> bool:
     """A folder that is not divided into parts can hold rows of any."""
-    _, divided, part = folder.partition(f"/{PART}=")
-    return parts is None or (part in parts if divided else bool(parts))
+    return parts is None or (folder.rpartition("=")[2] in parts if "/" in folder else bool(parts))
