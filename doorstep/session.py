@@ -5,14 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams keep a key per ad or request, which belongs on disk rather than on the executors' heaps.
+# Streams keep a key per ad or request, which belongs on disk rather than on the executors' heaps.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **STATE_ON_DISK,
     # A table is a list of folders. A few hundred are listed faster in place than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Lets Spark drop the checkpoints of staged frames once nothing uses them.
@@ -36,6 +40,13 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def missing_state_settings(spark: SparkSession) -> dict[str, str]:
+    """Those of `STATE_ON_DISK` for which a cluster's session has made no choice of its own."""
+    if is_single_machine(spark):
+        return {}
+    return {name: value for name, value in STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings for the length of a block, then put back what was there."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from doorstep.incremental.archive import Archive
 from doorstep.run import Run
 from doorstep.schemas import ddl
-from doorstep.session import session_settings
+from doorstep.session import missing_state_settings, session_settings
 from doorstep.sources.files import Files, Notes, unique_name
 from doorstep.sources.versioned import VersionedTable
 
@@ -64,13 +64,13 @@ class StreamJob(ABC):
 
     def start(self, landing_dir: str, max_files: int | None = None, **trigger) -> list[StreamingQuery]:
         """Start or resume the job's queries. `trigger` is as for `DataStreamWriter.trigger`."""
-        return [(each.trigger(**trigger) if trigger else each).start() for each in self._ready(landing_dir, max_files)]
+        return [self._started(writer, **trigger) for writer in self._ready(landing_dir, max_files)]
 
     def drain(self, landing_dir: str, max_files: int | None = None) -> list[StreamingQuery]:
         """Process all that has landed since the last time, and return the stopped queries with their progress."""
         queries = []
         for writer in self._ready(landing_dir, max_files):
-            queries.append(writer.trigger(availableNow=True).start())
+            queries.append(self._started(writer, availableNow=True))
             queries[-1].awaitTermination()
         return queries
 
@@ -102,6 +102,10 @@ class StreamJob(ABC):
         """The stream of all that is posted to a topic."""
         return self.run.spark.readStream.schema(schema).parquet(f"{self.folder}/{topic}/*")
 
+    def _started(self, writer: DataStreamWriter, **trigger) -> StreamingQuery:
+        with session_settings(self.run.spark, missing_state_settings(self.run.spark)):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
     def _ready(self, landing_dir: str, max_files: int | None) -> list[DataStreamWriter]:
         self.set_up()
         reader = self.run.spark.readStream.options(**{"maxFilesPerTrigger": max_files} if max_files else {})

@@ -8,6 +8,7 @@ import os
 from functools import partial
 from itertools import batched
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from doorstep.functions.sql import assign
 from doorstep.plans import steps, streams
 from doorstep.run import Run
-from doorstep.session import session_settings
+from doorstep.session import STATE_ON_DISK, session_settings
 from doorstep.sources.counters import Counters
 from doorstep.sources.versioned import VersionedTable
 from doorstep.streaming import listings, monitors, sightings
@@ -402,6 +403,17 @@ def test_a_batch_touches_the_state_of_its_own_keys_and_reads_no_earlier_row(spar
     assert min(store.numRowsTotal for store in stores) == 10_500
 
 
+def test_a_cluster_keeps_state_on_disk_without_being_told_to(spark, tmp_path):
+    plain = spark.newSession()
+    for name in STATE_ON_DISK:
+        plain.conf.unset(name)
+    land(tmp_path / "landing", "only", {"load_batches": [sighting(1, 0, "a")]})
+    with mock.patch("doorstep.session.is_single_machine", return_value=False):
+        (query,) = sightings.LatestSightings(Run(plain, str(tmp_path), f"{tmp_path}/out")).drain(f"{tmp_path}/landing")
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert not any(plain.conf.get(name, None) for name in STATE_ON_DISK)
+
+
 def test_a_job_of_two_queries_can_keep_running(spark, tmp_path):
     folder = write_tables(tmp_path / "in", listings=map(listing, "ab"))
     job = listings.RetireListings(Run(spark, folder, f"{tmp_path}/out"))
