@@ -1,7 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -74,6 +74,12 @@ class StreamJob(ABC):
             queries[-1].awaitTermination()
         return queries
 
+    def work_off(self, landing_dir: str, arrivals: Iterable[Callable[[], None]]) -> None:
+        """Call each of `arrivals`, which lands some files, and take those up before calling the next."""
+        for land in arrivals:
+            land()
+            self.drain(landing_dir)
+
     @property
     def table(self) -> VersionedTable:
         return self.run.table(self.output)
@@ -108,17 +114,23 @@ class StreamJob(ABC):
 
     def _ready(self, landing_dir: str, max_files: int | None) -> list[DataStreamWriter]:
         self.set_up()
+        return self._writers(*self._landed(landing_dir, max_files))
+
+    def _landed(self, landing_dir: str, max_files: int | None = None) -> list[DataFrame]:
         reader = self.run.spark.readStream.options(**{"maxFilesPerTrigger": max_files} if max_files else {})
-        return self._writers(*(reader.schema(ddl(feed)).parquet(f"{landing_dir}/{feed}/*") for feed in self.feeds))
+        return [reader.schema(ddl(feed)).parquet(f"{landing_dir}/{feed}/*") for feed in self.feeds]
 
     def _writers(self, *feeds: DataFrame) -> list[DataStreamWriter]:
+        return [self._output_writer(*feeds)]
+
+    def _output_writer(self, *feeds: DataFrame) -> DataStreamWriter:
         def take(batch: DataFrame, number: int) -> None:
             if self.is_done(label := f"{self.name}/{number}"):
                 _read_through(batch)
             else:
                 self.process(batch, label)
 
-        return [self._writer(self.prepare(*feeds), "checkpoint", take)]
+        return self._writer(self.prepare(*feeds), "checkpoint", take)
 
     def _writer(self, rows: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         def adaptively(batch: DataFrame, number: int) -> None:
@@ -146,14 +158,34 @@ class RelayJob(StreamJob):
         """What a micro-batch of the first query has to tell the second."""
         return batch
 
+    def work_off(self, landing_dir: str, arrivals: Iterable[Callable[[], None]]) -> None:
+        """The first query settles the next arrival while the second still sums up the last."""
+        self.set_up()
+        summing = None
+        for land in arrivals:
+            try:
+                land()
+                self._started(self._first_writer(*self._landed(landing_dir)), availableNow=True).awaitTermination()
+            finally:
+                if summing:
+                    summing.awaitTermination()
+            summing = self._started(self._second_writer(), availableNow=True)
+        if summing:
+            summing.awaitTermination()
+
     def _writers(self, *feeds: DataFrame) -> list[DataStreamWriter]:
+        return [self._first_writer(*feeds), self._second_writer()]
+
+    def _second_writer(self) -> DataStreamWriter:
+        return self._output_writer(self.follow("news", self.news_schema))
+
+    def _first_writer(self, *feeds: DataFrame) -> DataStreamWriter:
         def pass_on(batch: DataFrame, number: int) -> None:
             if self.notes.has(f"news/{number}"):
                 _read_through(batch)
             self.post("news", str(number), lambda: self.news(batch, number))
 
-        first = self._writer(self.settle(*feeds), "first_checkpoint", pass_on)
-        return [first, *super()._writers(self.follow("news", self.news_schema))]
+        return self._writer(self.settle(*feeds), "first_checkpoint", pass_on)
 
 
 def _read_through(batch: DataFrame) -> None:

@@ -25,7 +25,7 @@ _NO_ARRIVAL = "arrival=__HIVE_DEFAULT_PARTITION__"
 def replay(job: StreamJob, arrivals: int = 3) -> DataFrame:
     """Land the feed files that the job has not had yet in about equal arrivals, and return its result.
 
-    The job is drained and stopped after each arrival, as a scheduled one would be. Rows are passed on
+    Each query is drained and stopped after each arrival, as a scheduled one would be. Rows are passed on
     unchanged. Calling this again with the same output folder first resumes where it stopped, and then
     takes up the files that have been added or rewritten since.
     """
@@ -36,10 +36,8 @@ def replay(job: StreamJob, arrivals: int = 3) -> DataFrame:
         dividers = (partial(Divided, job, delivery, feed, rule) for feed, rule in rules.items())
         _, *feeds = side_by_side(job.run.spark, job.set_up, *dividers)
         # Empty feeds still make one batch, so that the output table exists.
-        for arrival in sorted({0}.union(*(feed.arrivals for feed in feeds))):
-            for feed in feeds:
-                feed.land(arrival, even_if_empty=arrival == 0)
-            job.drain(landing_of(job))
+        numbers = sorted({0}.union(*(feed.arrivals for feed in feeds)))
+        job.work_off(landing_of(job), [partial(_land, feeds, number) for number in numbers])
         intake.finish(delivery)
     if delivery is None:
         # Other jobs may have brought work, such as listings that a known answer locates.
@@ -88,6 +86,11 @@ class Divided:
         return rows
 
 
+def _land(feeds: list[Divided], arrival: int) -> None:
+    for feed in feeds:
+        feed.land(arrival, even_if_empty=arrival == 0)
+
+
 def _in_equal_arrivals(feed: str, arrivals: int, rows: DataFrame) -> DataFrame:
     order, shares = ARRIVAL_ORDER[feed], ", ".join(str(number / arrivals) for number in range(1, arrivals + 1))
     ends = rows.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or []

@@ -321,6 +321,24 @@ def test_a_stopped_backfill_resumes(spark, tiny_dir, tmp_path):
     assert_matches_sql(streams.stream_price_changes(spark, tiny_dir, str(tmp_path)), "stream_price_changes", tiny_dir)
 
 
+def test_a_backfill_of_two_queries_resumes_whichever_stops_beside_the_other(spark, tmp_path):
+    folder, output = write_tangled_feeds(tmp_path / "in"), f"{tmp_path}/out"
+
+    class StoppedWhileSettling(listings.RetireListings):
+        def news(self, batch: DataFrame, number: int) -> DataFrame:
+            if number == 1:
+                raise Stopped
+            return batch
+
+    with pytest.raises(StreamingQueryException):
+        replay(StoppedWhileSettling(Run(spark, folder, output)))
+    assert not spark.streams.active and VersionedTable(spark, f"{output}/listings").number == 2
+    with stopping_before_commits(), pytest.raises(StreamingQueryException):
+        streams.stream_retire_listings(spark, folder, output)
+    assert not spark.streams.active
+    assert_matches_sql(streams.stream_retire_listings(spark, folder, output), "stream_retire_listings", folder)
+
+
 @pytest.mark.parametrize(
     "name, job_class, columns",
     [
