@@ -23,10 +23,16 @@ _PORTION_BYTES = 1 << 18
 
 
 def one_per_id(rows: DataFrame) -> Sized:
-    """The rows that have a `vec_id`, staged with their vector's `length`. The greatest stands for all with its id."""
-    greatest = f"max({struct_of(name for name in rows.columns if name != 'vec_id')}) AS greatest"
-    distinct = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(*exprs(greatest))
-    return stage_table(distinct.selectExpr("vec_id", "greatest.*", "size(greatest.embedding) AS length"))
+    """The rows that have a `vec_id`, staged with their vector's `length`. The greatest stands for all with its id.
+
+    Unless some id is repeated, only the ids are shuffled and not the vectors.
+    """
+    staged = stage_table(rows.where("vec_id IS NOT NULL").selectExpr("*", "size(embedding) AS length"))
+    by_id = staged.frame.groupBy("vec_id")
+    if by_id.count().where("count > 1").isEmpty():
+        return staged
+    greatest = f"max({struct_of(name for name in staged.frame.columns if name != 'vec_id')}) AS greatest"
+    return stage_table(by_id.agg(*exprs(greatest)).selectExpr("vec_id", "greatest.*"))
 
 
 def search_in_tiles(
