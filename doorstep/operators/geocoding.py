@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from doorstep.functions.variants import DOCUMENT, as_number, as_string, fields,
 from doorstep.operators.attempts import SUCCEEDED
 from doorstep.operators.loading import update_listings
 from doorstep.operators.probes import is_active_on
-from doorstep.scaling.joins import lookup
+from doorstep.scaling.joins import lookup, sparing_others
 from doorstep.scaling.ranking import rank_all
 from doorstep.scaling.staging import Sized
 from doorstep.settings import BOARD, Site
@@ -140,7 +141,8 @@ def geocode_listings(
     """
     candidate = needs_geocoding(site)
     asked = build_geocode_queries(listings, f"if({candidate}, address_raw, NULL)", f"if({candidate}, title, NULL)")
-    answered = lookup(asked, answers, ["query_text"], ["id"], rows=rows)
+    with_answers = partial(lookup, table=answers, keys=["query_text"], spread_by=["id"], rows=rows)
+    answered = sparing_others(asked, answers, ["query_text"], with_answers)
     outcome = f"""CASE
         WHEN NOT ({candidate}) THEN 'skipped'
         WHEN query_text IS NULL THEN 'not_found'

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from doorstep.functions.sql import assign, exprs, quote
 from doorstep.operators.attempts import DECIDES_PROBE, SUCCEEDED
 from doorstep.operators.loading import update_listings
-from doorstep.scaling.joins import lookup
+from doorstep.scaling.joins import lookup, sparing_others
 from doorstep.scaling.ranking import rank_all
 from doorstep.scaling.staging import Sized
 from doorstep.settings import BOARD, Site
@@ -57,7 +57,7 @@ def probe_history(probe_attempts: DataFrame) -> DataFrame:
 def deactivate_listings(listings: DataFrame, gone_ids: Sized, run_time: datetime, site: Site = BOARD) -> DataFrame:
     """Make the site's active listings with a gone id inactive. Adds the flags `was_active` and `retired`."""
     gone = gone_ids.narrowed(gone_ids.frame.selectExpr("source_id", "true AS retired"))
-    marked = lookup(listings, gone, ["source_id"], spread_by=[])
+    marked = sparing_others(listings, gone, ["source_id"], lambda some: lookup(some, gone, ["source_id"], spread_by=[]))
     flagged = assign(marked, was_active=is_active_on(site), retired=f"(retired AND {is_active_on(site)}) IS TRUE")
     return update_listings(flagged, "retired", run_time, status="'inactive'")
 

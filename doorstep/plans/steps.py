@@ -71,7 +71,7 @@ def merge_ads(run: Run, job: str, ads: Sized, rows_loaded: int, label: str | Non
     """Upsert folded sightings into the listings. Without any, nothing is written."""
     if ads.rows:
         upsert = partial(loading.upsert_listings, folded=ads, run_time=run.time)
-        run.update_listings(job, upsert, Counters(rows_loaded=rows_loaded), due=ads, label=label)
+        run.update_listings(job, upsert, Counters(rows_loaded=rows_loaded), due=ads, sets=LOADED_COLUMNS, label=label)
     else:
         report(job, {"rows_loaded": 0})
 
@@ -81,7 +81,7 @@ def retire_ads(run: Run, gone: Sized, label: str | None = None) -> None:
     if gone.rows:
         retire = partial(probes.deactivate_listings, gone_ids=gone, run_time=run.time, site=run.site)
         active = probes.is_active_on(run.site)
-        run.update_listings("retire", retire, Counters(**RETIRE_COUNTERS), due=active, label=label)
+        run.update_listings("retire", retire, Counters(**RETIRE_COUNTERS), due=active, sets=["status"], label=label)
     else:
         checked = probes.active_listing_ids(run.read("listings"), run.site).count()
         report("retire", {"active_ids_checked": checked, "rows_deactivated": 0})
@@ -91,11 +91,12 @@ def locate_ads(run: Run, answers: Sized, label: str | None = None) -> Callable[[
     """Apply judged answers to the waiting listings. Returns what `Run.update_listings` does."""
     rows = None if answers.is_small else run.read("listings").count()
     locate = partial(geocoding.geocode_listings, answers=answers, run_time=run.time, site=run.site, rows=rows)
-    waiting = geocoding.needs_geocoding(run.site)
-    return run.update_listings("geocode", locate, Counters(**GEOCODE_COUNTERS), due=waiting, label=label)
+    waiting, own = geocoding.needs_geocoding(run.site), geocoding.SET_BY_GEOCODING
+    return run.update_listings("geocode", locate, Counters(**GEOCODE_COUNTERS), due=waiting, sets=own, label=label)
 
 
 def measure_ads(run: Run) -> Callable[[], DataFrame]:
     """Fill the missing metro distances. Returns what `Run.update_listings` does."""
     measure = partial(stations.fill_station_distances, stations=run.read("metro_stations"), run_time=run.time)
-    return run.update_listings("distances", measure, Counters(**DISTANCE_COUNTERS), due=stations.UNMEASURED)
+    counters = Counters(**DISTANCE_COUNTERS)
+    return run.update_listings("distances", measure, counters, due=stations.UNMEASURED, sets=["nearest_metro_meters"])

@@ -1,7 +1,7 @@
 """Where one run of a job reads and writes."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import cache, partial
 
@@ -98,22 +98,24 @@ class Run:
         *,
         due: str | Sized = "true",
         changed: str | None = None,
+        sets: Sequence[str] = LISTING_COLUMNS,
         label: str | None = None,
     ) -> Callable[[], DataFrame]:
         """Write the listings after `update` as the next version, and report the job's counters.
 
         The first write copies the table to the output folder. After that, `update` gets only the listings
         that are `due`, by a condition or a set of ads, and only the folders of those that it has `changed`
-        are written again: by default, the ones that it stamped. No job sets a description, so those long
-        texts are read only for that writing. Returns a function that plans `update` for all listings, for
-        jobs that show every listing's outcome.
+        are written again: by default, the ones that it stamped. Its changes carry only the key, the times and
+        the columns that it `sets`. No job sets a description, so those long texts are read only for that writing.
+        Returns a function that plans `update` for all listings, for jobs that show every listing's outcome.
         """
         table, stored = self.table("listings"), self.read("listings")
         update_all = cache(partial(update, stored))
         if table.version:
             concerned = possibly_among(stored, due, BY_AD) if isinstance(due, Sized) else stored.where(due)
-            changes = counters.watch(update(concerned)).where(changed or self.stamped).selectExpr(*LISTING_COLUMNS)
-            LISTINGS.patch(table, LISTINGS.stage(changes.drop("description")), label, counters=counters)
+            carried = sorted({*BY_AD, "created_at", "updated_at", *sets} - {"description"}, key=LISTING_COLUMNS.index)
+            changes = counters.watch(update(concerned)).where(changed or self.stamped).selectExpr(*carried)
+            LISTINGS.patch(table, LISTINGS.stage(changes), label, counters=counters)
         else:
             rows = counters.watch(LISTINGS.arranged(update_all())).selectExpr(*LISTING_COLUMNS, PART)
             table.publish(rows, label, counters=counters, partition_by=[PART])

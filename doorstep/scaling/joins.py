@@ -1,8 +1,8 @@
 """Joins against a side of known size: broadcast when it is small, evenly shuffled when it is not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions.sql import assign, exprs, local_frame, quote, struct_of
@@ -53,11 +53,26 @@ def possibly_among(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> Data
     """
     if batch.is_small:
         return stored.join(batch.hinted.selectExpr(*keys), list(keys), "left_semi")
-    bit = f"cast(pmod({group_hash(keys)}, {_BITMAP_BITS}) AS int)"
-    words = batch.frame.groupBy(*exprs(f"{bit} DIV 64 AS _word"))
-    bitmap = words.agg(*exprs(f"bit_or(shiftleft(1L, {bit} % 64)) AS _bits"))
-    is_set = F.expr(f"{bit} DIV 64 = _word AND bit_get(_bits, {bit} % 64) = 1")
-    return stored.join(F.broadcast(bitmap), is_set, "left_semi")
+    bitmap, is_set = _bitmap(batch, keys)
+    return stored.join(F.broadcast(bitmap.frame), is_set, "left_semi")
+
+
+def sparing_others(
+    stored: DataFrame, batch: Sized, keys: Sequence[str], join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`join(stored)`, an outer join with `batch`, without shuffling the rows that cannot have a partner there.
+
+    A bitmap of the batch's keys tells which those are. They go round the join and get nulls in the columns that
+    it adds, so `stored` is computed twice. Where the batch itself can be broadcast, or not even the bitmap, all
+    rows go through the join.
+    """
+    if batch.is_small:
+        return join(stored)
+    bitmap, is_set = _bitmap(batch, keys)
+    if not bitmap.is_small:
+        return join(stored)
+    concerned, others = (stored.join(bitmap.hinted, is_set, how) for how in ("left_semi", "left_anti"))
+    return join(concerned).unionByName(others, allowMissingColumns=True)
 
 
 def ends_of(text: str) -> dict[str, str]:
@@ -86,7 +101,34 @@ def outer_join(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFram
 
 def patched(stored: DataFrame, patches: Sized, keys: Sequence[str]) -> DataFrame:
     """`stored` with the columns of `patches` replaced under the keys that it has. An unknown key is inserted."""
-    columns = [column for column in patches.frame.columns if column not in keys]
-    packed = patches.narrowed(patches.frame.selectExpr(*keys, f"{struct_of(columns)} AS patch"))
-    values = {column: f"if(patch IS NULL, {column}, patch.{column})" for column in columns}
-    return assign(outer_join(stored, packed, keys), **values).selectExpr(*stored.columns)
+    packed = patches.narrowed(_packed(patches.frame, keys))
+    return _unpacked(outer_join(stored, packed, keys)).selectExpr(*stored.columns)
+
+
+def patched_in_order(stored: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `patched`, in a single shuffle that leaves each task with one range of the keys."""
+    both = stored.unionByName(_packed(patches, keys), allowMissingColumns=True).repartitionByRange(*keys)
+    of_key = f"OVER (PARTITION BY {', '.join(keys)})"
+    met = assign(both, patches=f"collect_list(patch) {of_key}", is_stored=f"any(patch IS NULL) {of_key}")
+    rows = met.where("patch IS NULL OR NOT is_stored").selectExpr(*stored.columns, "explode_outer(patches) AS patch")
+    return _unpacked(rows).selectExpr(*stored.columns)
+
+
+def _packed(patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    columns = [column for column in patches.columns if column not in keys]
+    return patches.selectExpr(*keys, f"{struct_of(columns)} AS patch")
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    columns = rows.schema["patch"].dataType.names
+    return assign(rows, **{column: f"if(patch IS NULL, {column}, patch.{column})" for column in columns})
+
+
+def _bitmap(batch: Sized, keys: Sequence[str]) -> tuple[Sized, Column]:
+    """The words of a bitmap of a batch's key hashes, and the join condition that a row's bit is set in them."""
+    bit = f"cast(pmod({group_hash(keys)}, {_BITMAP_BITS}) AS int)"
+    words = batch.frame.groupBy(*exprs(f"{bit} DIV 64 AS _word"))
+    bitmap = words.agg(*exprs(f"bit_or(shiftleft(1L, {bit} % 64)) AS _bits"))
+    is_set = F.expr(f"{bit} DIV 64 = _word AND bit_get(_bits, {bit} % 64) = 1")
+    most_words = min(batch.rows, _BITMAP_BITS // 64)
+    return Sized(bitmap, most_words, 16 * most_words), is_set

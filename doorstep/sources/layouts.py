@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.functions.dates import utc_month
 from doorstep.functions.ids import ad_range, id_range
-from doorstep.scaling.joins import patched
+from doorstep.scaling.joins import patched, patched_in_order, sparing_others
 from doorstep.scaling.staging import Sized, stage
 from doorstep.schemas import BY_AD
 from doorstep.sources.counters import Counters
@@ -18,8 +18,8 @@ from doorstep.sources.versioned import PART, VersionedTable
 class Layout:
     """A table's non-null `key`, and the expressions that its folders are `divided_by`, which never change for a key.
 
-    A merge rewrites the folders that its rows fall into and leaves all others alone. Unless the changes are
-    too large to broadcast, the stored rows pass from file to file without a shuffle.
+    A merge rewrites the folders that its rows fall into and leaves all others alone. The stored rows pass from
+    file to file without a shuffle. A patch that is too large to broadcast shuffles only those that it may change.
     """
 
     key: Sequence[str]
@@ -38,8 +38,7 @@ class Layout:
         Rows that were looked up can tell in a column `part` where they lie now. A null there marks a new row,
         which needs nothing rewritten: it gets one more folder, until a later merge unites those of its part.
         """
-        staged = stage(rows, parts=f"collect_set({PART if PART in rows.columns else self.part})")
-        return Sized.of(staged.frame.drop(PART), staged.totals)
+        return stage(rows, parts=f"collect_set({PART if PART in rows.columns else self.part})")
 
     def with_part(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self.part} AS {PART}")
@@ -57,7 +56,7 @@ class Layout:
         """Insert the rows, in place of any stored ones with their keys."""
         if table.version:
             staged = self.stage(rows)
-            self.replace(table, staged, staged.frame, label)
+            self.replace(table, staged, staged.frame.drop(PART), label)
         else:
             table.publish(self.arranged(rows), label, partition_by=[PART])
 
@@ -80,8 +79,15 @@ class Layout:
     ) -> None:
         """Set the columns of a frame from `stage`, inserting unknown keys. Rows that then fail `keep` are removed."""
         parts = set(changes.totals["parts"])
-        rows = patched(table.read(parts=parts), changes, self.key).where(keep)
-        table.replace_parts(parts, self._after_join(rows, changes), label, counters=counters)
+        rows = sparing_others(table.read(parts=parts), changes, self.key, lambda some: self._patched(some, changes))
+        table.replace_parts(parts, self.with_part(rows.where(keep)), label, counters=counters)
+
+    def _patched(self, stored: DataFrame, changes: Sized) -> DataFrame:
+        """If rows must be shuffled to meet their changes, the same shuffle gathers them by folder."""
+        if changes.is_small:
+            return patched(stored, changes.narrowed(changes.frame.drop(PART)), self.key)
+        placed = changes.frame if PART in changes.frame.columns else self.with_part(changes.frame)
+        return patched_in_order(self.with_part(stored), placed, [PART, *self.key]).drop(PART)
 
     def _after_join(self, rows: DataFrame, other_side: Sized) -> DataFrame:
         """A broadcast join leaves each folder's rows together; a shuffled one scatters them over all tasks."""

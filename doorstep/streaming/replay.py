@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from doorstep.incremental.intake import Delivery, Intake
 from doorstep.scaling.staging import side_by_side
-from doorstep.sources.files import Files, unique_name
+from doorstep.sources.files import COMPRESSION, Files, unique_name
 from doorstep.streaming.job import StreamJob
 
 # What orders each feed's rows by arrival.
@@ -61,7 +61,8 @@ class Divided:
 
         def write() -> tuple[str, list[int]]:
             draft = f"drafts/{unique_name(feed)}"
-            with_arrival(self._unplaced()).write.parquet(f"{job.folder}/{draft}", partitionBy="arrival")
+            rows = with_arrival(self._unplaced())
+            rows.write.parquet(f"{job.folder}/{draft}", partitionBy="arrival", compression=COMPRESSION)
             names = self._files.names(f"{job.folder}/{draft}/arrival=*")
             return draft, [int(name.partition("=")[2]) for name in names if name != _NO_ARRIVAL]
 
