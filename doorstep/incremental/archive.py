@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from doorstep.functions.sql import empty_frame
 from doorstep.scaling.staging import Sized, stage
 from doorstep.sources.counters import Counters
-from doorstep.sources.files import Files
+from doorstep.sources.files import COMPRESSION, Files
 
 # A part of an archive and a section of that part.
 Folder = tuple[int, int]
@@ -41,7 +41,8 @@ class Archive:
     def append(self, rows: DataFrame, *order: str) -> None:
         """Archive the rows. Within a file they lie in some `order`, by which readers can skip them."""
         divided = rows.selectExpr("*", f"{self.part} AS part").hint("rebalance", "part")
-        divided.sortWithinPartitions("part", *order).write.parquet(self.path, mode="append", partitionBy="part")
+        arranged = divided.sortWithinPartitions("part", *order)
+        arranged.write.parquet(self.path, mode="append", partitionBy="part", compression=COMPRESSION)
 
     def read(self, schema: StructType, parts: Iterable[int] | None = None) -> DataFrame:
         """All archived rows, or those of some parts. No other part is listed or opened."""
@@ -74,7 +75,7 @@ class SectionedArchive:
         divided = rows.selectExpr(*self.schema.names, f"{self.part} AS part", f"{self.section} AS section")
         levels, counters = ["part", "section"], Counters(folders="collect_set(array(part, section))")
         arranged = counters.watch(divided.hint("rebalance", *levels)).sortWithinPartitions(*levels, *order)
-        arranged.write.parquet(self.path, mode="append", partitionBy=levels)
+        arranged.write.parquet(self.path, mode="append", partitionBy=levels, compression=COMPRESSION)
         return set(map(tuple, counters.values()["folders"]))
 
     def folders(self, part: int, first: int = 0, last: float = math.inf) -> list[Folder]:

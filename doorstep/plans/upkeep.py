@@ -4,7 +4,6 @@ import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +12,8 @@ from doorstep.operators import geocoding, loading, probes, stations
 from doorstep.operators.cleaning import CLEAN_COLUMNS
 from doorstep.plans import steps
 from doorstep.run import Run, report
-from doorstep.scaling.joins import patched
 from doorstep.scaling.staging import Sized, side_by_side, size_counters
-from doorstep.schemas import BY_AD, UPKEEP_COLUMNS
+from doorstep.schemas import UPKEEP_COLUMNS
 from doorstep.sources.counters import Counters
 from doorstep.sources.layouts import LISTINGS
 from doorstep.sources.tables import table_fingerprints
@@ -147,9 +145,9 @@ def apply_refresh(run: Run, changes: VersionedTable, label: str, find: Callable[
     counters = Counters(**{name: patches.totals[name] for name in COUNTERS})
     if listings.version:
         LISTINGS.patch(listings, patches, label, counters=counters)
-        report("refresh", counters.values())
     else:
-        run.update_listings("refresh", partial(patched, patches=patches, keys=BY_AD), counters, label=label)
+        LISTINGS.publish_patched(listings, run.read("listings"), patches, label, counters)
+    report("refresh", counters.values())
 
 
 def applied_refreshes(run: Run) -> Iterator[tuple[Refresh, Version]]:

@@ -89,11 +89,12 @@ def outer_join(stored: DataFrame, batch: Sized, keys: Sequence[str]) -> DataFram
     """A full outer join on unique, non-null keys that does not shuffle `stored` for a small batch.
 
     Spark cannot broadcast either side of a full outer join. So for a small batch it is put together
-    from a left join and the batch's unmatched rows, which cost one more scan of the key columns.
+    from a left join and the batch's unmatched rows, which cost one more scan of the key columns. For a large
+    batch, only the stored rows that may have a partner in it are shuffled.
     """
     keys = list(keys)
     if not batch.is_small:
-        return stored.join(batch.frame, keys, "full")
+        return sparing_others(stored, batch, keys, lambda some: some.join(batch.frame, keys, "full"))
     matched = batch.narrowed(stored.selectExpr(*keys).join(batch.hinted, keys, "left_semi"))
     unmatched = batch.frame.join(matched.hinted, keys, "left_anti")
     return stored.join(batch.hinted, keys, "left").unionByName(unmatched, allowMissingColumns=True)

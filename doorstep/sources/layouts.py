@@ -82,6 +82,13 @@ class Layout:
         rows = sparing_others(table.read(parts=parts), changes, self.key, lambda some: self._patched(some, changes))
         table.replace_parts(parts, self.with_part(rows.where(keep)), label, counters=counters)
 
+    def publish_patched(
+        self, table: VersionedTable, stored: DataFrame, changes: Sized, label: str, counters: Counters
+    ) -> None:
+        """Replace the table's contents by rows that lie in no order, after a `patch`. They are shuffled once."""
+        gathered = self.arranged if changes.is_small else self.with_part
+        table.publish(gathered(self._patched(stored, changes)), label, counters=counters, partition_by=[PART])
+
     def _patched(self, stored: DataFrame, changes: Sized) -> DataFrame:
         """If rows must be shuffled to meet their changes, the same shuffle gathers them by folder."""
         if changes.is_small:

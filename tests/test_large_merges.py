@@ -1,11 +1,12 @@
 """Changes that are too large to broadcast must not drag the untouched listings through a shuffle."""
 
 from doorstep.operators import geocoding, probes
+from doorstep.plans.refresh import scheduled_refresh
 from doorstep.scaling.staging import stage
 from doorstep.sources.layouts import Layout
 from doorstep.sources.versioned import VersionedTable
 from tests.support.compare import tuples
-from tests.support.rows import JANUARY, answer, frame, hit, listing
+from tests.support.rows import JANUARY, answer, crawl, frame, hit, listing, offer, page, write_tables
 from tests.support.shuffles import broadcasting_only_bitmaps, recording_writes, shuffled_rows
 
 PAIRS = "key string, value int"
@@ -44,3 +45,19 @@ def test_retiring_and_geocoding_shuffle_only_the_listings_with_an_answer(spark):
         assert shuffled_rows(retired) <= 30 and shuffled_rows(located) <= 30
         assert tuples(retired) == list(zip(ADS, ["inactive"] * 10 + ["active"] * 990))
         assert tuples(located) == list(zip(ADS, ["geocoded"] * 10 + ["pending"] * 990))
+
+
+def test_a_first_scheduled_run_shuffles_the_untouched_listings_only_to_put_them_in_folders(spark, tmp_path):
+    seen, output = [*ADS[:9], "7"], f"{tmp_path}/out"
+    folder = write_tables(
+        tmp_path / "in",
+        listings=[listing(ad, title="Uy", description="Hovli", price_original=1) for ad in ADS],
+        crawls=[crawl(1)],
+        page_attempts=[page(1, 1, [offer(int(ad), price=2) for ad in seen])],
+    )
+    with broadcasting_only_bitmaps(spark, len(seen)), recording_writes() as written:
+        assert tuples(scheduled_refresh(spark, folder, output), "job", "source_id") == [("ingest", ad) for ad in seen]
+        assert shuffled_rows(written[f"{output}/schedule/changes"]) <= 30
+        assert shuffled_rows(written[f"{output}/listings"]) <= len(ADS) + len(seen)
+    after = tuples(VersionedTable(spark, f"{output}/listings").read(), "source_id", "price_original", "description")
+    assert after == [*((ad, 2 if ad in seen else 1, "Hovli") for ad in ADS), ("7", 2, None)]
