@@ -77,14 +77,17 @@ class ListingStream(StreamJob):
         nearby = f"source = {quote(self.run.site.source)} AND {within_ends('source_id', ads)}"
 
         def stored(number: int | None) -> DataFrame:
-            return possibly_among(self.table.read(number).where(nearby), ads, BY_AD).selectExpr(*UPKEEP_COLUMNS)
+            asking = ads if number is None else ads.narrowed(ads.frame.where(f"version = {number}"))
+            return possibly_among(self.table.read(number).where(nearby), asking, BY_AD).selectExpr(*UPKEEP_COLUMNS)
 
         before, versions = struct_of([*_VALUES, "updated_at"]), ads.totals["versions"]
         rows = ads.frame.join(LISTINGS.with_part(stored(None)), BY_AD, "left")
         past = [stored(at).selectExpr(*AD_KEY, f"{at} AS version", f"{before} AS before") for at in versions]
         if not past:
             return assign(rows, before=f"if(false, {before}, NULL)")
-        return rows.join(reduce(DataFrame.union, past), [*BY_AD, "version"], "left")
+        # Versions are matched first, so that both joins have one key and the batch is not shuffled a second time.
+        asked = reduce(DataFrame.union, past).join(ads.frame, [*BY_AD, "version"], "left_semi")
+        return rows.join(asked.drop("version"), BY_AD, "left")
 
     def stamped(self, listings: DataFrame, undone: str) -> DataFrame:
         """Stamp the listings with the clock's time, but for `undone` ones that are just as they were `before`."""

@@ -2,9 +2,11 @@
 
 from doorstep.operators import geocoding, probes
 from doorstep.plans.refresh import scheduled_refresh
+from doorstep.run import Run
 from doorstep.scaling.staging import stage
 from doorstep.sources.layouts import Layout
 from doorstep.sources.versioned import VersionedTable
+from doorstep.streaming.listings import IngestListings
 from tests.support.compare import tuples
 from tests.support.rows import JANUARY, answer, crawl, frame, hit, listing, offer, page, write_tables
 from tests.support.shuffles import broadcasting_only_bitmaps, recording_writes, shuffled_rows
@@ -61,3 +63,15 @@ def test_a_first_scheduled_run_shuffles_the_untouched_listings_only_to_put_them_
         assert shuffled_rows(written[f"{output}/listings"]) <= len(ADS) + len(seen)
     after = tuples(VersionedTable(spark, f"{output}/listings").read(), "source_id", "price_original", "description")
     assert after == [*((ad, 2 if ad in seen else 1, "Hovli") for ad in ADS), ("7", 2, None)]
+
+
+def test_a_stream_fetches_past_values_only_for_the_ads_that_ask_and_shuffles_its_batch_once(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", listings=[listing(ad) for ad in ADS])
+    job = IngestListings(Run(spark, folder, f"{tmp_path}/out"))
+    job.set_up()
+    ads = [("board", ad, None if at else 1) for at, ad in enumerate(ADS[::10])]
+    with broadcasting_only_bitmaps(spark, len(ads)):
+        rows = job.with_listings(job.stage_batch(frame(spark, "source string, source_id string, version int", ads)))
+        # Each ad, its listing and its word of the bitmap, and a few rows for the one that asks.
+        assert shuffled_rows(rows) <= 3 * len(ads) + 5
+        assert tuples(rows.selectExpr("id", "before.status")) == [(ad, version and "active") for _, ad, version in ads]
